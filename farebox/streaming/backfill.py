@@ -1,0 +1,59 @@
+"""Running an existing export through a streaming job, a bounded part at a time."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from farebox.plans.numbering import range_starts
+from farebox.sources.files import Location
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process what has arrived since the checkpoint, then stop."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def backfill(
+    rows: DataFrame,
+    order_by: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    folder: Location,
+    deliveries: int = 3,
+) -> None:
+    """Deliver `rows` to a streaming job in ascending ranges of the whole number `order_by`.
+
+    The deliveries are written side by side and then moved into the stream's inbox one at a time,
+    so a batch never holds part of a range, however many files a range takes. Run again with the
+    same `folder` to resume.
+    """
+    spark = rows.sparkSession
+    outbox, inbox = folder / "outbox", folder / "inbox"
+    if not outbox.exists():
+        starts = range_starts(rows, order_by, deliveries)
+        passed = " + ".join(["0", *(f"int({order_by} >= {start})" for start in starts)])
+        draft = folder / f"draft-{uuid.uuid4().hex}"
+        rows.withColumn("delivery", F.expr(passed)).write.partitionBy("delivery").parquet(draft.path)
+        draft.move_to(outbox)
+
+    def catch_up() -> None:
+        stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        run_available(job(stream.parquet(inbox.path)), (folder / "checkpoint").path)
+
+    waiting = sorted(outbox.names(), key=lambda name: int(name.removeprefix("delivery=")))
+    if not waiting and not inbox.exists():
+        # With nothing to deliver, the job still gets one empty batch and sets up its tables.
+        rows.write.parquet(inbox.path)
+    if inbox.exists():
+        catch_up()
+    for name in waiting:
+        (outbox / name).move_to(inbox / name)
+        catch_up()
