@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 
 from farebox.functions.guards import outcomes
 from farebox.functions.text import one_of
-from farebox.operators import network
+from farebox.operators import (
+    billing,
+    contracts,
+    emails,
+    journeys,
+    network,
+    offers,
+    services,
+    subscriptions,
+    travelers,
+)
 from farebox.operators.batches import WriteOperator, of_kind
 from farebox.operators.pricing import STANDARD_TARIFF, Tariff
 from farebox.operators.replay import replay_backlog
@@ -31,6 +41,29 @@ ROLLOUT_STAGES = (
     network.ingest_lines,
     network.ingest_line_stops,
 )
+# These also take `today` and, optionally, a `tariff`.
+BILLING_OPERATORS = (billing.billing_backfill, billing.issue_bills, billing.settle_bills)
+WRITE_OPERATORS = {
+    operator.__name__: operator
+    for operator in (
+        *ROLLOUT_STAGES,
+        travelers.ingest_travelers,
+        offers.ingest_offers,
+        offers.set_offer_prices,
+        subscriptions.ingest_subscriptions,
+        subscriptions.set_subscription_status,
+        subscriptions.subscription_lifecycle,
+        services.ingest_services,
+        services.set_service_discounts,
+        contracts.ingest_contracts,
+        contracts.close_contracts,
+        contracts.staff_lifecycle,
+        emails.set_employee_emails,
+        journeys.ingest_journeys,
+        billing.record_payments,
+        *BILLING_OPERATORS,
+    )
+}
 
 
 def outcome_table(operator: WriteOperator) -> str:

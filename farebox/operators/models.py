@@ -153,7 +153,7 @@ def segment_travelers(
         .join(tables.traveler.selectExpr("id AS traveler_id"), "traveler_id", "left_semi")
     )
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    if len(profiles.select(*shares).distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = _with_features(profiles, shares)
     fits = (

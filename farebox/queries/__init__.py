@@ -7,8 +7,24 @@ second time in plain DuckDB SQL, which the tests compare them with.
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from farebox.queries import analyses, changes, integrity, reports, streams
+
+
+def standard_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    return {
+        name: function
+        for module in (integrity, changes, reports, analyses, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def expected_sql() -> dict[str, str]:
     """DuckDB SQL for each query that has any, over the exports as views."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.schema import REQUEST_SCHEMA, TABLES, ddl
@@ -59,23 +59,45 @@ OPTIONAL_COLUMNS = {
 }
 REQUIRED_OF_REQUESTS = {"seq", "received_at", "kind"}
 
+# The file formats and their options. CSV is read by position and follows RFC 4180, with null as
+# an empty field and empty text as "". Line breaks in addresses make a CSV file unsplittable, so
+# deliver large exports as many files.
+FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "csv": {
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    },
+}
+
 
 class InvalidExport(ValueError):
     """An export is absent or lacks a required column."""
 
 
 class Exports:
-    """A folder that holds `<name>.parquet`, as a file or a folder, for each export."""
+    """A folder that holds `<name>.<format>`, as a file or a folder of files, for each export."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._format = file_format
 
     def location(self, name: str) -> Location:
-        return self.folder / f"{name}.parquet"
+        return self.folder / f"{name}.{self._format}"
+
+    def _reader(self) -> DataFrameReader:
+        # Unless CSV's null marker is something that no text contains, "" is read as null too.
+        return self.spark.read.format(self._format).options(**FORMATS[self._format], nullValue="\0")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path)
+        return self._reader().schema(SCHEMAS[name]).load(self.location(name).path)
 
     def require(self, *names: str) -> None:
         """Fail early: under a declared schema, a missing column would silently read as null."""
@@ -86,7 +108,7 @@ class Exports:
             required = set(self[name].columns) - OPTIONAL_COLUMNS.get(name, set())
             if name == "requests":
                 required = REQUIRED_OF_REQUESTS
-            missing = required - set(self.spark.read.parquet(location.path).columns)
+            missing = required - set(self._reader().load(location.path).columns)
             if missing:
                 raise InvalidExport(f"export {name} lacks the columns {sorted(missing)}")
 
@@ -96,8 +118,9 @@ class Exports:
 
     def write(self, tables: Tables) -> None:
         """Export one state of the tables. Refuses to replace an export that is there."""
+        options = FORMATS[self._format]
         writes = [
-            partial(rows.write.parquet, self.location(name).path)
+            partial(rows.write.save, self.location(name).path, self._format, **options)
             for name, rows in exports_from(tables).items()
         ]
         write_together(self.spark, writes)
@@ -126,8 +149,9 @@ def tables_from(spark: SparkSession, exports: Exports | Mapping[str, DataFrame])
 def exports_from(tables: Tables) -> dict[str, DataFrame]:
     """Fold the tables back into exports."""
     logins = tables.employee.withColumnRenamed("traveler_id", "id")
+    lines = tables.line.select("line_code", "type_code")
     return {export: tables[table] for table, export in EXPORT_OF.items()} | {
-        "line_stops": tables.line.join(tables.occupied_positions(), ["line_code", "type_code"], "left"),
+        "line_stops": lines.join(tables.occupied_positions(), lines.columns, "left"),
         "travelers": tables.traveler.join(logins, "id", "left"),
         "journeys": tables.journey.drop("start_month"),
     }

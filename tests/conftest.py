@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from farebox import build_session
+from farebox import Exports, build_session
 from farebox.session import MAX_TASK_EDGES, MAX_TURN_ROWS, MIN_SLICE_ROWS
+from tests.support import write_exports
+from tests.village import VILLAGE
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +52,13 @@ def configure(spark):
 def as_if_huge(configure):
     """Make a few rows take the paths meant for hot keys and large graphs."""
     configure({MIN_SLICE_ROWS.key: 3, MAX_TURN_ROWS.key: 12, MAX_TASK_EDGES.key: 20})
+
+
+@pytest.fixture
+def village(spark, tmp_path_factory):
+    """The village's exports, with any of them replaced."""
+
+    def build(**replaced):
+        return Exports(spark, write_exports(tmp_path_factory.mktemp("village"), VILLAGE | replaced))
+
+    return build

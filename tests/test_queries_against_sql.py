@@ -2,7 +2,7 @@
 
 import pytest
 
-from farebox.queries import analyses, changes, expected_sql, integrity, reports, streams
+from farebox.queries import expected_sql, standard_queries
 from tests.crowded import crowded_exports
 from tests.support import assert_same_rows, duckdb_over, rows, write_exports
 
@@ -40,8 +40,7 @@ SORTED_BY = {
 
 
 def check(spark, name, folder):
-    modules = (analyses, changes, integrity, reports, streams)
-    result = next(getattr(each, name) for each in modules if hasattr(each, name))(spark, folder)
+    result = standard_queries()[name](spark, folder)
     cursor = duckdb_over(folder).execute(STATEMENTS[name])
     assert result.columns == [column[0] for column in cursor.description]
     actual, expected = rows(result), cursor.fetchall()
