@@ -81,15 +81,20 @@ class Periods(NamedTuple):
         return cls(period(first_day.year, first_day.month), period(last_day.year, last_day.month))
 
     @classmethod
-    def spanned_by(cls, rows: DataFrame, value: str = "period") -> Periods:
-        first, last = rows.selectExpr(f"min({value})", f"max({value})").collect()[0]
+    def spanned_by(cls, rows: DataFrame, start: str = "period", end: str | None = None) -> Periods:
+        """From the rows' earliest `start` period to their latest `end` (by default `start`)."""
+        first, last = rows.selectExpr(f"min({start})", f"max({end or start})").collect()[0]
         return cls(first or 0, last or 0)
 
-    def journey_filter(self) -> str:
-        """Keeps at least the journeys of these periods, in a form that prunes month partitions."""
-        bounds = [
-            f"start_month {comparison} {date_literal(date(bound // 12, bound % 12 + 1, 1))}"
-            for comparison, bound in ((">=", self.first), ("<=", self.last))
-            if MINYEAR <= bound // 12 <= MAXYEAR
+    def journey_filter(self, lasting_until: str = "start_month") -> str:
+        """Keeps at least the journeys that start in these periods, and prunes month partitions.
+
+        With `end_month`, it also keeps those that started earlier and last into them.
+        """
+        limits = ((f"{lasting_until} >=", self.first), ("start_month <=", self.last))
+        tests = [
+            f"{comparison} {date_literal(date(limit // 12, limit % 12 + 1, 1))}"
+            for comparison, limit in limits
+            if MINYEAR <= limit // 12 <= MAXYEAR
         ]
-        return " AND ".join(bounds) or "true"
+        return " AND ".join(tests) or "true"

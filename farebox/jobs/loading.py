@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.dates import Periods, period_of
 from farebox.functions.text import quoted
 from farebox.operators.conform import conform_requests, list_violations
 from farebox.operators.journeys import screen_feed
@@ -56,8 +57,9 @@ def load_journey_feed(store: Store, feed: DataFrame, known: Tables | None = None
     Returns every journey now in the table or the quarantine, with the copies first delivered.
     """
     fresh = screen_feed(known or store.tables(), feed)
-    for name in {"journey", FEED_QUARANTINE} & set(store.names()):
-        fresh = fresh.join(store.read(name).select("id"), "id", "left_anti")
+    if earlier := [store.read(name) for name in store.names() if name in ("journey", FEED_QUARANTINE)]:
+        months = Periods.spanned_by(feed, period_of("start_time")).journey_filter()
+        fresh = fresh.join(union_all(earlier).where(months).select("id"), "id", "left_anti")
     with workspace(store.spark):
         fresh = materialize(fresh)
         valid = fresh.where("verdict = 'stored'")

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.functions.text import quoted
 from farebox.jobs.loading import row_counts
 from farebox.operators import (
     fares,
@@ -117,10 +118,13 @@ def register_sql(spark: SparkSession, tables: Tables, today: date) -> dict[str,
 def publish_reports(store: Store, today: date) -> DataFrame:
     """Register the SQL names and store each report, in its order, as `reports/<name>`.
 
-    All reports are computed from one state of the tables and appear in one commit. A report's
-    files, taken in name order, hold its rows in order. Returns each report's row count.
+    All reports are computed from one state of the tables and appear in one commit. Returns each
+    report's `row_count` and the `folder` whose files, taken in name order, hold its rows in order.
     """
     reports = register_sql(store.spark, store.tables(), today)
-    store.commit(replaced={f"reports/{name}": rows for name, rows in reports.items()})
-    counts = row_counts({name: store.read(f"reports/{name}") for name in reports})
-    return counts.selectExpr("table_name AS report", "row_count")
+    stored = {name: f"reports/{name}" for name in reports}
+    store.commit(replaced={stored[name]: rows for name, rows in reports.items()})
+    folders = (f"{quoted(name)}, {quoted(store.latest_folder(stored[name]))}" for name in reports)
+    return row_counts({name: store.read(stored[name]) for name in reports}).selectExpr(
+        "table_name AS report", "row_count", f"map({', '.join(folders)})[table_name] AS folder"
+    )

@@ -7,12 +7,12 @@ the record of which requests have been answered, and a restart or an overlapping
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.guards import outcomes
-from farebox.functions.text import one_of
 from farebox.operators import (
     billing,
     contracts,
@@ -24,13 +24,13 @@ from farebox.operators import (
     subscriptions,
     travelers,
 )
-from farebox.operators.batches import WriteOperator, of_kind
+from farebox.operators.batches import WriteOperator, has_kind, of_kind
 from farebox.operators.pricing import STANDARD_TARIFF, Tariff
 from farebox.operators.replay import replay_backlog
 from farebox.plans.numbering import range_starts
 from farebox.plans.scratch import workspace
 from farebox.sources.store import Store
-from farebox.tables import union_all
+from farebox.tables import Change, union_all
 
 OUTCOMES = "outcomes/"
 
@@ -70,40 +70,45 @@ def outcome_table(operator: WriteOperator) -> str:
     return OUTCOMES + operator.__name__
 
 
-def _unanswered(store: Store, requests: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+def refusal_table(operator: WriteOperator) -> str:
+    """Where refused requests are kept in full, with their reasons, to be corrected and resent."""
+    return f"quarantine/{operator.__name__}"
+
+
+def _unanswered(store: Store, operator: WriteOperator, requests: DataFrame) -> DataFrame:
+    requests = of_kind(requests, *operator.kinds)
     ledgers = [store.read(name) for name in store.names() if name.startswith(OUTCOMES)]
     if not ledgers:
         return requests
     # Parquet statistics on both columns let the scan skip the files of older batches.
     first = requests.agg(F.min("seq")).collect()[0][0]
-    relevant = f"{one_of('kind', kinds)} AND seq >= {first or 0}"
+    relevant = f"{has_kind(operator.kinds)} AND seq >= {first or 0}"
     answered = union_all(ledger.where(relevant).select("seq") for ledger in ledgers)
     return requests.join(answered, "seq", "left_anti")
 
 
+def _new_rows(operator: WriteOperator, pending: DataFrame, change: Change) -> dict[str, DataFrame]:
+    refusals = change.outcomes.where("outcome <> 'ok'").select("seq", "outcome", "reason")
+    return {
+        **change.inserted,
+        outcome_table(operator): change.outcomes,
+        refusal_table(operator): pending.join(refusals, "seq"),
+    }
+
+
 def apply_requests(
-    store: Store,
-    operator: WriteOperator,
-    requests: DataFrame,
-    quarantine: str | None = None,
-    **options,
+    store: Store, operator: WriteOperator, requests: DataFrame, **options
 ) -> DataFrame:
     """Apply the operator's unanswered requests in one commit; return all its outcomes so far.
 
-    `options` go to the operator. If `quarantine` names a table, refused requests are also kept
-    there in full, with their reasons, so that they can be corrected and sent again.
+    `options` go to the operator.
     """
     table = outcome_table(operator)
-    pending = _unanswered(store, of_kind(requests, *operator.kinds), operator.kinds)
-    if table in store.names() and pending.isEmpty():
-        return store.read(table)
-    with workspace(store.spark):
-        change = operator(store.tables(), pending, **options)
-        inserted = {**change.inserted, table: change.outcomes}
-        if quarantine:
-            refusals = change.outcomes.where("outcome <> 'ok'").select("seq", "outcome", "reason")
-            inserted[quarantine] = pending.join(refusals, "seq")
-        store.commit(inserted, change.updated)
+    pending = _unanswered(store, operator, requests)
+    if table not in store.names() or not pending.isEmpty():
+        with workspace(store.spark):
+            change = operator(store.tables(), pending, **options)
+            store.commit(_new_rows(operator, pending, change), change.updated)
     return store.read(table)
 
 
@@ -117,9 +122,10 @@ def network_rollout(store: Store, requests: DataFrame) -> DataFrame:
     tables, inserted = store.tables(), {}
     with workspace(store.spark):
         for stage in ROLLOUT_STAGES:
-            change = stage(tables, _unanswered(store, of_kind(requests, *stage.kinds), stage.kinds))
+            pending = _unanswered(store, stage, requests)
+            change = stage(tables, pending)
             tables = tables.apply(change)
-            inserted |= {**change.inserted, outcome_table(stage): change.outcomes}
+            inserted |= _new_rows(stage, pending, change)
         store.commit(inserted)
     return union_all(outcomes(store.read(outcome_table(stage))) for stage in ROLLOUT_STAGES)
 
@@ -136,6 +142,7 @@ def replay_request_log(
     The backlog is committed in `installments` of about equal size, which changes no result but
     bounds the work that a stop can undo.
     """
+    replay = partial(apply_requests, store, replay_backlog, today=today, tariff=tariff)
     for end in range_starts(requests, "seq", installments):
-        apply_requests(store, replay_backlog, requests.where(f"seq < {end}"), today=today, tariff=tariff)
-    return apply_requests(store, replay_backlog, requests, today=today, tariff=tariff)
+        replay(requests.where(f"seq < {end}"))
+    return replay(requests)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame
@@ -20,11 +20,16 @@ UNKNOWN_TRAVELER = rejected("traveler_id IS NULL", "unknown traveler")
 MISFIT = error("misfit", "a required value is missing or too wide")
 
 
+def has_kind(kinds: Sequence[str]) -> str:
+    """SQL for being of one of these kinds. Naming none means any kind, known or not."""
+    return one_of("kind", kinds) if kinds else "true"
+
+
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
     """The requests of these kinds, with only the arguments that they take."""
-    arguments = dict.fromkeys(name for kind in kinds for name in KINDS[kind].arguments)
+    arguments = dict.fromkeys(name for kind in kinds or KINDS for name in KINDS[kind].arguments)
     optional = [name for name in ("received_at", "traveler_id") if name in requests.columns]
-    return requests.where(one_of("kind", kinds)).select("seq", "kind", *optional, *arguments)
+    return requests.where(has_kind(kinds)).select("seq", "kind", *optional, *arguments)
 
 
 def handles(*kinds: str) -> Callable[[WriteOperator], WriteOperator]:

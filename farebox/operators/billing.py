@@ -20,7 +20,7 @@ from farebox.functions.guards import Guard, accepted, error, judge, ok, outcomes
 from farebox.operators.batches import UNKNOWN_TRAVELER, handles, with_traveler
 from farebox.operators.pricing import ACCOUNT, STANDARD_TARIFF, Tariff, price_accounts
 from farebox.plans.joins import lookup
-from farebox.plans.numbering import assign_ids, next_id
+from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize
 from farebox.tables import Change, Tables, as_rows_of, union_all
 
@@ -87,15 +87,17 @@ def without_stored_bill(tables: Tables, accounts: DataFrame, periods: Periods) -
     return accounts.join(in_range, ACCOUNT, "left_anti")
 
 
-def _charges(tables: Tables, accounts: DataFrame, periods: Periods, tariff: Tariff) -> DataFrame:
+def _charges(
+    tables: Tables, accounts: DataFrame, periods: Periods, tariff: Tariff, selective: bool = False
+) -> DataFrame:
     """The accounts that have no bill yet and come to something, priced."""
-    priced = price_accounts(tables, accounts, periods, tariff).where("amount <> 0")
+    priced = price_accounts(tables, accounts, periods, tariff, selective).where("amount <> 0")
     return without_stored_bill(tables, priced, periods)
 
 
 def number_bills(tables: Tables, charges: DataFrame, *order_by: str) -> DataFrame:
     """Give charges their bill `id`, `bill_year` and `bill_month`."""
-    return assign_ids(charges, order_by, next_id(tables.billing)).withColumns(
+    return assign_ids(charges, order_by, tables.next_id("billing")).withColumns(
         {"bill_year": F.expr(YEAR_OF_PERIOD), "bill_month": F.expr(MONTH_OF_PERIOD)}
     )
 
@@ -194,7 +196,7 @@ def _issue_on_request(tables: Tables, requests: DataFrame, today: date, tariff:
         .agg(F.expr("min(seq) AS seq"))
     )
     periods = Periods.spanned_by(billable(requests, today))
-    return number_bills(tables, _charges(tables, accounts, periods, tariff), "seq")
+    return number_bills(tables, _charges(tables, accounts, periods, tariff, selective=True), "seq")
 
 
 @handles("add_bill")

@@ -15,7 +15,7 @@ from farebox.operators.batches import MISFIT, UNKNOWN_TRAVELER, handles, with_tr
 from farebox.operators.conform import fit_arguments
 from farebox.plans.joins import lookup
 from farebox.plans.merges import first_wins
-from farebox.plans.numbering import assign_ids, next_id
+from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize
 from farebox.plans.turns import settle_in_order
 from farebox.plans.windows import as_of, latest
@@ -115,7 +115,7 @@ def ingest_contracts(tables: Tables, requests: DataFrame) -> Change:
     guards = _hire_guards(f"{EMPLOYED} OR taken")
     judged = first_wins(lookup(requests, supply, logins.FAMILY), "traveler_id", None, guards)
     numbered = assign_ids(
-        _with_login(judged, employees), ["seq"], next_id(tables.contract), where=HIRED
+        _with_login(judged, employees), ["seq"], tables.next_id("contract"), where=HIRED
     )
     return Change(
         outcomes(numbered, "login", "id AS contract_id"),
@@ -199,7 +199,7 @@ def staff_lifecycle(tables: Tables, requests: DataFrame) -> Change:
     guards = only_for("add_contract", _hire_guards()) + only_for("end_contract", _end_guards())
     judged = judge(lookup(_after_steps(requests, steps), supply, logins.FAMILY), guards)
     numbered = assign_ids(
-        _with_login(judged, employees), ["seq"], next_id(tables.contract), where=HIRED
+        _with_login(judged, employees), ["seq"], tables.next_id("contract"), where=HIRED
     )
     ends = steps.where("NOT is_hire")
     end_dates = ends.selectExpr("ruling AS seq", "on_date AS date_end").where(f"seq > {BEFORE_ALL}")

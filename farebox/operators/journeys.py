@@ -10,11 +10,11 @@ from bisect import bisect_right
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.dates import START_DAY, TOO_LONG
+from farebox.functions.dates import START_DAY, TOO_LONG, Periods, period_of
 from farebox.functions.guards import error, judge, rejected
 from farebox.operators.batches import UNKNOWN_TRAVELER, handles, insertion, with_traveler
 from farebox.plans.joins import lookup, mark_known
-from farebox.plans.numbering import assign_ids, next_id
+from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize
 from farebox.plans.turns import settle_in_order
 from farebox.plans.windows import SlicedWindow, as_of, highest, latest, total
@@ -68,15 +68,16 @@ def _stored_near(tables: Tables, requests: DataFrame) -> DataFrame:
         return f"(unix_date({START_DAY}) + {days_later}) div 7"
 
     weeks = f"explode(array_distinct(array({week(-1)}, {week(1)}, {any_week}))) AS week"
-    wanted = requests.where("timed").selectExpr("traveler_id", weeks).distinct()
-    stored = tables.journey.where("end_time IS NOT NULL").selectExpr(
+    wanted = requests.selectExpr("traveler_id", weeks).distinct()
+    months = Periods.spanned_by(requests, period_of("start_time"), period_of("end_time"))
+    stored = tables.journey.where(months.journey_filter("end_month")).selectExpr(
         "traveler_id", "start_time", "end_time", f"IF({TOO_LONG}, {any_week}, {week(0)}) AS week"
     )
     return lookup(stored, wanted, ["traveler_id", "week"], "left_semi")
 
 
-def _mark_blocked(requests: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Add `blocked`: of the journeys that start by a request's end, one reaches its start."""
+def _unblocked(requests: DataFrame, journeys: DataFrame) -> DataFrame:
+    """The requests for which no journey that starts by their end reaches their start."""
     reached = as_of(
         requests.withColumn("at", F.col("end_time")),
         journeys.withColumn("at", F.col("start_time")),
@@ -85,7 +86,7 @@ def _mark_blocked(requests: DataFrame, journeys: DataFrame) -> DataFrame:
         inclusive=True,
         reach=highest("end_time"),
     )
-    return reached.withColumn("blocked", F.expr("(reach >= start_time) IS TRUE")).drop("at", "reach")
+    return materialize(reached.where("(reach >= start_time) IS NOT TRUE").drop("at", "reach"))
 
 
 def _split_into_islands(waiting: DataFrame, cleared: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def _split_into_islands(waiting: DataFrame, cleared: DataFrame) -> DataFrame:
 
     This lets a shared pass with very many requests be settled by many tasks at once.
     """
-    free = materialize(_mark_blocked(waiting, cleared.where("storable")).where("NOT blocked"))
+    free = _unblocked(waiting, cleared.where("storable"))
     window = SlicedWindow(free, ["traveler_id"], ["start_time", "seq"])
     reached = window.preceding(free, reach=highest("greatest(start_time, end_time)"))
     cut = window.running(reached.drop("island"), island=latest("IF(reach >= start_time, NULL, seq)"))
@@ -115,8 +116,9 @@ def ingest_journeys(tables: Tables, requests: DataFrame) -> Change:
         "end_station_known",
         f"(traveler_id IS NOT NULL AND NOT {TOO_LONG}) IS TRUE AS timed",
     )
-    marked = materialize(_mark_blocked(checked, _stored_near(tables, checked)))
-    contenders = marked.where("timed AND NOT blocked").selectExpr(
+    # Once the batch's size is known, a small one filters the journeys without shuffling them.
+    checked = materialize(checked)
+    timed = checked.where("timed").selectExpr(
         "seq",
         "traveler_id",
         "start_time",
@@ -124,9 +126,10 @@ def ingest_journeys(tables: Tables, requests: DataFrame) -> Change:
         f"end_time > start_time AND {STATIONS_KNOWN} AS storable",
         "0L AS island",
     )
+    contenders = _unblocked(timed, _stored_near(tables, timed))
     cleared = settle_in_order(contenders, ["traveler_id", "island"], Diary, _split_into_islands)
-    judged = judge(marked.join(cleared.select("seq", "ruling"), "seq", "left"), ADMISSION_GUARDS)
-    numbered = assign_ids(judged, ["seq"], next_id(tables.journey), where="outcome = 'ok'")
+    judged = judge(checked.join(cleared.select("seq", "ruling"), "seq", "left"), ADMISSION_GUARDS)
+    numbered = assign_ids(judged, ["seq"], tables.next_id("journey"), where="outcome = 'ok'")
     return insertion("add_journey", numbered, "traveler_id", "start_time", "id AS journey_id")
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +57,10 @@ def predict_unpaid_bills(tables: Tables, first_month: date) -> DataFrame:
     model = LogisticRegression(weightCol="count", regParam=1e-3).fit(
         _with_features(training, ["record", "size"])
     )
-    scored = model.transform(_with_features(described.where(is_recent), ["record", "size"]))
-    risk = F.round(vector_to_array("probability")[1], 6)
-    return scored.select(F.col("id").alias("bill_id"), "traveler_id", "is_paid", risk.alias("risk"))
+    by_record, by_size = model.coefficients
+    log_odds = F.col("record") * float(by_record) + F.col("size") * float(by_size) + model.intercept
+    risk = F.round(1 / (1 + F.exp(-log_odds)), 6).alias("risk")
+    return described.where(is_recent).select(F.expr("id AS bill_id"), "traveler_id", "is_paid", risk)
 
 
 def forecast_station_arrivals(

@@ -10,7 +10,7 @@ from farebox.operators.batches import MISFIT, handles, insertion
 from farebox.operators.conform import fit_arguments
 from farebox.plans.joins import lookup, mark_known
 from farebox.plans.merges import first_wins, first_wins_both
-from farebox.plans.numbering import assign_ids, next_id
+from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize
 from farebox.tables import Change, Tables
 
@@ -45,7 +45,7 @@ def ingest_zones(tables: Tables, requests: DataFrame) -> Change:
     guards = [rejected(too_cheap, "price is too low"), MISFIT, rejected("taken", "name is taken")]
     fitted = fit_arguments(requests, "add_zone")
     judged = first_wins(fitted, "name", tables.zone.select("name"), guards)
-    numbered = assign_ids(judged, ["seq"], next_id(tables.zone), where=f"({too_cheap}) IS NOT TRUE")
+    numbered = assign_ids(judged, ["seq"], tables.next_id("zone"), where=f"({too_cheap}) IS NOT TRUE")
     return insertion("add_zone", numbered, "IF(outcome = 'ok', id, NULL) AS zone_id")
 
 

@@ -89,14 +89,24 @@ def with_amounts(accounts: DataFrame, tariff: Tariff) -> DataFrame:
 
 
 def price_accounts(
-    tables: Tables, accounts: DataFrame, periods: Periods, tariff: Tariff = STANDARD_TARIFF
+    tables: Tables,
+    accounts: DataFrame,
+    periods: Periods,
+    tariff: Tariff = STANDARD_TARIFF,
+    selective: bool = False,
 ) -> DataFrame:
     """Price accounts, which must lie within `periods`.
 
     Adds `rides`, `passes`, `service_name`, `discount` (null for non-staff), `gross` and `amount`.
     Each input is reduced to one row per account before it is joined, so journeys never multiply
     subscriptions and a shared pass weighs no more than anyone else.
+
+    Set `selective` if the accounts are a small share of all. Provided that they are few enough to
+    broadcast, Spark then drops other people's journeys in the scan.
     """
+    rides = monthly_rides(tables, periods)
+    if selective:
+        rides = rides.join(accounts, ACCOUNT, "left_semi")
     passes, pass_key = registered_passes(tables), ["traveler_id"]
     if tariff.active_passes_only:
         terms = with_covered_periods(passes, "date_subscribed", "term_end")
@@ -104,7 +114,7 @@ def price_accounts(
     pass_totals = passes.groupBy(*pass_key).agg(F.expr(f"sum({exact('price')}) AS passes"))
     return with_amounts(
         accounts.join(pass_totals, pass_key, "left")
-        .join(monthly_rides(tables, periods), ACCOUNT, "left")
+        .join(rides, ACCOUNT, "left")
         .join(_discounts(tables, accounts, periods), ACCOUNT, "left"),
         tariff,
     )

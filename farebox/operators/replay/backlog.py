@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from farebox.functions.guards import accepted, judge, ok, outcomes
+from farebox.functions.guards import accepted, error, judge, ok, outcomes
 from farebox.operators import journeys, network, offers, services, subscriptions
-from farebox.operators.batches import handles, of_kind
+from farebox.operators.batches import handles, has_kind, of_kind
 from farebox.operators.pricing import STANDARD_TARIFF, Tariff
 from farebox.operators.replay.bills import replay_bills
 from farebox.operators.replay.people import Directory, replay_people
 from farebox.operators.replay.progress import Progress, hide_until_created, same_rows
+from farebox.plans.concurrency import together
 from farebox.plans.scratch import materialize
 from farebox.schema import KINDS
 from farebox.tables import Change, Tables, union_all
@@ -42,6 +44,17 @@ def _as_known_then(progress: Progress, requests: DataFrame, **origins: tuple[str
     return requests
 
 
+def _replay_catalog(progress: Progress) -> None:
+    for stage, (operator, origins) in CATALOG_STAGES.items():
+        batch = _as_known_then(progress, progress.requests(*operator.kinds), **origins)
+        progress.record(stage, operator(progress.tables, batch))
+
+
+def _replay_journeys(progress: Progress, rides: DataFrame) -> None:
+    rides = _as_known_then(progress, rides, start_station=STATION, end_station=STATION)
+    progress.record("journeys", journeys.ingest_journeys(progress.tables, rides))
+
+
 def _replay_subscriptions(progress: Progress, signups: DataFrame, directory: Directory) -> None:
     """Record the stages `subscriptions` and `statuses`.
 
@@ -50,6 +63,7 @@ def _replay_subscriptions(progress: Progress, signups: DataFrame, directory: Dir
     name stay the same; if they name none, once is enough.
     """
     tables, updates = progress.tables, progress.requests("update_status")
+    signups = _as_known_then(progress, signups, offer_code=OFFER)
     named = updates.select("subscription_id").distinct()
     reached = tables.subscription.where("false").selectExpr(
         "id", "traveler_id", "offer_code", "status", "id AS seq"
@@ -70,28 +84,32 @@ def _replay_subscriptions(progress: Progress, signups: DataFrame, directory: Dir
     progress.record("statuses", subscriptions.status_change(progress.tables, followed))
 
 
-@handles(*KINDS)
+def _answer_the_rest(progress: Progress) -> None:
+    guards = [ok("kind = 'list_subscription'", "nothing to change"), error("true", "unknown kind")]
+    writes = [kind for kind in KINDS if kind != "list_subscription"]
+    rest = progress.requests().where(f"NOT {has_kind(writes)}")
+    progress.record("rest", Change(outcomes(judge(rest, guards))))
+
+
+@handles()
 def replay_backlog(
     tables: Tables, requests: DataFrame, today: date, tariff: Tariff = STANDARD_TARIFF
 ) -> Change:
     """Apply requests of all kinds with the result of taking them one at a time in seq order."""
-    progress = Progress(tables, requests)
-    for stage, (operator, origins) in CATALOG_STAGES.items():
-        batch = _as_known_then(progress, progress.requests(*operator.kinds), **origins)
-        progress.record(stage, operator(progress.tables, batch))
-
-    directory = replay_people(progress)
+    spark, progress = requests.sparkSession, Progress(tables, requests)
+    directory, _ = together(
+        spark, [partial(replay_people, progress), partial(_replay_catalog, progress)]
+    )
     personal = directory.with_traveler(
         progress.requests("add_journey", "add_subscription", "add_bill", "pay_bill")
     )
-    rides = _as_known_then(
-        progress, of_kind(personal, "add_journey"), start_station=STATION, end_station=STATION
+    together(
+        spark,
+        [
+            partial(_replay_journeys, progress, of_kind(personal, "add_journey")),
+            partial(_replay_subscriptions, progress, of_kind(personal, "add_subscription"), directory),
+        ],
     )
-    progress.record("journeys", journeys.ingest_journeys(progress.tables, rides))
-    signups = _as_known_then(progress, of_kind(personal, "add_subscription"), offer_code=OFFER)
-    _replay_subscriptions(progress, signups, directory)
     replay_bills(progress, of_kind(personal, "add_bill", "pay_bill"), today, tariff)
-
-    checks = judge(progress.requests("list_subscription"), [ok("true", "nothing to change")])
-    progress.record("checks", Change(outcomes(checks)))
+    _answer_the_rest(progress)
     return progress.total_change()

@@ -7,6 +7,7 @@ contracts and discounts of that moment. An account's first attempt that comes to
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from farebox.operators.contracts import HIRE
 from farebox.operators.pricing import ACCOUNT, Tariff
 from farebox.operators.replay.progress import Progress
 from farebox.operators.services import service_discounts
+from farebox.plans.concurrency import together
 from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize
 from farebox.plans.windows import as_of, latest, total
@@ -125,7 +127,7 @@ def _attempts_by_runs(
 
 
 def replay_bills(progress: Progress, singles: DataFrame, today: date, tariff: Tariff) -> None:
-    """Record the stage `bills`. `singles` are the bill and payment requests with their traveler."""
+    """Record the stages `runs` and `bills`. `singles` are the bill and payment requests."""
     runs = billing.billable(progress.requests("generate_bill"), today)
     direct = billing.billable(singles.where("traveler_id IS NOT NULL"), today)
     periods = Periods.spanned_by(union_all([runs, direct]))
@@ -134,11 +136,16 @@ def replay_bills(progress: Progress, singles: DataFrame, today: date, tariff: Ta
     attempts = materialize(
         billing.without_stored_bill(progress.before, attempts.select("seq", *ACCOUNT), periods)
     )
+    with_rides, pass_totals, discounts = together(
+        attempts.sparkSession,
+        [
+            partial(as_of, attempts, rides, ACCOUNT, rides=total("rides")),
+            partial(_passes_then, progress, attempts, passes),
+            partial(_discounts_then, progress, attempts),
+        ],
+    )
     priced = pricing.with_amounts(
-        as_of(attempts, rides, ACCOUNT, rides=total("rides"))
-        .join(_passes_then(progress, attempts, passes), ATTEMPT, "left")
-        .join(_discounts_then(progress, attempts), ATTEMPT, "left"),
-        tariff,
+        with_rides.join(pass_totals, ATTEMPT, "left").join(discounts, ATTEMPT, "left"), tariff
     )
     winners = (
         priced.where("amount <> 0")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,15 @@ class Progress:
         self.before = self.tables = tables
         self._requests = requests.drop("traveler_id")
         self._changes: dict[str, Change] = {}
+        self._lock = Lock()
 
     def requests(self, *kinds: str) -> DataFrame:
         return of_kind(self._requests, *kinds)
 
     def record(self, stage: str, change: Change) -> None:
-        self._changes[stage] = change
-        self.tables = self.tables.apply(change)
+        with self._lock:
+            self._changes[stage] = change
+            self.tables = self.tables.apply(change)
 
     def accepted(self, stage: str) -> DataFrame:
         """The outcomes of a recorded stage's accepted requests, with that stage's details."""

@@ -96,11 +96,11 @@ def staff_discount_cost(
     """Per department and month: its staff, what they would owe in full, and what is waived."""
     periods = Periods.between(first_month, last_month)
     under_contract = tables.contract.selectExpr("employee_id AS id").distinct()
-    accounts = tables.traveler.join(under_contract, "id", "left_semi").selectExpr(
+    accounts = under_contract.join(tables.traveler, "id", "left_semi").selectExpr(
         "id AS traveler_id", f"explode(sequence({periods.first}L, {periods.last}L)) AS period"
     )
     return (
-        price_accounts(tables, accounts, periods, tariff)
+        price_accounts(tables, accounts, periods, tariff, selective=True)
         .where("service_name IS NOT NULL")
         .groupBy(F.expr("service_name AS service"), F.expr(f"{FIRST_DAY_OF_PERIOD} AS month"))
         .agg(

@@ -107,29 +107,34 @@ def origin_destination_matrix(tables: Tables) -> DataFrame:
 def network_peak_load(tables: Tables) -> DataFrame:
     """Per mode and day, the most passengers under way at once and the vehicles they fill.
 
-    The load is a running sum of boardings and exits. A mode is that of the start station, and
-    since there are few modes, each one's timeline is scanned in slices.
+    The load is a running sum of boardings and exits; a journey's mode is its start station's.
+    Whoever is under way at midnight is put back on at the start of the new day, so that every
+    mode and day can be summed on its own.
     """
     modes = tables.transport_type.selectExpr("code AS type_code", "capacity")
     stations = tables.station.selectExpr("id AS start_station", "type_code")
-
-    def taps(journeys: DataFrame) -> DataFrame:
-        both = "stack(2, start_time, 1, end_time, -1) AS (time, step)"
-        return lookup(journeys, stations, "start_station", "inner").selectExpr("type_code", both)
-
+    key, day = ["type_code", "day"], "CAST(time AS date) AS day"
+    midnight = "CAST(CAST(end_time AS date) AS timestamp_ntz)"
+    taps = f"""stack(3, start_time, 1, true, end_time, -1, false,
+                        IF(start_time < {midnight}, {midnight}, NULL), 1, false)
+               AS (time, step, is_boarding)"""
     journeys = tables.distinct_journeys(
         "start_station", "start_time", "end_time", where=PLAUSIBLE_DURATION
     )
     instants = (
-        taps(journeys)
+        lookup(journeys, stations, "start_station", "inner")
+        .selectExpr("type_code", taps)
+        .where("time IS NOT NULL")
         .groupBy("type_code", "time")
-        .agg(F.expr("sum(step) AS step"), F.expr("max(step) > 0 AS has_boarding"))
+        .agg(F.expr("sum(step) AS step"), F.expr("bool_or(is_boarding) AS has_boarding"))
+        .selectExpr("*", day)
     )
+    boardings = lookup(tables.journey, stations, "start_station").withColumnRenamed("start_time", "time")
     return (
-        SlicedWindow(taps(tables.journey), ["type_code"], ["time"])
+        SlicedWindow(boardings.selectExpr("*", day), key, ["time"])
         .running(instants, riders=total("step"))
         .where("has_boarding")
-        .groupBy("type_code", F.expr("CAST(time AS date) AS day"))
+        .groupBy(*key)
         .agg(F.expr("min(struct(-riders AS fewer, time)) AS peak"))
         .join(modes, "type_code")
         .selectExpr(

@@ -10,7 +10,7 @@ from farebox.operators.batches import MISFIT, handles, insertion
 from farebox.operators.conform import fit_arguments
 from farebox.plans.joins import lookup
 from farebox.plans.merges import first_wins, last_wins
-from farebox.plans.numbering import assign_ids, next_id
+from farebox.plans.numbering import assign_ids
 from farebox.tables import Change, Tables, as_rows_of
 
 NOT_A_PERCENTAGE = rejected("discount NOT BETWEEN 0 AND 100", "discount is outside 0 to 100")
@@ -28,7 +28,7 @@ def ingest_services(tables: Tables, requests: DataFrame) -> Change:
     guards = [NOT_A_PERCENTAGE, rejected("taken", "name is taken"), MISFIT]
     fitted = fit_arguments(requests, "add_service")
     judged = first_wins(fitted, "service_name", tables.service.select("name"), guards)
-    numbered = assign_ids(judged, ["seq"], next_id(tables.service), where="outcome = 'ok'")
+    numbered = assign_ids(judged, ["seq"], tables.next_id("service"), where="outcome = 'ok'")
     return insertion("add_service", numbered, "id AS service_id", "service_name", "discount")
 
 

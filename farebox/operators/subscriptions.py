@@ -12,7 +12,7 @@ from farebox.operators.history import capture_status_changes
 from farebox.operators.offers import UNKNOWN_OFFER
 from farebox.plans.joins import lookup, mark_known
 from farebox.plans.merges import first_wins, last_wins
-from farebox.plans.numbering import assign_ids, next_id
+from farebox.plans.numbering import assign_ids
 from farebox.plans.windows import as_of, total
 from farebox.tables import Change, Tables, as_rows_of, union_all
 
@@ -41,7 +41,7 @@ def _checked_signups(tables: Tables, signups: DataFrame) -> DataFrame:
 
 
 def _open(tables: Tables, judged: DataFrame) -> Change:
-    numbered = assign_ids(judged, ["seq"], next_id(tables.subscription), where="outcome = 'ok'")
+    numbered = assign_ids(judged, ["seq"], tables.next_id("subscription"), where="outcome = 'ok'")
     details = "traveler_id", "offer_code", "id AS subscription_id"
     return insertion("add_subscription", numbered, *details)
 

@@ -10,7 +10,7 @@ from farebox.operators.batches import MISFIT, handles, insertion
 from farebox.operators.conform import fit_arguments
 from farebox.plans.joins import lookup
 from farebox.plans.merges import first_wins
-from farebox.plans.numbering import assign_ids, next_id
+from farebox.plans.numbering import assign_ids
 from farebox.tables import Change, Tables
 
 REGISTRATION_GUARDS = [rejected("taken", "email is taken"), MISFIT]
@@ -26,7 +26,7 @@ def ingest_travelers(tables: Tables, requests: DataFrame) -> Change:
 
 def register(tables: Tables, judged: DataFrame) -> Change:
     """Number the accepted registrations and turn them into travelers."""
-    numbered = assign_ids(judged, ["seq"], next_id(tables.traveler), where="outcome = 'ok'")
+    numbered = assign_ids(judged, ["seq"], tables.next_id("traveler"), where="outcome = 'ok'")
     return insertion("add_person", numbered, "id AS traveler_id")
 
 

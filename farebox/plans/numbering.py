@@ -14,11 +14,6 @@ from farebox.plans.scratch import materialize
 PLACE_BITS = 33
 
 
-def next_id(table: DataFrame) -> int:
-    """One more than the table's largest id, or 1 if it is empty."""
-    return (table.agg(F.max("id")).collect()[0][0] or 0) + 1
-
-
 def range_starts(rows: DataFrame, column: str, ranges: int) -> list[int]:
     """Where the second, third, ... of so many about equally full ranges of a whole number begin."""
     if ranges <= 1:

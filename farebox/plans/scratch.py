@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     parent = _workspace.get()
     folder = parent / uuid.uuid4().hex if parent else new_folder(spark, "table")
-    rows.write.parquet(folder.path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

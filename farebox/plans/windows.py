@@ -88,12 +88,16 @@ class SlicedWindow:
         return self._scan(rows, folds, "1 PRECEDING")
 
     def _find_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int]:
-        """Cut points per hot key: a few per shuffle partition in all, whatever the data's size."""
+        """Cut points for each key that outweighs a shuffle partition.
+
+        There are only a few per shuffle partition in all, whatever the data's size, which is what
+        makes them safe to collect and broadcast.
+        """
         spark = like.sparkSession
         size = like.count()
         even_share = size // (SLICES_PER_PARTITION * shuffle_partitions(spark))
         slice_rows = max(MIN_SLICE_ROWS.of(spark), even_share)
-        if size <= slice_rows:
+        if size <= SLICES_PER_PARTITION * slice_rows:
             return None, 0
         step = min(SAMPLES_PER_SLICE, slice_rows)
         cuts = (
@@ -103,6 +107,7 @@ class SlicedWindow:
             .where(f"_rank % {step} = 0")
             .groupBy("_key")
             .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"), F.expr("count(*) AS _number"))
+            .where(f"_number >= {SLICES_PER_PARTITION}")
         )
         found = cuts.toArrow()
         if not found.num_rows:

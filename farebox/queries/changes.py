@@ -221,4 +221,4 @@ def replay_request_log(spark: SparkSession, folder: str) -> DataFrame:
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all reports once the requested status and price changes have filled the histories."""
     updates = subscriptions.set_subscription_status, offers.set_offer_prices
-    return publishing.publish_reports(_store_after(spark, folder, *updates), TODAY)
+    return publishing.publish_reports(_store_after(spark, folder, *updates), TODAY).drop("folder")

@@ -22,6 +22,7 @@ def ddl(fields: Iterable[Field]) -> str:
 
 
 START_MONTH = "trunc(CAST(start_time AS date), 'month')"
+END_MONTH = "trunc(CAST(end_time AS date), 'month')"
 
 TABLES: Mapping[str, tuple[Field, ...]] = {
     "transport_type": (
@@ -83,6 +84,7 @@ TABLES: Mapping[str, tuple[Field, ...]] = {
         Field("start_station", "bigint"),
         Field("end_station", "bigint"),
         Field("start_month", "date", default=START_MONTH),
+        Field("end_month", "date", default=END_MONTH),
     ),
     "offer": (
         Field("code", "string", 5),
@@ -132,6 +134,11 @@ TABLES: Mapping[str, tuple[Field, ...]] = {
     ),
 }
 
+# The tables whose new rows are numbered on from the largest id.
+NUMBERED_TABLES = frozenset(
+    {"zone", "traveler", "contract", "journey", "subscription", "billing", "service"}
+)
+
 # What identifies a row in the tables that get updated. The last two are kept by the gate streams.
 UPDATE_KEYS: Mapping[str, list[str]] = {
     "traveler": ["id"],
@@ -144,7 +151,8 @@ UPDATE_KEYS: Mapping[str, list[str]] = {
     "ride_charge": ["traveler_id", "month"],
 }
 
-PARTITION_COLUMNS: Mapping[str, list[str]] = {"journey": ["start_month"]}
+# The end month lets an overlap check skip old months without missing a ride that outlasted them.
+PARTITION_COLUMNS: Mapping[str, list[str]] = {"journey": ["start_month", "end_month"]}
 
 
 def width_of(table: str, column: str) -> int | None:

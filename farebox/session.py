@@ -12,6 +12,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The gate streams remember every journey id, which needs state on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One batch of a write job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site per column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,7 +35,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with fewer rows than this is never cut into slices.
+# The fewest rows worth a slice of their own when a hot key is cut up.
 MIN_SLICE_ROWS = Limit("spark.farebox.minSliceRows", 10_000)
 # The most competing requests of one group that a task rules on at a time.
 MAX_TURN_ROWS = Limit("spark.farebox.maxTurnRows", 100_000)

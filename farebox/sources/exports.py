@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.schema import REQUEST_SCHEMA, TABLES, ddl
-from farebox.sources.files import Location, write_together
+from farebox.plans.concurrency import together
+from farebox.schema import PARTITION_COLUMNS, REQUEST_SCHEMA, TABLES, ddl
+from farebox.sources.files import Location
 from farebox.tables import Tables, as_rows_of
 
 # The export that each table is taken from.
@@ -33,7 +34,7 @@ EXPORT_OF = {
     "service": "services",
 }
 
-FEED_FIELDS = [each for each in TABLES["journey"] if each.name != "start_month"]
+FEED_FIELDS = [each for each in TABLES["journey"] if each.name not in PARTITION_COLUMNS["journey"]]
 
 SCHEMAS = {
     "transport_types": ddl(TABLES["transport_type"]),
@@ -101,16 +102,17 @@ class Exports:
 
     def require(self, *names: str) -> None:
         """Fail early: under a declared schema, a missing column would silently read as null."""
-        for name in names:
-            location = self.location(name)
-            if not location.exists():
-                raise InvalidExport(f"export {name} is missing: {location.path}")
-            required = set(self[name].columns) - OPTIONAL_COLUMNS.get(name, set())
-            if name == "requests":
-                required = REQUIRED_OF_REQUESTS
-            missing = required - set(self._reader().load(location.path).columns)
-            if missing:
-                raise InvalidExport(f"export {name} lacks the columns {sorted(missing)}")
+        together(self.spark, [partial(self._require, name) for name in names])
+
+    def _require(self, name: str) -> None:
+        location = self.location(name)
+        if not location.exists():
+            raise InvalidExport(f"export {name} is missing: {location.path}")
+        required = set(self[name].columns) - OPTIONAL_COLUMNS.get(name, set())
+        if name == "requests":
+            required = REQUIRED_OF_REQUESTS
+        if missing := required - set(self._reader().load(location.path).columns):
+            raise InvalidExport(f"export {name} lacks the columns {sorted(missing)}")
 
     def tables(self) -> Tables:
         """The exports seen as the 15 tables, without copying them."""
@@ -123,7 +125,7 @@ class Exports:
             partial(rows.write.save, self.location(name).path, self._format, **options)
             for name, rows in exports_from(tables).items()
         ]
-        write_together(self.spark, writes)
+        together(self.spark, writes)
 
 
 def tables_from(spark: SparkSession, exports: Exports | Mapping[str, DataFrame]) -> Tables:
@@ -153,5 +155,5 @@ def exports_from(tables: Tables) -> dict[str, DataFrame]:
     return {export: tables[table] for table, export in EXPORT_OF.items()} | {
         "line_stops": lines.join(tables.occupied_positions(), lines.columns, "left"),
         "travelers": tables.traveler.join(logins, "id", "left"),
-        "journeys": tables.journey.drop("start_month"),
+        "journeys": tables.journey.drop(*PARTITION_COLUMNS["journey"]),
     }

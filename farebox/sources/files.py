@@ -3,14 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-CONCURRENT_WRITES = 8
-
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
@@ -68,11 +63,3 @@ class Location:
             raise FileExistsError(target.path)
         if not files.rename(path, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
-
-
-def write_together(spark: SparkSession, writes: Iterable[Callable[[], None]]) -> None:
-    """Submit independent writes at once, so that small tables do not leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-        for each in running:
-            each.result()

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebox.schema import PARTITION_COLUMNS, TABLES, UPDATE_KEYS
+from farebox.plans.concurrency import together
+from farebox.schema import NUMBERED_TABLES, PARTITION_COLUMNS, TABLES, UPDATE_KEYS
 from farebox.sources.exports import Exports
-from farebox.sources.files import Location, write_together
+from farebox.sources.files import Location
 from farebox.tables import Tables, union_all, upsert
 
 Frames = Mapping[str, DataFrame]
@@ -67,10 +68,19 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self._read(self._manifest, name)
 
+    def latest_folder(self, name: str) -> str:
+        """Where a table's last insert went; all of the table if that replaced it."""
+        return self._folder(name, "inserted", self._manifest["tables"][name]["inserted"][-1])
+
     def tables(self) -> Tables:
         """The 15 tables as they are now; later commits do not show through."""
-        repeated = "journey" in self._manifest["exported"]
-        return Tables(partial(self._read, self._manifest), repeated)
+        exported = self._manifest["exported"]
+        last_ids = {
+            name: entry["last_id"]
+            for name, entry in self._manifest["tables"].items()
+            if "last_id" in entry and name not in exported
+        }
+        return Tables(partial(self._read, self._manifest), "journey" in exported, last_ids)
 
     def commit(
         self,
@@ -108,7 +118,9 @@ class Store:
                 fresh = {"schema": rows.schema.toNullable().jsonValue()}
                 manifest["tables"].setdefault(name, fresh).setdefault(part, []).append(batch)
                 writes.append(partial(self._write, rows, name, part, batch))
-        write_together(self.spark, writes)
+        together(self.spark, writes)
+        numbered = NUMBERED_TABLES.intersection(inserted).difference(manifest["exported"])
+        together(self.spark, [partial(self._note_last_id, manifest, name) for name in numbered])
 
         try:
             (self.root / f"manifests/{number}.json").create_text(json.dumps(manifest))
@@ -120,13 +132,23 @@ class Store:
         partitions = PARTITION_COLUMNS.get(name, [])
         if partitions:
             rows = rows.hint("rebalance", *partitions)
-        rows.write.partitionBy(*partitions).parquet(f"{self.root.path}/{name}/{part}/batch={batch}")
+        rows.write.partitionBy(*partitions).parquet(self._folder(name, part, batch))
+
+    def _note_last_id(self, manifest: dict, name: str) -> None:
+        """Carry the table's largest id forward, so that the next batch need not scan for it."""
+        entry = manifest["tables"][name]
+        newest = self._scan({**entry, "inserted": entry["inserted"][-1:]}, name, "inserted")
+        last_id = newest.selectExpr("max(id)").collect()[0][0]
+        if last_id is not None:
+            entry["last_id"] = max(last_id, entry.get("last_id", last_id))
+
+    def _folder(self, name: str, part: str, batch: str) -> str:
+        return f"{self.root.path}/{name}/{part}/batch={batch}"
 
     def _scan(self, entry: Mapping, name: str, part: str) -> DataFrame:
-        folder = f"{self.root.path}/{name}/{part}"
         schema = StructType.fromJson(entry["schema"]).add("batch", "string")
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/batch={batch}" for batch in entry[part]))
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root.path}/{name}/{part}")
+        return reader.parquet(*(self._folder(name, part, batch) for batch in entry[part]))
 
     def _read(self, manifest: Mapping, name: str) -> DataFrame:
         entry = manifest["tables"].get(name, {})

@@ -75,11 +75,13 @@ def track_ride_charges(
     )
 
     def finish(tables: Tables, changed: DataFrame) -> DataFrame:
-        billed = tables.billing.selectExpr("traveler_id", f"{BILL_PERIOD} AS period", "1 AS bill")
+        # Inner joins, so that Spark can broadcast a small batch and only scan the large tables.
+        changed = changed.withColumn("period", F.expr(period_of("month")))
+        bills = tables.billing.selectExpr("traveler_id", f"{BILL_PERIOD} AS period", "1 AS bill")
+        billed = bills.join(changed.select(*ACCOUNT), ACCOUNT).distinct()
         return (
-            changed.join(tables.traveler.selectExpr("id AS traveler_id"), "traveler_id", "left_semi")
-            .withColumn("period", F.expr(period_of("month")))
-            .join(billed.distinct(), ACCOUNT, "left")
+            changed.join(tables.traveler.selectExpr("id AS traveler_id"), "traveler_id")
+            .join(billed, ACCOUNT, "left")
             .selectExpr(
                 "traveler_id",
                 "month",

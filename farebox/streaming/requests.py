@@ -15,29 +15,22 @@ from farebox.operators import billing, journeys, subscriptions
 from farebox.operators.batches import WriteOperator, of_kind
 from farebox.sources.store import Store
 
-REFUSED_JOURNEYS = "quarantine/reported_journeys"
-UNMATCHED_PAYMENTS = "quarantine/payments"
-
 
 def apply_stream(
-    store: Store,
-    operator: WriteOperator,
-    requests: DataFrame,
-    quarantine: str | None = None,
-    **options,
+    store: Store, operator: WriteOperator, requests: DataFrame, **options
 ) -> DataStreamWriter:
     """Feed a stream of requests to any write operator. Batches must arrive in seq order."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         store.refresh()
-        apply_requests(store, operator, batch, quarantine, **options)
+        apply_requests(store, operator, batch, **options)
 
     return of_kind(requests, *operator.kinds).writeStream.foreachBatch(apply_batch)
 
 
 def admit_journeys(store: Store, requests: DataFrame) -> DataStreamWriter:
     """Admit reported journeys against all journeys stored so far, and quarantine the refused."""
-    return apply_stream(store, journeys.ingest_journeys, requests, REFUSED_JOURNEYS)
+    return apply_stream(store, journeys.ingest_journeys, requests)
 
 
 def track_statuses(store: Store, requests: DataFrame) -> DataStreamWriter:
@@ -47,4 +40,4 @@ def track_statuses(store: Store, requests: DataFrame) -> DataStreamWriter:
 
 def record_payments(store: Store, requests: DataFrame) -> DataStreamWriter:
     """Mark bills as paid, and set aside payments that match none. Any arrival order will do."""
-    return apply_stream(store, billing.record_payments, requests, UNMATCHED_PAYMENTS)
+    return apply_stream(store, billing.record_payments, requests)

@@ -55,10 +55,17 @@ class Tables:
 
     The gate feed delivers some journeys more than once. `repeated_journeys` says whether the
     journey table may still hold such copies; once they are gone, reads skip a shuffle.
+    `last_ids` gives the largest id of the tables for which it is known without a scan.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], repeated_journeys: bool = True):
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        repeated_journeys: bool = True,
+        last_ids: Mapping[str, int] | None = None,
+    ):
         self._read = cache(read)
+        self._last_ids = last_ids or {}
         self.repeated_journeys = repeated_journeys
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -69,6 +76,12 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def next_id(self, name: str) -> int:
+        """One more than a table's largest id, or 1 if it is empty."""
+        if name in self._last_ids:
+            return self._last_ids[name] + 1
+        return (self[name].selectExpr("max(id)").collect()[0][0] or 0) + 1
+
     def distinct_journeys(self, *columns: str, where: str = "true") -> DataFrame:
         """`id` and the given SQL expressions, once per journey that satisfies `where`."""
         rows = self.journey.where(where).selectExpr("id", *columns)
@@ -90,4 +103,5 @@ class Tables:
                 rows = upsert(name, rows, change.updated[name])
             return rows
 
-        return Tables(read, self.repeated_journeys)
+        last_ids = {name: n for name, n in self._last_ids.items() if name not in change.inserted}
+        return Tables(read, self.repeated_journeys, last_ids)

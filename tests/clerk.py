@@ -62,12 +62,13 @@ class Clerk:
             self.rides_of[journey["traveler_id"]].append(journey)
 
     def answer_all(self, *kinds):
-        """Apply the backlog's requests of these kinds; return what was noted about each."""
+        """Apply the backlog's requests of these kinds, or all; return what was noted about each."""
         answers = []
         for request in sorted(self.requests, key=lambda request: request["seq"]):
-            if request["kind"] in kinds:
+            if request["kind"] in kinds or not kinds:
                 self.note = defaultdict(lambda: None, seq=request["seq"], kind=request["kind"])
                 try:
+                    fail_if(not hasattr(self, request["kind"]))
                     getattr(self, request["kind"])(request)
                     self.note["outcome"] = "ok"
                 except Refused as refusal:

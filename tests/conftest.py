@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -48,10 +49,30 @@ def configure(spark):
         spark.conf.unset(key)
 
 
-@pytest.fixture
-def as_if_huge(configure):
-    """Make a few rows take the paths meant for hot keys and large graphs."""
-    configure({MIN_SLICE_ROWS.key: 3, MAX_TURN_ROWS.key: 12, MAX_TASK_EDGES.key: 20})
+@pytest.fixture(scope="session")
+def strained(spark):
+    """A session in which a few rows take the paths meant for hot keys and large graphs."""
+    session = spark.newSession()
+    for limit, value in ((MIN_SLICE_ROWS, 3), (MAX_TURN_ROWS, 12), (MAX_TASK_EDGES, 20)):
+        session.conf.set(limit.key, str(value))
+    return session
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start `run(*case)` for all selected cases of a test at once, and return the futures by case.
+
+    On small inputs a job mostly waits for Spark to plan, so one at a time would idle most cores.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(test, run):
+        selected = [item for item in request.session.items if item.function is test]
+        cases = [item.callspec.params["case"] for item in selected]
+        return {case: pool.submit(run, *case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

@@ -35,6 +35,7 @@ KIND_WEIGHTS = {
     "pay_bill": 8,
     "generate_bill": 1,
     "list_subscription": 4,
+    "no_such_kind": 1,
 }
 
 

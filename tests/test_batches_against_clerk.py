@@ -1,23 +1,21 @@
 """A batch has the outcomes, and leaves the tables, of its requests taken one at a time."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 
 from farebox import Exports, Store
 from farebox.jobs.billing import close_month
-from farebox.jobs.requests import ROLLOUT_STAGES, apply_requests, network_rollout, replay_request_log
-from farebox.operators import (
-    billing,
-    contracts,
-    emails,
-    journeys,
-    offers,
-    services,
-    subscriptions,
-    travelers,
+from farebox.jobs.requests import (
+    ROLLOUT_STAGES,
+    WRITE_OPERATORS,
+    apply_requests,
+    network_rollout,
+    replay_request_log,
 )
-from farebox.schema import KINDS
+from farebox.operators import journeys
+from farebox.queries import expected_sql
 from farebox.sources.exports import exports_from
 from tests.clerk import Clerk
 from tests.crowded import crowded_exports
@@ -26,24 +24,25 @@ from tests.support import assert_same_rows, read_exports, rows, write_exports
 TODAY = date(2024, 3, 1)
 
 # Each operator with the details of its outcomes to compare, and the exports that it changes.
-OPERATORS = [
-    (travelers.ingest_travelers, "traveler_id", "travelers"),
-    (offers.ingest_offers, "", "offers"),
-    (offers.set_offer_prices, "old_price", "offers"),
-    (subscriptions.ingest_subscriptions, "traveler_id subscription_id", "subscriptions"),
-    (subscriptions.set_subscription_status, "old_status", "subscriptions"),
-    (services.ingest_services, "service_id", "services"),
-    (services.set_service_discounts, "old_discount", "services"),
-    (contracts.ingest_contracts, "login contract_id", "staff_contracts travelers"),
-    (contracts.close_contracts, "traveler_id closed", "staff_contracts"),
-    (contracts.staff_lifecycle, "login contract_id", "staff_contracts travelers"),
-    (emails.set_employee_emails, "traveler_id old_email", "travelers"),
-    (journeys.ingest_journeys, "traveler_id journey_id", "journeys"),
-    (billing.billing_backfill, "new_bills total", "bills"),
-    (billing.issue_bills, "bill_id amount discount", "bills"),
-    (billing.settle_bills, "bill_id amount", "bills"),
-]
-WITHOUT_SQL = (contracts.ingest_contracts, contracts.staff_lifecycle, emails.set_employee_emails)
+OPERATORS = {
+    "ingest_travelers": ("traveler_id", "travelers"),
+    "ingest_offers": ("", "offers"),
+    "set_offer_prices": ("old_price", "offers"),
+    "ingest_subscriptions": ("traveler_id subscription_id", "subscriptions"),
+    "set_subscription_status": ("old_status", "subscriptions"),
+    "subscription_lifecycle": ("subscription_id", "subscriptions"),
+    "ingest_services": ("service_id", "services"),
+    "set_service_discounts": ("old_discount", "services"),
+    "ingest_contracts": ("login contract_id", "staff_contracts travelers"),
+    "close_contracts": ("traveler_id closed", "staff_contracts"),
+    "staff_lifecycle": ("login contract_id", "staff_contracts travelers"),
+    "set_employee_emails": ("traveler_id old_email", "travelers"),
+    "ingest_journeys": ("traveler_id journey_id", "journeys"),
+    "billing_backfill": ("new_bills total", "bills"),
+    "issue_bills": ("bill_id amount discount", "bills"),
+    "settle_bills": ("bill_id amount", "bills"),
+}
+WITHOUT_SQL = sorted(OPERATORS.keys() - expected_sql().keys())
 
 
 class Trial:
@@ -69,7 +68,10 @@ class Trial:
         assert_same_rows(rows(tables.offer_price_history), self.clerk.price_history)
         assert_same_rows(rows(tables.subscription_status_history), self.clerk.status_history)
 
-    def check_operator(self, operator, details, changed):
+    def check_operator(self, name):
+        operator, (details, changed) = WRITE_OPERATORS[name], OPERATORS[name]
+        # Outside a replay, status updates reach only the subscriptions stored before the batch.
+        self.clerk.reachable_subscription = {s["id"]: s for s in self.clerk.subscriptions}.get
         options = {"today": TODAY} if "bills" in changed else {}
         outcomes = apply_requests(self.store, operator, self.backlog, **options)
         self.check_outcomes(outcomes, self.clerk.answer_all(*operator.kinds), details)
@@ -85,24 +87,23 @@ def crowded_trial(spark, tmp_path):
     return start
 
 
-def name_of(case):
-    return case[0].__name__
+@pytest.fixture(scope="module")
+def operator_checks(spark, strained, data_dir, tmp_path_factory, side_by_side):
+    root = tmp_path_factory.mktemp("operators")
+    crowded = write_exports(root / "exports", crowded_exports(seed=2))
+    inputs = {"sample": (spark, data_dir / "sf0.01"), "crowded": (strained, crowded)}
 
+    def check(name, kind):
+        Trial(*inputs[kind], root / kind / name).check_operator(name)
 
-@pytest.mark.parametrize("case", OPERATORS, ids=name_of)
-def test_operator_on_odd_and_skewed_rows(crowded_trial, as_if_huge, case):
-    crowded_trial(seed=2).check_operator(*case)
+    return side_by_side(test_operator, check)
 
 
-@pytest.mark.parametrize("case", [c for c in OPERATORS if c[0] in WITHOUT_SQL], ids=name_of)
-def test_operator_on_sample_exports(spark, data_dir, tmp_path, case):
-    Trial(spark, data_dir / "sf0.01", tmp_path).check_operator(*case)
-
-
-def test_lifecycle_updates_reach_only_stored_subscriptions(crowded_trial):
-    trial = crowded_trial(seed=3)
-    trial.clerk.reachable_subscription = {each["id"]: each for each in trial.clerk.subscriptions}.get
-    trial.check_operator(subscriptions.subscription_lifecycle, "subscription_id", "subscriptions")
+@pytest.mark.parametrize(
+    "case", [*product(OPERATORS, ["crowded"]), *product(WITHOUT_SQL, ["sample"])], ids="-".join
+)
+def test_operator(operator_checks, case):
+    operator_checks[case].result()
 
 
 def test_rollout_goes_stage_by_stage_and_commits_once(crowded_trial):
@@ -133,7 +134,7 @@ def test_month_end_close_resumes_after_its_first_stages(crowded_trial):
 def test_replay_of_colliding_requests_in_two_installments(crowded_trial):
     trial = crowded_trial(seed=6)
     outcomes = replay_request_log(trial.store, trial.backlog, TODAY, installments=2)
-    trial.check_outcomes(outcomes, trial.clerk.answer_all(*KINDS))
+    trial.check_outcomes(outcomes, trial.clerk.answer_all())
     trial.check_tables()
 
     version = trial.store.version
@@ -144,5 +145,5 @@ def test_replay_of_colliding_requests_in_two_installments(crowded_trial):
 def test_replay_of_the_sample_backlog(spark, data_dir, tmp_path):
     trial = Trial(spark, data_dir / "sf0.001", tmp_path)
     outcomes = replay_request_log(trial.store, trial.backlog, TODAY)
-    trial.check_outcomes(outcomes, trial.clerk.answer_all(*KINDS))
+    trial.check_outcomes(outcomes, trial.clerk.answer_all())
     trial.check_tables()

@@ -14,7 +14,7 @@ from farebox.plans.joins import lookup
 from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize, shared_folder, workspace
 from farebox.plans.windows import SlicedWindow, as_of, highest, latest, lowest, total
-from farebox.session import MAX_TASK_EDGES, MAX_TURN_ROWS
+from farebox.session import MAX_TASK_EDGES, MAX_TURN_ROWS, MIN_SLICE_ROWS
 from tests.support import assert_same_rows, rows
 from tests.village import at, backlog, person
 
@@ -43,8 +43,8 @@ def all_folds():
 
 
 @pytest.mark.parametrize("scan, reach", [("running", 1), ("preceding", 0)])
-def test_sliced_scans_equal_whole_ones(spark, as_if_huge, skewed, scan, reach):
-    data = frame(spark, "key place value", skewed)
+def test_sliced_scans_equal_whole_ones(strained, skewed, scan, reach):
+    data = frame(strained, "key place value", skewed)
     scanned = getattr(SlicedWindow(data, ["key"], ["place"]), scan)(data, **all_folds())
     ordered = sorted(skewed, key=lambda row: row[1])
     expected = [
@@ -54,8 +54,8 @@ def test_sliced_scans_equal_whole_ones(spark, as_if_huge, skewed, scan, reach):
     assert_same_rows(rows(scanned, "place", "a", "b", "c", "d"), expected)
 
 
-def test_a_hot_key_is_scanned_by_many_tasks(spark, as_if_huge, configure, skewed):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+def test_a_hot_key_is_scanned_by_many_tasks(spark, configure, skewed):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, MIN_SLICE_ROWS.key: 3})
     data = frame(spark, "key place value", skewed)
     scanned = SlicedWindow(data, ["key"], ["place"]).running(data, seen=total("1"))
     hot = scanned.select("key", "seen", F.spark_partition_id()).collect()
@@ -63,12 +63,12 @@ def test_a_hot_key_is_scanned_by_many_tasks(spark, as_if_huge, configure, skewed
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-def test_as_of_sees_earlier_events_and_ties_only_if_asked(spark, as_if_huge, skewed, inclusive):
+def test_as_of_sees_earlier_events_and_ties_only_if_asked(strained, skewed, inclusive):
     events = [(key, place // 400, value) for key, place, value in skewed]
     probes = [(key, place) for key in (7, 8, 99) for place in range(-6, 6)]
     found = as_of(
-        frame(spark, "key place", probes),
-        frame(spark, "key place value", events),
+        frame(strained, "key place", probes),
+        frame(strained, "key place value", events),
         ["key"],
         at="place",
         inclusive=inclusive,

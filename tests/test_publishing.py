@@ -1,6 +1,7 @@
 """Reports as folders, lookups as SQL functions, and the command line."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,12 +58,13 @@ def test_all_reports_appear_in_one_commit_and_keep_their_order(spark, data_dir,
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     folder = str(data_dir / "sf0.001")
     store, sql = Store(spark, tmp_path, over=folder), duckdb_over(folder)
-    counts = dict(rows(publish_reports(store, TODAY)))
+    published = publish_reports(store, TODAY)
+    counts, folders = (dict(rows(published, "report", each)) for each in ("row_count", "folder"))
     assert len(counts) == 19 and store.version == 1
     for report, count in counts.items():
         assert count == (0 if "_log" in report else len(sql.execute(STATEMENTS[report]).fetchall()))
 
-    files = sorted((tmp_path / "reports/unpaid_bills").rglob("*.parquet"))
+    files = sorted(Path(folders["unpaid_bills"]).glob("*.parquet"))
     written = [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
     assert len(files) > 1 and written == sql.execute(STATEMENTS["unpaid_bills"]).fetchall()
 

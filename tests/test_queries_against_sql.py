@@ -1,5 +1,7 @@
 """Each standard query returns what its plain SQL statement returns."""
 
+from itertools import product
+
 import pytest
 
 from farebox.queries import expected_sql, standard_queries
@@ -39,7 +41,7 @@ SORTED_BY = {
 }
 
 
-def check(spark, name, folder):
+def check(name, spark, folder):
     result = standard_queries()[name](spark, folder)
     cursor = duckdb_over(folder).execute(STATEMENTS[name])
     assert result.columns == [column[0] for column in cursor.description]
@@ -50,15 +52,12 @@ def check(spark, name, folder):
 
 
 @pytest.fixture(scope="module")
-def crowded(tmp_path_factory):
-    return write_exports(tmp_path_factory.mktemp("crowded"), crowded_exports(seed=1))
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_exports(spark, data_dir, name):
-    check(spark, name, str(data_dir / "sf0.01"))
+def checks(spark, strained, data_dir, tmp_path_factory, side_by_side):
+    crowded = write_exports(tmp_path_factory.mktemp("crowded"), crowded_exports(seed=1))
+    inputs = {"sample": (spark, str(data_dir / "sf0.01")), "crowded": (strained, crowded)}
+    return side_by_side(test_query, lambda name, kind: check(name, *inputs[kind]))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_and_skewed_rows(spark, crowded, as_if_huge, name):
-    check(spark, name, crowded)
+@pytest.mark.parametrize("case", list(product(STATEMENTS, ["sample", "crowded"])), ids="-".join)
+def test_query(checks, case):
+    checks[case].result()

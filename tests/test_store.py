@@ -138,5 +138,5 @@ def test_a_feed_loaded_twice_stores_each_journey_once_by_month(spark, village, t
         (5, date(2024, 1, 1), "stored", 2),
         (7, date(2024, 2, 1), "no_exit", 1),
     ]
-    months = {Path(file).parent.name for file in store.read("journey").inputFiles()}
+    months = {Path(file).parents[1].name for file in store.read("journey").inputFiles()}
     assert months == {"start_month=2024-01-01", "start_month=2024-02-01"}

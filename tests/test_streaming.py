@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farebox import Exports, Store
-from farebox.jobs.requests import outcome_table
+from farebox.jobs.requests import outcome_table, refusal_table
 from farebox.operators import billing, subscriptions
 from farebox.sources.files import Location
 from farebox.streaming import gates, requests
@@ -56,7 +56,7 @@ def test_payments_may_come_in_any_order_and_unmatched_ones_are_kept(interrupted)
     outcomes = store.read(outcome_table(billing.record_payments))
     summary = billing.payment_summary(store.tables(), outcomes)
     assert_same_rows(rows(summary), sql.execute(STATEMENTS["stream_bill_payments"]).fetchall())
-    set_aside = rows(store.read(requests.UNMATCHED_PAYMENTS), "seq", "reason")
+    set_aside = rows(store.read(refusal_table(billing.record_payments)), "seq", "reason")
     assert_same_rows(set_aside, rows(outcomes.where("bill_id IS NULL"), "seq", "reason"))
 
 
