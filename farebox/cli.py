@@ -80,7 +80,8 @@ class Commands:
         """Apply the requests of a backlog that one operator answers."""
         operator = request_jobs.WRITE_OPERATORS[self.args.operator]
         options = self._billing() if operator in request_jobs.BILLING_OPERATORS else {}
-        return request_jobs.apply_requests(self._store(), operator, self._input("requests"), **options)
+        backlog = self._input("requests")
+        return request_jobs.apply_requests(self._store(), operator, backlog, **options)
 
     def rollout(self) -> DataFrame:
         """Load the network extension in a backlog."""

@@ -44,7 +44,7 @@ def only_for(kind: str, guards: Sequence[Guard]) -> list[Guard]:
     ]
 
 
-def judge(requests: DataFrame, guards: Sequence[Guard]) -> DataFrame:
+def decide(requests: DataFrame, guards: Sequence[Guard]) -> DataFrame:
     """Add `outcome` and `reason` from the first guard that fires."""
 
     def first_match(values: list[str], otherwise: str):
@@ -59,10 +59,10 @@ def judge(requests: DataFrame, guards: Sequence[Guard]) -> DataFrame:
     )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where("outcome = 'ok'")
+def accepted(decided: DataFrame) -> DataFrame:
+    return decided.where("outcome = 'ok'")
 
 
-def outcomes(judged: DataFrame, *details: str) -> DataFrame:
+def outcomes(decided: DataFrame, *details: str) -> DataFrame:
     """The report on a batch: one row per request, with the given SQL expressions."""
-    return judged.selectExpr("seq", "kind", "outcome", "reason", *details)
+    return decided.selectExpr("seq", "kind", "outcome", "reason", *details)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.money import exact_sum
-from farebox.jobs.requests import apply_requests
+from farebox.jobs.requests import apply_in_stages, apply_requests, outcome_table
 from farebox.operators import billing, journeys, offers, revenue, subscriptions
 from farebox.operators.pricing import STANDARD_TARIFF, Tariff
 from farebox.plans.scratch import workspace
@@ -17,6 +17,13 @@ from farebox.tables import union_all
 
 STATEMENTS = "billing_statements"
 
+# What has to be in before a month is billed. The three do not affect each other.
+BEFORE_BILLING = {
+    "admit journeys": journeys.ingest_journeys,
+    "change statuses": subscriptions.set_subscription_status,
+    "change prices": offers.set_offer_prices,
+}
+
 
 def bill_month(
     store: Store, year: int, month: int, today: date, tariff: Tariff = STANDARD_TARIFF
@@ -42,29 +49,29 @@ def close_month(
 ) -> DataFrame:
     """Close a month: admit journeys, apply status and price changes, bill, settle and report.
 
-    Each stage commits on its own and skips what is already done, so after a stop the close is
+    The close commits as it goes and each stage skips what is already done, so after a stop it is
     simply run again. The reports are stored as `close/<month>/monthly_revenue` and
     `.../unpaid_bills`. Returns, per stage and outcome, the number of `items` and their `amount`.
     """
     billing.require_finished(year, month, today)
+    apply_in_stages(store, [BEFORE_BILLING.values()], requests)
     stages = {
-        "admit journeys": apply_requests(store, journeys.ingest_journeys, requests),
-        "change statuses": apply_requests(store, subscriptions.set_subscription_status, requests),
-        "change prices": apply_requests(store, offers.set_offer_prices, requests),
+        **{stage: store.read(outcome_table(each)) for stage, each in BEFORE_BILLING.items()},
         "bill travelers": bill_month(store, year, month, today, tariff),
         "settle payments": apply_requests(
             store, billing.settle_bills, requests, today=today, tariff=tariff
         ),
     }
-    folder, closed = f"close/{year}-{month:02d}", store.tables()
+    revenue_report = f"close/{year}-{month:02d}/monthly_revenue"
+    unpaid_report = f"close/{year}-{month:02d}/unpaid_bills"
     store.commit(
         replaced={
-            f"{folder}/monthly_revenue": revenue.monthly_revenue(closed),
-            f"{folder}/unpaid_bills": revenue.unpaid_bills(closed),
+            revenue_report: revenue.monthly_revenue(store.tables()),
+            unpaid_report: revenue.unpaid_bills(store.tables()),
         }
     )
-    stages["report revenue"] = store.read(f"{folder}/monthly_revenue").selectExpr("total AS amount")
-    stages["report unpaid"] = store.read(f"{folder}/unpaid_bills").selectExpr("bill_amount AS amount")
+    stages["report revenue"] = store.read(revenue_report).selectExpr("total AS amount")
+    stages["report unpaid"] = store.read(unpaid_report).selectExpr("bill_amount AS amount")
 
     numbered = (
         rows.selectExpr(f"{step} AS step", f"'{stage}' AS stage", "*")

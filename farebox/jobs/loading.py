@@ -24,7 +24,9 @@ MISFIT_QUARANTINE = "quarantine/misfits"
 
 def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     """`row_count` per `table_name`, empty tables included."""
-    rows = union_all(frames[name].selectExpr(f"'{name}' AS table_name", "1 AS n") for name in frames)
+    rows = union_all(
+        each.selectExpr(f"{quoted(name)} AS table_name", "1 AS n") for name, each in frames.items()
+    )
     names = f"explode(array({', '.join(map(quoted, frames))})) AS table_name"
     zeros = rows.sparkSession.range(1).selectExpr(names, "0 AS n")
     return rows.unionByName(zeros).groupBy("table_name").agg(F.expr("sum(n) AS row_count"))
@@ -57,7 +59,8 @@ def load_journey_feed(store: Store, feed: DataFrame, known: Tables | None = None
     Returns every journey now in the table or the quarantine, with the copies first delivered.
     """
     fresh = screen_feed(known or store.tables(), feed)
-    if earlier := [store.read(name) for name in store.names() if name in ("journey", FEED_QUARANTINE)]:
+    earlier = [store.read(name) for name in store.names() if name in ("journey", FEED_QUARANTINE)]
+    if earlier:
         months = Periods.spanned_by(feed, period_of("start_time")).journey_filter()
         fresh = fresh.join(union_all(earlier).where(months).select("id"), "id", "left_anti")
     with workspace(store.spark):

@@ -6,8 +6,11 @@ the record of which requests have been answered, and a restart or an overlapping
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,26 +30,26 @@ from farebox.operators import (
 from farebox.operators.batches import WriteOperator, has_kind, of_kind
 from farebox.operators.pricing import STANDARD_TARIFF, Tariff
 from farebox.operators.replay import replay_backlog
+from farebox.plans.concurrency import together
 from farebox.plans.numbering import range_starts
 from farebox.plans.scratch import workspace
 from farebox.sources.store import Store
-from farebox.tables import Change, union_all
+from farebox.tables import Change, Tables, union_all
 
 OUTCOMES = "outcomes/"
 
 ROLLOUT_STAGES = (
-    network.ingest_transport_types,
-    network.ingest_zones,
-    network.ingest_stations,
-    network.ingest_lines,
-    network.ingest_line_stops,
+    (network.ingest_transport_types, network.ingest_zones),
+    (network.ingest_stations, network.ingest_lines),
+    (network.ingest_line_stops,),
 )
+ROLLOUT_OPERATORS = tuple(chain.from_iterable(ROLLOUT_STAGES))
 # These also take `today` and, optionally, a `tariff`.
 BILLING_OPERATORS = (billing.billing_backfill, billing.issue_bills, billing.settle_bills)
 WRITE_OPERATORS = {
     operator.__name__: operator
     for operator in (
-        *ROLLOUT_STAGES,
+        *ROLLOUT_OPERATORS,
         travelers.ingest_travelers,
         offers.ingest_offers,
         offers.set_offer_prices,
@@ -87,13 +90,42 @@ def _unanswered(store: Store, operator: WriteOperator, requests: DataFrame) -> D
     return requests.join(answered, "seq", "left_anti")
 
 
-def _new_rows(operator: WriteOperator, pending: DataFrame, change: Change) -> dict[str, DataFrame]:
+def _answer(
+    store: Store, tables: Tables, operator: WriteOperator, requests: DataFrame, **options
+) -> Change | None:
+    """The operator's change with its outcomes and refusals as rows; None if nothing is new."""
+    pending = _unanswered(store, operator, requests)
+    if outcome_table(operator) in store.names() and pending.isEmpty():
+        return None
+    change = operator(tables, pending, **options)
     refusals = change.outcomes.where("outcome <> 'ok'").select("seq", "outcome", "reason")
-    return {
-        **change.inserted,
+    records = {
         outcome_table(operator): change.outcomes,
         refusal_table(operator): pending.join(refusals, "seq"),
     }
+    return replace(change, inserted={**change.inserted, **records})
+
+
+def apply_in_stages(
+    store: Store, stages: Iterable[Iterable[WriteOperator]], requests: DataFrame, **options
+) -> None:
+    """Apply several operators' unanswered requests in one commit.
+
+    The operators of a stage run side by side and see what earlier stages accepted. No two
+    operators may write to the same table.
+    """
+    tables, inserted, updated = store.tables(), {}, {}
+    with workspace(store.spark):
+        for stage in stages:
+            steps = [partial(_answer, store, tables, each, requests, **options) for each in stage]
+            for change in filter(None, together(store.spark, steps)):
+                if shared := {*change.inserted, *change.updated} & {*inserted, *updated}:
+                    raise ValueError(f"several operators write to {sorted(shared)}")
+                tables = tables.apply(change)
+                inserted |= change.inserted
+                updated |= change.updated
+        if inserted:
+            store.commit(inserted, updated)
 
 
 def apply_requests(
@@ -103,31 +135,19 @@ def apply_requests(
 
     `options` go to the operator.
     """
-    table = outcome_table(operator)
-    pending = _unanswered(store, operator, requests)
-    if table not in store.names() or not pending.isEmpty():
-        with workspace(store.spark):
-            change = operator(store.tables(), pending, **options)
-            store.commit(_new_rows(operator, pending, change), change.updated)
-    return store.read(table)
+    apply_in_stages(store, [[operator]], requests, **options)
+    return store.read(outcome_table(operator))
 
 
 def network_rollout(store: Store, requests: DataFrame) -> DataFrame:
-    """Load a network extension: modes, zones, stations, lines, then stops.
+    """Load a network extension: modes and zones, then stations and lines, then stops.
 
     Each stage sees all that the earlier stages accepted, whatever the order of the requests. The
     five tables change in a single commit, so no reader sees half an extension. Returns the
     outcome of every request.
     """
-    tables, inserted = store.tables(), {}
-    with workspace(store.spark):
-        for stage in ROLLOUT_STAGES:
-            pending = _unanswered(store, stage, requests)
-            change = stage(tables, pending)
-            tables = tables.apply(change)
-            inserted |= _new_rows(stage, pending, change)
-        store.commit(inserted)
-    return union_all(outcomes(store.read(outcome_table(stage))) for stage in ROLLOUT_STAGES)
+    apply_in_stages(store, ROLLOUT_STAGES, requests)
+    return union_all(outcomes(store.read(outcome_table(each))) for each in ROLLOUT_OPERATORS)
 
 
 def replay_request_log(

@@ -54,9 +54,9 @@ def with_traveler(tables: Tables, requests: DataFrame) -> DataFrame:
     return lookup(requests, by_email, "email")
 
 
-def insertion(kind: str, judged: DataFrame, *details: str) -> Change:
+def insertion(kind: str, decided: DataFrame, *details: str) -> Change:
     """Append the accepted requests to their kind's table; `details` go into the outcomes."""
     target = KINDS[kind]
     sources = {column: argument for argument, column in target.stored_as.items()}
-    rows = as_rows_of(target.table, accepted(judged), **sources)
-    return Change(outcomes(judged, *details), inserted={target.table: rows})
+    rows = as_rows_of(target.table, accepted(decided), **sources)
+    return Change(outcomes(decided, *details), inserted={target.table: rows})

@@ -16,7 +16,7 @@ from farebox.functions.dates import (
     billed_from,
     period,
 )
-from farebox.functions.guards import Guard, accepted, error, judge, ok, outcomes, rejected
+from farebox.functions.guards import Guard, accepted, decide, error, ok, outcomes, rejected
 from farebox.operators.batches import UNKNOWN_TRAVELER, handles, with_traveler
 from farebox.operators.pricing import ACCOUNT, STANDARD_TARIFF, Tariff, price_accounts
 from farebox.plans.joins import lookup
@@ -129,12 +129,12 @@ def monthly_billing_run(
     return Change(statement, inserted={"billing": as_bills(issued)})
 
 
-def report_on_runs(judged: DataFrame, issued: DataFrame) -> DataFrame:
+def report_on_runs(decided: DataFrame, issued: DataFrame) -> DataFrame:
     """The outcomes of billing runs, with the number and total of the bills that each issued."""
     totals = issued.groupBy("seq").agg(
         F.expr("count(*) AS new_bills"), F.expr("CAST(sum(amount) AS double) AS total")
     )
-    return outcomes(judged.join(totals, "seq", "left"), "new_bills", "total").fillna(0)
+    return outcomes(decided.join(totals, "seq", "left"), "new_bills", "total").fillna(0)
 
 
 def queued_accounts(travelers: DataFrame, runs: DataFrame) -> Iterator[tuple[DataFrame, Periods]]:
@@ -163,7 +163,7 @@ def billing_backfill(
     pages = queued_accounts(everybody, billable(requests, today))
     charges = union_all(_charges(tables, accounts, periods, tariff) for accounts, periods in pages)
     issued = number_bills(tables, charges, "seq", "traveler_id")
-    report = report_on_runs(judge(requests, run_guards(today)), issued)
+    report = report_on_runs(decide(requests, run_guards(today)), issued)
     return Change(report, inserted={"billing": as_bills(issued)})
 
 
@@ -188,7 +188,7 @@ def with_bill(tables: Tables, requests: DataFrame, issued: DataFrame | None = No
     )
 
 
-def _issue_on_request(tables: Tables, requests: DataFrame, today: date, tariff: Tariff) -> DataFrame:
+def _issue_missing(tables: Tables, requests: DataFrame, today: date, tariff: Tariff) -> DataFrame:
     """The missing bills that requests call for, each under the seq of the first to do so."""
     accounts = (
         billable(requests.where("traveler_id IS NOT NULL"), today)
@@ -205,10 +205,11 @@ def issue_bills(
 ) -> Change:
     """Issue single travelers' bills for finished months that are not billed yet."""
     requests = materialize(with_traveler(tables, requests).select("seq", "kind", *BILL_KEY))
-    issued = _issue_on_request(tables, requests, today, tariff)
-    judged = judge(with_bill(tables, requests, issued), issue_guards(today))
+    issued = _issue_missing(tables, requests, today, tariff)
+    decided = decide(with_bill(tables, requests, issued), issue_guards(today))
     own = issued.selectExpr("seq", "id AS bill_id", "CAST(amount AS double) AS amount", "discount")
-    return Change(outcomes(judged).join(own, "seq", "left"), inserted={"billing": as_bills(issued)})
+    report = outcomes(decided).join(own, "seq", "left")
+    return Change(report, inserted={"billing": as_bills(issued)})
 
 
 def newly_paid(tables: Tables, payments: DataFrame) -> DataFrame:
@@ -224,10 +225,10 @@ def settle_bills(
 ) -> Change:
     """Mark bills as paid, first issuing those that are missing. Paying twice is harmless."""
     requests = materialize(with_traveler(tables, requests).select("seq", "kind", *BILL_KEY))
-    issued = _issue_on_request(tables, requests, today, tariff)
-    judged = judge(with_bill(tables, requests, issued), payment_guards(today))
+    issued = _issue_missing(tables, requests, today, tariff)
+    decided = decide(with_bill(tables, requests, issued), payment_guards(today))
     paid = (f"IF(outcome = 'ok', {column}, NULL) AS {column}" for column in ("bill_id", "amount"))
-    report = materialize(outcomes(judged, *paid))
+    report = materialize(outcomes(decided, *paid))
     return Change(
         report,
         inserted={"billing": as_bills(issued, is_paid="true")},
@@ -243,9 +244,9 @@ def record_payments(tables: Tables, requests: DataFrame) -> Change:
         rejected("NOT billed", "no such bill"),
         rejected("amount = 0", "bill is for nothing"),
     ]
-    judged = judge(with_bill(tables, with_traveler(tables, requests)), guards)
+    decided = decide(with_bill(tables, with_traveler(tables, requests)), guards)
     paid = "IF(outcome = 'ok', bill_id, NULL) AS bill_id"
-    report = materialize(outcomes(judged, paid, "received_at"))
+    report = materialize(outcomes(decided, paid, "received_at"))
     return Change(report, updated={"billing": newly_paid(tables, report)})
 
 

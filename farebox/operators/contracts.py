@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.guards import Guard, error, judge, ok, only_for, outcomes, rejected
+from farebox.functions.guards import Guard, decide, error, ok, only_for, outcomes, rejected
 from farebox.operators import logins
 from farebox.operators.batches import MISFIT, UNKNOWN_TRAVELER, handles, with_traveler
 from farebox.operators.conform import fit_arguments
@@ -80,14 +80,15 @@ def _grant_logins(
     )
     free = logins.free_logins(requests.where(HIRE), tables.employee)
     granted = logins.hand_out_logins(applicants, free)
-    return as_rows_of("employee", granted), logins.logins_last_until(free, granted)
+    return granted, logins.logins_last_until(free, granted)
 
 
-def _with_login(judged: DataFrame, employees: DataFrame) -> DataFrame:
-    joined = lookup(judged, employees, "traveler_id")
-    return joined.withColumn(
-        "login", F.expr("IF(outcome = 'ok', coalesce(stored_login, login), NULL)")
-    )
+def _with_login(decided: DataFrame, granted: DataFrame) -> DataFrame:
+    """Add the `login` that the traveler has once an accepted request is through."""
+    new_logins = granted.selectExpr("traveler_id", "login", "seq AS granted_at")
+    login = "coalesce(stored_login, IF(granted_at <= seq, login, NULL))"
+    joined = lookup(decided, new_logins, "traveler_id")
+    return joined.withColumn("login", F.expr(f"IF(outcome = 'ok', {login}, NULL)"))
 
 
 def _new_contracts(numbered: DataFrame) -> DataFrame:
@@ -111,15 +112,18 @@ def ingest_contracts(tables: Tables, requests: DataFrame) -> Change:
     """
     requests = _with_applicant(tables, requests)
     hires = requests.where(f"({EMPLOYED}) IS NOT TRUE AND {WELL_FORMED_HIRE}")
-    employees, supply = _grant_logins(tables, requests, hires)
+    granted, supply = _grant_logins(tables, requests, hires)
     guards = _hire_guards(f"{EMPLOYED} OR taken")
-    judged = first_wins(lookup(requests, supply, logins.FAMILY), "traveler_id", None, guards)
+    decided = first_wins(lookup(requests, supply, logins.FAMILY), "traveler_id", None, guards)
     numbered = assign_ids(
-        _with_login(judged, employees), ["seq"], tables.next_id("contract"), where=HIRED
+        _with_login(decided, granted), ["seq"], tables.next_id("contract"), where=HIRED
     )
     return Change(
         outcomes(numbered, "login", "id AS contract_id"),
-        inserted={"employee": employees, "contract": _new_contracts(numbered)},
+        inserted={
+            "employee": as_rows_of("employee", granted),
+            "contract": _new_contracts(numbered),
+        },
     )
 
 
@@ -133,10 +137,10 @@ def close_contracts(tables: Tables, requests: DataFrame) -> Change:
         .agg(F.expr("min(seq) AS closed_by"))
     )
     guards = _end_guards(f"{NONE_OPEN} OR closed_by < seq")
-    judged = materialize(judge(lookup(requests, first_valid, "traveler_id"), guards))
+    decided = materialize(decide(lookup(requests, first_valid, "traveler_id"), guards))
     return Change(
-        outcomes(judged, "traveler_id", "IF(seq = closed_by, open_contracts, 0) AS closed"),
-        updated={"contract": _ended_contracts(tables, judged.where("seq = closed_by"))},
+        outcomes(decided, "traveler_id", "IF(seq = closed_by, open_contracts, 0) AS closed"),
+        updated={"contract": _ended_contracts(tables, decided.where("seq = closed_by"))},
     )
 
 
@@ -164,7 +168,7 @@ def _after_steps(requests: DataFrame, steps: DataFrame) -> DataFrame:
     """Bring each request's standing up to date with the career steps before it."""
     step = latest("struct(is_hire, on_date, ruling)")
     standing = {
-        "open_since": "CASE WHEN step IS NULL THEN open_since WHEN step.is_hire THEN step.on_date END",
+        "open_since": "IF(step IS NULL, open_since, IF(step.is_hire, step.on_date, NULL))",
         "last_end": "IF(NOT step.is_hire, greatest(last_end, step.on_date), last_end)",
         "opened_by": "coalesce(step.ruling, opened_by)",
     }
@@ -191,22 +195,22 @@ def staff_lifecycle(tables: Tables, requests: DataFrame) -> Change:
         f"traveler_id IS NOT NULL AND on_date IS NOT NULL AND (NOT is_hire OR {WELL_FORMED_HIRE})"
     )
     steps = settle_in_order(dated, ["traveler_id"], Career, _still_possible)
-    employees, supply = _grant_logins(tables, requests, steps.where("is_hire"))
+    granted, supply = _grant_logins(tables, requests, steps.where("is_hire"))
     steps = lookup(steps, supply, logins.FAMILY).where(
         f"ruling <= coalesce(free_until, {BEFORE_ALL})"
     )
 
     guards = only_for("add_contract", _hire_guards()) + only_for("end_contract", _end_guards())
-    judged = judge(lookup(_after_steps(requests, steps), supply, logins.FAMILY), guards)
+    decided = decide(lookup(_after_steps(requests, steps), supply, logins.FAMILY), guards)
     numbered = assign_ids(
-        _with_login(judged, employees), ["seq"], tables.next_id("contract"), where=HIRED
+        _with_login(decided, granted), ["seq"], tables.next_id("contract"), where=HIRED
     )
     ends = steps.where("NOT is_hire")
     end_dates = ends.selectExpr("ruling AS seq", "on_date AS date_end").where(f"seq > {BEFORE_ALL}")
     return Change(
         outcomes(numbered, "login", "traveler_id", "on_date", "id AS contract_id"),
         inserted={
-            "employee": employees,
+            "employee": as_rows_of("employee", granted),
             "contract": _new_contracts(numbered.join(end_dates, "seq", "left")),
         },
         updated={"contract": _ended_contracts(tables, ends.where(f"ruling = {BEFORE_ALL}"))},

@@ -11,14 +11,14 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.guards import error, judge, ok, outcomes, rejected
+from farebox.functions.guards import decide, error, ok, outcomes, rejected
 from farebox.functions.text import too_wide, without_surplus_spaces
 from farebox.operators.batches import handles
 from farebox.operators.travelers import traveler_emails
 from farebox.plans.joins import lookup
 from farebox.plans.merges import last_updates
 from farebox.plans.scratch import materialize
-from farebox.plans.turns import take_turns
+from farebox.plans.turns import sharing_either, take_turns
 from farebox.plans.windows import SlicedWindow, as_of, highest, latest
 from farebox.schema import AFTER_ALL, BEFORE_ALL, width_of
 from farebox.tables import Change, Tables, as_rows_of, union_all
@@ -91,7 +91,9 @@ def successful_claims(claims: DataFrame, stored: DataFrame) -> DataFrame:
         # A settled holding comes into doubt at its holder's next claim, and enters the queue there.
         in_doubt = settled.where("next_claim < until").withColumn("seq", F.col("next_claim"))
         queue = union_all([in_doubt, bounded.where("undecided")])
-        succeeded, waiting = take_turns(queue, [], AddressBook, order_by=["seq", "undecided"])
+        succeeded, waiting = take_turns(
+            queue, [], AddressBook, sharing_either("holder", "email"), ["seq", "undecided"]
+        )
         claims = union_all([settled, succeeded]).selectExpr(*CLAIM, "false AS undecided")
         if waiting is None:
             return claims.where(f"seq > {BEFORE_ALL}").select(*CLAIM)
@@ -107,7 +109,7 @@ def with_fitted_email(changes: DataFrame) -> DataFrame:
     return changes.withColumn("email", F.expr(without_surplus_spaces("email", EMAIL_WIDTH)))
 
 
-def judge_email_changes(tables: Tables, changes: DataFrame, moves: DataFrame) -> Change:
+def decide_email_changes(tables: Tables, changes: DataFrame, moves: DataFrame) -> Change:
     """Report on email changes, given the `moves` (seq, traveler_id, email) that took effect."""
     stored = traveler_emails(tables)
     # An address too wide to claim can still be held, by someone stored with it who has not moved.
@@ -130,14 +132,10 @@ def judge_email_changes(tables: Tables, changes: DataFrame, moves: DataFrame) ->
         error("moved IS NULL", "email is missing or too wide"),
     ]
     final = last_updates(moves, "traveler_id", "email").withColumnRenamed("traveler_id", "id")
-    return Change(
-        outcomes(
-            judge(changes, guards), "traveler_id", f"IF(outcome = 'ok', {current}, NULL) AS old_email"
-        ),
-        updated={
-            "traveler": as_rows_of("traveler", tables.traveler.join(final, "id"), email="last_email")
-        },
-    )
+    travelers = as_rows_of("traveler", tables.traveler.join(final, "id"), email="last_email")
+    old_email = f"IF(outcome = 'ok', {current}, NULL) AS old_email"
+    report = outcomes(decide(changes, guards), "traveler_id", old_email)
+    return Change(report, updated={"traveler": travelers})
 
 
 @handles("update_employee_mail")
@@ -146,4 +144,4 @@ def set_employee_emails(tables: Tables, requests: DataFrame) -> Change:
     changes = lookup(with_fitted_email(requests.drop("traveler_id")), login_owners(tables), "login")
     claims = changes.withColumnRenamed("traveler_id", "holder").where(CLAIMABLE)
     moves = successful_claims(claims, traveler_emails(tables).toDF("holder", "email"))
-    return judge_email_changes(tables, changes, moves.withColumnRenamed("holder", "traveler_id"))
+    return decide_email_changes(tables, changes, moves.withColumnRenamed("holder", "traveler_id"))

@@ -10,8 +10,8 @@ from bisect import bisect_right
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.dates import START_DAY, TOO_LONG, Periods, period_of
-from farebox.functions.guards import error, judge, rejected
+from farebox.functions.dates import TOO_LONG, Periods, period_of
+from farebox.functions.guards import decide, error, rejected
 from farebox.operators.batches import UNKNOWN_TRAVELER, handles, insertion, with_traveler
 from farebox.plans.joins import lookup, mark_known
 from farebox.plans.numbering import assign_ids
@@ -23,6 +23,8 @@ from farebox.tables import Change, Tables
 
 RIDE = ["traveler_id", "start_time", "end_time", "start_station", "end_station"]
 STATIONS_KNOWN = "(start_station_known AND end_station_known)"
+# Nearly all journeys are shorter than this. It tunes the search for overlaps, not the result.
+SHORT_RIDE = "INTERVAL 4 HOURS"
 
 ADMISSION_GUARDS = [
     UNKNOWN_TRAVELER,
@@ -59,21 +61,25 @@ class Diary:
 def _stored_near(tables: Tables, requests: DataFrame) -> DataFrame:
     """The stored journeys that could block a request, so that the others need not be sorted.
 
-    A journey of legal length can only block requests that start within a day of it. The few
-    over-long ones go under a `week` of their own, which every request looks at.
+    A short journey can only block a request if it starts on one of the few days around it. The
+    rare longer ones go under a `day` of their own, which every request looks at.
     """
-    any_week = -(2**31)
+    any_day = -(2**31)
 
-    def week(days_later: int) -> str:
-        return f"(unix_date({START_DAY}) + {days_later}) div 7"
+    def day(time: str) -> str:
+        return f"unix_date(CAST({time} AS date))"
 
-    weeks = f"explode(array_distinct(array({week(-1)}, {week(1)}, {any_week}))) AS week"
-    wanted = requests.selectExpr("traveler_id", weeks).distinct()
+    first, last = day(f"start_time - {SHORT_RIDE}"), day("greatest(start_time, end_time)")
+    days = f"explode(array_append(sequence({first}, {last}), {any_day})) AS day"
+    wanted = requests.selectExpr("traveler_id", days).distinct()
     months = Periods.spanned_by(requests, period_of("start_time"), period_of("end_time"))
     stored = tables.journey.where(months.journey_filter("end_month")).selectExpr(
-        "traveler_id", "start_time", "end_time", f"IF({TOO_LONG}, {any_week}, {week(0)}) AS week"
+        "traveler_id",
+        "start_time",
+        "end_time",
+        f"IF(end_time - start_time > {SHORT_RIDE}, {any_day}, {day('start_time')}) AS day",
     )
-    return lookup(stored, wanted, ["traveler_id", "week"], "left_semi")
+    return lookup(stored, wanted, ["traveler_id", "day"], "left_semi")
 
 
 def _unblocked(requests: DataFrame, journeys: DataFrame) -> DataFrame:
@@ -86,19 +92,22 @@ def _unblocked(requests: DataFrame, journeys: DataFrame) -> DataFrame:
         inclusive=True,
         reach=highest("end_time"),
     )
-    return materialize(reached.where("(reach >= start_time) IS NOT TRUE").drop("at", "reach"))
+    return reached.where("(reach >= start_time) IS NOT TRUE").drop("at", "reach")
+
+
+def _thin_out(waiting: DataFrame, cleared: DataFrame) -> DataFrame:
+    return _unblocked(waiting, cleared.where("storable"))
 
 
-def _split_into_islands(waiting: DataFrame, cleared: DataFrame) -> DataFrame:
-    """Drop the requests that are now blocked, and cut the rest wherever time is left free.
+def _split_at_gaps(requests: DataFrame) -> DataFrame:
+    """Start a new `part` wherever a traveler's requests leave time free.
 
     This lets a shared pass with very many requests be settled by many tasks at once.
     """
-    free = _unblocked(waiting, cleared.where("storable"))
-    window = SlicedWindow(free, ["traveler_id"], ["start_time", "seq"])
-    reached = window.preceding(free, reach=highest("greatest(start_time, end_time)"))
-    cut = window.running(reached.drop("island"), island=latest("IF(reach >= start_time, NULL, seq)"))
-    return cut.select(*waiting.columns)
+    window = SlicedWindow(requests, ["traveler_id"], ["start_time", "seq"])
+    reached = window.preceding(requests, reach=highest("greatest(start_time, end_time)"))
+    parts = window.running(reached, part=latest("IF(reach >= start_time, NULL, seq)"))
+    return parts.select(*requests.columns, "part")
 
 
 @handles("add_journey")
@@ -124,12 +133,11 @@ def ingest_journeys(tables: Tables, requests: DataFrame) -> Change:
         "start_time",
         "end_time",
         f"end_time > start_time AND {STATIONS_KNOWN} AS storable",
-        "0L AS island",
     )
-    contenders = _unblocked(timed, _stored_near(tables, timed))
-    cleared = settle_in_order(contenders, ["traveler_id", "island"], Diary, _split_into_islands)
-    judged = judge(checked.join(cleared.select("seq", "ruling"), "seq", "left"), ADMISSION_GUARDS)
-    numbered = assign_ids(judged, ["seq"], tables.next_id("journey"), where="outcome = 'ok'")
+    contenders = materialize(_unblocked(timed, _stored_near(tables, timed)))
+    cleared = settle_in_order(contenders, ["traveler_id"], Diary, _thin_out, _split_at_gaps)
+    decided = decide(checked.join(cleared.select("seq", "ruling"), "seq", "left"), ADMISSION_GUARDS)
+    numbered = assign_ids(decided, ["seq"], tables.next_id("journey"), where="outcome = 'ok'")
     return insertion("add_journey", numbered, "traveler_id", "start_time", "id AS journey_id")
 
 

@@ -48,7 +48,7 @@ def predict_unpaid_bills(tables: Tables, first_month: date) -> DataFrame:
         .selectExpr(*month, f"round(ln({odds}), 2) AS record")
     )
     size = F.expr("round(log1p(least(greatest(amount, 0), 1e12)), 1)")
-    described = bills.join(records, month).withColumn("size", size)
+    described = lookup(bills, records, month).withColumn("size", size)
 
     # One imagined bill of each kind keeps the fit defined when history has only one, or none.
     prior = bills.sparkSession.range(2).selectExpr("0D", "0D", "int(id)", "1L")
@@ -60,7 +60,8 @@ def predict_unpaid_bills(tables: Tables, first_month: date) -> DataFrame:
     by_record, by_size = model.coefficients
     log_odds = F.col("record") * float(by_record) + F.col("size") * float(by_size) + model.intercept
     risk = F.round(1 / (1 + F.exp(-log_odds)), 6).alias("risk")
-    return described.where(is_recent).select(F.expr("id AS bill_id"), "traveler_id", "is_paid", risk)
+    scored = described.where(is_recent).withColumnRenamed("id", "bill_id")
+    return scored.select("bill_id", "traveler_id", "is_paid", risk)
 
 
 def forecast_station_arrivals(
@@ -162,4 +163,7 @@ def segment_travelers(
         for seed in range(restarts)
     )
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    # Numbering by centre keeps the same segment under the same number from run to run.
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(points).withColumn("segment", numbers[F.col("segment")]).drop("features")

@@ -30,8 +30,8 @@ def ingest_transport_types(tables: Tables, requests: DataFrame) -> Change:
     ]
     stored = tables.transport_type.withColumnRenamed("code", "type_code")
     fitted = fit_arguments(requests, "add_transport_type")
-    judged = first_wins_both(fitted, ("type_code", "name"), stored, guards)
-    return insertion("add_transport_type", judged, "type_code")
+    decided = first_wins_both(fitted, ("type_code", "name"), stored, guards)
+    return insertion("add_transport_type", decided, "type_code")
 
 
 @handles("add_zone")
@@ -44,8 +44,9 @@ def ingest_zones(tables: Tables, requests: DataFrame) -> Change:
     too_cheap = f"price <= {ZONE_PRICE_FLOOR}"
     guards = [rejected(too_cheap, "price is too low"), MISFIT, rejected("taken", "name is taken")]
     fitted = fit_arguments(requests, "add_zone")
-    judged = first_wins(fitted, "name", tables.zone.select("name"), guards)
-    numbered = assign_ids(judged, ["seq"], tables.next_id("zone"), where=f"({too_cheap}) IS NOT TRUE")
+    decided = first_wins(fitted, "name", tables.zone.select("name"), guards)
+    uses_id = f"({too_cheap}) IS NOT TRUE"
+    numbered = assign_ids(decided, ["seq"], tables.next_id("zone"), where=uses_id)
     return insertion("add_zone", numbered, "IF(outcome = 'ok', id, NULL) AS zone_id")
 
 
@@ -61,8 +62,8 @@ def ingest_stations(tables: Tables, requests: DataFrame) -> Change:
     checked = fit_arguments(requests, "add_station", "station_id", "name", "town")
     checked = mark_known(checked, "zone_id", tables.zone, "id")
     checked = mark_known(checked, "type_code", tables.transport_type, "code")
-    judged = first_wins(checked, "station_id", tables.station.select("id"), guards)
-    return insertion("add_station", materialize(judged), "station_id")
+    decided = first_wins(checked, "station_id", tables.station.select("id"), guards)
+    return insertion("add_station", materialize(decided), "station_id")
 
 
 @handles("add_line")
@@ -71,8 +72,8 @@ def ingest_lines(tables: Tables, requests: DataFrame) -> Change:
     guards = [UNKNOWN_MODE, MISFIT, rejected("taken", "code is taken")]
     checked = fit_arguments(requests, "add_line", "line_code")
     checked = mark_known(checked, "type_code", tables.transport_type, "code")
-    judged = materialize(first_wins(checked, "line_code", tables.line.select("line_code"), guards))
-    return insertion("add_line", judged, "IF(outcome = 'ok', line_code, NULL) AS line_code")
+    decided = materialize(first_wins(checked, "line_code", tables.line.select("line_code"), guards))
+    return insertion("add_line", decided, "IF(outcome = 'ok', line_code, NULL) AS line_code")
 
 
 @handles("add_station_to_line")
@@ -89,8 +90,8 @@ def ingest_line_stops(tables: Tables, requests: DataFrame) -> Change:
     checked = fit_arguments(requests, "add_station_to_line", "stop_position")
     checked = lookup(lookup(checked, stations, "station_id"), lines, ["line_code", "type_code"])
     keys = ("station_id", "stop_position")
-    judged = first_wins_both(checked, keys, tables.occupied_positions(), guards, ["line_code"])
-    return insertion("add_station_to_line", judged)
+    decided = first_wins_both(checked, keys, tables.occupied_positions(), guards, ["line_code"])
+    return insertion("add_station_to_line", decided)
 
 
 def _modes(tables: Tables) -> DataFrame:

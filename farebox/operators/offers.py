@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from farebox.functions.guards import accepted, error, judge, outcomes, rejected
+from farebox.functions.guards import accepted, decide, error, outcomes, rejected
 from farebox.operators.batches import MISFIT, handles, insertion, of_kind
 from farebox.operators.conform import fit_arguments
 from farebox.operators.history import capture_price_changes
 from farebox.plans.joins import lookup, mark_known
 from farebox.plans.merges import first_wins, last_updates, last_wins
 from farebox.plans.scratch import materialize
-from farebox.plans.windows import SlicedWindow, as_of, highest, latest
+from farebox.plans.windows import SlicedWindow, as_of, latest
 from farebox.tables import Change, Tables, as_rows_of
 
 # The smallest price that rounds to 100,000,000.00, which the history's columns cannot hold.
@@ -34,15 +34,15 @@ def ingest_offers(tables: Tables, requests: DataFrame) -> Change:
     checked = fit_arguments(requests, "add_offer")
     for bound in ("zone_from", "zone_to"):
         checked = mark_known(checked, bound, tables.zone, "id")
-    judged = first_wins(checked, "offer_code", tables.offer.select("code"), guards)
-    return insertion("add_offer", materialize(judged), "offer_code", "price")
+    decided = first_wins(checked, "offer_code", tables.offer.select("code"), guards)
+    return insertion("add_offer", materialize(decided), "offer_code", "price")
 
 
 def _stored_prices(tables: Tables) -> DataFrame:
     return tables.offer.selectExpr("code AS offer_code", "price AS stored_price")
 
 
-def _judge_prices(tables: Tables, updates: DataFrame) -> DataFrame:
+def _decide_prices(tables: Tables, updates: DataFrame) -> DataFrame:
     # No update can set or leave an unloggable price, so comparing with the stored price gives
     # the same answer as comparing with the current one, and needs no order.
     unloggable = f"price <> stored_price AND greatest(price, stored_price) >= {UNLOGGABLE_PRICE}"
@@ -52,13 +52,13 @@ def _judge_prices(tables: Tables, updates: DataFrame) -> DataFrame:
         error("price IS NULL", "price is missing"),
         error(unloggable, "price is too large for the history"),
     ]
-    return judge(lookup(updates, _stored_prices(tables), "offer_code"), guards)
+    return decide(lookup(updates, _stored_prices(tables), "offer_code"), guards)
 
 
 @handles("update_offer_price")
 def set_offer_prices(tables: Tables, requests: DataFrame) -> Change:
     """Give each offer its last accepted price, and log every real change on the way."""
-    followed = last_wins(_judge_prices(tables, requests), "offer_code", "price")
+    followed = last_wins(_decide_prices(tables, requests), "offer_code", "price")
     final = followed.where("is_final").selectExpr("offer_code AS code", "final_price")
     offers = as_rows_of("offer", tables.offer.join(final, "code"), price="final_price")
     return Change(
@@ -73,7 +73,7 @@ def offer_price_at_signup(tables: Tables, requests: DataFrame) -> DataFrame:
 
     `price_seq` is the last earlier update that really changed the price.
     """
-    updates = accepted(_judge_prices(tables, of_kind(requests, "update_offer_price")))
+    updates = materialize(accepted(_decide_prices(tables, of_kind(requests, "update_offer_price"))))
     changes = (
         SlicedWindow(updates, ["offer_code"], ["seq"])
         .preceding(updates, previous=latest("price"))
@@ -83,7 +83,7 @@ def offer_price_at_signup(tables: Tables, requests: DataFrame) -> DataFrame:
         last_updates(updates, "offer_code", "price"), "offer_code", "left"
     )
     signups = of_kind(requests, "add_subscription").select("seq", "offer_code")
-    quoted = as_of(signups, changes, ["offer_code"], price=latest("price"), price_seq=highest("seq"))
+    quoted = as_of(signups, changes, ["offer_code"], price=latest("price"), price_seq=latest("seq"))
     return lookup(quoted, offers, "offer_code", "inner").selectExpr(
         "seq",
         "offer_code",

@@ -7,9 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from farebox.functions.guards import accepted, error, judge, ok, outcomes
+from farebox.functions.guards import accepted, decide, error, ok, outcomes
 from farebox.operators import journeys, network, offers, services, subscriptions
-from farebox.operators.batches import handles, has_kind, of_kind
+from farebox.operators.batches import WriteOperator, handles, has_kind, of_kind
 from farebox.operators.pricing import STANDARD_TARIFF, Tariff
 from farebox.operators.replay.bills import replay_bills
 from farebox.operators.replay.people import Directory, replay_people
@@ -23,35 +23,44 @@ MODE, ZONE, STATION = ("modes", "type_code"), ("zones", "zone_id"), ("stations",
 LINE, OFFER = ("lines", "line_code"), ("offers", "offer_code")
 SERVICE = ("services", "service_name")
 
-# The stages that involve no traveler: their operator, and for each argument that may name
-# something new, the earlier stage and key that it comes from.
-CATALOG_STAGES = {
-    "modes": (network.ingest_transport_types, {}),
-    "zones": (network.ingest_zones, {}),
-    "services": (services.ingest_services, {}),
-    "stations": (network.ingest_stations, {"zone_id": ZONE, "type_code": MODE}),
-    "lines": (network.ingest_lines, {"type_code": MODE}),
-    "offers": (offers.ingest_offers, {"zone_from": ZONE, "zone_to": ZONE}),
-    "stops": (network.ingest_line_stops, {"station_id": STATION, "line_code": LINE}),
-    "prices": (offers.set_offer_prices, {"offer_code": OFFER}),
-    "discounts": (services.set_service_discounts, {"service_name": SERVICE}),
-}
-
-
-def _as_known_then(progress: Progress, requests: DataFrame, **origins: tuple[str, str]) -> DataFrame:
+# The stages that involve no traveler, in groups that can run side by side: their operator, and
+# for each argument that may name something new, the earlier stage and key that it comes from.
+CATALOG_STAGES = (
+    {
+        "modes": (network.ingest_transport_types, {}),
+        "zones": (network.ingest_zones, {}),
+        "services": (services.ingest_services, {}),
+    },
+    {
+        "stations": (network.ingest_stations, {"zone_id": ZONE, "type_code": MODE}),
+        "lines": (network.ingest_lines, {"type_code": MODE}),
+        "offers": (offers.ingest_offers, {"zone_from": ZONE, "zone_to": ZONE}),
+        "discounts": (services.set_service_discounts, {"service_name": SERVICE}),
+    },
+    {
+        "stops": (network.ingest_line_stops, {"station_id": STATION, "line_code": LINE}),
+        "prices": (offers.set_offer_prices, {"offer_code": OFFER}),
+    },
+)
+
+
+def _known_then(progress: Progress, requests: DataFrame, **origins: tuple[str, str]) -> DataFrame:
     for argument, origin in origins.items():
         requests = hide_until_created(requests, argument, progress.created(*origin))
     return requests
 
 
 def _replay_catalog(progress: Progress) -> None:
-    for stage, (operator, origins) in CATALOG_STAGES.items():
-        batch = _as_known_then(progress, progress.requests(*operator.kinds), **origins)
+    def replay(stage: str, operator: WriteOperator, origins: dict) -> None:
+        batch = _known_then(progress, progress.requests(*operator.kinds), **origins)
         progress.record(stage, operator(progress.tables, batch))
 
+    for group in CATALOG_STAGES:
+        together(progress.spark, [partial(replay, stage, *how) for stage, how in group.items()])
+
 
 def _replay_journeys(progress: Progress, rides: DataFrame) -> None:
-    rides = _as_known_then(progress, rides, start_station=STATION, end_station=STATION)
+    rides = _known_then(progress, rides, start_station=STATION, end_station=STATION)
     progress.record("journeys", journeys.ingest_journeys(progress.tables, rides))
 
 
@@ -63,7 +72,7 @@ def _replay_subscriptions(progress: Progress, signups: DataFrame, directory: Dir
     name stay the same; if they name none, once is enough.
     """
     tables, updates = progress.tables, progress.requests("update_status")
-    signups = _as_known_then(progress, signups, offer_code=OFFER)
+    signups = _known_then(progress, signups, offer_code=OFFER)
     named = updates.select("subscription_id").distinct()
     reached = tables.subscription.where("false").selectExpr(
         "id", "traveler_id", "offer_code", "status", "id AS seq"
@@ -88,7 +97,7 @@ def _answer_the_rest(progress: Progress) -> None:
     guards = [ok("kind = 'list_subscription'", "nothing to change"), error("true", "unknown kind")]
     writes = [kind for kind in KINDS if kind != "list_subscription"]
     rest = progress.requests().where(f"NOT {has_kind(writes)}")
-    progress.record("rest", Change(outcomes(judge(rest, guards))))
+    progress.record("rest", Change(outcomes(decide(rest, guards))))
 
 
 @handles()
@@ -103,11 +112,12 @@ def replay_backlog(
     personal = directory.with_traveler(
         progress.requests("add_journey", "add_subscription", "add_bill", "pay_bill")
     )
+    rides, signups = of_kind(personal, "add_journey"), of_kind(personal, "add_subscription")
     together(
         spark,
         [
-            partial(_replay_journeys, progress, of_kind(personal, "add_journey")),
-            partial(_replay_subscriptions, progress, of_kind(personal, "add_subscription"), directory),
+            partial(_replay_journeys, progress, rides),
+            partial(_replay_subscriptions, progress, signups, directory),
         ],
     )
     replay_bills(progress, of_kind(personal, "add_bill", "pay_bill"), today, tariff)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import Periods, period_of
-from farebox.functions.guards import accepted, judge, only_for, outcomes
+from farebox.functions.guards import accepted, decide, only_for, outcomes
 from farebox.functions.money import exact
 from farebox.operators import billing, pricing
 from farebox.operators.contracts import HIRE
@@ -123,7 +123,8 @@ def _attempts_by_runs(
         ]
     )
     accounts = accounts.join(registered.withColumnRenamed("seq", "registered"), "traveler_id")
-    return lookup(accounts, runs.select("period", "seq"), "period", "inner").where("registered < seq")
+    attempts = lookup(accounts, runs.select("period", "seq"), "period", "inner")
+    return attempts.where("registered < seq")
 
 
 def replay_bills(progress: Progress, singles: DataFrame, today: date, tariff: Tariff) -> None:
@@ -154,11 +155,11 @@ def replay_bills(progress: Progress, singles: DataFrame, today: date, tariff: Ta
         .select(*ACCOUNT, "first.*")
     )
     issued = billing.number_bills(progress.before, winners, *ATTEMPT)
-    run_report = outcomes(judge(progress.requests("generate_bill"), billing.run_guards(today)))
+    run_report = outcomes(decide(progress.requests("generate_bill"), billing.run_guards(today)))
     progress.record("runs", Change(run_report, inserted={"billing": billing.as_bills(issued)}))
 
     guards = only_for("add_bill", billing.issue_guards(today))
     guards += only_for("pay_bill", billing.payment_guards(today))
-    judged = materialize(judge(billing.with_bill(progress.before, singles, issued), guards))
-    paid = billing.newly_paid(progress.tables, accepted(judged).where("kind = 'pay_bill'"))
-    progress.record("bills", Change(outcomes(judged), updated={"billing": paid}))
+    decided = materialize(decide(billing.with_bill(progress.before, singles, issued), guards))
+    paid = billing.newly_paid(progress.tables, accepted(decided).where("kind = 'pay_bill'"))
+    progress.record("bills", Change(outcomes(decided), updated={"billing": paid}))

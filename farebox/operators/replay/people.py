@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.guards import accepted, judge, outcomes
+from farebox.functions.guards import accepted, decide, outcomes
 from farebox.operators import emails
 from farebox.operators.conform import fit_arguments
 from farebox.operators.contracts import HIRE, staff_lifecycle
@@ -55,7 +55,8 @@ class Directory:
 
 def _by_login(changes: DataFrame, logins: DataFrame) -> DataFrame:
     found = lookup(changes, logins, "login")
-    return materialize(found.selectExpr(*changes.columns, "IF(since < seq, holder, NULL) AS holder"))
+    holder_then = "IF(since < seq, holder, NULL) AS holder"
+    return materialize(found.selectExpr(*changes.columns, holder_then))
 
 
 def replay_people(progress: Progress) -> Directory:
@@ -76,7 +77,7 @@ def replay_people(progress: Progress) -> Directory:
         claims = newcomers.unionByName(resolved.where(emails.CLAIMABLE).select(*emails.CLAIM))
         granted = materialize(emails.successful_claims(claims, stored))
         refused = registrations.join(granted.selectExpr("seq", "false AS taken"), "seq", "left")
-        registered = register(before, judge(refused.fillna(True, ["taken"]), REGISTRATION_GUARDS))
+        registered = register(before, decide(refused.fillna(True, ["taken"]), REGISTRATION_GUARDS))
         new_ids = accepted(registered.outcomes).selectExpr(newcomer, "traveler_id")
 
         moves = _with_traveler_id(granted, new_ids)
@@ -90,13 +91,14 @@ def replay_people(progress: Progress) -> Directory:
             break
 
     holders = directory.with_traveler(registrations.select("seq", "kind", "email", "misfit"))
-    judged = judge(holders.withColumn("taken", F.expr("traveler_id IS NOT NULL")), REGISTRATION_GUARDS)
-    report = outcomes(judged).join(registered.outcomes.select("seq", "traveler_id"), "seq")
+    holders = holders.selectExpr("*", "traveler_id IS NOT NULL AS taken")
+    decided = decide(holders, REGISTRATION_GUARDS)
+    report = outcomes(decided).join(registered.outcomes.select("seq", "traveler_id"), "seq")
     progress.record("travelers", Change(report, registered.inserted))
     progress.record("staff", staffed)
     changes = _with_traveler_id(resolved, new_ids)
     own_moves = moves.join(changes.select("seq"), "seq", "left_semi")
-    progress.record("emails", emails.judge_email_changes(progress.tables, changes, own_moves))
+    progress.record("emails", emails.decide_email_changes(progress.tables, changes, own_moves))
     return directory
 
 
@@ -106,9 +108,8 @@ def _with_traveler_id(rows: DataFrame, new_ids: DataFrame) -> DataFrame:
 
 
 def _new_logins(staffed: Change, new_ids: DataFrame) -> DataFrame:
-    first_hires = (
-        accepted(staffed.outcomes).where(HIRE).groupBy("traveler_id").agg(F.expr("min(seq) AS since"))
-    )
+    hires = accepted(staffed.outcomes).where(HIRE)
+    first_hires = hires.groupBy("traveler_id").agg(F.expr("min(seq) AS since"))
     return (
         staffed.inserted["employee"]
         .join(first_hires, "traveler_id")

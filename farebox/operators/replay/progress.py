@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farebox.functions.guards import accepted, outcomes
 from farebox.operators.batches import of_kind
 from farebox.plans.joins import lookup
+from farebox.plans.scratch import materialize
 from farebox.tables import Change, Tables, union_all
 
 
@@ -18,8 +19,10 @@ class Progress:
     """The tables `before` the backlog, the `tables` after the stages so far, and their changes."""
 
     def __init__(self, tables: Tables, requests: DataFrame):
+        self.spark = requests.sparkSession
         self.before = self.tables = tables
-        self._requests = requests.drop("traveler_id")
+        # Split by kind once, so that no stage has to scan the whole backlog.
+        self._requests = materialize(requests.drop("traveler_id"), "kind")
         self._changes: dict[str, Change] = {}
         self._lock = Lock()
 

@@ -129,9 +129,9 @@ def network_peak_load(tables: Tables) -> DataFrame:
         .agg(F.expr("sum(step) AS step"), F.expr("bool_or(is_boarding) AS has_boarding"))
         .selectExpr("*", day)
     )
-    boardings = lookup(tables.journey, stations, "start_station").withColumnRenamed("start_time", "time")
+    boardings = tables.journey.selectExpr("start_station", "start_time AS time", day)
     return (
-        SlicedWindow(boardings.selectExpr("*", day), key, ["time"])
+        SlicedWindow(lookup(boardings, stations, "start_station"), key, ["time"])
         .running(instants, riders=total("step"))
         .where("has_boarding")
         .groupBy(*key)
@@ -148,18 +148,20 @@ def network_peak_load(tables: Tables) -> DataFrame:
 
 
 def linked_trips(tables: Tables, transfer_minutes: int = 30) -> DataFrame:
-    """Door-to-door trips: a journey continues the one before if it leaves where that one ended,
-    after it and within `transfer_minutes`.
+    """Each traveler's journeys joined into door-to-door trips.
+
+    A journey continues the one before if it leaves from where that one ended, after it and within
+    `transfer_minutes`.
     """
     journeys = tables.distinct_journeys(
         *RIDE, where=f"{PLAUSIBLE_DURATION} AND end_station IS NOT NULL"
     )
     continues = f"""
-        start_station = last_station AND start_time > last_time
-        AND start_time - last_time <= INTERVAL {transfer_minutes} MINUTES
+        start_station = came_to AND start_time > came_at
+        AND start_time - came_at <= INTERVAL {transfer_minutes} MINUTES
     """
     window = SlicedWindow(tables.journey, ["traveler_id"], ["start_time", "id"])
-    legs = window.preceding(journeys, last_station=latest("end_station"), last_time=latest("end_time"))
+    legs = window.preceding(journeys, came_to=latest("end_station"), came_at=latest("end_time"))
     legs = window.running(legs, trip_id=latest(f"IF({continues}, NULL, id)"))
     return legs.groupBy("trip_id", "traveler_id").agg(
         F.expr("min(start_time) AS start_time"),
@@ -178,7 +180,9 @@ def line_segment_loads(tables: Tables) -> DataFrame:
     """
     along_line = "OVER (PARTITION BY line_code ORDER BY stop_position)"
     stops = tables.station_line.where("stop_position IS NOT NULL").selectExpr(
-        "*", f"row_number() {along_line} AS stop", f"lead(stop_position) {along_line} AS to_position"
+        "*",
+        f"row_number() {along_line} AS stop",
+        f"lead(stop_position) {along_line} AS to_position",
     )
     boardings = stops.selectExpr("line_code", "station_id AS start_station", "stop AS boards")
     exits = stops.selectExpr("line_code", "station_id AS end_station", "stop AS leaves")
@@ -188,7 +192,7 @@ def line_segment_loads(tables: Tables) -> DataFrame:
         .join(boardings, "start_station")
         .join(exits, ["line_code", "end_station"])
         .groupBy(*ROUTE, "journeys")
-        .agg(F.expr("min(struct(abs(leaves - boards) AS length, line_code, boards, leaves)) AS ride"))
+        .agg(F.expr("min(struct(abs(leaves - boards) AS hops, line_code, boards, leaves)) AS ride"))
         .select("journeys", "ride.*")
     )
     on_and_off = "stack(2, least(boards, leaves), journeys, greatest(boards, leaves), -journeys)"

@@ -44,7 +44,9 @@ def shortest_travel_times(tables: Tables, walk_minutes: int = 5) -> DataFrame:
     following = "lead(station_id) OVER (PARTITION BY line_code, type_code ORDER BY stop_position)"
     rides = stops.selectExpr("string(station_id) AS src", f"string({following}) AS dst", "cost")
     # An interchange gets a hall of its own, which takes the walk to enter and nothing to leave.
-    halls = _interchange_spokes(tables).selectExpr("string(src) AS station", "'hall ' || dst AS hall")
+    halls = _interchange_spokes(tables).selectExpr(
+        "string(src) AS station", "'hall ' || dst AS hall"
+    )
     walks = halls.selectExpr(
         f"stack(2, station, hall, {walk_minutes}, hall, station, 0) AS (src, dst, cost)"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.guards import error, judge, outcomes, rejected
+from farebox.functions.guards import decide, error, outcomes, rejected
 from farebox.operators.batches import MISFIT, handles, insertion
 from farebox.operators.conform import fit_arguments
 from farebox.plans.joins import lookup
@@ -27,8 +27,8 @@ def ingest_services(tables: Tables, requests: DataFrame) -> Change:
     """Add departments with unique names and number them."""
     guards = [NOT_A_PERCENTAGE, rejected("taken", "name is taken"), MISFIT]
     fitted = fit_arguments(requests, "add_service")
-    judged = first_wins(fitted, "service_name", tables.service.select("name"), guards)
-    numbered = assign_ids(judged, ["seq"], tables.next_id("service"), where="outcome = 'ok'")
+    decided = first_wins(fitted, "service_name", tables.service.select("name"), guards)
+    numbered = assign_ids(decided, ["seq"], tables.next_id("service"), where="outcome = 'ok'")
     return insertion("add_service", numbered, "id AS service_id", "service_name", "discount")
 
 
@@ -41,8 +41,8 @@ def set_service_discounts(tables: Tables, requests: DataFrame) -> Change:
         error("discount IS NULL", "discount is missing"),
     ]
     stored = service_discounts(tables).withColumnRenamed("discount", "stored_discount")
-    judged = judge(lookup(requests, stored, "service_name"), guards)
-    followed = last_wins(judged, "service_name", "discount")
+    decided = decide(lookup(requests, stored, "service_name"), guards)
+    followed = last_wins(decided, "service_name", "discount")
     final = followed.where("is_final").selectExpr("service_name AS name", "final_discount")
     services = as_rows_of("service", tables.service.join(final, "name"), discount="final_discount")
     report = outcomes(followed, "service_name", "discount", "old_discount", "final_discount")

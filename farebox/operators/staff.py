@@ -99,8 +99,9 @@ def traveler_timelines(tables: Tables) -> DataFrame:
         "date_start AS start_date",
         "datediff(date_end, date_start) AS duration_days",
     )
+    entries = subscriptions.unionByName(contracts)
     return (
-        lookup(subscriptions.unionByName(contracts), traveler_emails(tables), "traveler_id", "inner")
+        lookup(entries, traveler_emails(tables), "traveler_id", "inner")
         .orderBy("email", "start_date", "type", "id")
         .select("email", "type", "name", "start_date", "duration_days")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.guards import accepted, error, judge, outcomes, rejected
+from farebox.functions.guards import accepted, decide, error, outcomes, rejected
 from farebox.functions.text import one_of
 from farebox.operators.batches import UNKNOWN_TRAVELER, handles, insertion, of_kind, with_traveler
 from farebox.operators.history import capture_status_changes
@@ -40,8 +40,8 @@ def _checked_signups(tables: Tables, signups: DataFrame) -> DataFrame:
     return mark_known(resolved, "offer_code", tables.offer, "code")
 
 
-def _open(tables: Tables, judged: DataFrame) -> Change:
-    numbered = assign_ids(judged, ["seq"], tables.next_id("subscription"), where="outcome = 'ok'")
+def _open(tables: Tables, decided: DataFrame) -> Change:
+    numbered = assign_ids(decided, ["seq"], tables.next_id("subscription"), where="outcome = 'ok'")
     details = "traveler_id", "offer_code", "id AS subscription_id"
     return insertion("add_subscription", numbered, *details)
 
@@ -58,18 +58,19 @@ def ingest_subscriptions(tables: Tables, requests: DataFrame) -> Change:
 
 
 def follow_statuses(subscriptions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Judge status updates and add `old_status`, `final_status` and the subscription's details."""
+    """Decide status updates and add `old_status`, `final_status` and the subscription's details."""
     stored = subscriptions.selectExpr(
         "id AS subscription_id", "traveler_id", "offer_code", "status AS stored_status"
     )
-    judged = judge(lookup(updates.drop("traveler_id"), stored, "subscription_id"), STATUS_GUARDS)
-    return last_wins(judged, "subscription_id", "status")
+    decided = decide(lookup(updates.drop("traveler_id"), stored, "subscription_id"), STATUS_GUARDS)
+    return last_wins(decided, "subscription_id", "status")
 
 
 def status_change(tables: Tables, followed: DataFrame) -> Change:
     """The updated subscriptions and new history rows that followed status updates amount to."""
     final = followed.where("is_final AND final_status <> stored_status")
-    changed = tables.subscription.join(final.selectExpr("subscription_id AS id", "final_status"), "id")
+    final = final.selectExpr("subscription_id AS id", "final_status")
+    changed = tables.subscription.join(final, "id")
     history = capture_status_changes(tables, accepted(followed))
     subject = "subscription_id", "traveler_id", "offer_code"
     return Change(
@@ -115,7 +116,8 @@ def sign_up_between_updates(tables: Tables, signups: DataFrame, followed: DataFr
     placed = as_of(signups, moves, ["traveler_id"], moved=total(step)).withColumn(
         "slot", F.expr("struct(traveler_id, coalesce(stored, 0) + moved AS level)")
     )
-    return _open(tables, first_wins(placed, "slot", None, _signup_guards("slot.level > 0 OR taken")))
+    guards = _signup_guards("slot.level > 0 OR taken")
+    return _open(tables, first_wins(placed, "slot", None, guards))
 
 
 @handles("add_subscription", "update_status")

@@ -24,9 +24,9 @@ def ingest_travelers(tables: Tables, requests: DataFrame) -> Change:
     return register(tables, first_wins(fitted, "email", stored, REGISTRATION_GUARDS))
 
 
-def register(tables: Tables, judged: DataFrame) -> Change:
+def register(tables: Tables, decided: DataFrame) -> Change:
     """Number the accepted registrations and turn them into travelers."""
-    numbered = assign_ids(judged, ["seq"], tables.next_id("traveler"), where="outcome = 'ok'")
+    numbered = assign_ids(decided, ["seq"], tables.next_id("traveler"), where="outcome = 'ok'")
     return insertion("add_person", numbered, "id AS traveler_id")
 
 

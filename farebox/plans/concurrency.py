@@ -17,6 +17,9 @@ def together(spark: SparkSession, steps: Iterable[Callable]) -> list:
 
     If a step fails, its error is raised once the others have ended.
     """
+    steps = list(steps)
+    if len(steps) <= 1:
+        return [step() for step in steps]
     with ThreadPoolExecutor(MAX_THREADS) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize
-from farebox.session import MAX_TASK_EDGES, shuffle_partitions
+from farebox.session import MAX_TASK_EDGES
 from farebox.tables import union_all
 
 # This module's functions travel with their tasks, so executors need not have this package.
@@ -79,7 +79,9 @@ def shortest_distances(edges: DataFrame, pairs: DataFrame) -> DataFrame:
                 costs.append(distances.get(target))
             yield batch.append_column("cost", pa.array(costs, pa.int64()))
 
-    by_origin = pairs.repartition(shuffle_partitions(spark), "origin").sortWithinPartitions("origin")
+    # Searching is heavy for so few rows, so the number of tasks follows the cores, not the bytes.
+    tasks = spark.sparkContext.defaultParallelism
+    by_origin = pairs.repartition(tasks, "origin").sortWithinPartitions("origin")
     return by_origin.mapInArrow(search, pairs.selectExpr("*", "bigint(NULL) AS cost").schema)
 
 

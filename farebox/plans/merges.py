@@ -7,22 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.guards import Guard, accepted, judge
+from farebox.functions.guards import Guard, accepted, decide
 from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize
-from farebox.plans.turns import take_turns
+from farebox.plans.turns import sharing_either, take_turns
 from farebox.plans.windows import SlicedWindow, latest
 from farebox.tables import union_all
 
 
 def _valid_alone(requests: DataFrame, guards: Sequence[Guard]) -> DataFrame:
-    return accepted(judge(requests.withColumn("taken", F.lit(False)), guards))
+    return accepted(decide(requests.withColumn("taken", F.lit(False)), guards))
 
 
 def first_wins(
     requests: DataFrame, key: str, stored_keys: DataFrame | None, guards: Sequence[Guard]
 ) -> DataFrame:
-    """Judge requests that each claim one unique key. `stored_keys` has one column.
+    """Decide requests that each claim one unique key. `stored_keys` has one column.
 
     The guards may use `taken`: the key is stored, or an earlier request got it. The request that
     gets a free key is the first that would pass if it were alone.
@@ -35,7 +35,7 @@ def first_wins(
     )
     taken = F.expr("(_stored OR _winner < seq) IS TRUE")
     marked = lookup(requests, holders, key).withColumn("taken", taken)
-    return judge(marked, guards).drop("_winner", "_stored", "taken")
+    return decide(marked, guards).drop("_winner", "_stored", "taken")
 
 
 def last_updates(updates: DataFrame, key: str, value: str) -> DataFrame:
@@ -45,19 +45,19 @@ def last_updates(updates: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def last_wins(judged: DataFrame, key: str, value: str) -> DataFrame:
-    """Follow `value` through judged updates that carry its starting point as `stored_<value>`.
+def last_wins(decided: DataFrame, key: str, value: str) -> DataFrame:
+    """Follow `value` through decided updates that carry its starting point as `stored_<value>`.
 
     Adds `old_<value>`, the value just before each accepted update, and `final_<value>`, the
     key's value after the whole batch. `is_final` marks the update that set it.
     """
-    judged = materialize(judged)
-    previous = SlicedWindow(judged, [key], ["seq"]).preceding(
-        judged, _previous=latest(f"IF(outcome = 'ok', {value}, NULL)")
+    decided = materialize(decided)
+    previous = SlicedWindow(decided, [key], ["seq"]).preceding(
+        decided, _previous=latest(f"IF(outcome = 'ok', {value}, NULL)")
     )
     return materialize(
-        lookup(previous, last_updates(accepted(judged), key, value), key).selectExpr(
-            *judged.columns,
+        lookup(previous, last_updates(accepted(decided), key, value), key).selectExpr(
+            *decided.columns,
             f"IF(outcome = 'ok', coalesce(_previous, stored_{value}), NULL) AS old_{value}",
             f"coalesce(last_{value}, stored_{value}) AS final_{value}",
             "seq <=> last_seq AS is_final",
@@ -86,7 +86,7 @@ def first_wins_both(
     guards: Sequence[Guard],
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Judge requests that each claim two keys, both unique `within` a scope.
+    """Decide requests that each claim two keys, both unique `within` a scope.
 
     The guards may use `taken`. A request that loses one key does not hold the other: of (A, x),
     (A, y) and (B, y), the third succeeds. Requests that come first on both keys succeed at once
@@ -110,9 +110,10 @@ def first_wins_both(
             earliest = claims.groupBy(*within, key).agg(F.expr("min(seq) AS seq"))
             leaders = leaders.join(earliest.select("seq"), "seq", "left_semi")
         leaders = materialize(leaders)
-        followers, waiting = take_turns(materialize(still_free(claims, leaders)), within, TwoKeys)
+        chained = materialize(still_free(claims, leaders))
+        followers, waiting = take_turns(chained, within, TwoKeys, sharing_either("first", "second"))
         winners += [leaders, followers]
         claims = None if waiting is None else still_free(waiting, followers)
 
     won = union_all(winners).selectExpr("seq", "false AS taken")
-    return judge(requests.join(won, "seq", "left").fillna(True, ["taken"]), guards).drop("taken")
+    return decide(requests.join(won, "seq", "left").fillna(True, ["taken"]), guards).drop("taken")

@@ -32,7 +32,7 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"farebox-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once and continue from the written result.
 
     The table survives the loss of any executor and ends the lineage. Its file size is known, so
@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     parent = _workspace.get()
     folder = parent / uuid.uuid4().hex if parent else new_folder(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

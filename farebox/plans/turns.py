@@ -2,9 +2,11 @@
 
 A refused request blocks nobody, so no window can tell which of several competing requests go
 through: they have to take turns. Spark groups and sorts the competitors, and a small referee
-rules on each in order. A task sees a bounded number of a group's earliest requests. Those
-depend on nothing later, so their rulings are final, and the rest of the group is thinned out by
-ordinary joins before its turn comes.
+rules on each in order.
+
+No task ever gets an unbounded group. One that is too large is first split into parts that cannot
+affect each other. Of a part that is still too large, only the earliest requests get their turn;
+they depend on nothing later, so their rulings are final. Joins then thin out those left waiting.
 """
 
 from __future__ import annotations
@@ -12,15 +14,15 @@ from __future__ import annotations
 import inspect
 import sys
 from collections.abc import Callable, Iterator, Sequence
-from itertools import repeat
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from farebox.plans.graphs import connected_components
+from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize
 from farebox.plans.windows import SlicedWindow, total
 from farebox.session import MAX_TURN_ROWS
@@ -37,31 +39,44 @@ class Referee(Protocol):
         """
 
 
+# Adds a whole-number column `part`; requests of a group in different parts must not compete.
+Split = Callable[[DataFrame], DataFrame]
+
+
+def sharing_either(first: str, second: str) -> Split:
+    """A split for requests that compete only through equal values in one of two columns."""
+
+    def split(requests: DataFrame) -> DataFrame:
+        # Should two values hash alike, their parts merely stay together.
+        src, dst = (f"xxhash64('{name}', {name})" for name in (first, second))
+        linked = connected_components(requests.selectExpr(f"{src} AS src", f"{dst} AS dst"))
+        placed = lookup(requests.withColumn("node", F.expr(src)), linked, "node")
+        return placed.selectExpr(*requests.columns, "coalesce(component, node) AS part")
+
+    return split
+
+
+def _unsplit(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("part", F.expr("0L"))
+
+
 def take_turns(
     pending: DataFrame,
     group_by: Sequence[str],
     referee: type[Referee],
+    split: Split = _unsplit,
     order_by: Sequence[str] = ("seq",),
 ) -> tuple[DataFrame, DataFrame | None]:
     """Rule on each group's earliest requests. `pending` is read more than once.
 
     Returns those that succeed, and those that must wait, or None if every request had its turn.
     """
-    limit = MAX_TURN_ROWS.of(pending.sparkSession)
-    waiting = None
-    if not pending.groupBy(*group_by).count().where(f"count > {limit}").isEmpty():
-        columns = pending.columns
-        keyed = pending.withColumn("_all", F.lit(True))
-        window = SlicedWindow(keyed, ["_all", *group_by], order_by)
-        ranked = materialize(window.running(keyed, _turn=total("1")))
-        pending = ranked.where(f"_turn <= {limit}").select(*columns)
-        waiting = ranked.where(f"_turn > {limit}").select(*columns)
-    grouped = pending.repartition(*group_by) if group_by else pending.repartition(1)
-    ruled = grouped.sortWithinPartitions(*group_by, *order_by).mapInArrow(
-        _ruling_task(list(group_by), referee),
-        StructType(list(pending.schema.toNullable())).add("ruling", "long"),
-    )
-    return materialize(ruled), waiting
+    due, waiting = _due_and_waiting(pending, group_by, split, order_by)
+    parts = [*group_by, "part"]
+    queues = due.repartition(*parts).sortWithinPartitions(*parts, *order_by)
+    schema = due.withColumn("ruling", F.expr("bigint(NULL)")).schema
+    ruled = queues.mapInArrow(_ruling_task(parts, referee), schema)
+    return materialize(ruled.drop("part")), waiting
 
 
 def settle_in_order(
@@ -69,21 +84,42 @@ def settle_in_order(
     group_by: Sequence[str],
     referee: type[Referee],
     thin_out: Callable[[DataFrame, DataFrame], DataFrame],
+    split: Split = _unsplit,
 ) -> DataFrame:
     """All requests that succeed when each group's requests take turns in seq order.
 
     `thin_out(waiting, succeeded)` must bring the waiting requests up to date with those that just
-    succeeded, because each turn starts with a fresh referee. It may also split the groups.
+    succeeded, because each turn starts with a fresh referee.
     """
     settled = []
     while True:
-        succeeded, waiting = take_turns(pending, group_by, referee)
+        succeeded, waiting = take_turns(pending, group_by, referee, split)
         settled.append(succeeded)
         if waiting is None:
             return union_all(settled)
         pending = materialize(thin_out(waiting, succeeded))
 
 
+def _due_and_waiting(
+    pending: DataFrame, group_by: Sequence[str], split: Split, order_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    limit = MAX_TURN_ROWS.of(pending.sparkSession)
+    too_large = pending.groupBy(*group_by).count().where(f"count > {limit}")
+    if too_large.isEmpty():
+        return _unsplit(pending), None
+
+    crowd, others = pending, pending.where("false")
+    if group_by:
+        crowd = lookup(pending, too_large, group_by, "left_semi")
+        others = lookup(pending, too_large, group_by, "left_anti")
+    crowd = materialize(split(materialize(crowd)))
+    window = SlicedWindow(crowd, [*group_by, "part"], order_by)
+    ranked = materialize(window.running(crowd, turn=total("1")))
+    due = ranked.where(f"turn <= {limit}").select(*pending.columns, "part")
+    waiting = ranked.where(f"turn > {limit}").select(*pending.columns)
+    return due.unionByName(_unsplit(others)), None if waiting.isEmpty() else waiting
+
+
 def _ruling_task(group_by: list[str], referee: type[Referee]):
     # The referee's code travels with the task, so executors need not have this package.
     cloudpickle.register_pickle_by_value(sys.modules[referee.__module__])
@@ -94,7 +130,7 @@ def _ruling_task(group_by: list[str], referee: type[Referee]):
         for index, column in enumerate(columns):
             if pa.types.is_temporal(column.type):
                 columns[index] = column.cast(f"int{column.type.bit_width}")
-        return zip(*(column.to_pylist() for column in columns)) if names else repeat(())
+        return zip(*(column.to_pylist() for column in columns))
 
     def rule_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_group, rule = None, None

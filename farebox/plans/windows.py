@@ -162,9 +162,8 @@ def _with_scans(
     rows: DataFrame, folds: dict[str, Fold], keys: str, order: str, end: str
 ) -> DataFrame:
     over = f"OVER (PARTITION BY {keys} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
-    return rows.withColumns(
-        {name: F.expr(fold.scan.format(value=fold.value, over=over)) for name, fold in folds.items()}
-    )
+    scans = {name: fold.scan.format(value=fold.value, over=over) for name, fold in folds.items()}
+    return rows.withColumns({name: F.expr(scan) for name, scan in scans.items()})
 
 
 def as_of(

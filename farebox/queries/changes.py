@@ -24,7 +24,7 @@ from farebox.operators.pricing import Tariff
 from farebox.queries.context import START_OF_TODAY, TODAY, backlog_in, tables_in, trial_store
 from farebox.sources.store import Store
 
-VERDICT = ("seq", "outcome", "reason")
+ANSWER = ("seq", "outcome", "reason")
 
 
 def _outcomes(spark: SparkSession, folder: str, operator: WriteOperator, **options) -> DataFrame:
@@ -42,121 +42,121 @@ def _store_after(spark: SparkSession, folder: str, *operators: WriteOperator) ->
 def ingest_transport_types(spark: SparkSession, folder: str) -> DataFrame:
     """Add the requested transport modes."""
     outcomes = _outcomes(spark, folder, network.ingest_transport_types)
-    return outcomes.select(*VERDICT)
+    return outcomes.select(*ANSWER)
 
 
 def ingest_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Add and number the requested fare zones."""
     outcomes = _outcomes(spark, folder, network.ingest_zones)
-    return outcomes.select(*VERDICT, "zone_id")
+    return outcomes.select(*ANSWER, "zone_id")
 
 
 def ingest_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Add the requested stations."""
     outcomes = _outcomes(spark, folder, network.ingest_stations)
-    return outcomes.select(*VERDICT, "station_id")
+    return outcomes.select(*ANSWER, "station_id")
 
 
 def ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Add the requested lines."""
     outcomes = _outcomes(spark, folder, network.ingest_lines)
-    return outcomes.select(*VERDICT, "line_code")
+    return outcomes.select(*ANSWER, "line_code")
 
 
 def ingest_line_stops(spark: SparkSession, folder: str) -> DataFrame:
     """Place stations on lines as requested."""
     outcomes = _outcomes(spark, folder, network.ingest_line_stops)
-    return outcomes.select(*VERDICT)
+    return outcomes.select(*ANSWER)
 
 
 def ingest_travelers(spark: SparkSession, folder: str) -> DataFrame:
     """Register and number new travelers."""
     outcomes = _outcomes(spark, folder, travelers.ingest_travelers)
-    return outcomes.select(*VERDICT, "traveler_id")
+    return outcomes.select(*ANSWER, "traveler_id")
 
 
 def ingest_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Add the requested offers."""
     outcomes = _outcomes(spark, folder, offers.ingest_offers)
-    return outcomes.select(*VERDICT)
+    return outcomes.select(*ANSWER)
 
 
 def set_offer_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the requested price changes."""
     outcomes = _outcomes(spark, folder, offers.set_offer_prices)
-    return outcomes.select(*VERDICT, "old_price", "final_price")
+    return outcomes.select(*ANSWER, "old_price", "final_price")
 
 
 def ingest_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Open the requested subscriptions."""
     outcomes = _outcomes(spark, folder, subscriptions.ingest_subscriptions)
-    return outcomes.select(*VERDICT, "traveler_id", "subscription_id")
+    return outcomes.select(*ANSWER, "traveler_id", "subscription_id")
 
 
 def set_subscription_status(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the requested status changes."""
     outcomes = _outcomes(spark, folder, subscriptions.set_subscription_status)
-    return outcomes.select(*VERDICT, "old_status", "final_status")
+    return outcomes.select(*ANSWER, "old_status", "final_status")
 
 
 def ingest_services(spark: SparkSession, folder: str) -> DataFrame:
     """Add and number the requested departments."""
     outcomes = _outcomes(spark, folder, services.ingest_services)
-    return outcomes.select(*VERDICT, "service_id")
+    return outcomes.select(*ANSWER, "service_id")
 
 
 def set_service_discounts(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the requested discount changes."""
     outcomes = _outcomes(spark, folder, services.set_service_discounts)
-    return outcomes.select(*VERDICT, "old_discount", "final_discount")
+    return outcomes.select(*ANSWER, "old_discount", "final_discount")
 
 
 def ingest_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """Hire travelers and give new staff a login."""
     outcomes = _outcomes(spark, folder, contracts.ingest_contracts)
-    return outcomes.select(*VERDICT, "login", "contract_id")
+    return outcomes.select(*ANSWER, "login", "contract_id")
 
 
 def close_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """End the contracts of departing staff."""
     outcomes = _outcomes(spark, folder, contracts.close_contracts)
-    return outcomes.select(*VERDICT, "traveler_id", "closed")
+    return outcomes.select(*ANSWER, "traveler_id", "closed")
 
 
 def staff_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Apply hires and departures interleaved."""
     outcomes = _outcomes(spark, folder, contracts.staff_lifecycle)
-    return outcomes.select(*VERDICT, "login")
+    return outcomes.select(*ANSWER, "login")
 
 
 def set_employee_emails(spark: SparkSession, folder: str) -> DataFrame:
     """Change employees' emails by login."""
     outcomes = _outcomes(spark, folder, emails.set_employee_emails)
-    return outcomes.select(*VERDICT, "traveler_id", "old_email")
+    return outcomes.select(*ANSWER, "traveler_id", "old_email")
 
 
 def ingest_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """Admit the reported journeys."""
     outcomes = _outcomes(spark, folder, journeys.ingest_journeys)
-    return outcomes.select(*VERDICT, "traveler_id", "journey_id")
+    return outcomes.select(*ANSWER, "traveler_id", "journey_id")
 
 
 def billing_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Work through the queued billing runs."""
     outcomes = _outcomes(spark, folder, billing.billing_backfill, today=TODAY)
-    return outcomes.select(*VERDICT, "new_bills", "total")
+    return outcomes.select(*ANSWER, "new_bills", "total")
 
 
 def issue_bills(spark: SparkSession, folder: str) -> DataFrame:
     """Issue the bills requested for single travelers."""
     outcomes = _outcomes(spark, folder, billing.issue_bills, today=TODAY)
-    return outcomes.select(*VERDICT, "bill_id", "amount", "discount")
+    return outcomes.select(*ANSWER, "bill_id", "amount", "discount")
 
 
 def settle_bills(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the payments, issuing missing bills as paid."""
     outcomes = _outcomes(spark, folder, billing.settle_bills, today=TODAY)
-    return outcomes.select(*VERDICT, "bill_id", "amount")
+    return outcomes.select(*ANSWER, "bill_id", "amount")
 
 
 def subscription_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +187,8 @@ def capture_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 def capture_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The net status changes between the subscriptions before and after the requested changes."""
     after = _store_after(spark, folder, subscriptions.set_subscription_status).tables()
-    return history.status_changes_between(tables_in(spark, folder), after, START_OF_TODAY).drop("seq")
+    changes = history.status_changes_between(tables_in(spark, folder), after, START_OF_TODAY)
+    return changes.drop("seq")
 
 
 def monthly_billing_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ WITH asked AS (
     WHERE r.kind = 'end_contract'
     GROUP BY ALL
 ),
-judged AS (
+decided AS (
     SELECT *, min(seq) FILTER (on_date > since) OVER (PARTITION BY traveler_id) AS winner,
            CASE WHEN traveler_id IS NULL THEN ['rejected', 'unknown traveler']
                 WHEN open = 0 OR winner < seq THEN ['rejected', 'no open contract']
@@ -17,4 +17,4 @@ judged AS (
 )
 SELECT seq, verdict[1] AS outcome, verdict[2] AS reason, traveler_id,
        if(seq = winner, open, 0) AS closed
-FROM judged
+FROM decided

@@ -6,7 +6,7 @@ WITH asked AS (
     FROM requests r
     WHERE kind = 'add_line'
 ),
-judged AS (
+decided AS (
     SELECT *,
            min(seq) FILTER ((no_mode OR misfit) IS NOT TRUE)
                OVER (PARTITION BY wanted) < seq OR is_stored AS taken,
@@ -18,4 +18,4 @@ judged AS (
 )
 SELECT seq, verdict[1] AS outcome, verdict[2] AS reason,
        if(outcome = 'ok', wanted, NULL) AS line_code
-FROM judged
+FROM decided

@@ -13,7 +13,7 @@ WITH asked AS (
     FROM requests r
     WHERE kind = 'add_offer'
 ),
-judged AS (
+decided AS (
     SELECT *,
            min(seq) FILTER ((no_term OR no_zone OR misfit OR free OR reversed) IS NOT TRUE)
                OVER (PARTITION BY wanted) < seq OR is_stored AS taken,
@@ -27,4 +27,4 @@ judged AS (
     FROM asked
 )
 SELECT seq, verdict[1] AS outcome, verdict[2] AS reason
-FROM judged
+FROM decided

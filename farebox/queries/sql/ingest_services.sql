@@ -7,7 +7,7 @@ WITH asked AS (
     FROM requests r
     WHERE kind = 'add_service'
 ),
-judged AS (
+decided AS (
     SELECT *,
            min(seq) FILTER ((bad_discount OR misfit) IS NOT TRUE)
                OVER (PARTITION BY wanted) < seq OR is_stored AS taken,
@@ -20,4 +20,4 @@ judged AS (
 SELECT seq, verdict[1] AS outcome, verdict[2] AS reason,
        if(outcome = 'ok', (SELECT coalesce(max(id), 0) FROM services)
            + count(*) FILTER (outcome = 'ok') OVER (ORDER BY seq), NULL) AS service_id
-FROM judged
+FROM decided

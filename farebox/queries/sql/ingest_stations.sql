@@ -9,7 +9,7 @@ WITH asked AS (
     FROM requests r
     WHERE kind = 'add_station'
 ),
-judged AS (
+decided AS (
     SELECT *,
            min(seq) FILTER ((no_zone OR no_mode OR misfit) IS NOT TRUE)
                OVER (PARTITION BY wanted) < seq OR is_stored AS taken,
@@ -21,4 +21,4 @@ judged AS (
     FROM asked
 )
 SELECT seq, verdict[1] AS outcome, verdict[2] AS reason, wanted AS station_id
-FROM judged
+FROM decided

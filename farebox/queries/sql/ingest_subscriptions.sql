@@ -9,7 +9,7 @@ WITH asked AS (
     LEFT JOIN travelers t ON t.email = r.email
     WHERE r.kind = 'add_subscription'
 ),
-judged AS (
+decided AS (
     SELECT seq, traveler_id,
            min(seq) FILTER (offer_known AND NOT busy AND on_date IS NOT NULL)
                OVER (PARTITION BY traveler_id) AS winner,
@@ -23,4 +23,4 @@ judged AS (
 SELECT seq, verdict[1] AS outcome, verdict[2] AS reason, traveler_id,
        if(outcome = 'ok', (SELECT coalesce(max(id), 0) FROM subscriptions)
            + count(*) FILTER (outcome = 'ok') OVER (ORDER BY seq), NULL) AS subscription_id
-FROM judged
+FROM decided

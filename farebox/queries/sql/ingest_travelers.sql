@@ -11,7 +11,7 @@ WITH asked AS (
     FROM requests r
     WHERE kind = 'add_person'
 ),
-judged AS (
+decided AS (
     SELECT *,
            min(seq) FILTER ((misfit) IS NOT TRUE)
                OVER (PARTITION BY wanted) < seq OR is_stored AS taken,
@@ -23,4 +23,4 @@ judged AS (
 SELECT seq, verdict[1] AS outcome, verdict[2] AS reason,
        if(outcome = 'ok', (SELECT coalesce(max(id), 0) FROM travelers)
            + count(*) FILTER (outcome = 'ok') OVER (ORDER BY seq), NULL) AS traveler_id
-FROM judged
+FROM decided

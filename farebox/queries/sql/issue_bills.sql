@@ -46,7 +46,7 @@ issued AS (
     FROM priced
     WHERE amount <> 0
 ),
-judged AS (
+decided AS (
     SELECT a.seq,
            CASE WHEN a.traveler_id IS NULL THEN ['rejected', 'unknown traveler']
                 WHEN a.unfinished THEN ['rejected', 'month is not over']
@@ -61,5 +61,5 @@ judged AS (
 )
 SELECT seq, verdict[1] AS outcome, verdict[2] AS reason,
        id AS bill_id, CAST(amount AS DOUBLE) AS amount, discount
-FROM judged
+FROM decided
 LEFT JOIN issued USING (seq)

@@ -6,7 +6,7 @@ WITH price_updates AS (
     WHERE r.kind = 'update_offer_price' AND r.price > 0
       AND (r.price = o.price OR greatest(r.price, o.price) < 99999999.995)
 ),
-judged AS (
+decided AS (
     SELECT r.seq, u.old_price,
            coalesce((SELECT arg_max(price, seq) FROM price_updates WHERE offer_code = o.code), o.price)
                AS final_price,
@@ -20,4 +20,4 @@ judged AS (
     LEFT JOIN price_updates u ON u.seq = r.seq
     WHERE r.kind = 'update_offer_price'
 )
-SELECT seq, verdict[1] AS outcome, verdict[2] AS reason, old_price, final_price FROM judged
+SELECT seq, verdict[1] AS outcome, verdict[2] AS reason, old_price, final_price FROM decided

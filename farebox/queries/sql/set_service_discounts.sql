@@ -5,7 +5,7 @@ WITH updates AS (
     JOIN services v ON v.name = r.service_name
     WHERE r.kind = 'update_service' AND r.discount BETWEEN 0 AND 100
 ),
-judged AS (
+decided AS (
     SELECT r.seq, u.old_discount,
            coalesce((SELECT arg_max(discount, seq) FROM updates WHERE name = v.name), v.discount)
                AS final_discount,
@@ -18,4 +18,4 @@ judged AS (
     LEFT JOIN updates u ON u.seq = r.seq
     WHERE r.kind = 'update_service'
 )
-SELECT seq, verdict[1] AS outcome, verdict[2] AS reason, old_discount, final_discount FROM judged
+SELECT seq, verdict[1] AS outcome, verdict[2] AS reason, old_discount, final_discount FROM decided

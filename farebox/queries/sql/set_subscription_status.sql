@@ -5,7 +5,7 @@ WITH status_updates AS (
     JOIN subscriptions s ON s.id = r.subscription_id
     WHERE r.kind = 'update_status' AND r.status IN ('Registered', 'Pending', 'Incomplete')
 ),
-judged AS (
+decided AS (
     SELECT r.seq, u.old_status,
            coalesce(
                (SELECT arg_max(status, seq) FROM status_updates WHERE subscription_id = s.id), s.status
@@ -20,4 +20,4 @@ judged AS (
     LEFT JOIN status_updates u ON u.seq = r.seq
     WHERE r.kind = 'update_status'
 )
-SELECT seq, verdict[1] AS outcome, verdict[2] AS reason, old_status, final_status FROM judged
+SELECT seq, verdict[1] AS outcome, verdict[2] AS reason, old_status, final_status FROM decided

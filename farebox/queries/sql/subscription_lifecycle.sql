@@ -20,7 +20,7 @@ asked AS (
     LEFT JOIN travelers t ON t.email = r.email
     WHERE r.kind = 'add_subscription'
 ),
-judged AS (
+decided AS (
     SELECT seq, traveler_id,
            min(seq) FILTER (offer_known AND NOT busy AND on_date IS NOT NULL)
                OVER (PARTITION BY traveler_id) AS winner,
@@ -45,7 +45,7 @@ updates AS (
 SELECT seq, 'add_subscription' AS kind, verdict[1] AS outcome, verdict[2] AS reason,
        if(outcome = 'ok', (SELECT coalesce(max(id), 0) FROM subscriptions)
            + count(*) FILTER (outcome = 'ok') OVER (ORDER BY seq), NULL) AS subscription_id
-FROM judged
+FROM decided
 UNION ALL
 SELECT seq, 'update_status', verdict[1], verdict[2], if(verdict[1] = 'ok', subscription_id, NULL)
 FROM updates

@@ -46,7 +46,7 @@ class Store:
         self.root = Location(spark, root)
         self._manifest = {
             "version": 0,
-            "exports": over,
+            "exports": str(over) if over else None,
             "exported": list(TABLES) if over else [],
             "tables": {},
         }
@@ -147,8 +147,9 @@ class Store:
 
     def _scan(self, entry: Mapping, name: str, part: str) -> DataFrame:
         schema = StructType.fromJson(entry["schema"]).add("batch", "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root.path}/{name}/{part}")
-        return reader.parquet(*(self._folder(name, part, batch) for batch in entry[part]))
+        folders = [self._folder(name, part, batch) for batch in entry[part]]
+        base = f"{self.root.path}/{name}/{part}"
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
 
     def _read(self, manifest: Mapping, name: str) -> DataFrame:
         entry = manifest["tables"].get(name, {})

@@ -22,6 +22,11 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
+def _with_delivery(rows: DataFrame, order_by: str, deliveries: int) -> DataFrame:
+    reached = [f"int({order_by} >= {start})" for start in range_starts(rows, order_by, deliveries)]
+    return rows.withColumn("delivery", F.expr(" + ".join(reached) or "0"))
+
+
 def backfill(
     rows: DataFrame,
     order_by: str,
@@ -38,10 +43,8 @@ def backfill(
     spark = rows.sparkSession
     outbox, inbox = folder / "outbox", folder / "inbox"
     if not outbox.exists():
-        starts = range_starts(rows, order_by, deliveries)
-        passed = " + ".join(["0", *(f"int({order_by} >= {start})" for start in starts)])
         draft = folder / f"draft-{uuid.uuid4().hex}"
-        rows.withColumn("delivery", F.expr(passed)).write.partitionBy("delivery").parquet(draft.path)
+        _with_delivery(rows, order_by, deliveries).write.partitionBy("delivery").parquet(draft.path)
         draft.move_to(outbox)
 
     def catch_up() -> None:

@@ -89,8 +89,9 @@ class Tables:
 
     def occupied_positions(self) -> DataFrame:
         """The stops of all lines, plus their reserved positions with a null `station_id`."""
-        reserved = "explode(reserved_positions) AS stop_position"
-        return union_all([self.station_line, self.line.selectExpr("line_code", "type_code", reserved)])
+        position = "explode(reserved_positions) AS stop_position"
+        reserved = self.line.selectExpr("line_code", "type_code", position)
+        return union_all([self.station_line, reserved])
 
     def apply(self, change: Change) -> Tables:
         """The tables after a change, without storing anything."""

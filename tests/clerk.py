@@ -1,4 +1,4 @@
-"""The brute-force standard for every write job: take the requests one at a time, in plain Python."""
+"""The brute-force standard for every write job: requests taken one at a time in Python."""
 
 from collections import defaultdict
 from datetime import date, timedelta
@@ -246,7 +246,8 @@ class Clerk:
         fail_if(start is None or end is None)
         reject_if(end - start > timedelta(hours=24))
         for other in self.rides_of[rider]:
-            reject_if(other["end_time"] and other["start_time"] <= end and other["end_time"] >= start)
+            if other["end_time"] is not None:
+                reject_if(other["start_time"] <= end and other["end_time"] >= start)
         ride = fitted(r, start_time=0, end_time=0, start_station=0, end_station=0)
         known = {station["id"] for station in self.stations}
         fail_if(end <= start or not {r["start_station"], r["end_station"]} <= known)

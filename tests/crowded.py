@@ -66,7 +66,8 @@ def _travelers(dice):
         return number, *(("Ann", "Roy") if number == 1 else names), email, "0", "", town, "1", login
 
     logins = {2: "Roy_A", 3: "Martin_A", 4: "Martin_B", 5: "Roy_z", 6: "_A", 7: "Roy_C"}
-    people = [person(n, WIDE_EMAIL if n == 7 else EMAILS[n - 1], logins.get(n)) for n in range(1, 28)]
+    emails = dict(enumerate(EMAILS[:27], start=1)) | {7: WIDE_EMAIL}
+    people = [person(number, email, logins.get(number)) for number, email in emails.items()]
     # One family has no login left and another has two.
     held = [f"Full_{chr(65 + n)}" for n in range(28)] + [f"Nearly_{chr(67 + n)}" for n in range(26)]
     return people + [person(-1 - n, f"old{n}@example.test", login) for n, login in enumerate(held)]
@@ -102,7 +103,7 @@ def _request(dice, seq):
         "address": "1 'Quoted' Road\nSecond line",
         "town": dice.pick(["Paris"], None, padded),
         "zipcode": "75001",
-        "name": dice.pick([f"Name {n}" for n in range(20)], None, "Centre", "Bus", padded, "n" * 65),
+        "name": dice.pick([f"N{n}" for n in range(20)], None, "Centre", "Bus", padded, "n" * 65),
         "price": dice.pick([10.05, 30.001, 1.125, 7.5], None, 0.0, 0.001, -1.0, 1e8, 2e8),
         "duration_months": dice.pick([1, 12], None, 0),
         "zone_from": dice.pick([1, 2], None, 7),

@@ -8,7 +8,7 @@ import pytest
 from farebox import Exports, Store
 from farebox.jobs.billing import close_month
 from farebox.jobs.requests import (
-    ROLLOUT_STAGES,
+    ROLLOUT_OPERATORS,
     WRITE_OPERATORS,
     apply_requests,
     network_rollout,
@@ -78,45 +78,15 @@ class Trial:
         self.check_tables(changed)
 
 
-@pytest.fixture
-def crowded_trial(spark, tmp_path):
-    def start(seed, **size):
-        folder = write_exports(tmp_path / "exports", crowded_exports(seed, **size))
-        return Trial(spark, folder, tmp_path / "store")
-
-    return start
-
-
-@pytest.fixture(scope="module")
-def operator_checks(spark, strained, data_dir, tmp_path_factory, side_by_side):
-    root = tmp_path_factory.mktemp("operators")
-    crowded = write_exports(root / "exports", crowded_exports(seed=2))
-    inputs = {"sample": (spark, data_dir / "sf0.01"), "crowded": (strained, crowded)}
-
-    def check(name, kind):
-        Trial(*inputs[kind], root / kind / name).check_operator(name)
-
-    return side_by_side(test_operator, check)
-
-
-@pytest.mark.parametrize(
-    "case", [*product(OPERATORS, ["crowded"]), *product(WITHOUT_SQL, ["sample"])], ids="-".join
-)
-def test_operator(operator_checks, case):
-    operator_checks[case].result()
-
-
-def test_rollout_goes_stage_by_stage_and_commits_once(crowded_trial):
-    trial = crowded_trial(seed=4)
-    outcomes = network_rollout(trial.store, trial.backlog)
-    answers = [answer for stage in ROLLOUT_STAGES for answer in trial.clerk.answer_all(*stage.kinds)]
-    trial.check_outcomes(outcomes, answers)
+def rollout_goes_stage_by_stage_and_commits_once(trial):
+    answers = [each for step in ROLLOUT_OPERATORS for each in trial.clerk.answer_all(*step.kinds)]
+    for _ in range(2):
+        trial.check_outcomes(network_rollout(trial.store, trial.backlog), answers)
     trial.check_tables("transport_types fare_zones stations line_stops")
     assert trial.store.version == 1
 
 
-def test_month_end_close_resumes_after_its_first_stages(crowded_trial):
-    trial = crowded_trial(seed=5)
+def month_end_close_resumes_after_its_first_stage(trial):
     apply_requests(trial.store, journeys.ingest_journeys, trial.backlog)
     summary = close_month(trial.store, trial.backlog, 2024, 2, TODAY)
 
@@ -131,19 +101,52 @@ def test_month_end_close_resumes_after_its_first_stages(crowded_trial):
     assert sum(count for (count,) in rows(revenue, "bills")) == len(trial.clerk.bills)
 
 
-def test_replay_of_colliding_requests_in_two_installments(crowded_trial):
-    trial = crowded_trial(seed=6)
-    outcomes = replay_request_log(trial.store, trial.backlog, TODAY, installments=2)
+def replay_at_once(trial, installments=1):
+    outcomes = replay_request_log(trial.store, trial.backlog, TODAY, installments=installments)
     trial.check_outcomes(outcomes, trial.clerk.answer_all())
     trial.check_tables()
-
-    version = trial.store.version
     assert replay_request_log(trial.store, trial.backlog, TODAY).count() == trial.backlog.count()
-    assert trial.store.version == version
+    assert trial.store.version == installments
 
 
-def test_replay_of_the_sample_backlog(spark, data_dir, tmp_path):
-    trial = Trial(spark, data_dir / "sf0.001", tmp_path)
-    outcomes = replay_request_log(trial.store, trial.backlog, TODAY)
-    trial.check_outcomes(outcomes, trial.clerk.answer_all())
-    trial.check_tables()
+def replay_in_two_installments(trial):
+    replay_at_once(trial, installments=2)
+
+
+# Each case is a job and the seed of its crowded exports, or None for the sample exports.
+JOBS = [
+    (replay_in_two_installments, 6),
+    (replay_at_once, None),
+    (month_end_close_resumes_after_its_first_stage, 5),
+    (rollout_goes_stage_by_stage_and_commits_once, 4),
+]
+
+
+@pytest.fixture(scope="module")
+def checks(spark, strained, data_dir, tmp_path_factory, side_by_side):
+    root = tmp_path_factory.mktemp("trials")
+
+    def crowded(seed):
+        return write_exports(root / f"exports-{seed}", crowded_exports(seed))
+
+    inputs = {"sample": (spark, data_dir / "sf0.01"), "crowded": (strained, crowded(2))}
+
+    def check_job(job, seed):
+        job(Trial(spark, crowded(seed) if seed else data_dir / "sf0.001", root / job.__name__))
+
+    def check_operator(name, kind):
+        Trial(*inputs[kind], root / kind / name).check_operator(name)
+
+    return side_by_side(test_job, check_job) | side_by_side(test_operator, check_operator)
+
+
+@pytest.mark.parametrize("case", JOBS, ids=lambda case: case[0].__name__)
+def test_job(checks, case):
+    checks[case].result()
+
+
+@pytest.mark.parametrize(
+    "case", [*product(OPERATORS, ["crowded"]), *product(WITHOUT_SQL, ["sample"])], ids="-".join
+)
+def test_operator(checks, case):
+    checks[case].result()

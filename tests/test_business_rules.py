@@ -21,7 +21,7 @@ from farebox.operators import (
 )
 from farebox.operators.conform import conform_requests, conform_rows
 from farebox.operators.pricing import Tariff
-from tests.support import rows
+from tests.support import assert_same_rows, rows
 from tests.village import TODAY, VILLAGE, at, backlog, person
 
 
@@ -33,7 +33,7 @@ def answers(operator, exports, *details, **options):
 def test_expired_and_future_passes_are_charged_and_half_cents_round_up(village):
     tables = village().tables()
     change = billing.monthly_billing_run(tables, 2024, 1, TODAY)
-    billed = rows(change.outcomes.orderBy("bill_id"), "bill_id", "traveler_id", "discount", "amount")
+    billed = sorted(rows(change.outcomes, "bill_id", "traveler_id", "discount", "amount"))
     assert billed == [(1, 1, 50, 15.03), (2, 2, None, 50.0)]
     assert rows(revenue.monthly_revenue(tables.apply(change))) == [(2024, 1, 2, 65.03)]
 
@@ -53,7 +53,8 @@ def test_an_invalid_or_unfinished_month_is_not_billed(village, year, month):
 def test_a_queue_of_runs_may_name_any_number_of_months_and_any_year(village):
     months = [(year, month) for year in range(1990, 2001) for month in range(1, 13)]
     runs = backlog("generate_bill", "bill_year bill_month", *months, (-(2**31), 1), (2**31 - 1, 1))
-    *billed, future = answers(billing.billing_backfill, village(requests=runs), "total", today=TODAY)
+    exports = village(requests=runs)
+    *billed, future = answers(billing.billing_backfill, exports, "total", today=TODAY)
     assert billed == [("ok", 40.05)] * 133
     assert future == ("rejected", 0.0)
 
@@ -67,8 +68,8 @@ def test_paying_a_month_that_costs_nothing_succeeds_without_a_bill(village):
 def test_fares_are_symmetric_free_if_unknown_and_null_across_a_gap(spark, village):
     trips = "SELECT * FROM VALUES (1L, 3L), (3, 1), (1, 4), (1, 99), (1, NULL), (1, 5)"
     pairs = spark.sql(trips).toDF("start_station", "end_station")
-    quoted = {row[:2]: row[2] for row in rows(fares.quote_fares(village().tables(), pairs))}
-    assert quoted == {(1, 3): 6.75, (3, 1): 6.75, (1, 4): 1.5, (1, 99): 0, (1, None): 0, (1, 5): None}
+    expected = [(1, 3, 6.75), (3, 1, 6.75), (1, 4, 1.5), (1, 99, 0), (1, None, 0), (1, 5, None)]
+    assert_same_rows(rows(fares.quote_fares(village().tables(), pairs)), expected)
 
 
 def test_arrivals_per_day_count_start_days_and_are_cut_not_rounded(village):
@@ -78,7 +79,8 @@ def test_arrivals_per_day_count_start_days_and_are_cut_not_rounded(village):
 
 def test_a_travelers_town_must_match_exactly_and_its_stations_come_sorted(village):
     more = [(6, "Zola", "Villejuif", 1, "M"), (7, "ARAGO", "Villejuif", 1, "B")]
-    nearby = travelers.stations_near_travelers(village(stations=more + VILLAGE["stations"]).tables())
+    tables = village(stations=more + VILLAGE["stations"]).tables()
+    nearby = travelers.stations_near_travelers(tables)
     assert rows(nearby.where("email IN ('a@x', 'c@x')")) == [("a@x", "arago"), ("a@x", "zola")]
 
 
@@ -117,6 +119,16 @@ def test_a_clashing_initial_moves_up_one_code_point_without_wrapping(village):
     assert hired == [("ok", "Martin_B"), ("ok", "Roy_{"), ("rejected", None), ("ok", "Martin_A")]
 
 
+def test_a_departure_does_not_show_the_login_of_a_later_hire(village):
+    without_login = [(1, 2, "Ops", date(2023, 1, 1), None)]
+    leaves = backlog("end_contract", "email on_date", ("b@x", date(2023, 5, 1)))
+    hire = "b@x", TODAY, "Ops"
+    returns = backlog("add_contract", "email on_date service_name", hire, first_seq=2)
+    exports = village(staff_contracts=without_login, requests=leaves + returns)
+    shown = answers(contracts.staff_lifecycle, exports, "login")
+    assert shown == [("ok", None), ("ok", "Martin_B")]
+
+
 def test_touching_journeys_overlap_and_exactly_24_hours_is_allowed(village):
     times = [
         ("02-05 08:00", "02-05 09:00"),
@@ -128,7 +140,8 @@ def test_touching_journeys_overlap_and_exactly_24_hours_is_allowed(village):
     ]
     calls = [("d@x", at(start), at(end), 1, 2) for start, end in times]
     requests = backlog("add_journey", "email start_time end_time start_station end_station", *calls)
-    admitted = [outcome for (outcome,) in answers(journeys.ingest_journeys, village(requests=requests))]
+    exports = village(requests=requests)
+    admitted = [outcome for (outcome,) in answers(journeys.ingest_journeys, exports)]
     assert admitted == ["ok", "rejected", "ok", "ok", "rejected", "error"]
 
 
@@ -152,7 +165,8 @@ def test_an_address_is_free_only_once_all_who_were_stored_with_it_have_left(vill
     people = [*VILLAGE["travelers"], person(5, "Twin", "Twin", "a@x", "Paris", "Twin_T")]
     wish = "Roy_z", "a@x"
     calls = wish, ("Twin_T", "a@x"), ("Martin_A", "m@x"), wish, ("Twin_T", "t@x"), wish
-    exports = village(travelers=people, requests=backlog("update_employee_mail", "login email", *calls))
+    requests = backlog("update_employee_mail", "login email", *calls)
+    exports = village(travelers=people, requests=requests)
     changed = [outcome for (outcome,) in answers(emails.set_employee_emails, exports)]
     assert changed == ["rejected", "ok", "ok", "rejected", "ok", "ok"]
 

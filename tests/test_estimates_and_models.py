@@ -111,7 +111,8 @@ def test_the_forecast_beats_each_stations_mean(spark, sample):
         SELECT end_station, count(DISTINCT id) / (DATE '2024-02-01' - DATE '2023-07-01')
         FROM journeys WHERE start_time < '2024-02-01' GROUP BY ALL
     """
-    baseline = forecast.station_id.map(dict(duckdb_over(sample).execute(means).fetchall())).fillna(0)
+    mean_of = dict(duckdb_over(sample).execute(means).fetchall())
+    baseline = forecast.station_id.map(mean_of).fillna(0)
     assert len(forecast) == 29 * forecast.station_id.nunique() and (forecast.forecast >= 0).all()
     errors = [((guess - forecast.arrivals) ** 2).sum() for guess in (forecast.forecast, baseline)]
     assert errors[0] <= 0.8 * errors[1]
@@ -160,6 +161,7 @@ def test_models_answer_even_without_any_history(village):
     tables = village(journeys=[ride], bills=[(1, 1, 1, 2024, -5.0, None, None)]).tables()
     assert rows(models.predict_unpaid_bills(tables, date(2024, 1, 1)), "risk") == [(0.5,)]
     assert rows(models.infer_missing_exits(tables, FEBRUARY)) == [(1, None, 1)]
-    assert set(rows(models.forecast_station_arrivals(tables, FEBRUARY, FEBRUARY), "forecast")) == {(0,)}
+    forecast = models.forecast_station_arrivals(tables, FEBRUARY, FEBRUARY)
+    assert set(rows(forecast, "forecast")) == {(0,)}
     assert rows(models.segment_travelers(tables)) == []
     assert rows(models.segment_travelers(tables, min_rides=1), "segment") == [(0,)]

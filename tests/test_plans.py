@@ -1,22 +1,21 @@
 """The distributed building blocks against brute force."""
 
 import random
-from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators import emails, journeys, network
 from farebox.plans import graphs
 from farebox.plans.joins import lookup
+from farebox.plans.merges import TwoKeys
 from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize, shared_folder, workspace
+from farebox.plans.turns import sharing_either, take_turns
 from farebox.plans.windows import SlicedWindow, as_of, highest, latest, lowest, total
 from farebox.session import MAX_TASK_EDGES, MAX_TURN_ROWS, MIN_SLICE_ROWS
 from tests.support import assert_same_rows, rows
-from tests.village import at, backlog, person
 
 
 def frame(spark, columns, records):
@@ -26,7 +25,7 @@ def frame(spark, columns, records):
 
 @pytest.fixture
 def skewed():
-    """(key, place, value) rows: one key and the null key hold a third each, and values have gaps."""
+    """(key, place, value) rows; key 7 and the null key hold a third each, and few have values."""
     dice = random.Random(0)
     keys = [dice.choice([7, None, dice.randrange(40)]) for _ in range(900)]
     values = [dice.randrange(-50, 50) if dice.random() < 0.05 else None for _ in keys]
@@ -113,39 +112,13 @@ def test_a_workspace_removes_only_its_own_tables(spark):
     assert kept.count() == 3
 
 
-class TestLongChains:
-    """Each request's fate hangs on the one before, over several turns."""
-
-    LENGTH = 501
-
-    @pytest.fixture(autouse=True)
-    def short_turns(self, configure):
-        configure({MAX_TURN_ROWS.key: 201})
-
-    def accepted(self, operator, exports):
-        change = operator(exports.tables(), exports["requests"])
-        return sorted(seq for (seq,) in rows(change.outcomes.where("outcome = 'ok'"), "seq"))
-
-    def test_modes_that_share_a_code_or_a_name_with_the_next(self, village):
-        calls = [(str(n // 2), str((n + 1) // 2), 1, 1) for n in range(self.LENGTH)]
-        requests = backlog("add_transport_type", "type_code name capacity avg_interval", *calls)
-        accepted = self.accepted(network.ingest_transport_types, village(requests=requests))
-        assert accepted == list(range(1, self.LENGTH + 1, 2))
-
-    def test_journeys_that_touch_the_next(self, village):
-        times = [at("02-02") + timedelta(minutes=n) for n in range(self.LENGTH + 1)]
-        calls = [("d@x", start, end, 1, 2) for start, end in zip(times, times[1:])]
-        arguments = "email start_time end_time start_station end_station"
-        exports = village(requests=backlog("add_journey", arguments, *calls))
-        assert self.accepted(journeys.ingest_journeys, exports) == list(range(1, self.LENGTH + 1, 2))
-
-    @pytest.mark.parametrize("first_wish, succeeding", [("free@x", LENGTH), ("9@x", 0)])
-    def test_staff_who_each_want_the_address_of_the_last(self, village, first_wish, succeeding):
-        people = [person(n, "A", "B", f"{n}@x", "Paris", f"L{n}") for n in range(self.LENGTH)]
-        calls = [(f"L{n}", f"{n - 1}@x" if n else first_wish) for n in range(self.LENGTH)]
-        requests = backlog("update_employee_mail", "login email", *calls)
-        exports = village(travelers=people, requests=requests)
-        assert len(self.accepted(emails.set_employee_emails, exports)) == succeeding
+def test_separate_chains_in_one_large_group_all_get_their_turn_at_once(spark, configure):
+    configure({MAX_TURN_ROWS.key: 5})
+    links = [(c + n, c + n // 2, c + (n + 1) // 2) for c in range(0, 300, 10) for n in range(5)]
+    requests = frame(spark, "seq first second", links)
+    succeeded, waiting = take_turns(requests, [], TwoKeys, sharing_either("first", "second"))
+    assert waiting is None
+    assert sorted(rows(succeeded, "seq")) == [(seq,) for seq, _, _ in links if seq % 2 == 0]
 
 
 def test_components_follow_long_chains_in_any_id_order(spark):

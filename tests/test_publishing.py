@@ -9,10 +9,12 @@ import pytest
 from farebox import Exports, Store
 from farebox.cli import main
 from farebox.jobs.publishing import publish_reports, register_sql
+from farebox.queries import expected_sql
 from tests.support import duckdb_over, rows, write_exports
-from tests.test_queries_against_sql import STATEMENTS
 from tests.village import TODAY, VILLAGE, backlog
 
+STATEMENTS = expected_sql()
+
 
 @pytest.fixture(scope="class")
 def village_in_sql(spark, tmp_path_factory):
@@ -46,6 +48,7 @@ class TestSql:
                     ("sub", "Monthly", date(2023, 1, 31), timedelta(28)),
                 ],
             ),
+            ("SELECT type FROM zone, LATERAL modes_of_zone(zone.id) WHERE id = 5", [("Bus",)]),
             ("SELECT trip_fare(3, 1), trip_fare(1, 99), trip_fare(1, 5)", [(6.75, 0.0, None)]),
             ("SELECT trip_fare(start_station, end_station) FROM journey WHERE id = 2", [(5.25,)]),
         ],
@@ -54,7 +57,7 @@ class TestSql:
         assert rows(spark.sql(statement)) == expected
 
 
-def test_all_reports_appear_in_one_commit_and_keep_their_order(spark, data_dir, tmp_path, configure):
+def test_reports_appear_in_one_commit_and_keep_their_order(spark, data_dir, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     folder = str(data_dir / "sf0.001")
     store, sql = Store(spark, tmp_path, over=folder), duckdb_over(folder)
@@ -65,7 +68,8 @@ def test_all_reports_appear_in_one_commit_and_keep_their_order(spark, data_dir,
         assert count == (0 if "_log" in report else len(sql.execute(STATEMENTS[report]).fetchall()))
 
     files = sorted(Path(folders["unpaid_bills"]).glob("*.parquet"))
-    written = [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    parts = [pq.ParquetFile(file).read().to_pylist() for file in files]
+    written = [tuple(row.values()) for part in parts for row in part]
     assert len(files) > 1 and written == sql.execute(STATEMENTS["unpaid_bills"]).fetchall()
 
 

@@ -1,6 +1,7 @@
 """Each standard query returns what its plain SQL statement returns."""
 
 from itertools import product
+from operator import itemgetter
 
 import pytest
 
@@ -47,8 +48,9 @@ def check(name, spark, folder):
     assert result.columns == [column[0] for column in cursor.description]
     actual, expected = rows(result), cursor.fetchall()
     assert_same_rows(actual, expected)
-    order = [result.columns.index(column) for column in SORTED_BY.get(name, "").split()]
-    assert [[row[i] for i in order] for row in actual] == [[row[i] for i in order] for row in expected]
+    if name in SORTED_BY:
+        sort_key = itemgetter(*map(result.columns.index, SORTED_BY[name].split()))
+        assert list(map(sort_key, actual)) == list(map(sort_key, expected))
 
 
 @pytest.fixture(scope="module")

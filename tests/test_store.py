@@ -109,7 +109,8 @@ def test_overlapping_batches_build_on_each_other_and_compact_to_the_same(spark,
     apply_requests(store, subscriptions.set_subscription_status, requests.where("seq = 1"))
     earlier = store.tables()
     outcomes = apply_requests(store, subscriptions.set_subscription_status, requests)
-    assert rows(outcomes.orderBy("seq"), "old_status") == [("Pending",), ("Registered",), ("Pending",)]
+    replaced = rows(outcomes.orderBy("seq"), "old_status")
+    assert replaced == [("Pending",), ("Registered",), ("Pending",)]
 
     current = rows(store.read("subscription"))
     store.compact("subscription", "journey")
@@ -124,7 +125,8 @@ def test_a_repeated_billing_run_bills_nobody_twice(spark, village, tmp_path):
     store = Store(spark, tmp_path, over=village(bills=[earlier_bill]).folder.path)
     for _ in range(2):
         assert rows(bill_month(store, 2024, 1, TODAY), "traveler_id", "bill_id") == [(1, 71)]
-    assert_same_rows(rows(store.read("billing")), [earlier_bill, (71, 1, 1, 2024, 15.03, False, 50)])
+    new_bill = (71, 1, 1, 2024, 15.03, False, 50)
+    assert_same_rows(rows(store.read("billing")), [earlier_bill, new_bill])
 
 
 def test_a_feed_loaded_twice_stores_each_journey_once_by_month(spark, village, tmp_path):

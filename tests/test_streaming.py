@@ -8,12 +8,12 @@ from pyspark.errors import StreamingQueryException
 from farebox import Exports, Store
 from farebox.jobs.requests import outcome_table, refusal_table
 from farebox.operators import billing, subscriptions
+from farebox.queries import expected_sql
 from farebox.sources.files import Location
 from farebox.streaming import gates, requests
 from farebox.streaming.backfill import backfill
 from tests.crowded import crowded_exports
 from tests.support import assert_same_rows, duckdb_over, rows, write_exports
-from tests.test_queries_against_sql import STATEMENTS
 
 
 class FlakyStore(Store):
@@ -27,7 +27,7 @@ class FlakyStore(Store):
 
 @pytest.fixture
 def interrupted(spark, tmp_path):
-    """Run a job over a crowded export with one failure; return the store and a SQL connection."""
+    """Run a job over a crowded export with one failure; return the store and the SQL answers."""
     folder = write_exports(tmp_path / "exports", crowded_exports(seed=8))
 
     def run(job, export, order_by):
@@ -37,25 +37,25 @@ def interrupted(spark, tmp_path):
             backfill(feed, order_by, partial(job, flaky), stream)
         store = Store(spark, tmp_path / "store")
         backfill(feed, order_by, partial(job, store), stream)
-        return store, duckdb_over(folder)
+        return store, lambda name: duckdb_over(folder).execute(expected_sql()[name]).fetchall()
 
     return run
 
 
 def test_status_changes_are_neither_lost_nor_logged_twice(interrupted):
-    store, sql = interrupted(requests.track_statuses, "requests", "seq")
+    store, expected = interrupted(requests.track_statuses, "requests", "seq")
     outcomes = store.read(outcome_table(subscriptions.set_subscription_status))
     summary = subscriptions.status_summary(store.tables(), outcomes)
-    assert_same_rows(rows(summary), sql.execute(STATEMENTS["stream_subscription_status"]).fetchall())
+    assert_same_rows(rows(summary), expected("stream_subscription_status"))
     history = rows(store.read("subscription_status_history"))
-    assert_same_rows(history, sql.execute(STATEMENTS["subscription_status_log"]).fetchall())
+    assert_same_rows(history, expected("subscription_status_log"))
 
 
 def test_payments_may_come_in_any_order_and_unmatched_ones_are_kept(interrupted):
-    store, sql = interrupted(requests.record_payments, "requests", "hash(seq)")
+    store, expected = interrupted(requests.record_payments, "requests", "hash(seq)")
     outcomes = store.read(outcome_table(billing.record_payments))
     summary = billing.payment_summary(store.tables(), outcomes)
-    assert_same_rows(rows(summary), sql.execute(STATEMENTS["stream_bill_payments"]).fetchall())
+    assert_same_rows(rows(summary), expected("stream_bill_payments"))
     set_aside = rows(store.read(refusal_table(billing.record_payments)), "seq", "reason")
     assert_same_rows(set_aside, rows(outcomes.where("bill_id IS NULL"), "seq", "reason"))
 
@@ -67,11 +67,12 @@ def test_payments_may_come_in_any_order_and_unmatched_ones_are_kept(interrupted)
         (gates.track_ride_charges, gates.RIDE_CHARGE, "stream_ride_charges"),
     ],
 )
-def test_gate_totals_ignore_repeats_in_later_batches(spark, tmp_path, interrupted, job, table, statement):
-    store, sql = interrupted(job, "journeys", "hash(id)")
-    feed, stream = Exports(spark, tmp_path / "exports")["journeys"], Location(spark, tmp_path / "stream")
+def test_gate_totals_ignore_late_repeats(spark, tmp_path, interrupted, job, table, statement):
+    store, expected = interrupted(job, "journeys", "hash(id)")
+    feed = Exports(spark, tmp_path / "exports")["journeys"]
+    stream = Location(spark, tmp_path / "stream")
     feed.write.parquet((stream / "inbox/everything-again").path)
     version = store.version
     backfill(feed, "id", partial(job, store), stream)
     assert store.version == version + 1
-    assert_same_rows(rows(store.read(table)), sql.execute(STATEMENTS[statement]).fetchall())
+    assert_same_rows(rows(store.read(table)), expected(statement))
