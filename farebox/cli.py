@@ -22,7 +22,6 @@ from farebox.sources.exports import FORMATS, SCHEMAS, Exports, InvalidExport, ex
 from farebox.sources.store import Store, StoreError
 from farebox.streaming import gates
 from farebox.streaming import requests as request_streams
-from farebox.streaming.backfill import run_available
 
 # Each streaming job with the export whose schema its inbox has.
 STREAMS = {
@@ -129,9 +128,8 @@ class Commands:
         arrivals = self.spark.readStream.schema(SCHEMAS[export]).parquet(self.args.inbox)
         writer = job(self._store(), arrivals)
         if self.args.once:
-            run_available(writer, self.args.checkpoint)
-        else:
-            writer.option("checkpointLocation", self.args.checkpoint).start().awaitTermination()
+            writer = writer.trigger(availableNow=True)
+        writer.start(checkpointLocation=self.args.checkpoint).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -189,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     try:
         result = args.command(Commands(build_session(args.master), args))

@@ -27,10 +27,12 @@ TERM_END = (
 
 
 def period(year: int, month: int) -> int:
+    """The period of a calendar month."""
     return year * 12 + month - 1
 
 
 def period_of(day: str) -> str:
+    """The period in which a date or time falls."""
     return f"(year({day}) * 12L + month({day}) - 1)"
 
 
@@ -52,6 +54,7 @@ def first_period_from(day: str) -> str:
 
 
 def is_weekend(day: str) -> str:
+    """True on Saturdays and Sundays."""
     return f"weekday({day}) >= 5"
 
 
@@ -65,6 +68,7 @@ def date_literal(day: date) -> str:
 
 
 def date_array(days: Iterable[date]) -> str:
+    """An array literal of the distinct days, in order."""
     return f"CAST(array({', '.join(map(date_literal, sorted(set(days))))}) AS array<date>)"
 
 

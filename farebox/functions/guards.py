@@ -33,6 +33,7 @@ def error(condition: str, reason: str) -> Guard:
 
 
 def ok(condition: str, reason: str) -> Guard:
+    """A guard that accepts a request early, so that the guards after it do not apply."""
     return Guard(condition, "ok", reason)
 
 
@@ -60,6 +61,7 @@ def decide(requests: DataFrame, guards: Sequence[Guard]) -> DataFrame:
 
 
 def accepted(decided: DataFrame) -> DataFrame:
+    """The decided requests that took effect."""
     return decided.where("outcome = 'ok'")
 
 

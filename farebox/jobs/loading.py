@@ -7,10 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.dates import Periods, period_of
 from farebox.functions.text import quoted
 from farebox.operators.conform import conform_requests, list_violations
-from farebox.operators.journeys import screen_feed
+from farebox.operators.journeys import screen_feed, without_earlier_deliveries
 from farebox.plans.scratch import materialize, workspace
 from farebox.schema import TABLES
 from farebox.sources.exports import EXPORT_OF, Exports
@@ -61,8 +60,9 @@ def load_journey_feed(store: Store, feed: DataFrame, known: Tables | None = None
     fresh = screen_feed(known or store.tables(), feed)
     earlier = [store.read(name) for name in store.names() if name in ("journey", FEED_QUARANTINE)]
     if earlier:
-        months = Periods.spanned_by(feed, period_of("start_time")).journey_filter()
-        fresh = fresh.join(union_all(earlier).where(months).select("id"), "id", "left_anti")
+        first, last = feed.selectExpr("min(id)", "max(id)").collect()[0]
+        nearby = union_all(earlier).where(F.col("id").between(first, last))
+        fresh = without_earlier_deliveries(fresh, nearby)
     with workspace(store.spark):
         fresh = materialize(fresh)
         valid = fresh.where("verdict = 'stored'")

@@ -70,6 +70,7 @@ WRITE_OPERATORS = {
 
 
 def outcome_table(operator: WriteOperator) -> str:
+    """Where the store keeps an operator's outcomes."""
     return OUTCOMES + operator.__name__
 
 

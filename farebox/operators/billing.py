@@ -37,6 +37,7 @@ class UnbillableMonth(ValueError):
 
 
 def require_finished(year: int, month: int, today: date) -> None:
+    """Raise UnbillableMonth unless the month exists and ended before today's began."""
     if not 1 <= month <= 12:
         raise UnbillableMonth(f"month {month} is not from 1 to 12")
     if (year, month) >= (today.year, today.month):
@@ -48,6 +49,7 @@ def _not_over(today: date) -> Guard:
 
 
 def issue_guards(today: date) -> list[Guard]:
+    """For requests to issue a bill, once `with_bill` has been applied."""
     return [
         UNKNOWN_TRAVELER,
         _not_over(today),
@@ -59,6 +61,7 @@ def issue_guards(today: date) -> list[Guard]:
 
 
 def payment_guards(today: date) -> list[Guard]:
+    """For payments, once `with_bill` has been applied. An existing bill is paid in any month."""
     return [
         UNKNOWN_TRAVELER,
         rejected("billed AND amount = 0", "bill is for nothing"),
@@ -71,6 +74,7 @@ def payment_guards(today: date) -> list[Guard]:
 
 
 def run_guards(today: date) -> list[Guard]:
+    """For requests to bill everybody."""
     return [NO_MONTH, BAD_MONTH, _not_over(today)]
 
 
@@ -81,6 +85,7 @@ def billable(requests: DataFrame, today: date) -> DataFrame:
 
 
 def without_stored_bill(tables: Tables, accounts: DataFrame, periods: Periods) -> DataFrame:
+    """The accounts, which must lie within `periods`, that have not been billed."""
     years = f"bill_year BETWEEN {periods.first // 12} AND {periods.last // 12}"
     billed = tables.billing.where(years).selectExpr("traveler_id", f"{BILL_PERIOD} AS period")
     in_range = billed.where(f"period BETWEEN {periods.first} AND {periods.last}")
@@ -103,6 +108,7 @@ def number_bills(tables: Tables, charges: DataFrame, *order_by: str) -> DataFram
 
 
 def as_bills(issued: DataFrame, is_paid: str = "false") -> DataFrame:
+    """Numbered charges as rows of the billing table."""
     return as_rows_of("billing", issued, is_paid=is_paid, discount_applied="discount")
 
 
@@ -129,7 +135,7 @@ def monthly_billing_run(
     return Change(statement, inserted={"billing": as_bills(issued)})
 
 
-def report_on_runs(decided: DataFrame, issued: DataFrame) -> DataFrame:
+def _report_on_runs(decided: DataFrame, issued: DataFrame) -> DataFrame:
     """The outcomes of billing runs, with the number and total of the bills that each issued."""
     totals = issued.groupBy("seq").agg(
         F.expr("count(*) AS new_bills"), F.expr("CAST(sum(amount) AS double) AS total")
@@ -163,7 +169,7 @@ def billing_backfill(
     pages = queued_accounts(everybody, billable(requests, today))
     charges = union_all(_charges(tables, accounts, periods, tariff) for accounts, periods in pages)
     issued = number_bills(tables, charges, "seq", "traveler_id")
-    report = report_on_runs(decide(requests, run_guards(today)), issued)
+    report = _report_on_runs(decide(requests, run_guards(today)), issued)
     return Change(report, inserted={"billing": as_bills(issued)})
 
 
@@ -176,18 +182,24 @@ def with_bill(tables: Tables, requests: DataFrame, issued: DataFrame | None = No
     bills = tables.billing.groupBy(*BILL_KEY).agg(
         F.expr("min(id) AS _id"), F.expr("min_by(amount, id) AS _amount")
     )
-    bills = bills.withColumn("_issued_by", F.expr("bigint(NULL)"))
+    # If the batch is small enough to broadcast, Spark moves this filter below the aggregate.
+    asked_for = requests.select(*BILL_KEY).distinct()
+    bills = bills.join(asked_for, BILL_KEY, "left_semi").selectExpr("*", "bigint(NULL) AS _issuer")
     if issued is not None:
-        new = "id AS _id", "CAST(amount AS double) AS _amount", "seq AS _issued_by"
+        new = "id AS _id", "CAST(amount AS double) AS _amount", "seq AS _issuer"
         bills = bills.unionByName(issued.selectExpr(*BILL_KEY, *new))
     return lookup(requests, bills, BILL_KEY).selectExpr(
         *requests.columns,
-        "_id IS NOT NULL AND (_issued_by >= seq) IS NOT TRUE AS billed",
-        "IF(_issued_by > seq, NULL, _id) AS bill_id",
-        "IF(_issued_by > seq, NULL, _amount) AS amount",
+        "_id IS NOT NULL AND (_issuer >= seq) IS NOT TRUE AS billed",
+        "IF(_issuer > seq, NULL, _id) AS bill_id",
+        "IF(_issuer > seq, NULL, _amount) AS amount",
     )
 
 
+def _with_payer(tables: Tables, requests: DataFrame) -> DataFrame:
+    return materialize(with_traveler(tables, requests).drop("email"))
+
+
 def _issue_missing(tables: Tables, requests: DataFrame, today: date, tariff: Tariff) -> DataFrame:
     """The missing bills that requests call for, each under the seq of the first to do so."""
     accounts = (
@@ -204,7 +216,7 @@ def issue_bills(
     tables: Tables, requests: DataFrame, today: date, tariff: Tariff = STANDARD_TARIFF
 ) -> Change:
     """Issue single travelers' bills for finished months that are not billed yet."""
-    requests = materialize(with_traveler(tables, requests).select("seq", "kind", *BILL_KEY))
+    requests = _with_payer(tables, requests)
     issued = _issue_missing(tables, requests, today, tariff)
     decided = decide(with_bill(tables, requests, issued), issue_guards(today))
     own = issued.selectExpr("seq", "id AS bill_id", "CAST(amount AS double) AS amount", "discount")
@@ -224,7 +236,7 @@ def settle_bills(
     tables: Tables, requests: DataFrame, today: date, tariff: Tariff = STANDARD_TARIFF
 ) -> Change:
     """Mark bills as paid, first issuing those that are missing. Paying twice is harmless."""
-    requests = materialize(with_traveler(tables, requests).select("seq", "kind", *BILL_KEY))
+    requests = _with_payer(tables, requests)
     issued = _issue_missing(tables, requests, today, tariff)
     decided = decide(with_bill(tables, requests, issued), payment_guards(today))
     paid = (f"IF(outcome = 'ok', {column}, NULL) AS {column}" for column in ("bill_id", "amount"))
@@ -244,7 +256,7 @@ def record_payments(tables: Tables, requests: DataFrame) -> Change:
         rejected("NOT billed", "no such bill"),
         rejected("amount = 0", "bill is for nothing"),
     ]
-    decided = decide(with_bill(tables, with_traveler(tables, requests)), guards)
+    decided = decide(with_bill(tables, _with_payer(tables, requests)), guards)
     paid = "IF(outcome = 'ok', bill_id, NULL) AS bill_id"
     report = materialize(outcomes(decided, paid, "received_at"))
     return Change(report, updated={"billing": newly_paid(tables, report)})

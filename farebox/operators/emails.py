@@ -106,6 +106,7 @@ def login_owners(tables: Tables) -> DataFrame:
 
 
 def with_fitted_email(changes: DataFrame) -> DataFrame:
+    """Cut the spaces beyond its width from each requested `email`."""
     return changes.withColumn("email", F.expr(without_surplus_spaces("email", EMAIL_WIDTH)))
 
 

@@ -161,6 +161,19 @@ def screen_feed(tables: Tables, feed: DataFrame) -> DataFrame:
     )
 
 
+def without_earlier_deliveries(screened: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Drop the screened journeys that were dealt with before.
+
+    Reported journeys are numbered here and not by the gates, so an id can come again for another
+    journey. That one gets the verdict `id_taken` instead of passing for a repeat.
+    """
+    ride = F.struct(*RIDE).alias("ride")
+    fresh = screened.select("*", ride).join(earlier.select("id", ride), ["id", "ride"], "left_anti")
+    verdict = F.expr("IF(verdict = 'stored' AND id_known, 'id_taken', verdict)")
+    marked = mark_known(fresh, "id", earlier.select("id").distinct(), "id")
+    return marked.withColumn("verdict", verdict).select(*screened.columns)
+
+
 def journey_overlap_audit(tables: Tables) -> DataFrame:
     """The journeys that overlap others of their traveler, a sign of double taps or a shared pass.
 

@@ -115,18 +115,19 @@ def infer_missing_exits(tables: Tables, cutoff: date) -> DataFrame:
     habits = seen.groupBy("traveler_id", *ROUTE).agg(F.expr("count(*) AS n"))
     habits = materialize(at_known_stations(tables, habits, "end_station"))
 
+    contexts = {
+        "by_habit": ("traveler_id", "start_station"),
+        "by_traveler": ("traveler_id",),
+        "by_station": ("start_station",),
+    }
+
     def favourite(name: str, *context: str) -> DataFrame:
         counts = habits
-        if len(context) < 2:
+        if context != contexts["by_habit"]:
             counts = habits.groupBy(*context, "end_station").agg(F.expr("sum(n) AS n"))
-        best = F.expr("max_by(end_station, struct(n, ~end_station))")
-        return counts.groupBy(*context).agg(best.alias(name))
+        smallest_of_commonest = F.expr("min_by(end_station, struct(-n, end_station))")
+        return counts.groupBy(*context).agg(smallest_of_commonest.alias(name))
 
-    contexts = {
-        "by_route": ["traveler_id", "start_station"],
-        "by_traveler": ["traveler_id"],
-        "by_station": ["start_station"],
-    }
     guesses = tables.distinct_journeys(
         "traveler_id", *ROUTE, where=f"end_station IS NULL OR NOT {before}"
     )

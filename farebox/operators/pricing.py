@@ -13,6 +13,7 @@ from farebox.functions.money import cents, discounted, exact
 from farebox.operators.services import service_discounts
 from farebox.operators.subscribers import registered_passes
 from farebox.plans.joins import lookup
+from farebox.plans.scratch import materialize
 from farebox.tables import Tables
 
 # A traveler's month is called an account.
@@ -20,6 +21,8 @@ ACCOUNT = ["traveler_id", "period"]
 COVERS_PERIOD = "period >= first_period AND (period > last_period) IS NOT TRUE"
 # Among several contracts, the one that started last counts, then the one with the highest id.
 CONTRACT_PRECEDENCE = "struct(date_start, id)"
+# Up to this many months, trying each costs less than a join to find the ones that are asked for.
+FEW_PERIODS = 24
 
 
 @dataclass(frozen=True)
@@ -57,12 +60,12 @@ def with_covered_periods(spans: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def _in_force(spans: DataFrame, accounts: DataFrame, periods: Periods) -> DataFrame:
-    """Each span once for every `period` that it covers among its traveler's accounts."""
-    if periods.first == periods.last:
-        dated = spans.withColumn("period", F.expr(f"{periods.first}L"))
-    else:
-        dated = lookup(spans, accounts.select(*ACCOUNT), "traveler_id", "inner")
-    return dated.where(COVERS_PERIOD)
+    """Each span once for every `period` that it covers, at least among the accounts'."""
+    if periods.last - periods.first < FEW_PERIODS:
+        every_period = F.expr(f"explode(sequence({periods.first}L, {periods.last}L))")
+        return spans.withColumn("period", every_period).where(COVERS_PERIOD)
+    wanted = materialize(accounts.select(*ACCOUNT).distinct())
+    return lookup(spans, wanted, "traveler_id", "inner").where(COVERS_PERIOD)
 
 
 def _discounts(tables: Tables, accounts: DataFrame, periods: Periods) -> DataFrame:

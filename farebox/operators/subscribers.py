@@ -30,6 +30,7 @@ def with_offers(tables: Tables, subscriptions: DataFrame) -> DataFrame:
 
 
 def registered_passes(tables: Tables) -> DataFrame:
+    """The subscriptions that count as passes, with their offers."""
     return with_offers(tables, tables.subscription.where("status = 'Registered'"))
 
 
@@ -54,6 +55,7 @@ def pass_calendar(tables: Tables, periods: Periods, *by: str) -> DataFrame:
 
 
 def covers(days: str, day_of_month: str) -> str:
+    """SQL for whether the `days` of a pass calendar include a day of the month."""
     return f"bit_get({days}, {day_of_month}) = 1"
 
 

@@ -31,10 +31,12 @@ def register(tables: Tables, decided: DataFrame) -> Change:
 
 
 def traveler_names(tables: Tables) -> DataFrame:
+    """`lastname` and `firstname` per `traveler_id`."""
     return tables.traveler.selectExpr("id AS traveler_id", "lastname", "firstname")
 
 
 def traveler_emails(tables: Tables) -> DataFrame:
+    """`email` per `traveler_id`."""
     return tables.traveler.selectExpr("id AS traveler_id", "email")
 
 

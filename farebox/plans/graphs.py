@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge together with its reverse."""
     others = [name for name in edges.columns if name not in ("src", "dst")]
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
 

@@ -21,7 +21,7 @@ from farebox.operators import (
 )
 from farebox.operators.batches import WriteOperator
 from farebox.operators.pricing import Tariff
-from farebox.queries.context import START_OF_TODAY, TODAY, backlog_in, tables_in, trial_store
+from farebox.queries.context import TODAY, backlog_in, trial_store
 from farebox.sources.store import Store
 
 ANSWER = ("seq", "outcome", "reason")
@@ -34,8 +34,7 @@ def _outcomes(spark: SparkSession, folder: str, operator: WriteOperator, **optio
 
 def _store_after(spark: SparkSession, folder: str, *operators: WriteOperator) -> Store:
     store = trial_store(spark, folder)
-    for operator in operators:
-        request_jobs.apply_requests(store, operator, backlog_in(spark, folder))
+    request_jobs.apply_in_stages(store, [operators], backlog_in(spark, folder))
     return store
 
 
@@ -176,21 +175,6 @@ def subscription_status_log(spark: SparkSession, folder: str) -> DataFrame:
     return history.subscription_status_log(store.tables())
 
 
-def capture_price_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The net price changes between the offers before and after the requested changes."""
-    after = _store_after(spark, folder, offers.set_offer_prices).tables()
-    changes = history.price_changes_between(tables_in(spark, folder), after, START_OF_TODAY)
-    prices = (f"CAST({side}_price AS double) AS {side}_price" for side in ("old", "new"))
-    return changes.selectExpr("offer_code", "modification_datetime", *prices)
-
-
-def capture_status_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The net status changes between the subscriptions before and after the requested changes."""
-    after = _store_after(spark, folder, subscriptions.set_subscription_status).tables()
-    changes = history.status_changes_between(tables_in(spark, folder), after, START_OF_TODAY)
-    return changes.drop("seq")
-
-
 def monthly_billing_run(spark: SparkSession, folder: str) -> DataFrame:
     """Finish billing everybody for January 2024; one row per new bill."""
     return billing_jobs.bill_month(trial_store(spark, folder), 2024, 1, TODAY)

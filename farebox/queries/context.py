@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +13,15 @@ from farebox.tables import Tables
 
 # The business date on which the standard queries run.
 TODAY = date(2024, 3, 1)
-START_OF_TODAY = datetime.combine(TODAY, time())
 
 
 def tables_in(spark: SparkSession, folder: str) -> Tables:
+    """The tables in a folder of exports."""
     return Exports(spark, folder).tables()
 
 
 def backlog_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests in a folder of exports."""
     return Exports(spark, folder)["requests"]
 
 

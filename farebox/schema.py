@@ -18,6 +18,7 @@ class Field:
 
 
 def ddl(fields: Iterable[Field]) -> str:
+    """The columns as a Spark schema string."""
     return ", ".join(f"{column.name} {column.type}" for column in fields)
 
 

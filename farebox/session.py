@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# The gate streams remember every journey id, which needs state on disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 RECOMMENDED_SETTINGS = {
+    **STATE_ON_DISK,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The gate streams remember every journey id, which needs state on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One batch of a write job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site per column expression doubles the time to build a plan.
@@ -38,7 +44,7 @@ class Limit:
 # The fewest rows worth a slice of their own when a hot key is cut up.
 MIN_SLICE_ROWS = Limit("spark.farebox.minSliceRows", 10_000)
 # The most competing requests of one group that a task rules on at a time.
-MAX_TURN_ROWS = Limit("spark.farebox.maxTurnRows", 100_000)
+MAX_TURN_ROWS = Limit("spark.farebox.maxTurnRows", 250_000)
 # The most graph edges that a task holds in memory.
 MAX_TASK_EDGES = Limit("spark.farebox.maxTaskEdges", 2_000_000)
 
@@ -53,5 +59,21 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use these settings inside the block, and put the session's own back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,7 @@ and carry no history. `journeys` is the raw gate feed and `requests` the backlog
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
@@ -79,7 +80,7 @@ FORMATS = {
 
 
 class InvalidExport(ValueError):
-    """An export is absent or lacks a required column."""
+    """An export is absent, lacks a required column, or is in the way of a new one."""
 
 
 class Exports:
@@ -119,13 +120,17 @@ class Exports:
         return tables_from(self.spark, self)
 
     def write(self, tables: Tables) -> None:
-        """Export one state of the tables. Refuses to replace an export that is there."""
-        options = FORMATS[self._format]
-        writes = [
-            partial(rows.write.save, self.location(name).path, self._format, **options)
-            for name, rows in exports_from(tables).items()
-        ]
-        together(self.spark, writes)
+        """Export one state of the tables to this folder, which appears only once it is whole."""
+        if self.folder.exists():
+            raise InvalidExport(f"{self.folder.path} already exists")
+        draft = Location(self.spark, f"{self.folder.path}.draft-{uuid.uuid4().hex}")
+
+        def write(name: str, rows: DataFrame) -> None:
+            target = draft / f"{name}.{self._format}"
+            rows.write.save(target.path, self._format, **FORMATS[self._format])
+
+        together(self.spark, [partial(write, *export) for export in exports_from(tables).items()])
+        draft.move_to(self.folder)
 
 
 def tables_from(spark: SparkSession, exports: Exports | Mapping[str, DataFrame]) -> Tables:

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farebox.plans.numbering import range_starts
+from farebox.session import STATE_ON_DISK, overridden, shuffle_partitions
 from farebox.sources.files import Location
 
+# About as many keys as one core can comfortably keep in memory.
+ROWS_PER_STATE_PARTITION = 500_000
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process what has arrived since the checkpoint, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+def _state_settings(rows: DataFrame) -> dict[str, str]:
+    """A stream's state layout is fixed when it first starts, so it is chosen to fit the input."""
+    spark = rows.sparkSession
+    cores, needed = spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_STATE_PARTITION
+    partitions = min(max(cores, needed), shuffle_partitions(spark))
+    storage = STATE_ON_DISK if needed > cores else {}
+    return {**storage, "spark.sql.shuffle.partitions": str(partitions)}
 
 
 def _with_delivery(rows: DataFrame, order_by: str, deliveries: int) -> DataFrame:
@@ -47,9 +51,17 @@ def backfill(
         _with_delivery(rows, order_by, deliveries).write.partitionBy("delivery").parquet(draft.path)
         draft.move_to(outbox)
 
+    settings = _state_settings(rows)
+
     def catch_up() -> None:
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        run_available(job(stream.parquet(inbox.path)), (folder / "checkpoint").path)
+        writer = job(stream.parquet(inbox.path)).trigger(availableNow=True)
+        with overridden(spark, settings):
+            query = writer.start(checkpointLocation=(folder / "checkpoint").path)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     waiting = sorted(outbox.names(), key=lambda name: int(name.removeprefix("delivery=")))
     if not waiting and not inbox.exists():

@@ -10,6 +10,7 @@ from farebox.operators import (
     contracts,
     emails,
     fares,
+    history,
     journeys,
     network,
     offers,
@@ -161,6 +162,19 @@ def test_a_change_below_a_cent_is_logged_as_two_equal_prices(village):
     assert logged == [(Decimal("30.00"), Decimal("30.00")), (Decimal("30.00"), Decimal("1.01"))]
 
 
+def test_a_newer_snapshot_logs_changed_rows_but_not_new_ones(village):
+    monthly, *other_offers = VILLAGE["offers"]
+    before, now = village().tables(), at("03-01")
+    after = village(
+        offers=[("MON", "Monthly", 11.0, 1, 1, 2), ("TOO", *monthly[1:]), *other_offers],
+        subscriptions=[(n, 4, "MON", TODAY, "Registered") for n in (1, 3, 4)],
+    ).tables()
+    prices = rows(history.price_changes_between(before, after, now))
+    assert prices == [(None, "MON", now, Decimal("10.05"), Decimal("11.00"))]
+    statuses = rows(history.status_changes_between(before, after, now))
+    assert statuses == [(None, "d@x", "MON", now, "Pending", "Registered")]
+
+
 def test_an_address_is_free_only_once_all_who_were_stored_with_it_have_left(village):
     people = [*VILLAGE["travelers"], person(5, "Twin", "Twin", "a@x", "Paris", "Twin_T")]
     wish = "Roy_z", "a@x"

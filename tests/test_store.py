@@ -142,3 +142,17 @@ def test_a_feed_loaded_twice_stores_each_journey_once_by_month(spark, village, t
     ]
     months = {Path(file).parents[1].name for file in store.read("journey").inputFiles()}
     assert months == {"start_month=2024-01-01", "start_month=2024-02-01"}
+
+
+def test_another_journey_under_a_stored_id_is_quarantined_not_lost(spark, village, tmp_path):
+    store = Store(spark, tmp_path, over=village().folder.path)
+    feed = village(journeys=[(1, 2, at("02-03 08:00"), at("02-03 08:10"), 1, 2)])["journeys"]
+    for _ in range(2):
+        report = loading.load_journey_feed(store, feed)
+    assert sorted(rows(report.where("journey_id = 1"), "verdict")) == [("id_taken",), ("stored",)]
+
+
+def test_saving_never_replaces_a_folder(village):
+    exports = village()
+    with pytest.raises(InvalidExport, match="already exists"):
+        loading.save_tables(exports.tables(), exports)
