@@ -34,8 +34,8 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
 def load_tables(store: Store, exports: Exports) -> DataFrame:
     """Make the store's 15 tables a copy of the exports, faults included; return their row counts.
 
-    Only repeated journeys are removed. All tables appear in one commit, and loading again
-    replaces them with the same rows.
+    Only repeated journeys are removed. All tables appear in one commit. Loading into a store
+    that is in use starts it afresh, without the changes made since the last load.
     """
     exports.require(*dict.fromkeys(EXPORT_OF.values()))
     tables = exports.tables()

@@ -180,17 +180,15 @@ def journey_overlap_audit(tables: Tables) -> DataFrame:
     A journey overlaps those that start by its end, less those that ended before its start, less
     itself. Both are running counts over the traveler's starts and ends, so no pair is formed.
     """
-    columns, forward = ("traveler_id", "start_time", "end_time"), "end_time > start_time"
-
-    def taps(journeys: DataFrame) -> DataFrame:
-        both = "stack(2, start_time, false, end_time, true) AS (time, is_exit)"
-        return journeys.selectExpr("traveler_id", "id", both)
-
-    window = SlicedWindow(taps(tables.journey), ["traveler_id"], ["time", "is_exit", "id"])
-    counted = window.running(
-        taps(tables.distinct_journeys(*columns, where=forward)),
-        started=total("int(NOT is_exit)"),
-        ended=total("int(is_exit)"),
+    journeys = tables.distinct_journeys(
+        "traveler_id", "start_time", "end_time", where="end_time > start_time"
+    )
+    taps = journeys.selectExpr(
+        "traveler_id", "id", "stack(2, start_time, false, end_time, true) AS (time, is_exit)"
+    )
+    entries = tables.journey.selectExpr("*", "start_time AS time", "false AS is_exit")
+    counted = SlicedWindow(entries, ["traveler_id"], ["time", "is_exit", "id"]).running(
+        taps, started=total("int(NOT is_exit)"), ended=total("int(is_exit)")
     )
     return (
         counted.groupBy(F.expr("id AS journey_id"), "traveler_id")

@@ -74,8 +74,9 @@ def _replay_subscriptions(progress: Progress, signups: DataFrame, directory: Dir
     tables, updates = progress.tables, progress.requests("update_status")
     signups = _known_then(progress, signups, offer_code=OFFER)
     named = updates.select("subscription_id").distinct()
+    # The new subscriptions that updates name, with the seq that opened each; at first, none.
     reached = tables.subscription.where("false").selectExpr(
-        "id", "traveler_id", "offer_code", "status", "id AS seq"
+        "id", "traveler_id", "offer_code", "status", "bigint(NULL) AS seq"
     )
     while True:
         visible = hide_until_created(updates, "subscription_id", reached.select("id", "seq"))

@@ -23,6 +23,10 @@ from farebox.plans.windows import SlicedWindow, as_of, latest, lowest
 from farebox.schema import AFTER_ALL, BEFORE_ALL
 from farebox.tables import Change, Tables
 
+# Who holds an email. Newcomers have no id until it is known who gets in, so they go by their seq.
+STORED_TRAVELER = "string(traveler_id) AS holder"
+NEWCOMER = "'new ' || seq AS holder"
+
 
 class Directory:
     """Who held which email at any point of the backlog."""
@@ -59,26 +63,38 @@ def _by_login(changes: DataFrame, logins: DataFrame) -> DataFrame:
     return materialize(found.selectExpr(*changes.columns, holder_then))
 
 
+def _register(tables: Tables, registrations: DataFrame, granted: DataFrame) -> Change:
+    """Register those whose claim on their email was granted."""
+    marked = registrations.join(granted.selectExpr("seq", "false AS taken"), "seq", "left")
+    return register(tables, decide(marked.fillna(True, ["taken"]), REGISTRATION_GUARDS))
+
+
+def _with_reasons(registered: Change, registrations: DataFrame, directory: Directory) -> Change:
+    """Misfit registrations claimed nothing, so only the directory knows if their email was held."""
+    holders = directory.with_traveler(registrations.select("seq", "kind", "email", "misfit"))
+    marked = holders.selectExpr("*", "traveler_id IS NOT NULL AS taken")
+    report = outcomes(decide(marked, REGISTRATION_GUARDS))
+    new_ids = registered.outcomes.select("seq", "traveler_id")
+    return Change(report.join(new_ids, "seq"), registered.inserted)
+
+
 def replay_people(progress: Progress) -> Directory:
     """Record the stages `travelers`, `staff` and `emails`."""
-    before = progress.tables
+    before = progress.before
     registrations = fit_arguments(progress.requests("add_person"), "add_person")
     changes = emails.with_fitted_email(progress.requests("update_employee_mail"))
-    # Newcomers have no id until it is known who gets in, so they go by their registration's seq.
-    newcomer = "'new ' || seq AS holder"
-    newcomers = registrations.where("NOT misfit").selectExpr("seq", newcomer, "email")
-    stored = traveler_emails(before).selectExpr("string(traveler_id) AS holder", "email")
+    newcomers = registrations.where("NOT misfit").selectExpr("seq", NEWCOMER, "email")
+    stored = traveler_emails(before).selectExpr(STORED_TRAVELER, "email")
     stored_logins = emails.login_owners(before).selectExpr(
-        "login", "string(traveler_id) AS holder", f"{BEFORE_ALL} AS since"
+        "login", STORED_TRAVELER, f"{BEFORE_ALL} AS since"
     )
 
     resolved = _by_login(changes, stored_logins)
     while True:
         claims = newcomers.unionByName(resolved.where(emails.CLAIMABLE).select(*emails.CLAIM))
         granted = materialize(emails.successful_claims(claims, stored))
-        refused = registrations.join(granted.selectExpr("seq", "false AS taken"), "seq", "left")
-        registered = register(before, decide(refused.fillna(True, ["taken"]), REGISTRATION_GUARDS))
-        new_ids = accepted(registered.outcomes).selectExpr(newcomer, "traveler_id")
+        registered = _register(before, registrations, granted)
+        new_ids = accepted(registered.outcomes).selectExpr(NEWCOMER, "traveler_id")
 
         moves = _with_traveler_id(granted, new_ids)
         directory = Directory(before, moves)
@@ -90,11 +106,7 @@ def replay_people(progress: Progress) -> Directory:
         if same_rows(previous, resolved):
             break
 
-    holders = directory.with_traveler(registrations.select("seq", "kind", "email", "misfit"))
-    holders = holders.selectExpr("*", "traveler_id IS NOT NULL AS taken")
-    decided = decide(holders, REGISTRATION_GUARDS)
-    report = outcomes(decided).join(registered.outcomes.select("seq", "traveler_id"), "seq")
-    progress.record("travelers", Change(report, registered.inserted))
+    progress.record("travelers", _with_reasons(registered, registrations, directory))
     progress.record("staff", staffed)
     changes = _with_traveler_id(resolved, new_ids)
     own_moves = moves.join(changes.select("seq"), "seq", "left_semi")

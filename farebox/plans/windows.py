@@ -179,8 +179,9 @@ def as_of(
     With `inclusive`, events at the probe's own position count too. Probes and events are merged
     into one timeline and scanned once, so the work is their sum and not their product.
     """
-    # The sign orders probes and events at one position; the size lets slices split large ties.
-    spread = "(1 + pmod(hash(*), 65536))"
+    # The sign orders probes and events at one position. The size is arbitrary, and lets slices
+    # split a large tie even if its rows are copies of each other.
+    spread = "(1 + pmod(hash(monotonically_increasing_id()), 65536))"
     values = {f"_event_{name}": fold.value for name, fold in folds.items()}
     events = events.selectExpr(*on, at, *(f"{value} AS {name}" for name, value in values.items()))
     probe_side = 1 if inclusive else -1

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Elsewhere, this protects threads of one application.
+_renaming = Lock()
+
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
@@ -59,7 +63,9 @@ class Location:
         files, path = self.hadoop()
         _, destination = target.hadoop()
         files.mkdirs(destination.getParent())
+        with _renaming:
+            if not files.exists(destination) and files.rename(path, destination):
+                return
         if files.exists(destination):
             raise FileExistsError(target.path)
-        if not files.rename(path, destination):
-            raise OSError(f"could not move {self.path} to {target.path}")
+        raise OSError(f"could not move {self.path} to {target.path}")

@@ -31,11 +31,14 @@ Frames = Mapping[str, DataFrame]
 
 
 class StoreError(RuntimeError):
-    """A table is not in the store, or another job committed first."""
+    """A table is not in the store, or another job changed it first."""
 
 
 class Store:
-    """The latest committed state under `root`. One job writes to a store at a time.
+    """The latest committed state under `root`.
+
+    Jobs that change different tables may run at once, each with a `Store` object of its own. Of
+    two that change the same table, the slower is refused when it commits.
 
     A store opened `over` a folder of exports reads them in place as its first rows, so changes
     can be kept apart from exports that are too large to copy.
@@ -54,9 +57,12 @@ class Store:
 
     def refresh(self) -> None:
         """Catch up with what other jobs have committed."""
+        self._manifest = self._latest_manifest() or self._manifest
+
+    def _latest_manifest(self) -> dict | None:
         manifests = self.root / "manifests"
-        if names := manifests.names():
-            self._manifest = json.loads((manifests / names[-1]).read_text())
+        names = manifests.names()
+        return json.loads((manifests / names[-1]).read_text()) if names else None
 
     @property
     def version(self) -> int:
@@ -110,8 +116,7 @@ class Store:
         for name in forget:
             manifest["tables"].pop(name, None)
 
-        number = f"{manifest['version']:010d}"
-        batch = f"{number}-x{uuid.uuid4().hex[:12]}"
+        batch = f"{manifest['version']:010d}-x{uuid.uuid4().hex[:12]}"
         writes = []
         for part, frames in (("inserted", inserted), ("updated", updated)):
             for name, rows in frames.items():
@@ -121,11 +126,17 @@ class Store:
         together(self.spark, writes)
         numbered = NUMBERED_TABLES.intersection(inserted).difference(manifest["exported"])
         together(self.spark, [partial(self._note_last_id, manifest, name) for name in numbered])
-
-        try:
-            (self.root / f"manifests/{number}.json").create_text(json.dumps(manifest))
-        except FileExistsError as error:
-            raise StoreError(f"another job changed {self.root.path}; run this one again") from error
+        self._put_manifest(manifest, touched={*inserted, *updated, *forget})
+
+    def _put_manifest(self, manifest: dict, touched: set[str]) -> None:
+        """Publish the next version, on top of any newer commits that left our tables alone."""
+        while True:
+            file = self.root / f"manifests/{manifest['version']:010d}.json"
+            try:
+                file.create_text(json.dumps(manifest))
+                break
+            except FileExistsError:
+                manifest = _on_top_of(self._latest_manifest(), self._manifest, manifest, touched)
         self._manifest = manifest
 
     def _write(self, rows: DataFrame, name: str, part: str, batch: str) -> None:
@@ -171,3 +182,20 @@ class Store:
             newest_first = Window.partitionBy(*UPDATE_KEYS[name]).orderBy(F.desc("batch"))
             updates = updates.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return updates.drop("batch", "age")
+
+
+def _on_top_of(latest: dict, base: dict, ours: dict, touched: set[str]) -> dict:
+    """The manifest that follows `latest` with the changes that we made to `base`."""
+
+    def state(manifest: dict, name: str) -> tuple:
+        return manifest["tables"].get(name), name in manifest["exported"]
+
+    if clashes := sorted(name for name in touched if state(latest, name) != state(base, name)):
+        raise StoreError(f"another job changed {clashes} meanwhile; run this one again")
+    theirs = {name: entry for name, entry in latest["tables"].items() if name not in touched}
+    dropped = touched.difference(ours["exported"])
+    return latest | {
+        "version": latest["version"] + 1,
+        "exported": [name for name in latest["exported"] if name not in dropped],
+        "tables": theirs | {name: ours["tables"][name] for name in touched & ours["tables"].keys()},
+    }

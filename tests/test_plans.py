@@ -80,6 +80,14 @@ def test_as_of_sees_earlier_events_and_ties_only_if_asked(strained, skewed, incl
     assert_same_rows(rows(found), expected)
 
 
+def test_as_of_spreads_even_identical_rows(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, MIN_SLICE_ROWS.key: 3})
+    copies = frame(spark, "key seq", [(1, 1)] * 500)
+    found = as_of(copies, copies, ["key"], inclusive=True, seen=total("1"))
+    seen, tasks = map(set, zip(*rows(found, "seen", F.spark_partition_id())))
+    assert seen == {500} and len(tasks) >= 4
+
+
 def test_ids_are_consecutive_across_partitions_and_skip_other_rows(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     data = spark.range(3000).selectExpr("id * id * id - 5 AS seq").repartition(5)

@@ -1,6 +1,7 @@
 """Loading, committing and starting again after a stop."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from farebox.jobs import loading
 from farebox.jobs.billing import bill_month
 from farebox.jobs.requests import apply_requests
 from farebox.operators import subscriptions
+from farebox.plans.concurrency import together
 from farebox.schema import TABLES
 from farebox.sources.exports import EXPORT_OF, FORMATS, InvalidExport
 from farebox.sources.files import Location
@@ -74,7 +76,15 @@ def test_a_commit_with_a_failing_write_shows_nothing(spark, tmp_path):
         Store(spark, tmp_path).read("good")
 
 
-def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
+def test_writers_of_different_tables_all_get_through(spark, tmp_path):
+    stores = {f"table{n}": Store(spark, tmp_path) for n in range(6)}
+    together(spark, [partial(each.commit, {name: spark.range(3)}) for name, each in stores.items()])
+    store = Store(spark, tmp_path)
+    assert store.version == 6
+    assert {name: store.read(name).count() for name in store.names()} == dict.fromkeys(stores, 3)
+
+
+def test_the_slower_of_two_writers_of_a_table_is_refused(spark, tmp_path):
     quick, slow = Store(spark, tmp_path), Store(spark, tmp_path)
     quick.commit({"numbers": spark.range(1)})
     with pytest.raises(StoreError, match="another job"):
