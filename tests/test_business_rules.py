@@ -60,6 +60,13 @@ def test_a_queue_of_runs_may_name_any_number_of_months_and_any_year(village):
     assert future == ("rejected", 0.0)
 
 
+def test_months_many_years_apart_each_get_their_own_discount_and_passes(village):
+    bills = [(1, 1, 2, 1999, 1.0), (2, 1, 2, 2023, 1.0), (3, 1, 1, 2024, 1.0)]
+    tables, tariff = village(bills=bills).tables(), Tariff(active_passes_only=True)
+    repriced = rows(revenue.bill_reconciliation(tables, tariff), "bill_id", "repriced")
+    assert sorted(repriced) == [(1, 0.0), (2, 5.03), (3, 10.0)]
+
+
 def test_paying_a_month_that_costs_nothing_succeeds_without_a_bill(village):
     payments = backlog("pay_bill", "email bill_year bill_month", ("d@x", 2024, 1), ("a@x", 2024, 3))
     paid = answers(billing.settle_bills, village(requests=payments), "bill_id", today=TODAY)

@@ -39,6 +39,19 @@ def one_person_hired_and_let_go_day_after_day():
     return contracts.staff_lifecycle, {"requests": requests}, ALL
 
 
+def namesakes_who_push_each_others_logins_along():
+    initials = {n: 0x4E00 + n // 2 for n in ALL}
+    people = [person(n, chr(initials[n]), "Li", f"{n}@x", "Paris") for n in ALL]
+    calls = [(f"{n}@x", date(2024, 1, 1), "Ops") for n in ALL]
+    requests = backlog("add_contract", "email on_date service_name", *calls)
+    hired = {}
+    for n, initial in initials.items():
+        if free := set(range(initial, initial + 27)) - set(hired.values()):
+            hired[n] = min(free)
+    replaced = {"travelers": people, "staff_contracts": [], "requests": requests}
+    return contracts.ingest_contracts, replaced, list(hired)
+
+
 def _each_wanting_the_address_of_the_last(first_wish):
     people = [person(n, "A", "B", f"{n}@x", "Paris", f"L{n}") for n in range(LENGTH)]
     calls = [(f"L{n}", f"{n - 1}@x" if n else first_wish) for n in range(LENGTH)]
@@ -57,6 +70,7 @@ CHAINS = [
     modes_sharing_a_code_or_name_with_the_next,
     touching_journeys_under_a_faulty_one_that_spans_them_all,
     one_person_hired_and_let_go_day_after_day,
+    namesakes_who_push_each_others_logins_along,
     addresses_handed_down,
     addresses_held_up_by_the_first_refusal,
 ]
