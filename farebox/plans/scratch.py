@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +17,20 @@ from farebox.sources.files import Location
 _workspace: ContextVar[Location | None] = ContextVar("workspace", default=None)
 
 
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """A folder on this machine that goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="farebox-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder in `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder in `spark.checkpoint.dir`. Only a single-process session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="farebox-"))
+        context.setCheckpointDir(_own_folder().name)
         folder = context.getCheckpointDir()
     return Location(spark, folder)
 
@@ -32,26 +40,33 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"farebox-{purpose}-{uuid.uuid4().hex}"
 
 
+def _materialize_in(parent: Location | None, rows: DataFrame, *partition_by: str) -> DataFrame:
+    spark = rows.sparkSession
+    folder = parent / uuid.uuid4().hex if parent else new_folder(spark, "table")
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once and continue from the written result.
 
     The table survives the loss of any executor and ends the lineage. Its file size is known, so
     Spark broadcasts it in later joins only if it really is small.
     """
-    spark = rows.sparkSession
-    parent = _workspace.get()
-    folder = parent / uuid.uuid4().hex if parent else new_folder(spark, "table")
-    rows.write.partitionBy(*partition_by).parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _materialize_in(_workspace.get(), rows, *partition_by)
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables materialized inside the block once it ends, so streams do not pile up."""
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables materialized inside the block once it ends, so they do not pile up.
+
+    Yields a function that materializes a result which is to outlast the block.
+    """
     folder = new_folder(spark, "work")
+    keep = partial(_materialize_in, _workspace.get())
     token = _workspace.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _workspace.reset(token)
         files, path = folder.hadoop()
