@@ -9,7 +9,7 @@ from __future__ import annotations
 import gzip
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from farebox.llm.parcels import Batches
+from farebox.llm.texts import run_starts
 from farebox.plans.concurrency import together
 from farebox.sources.files import Location
 
@@ -33,6 +34,7 @@ FIELDS = {
     "payload_digest": "WARC-Payload-Digest",
     "content_type": "Content-Type",
 }
+COLUMN_OF = {field.lower(): name for name, field in FIELDS.items()}
 RECORD = pa.schema(
     {
         **dict.fromkeys(FIELDS, pa.string()),
@@ -45,6 +47,8 @@ RECORD = pa.schema(
 )
 # A gzip member ends with its length, whose last byte is zero below this size.
 ZERO_ENDING_BYTES = 1 << 24
+# Spark's text reader unzips files and cuts them at this byte, which every record begins with.
+ROW_SEPARATOR = b"W"
 BATCH_BYTES = 8 << 20
 
 
@@ -101,31 +105,47 @@ def write_archives(records: DataFrame, folder: str) -> None:
     )
 
 
+def _header(text: bytes) -> tuple[dict, int | None]:
+    """A record's fields and the length of its block."""
+    record, length = {"concurrent_to": [], "other_fields": []}, None
+    for line in text.decode(errors="replace").split("\r\n")[1:]:
+        field, _, value = line.partition(":")
+        field, value = field.lower(), value.strip(" \t")
+        if field in COLUMN_OF:
+            record[COLUMN_OF[field]] = value
+        elif field == "warc-concurrent-to":
+            record["concurrent_to"].append(value)
+        elif field == "content-length" and value.isdecimal():
+            length = int(value)
+        else:
+            record["other_fields"].append(line)
+    return record, length
+
+
 def _records_in(chunks: Iterator[bytes]) -> Iterator[dict]:
-    """The records of one file, given as the chunks between its blank lines."""
-    columns = {field.lower(): name for name, field in FIELDS.items()}
-    for chunk in chunks:
-        version, *lines = chunk.lstrip(b"\r\n").decode(errors="replace").split("\r\n")
-        if not version.startswith("WARC/"):
-            continue
-        record, length = {"concurrent_to": [], "other_fields": []}, None
-        for line in lines:
-            field, _, value = line.partition(":")
-            field, value = field.lower(), value.strip(" \t")
-            if field in columns:
-                record[columns[field]] = value
-            elif field == "warc-concurrent-to":
-                record["concurrent_to"].append(value)
-            elif field == "content-length" and value.isdecimal():
-                length = int(value)
-            else:
-                record["other_fields"].append(line)
-
-        parts, size = [], -len(BLANK_LINE)
-        while length and size < length and (part := next(chunks, None)) is not None:
-            parts.append(part)
-            size += len(BLANK_LINE) + len(part)
-        block = BLANK_LINE.join(parts)[:length]
+    """The records of one file, given in consecutive chunks that may be cut anywhere."""
+    buffer = bytearray()
+
+    def read_on() -> bool:
+        chunk = next(chunks, None)
+        buffer.extend(chunk or b"")
+        return chunk is not None
+
+    def find(marker: bytes) -> int:
+        while (place := buffer.find(marker)) < 0 and read_on():
+            pass
+        return place
+
+    while (start := find(b"WARC/")) >= 0:
+        del buffer[:start]
+        if (end := find(BLANK_LINE)) < 0:
+            end = len(buffer)
+        record, length = _header(buffer[:end])
+        del buffer[: end + len(BLANK_LINE)]
+        while len(buffer) < (length or 0) and read_on():
+            pass
+        block = bytes(buffer[: length or 0])
+        del buffer[: len(block)]
         record["truncated"] = len(block) != length
         if record.get("content_type", "").lower().startswith("application/http"):
             head, blank, block = block.partition(BLANK_LINE)
@@ -133,11 +153,21 @@ def _records_in(chunks: Iterator[bytes]) -> Iterator[dict]:
         yield record | {"payload": block}
 
 
+def _file_chunks(batches: Batches) -> Iterator[tuple[int, bytes]]:
+    """Each file's bytes with the separators put back that Spark cut its rows at."""
+    current = None
+    for batch in batches:
+        files, rows = batch["file"].to_numpy(), batch["data"].to_pylist()
+        for first, end in pairwise([*run_starts(files), len(rows)]):
+            continued = [b""] if files[first] == current else []
+            current = files[first]
+            yield current, ROW_SEPARATOR.join(continued + rows[first:end])
+
+
 def _parse(batches: Batches) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     held, size = [], 0
-    for _, group in groupby(rows, itemgetter(0)):
-        for record in _records_in(chunk for _, data in group for chunk in data.split(BLANK_LINE)):
+    for _, chunks in groupby(_file_chunks(batches), itemgetter(0)):
+        for record in _records_in(map(itemgetter(1), chunks)):
             held.append(record)
             size += len(record["payload"]) + 1024
             if size >= BATCH_BYTES:
@@ -152,7 +182,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Zipped files are streamed. A plain file is held whole and must be under 2 GB. Bytes between
     records are skipped, and a record that ends early or gives no length is marked `truncated`.
     """
-    zipped = spark.read.text(folder, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
+    zipped = spark.read.text(folder, lineSep=ROW_SEPARATOR.decode(), pathGlobFilter="*.warc.gz")
     plain = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(folder)
     chunks = zipped.selectExpr("xxhash64(_metadata.file_path) AS file", "binary(value) AS data")
     chunks = chunks.union(plain.selectExpr("xxhash64(path)", "content"))
