@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import takewhile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.markup import INLINE, PROSE, Token, text_of, tokens_of
@@ -63,7 +64,7 @@ def main_text(html: str, weights: Mapping[Feature, float]) -> str:
     return text_of(tokens[best_stretch(map(score, tokens))])
 
 
-def _html() -> F.Column:
+def _html() -> Column:
     return F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html")
 
 
@@ -85,6 +86,21 @@ def label_by_article(pages: DataFrame, max_pages: int = 5000) -> DataFrame:
     return sample.withColumn("text", article("html"))
 
 
+def _labelled_part(tokens: list[Token], text: str) -> list[Token]:
+    """The stretch that best matches a known main text, with the tags of its first and last block."""
+    text = " ".join(text.split())
+    region = best_stretch(
+        0 if token.is_tag else token.count if text_of([token]) in text else -token.count
+        for token in tokens
+    )
+
+    def wraps_text(token: Token) -> bool:
+        return token.is_tag and (token.name in PROSE or token.name in INLINE)
+
+    before = takewhile(wraps_text, reversed(tokens[: region.start]))
+    return [*before, *tokens[region], *takewhile(wraps_text, tokens[region.stop :])]
+
+
 def learn_weights(labelled: DataFrame) -> dict[Feature, float]:
     """The score of each kind of token in pages (`html`) whose main `text` is known.
 
@@ -96,12 +112,8 @@ def learn_weights(labelled: DataFrame) -> dict[Feature, float]:
         inside, total = Counter(), Counter()
         for batch in batches:
             for html, text in zip(*batch.to_pydict().values()):
-                tokens, text = tokens_of(html), " ".join(text.split())
-                region = best_stretch(
-                    0 if token.is_tag else token.count if text_of([token]) in text else -token.count
-                    for token in tokens
-                )
-                for counter, counted in ((total, tokens), (inside, tokens[region])):
+                tokens = tokens_of(html)
+                for counter, counted in ((total, tokens), (inside, _labelled_part(tokens, text))):
                     for token in counted:
                         counter[token.is_tag, token.name, token.in_article] += token.count
                         counter[token.is_tag, token.name, None] += token.count
