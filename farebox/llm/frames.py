@@ -41,6 +41,11 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
 
 
+def joined_by_id(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
+    """Join documents with a narrow row per `doc_id`, hashing those rows so no text is sorted."""
+    return docs.join(results.hint("shuffle_hash"), "doc_id", how)
+
+
 def utf8(column: str = "text") -> Column:
     """A text column as bytes under the same name, with null as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)

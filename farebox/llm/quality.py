@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm import kneser_ney
-from farebox.llm.frames import one_per_id, steps, utf8
+from farebox.llm.frames import joined_by_id, one_per_id, steps, utf8
 from farebox.llm.parcels import Batches
 from farebox.llm.texts import WHITE_SPACE, Words, blocks, find
 from farebox.plans.joins import lookup
@@ -29,16 +29,19 @@ BINS_PER_NAT = 200
 class QualityRules:
     """The base rules and the width of each language's perplexity band.
 
-    On a log scale, the band ends `upper_spread` interquartile ranges above the language's median
-    and begins at `lower_share` of that median. The lower end is far out on purpose: a good text
-    with many copies is easy to predict too, and thinning those out is left to deduplication.
+    On a log scale, the band begins at `lower_share` of the language's median. That is far out on
+    purpose: a good text with many copies is easy to predict too, and thinning those out is left to
+    deduplication. For the same reason the upper end ignores the lower half. It lies `upper_spread`
+    times as far above the median as the upper quartile does. A short text's perplexity is noisy,
+    so at that end a text is judged as if it had `slack_words` more of median perplexity.
     """
 
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
-    upper_spread: float = 2.0
+    upper_spread: float = 3.5
     lower_share: float = 0.2
+    slack_words: int = 50
     min_band_documents: int = 20
 
 
@@ -78,7 +81,7 @@ def _repeated_words(words: Words, window: int) -> np.ndarray:
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """The lowest and highest perplexity of each language that has enough documents."""
+    """The `lowest`, `median` and `highest` log perplexity of each language with enough texts."""
     level = F.round(F.log("perplexity") * BINS_PER_NAT) / BINS_PER_NAT
     histogram = scored.where("NOT base_failed").groupBy("lang", level.alias("level")).count()
     language = Window.partitionBy("lang")
@@ -88,17 +91,18 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
             "so_far": F.sum("count").over(language.orderBy("level")),
         }
     )
-    low, median, high = (
-        F.expr(f"min(level) FILTER (WHERE 4 * so_far >= {quarters} * size)") for quarters in (1, 2, 3)
+    median, quartile = (
+        F.expr(f"min(level) FILTER (WHERE 4 * so_far >= {quarters} * size)") for quarters in (2, 3)
     )
     # Where most documents are copies of one, their spread says nothing about the language.
-    spread = F.greatest(high - low, median / 50, F.lit(1 / BINS_PER_NAT))
+    spread = F.greatest(quartile - median, median / 50, F.lit(1 / BINS_PER_NAT))
     return (
         ranked.where(F.col("size") >= rules.min_band_documents)
         .groupBy("lang")
         .agg(
-            F.exp(median * rules.lower_share).alias("min_perplexity"),
-            F.exp(median + rules.upper_spread * spread).alias("max_perplexity"),
+            (median * rules.lower_share).alias("lowest"),
+            median.alias("median"),
+            (median + rules.upper_spread * spread).alias("highest"),
         )
     )
 
@@ -107,7 +111,8 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Judge each document (`doc_id`, `text`, `lang`) by base rules and by its perplexity.
 
     Returns the counts of `measure`, `base_failed`, `kept`, and the `perplexity` under a Kneser-Ney
-    model of all the documents, with its language's `min_perplexity` and `max_perplexity`.
+    model of all the documents, with the `min_perplexity` and `max_perplexity` that its language
+    allows at its length.
 
     A null or empty text fails the base rules and has no perplexity. A null language is the
     language "". One with too few documents has no band, and only the base rules apply to it. A
@@ -126,8 +131,14 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
             .withColumn("perplexity", F.expr("exp(nats / (n_words + 1))"))
         )
         inside = "(perplexity BETWEEN min_perplexity AND max_perplexity) IS NOT FALSE"
+        widening = f"(1 + {rules.slack_words} / (n_words + 1))"
+        ends = {
+            "min_perplexity": F.exp("lowest"),
+            "max_perplexity": F.expr(f"exp(median + (highest - median) * {widening})"),
+        }
+        banded = lookup(scored, _bands(scored, rules), "lang").withColumns(ends)
         return keep(
-            lookup(scored, _bands(scored, rules), "lang").selectExpr(
+            banded.selectExpr(
                 "doc_id",
                 *MEASURES,
                 "base_failed",
@@ -142,4 +153,4 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that `judge` keeps, with all their columns."""
     rejected = judge(docs, rules).where("NOT kept").select("doc_id")
-    return one_per_id(docs).join(rejected, "doc_id", "left_anti")
+    return joined_by_id(one_per_id(docs), rejected, "left_anti")
