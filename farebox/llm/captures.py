@@ -50,7 +50,8 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     """
     pages = pages.where("page_id IS NOT NULL").select("page_id", "url", utf8("html"))
     pages = pages.withColumn("sha1", F.sha1("html"))
-    digests = materialize(pages.where(F.length("html") >= min_revisit_bytes).select("page_id", "sha1"))
+    large = pages.where(F.length("html") >= min_revisit_bytes)
+    digests = materialize(large.select("page_id", "sha1"))
     firsts = digests.groupBy("sha1").agg(F.min("page_id").alias("first")).where(F.count("*") > 1)
     revisits = lookup(digests, firsts, "sha1", "inner").where("page_id <> first").distinct()
 
@@ -93,9 +94,8 @@ def _links(records: DataFrame) -> DataFrame:
     results = results.selectExpr("record_id AS capture_id", named)
     companions = records.where(F.col("warc_type").isin(*COMPANIONS))
     owner = F.expr("min_by(capture_id, struct(capture_id <> name, capture_id)) AS capture_id")
-    pointing = lookup(
-        companions.selectExpr("record_id", named), results.groupBy("name").agg(owner), "name", "inner"
-    )
+    owners = results.groupBy("name").agg(owner)
+    pointing = lookup(companions.selectExpr("record_id", named), owners, "name", "inner")
     pointed_to = results.where("name <> capture_id").toDF("capture_id", "record_id")
     return pointing.select(*pointed_to.columns).union(pointed_to).distinct()
 
@@ -122,7 +122,8 @@ def assemble(records: DataFrame, max_companions: int = 1024) -> DataFrame:
     links = materialize(_links(records))
     crowded = links.groupBy("capture_id").count().where(f"count > {max_companions}")
     part = f"coalesce(pmod(xxhash64(record_id), ceil(count / {max_companions})), 0) AS part"
-    companions = lookup(lookup(links, crowded, "capture_id"), once(COMPANIONS), "record_id", "right")
+    links = lookup(links, crowded, "capture_id")
+    companions = lookup(links, once(COMPANIONS), "record_id", "right")
     members = companions.selectExpr(
         "coalesce(capture_id, record_id) AS capture_id", part, "record_id", "record"
     ).union(once(RESULTS).selectExpr("record_id AS capture_id", "0L", "record_id", "record"))

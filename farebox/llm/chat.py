@@ -38,7 +38,9 @@ class Template:
 
 
 def _parity(value: str) -> Fold:
-    return Fold(value, "bit_xor({value}) {over}", "bit_xor({value})", "coalesce({carried}, 0) ^ {own}")
+    return Fold(
+        value, "bit_xor({value}) {over}", "bit_xor({value})", "coalesce({carried}, 0) ^ {own}"
+    )
 
 
 def _numbered_turns(turns: DataFrame, template: Template) -> DataFrame:

@@ -105,7 +105,8 @@ class _Scanner:
             own = is_hit[base : base + count]
             for run in before["hit_words"]:
                 own[run["start"] : run["end"]] = True
-            firsts, ends = np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2).T
+            edges = np.flatnonzero(np.diff(own, prepend=False, append=False))
+            firsts, ends = edges[::2], edges[1::2]
             resumes = [0, *(words.ends[base + ends - 1] - words.offsets[row])]
             stops = [*(words.starts[base + firsts] - words.offsets[row]), None]
             yield {

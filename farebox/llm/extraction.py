@@ -87,7 +87,7 @@ def label_by_article(pages: DataFrame, max_pages: int = 5000) -> DataFrame:
 
 
 def _labelled_part(tokens: list[Token], text: str) -> list[Token]:
-    """The stretch that best matches a known main text, with the tags of its first and last block."""
+    """The stretch that best matches a known main text, with its first and last block's tags."""
     text = " ".join(text.split())
     region = best_stretch(
         0 if token.is_tag else token.count if text_of([token]) in text else -token.count
@@ -119,12 +119,13 @@ def learn_weights(labelled: DataFrame) -> dict[Feature, float]:
                         counter[token.is_tag, token.name, None] += token.count
         if total:
             columns = zip(*((*feature, inside[feature], total[feature]) for feature in total))
-            yield pa.record_batch(list(columns), ["is_tag", "name", "in_article", "inside", "total"])
+            yield pa.record_batch(list(columns), "is_tag name in_article inside total".split())
 
+    schema = "is_tag boolean, name string, in_article boolean, inside bigint, total bigint"
     counts = (
         labelled.where("text <> ''")
         .select(_html(), "text")
-        .mapInArrow(count, "is_tag boolean, name string, in_article boolean, inside long, total long")
+        .mapInArrow(count, schema)
         .groupBy("is_tag", "name", "in_article")
         .sum("inside", "total")
     )

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import one_per_id, shards_for, steps, utf8
+from farebox.llm.frames import joined_by_id, one_per_id, shards_for, steps, utf8
 from farebox.llm.parcels import Batches, Columns, share_of, with_shared_keys
 from farebox.llm.texts import Words, blocks, mix, run_starts
 from farebox.plans.graphs import connected_components
@@ -98,7 +98,7 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
 
 
 def _membership(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `doc_id` with `n_shingles` and the first document that has the same set, if not empty."""
+    """Each `doc_id` with `n_shingles` and the first document with the same non-empty set."""
 
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         for ids, block in blocks(batches):
@@ -106,7 +106,8 @@ def _membership(texts: DataFrame, similarity: Similarity) -> DataFrame:
             columns = [ids, list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets))]
             yield pa.record_batch(columns, ["doc_id", "n_shingles", "digest"])
 
-    sets = materialize(texts.mapInArrow(describe, "doc_id bigint, n_shingles bigint, digest binary"))
+    schema = "doc_id bigint, n_shingles bigint, digest binary"
+    sets = materialize(texts.mapInArrow(describe, schema))
     firsts = sets.where("n_shingles > 0").groupBy("digest")
     copied = firsts.agg(F.min("doc_id").alias("first")).where(F.count("*") > 1)
     return lookup(sets, copied, "digest").selectExpr(
@@ -324,4 +325,4 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, with all its columns."""
     others = near_duplicate_groups(docs, similarity).where("doc_id <> component_id")
-    return one_per_id(docs).join(others.select("doc_id"), "doc_id", "left_anti")
+    return joined_by_id(one_per_id(docs), others.select("doc_id"), "left_anti")

@@ -137,7 +137,8 @@ def dealt(
     parcels = hop(rows, produce, span)
     while span > 1:
         span //= fan_out
-        parcels = hop(parcels.hint("rebalance", "shard").sortWithinPartitions("shard"), opened, span)
+        relayed = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+        parcels = hop(relayed, opened, span)
     return parcels
 
 

@@ -12,10 +12,10 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import one_per_id, steps
+from farebox.llm.frames import joined_by_id, one_per_id, steps
 from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize
 
@@ -27,6 +27,8 @@ IDENTIFIERS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# Every valid identifier contains this, which is much quicker to look for.
+HINT = r"@|[0-9][ ().0-9-]{6}"
 # The order of spans that start at the same place.
 KINDS = (*IDENTIFIERS, "name", "term")
 IS_VALID = """CASE kind
@@ -78,7 +80,7 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     """The spans of protected entities. `entity` is the same for all spellings of one."""
-    found = _matches(texts.where("text RLIKE '[0-9@]'"), IDENTIFIERS)
+    found = _matches(texts.where(F.col("text").rlike(HINT)), IDENTIFIERS)
     if names := sorted(filter(None, policy.names), key=len, reverse=True):
         pattern = f"(?iu)(?<!{LETTER})(?:{'|'.join(map(re.escape, names))})(?!{LETTER})"
         found = found.union(_matches(texts, {"name": pattern}))
@@ -132,8 +134,9 @@ def _disclosing_spans(texts: DataFrame, mentions: DataFrame, policy: Policy) ->
         .agg(F.expr("count(DISTINCT doc_id) AS with_entity"))
         .where(f"with_entity >= {policy.min_documents}")
     )
-    holders = lookup(mentions, entities, "entity", "left_semi").select("doc_id")
-    searched = texts if policy.everywhere else texts.join(holders, "doc_id", "left_semi")
+    holders = lookup(mentions, entities, "entity", "left_semi").select("doc_id").distinct()
+    hinted = texts if policy.names else texts.where(F.col("text").rlike(HINT))
+    searched = texts if policy.everywhere else joined_by_id(hinted, holders, "left_semi")
     terms = materialize(_terms(searched, mentions, policy.reach))
     frequencies = materialize(_document_frequencies(texts))
 
@@ -175,7 +178,8 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     texts = one_per_id(docs.select("doc_id", "text"))
     columns = ("doc_id", "start", "end", "kind", "replacement")
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-    earlier = "PARTITION BY doc_id ORDER BY start, rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_order = Window.partitionBy("doc_id").orderBy("start", "rank")
+    ended = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     with steps(docs.sparkSession) as keep:
         mentions = materialize(_mentions(texts, policy))
         masked = mentions.withColumn("replacement", F.expr("'[' || upper(kind) || ']'"))
@@ -185,7 +189,7 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
             masked.select(*columns)
             .union(terms.select(*columns))
             .withColumn("rank", rank)
-            .withColumn("after", F.expr(f"coalesce(max(end) OVER ({earlier}), 0)"))
+            .withColumn("after", F.coalesce(ended, F.lit(0)))
             .groupBy("doc_id")
             .agg(F.expr(f"sort_array(collect_list({span})) AS spans"))
         )
@@ -208,5 +212,5 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
             span -> {part.format("span.after", "span.start")} || span.replacement
         ), '') || {part.format(last, "int(length(wide) / 4)")})[0]"""
     text = F.expr(f"IF(spans IS NULL, doc.text, {rewritten})")
-    whole = docs.select("doc_id", F.struct("*").alias("doc")).join(spans, "doc_id", "left")
+    whole = joined_by_id(docs.select("doc_id", F.struct("*").alias("doc")), spans, "left")
     return whole.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")

@@ -145,7 +145,8 @@ def judge_urls(
         edges = [materialize(links).select(*(address_of(F.col(end)) for end in ("url", "target")))]
         if mirrors:
             mirror = rf"^https://(?:{'|'.join(map(re.escape, mirrors))})\.(?=[^/]+\.)"
-            edges.append(addresses.select("address", F.regexp_replace("address", mirror, "https://")))
+            original = F.regexp_replace("address", mirror, "https://")
+            edges.append(addresses.select("address", original))
         edges = union_all(each.toDF("src", "dst") for each in edges).where("src <> dst")
         aliases = _blocked_aliases(addresses, materialize(edges), rules)
         ruled = lookup(pages, _rulings(pages.select("url"), rules), "url")

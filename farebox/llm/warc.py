@@ -54,12 +54,12 @@ BATCH_BYTES = 8 << 20
 
 def as_records(rows: DataFrame) -> DataFrame:
     """The rows with exactly the columns of RECORD; those that they lack are null."""
-    rows = rows.withColumns({name: F.lit(None) for name in RECORD.names if name not in rows.columns})
+    rows = rows.withColumns(dict.fromkeys(set(RECORD.names) - set(rows.columns), F.lit(None)))
     return rows.select([F.col(each.name).cast(each.dataType) for each in from_arrow_schema(RECORD)])
 
 
 def _encoded() -> Column:
-    """A record's bytes. Line breaks in a field are percent-encoded, so that it cannot add others."""
+    """A record's bytes. Line breaks in a field are percent-encoded, so it cannot add others."""
     lines = F.concat(
         F.array(*(F.concat(F.lit(f"{field}: "), name) for name, field in FIELDS.items())),
         F.expr("transform(coalesce(concurrent_to, array()), id -> 'WARC-Concurrent-To: ' || id)"),

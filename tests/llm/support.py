@@ -35,7 +35,8 @@ def words_of(text):
 
 
 def frame(spark, schema, records):
-    fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
+    columns = map(str.split, schema.split(","))
+    fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in records], fields)
     return spark.createDataFrame(table).coalesce(3)
 

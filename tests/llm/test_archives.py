@@ -42,8 +42,8 @@ def test_any_payload_comes_back_from_files_with_one_gzip_member_per_record(spark
     files = list((tmp_path / "out").glob("*.warc.gz"))
     members = [member for file in files for member in members_of(file.read_bytes())]
     assert len(files) == 2 and len(members) == 300
-    empty = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: 0\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
-    assert empty in members
+    empty = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: 0\r\nContent-Length: 0"
+    assert empty + b"\r\n" * 4 in members
 
 
 def test_foreign_and_damaged_files_are_read_as_far_as_they_go(spark, tmp_path):
@@ -80,7 +80,8 @@ def test_equal_pages_are_stored_once_and_revisited(spark, tmp_path):
 
 def test_small_payloads_need_not_be_revisited(spark):
     pages = frame(spark, PAGES, [(n, None, html) for n, html in enumerate(["a", "a", "ab", "ab"])])
-    revisits = captures.page_records(pages, NOON, min_revisit_bytes=2).where("warc_type = 'revisit'")
+    records = captures.page_records(pages, NOON, min_revisit_bytes=2)
+    revisits = records.where("warc_type = 'revisit'")
     assert rows(revisits, "date", "payload") == [("2024-01-02T12:00:00Z", None)]
 
 

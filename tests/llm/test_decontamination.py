@@ -21,10 +21,9 @@ DOCS = [
 
 
 def test_overlap_equals_its_sql(spark, data_dir, tmp_path):
-    tables = {
-        "documents": frame(spark, DOCUMENTS, DOCS[:-1] + sample_rows(data_dir, "documents", "doc_id", "text")),
-        "benchmark": frame(spark, ITEMS, BENCHMARK + sample_rows(data_dir, "benchmark", "item_id", "text")),
-    }
+    docs = DOCS[:-1] + sample_rows(data_dir, "documents", "doc_id", "text")
+    items = BENCHMARK + sample_rows(data_dir, "benchmark", "item_id", "text")
+    tables = {"documents": frame(spark, DOCUMENTS, docs), "benchmark": frame(spark, ITEMS, items)}
     sql = duckdb.connect()
     for name, table in tables.items():
         table.write.parquet(f"{tmp_path}/{name}.parquet")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farebox.llm import extraction, queries
-from tests.llm.support import by_id, frame, prose, sample_rows, with_clashes
+from tests.llm.support import frame, prose, sample_rows, with_clashes
 from tests.support import assert_same_rows, rows
 
 PAGES = "page_id bigint, html string"
@@ -86,13 +86,14 @@ def article_of(html):
 
 def test_sample_articles_are_found_even_without_their_markers(spark, data_dir):
     folder, pages = str(data_dir / "sf0.001"), sample_rows(data_dir, "pages", "page_id", "html")
-    found = by_id(queries.main_text(spark, folder))
-    assert {key: row.text for key, row in found.items()} == {key: article_of(html) for key, html in pages}
+    found = rows(queries.main_text(spark, folder), "page_id", "text")
+    assert_same_rows(found, [(page_id, article_of(html)) for page_id, html in pages])
 
     training = queries.read_table(spark, folder, "pages").where("page_id % 2 = 0")
     weights = extraction.learn_weights(extraction.label_by_article(training, max_pages=20))
     held_out = [html for page_id, html in pages if page_id % 2]
-    bare = [re.sub(r'(</?)(article|nav|footer|div class="ad")', r"\1div", html) for html in held_out]
+    markers = re.compile(r'(</?)(article|nav|footer|div class="ad")')
+    bare = [markers.sub(r"\1div", html) for html in held_out]
     right = sum(len(article_of(html)) for html in held_out)
     texts = [extraction.main_text(html, weights) for html in bare]
     assert all(article_of(html) in text for html, text in zip(held_out, texts))
@@ -101,8 +102,8 @@ def test_sample_articles_are_found_even_without_their_markers(spark, data_dir):
 
 def test_odd_rows_each_get_a_text(spark):
     long = prose(1, 200_000)
-    pages = frame(spark, PAGES, [(1, None), (2, ""), (3, "<p>a"), (3, "<p>a"), (None, f"<p>{long}")])
-    found = extraction.extract(with_clashes(pages, "text lot"))
+    pages = [(1, None), (2, ""), (3, "<p>a"), (3, "<p>a"), (None, f"<p>{long}")]
+    found = extraction.extract(with_clashes(frame(spark, PAGES, pages), "text lot"))
     expected = [(1, ""), (2, ""), (3, "a"), (3, "a"), (None, long)]
     assert_same_rows(rows(found, "page_id", "text"), expected)
     assert extraction.extract(frame(spark, PAGES, [])).isEmpty()

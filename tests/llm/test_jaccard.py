@@ -74,7 +74,8 @@ def test_every_link_between_different_sets_is_listed_at_other_settings(spark):
     first = {shingles: doc_id for doc_id, shingles in reversed(sets.items())}
     different = {doc_id: shingles for shingles, doc_id in first.items()}
 
-    pairs, members = jaccard.similar_pairs(frame(spark, DOCUMENTS, enumerate(texts)), Similarity(2, 60))
+    docs = frame(spark, DOCUMENTS, enumerate(texts))
+    pairs, members = jaccard.similar_pairs(docs, Similarity(2, 60))
     assert_same_rows(rows(pairs), list(links_between(different, 60)))
     assert_same_rows(rows(members), [(key, len(each), first[each]) for key, each in sets.items()])
 

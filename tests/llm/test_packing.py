@@ -51,14 +51,15 @@ def test_a_dominant_source_and_cluster_are_kept_apart_in_well_filled_bins(spark)
         lengths[piece.doc_id] += piece.n_tokens
     assert lengths == {doc_id: length for doc_id, length, _, _ in items}
     for held in bins.values():
-        assert len({each.source for each in held}) == len({each.cluster for each in held}) == len(held)
+        assert len({each.source for each in held}) == len(held)
+        assert len({each.cluster for each in held}) == len(held)
     assert sum(lengths.values()) / (100 * len(bins)) > 0.9
 
 
 def whole_text_encoder():
     lines = Path(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_VOCABULARY).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("whole", pat_str=tokens.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=tokens.PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_sequences_hold_every_documents_tokens_once(spark, data_dir, tokenizer):
@@ -86,7 +87,8 @@ def test_sequences_hold_every_documents_tokens_once(spark, data_dir, tokenizer):
 
 def test_one_source_can_share_bins_if_allowed(spark, tokenizer):
     docs = frame(spark, WITH_SOURCE, [(n, f"text {n}", "only") for n in range(5)])
-    assert set(rows(packing.pack_documents(docs, tokenizer, separate_sources=False), "bin_id")) == {(0,)}
+    pieces = packing.pack_documents(docs, tokenizer, separate_sources=False)
+    assert set(rows(pieces, "bin_id")) == {(0,)}
 
 
 def test_an_empty_table_stays_empty(spark, tokenizer):

@@ -10,6 +10,7 @@ from farebox.llm import parcels
 from farebox.llm.texts import Words, mix
 from tests.support import rows
 
+FRAGMENTS = st.sampled_from([b"a", b"\0", b"b" * 7, b"c" * 23, b" ", b"\v"])
 quickly = settings(deadline=None, database=None)
 
 
@@ -23,7 +24,7 @@ def test_any_integers_survive_packing(entries):
 
 
 @quickly
-@given(st.lists(st.lists(st.sampled_from([b"a", b"\0", b"b" * 7, b"c" * 23, b" ", b"\v"])).map(b"".join)))
+@given(st.lists(st.lists(FRAGMENTS).map(b"".join)))
 def test_words_hash_alike_exactly_if_they_are_equal(texts):
     words, expected = Words(texts), [word for text in texts for word in text.split()]
     assert words.counts.tolist() == [len(text.split()) for text in texts]

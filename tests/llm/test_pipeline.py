@@ -15,7 +15,8 @@ pytestmark = pytest.mark.usefixtures("tokenizer")
 
 def write_tables(spark, folder, docs):
     docs.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, "item_id bigint, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = frame(spark, "item_id bigint, text string", [(1, ITEM)])
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -25,7 +26,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     leaks, private = {70: f"{prose(70, 100)} {ITEM}"}, {80: f"{prose(80, 150)} ann@example.org"}
     texts = CLEAN | poor | copies | leaks | private
     given = [(n, text, "xx", str(n % 5), len(text or "")) for n, text in texts.items()]
-    odd = [given[0], (None, prose(91, 50), "xx", "0", 0), (90, prose(90, 100_000), None, None, None)]
+    long = 90, prose(90, 100_000), None, None, None
+    odd = [given[0], (None, prose(91, 50), "xx", "0", 0), long]
     docs = with_clashes(frame(spark, COLUMNS, given + odd), "kept spans component_id finding")
     folder, output = write_tables(spark, tmp_path, docs), str(tmp_path / "stages")
     packed = corpus_pipeline.run(spark, folder, output)
@@ -39,9 +41,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     assert found[80].text == f"{prose(80, 150)} [EMAIL]" and found[80].n_chars == len(found[80].text)
     assert {doc_id for (doc_id,) in rows(packed.where("bin_id IS NOT NULL"), "doc_id")} == left
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    never_run = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", never_run)
     assert corpus_pipeline.run(spark, folder, output).count() == packed.count()
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, frame(spark, COLUMNS, []))).isEmpty()
+    folder = write_tables(spark, tmp_path, frame(spark, COLUMNS, []))
+    assert corpus_pipeline.run(spark, folder).isEmpty()

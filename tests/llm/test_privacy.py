@@ -110,7 +110,8 @@ def test_entities_are_masked_and_revealing_terms_generalised_or_removed(spark):
 
 
 def test_a_term_that_gives_away_a_name_can_be_masked_where_the_name_is_absent(spark):
-    texts = ["Dr. Vane takes xylo", "xylo for dr. vane", "only xylo", "Dr. Vanes", *["takes for"] * 60]
+    texts = ["Dr. Vane takes xylo", "xylo for dr. vane", "only xylo", "Dr. Vanes"]
+    texts += ["takes for"] * 60
     policy = Policy(names=("Dr. Vane",), everywhere=True)
     cleaned = by_id(privacy.sanitise(frame(spark, DOCUMENTS, enumerate(texts)), policy))
     expected = ["[NAME] takes ", " for [NAME]", "only ", "Dr. Vanes", "takes for"]

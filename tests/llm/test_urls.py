@@ -35,7 +35,7 @@ def test_the_longest_fitting_rule_wins(spark):
     ]
     numbered = [*enumerate(cases), (3, cases[3]), (None, cases[3])]
     pages = frame(spark, PAGES, [(page_id, case[0], None) for page_id, case in numbered])
-    odd_rules = [("ORG", "/fr/", "block"), (None, "/", "block"), ("planet", "/", None), URL_RULES[0]]
+    odd_rules = [("ORG", "/fr/", "block"), (None, "/", "block"), ("planet", "/", None)] * 2
     rules = with_clashes(frame(spark, RULES, [*URL_RULES, *odd_rules]), "url suffix")
     found = judge_urls(with_clashes(pages, "host rule verdict address"), rules).drop("blocked_as")
     assert_same_rows(rows(found), [(page_id, *case[1:]) for page_id, case in numbered])
@@ -44,7 +44,7 @@ def test_the_longest_fitting_rule_wins(spark):
 def test_blocks_follow_declared_links_but_not_through_allowed_pages(spark):
     cases = [
         ("http://a.io/1", canonical("//b.io/2?x=1&amp;utm_source=a"), "block"),
-        ("https://b.io/2?x=1#top", '<meta content="0; URL=http://c.net/" http-equiv=refresh>', "block"),
+        ("https://b.io/2?x=1#top", '<meta content="0; URL=//c.net/" http-equiv=refresh>', "block"),
         ("http://a.io/deep/3", canonical("../1"), "block"),
         ("http://m.a.io/1", None, "block"),
         ("http://spam.net/", canonical("http://good.org/fr/"), "block"),
@@ -62,11 +62,13 @@ def test_blocks_follow_declared_links_but_not_through_allowed_pages(spark):
 
 def test_a_redirect_log_with_cycles_and_a_hub_equals_a_graph_search(spark):
     dice = random.Random(0)
-    urls = [f"http://h{n}.{dice.choices(['io', 'net', 'org'], [16, 1, 3])[0]}/fr/" for n in range(300)]
+    domains = dice.choices(["io", "net", "org"], [16, 1, 3], k=300)
+    urls = [f"http://h{n}.{domain}/fr/" for n, domain in enumerate(domains)]
     links = [(dice.choice(urls), dice.choice(urls)) for _ in range(130)]
     links += [(url, urls[0]) for url in urls[:60]] + [(b, a) for a, b in links[:20]]
     blocked = {url for url in urls if ".net" in url}
-    while reached := {b for pair in links for a, b in (pair, pair[::-1]) if a in blocked and ".io" in b} - blocked:
+    steps = [(a, b) for pair in links for a, b in (pair, pair[::-1]) if ".io" in b]
+    while reached := {b for a, b in steps if a in blocked} - blocked:
         blocked |= reached
 
     pages = frame(spark, PAGES, [(n, url, None) for n, url in enumerate(urls[:250])])
