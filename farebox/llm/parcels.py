@@ -160,12 +160,17 @@ def each_shard(batches: Batches) -> Iterator[tuple[int, Iterator[Columns]]]:
 
 
 def with_shared_keys(
-    rows: DataFrame, produce: Callable[[Batches], Iterable[Columns]], names: str, shards: int
+    rows: DataFrame,
+    produce: Callable[[Batches], Iterable[Columns]],
+    names: str,
+    shards: int,
+    row_id: str = "doc_id",
 ) -> DataFrame:
     """As rows of the given bigint columns, the entries whose key, a hash, occurs more than once.
 
     A key that repeats within a block is known to be shared. Only one of its entries goes to the
     key's shard to say so, and the others are spread evenly, so no key can overload a shard.
+    Rows are read in the order of their `row_id`, so a retried task routes every entry as before.
     """
     alone, witness, spread = range(3)
 
@@ -195,4 +200,5 @@ def with_shared_keys(
             yield pa.record_batch(columns, names.split())
 
     schema = ", ".join(f"{name} bigint" for name in names.split())
-    return by_shard(dealt(rows, marked, shard_of, shards)).mapInArrow(shared, schema)
+    sent = dealt(rows.sortWithinPartitions(row_id), marked, shard_of, shards)
+    return by_shard(sent).mapInArrow(shared, schema)

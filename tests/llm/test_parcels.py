@@ -54,7 +54,7 @@ def test_a_key_with_a_third_of_all_entries_is_found_and_spread(spark, configure)
         for batch in batches:
             yield mix(batch["key"].to_numpy()), batch["id"].to_numpy()
 
-    shared = parcels.with_shared_keys(entries, produce, "key id", 16)
+    shared = parcels.with_shared_keys(entries, produce, "key id", 16, row_id="id")
     tasks = dict(rows(shared.selectExpr("id", "spark_partition_id()")))
     sizes = Counter(key for key, _ in rows(entries))
     assert set(tasks) == {number for key, number in rows(entries) if sizes[key] > 1}
