@@ -24,6 +24,11 @@ TERM_END = (
     "add_months(date_subscribed, "
     f"greatest(-{ENDLESS_MONTHS}, least(duration_months, {ENDLESS_MONTHS})))"
 )
+# A term's true length however long it is: the calendar repeats every 4,800 months of 146,097 days.
+TERM_DAYS = (
+    "duration_months DIV 4800 * 146097 "
+    "+ datediff(add_months(date_subscribed, duration_months % 4800), date_subscribed)"
+)
 
 
 def period(year: int, month: int) -> int:
@@ -90,15 +95,18 @@ class Periods(NamedTuple):
         first, last = rows.selectExpr(f"min({start})", f"max({end or start})").collect()[0]
         return cls(first or 0, last or 0)
 
-    def journey_filter(self, lasting_until: str = "start_month") -> str:
+    def journey_filter(self, edge: str = "start", in_feed: bool = False) -> str:
         """Keeps at least the journeys that start in these periods, and prunes month partitions.
 
-        With `end_month`, it also keeps those that started earlier and last into them.
+        With the `edge` "end", it also keeps those that started earlier and last into them. A raw
+        feed has no month columns, so `in_feed` adds bounds on the times, which reach its scan.
         """
-        limits = ((f"{lasting_until} >=", self.first), ("start_month <=", self.last))
+        limits = ((edge, ">=", self.first), ("start", "<", self.last + 1))
+        units = {"time": "TIMESTAMP_NTZ", "month": "DATE"} if in_feed else {"month": "DATE"}
         tests = [
-            f"{comparison} {date_literal(date(limit // 12, limit % 12 + 1, 1))}"
-            for comparison, limit in limits
+            f"{side}_{unit} {comparison} {kind} '{date(limit // 12, limit % 12 + 1, 1)}'"
+            for unit, kind in units.items()
+            for side, comparison, limit in limits
             if MINYEAR <= limit // 12 <= MAXYEAR
         ]
         return " AND ".join(tests) or "true"

@@ -1,4 +1,8 @@
-"""Money is stored as doubles but computed in decimals, so that sums do not depend on row order."""
+"""Money is stored as doubles but computed in decimals, so that sums do not depend on row order.
+
+An amount that fits no decimal is *outsized*. It is carried beside the decimal as a double, so it
+is never lost and never spoils the cents of a sum that it is not part of.
+"""
 
 from __future__ import annotations
 
@@ -6,24 +10,46 @@ MONEY = "decimal(28,2)"
 
 
 def exact(amount: str) -> str:
-    """A double as the decimal it is written as; null if it is not a plausible sum of money."""
+    """A double as the decimal it is written as; null if it is outsized."""
     return f"try_cast({amount} AS decimal(30,12))"
 
 
+def outsized(amount: str) -> str:
+    """A double of 10^18 or more either way, or NaN; null for any other."""
+    return f"IF(abs({amount}) >= 1e18, {amount}, NULL)"
+
+
+def as_double(regular: str, beyond: str) -> str:
+    """A decimal together with the outsized amount beside it, if there is one."""
+    return f"(CAST({regular} AS double) + coalesce({beyond}, 0))"
+
+
 def cents(amount: str) -> str:
     """A decimal rounded half up to cents."""
     return f"CAST(round({amount}, 2) AS {MONEY})"
 
 
+def to_the_cent(amount: str) -> str:
+    """A double rounded half up to cents as it is written. One too large to have cents stays."""
+    return f"coalesce(CAST(try_cast({amount} AS {MONEY}) AS double), {amount})"
+
+
 def discounted(gross: str, percent: str) -> str:
     """`gross` less a percentage, in cents: half of 30.05 is 15.03. Null takes nothing off."""
     return cents(f"CAST({gross} AS {MONEY}) * (100BD - coalesce({percent}, 0)) * 0.01")
 
 
-def exact_sum(amount: str) -> str:
-    """The sum of a column of doubles as a double; 0 if there is nothing to add.
+def split_sum(amount: str, copies: str | None = None) -> tuple[str, str]:
+    """The decimal and the outsized sum of a column of doubles, each row counted `copies` times."""
+    regular, beyond = exact(amount), outsized(amount)
+    if copies:
+        # Spark would cut the plain product to six places. Those of the two parts fit in full.
+        units = f"CAST({copies} * floor({regular}) AS decimal(37,12))"
+        regular = f"{units} + {copies} * CAST({regular} - floor({regular}) AS decimal(13,12))"
+        beyond = f"{copies} * {beyond}"
+    return f"coalesce(sum({regular}), 0)", f"sum({beyond})"
+
 
-    Values too large for a decimal are added as they are, so that none goes missing.
-    """
-    regular = f"CAST(coalesce(sum({exact(amount)}), 0) AS double)"
-    return f"{regular} + coalesce(sum(IF(abs({amount}) >= 1e18, {amount}, NULL)), 0)"
+def exact_sum(amount: str, copies: str | None = None) -> str:
+    """The `split_sum` as one double; 0 if there is nothing to add."""
+    return as_double(*split_sum(amount, copies))

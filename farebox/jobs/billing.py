@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.guards import accepted
 from farebox.functions.money import exact_sum
 from farebox.jobs.requests import apply_in_stages, apply_requests, outcome_table
 from farebox.operators import billing, journeys, offers, revenue, subscriptions
+from farebox.operators.batches import WriteOperator, of_kind
 from farebox.operators.pricing import STANDARD_TARIFF, Tariff
 from farebox.plans.scratch import workspace
 from farebox.sources.store import Store
@@ -26,19 +28,33 @@ BEFORE_BILLING = {
 
 
 def bill_month(
-    store: Store, year: int, month: int, today: date, tariff: Tariff = STANDARD_TARIFF
+    store: Store,
+    year: int,
+    month: int,
+    today: date,
+    tariff: Tariff = STANDARD_TARIFF,
+    refuse_faulty: bool = True,
 ) -> DataFrame:
     """Bill everybody who has no bill yet for a finished month, so a stopped run can be resumed.
 
     Returns the bills that runs have issued for the month, with their rides, passes and discount.
+    Those that the latest run refused are kept with their reasons in `refused_bills`.
     """
     with workspace(store.spark):
-        change = billing.monthly_billing_run(store.tables(), year, month, today, tariff)
-        store.commit({**change.inserted, STATEMENTS: change.outcomes})
+        run = billing.monthly_billing_run(store.tables(), year, month, today, tariff, refuse_faulty)
+        store.commit(
+            {**run.inserted, STATEMENTS: accepted(run.outcomes).drop("outcome", "reason")},
+            replaced={refused_bills(year, month): run.outcomes.where("outcome <> 'ok'")},
+        )
     statements = store.read(STATEMENTS).where(f"bill_year = {year} AND bill_month = {month}")
     return statements.drop("bill_year", "bill_month")
 
 
+def refused_bills(year: int, month: int) -> str:
+    """Where the store keeps the bills that a month's run refused."""
+    return f"quarantine/bills/{year}-{month:02d}"
+
+
 def close_month(
     store: Store,
     requests: DataFrame,
@@ -52,15 +68,21 @@ def close_month(
     The close commits as it goes and each stage skips what is already done, so after a stop it is
     simply run again. The reports are stored as `close/<month>/monthly_revenue` and
     `.../unpaid_bills`. Returns, per stage and outcome, the number of `items` and their `amount`.
+    It counts only the given requests, not those of earlier closes.
     """
     billing.require_finished(year, month, today)
     apply_in_stages(store, [BEFORE_BILLING.values()], requests)
+    billed = bill_month(store, year, month, today, tariff)
+    apply_requests(store, billing.settle_bills, requests, today=today, tariff=tariff)
+
+    def own_outcomes(operator: WriteOperator) -> DataFrame:
+        own = of_kind(requests, *operator.kinds).select("seq")
+        return store.read(outcome_table(operator)).join(own, "seq", "left_semi")
+
     stages = {
-        **{stage: store.read(outcome_table(each)) for stage, each in BEFORE_BILLING.items()},
-        "bill travelers": bill_month(store, year, month, today, tariff),
-        "settle payments": apply_requests(
-            store, billing.settle_bills, requests, today=today, tariff=tariff
-        ),
+        **{stage: own_outcomes(operator) for stage, operator in BEFORE_BILLING.items()},
+        "bill travelers": billed,
+        "settle payments": own_outcomes(billing.settle_bills),
     }
     revenue_report = f"close/{year}-{month:02d}/monthly_revenue"
     unpaid_report = f"close/{year}-{month:02d}/unpaid_bills"

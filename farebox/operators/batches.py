@@ -50,8 +50,9 @@ def with_traveler(tables: Tables, requests: DataFrame) -> DataFrame:
     """Add the `traveler_id` that goes with `email`, unless the requests already carry one."""
     if "traveler_id" in requests.columns:
         return requests
-    by_email = tables.traveler.groupBy("email").agg(F.expr("min(id) AS traveler_id"))
-    return lookup(requests, by_email, "email")
+    # Exports may repeat an email. Only the travelers that are named take the second shuffle.
+    named = tables.traveler.join(requests.select("email").distinct(), "email", "left_semi")
+    return lookup(requests, named.groupBy("email").agg(F.expr("min(id) AS traveler_id")), "email")
 
 
 def insertion(kind: str, decided: DataFrame, *details: str) -> Change:

@@ -17,6 +17,7 @@ from farebox.functions.dates import (
     period,
 )
 from farebox.functions.guards import Guard, accepted, decide, error, ok, outcomes, rejected
+from farebox.functions.money import exact_sum
 from farebox.operators.batches import UNKNOWN_TRAVELER, handles, with_traveler
 from farebox.operators.pricing import ACCOUNT, STANDARD_TARIFF, Tariff, price_accounts
 from farebox.plans.joins import lookup
@@ -30,6 +31,11 @@ MONTHS_PER_PASS = 120
 
 NO_MONTH = ok("bill_year IS NULL OR bill_month IS NULL", "no month given")
 BAD_MONTH = error("bill_month NOT BETWEEN 1 AND 12", "month is not from 1 to 12")
+# What the bills table's own checks forbid.
+FAULTY_BILL = [
+    error("discount NOT BETWEEN 0 AND 100", "discount is not from 0 to 100"),
+    error("amount < 0", "amount is negative"),
+]
 
 
 class UnbillableMonth(ValueError):
@@ -84,25 +90,35 @@ def billable(requests: DataFrame, today: date) -> DataFrame:
     return dated.where(f"period < {period(today.year, today.month)}")
 
 
-def without_stored_bill(tables: Tables, accounts: DataFrame, periods: Periods) -> DataFrame:
-    """The accounts, which must lie within `periods`, that have not been billed."""
+def without_bill(bills: DataFrame, accounts: DataFrame, periods: Periods) -> DataFrame:
+    """The accounts, which must lie within `periods`, that have none of the bills."""
     years = f"bill_year BETWEEN {periods.first // 12} AND {periods.last // 12}"
-    billed = tables.billing.where(years).selectExpr("traveler_id", f"{BILL_PERIOD} AS period")
+    billed = bills.where(years).selectExpr("traveler_id", f"{BILL_PERIOD} AS period")
     in_range = billed.where(f"period BETWEEN {periods.first} AND {periods.last}")
     return accounts.join(in_range, ACCOUNT, "left_anti")
 
 
 def _charges(
-    tables: Tables, accounts: DataFrame, periods: Periods, tariff: Tariff, selective: bool = False
+    tables: Tables,
+    accounts: DataFrame,
+    periods: Periods,
+    tariff: Tariff,
+    own_bills: DataFrame | None = None,
 ) -> DataFrame:
-    """The accounts that have no bill yet and come to something, priced."""
+    """The accounts that have no bill yet and come to something, priced.
+
+    For a small share of all accounts, pass the stored bills that they have as `own_bills`.
+    """
+    selective = own_bills is not None
     priced = price_accounts(tables, accounts, periods, tariff, selective).where("amount <> 0")
-    return without_stored_bill(tables, priced, periods)
+    return without_bill(own_bills if selective else tables.billing, priced, periods)
 
 
-def number_bills(tables: Tables, charges: DataFrame, *order_by: str) -> DataFrame:
-    """Give charges their bill `id`, `bill_year` and `bill_month`."""
-    return assign_ids(charges, order_by, tables.next_id("billing")).withColumns(
+def number_bills(
+    tables: Tables, charges: DataFrame, *order_by: str, where: str = "true"
+) -> DataFrame:
+    """Give charges their `bill_year` and `bill_month`, and those that satisfy `where` an `id`."""
+    return assign_ids(charges, order_by, tables.next_id("billing"), where=where).withColumns(
         {"bill_year": F.expr(YEAR_OF_PERIOD), "bill_month": F.expr(MONTH_OF_PERIOD)}
     )
 
@@ -113,32 +129,34 @@ def as_bills(issued: DataFrame, is_paid: str = "false") -> DataFrame:
 
 
 def monthly_billing_run(
-    tables: Tables, year: int, month: int, today: date, tariff: Tariff = STANDARD_TARIFF
+    tables: Tables,
+    year: int,
+    month: int,
+    today: date,
+    tariff: Tariff = STANDARD_TARIFF,
+    refuse_faulty: bool = True,
 ) -> Change:
     """Bill everybody for a finished month, in traveler order, skipping those already billed.
 
-    The change's outcomes are the new bills with what they are made of.
+    The change's outcomes are the bills with what they are made of. With `refuse_faulty`, one with
+    a negative amount or an impossible discount is an `error`, takes no id and is not stored.
     """
     require_finished(year, month, today)
     only = period(year, month)
     accounts = tables.traveler.selectExpr("id AS traveler_id", f"{only}L AS period")
     charges = _charges(tables, accounts, Periods(only, only), tariff)
-    issued = number_bills(tables, charges, "traveler_id")
-    statement = issued.selectExpr(
-        *BILL_KEY,
-        "id AS bill_id",
-        "rides",
-        "CAST(passes AS double) AS passes",
-        "discount",
-        "CAST(amount AS double) AS amount",
+    decided = decide(charges, [ok(f"NOT {refuse_faulty}", "applied"), *FAULTY_BILL])
+    bills = number_bills(tables, decided, "traveler_id", where="outcome = 'ok'")
+    statement = bills.selectExpr(
+        *BILL_KEY, "id AS bill_id", "rides", "passes", "discount", "amount", "outcome", "reason"
     )
-    return Change(statement, inserted={"billing": as_bills(issued)})
+    return Change(statement, inserted={"billing": as_bills(accepted(bills))})
 
 
 def _report_on_runs(decided: DataFrame, issued: DataFrame) -> DataFrame:
     """The outcomes of billing runs, with the number and total of the bills that each issued."""
     totals = issued.groupBy("seq").agg(
-        F.expr("count(*) AS new_bills"), F.expr("CAST(sum(amount) AS double) AS total")
+        F.expr("count(*) AS new_bills"), F.expr(f"{exact_sum('amount')} AS total")
     )
     return outcomes(decided.join(totals, "seq", "left"), "new_bills", "total").fillna(0)
 
@@ -173,20 +191,25 @@ def billing_backfill(
     return Change(report, inserted={"billing": as_bills(issued)})
 
 
-def with_bill(tables: Tables, requests: DataFrame, issued: DataFrame | None = None) -> DataFrame:
+def bills_asked_for(tables: Tables, requests: DataFrame) -> DataFrame:
+    """The stored bills that requests name, read once for all the steps that need them."""
+    keys = requests.select(*BILL_KEY).distinct()
+    return materialize(tables.billing.join(keys, BILL_KEY, "left_semi"))
+
+
+def with_bill(stored: DataFrame, requests: DataFrame, issued: DataFrame | None = None) -> DataFrame:
     """Add the `bill_id` and `amount` that each request's month has once the request is through.
 
     `billed` says that the bill was there before it. `issued` holds the batch's own new bills,
     each with the seq of the request that issued it.
     """
-    bills = tables.billing.groupBy(*BILL_KEY).agg(
-        F.expr("min(id) AS _id"), F.expr("min_by(amount, id) AS _amount")
+    bills = stored.groupBy(*BILL_KEY).agg(
+        F.expr("min(id) AS _id"),
+        F.expr("min_by(amount, id) AS _amount"),
+        F.expr("bigint(NULL) AS _issuer"),
     )
-    # If the batch is small enough to broadcast, Spark moves this filter below the aggregate.
-    asked_for = requests.select(*BILL_KEY).distinct()
-    bills = bills.join(asked_for, BILL_KEY, "left_semi").selectExpr("*", "bigint(NULL) AS _issuer")
     if issued is not None:
-        new = "id AS _id", "CAST(amount AS double) AS _amount", "seq AS _issuer"
+        new = "id AS _id", "amount AS _amount", "seq AS _issuer"
         bills = bills.unionByName(issued.selectExpr(*BILL_KEY, *new))
     return lookup(requests, bills, BILL_KEY).selectExpr(
         *requests.columns,
@@ -200,7 +223,9 @@ def _with_payer(tables: Tables, requests: DataFrame) -> DataFrame:
     return materialize(with_traveler(tables, requests).drop("email"))
 
 
-def _issue_missing(tables: Tables, requests: DataFrame, today: date, tariff: Tariff) -> DataFrame:
+def _issue_missing(
+    tables: Tables, stored: DataFrame, requests: DataFrame, today: date, tariff: Tariff
+) -> DataFrame:
     """The missing bills that requests call for, each under the seq of the first to do so."""
     accounts = (
         billable(requests.where("traveler_id IS NOT NULL"), today)
@@ -208,7 +233,7 @@ def _issue_missing(tables: Tables, requests: DataFrame, today: date, tariff: Tar
         .agg(F.expr("min(seq) AS seq"))
     )
     periods = Periods.spanned_by(billable(requests, today))
-    return number_bills(tables, _charges(tables, accounts, periods, tariff, selective=True), "seq")
+    return number_bills(tables, _charges(tables, accounts, periods, tariff, stored), "seq")
 
 
 @handles("add_bill")
@@ -217,17 +242,18 @@ def issue_bills(
 ) -> Change:
     """Issue single travelers' bills for finished months that are not billed yet."""
     requests = _with_payer(tables, requests)
-    issued = _issue_missing(tables, requests, today, tariff)
-    decided = decide(with_bill(tables, requests, issued), issue_guards(today))
-    own = issued.selectExpr("seq", "id AS bill_id", "CAST(amount AS double) AS amount", "discount")
+    stored = bills_asked_for(tables, requests)
+    issued = _issue_missing(tables, stored, requests, today, tariff)
+    decided = decide(with_bill(stored, requests, issued), issue_guards(today))
+    own = issued.selectExpr("seq", "id AS bill_id", "amount", "discount")
     report = outcomes(decided).join(own, "seq", "left")
     return Change(report, inserted={"billing": as_bills(issued)})
 
 
-def newly_paid(tables: Tables, payments: DataFrame) -> DataFrame:
-    """The stored bills that `payments` name by `bill_id` and that were not yet paid, as paid."""
+def newly_paid(bills: DataFrame, payments: DataFrame) -> DataFrame:
+    """The bills that `payments` name by `bill_id` and that were not yet paid, as paid."""
     paid = payments.selectExpr("bill_id AS id").distinct()
-    open_bills = tables.billing.where("is_paid IS NOT TRUE")
+    open_bills = bills.where("is_paid IS NOT TRUE")
     return as_rows_of("billing", open_bills.join(paid, "id", "left_semi"), is_paid="true")
 
 
@@ -237,14 +263,15 @@ def settle_bills(
 ) -> Change:
     """Mark bills as paid, first issuing those that are missing. Paying twice is harmless."""
     requests = _with_payer(tables, requests)
-    issued = _issue_missing(tables, requests, today, tariff)
-    decided = decide(with_bill(tables, requests, issued), payment_guards(today))
+    stored = bills_asked_for(tables, requests)
+    issued = _issue_missing(tables, stored, requests, today, tariff)
+    decided = decide(with_bill(stored, requests, issued), payment_guards(today))
     paid = (f"IF(outcome = 'ok', {column}, NULL) AS {column}" for column in ("bill_id", "amount"))
     report = materialize(outcomes(decided, *paid))
     return Change(
         report,
         inserted={"billing": as_bills(issued, is_paid="true")},
-        updated={"billing": newly_paid(tables, report)},
+        updated={"billing": newly_paid(stored, report)},
     )
 
 
@@ -256,10 +283,12 @@ def record_payments(tables: Tables, requests: DataFrame) -> Change:
         rejected("NOT billed", "no such bill"),
         rejected("amount = 0", "bill is for nothing"),
     ]
-    decided = decide(with_bill(tables, _with_payer(tables, requests)), guards)
+    requests = _with_payer(tables, requests)
+    stored = bills_asked_for(tables, requests)
+    decided = decide(with_bill(stored, requests), guards)
     paid = "IF(outcome = 'ok', bill_id, NULL) AS bill_id"
     report = materialize(outcomes(decided, paid, "received_at"))
-    return Change(report, updated={"billing": newly_paid(tables, report)})
+    return Change(report, updated={"billing": newly_paid(stored, report)})
 
 
 def payment_summary(tables: Tables, payments: DataFrame) -> DataFrame:

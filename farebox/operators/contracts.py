@@ -17,7 +17,7 @@ from farebox.plans.joins import lookup
 from farebox.plans.merges import first_wins
 from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize
-from farebox.plans.turns import settle_in_order
+from farebox.plans.turns import Handover, settle_in_order
 from farebox.plans.windows import as_of, latest
 from farebox.schema import BEFORE_ALL
 from farebox.tables import Change, Tables, as_rows_of
@@ -176,9 +176,18 @@ def _after_steps(requests: DataFrame, steps: DataFrame) -> DataFrame:
     return placed.withColumns({name: F.expr(sql) for name, sql in standing.items()}).drop("step")
 
 
-def _still_possible(waiting: DataFrame, steps: DataFrame) -> DataFrame:
-    outdated = "on_date <= coalesce(open_since, last_end)"
-    return _after_steps(waiting, steps).where(f"({outdated}) IS NOT TRUE")
+# What `Career` rules on a traveler's first request.
+FIRST_STEP = f"""CASE WHEN is_hire AND ({EMPLOYED}) IS NOT TRUE THEN seq
+                      WHEN NOT is_hire AND open_since < on_date THEN opened_by END"""
+
+
+class _LastStep(Handover):
+    def carried(self, successes: DataFrame, turn: int) -> DataFrame:
+        last = successes.groupBy("traveler_id").agg(F.expr("max_by(struct(*), seq) AS step"))
+        return last.select("step.*")
+
+    def caught_up(self, due: DataFrame, carried: DataFrame) -> DataFrame:
+        return _after_steps(due, carried)
 
 
 @handles("add_contract", "end_contract")
@@ -194,7 +203,7 @@ def staff_lifecycle(tables: Tables, requests: DataFrame) -> Change:
     dated = requests.where(
         f"traveler_id IS NOT NULL AND on_date IS NOT NULL AND (NOT is_hire OR {WELL_FORMED_HIRE})"
     )
-    steps = settle_in_order(dated, ["traveler_id"], Career, _still_possible)
+    steps = settle_in_order(dated, ["traveler_id"], Career, _LastStep, unopposed=FIRST_STEP)
     granted, supply = _grant_logins(tables, requests, steps.where("is_hire"))
     steps = lookup(steps, supply, logins.FAMILY).where(
         f"ruling <= coalesce(free_until, {BEFORE_ALL})"

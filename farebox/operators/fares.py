@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from farebox.functions.money import exact
+from farebox.functions.money import as_double, exact, outsized
 from farebox.plans.joins import lookup
-from farebox.plans.windows import SlicedWindow, total
 from farebox.tables import Tables
 
 
@@ -19,27 +18,46 @@ def _by_direction(outwards: str, inwards: str) -> str:
 LOW_ZONE = _by_direction("_start.zone_id", "_end.zone_id")
 HIGH_ZONE = _by_direction("_end.zone_id", "_start.zone_id")
 ZONE_SUM = _by_direction("_end.through - _start.below", "_start.through - _end.below")
-FARE = f"IF(_start.stretch = _end.stretch, {ZONE_SUM}, NULL)"
-QUOTED_FARE = f"IF(_start IS NULL OR _end IS NULL, 0, CAST({FARE} AS double))"
+OUTSIZED_SUM = _by_direction(
+    "get(_end.outsized_from, _start.outsized_below)",
+    "get(_start.outsized_from, _end.outsized_below)",
+)
+FARE = f"IF(_start.stretch = _end.stretch, {as_double(ZONE_SUM, OUTSIZED_SUM)}, NULL)"
+QUOTED_FARE = f"IF(_start IS NULL OR _end IS NULL, 0, {FARE})"
+TARIFF_TYPE = """struct<
+    zone_id: bigint, stretch: bigint, below: decimal(35,12), through: decimal(34,12),
+    outsized_below: int, outsized_from: array<double>>"""
 
 
 def station_tariffs(tables: Tables) -> DataFrame:
     """Each station with its zone's place in a running total of zone prices.
 
     Any fare is then a difference of two totals, with no table of zone pairs and no range join.
-    Two zones have the same `stretch` exactly if no id is missing between them.
+    Two zones have the same `stretch` exactly if no id is missing between them. Outsized prices
+    cannot be subtracted again, so a zone lists their sums from each of them up to itself. The
+    zones are the rings of one network, so one task adds them up.
     """
-    zones = tables.zone.selectExpr("true AS network", "id AS zone_id", f"{exact('price')} AS price")
-    summed = SlicedWindow(zones, ["network"], ["zone_id"]).running(
-        zones, place=total("1"), through=total("price")
+    so_far = "OVER (PARTITION BY network ORDER BY id)"
+    regular, beyond = f"coalesce({exact('price')}, 0)", outsized("price")
+    summed = tables.zone.selectExpr("true AS network", "*").selectExpr(
+        "id AS zone_id",
+        f"{regular} AS price",
+        f"{beyond} IS NOT NULL AS is_outsized",
+        f"count(*) {so_far} AS place",
+        f"CAST(sum({regular}) {so_far} AS decimal(34,12)) AS through",
+        f"collect_list({beyond}) {so_far} AS outsized",
     )
     return tables.station.join(summed, "zone_id", "left").selectExpr(
         "id",
         """struct(
             zone_id,
             zone_id - place AS stretch,
-            CAST(through AS decimal(34,12)) - price AS below,
-            CAST(through AS decimal(34,12)) AS through
+            through - price AS below,
+            through,
+            size(outsized) - int(is_outsized) AS outsized_below,
+            transform(outsized, (_, first) -> aggregate(
+                slice(outsized, first + 1, size(outsized)), 0D, (total, next) -> total + next
+            )) AS outsized_from
         ) AS tariff""",
     )
 
@@ -51,7 +69,7 @@ def _with_tariffs(tables: Tables, trips: DataFrame) -> DataFrame:
 
 
 def with_fares(tables: Tables, trips: DataFrame) -> DataFrame:
-    """Add `low_zone`, `high_zone` and a decimal `fare` to rows with a start and end station.
+    """Add `low_zone`, `high_zone` and the `fare` to rows with a start and end station.
 
     All three are null if either station is unknown; the fare also if a zone on the way is.
     """

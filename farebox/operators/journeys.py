@@ -16,10 +16,10 @@ from farebox.operators.batches import UNKNOWN_TRAVELER, handles, insertion, with
 from farebox.plans.joins import lookup, mark_known
 from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize
-from farebox.plans.turns import settle_in_order
+from farebox.plans.turns import Handover, settle_in_order
 from farebox.plans.windows import SlicedWindow, as_of, highest, latest, total
 from farebox.schema import START_MONTH
-from farebox.tables import Change, Tables
+from farebox.tables import Change, Tables, union_all
 
 RIDE = ["traveler_id", "start_time", "end_time", "start_station", "end_station"]
 STATIONS_KNOWN = "(start_station_known AND end_station_known)"
@@ -29,7 +29,7 @@ SHORT_RIDE = "INTERVAL 4 HOURS"
 ADMISSION_GUARDS = [
     UNKNOWN_TRAVELER,
     rejected(TOO_LONG, "longer than 24 hours"),
-    rejected("timed AND ruling IS NULL", "overlaps another journey"),
+    rejected("timed AND cleared IS NULL", "overlaps another journey"),
     error("NOT timed", "a time is missing"),
     error("end_time <= start_time", "end is not after the start"),
     error(f"NOT {STATIONS_KNOWN}", "unknown station"),
@@ -73,7 +73,8 @@ def _stored_near(tables: Tables, requests: DataFrame) -> DataFrame:
     days = f"explode(array_append(sequence({first}, {last}), {any_day})) AS day"
     wanted = requests.selectExpr("traveler_id", days).distinct()
     months = Periods.spanned_by(requests, period_of("start_time"), period_of("end_time"))
-    stored = tables.journey.where(months.journey_filter("end_month")).selectExpr(
+    within = months.journey_filter("end", in_feed=tables.repeated_journeys)
+    stored = tables.journey.where(within).selectExpr(
         "traveler_id",
         "start_time",
         "end_time",
@@ -95,19 +96,32 @@ def _unblocked(requests: DataFrame, journeys: DataFrame) -> DataFrame:
     return reached.where("(reach >= start_time) IS NOT TRUE").drop("at", "reach")
 
 
-def _thin_out(waiting: DataFrame, cleared: DataFrame) -> DataFrame:
-    return _unblocked(waiting, cleared.where("storable"))
+def _in_islands(requests: DataFrame, like: DataFrame) -> DataFrame:
+    """Start a new `island` wherever a traveler's requests leave time free.
 
-
-def _split_at_gaps(requests: DataFrame) -> DataFrame:
-    """Start a new `part` wherever a traveler's requests leave time free.
-
-    This lets a shared pass with very many requests be settled by many tasks at once.
+    Only requests of one island compete. Most are `alone` on theirs and need no turn.
     """
-    window = SlicedWindow(requests, ["traveler_id"], ["start_time", "seq"])
+    window = SlicedWindow(like, ["traveler_id"], ["start_time", "seq"])
     reached = window.preceding(requests, reach=highest("greatest(start_time, end_time)"))
-    parts = window.running(reached, part=latest("IF(reach >= start_time, NULL, seq)"))
-    return parts.select(*requests.columns, "part")
+    placed = window.running(reached, island=latest("IF(reach >= start_time, NULL, seq)"))
+    marked = window.mark_run_ends(placed, "island", "is_last")
+    return marked.selectExpr(*requests.columns, "island", "island = seq AND is_last AS alone")
+
+
+class _StillUnderWay(Handover):
+    """Carries the admitted journeys that a waiting request of their island may still reach."""
+
+    def __init__(self, queue: DataFrame):
+        starts = queue.groupBy("island", "turn").agg(F.expr("min(start_time) AS start"))
+        from_then_on = "min(start) OVER (PARTITION BY island ORDER BY turn DESC) AS horizon"
+        self._horizons = materialize(starts.selectExpr("island", "turn", from_then_on))
+
+    def carried(self, successes: DataFrame, turn: int) -> DataFrame:
+        placed = successes.join(self._horizons.where(f"turn = {turn}"), "island")
+        return placed.where("storable AND end_time >= horizon").select(*successes.columns)
+
+    def caught_up(self, due: DataFrame, carried: DataFrame) -> DataFrame:
+        return _unblocked(due, carried)
 
 
 @handles("add_journey")
@@ -134,9 +148,10 @@ def ingest_journeys(tables: Tables, requests: DataFrame) -> Change:
         "end_time",
         f"end_time > start_time AND {STATIONS_KNOWN} AS storable",
     )
-    contenders = materialize(_unblocked(timed, _stored_near(tables, timed)))
-    cleared = settle_in_order(contenders, ["traveler_id"], Diary, _thin_out, _split_at_gaps)
-    decided = decide(checked.join(cleared.select("seq", "ruling"), "seq", "left"), ADMISSION_GUARDS)
+    contenders = materialize(_in_islands(_unblocked(timed, _stored_near(tables, timed)), timed))
+    winners = settle_in_order(contenders.where("NOT alone"), ["island"], Diary, _StillUnderWay)
+    cleared = union_all([contenders.where("alone"), winners]).selectExpr("seq", "true AS cleared")
+    decided = decide(checked.join(cleared, "seq", "left"), ADMISSION_GUARDS)
     numbered = assign_ids(decided, ["seq"], tables.next_id("journey"), where="outcome = 'ok'")
     return insertion("add_journey", numbered, "traveler_id", "start_time", "id AS journey_id")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.text import character, is_character
 from farebox.plans.scratch import materialize
-from farebox.plans.turns import settle_in_order
+from farebox.plans.turns import Handover, settle_in_order
 from farebox.schema import AFTER_ALL
 
 STEM_LENGTH = 6
@@ -70,17 +70,18 @@ def hand_out_logins(applicants: DataFrame, free: DataFrame) -> DataFrame:
         .join(letters, FAMILY)
         .select("seq", "traveler_id", "stem", "free")
     )
-    granted = settle_in_order(materialize(hopefuls), ["stem"], LoginDesk, _without_granted)
+    granted = settle_in_order(hopefuls, ["stem"], LoginDesk, _LettersLeft, unopposed="free[0]")
     return granted.selectExpr("seq", "traveler_id", f"{_login('ruling')} AS login")
 
 
-def _without_granted(waiting: DataFrame, granted: DataFrame) -> DataFrame:
-    return (
-        waiting.withColumn("ruling", F.explode("free"))
-        .join(granted, ["stem", "ruling"], "left_anti")
-        .groupBy("seq", "traveler_id", "stem")
-        .agg(F.expr("sort_array(collect_list(ruling)) AS free"))
-    )
+class _LettersLeft(Handover):
+    def caught_up(self, due: DataFrame, carried: DataFrame) -> DataFrame:
+        return (
+            due.withColumn("ruling", F.explode("free"))
+            .join(carried, ["stem", "ruling"], "left_anti")
+            .groupBy("seq", "traveler_id", "stem")
+            .agg(F.expr("sort_array(collect_list(ruling)) AS free"))
+        )
 
 
 def logins_last_until(free: DataFrame, granted: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farebox.functions.guards import rejected
 from farebox.operators.batches import MISFIT, handles, insertion
 from farebox.operators.conform import fit_arguments
-from farebox.plans.joins import lookup, mark_known
+from farebox.plans.joins import lookup, mark_known, narrowed
 from farebox.plans.merges import first_wins, first_wins_both
 from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize
@@ -150,17 +150,19 @@ def station_capacity_by_prefix(tables: Tables, prefix: str = "A") -> DataFrame:
     )
 
 
-def stations_on_lines(tables: Tables) -> DataFrame:
-    """The known stations of every line in running order."""
+def stations_on_lines(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """The known stations in running order, of every line or of each `line_code` of `keys`."""
     names = tables.station.selectExpr("id AS station_id", "name AS station")
     return (
-        tables.station_line.join(names, "station_id")
+        narrowed(tables.station_line, keys, "line_code")
+        .join(names, "station_id")
         .select("line_code", "stop_position", "station")
         .orderBy("line_code", F.asc_nulls_last("stop_position"))
     )
 
 
-def zone_modes(tables: Tables) -> DataFrame:
-    """The modes that have a station in each zone."""
-    served = tables.station.join(_modes(tables), "type_code").select("zone_id", "type")
+def zone_modes(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """The modes that have a station in a zone, for every zone or each `zone_id` of `keys`."""
+    stations = narrowed(tables.station, keys, "zone_id")
+    served = stations.join(_modes(tables), "type_code").select("zone_id", "type")
     return served.distinct().orderBy("zone_id", "type")

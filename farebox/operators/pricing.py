@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import Periods, first_period_from, period_of
-from farebox.functions.money import cents, discounted, exact
+from farebox.functions.money import as_double, cents, discounted, split_sum
 from farebox.operators.services import service_discounts
 from farebox.operators.subscribers import registered_passes
 from farebox.plans.joins import lookup
@@ -46,8 +47,9 @@ STANDARD_TARIFF = Tariff()
 
 def monthly_rides(tables: Tables, periods: Periods) -> DataFrame:
     """`rides` per account: the journeys that start in the month, faulty or not."""
+    within = periods.journey_filter(in_feed=tables.repeated_journeys)
     journeys = tables.distinct_journeys(
-        "traveler_id", f"{period_of('start_month')} AS period", where=periods.journey_filter()
+        "traveler_id", f"{period_of('start_month')} AS period", where=within
     )
     return journeys.groupBy(*ACCOUNT).agg(F.expr("count(*) AS rides"))
 
@@ -80,14 +82,29 @@ def _discounts(tables: Tables, accounts: DataFrame, periods: Periods) -> DataFra
     )
 
 
+def pass_totals(passes: DataFrame, key: Sequence[str], copies: str | None = None) -> DataFrame:
+    """The decimal (`passes`) and the `outsized` sum of `price` per key."""
+    sums = passes.groupBy(*key).agg(*map(F.expr, split_sum("price", copies)))
+    return sums.toDF(*key, "passes", "outsized")
+
+
 def with_amounts(accounts: DataFrame, tariff: Tariff) -> DataFrame:
-    """Complete `rides` and `passes`, and derive `gross` and `amount` from them and `discount`."""
+    """From `rides`, `discount` and the `pass_totals`: `passes`, `gross`, `waived` and `amount`."""
+    outsized_due = "outsized * (nullif(100D - coalesce(discount, 0), 0) / 100)"
+    sums = {
+        "passes": as_double("passes", "outsized"),
+        "gross": as_double("gross", "outsized"),
+        "waived": as_double("gross - amount", "outsized * (nullif(discount, 0) / 100D)"),
+        "amount": as_double("amount", outsized_due),
+    }
     return (
         accounts.withColumns(
             {"rides": F.expr("coalesce(rides, 0)"), "passes": F.expr(cents("coalesce(passes, 0)"))}
         )
         .withColumn("gross", F.expr(cents(f"{tariff.ride_charge()} + passes")))
         .withColumn("amount", F.expr(discounted("gross", "discount")))
+        .withColumns({name: F.expr(sql) for name, sql in sums.items()})
+        .drop("outsized")
     )
 
 
@@ -100,7 +117,7 @@ def price_accounts(
 ) -> DataFrame:
     """Price accounts, which must lie within `periods`.
 
-    Adds `rides`, `passes`, `service_name`, `discount` (null for non-staff), `gross` and `amount`.
+    Adds `rides`, `service_name`, `discount` (null for non-staff) and the sums of `with_amounts`.
     Each input is reduced to one row per account before it is joined, so journeys never multiply
     subscriptions and a shared pass weighs no more than anyone else.
 
@@ -114,9 +131,8 @@ def price_accounts(
     if tariff.active_passes_only:
         terms = with_covered_periods(passes, "date_subscribed", "term_end")
         passes, pass_key = _in_force(terms, accounts, periods), ACCOUNT
-    pass_totals = passes.groupBy(*pass_key).agg(F.expr(f"sum({exact('price')}) AS passes"))
     return with_amounts(
-        accounts.join(pass_totals, pass_key, "left")
+        accounts.join(pass_totals(passes, pass_key), pass_key, "left")
         .join(rides, ACCOUNT, "left")
         .join(_discounts(tables, accounts, periods), ACCOUNT, "left"),
         tariff,

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.dates import Periods, period_of
 from farebox.functions.guards import accepted, decide, only_for, outcomes
-from farebox.functions.money import exact
 from farebox.operators import billing, pricing
 from farebox.operators.contracts import HIRE
 from farebox.operators.pricing import ACCOUNT, Tariff
@@ -62,7 +61,7 @@ def _passes_then(progress: Progress, attempts: DataFrame, events: DataFrame) ->
     probes = lookup(attempts.select(*ATTEMPT), ever_held, "traveler_id", "inner")
     held = as_of(probes, events, holding, held=total("step")).where("held > 0")
     priced = as_of(held, prices, ["offer_code"], price=latest("price"))
-    return priced.groupBy(*ATTEMPT).agg(F.expr(f"sum(held * {exact('price')}) AS passes"))
+    return pricing.pass_totals(priced, ATTEMPT, copies="held")
 
 
 def _dated_contracts(progress: Progress) -> DataFrame:
@@ -135,7 +134,7 @@ def replay_bills(progress: Progress, singles: DataFrame, today: date, tariff: Ta
     rides, passes = _ride_events(progress, periods), _pass_events(progress)
     attempts = union_all([direct, _attempts_by_runs(progress, runs, rides, passes)])
     attempts = materialize(
-        billing.without_stored_bill(progress.before, attempts.select("seq", *ACCOUNT), periods)
+        billing.without_bill(progress.before.billing, attempts.select("seq", *ACCOUNT), periods)
     )
     with_rides, pass_totals, discounts = together(
         attempts.sparkSession,
@@ -160,6 +159,7 @@ def replay_bills(progress: Progress, singles: DataFrame, today: date, tariff: Ta
 
     guards = only_for("add_bill", billing.issue_guards(today))
     guards += only_for("pay_bill", billing.payment_guards(today))
-    decided = materialize(decide(billing.with_bill(progress.before, singles, issued), guards))
-    paid = billing.newly_paid(progress.tables, accepted(decided).where("kind = 'pay_bill'"))
+    stored = billing.bills_asked_for(progress.before, singles)
+    decided = materialize(decide(billing.with_bill(stored, singles, issued), guards))
+    paid = billing.newly_paid(progress.tables.billing, accepted(decided).where("kind = 'pay_bill'"))
     progress.record("bills", Change(outcomes(decided), updated={"billing": paid}))

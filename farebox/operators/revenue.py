@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import BILL_PERIOD, FIRST_DAY_OF_PERIOD, Periods, period, period_of
-from farebox.functions.money import MONEY, exact_sum
+from farebox.functions.money import exact, exact_sum, to_the_cent
 from farebox.operators.fares import with_fares
 from farebox.operators.pricing import ACCOUNT, STANDARD_TARIFF, Tariff, price_accounts
 from farebox.operators.subscribers import covers, pass_calendar
@@ -76,17 +76,17 @@ def bill_reconciliation(tables: Tables, tariff: Tariff = STANDARD_TARIFF) -> Dat
         "id AS bill_id",
         "traveler_id",
         f"{BILL_PERIOD} AS period",
-        "amount AS stored",
-        f"try_cast(amount AS {MONEY}) AS billed",
+        f"{to_the_cent('amount')} AS billed",
     )
     repriced = price_accounts(tables, bills, Periods.spanned_by(bills), tariff)
+    exact_difference = f"CAST({exact('amount')} - {exact('billed')} AS double)"
     return repriced.where("NOT amount <=> billed").selectExpr(
         "bill_id",
         "traveler_id",
         "rides",
-        "coalesce(CAST(billed AS double), stored) AS billed",
-        "CAST(amount AS double) AS repriced",
-        "coalesce(CAST(amount - billed AS double), amount - stored) AS difference",
+        "billed",
+        "amount AS repriced",
+        f"coalesce({exact_difference}, amount - billed) AS difference",
     )
 
 
@@ -105,8 +105,8 @@ def staff_discount_cost(
         .groupBy(F.expr("service_name AS service"), F.expr(f"{FIRST_DAY_OF_PERIOD} AS month"))
         .agg(
             F.expr("count(*) AS staff"),
-            F.expr("CAST(sum(gross) AS double) AS gross"),
-            F.expr("CAST(sum(gross - amount) AS double) AS waived"),
+            F.expr(f"{exact_sum('gross')} AS gross"),
+            F.expr(f"{exact_sum('waived')} AS waived"),
         )
     )
 
@@ -127,8 +127,8 @@ def zone_fare_billing(tables: Tables, tariff: Tariff = STANDARD_TARIFF) -> DataF
     )
     rides = (
         with_fares(tables, journeys)
-        .groupBy(*ACCOUNT, "day", "low_zone", "high_zone")
-        .agg(F.expr("count(*) AS rides"), F.expr("sum(fare) AS fares"))
+        .groupBy(*ACCOUNT, "day", "low_zone", "high_zone", "fare")
+        .agg(F.expr("count(*) AS rides"))
     )
     periods = Periods.spanned_by(tables.journey, period_of("start_month"))
     passes = (
@@ -137,16 +137,16 @@ def zone_fare_billing(tables: Tables, tariff: Tariff = STANDARD_TARIFF) -> DataF
         .agg(F.expr("collect_list(struct(zone_from, zone_to, days)) AS passes"))
     )
     spans_ride = f"p.zone_from <= low_zone AND high_zone <= p.zone_to AND {covers('p.days', 'day')}"
-    covered = f"(fares IS NOT NULL AND exists(passes, p -> {spans_ride})) IS TRUE"
+    covered = f"(fare IS NOT NULL AND exists(passes, p -> {spans_ride})) IS TRUE"
     return (
         rides.join(passes, ACCOUNT, "left")
         .withColumn("is_covered", F.expr(covered))
         .groupBy(*ACCOUNT)
         .agg(
             F.expr("sum(rides) AS rides"),
-            F.expr("sum(IF(fares IS NULL, rides, 0)) AS unpriced"),
+            F.expr("sum(IF(fare IS NULL, rides, 0)) AS unpriced"),
             F.expr("sum(IF(is_covered, rides, 0)) AS covered"),
-            F.expr("sum(IF(is_covered, NULL, fares)) AS zone_charge"),
+            F.expr(f"{exact_sum('IF(is_covered, NULL, fare)', 'rides')} AS zone_charge"),
         )
         .selectExpr(
             "traveler_id",
@@ -154,7 +154,7 @@ def zone_fare_billing(tables: Tables, tariff: Tariff = STANDARD_TARIFF) -> DataF
             "rides",
             "unpriced",
             "covered",
-            "CAST(coalesce(zone_charge, 0) AS double) AS zone_charge",
+            "zone_charge",
             f"CAST({tariff.ride_charge()} AS double) AS flat_charge",
         )
     )

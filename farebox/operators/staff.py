@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.dates import date_array
+from farebox.functions.dates import TERM_DAYS, date_array
 from farebox.operators.subscribers import with_offers
 from farebox.operators.travelers import traveler_emails, traveler_names
-from farebox.plans.joins import lookup
+from farebox.plans.joins import lookup, narrowed
 from farebox.tables import Tables
 
 # On a contract's last day, its holder is listed both as staff and as non-staff.
@@ -81,15 +81,18 @@ def non_staff_on_date(tables: Tables, dates: Iterable[date]) -> DataFrame:
     )
 
 
-def traveler_timelines(tables: Tables) -> DataFrame:
-    """Each traveler's subscriptions (`sub`) and contracts (`ctr`) by start, with their lengths."""
+def traveler_timelines(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """Subscriptions (`sub`) and contracts (`ctr`) by start, for everyone or each `email` of `keys`.
+
+    `duration_days` is null for an open contract, and for a term of more days than an int holds.
+    """
     subscriptions = with_offers(tables, tables.subscription).selectExpr(
         "id",
         "traveler_id",
         "'sub' AS type",
         "offer AS name",
         "date_subscribed AS start_date",
-        "datediff(term_end, date_subscribed) AS duration_days",
+        f"try_cast({TERM_DAYS} AS int) AS duration_days",
     )
     contracts = employee_contracts(tables).selectExpr(
         "id",
@@ -101,7 +104,7 @@ def traveler_timelines(tables: Tables) -> DataFrame:
     )
     entries = subscriptions.unionByName(contracts)
     return (
-        lookup(entries, traveler_emails(tables), "traveler_id", "inner")
+        lookup(entries, narrowed(traveler_emails(tables), keys, "email"), "traveler_id", "inner")
         .orderBy("email", "start_date", "type", "id")
         .select("email", "type", "name", "start_date", "duration_days")
     )

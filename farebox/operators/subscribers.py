@@ -18,7 +18,7 @@ from farebox.functions.text import FULL_NAME, one_of
 from farebox.operators.batches import of_kind, with_traveler
 from farebox.operators.subscriptions import UNFINISHED
 from farebox.operators.travelers import traveler_names
-from farebox.plans.joins import lookup
+from farebox.plans.joins import lookup, narrowed
 from farebox.tables import Tables
 
 
@@ -96,10 +96,10 @@ def stale_subscriptions(tables: Tables, today: date, months: int = 12) -> DataFr
     )
 
 
-def offer_subscribers(tables: Tables) -> DataFrame:
-    """For every offer code, the distinct names of all who ever subscribed to it."""
+def offer_subscribers(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """The distinct names of all who ever subscribed, per offer or per `offer_code` of `keys`."""
     return (
-        _with_names(tables, tables.subscription)
+        _with_names(tables, narrowed(tables.subscription, keys, "offer_code"))
         .selectExpr("offer_code", f"{FULL_NAME} AS subscriber")
         .distinct()
         .orderBy("offer_code", "subscriber")

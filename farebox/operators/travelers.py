@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farebox.functions.guards import rejected
 from farebox.operators.batches import MISFIT, handles, insertion
 from farebox.operators.conform import fit_arguments
-from farebox.plans.joins import lookup
+from farebox.plans.joins import lookup, narrowed
 from farebox.plans.merges import first_wins
 from farebox.plans.numbering import assign_ids
 from farebox.tables import Change, Tables
@@ -46,8 +46,8 @@ def short_name_travelers(tables: Tables, max_length: int = 4) -> DataFrame:
     return short.orderBy("lastname", "firstname", "id").select("lastname", "firstname")
 
 
-def stations_near_travelers(tables: Tables) -> DataFrame:
-    """For every traveler, the distinct lower-cased station names of their town, in order.
+def stations_near_travelers(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """For everyone or each `email` of `keys`, their town's lower-cased station names, in order.
 
     The result is many times the size of the traveler table. Each town's names, which are bounded
     by the network, are therefore sorted once beforehand, and the result is never shuffled.
@@ -55,5 +55,6 @@ def stations_near_travelers(tables: Tables) -> DataFrame:
     by_town = tables.station.groupBy("town").agg(
         F.expr("sort_array(collect_set(lower(name))) AS stations")
     )
-    residents = lookup(tables.traveler.select("email", "town"), by_town, "town", "inner")
+    asked_for = narrowed(tables.traveler.select("email", "town"), keys, "email")
+    residents = lookup(asked_for, by_town, "town", "inner")
     return residents.selectExpr("email", "explode(stations) AS station")

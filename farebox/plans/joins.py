@@ -32,3 +32,8 @@ def mark_known(rows: DataFrame, column: str, table: DataFrame, key: str) -> Data
     flag = f"{column}_known"
     known = table.selectExpr(f"{key} AS {column}", f"true AS {flag}")
     return lookup(rows, known, column).withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
+
+
+def narrowed(rows: DataFrame, keys: DataFrame | None, on: str) -> DataFrame:
+    """The rows whose `on` is among the keys, or all of them if no keys are given."""
+    return rows if keys is None else lookup(rows, keys.select(on).distinct(), on, "left_semi")

@@ -4,15 +4,16 @@ A refused request blocks nobody, so no window can tell which of several competin
 through: they have to take turns. Spark groups and sorts the competitors, and a small referee
 rules on each in order.
 
-No task ever gets an unbounded group. One that is too large is first split into parts that cannot
-affect each other. Of a part that is still too large, only the earliest requests get their turn;
-they depend on nothing later, so their rulings are final. Joins then thin out those left waiting.
+No task ever gets an unbounded group. Of one that is too large, only the earliest requests get
+their turn at first; they depend on nothing later, so their rulings are final.
 """
 
 from __future__ import annotations
 
 import inspect
+import math
 import sys
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
@@ -69,35 +70,84 @@ def take_turns(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Rule on each group's earliest requests. `pending` is read more than once.
 
+    A group that is too large for one turn is first `split` into parts that take turns on their own.
     Returns those that succeed, and those that must wait, or None if every request had its turn.
     """
     due, waiting = _due_and_waiting(pending, group_by, split, order_by)
-    parts = [*group_by, "part"]
-    queues = due.repartition(*parts).sortWithinPartitions(*parts, *order_by)
+    succeeded = _ruled(due, [*group_by, "part"], referee, order_by)
+    return materialize(succeeded.drop("part")), waiting
+
+
+def _ruled(
+    due: DataFrame,
+    group_by: Sequence[str],
+    referee: type[Referee],
+    order_by: Sequence[str] = ("seq",),
+) -> DataFrame:
+    queues = due.repartition(*group_by).sortWithinPartitions(*group_by, *order_by)
     schema = due.withColumn("ruling", F.expr("bigint(NULL)")).schema
-    ruled = queues.mapInArrow(_ruling_task(parts, referee), schema)
-    return materialize(ruled.drop("part")), waiting
+    return queues.mapInArrow(_ruling_task(list(group_by), referee), schema)
+
+
+class Handover(ABC):
+    """What one turn passes on to the next, which starts with a fresh referee.
+
+    `queue` holds all requests of the groups that need several turns, each with its `turn`.
+    """
+
+    def __init__(self, queue: DataFrame):
+        self.queue = queue
+
+    def carried(self, successes: DataFrame, turn: int) -> DataFrame:
+        """Those of the successes so far that can still matter from this turn on."""
+        return successes
+
+    @abstractmethod
+    def caught_up(self, due: DataFrame, carried: DataFrame) -> DataFrame:
+        """A turn's requests, brought up to date with the successes carried over."""
 
 
 def settle_in_order(
     pending: DataFrame,
     group_by: Sequence[str],
     referee: type[Referee],
-    thin_out: Callable[[DataFrame, DataFrame], DataFrame],
-    split: Split = _unsplit,
+    handover: type[Handover],
+    unopposed: str | None = None,
 ) -> DataFrame:
     """All requests that succeed when each group's requests take turns in seq order.
 
-    `thin_out(waiting, succeeded)` must bring the waiting requests up to date with those that just
-    succeeded, because each turn starts with a fresh referee.
+    Large groups are sorted into turns once, and each turn reads only its own requests and what is
+    carried over, so the work grows in proportion to a group. `pending` is read more than once.
+    `unopposed` is SQL for the ruling on a group's only request, which then needs no referee.
     """
-    settled = []
-    while True:
-        succeeded, waiting = take_turns(pending, group_by, referee, split)
-        settled.append(succeeded)
-        if waiting is None:
-            return union_all(settled)
-        pending = materialize(thin_out(waiting, succeeded))
+    limit = MAX_TURN_ROWS.of(pending.sparkSession)
+    sizes = pending.groupBy(*group_by).count()
+    if unopposed:
+        counted = materialize(lookup(pending, sizes, group_by))
+        single, several = (counted.where(test).drop("count") for test in ("count = 1", "count > 1"))
+        single = single.withColumn("ruling", F.expr(unopposed)).where("ruling IS NOT NULL")
+        return settle_in_order(several, group_by, referee, handover).unionByName(single)
+
+    largest = sizes.selectExpr("max(count)").first()[0]
+    if not largest:
+        return pending.withColumn("ruling", F.expr("bigint(NULL)"))
+    if largest <= limit:
+        return materialize(_ruled(pending, group_by, referee))
+
+    too_large = materialize(sizes.where(f"count > {limit}"))
+    crowd = lookup(pending, too_large, group_by, "left_semi")
+    ranked = SlicedWindow(crowd, group_by, ["seq"]).preceding(crowd, ahead=total("1"))
+    queue = materialize(ranked.selectExpr(*pending.columns, f"ahead DIV {limit} AS turn"), "turn")
+    between, carried = handover(queue), []
+    others = lookup(pending, too_large, group_by, "left_anti")
+    settled = [materialize(_ruled(others, group_by, referee))]
+    for turn in range(math.ceil(largest / limit)):
+        due = queue.where(f"turn = {turn}").drop("turn")
+        if turn:
+            carried = [materialize(between.carried(union_all([*carried, settled[-1]]), turn))]
+            due = between.caught_up(due, *carried)
+        settled.append(materialize(_ruled(due, group_by, referee)))
+    return union_all(settled)
 
 
 def _due_and_waiting(

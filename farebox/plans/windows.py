@@ -87,6 +87,15 @@ class SlicedWindow:
         """Add each fold over the key's rows before the current one."""
         return self._scan(rows, folds, "1 PRECEDING")
 
+    def mark_run_ends(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Flag rows that are sure to be the last with their value. At a slice's end none is."""
+        keys, at_end = self._keys, "true"
+        if self._cuts is not None:
+            rows = self._sliced(rows)
+            keys, at_end = f"{keys}, {self._slice}", f"{self._slice} IS NULL"
+        following = f"lead({column}) OVER (PARTITION BY {keys} ORDER BY {self._order})"
+        return rows.withColumn(name, F.expr(f"coalesce({following} <> {column}, {at_end})"))
+
     def _find_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int]:
         """Cut points for each key that outweighs a shuffle partition.
 

@@ -181,9 +181,12 @@ def monthly_billing_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_billing_active_passes(spark: SparkSession, folder: str) -> DataFrame:
-    """Bill everybody for February 2024, charging only the passes valid on its first day."""
-    tariff = Tariff(active_passes_only=True)
-    return billing_jobs.bill_month(trial_store(spark, folder), 2024, 2, TODAY, tariff)
+    """Bill everybody for February 2024, charging only the passes valid on its first day.
+
+    A month that comes to less than nothing is billed as a credit.
+    """
+    store, tariff = trial_store(spark, folder), Tariff(active_passes_only=True)
+    return billing_jobs.bill_month(store, 2024, 2, TODAY, tariff, refuse_faulty=False)
 
 
 def month_end_close(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from farebox import Exports
 from farebox.operators import contracts, emails, journeys, network
+from farebox.plans import turns
 from farebox.session import MAX_TURN_ROWS
 from tests.support import rows, write_exports
 from tests.village import VILLAGE, at, backlog, person
@@ -93,3 +95,49 @@ def checks(spark, tmp_path_factory, side_by_side):
 @pytest.mark.parametrize("case", [(chain,) for chain in CHAINS], ids=lambda case: case[0].__name__)
 def test_chain(checks, case):
     checks[case].result()
+
+
+@pytest.fixture(scope="module")
+def growth_checks(spark, tmp_path_factory, side_by_side):
+    root = tmp_path_factory.mktemp("growth")
+
+    def check(chain):
+        session, folder = spark.newSession(), root / chain.__name__
+        session.conf.set(MAX_TURN_ROWS.key, str(LENGTH // 10))
+        session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+        session.conf.set("spark.checkpoint.dir", str(folder / "scratch"))
+        operator, replaced, expected = chain()
+        exports = Exports(session, write_exports(folder, VILLAGE | replaced))
+        outcomes = operator(exports.tables(), exports["requests"]).outcomes
+        assert sorted(seq for (seq,) in rows(outcomes.where("outcome = 'ok'"), "seq")) == expected
+
+        tables = (table.rglob("*.parquet") for table in (folder / "scratch").iterdir())
+        sizes = [sum(pq.read_metadata(file).num_rows for file in files) for files in tables]
+        # Rewriting those who wait would add a table of several turns' worth in every turn.
+        assert sum(size > 2 * LENGTH // 10 for size in sizes) <= 6 and sum(sizes) < 10 * LENGTH
+
+    return side_by_side(test_rows_written_do_not_grow_with_the_turns, check)
+
+
+@pytest.mark.parametrize(
+    "case",
+    [
+        (touching_journeys_under_a_faulty_one_that_spans_them_all,),
+        (one_person_hired_and_let_go_day_after_day,),
+    ],
+    ids=["journeys", "careers"],
+)
+def test_rows_written_do_not_grow_with_the_turns(growth_checks, case):
+    growth_checks[case].result()
+
+
+def test_requests_without_a_rival_never_reach_python(village, monkeypatch):
+    monkeypatch.delattr(turns, "_ruling_task")
+    trips = [("d@x", at(f"02-0{day} 08:00"), at(f"02-0{day} 09:00"), 1, 2) for day in (1, 2, 3)]
+    requests = backlog("add_journey", "email start_time end_time start_station end_station", *trips)
+    hires = [(email, date(2024, 2, 1), "Ops") for email in ("b@x", "d@x")]
+    requests += backlog("add_contract", "email on_date service_name", *hires, first_seq=4)
+    exports = village(requests=requests)
+    for operator, count in ((journeys.ingest_journeys, 3), (contracts.staff_lifecycle, 2)):
+        outcomes = operator(exports.tables(), exports["requests"]).outcomes
+        assert rows(outcomes, "outcome") == [("ok",)] * count
