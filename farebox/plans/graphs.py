@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import heapq
-import math
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farebox.plans.joins import lookup
-from farebox.plans.scratch import materialize
+from farebox.plans.scratch import materialize, workspace
 from farebox.session import MAX_TASK_EDGES
 from farebox.tables import union_all
 
@@ -120,52 +118,35 @@ def page_rank(
 ) -> DataFrame:
     """Each `node`'s weighted PageRank `score`; nodes without out-edges feed all nodes evenly.
 
-    The scores are the normalized solution of mass = 1 + damping * (what flows in). Nodes are
-    hashed into blocks whose inner edges fit a task. Each iteration solves all blocks with the
-    flow between them held fixed and then updates that flow by a join (block Jacobi), which needs
-    at most as many shuffles as plain power iteration and far fewer when blocks are few.
+    Power iteration over the partitioned edges, a join and a sum per step, until the scores are
+    within `tolerance` of the solution in all. Each step's write also yields the two totals that
+    the next one needs.
     """
+    size = max(nodes.count(), 1)
     outflow = edges.groupBy("src").agg(F.expr("sum(weight) AS outflow"))
-    shares = lookup(edges, outflow, "src", "inner").selectExpr(
-        "src", "dst", f"{damping}D * weight / outflow AS share"
+    state = nodes.join(outflow.withColumnRenamed("src", "node"), "node", "left").selectExpr(
+        "node", "outflow IS NULL AS dangling", f"1D / {size} AS score", "0D AS before"
     )
-    size = nodes.count()
-    blocks = max(1, math.ceil((size + edges.count()) / MAX_TASK_EDGES.of(edges.sparkSession)))
-    sweeps = math.ceil(math.log(tolerance * (1 - damping) ** 2) / math.log(damping))
-
-    def block_of(node: str) -> str:
-        return f"pmod(xxhash64({node}), {blocks})"
-
-    def solve(members: pa.Table, inner: pa.Table) -> pa.Table:
-        members = members.sort_by("node")
-        ids, inflow = members["node"].to_numpy(), members["inflow"].to_numpy()
-        src, dst = (np.searchsorted(ids, inner[end].to_numpy()) for end in ("src", "dst"))
-        share, mass = inner["share"].to_numpy(), inflow
-        for _ in range(sweeps):
-            mass = inflow + np.bincount(dst, share * mass[src], len(ids))
-        return pa.table({"node": ids, "inflow": inflow, "mass": mass})
-
-    is_inner = f"{block_of('src')} = {block_of('dst')}"
-    inner_edges = shares.where(is_inner).withColumn("block", F.expr(block_of("src")))
-    state = nodes.selectExpr("node", "1D AS inflow")
-    while True:
-        members = state.selectExpr("node", "inflow", f"{block_of('node')} AS block")
-        grouped = members.groupBy("block").cogroup(inner_edges.groupBy("block"))
-        solved = materialize(grouped.applyInArrow(solve, "node bigint, inflow double, mass double"))
-        if blocks == 1:
-            break
-        crossing = (
-            lookup(shares.where(f"NOT {is_inner}"), solved.selectExpr("node AS src", "mass"), "src")
-            .groupBy(F.expr("dst AS node"))
-            .agg(F.expr("sum(share * mass) AS crossing"))
-        )
-        state = materialize(
-            solved.join(crossing, "node", "left").selectExpr(
-                "node", "inflow AS before", "1 + coalesce(crossing, 0) AS inflow"
+    totals = (
+        F.expr("coalesce(sum(abs(score - before)), 0) AS residual"),
+        F.expr("coalesce(sum(IF(dangling, score, 0)), 0) AS stranded"),
+    )
+    with workspace(edges.sparkSession) as keep:
+        shares = lookup(edges, outflow, "src", "inner")
+        shares = materialize(shares.selectExpr("src AS node", "dst", "weight / outflow AS share"))
+        while True:
+            step = Observation()
+            state = materialize(state.observe(step, *totals))
+            if step.get["residual"] * damping <= tolerance * (1 - damping):
+                return keep(state.select("node", "score"))
+            evenly = (1 - damping + damping * step.get["stranded"]) / size
+            sent = lookup(shares, state.select("node", "score"), "node", "inner")
+            state = (
+                union_all([state, sent.selectExpr("dst AS node", "share * score AS inflow")])
+                .groupBy("node")
+                .agg(
+                    F.expr("max(dangling) AS dangling"),
+                    (evenly + damping * F.expr("coalesce(sum(inflow), 0)")).alias("score"),
+                    F.expr("max(score) AS before"),
+                )
             )
-        )
-        residual = state.selectExpr("sum(abs(inflow - before))").collect()[0][0]
-        if residual <= tolerance * (1 - damping) * size:
-            break
-    everything = solved.selectExpr("sum(mass)").scalar()
-    return solved.select("node", (F.col("mass") / everything).alias("score"))

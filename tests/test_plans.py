@@ -161,13 +161,8 @@ def test_shortest_distances_equal_floyd_warshall(spark, configure, weighted_edge
     assert_same_rows(rows(found), expected)
 
 
-@pytest.mark.parametrize(
-    "task_edges, damping, tolerance", [(1000, 0.85, 1e-11), (20, 0.5, 1e-4)], ids=["one", "two"]
-)
-def test_page_rank_in_any_number_of_blocks(
-    spark, configure, weighted_edges, task_edges, damping, tolerance
-):
-    configure({MAX_TASK_EDGES.key: task_edges})
+@pytest.mark.parametrize("damping, tolerance", [(0.85, 1e-11), (0.5, 1e-4)])
+def test_page_rank_is_within_its_tolerance(spark, weighted_edges, damping, tolerance):
     flow = np.zeros((12, 12))
     for src, dst, weight in weighted_edges:
         flow[src, dst] = weight
