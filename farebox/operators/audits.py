@@ -6,7 +6,7 @@ store through `exports_from(store.tables())`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from farebox.functions.dates import TOO_LONG
 from farebox.functions.text import one_of
 from farebox.operators.batches import of_kind
 from farebox.operators.subscriptions import STATUSES
-from farebox.plans.joins import mark_known
+from farebox.plans.joins import lookup, mark_known
+from farebox.plans.scratch import materialize
 from farebox.schema import KINDS
 from farebox.sources.exports import Exports
 from farebox.tables import union_all
@@ -91,39 +92,48 @@ def audit_checks(exports: ExportsByName) -> DataFrame:
     return union_all(findings(name, rules) for name, rules in CHECKS.items()).distinct()
 
 
-def _key_values(rows: DataFrame, name: str, keys: Sequence[str], stored: bool) -> DataFrame:
-    """Each row's value for each key, as text. A key with a null in it has no value."""
-
-    def value(key: str) -> str:
-        return " || '|' || ".join(f"CAST({column} AS string)" for column in key.split("+"))
-
-    pairs = ", ".join(f"'{key}', {value(key)}" for key in keys)
-    return rows.selectExpr(
-        f"'{name}' AS table_name",
-        f"stack({len(keys)}, {pairs}) AS (key_name, key_value)",
-        f"{stored} AS stored",
-    ).where("key_value IS NOT NULL")
+def _repeated_values(name: str, key: str, rows: DataFrame) -> DataFrame:
+    """A key's values that occur twice, grouped in their own types. One with a null is no value."""
+    columns = key.split("+")
+    value = " || '|' || ".join(f"CAST({column} AS string)" for column in columns)
+    return (
+        rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+        .groupBy(*columns)
+        .agg(F.expr("count_if(stored) AS stored_rows"), F.expr("count(*) AS all_rows"))
+        .where("all_rows > 1")
+        .selectExpr(
+            f"'{name}' AS table_name",
+            f"'{key}' AS key_name",
+            f"{value} AS key_value",
+            "stored_rows",
+            "all_rows - stored_rows AS requested_rows",
+        )
+    )
 
 
 def audit_keys(exports: ExportsByName, requests: DataFrame | None = None) -> DataFrame:
     """Key values held twice, or that would be if a backlog's inserts were added unchecked."""
-    values = []
+    findings = []
     for name, keys in KEYS.items():
-        values.append(_key_values(exports[name], name, list(keys), stored=True))
-        requested = [key for key, kind in keys.items() if kind]
-        if requested and requests is not None:
-            kind = keys[requested[0]]
-            rows = of_kind(requests, kind).withColumnsRenamed(KINDS[kind].stored_as)
-            values.append(_key_values(rows, name, requested, stored=False))
-    return (
-        union_all(values)
-        .groupBy("table_name", "key_name", "key_value")
-        .agg(
-            F.expr("count_if(stored) AS stored_rows"),
-            F.expr("count_if(NOT stored) AS requested_rows"),
-        )
-        .where("stored_rows + requested_rows > 1")
-    )
+        stored = exports[name].withColumn("stored", F.lit(True))
+        for key, kind in keys.items():
+            pooled = [stored]
+            if kind and requests is not None:
+                pooled.append(of_kind(requests, kind).withColumnsRenamed(KINDS[kind].stored_as))
+            findings.append(_repeated_values(name, key, union_all(pooled)))
+    return union_all(findings)
+
+
+def _strangers(exports: ExportsByName) -> DataFrame:
+    """Each `traveler_id` that some row names and no traveler has.
+
+    Travelers are too many to broadcast, but these are normally few. Once they are materialized
+    Spark knows that, and the rows that name them are found without shuffling any large table.
+    """
+    naming = (name for name, columns in FOREIGN_KEYS.items() if "traveler_id" in columns)
+    named = union_all(exports[name].select("traveler_id") for name in naming).distinct()
+    travelers = exports["travelers"].selectExpr("id AS traveler_id")
+    return materialize(named.join(travelers, "traveler_id", "left_anti"))
 
 
 def audit_references(exports: ExportsByName) -> DataFrame:
@@ -132,19 +142,23 @@ def audit_references(exports: ExportsByName) -> DataFrame:
         "mode": exports["transport_types"].selectExpr("code AS id"),
         "zone": exports["fare_zones"],
         "station": exports["stations"],
-        "traveler": exports["travelers"],
         "employee": exports["travelers"].where("login IS NOT NULL"),
         "offer": exports["offers"].selectExpr("code AS id"),
     }
+    strangers = _strangers(exports).withColumn("traveler_id_known", F.lit(False))
 
     def findings(name: str, columns: Mapping[str, str]) -> DataFrame:
-        rows = exports[name].selectExpr(_row_key(exports[name]), *columns)
+        rows = exports[name]
+        row_key = _row_key(rows)
         for column, parent in columns.items():
-            rows = mark_known(rows, column, parents[parent], "id")
+            if parent == "traveler":
+                rows = lookup(rows, strangers, column).fillna(True, ["traveler_id_known"])
+            else:
+                rows = mark_known(rows, column, parents[parent], "id")
         pairs = ", ".join(f"'{c}', IF({c}_known, NULL, CAST({c} AS string))" for c in columns)
         return rows.where(" OR ".join(f"NOT {column}_known" for column in columns)).selectExpr(
             f"'{name}' AS table_name",
-            "row_key",
+            row_key,
             f"stack({len(columns)}, {pairs}) AS (column_name, missing_value)",
         )
 
