@@ -18,10 +18,11 @@ from farebox.operators.billing import UnbillableMonth
 from farebox.operators.pricing import STANDARD_TARIFF, Tariff
 from farebox.queries import standard_queries
 from farebox.session import build_session
-from farebox.sources.exports import FORMATS, SCHEMAS, Exports, InvalidExport, exports_from
+from farebox.sources.exports import FORMATS, Exports, InvalidExport, exports_from
 from farebox.sources.store import Store, StoreError
 from farebox.streaming import gates
 from farebox.streaming import requests as request_streams
+from farebox.streaming.inbox import follow
 
 # Each streaming job with the export whose schema its inbox has.
 STREAMS = {
@@ -67,6 +68,20 @@ class Commands:
         """Write a store's tables to a new folder of exports."""
         return loading.save_tables(self._store().tables(), self._exports())
 
+    def enforce(self) -> DataFrame:
+        """Load the rows of a folder of exports that keep every rule, and quarantine the rest."""
+        quarantine = Store(self.spark, self.args.quarantine)
+        return loading.enforce_constraints(self._exports(), self._store(), quarantine)
+
+    def migrate(self) -> DataFrame:
+        """Apply price and status changes to exports, write them out anew and load those."""
+        target = Exports(self.spark, self.args.target, self.args.format)
+        return loading.restore_histories(self._exports(), target, self._store())
+
+    def periods(self) -> DataFrame:
+        """Store the validity periods of a status archive."""
+        return publishing.publish_status_periods(self._store(), self._exports())
+
     def feed(self) -> DataFrame:
         """Store the valid journeys of a gate feed and quarantine the rest."""
         return loading.load_journey_feed(self._store(), self._input("journeys"))
@@ -124,12 +139,8 @@ class Commands:
 
     def stream(self) -> None:
         """Keep a store current from Parquet files that arrive in an inbox."""
-        job, export = STREAMS[self.args.job]
-        arrivals = self.spark.readStream.schema(SCHEMAS[export]).parquet(self.args.inbox)
-        writer = job(self._store(), arrivals)
-        if self.args.once:
-            writer = writer.trigger(availableNow=True)
-        writer.start(checkpointLocation=self.args.checkpoint).awaitTermination()
+        args = self.args
+        follow(self._store(), *STREAMS[args.job], args.inbox, args.checkpoint, args.once)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -163,6 +174,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (Commands.load, Commands.save, Commands.feed, Commands.stage, Commands.rollout):
         add(command, store, exports)
+    add(Commands.enforce, store, exports).add_argument("--quarantine", required=True)
+    add(Commands.migrate, store, exports).add_argument("--target", required=True)
+    add(Commands.periods, store, exports)
     add(Commands.apply, store, exports, today, tariff).add_argument(
         "operator", choices=request_jobs.WRITE_OPERATORS
     )

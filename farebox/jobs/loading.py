@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.text import quoted
 from farebox.operators.conform import conform_requests, list_violations
+from farebox.operators.constraints import RULES, refusals, sort_out
+from farebox.operators.history import audit_trail
 from farebox.operators.journeys import screen_feed, without_earlier_deliveries
-from farebox.plans.scratch import materialize, workspace
-from farebox.schema import TABLES
-from farebox.sources.exports import EXPORT_OF, Exports
+from farebox.operators.offers import set_offer_prices
+from farebox.operators.subscriptions import set_subscription_status
+from farebox.plans.concurrency import together
+from farebox.plans.scratch import workspace
+from farebox.schema import END_MONTH, TABLES
+from farebox.sources.exports import ARCHIVE_OF, EXPORT_OF, Exports, InvalidExport
 from farebox.sources.store import Store
-from farebox.tables import Tables, as_rows_of, union_all
+from farebox.tables import Tables, union_all
 
 FEED_QUARANTINE = "quarantine/journey_feed"
 FEED_COPIES = "journey_feed_copies"
@@ -31,23 +37,77 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     return rows.unionByName(zeros).groupBy("table_name").agg(F.expr("sum(n) AS row_count"))
 
 
-def load_tables(store: Store, exports: Exports) -> DataFrame:
+def _without_repeats(exports: Exports, histories: bool) -> dict[str, DataFrame]:
+    exports.require(*dict.fromkeys(EXPORT_OF.values()))
+    tables = exports.tables(histories)
+    return {name: tables[name] for name in TABLES} | {"journey": tables.journey.distinct()}
+
+
+def load_tables(store: Store, exports: Exports, histories: bool = True) -> DataFrame:
     """Make the store's 15 tables a copy of the exports, faults included; return their row counts.
 
     Only repeated journeys are removed. All tables appear in one commit. Loading into a store
-    that is in use starts it afresh, without the changes made since the last load.
+    that is in use starts it afresh, without the changes made since the last load. The histories
+    are those of the archives, and empty if these are absent or `histories` is off.
     """
-    exports.require(*dict.fromkeys(EXPORT_OF.values()))
-    tables = exports.tables()
-    frames = {name: tables[name] for name in TABLES} | {"journey": tables.journey.distinct()}
-    store.reset(frames)
+    store.reset(_without_repeats(exports, histories))
     return row_counts({name: store.read(name) for name in TABLES})
 
 
 def save_tables(tables: Tables, target: Exports) -> DataFrame:
     """Write one state of the tables as a new set of exports; return each export's row count."""
     target.write(tables)
-    return row_counts({name: target[name] for name in EXPORT_OF.values()})
+    return row_counts({name: target[name] for name in (EXPORT_OF | ARCHIVE_OF).values()})
+
+
+def restore_histories(source: Exports, target: Exports, store: Store) -> DataFrame:
+    """Migrate with the audit trail: apply the backlog's price and status changes, export, restore.
+
+    The export appears whole or not at all, and the store is filled from it alone. A rerun that
+    finds the export goes straight to restoring it. Returns both histories as the store has them.
+    """
+    if not target.folder.exists():
+        source.require("requests", *dict.fromkeys(EXPORT_OF.values()))
+        with workspace(store.spark):
+            tables = source.tables(histories=True)
+            updates = set_offer_prices, set_subscription_status
+            steps = [partial(update, tables, source["requests"]) for update in updates]
+            target.write(reduce(Tables.apply, together(store.spark, steps), tables))
+    load_tables(store, target)
+    return audit_trail(store.tables())
+
+
+def enforce_constraints(
+    exports: Exports, store: Store, quarantine: Store, histories: bool = True
+) -> DataFrame:
+    """Load only the rows that keep every rule; the others go to `quarantine` under their table.
+
+    A row is refused as `missing`, `too_wide`, `check`, `orphan` or `duplicate`, and a refused row
+    orphans those that refer to it. The store is published only once its rows and the refused add
+    up to the input and it breaks no rule. Returns each refused row's table, key and verdict.
+    """
+    given = _without_repeats(exports, histories)
+
+    def verify(written: Tables) -> None:
+        frames = {}
+        for name in RULES:
+            frames[f"given {name}"], frames[f"kept {name}"] = given[name], written[name]
+            frames[f"refused {name}"] = quarantine.read(name)
+            frames[f"faulty {name}"] = refusals(name, written[name], written)
+        size = dict(row_counts(frames).collect())
+        for name in RULES:
+            lost = size[f"given {name}"] - size[f"kept {name}"] - size[f"refused {name}"]
+            if lost or size[f"faulty {name}"]:
+                raise InvalidExport(f"{name} cannot be sorted out; is one of its keys repeated?")
+
+    with workspace(store.spark):
+        kept, refused = sort_out(given)
+        quarantine.reset(refused)
+        store.reset(kept, verify)
+    return union_all(
+        quarantine.read(name).selectExpr(f"'{name}' AS table_name", "row_key", "verdict")
+        for name in RULES
+    )
 
 
 def load_journey_feed(store: Store, feed: DataFrame, known: Tables | None = None) -> DataFrame:
@@ -63,14 +123,14 @@ def load_journey_feed(store: Store, feed: DataFrame, known: Tables | None = None
         first, last = feed.selectExpr("min(id)", "max(id)").collect()[0]
         nearby = union_all(earlier).where(F.col("id").between(first, last))
         fresh = without_earlier_deliveries(fresh, nearby)
-    with workspace(store.spark):
-        fresh = materialize(fresh)
-        valid = fresh.where("verdict = 'stored'")
+    fresh = fresh.withColumn("end_month", F.expr(END_MONTH))
+    with store.staging("journey", fresh, "verdict = 'stored'") as (valid, fresh):
+        repeated = fresh.where("verdict = 'stored' AND copies > 1")
         store.commit(
             {
-                "journey": as_rows_of("journey", valid),
-                FEED_COPIES: valid.where("copies > 1").select("id", "copies"),
-                FEED_QUARANTINE: fresh.where("verdict <> 'stored'"),
+                "journey": valid,
+                FEED_COPIES: repeated.select("id", "copies"),
+                FEED_QUARANTINE: fresh.where("verdict <> 'stored'").drop("end_month"),
             }
         )
     stored = store.tables().distinct_journeys("start_month", "'stored' AS verdict")

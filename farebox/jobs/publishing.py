@@ -92,11 +92,12 @@ SQL_FUNCTIONS = (
        RETURNS TABLE (type string, name string, start_date date, duration interval day) RETURN
        SELECT type, name, start_date, CAST(duration_days AS interval day) FROM traveler_timelines
        WHERE email = traveler_email ORDER BY start_date""",
-    f"""trip_fare(from_station bigint, to_station bigint) RETURNS double RETURN (
-        SELECT IF(count(*) = 0, 0, max({fares.QUOTED_FARE}))
-        FROM (SELECT id AS start_id, tariff AS _start FROM station_tariffs)
-        JOIN (SELECT id AS end_id, tariff AS _end FROM station_tariffs)
-        WHERE start_id = from_station AND end_id = to_station)""",
+    f"""tariff_of(station bigint) RETURNS {fares.TARIFF_TYPE} RETURN
+        (SELECT max(tariff) FROM station_tariffs WHERE id = station)""",
+    f"""fare_between(_start {fares.TARIFF_TYPE}, _end {fares.TARIFF_TYPE}) RETURNS double RETURN
+        {fares.QUOTED_FARE}""",
+    """trip_fare(from_station bigint, to_station bigint) RETURNS double RETURN
+       fare_between(tariff_of(from_station), tariff_of(to_station))""",
 )
 
 
@@ -128,3 +129,11 @@ def publish_reports(store: Store, today: date) -> DataFrame:
     return row_counts({name: store.read(stored[name]) for name in reports}).selectExpr(
         "table_name AS report", "row_count", f"map({', '.join(folders)})[table_name] AS folder"
     )
+
+
+def publish_status_periods(store: Store, exports: Exports) -> DataFrame:
+    """Store the validity periods of a status archive as `status_periods`, and return them."""
+    exports.require("status_archive")
+    periods = history.subscription_status_periods(exports["status_archive"])
+    store.commit(replaced={"status_periods": periods})
+    return store.read("status_periods")

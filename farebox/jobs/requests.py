@@ -79,9 +79,16 @@ def refusal_table(operator: WriteOperator) -> str:
     return f"quarantine/{operator.__name__}"
 
 
+def _may_hold(ledger: str, operator: WriteOperator) -> bool:
+    """False if the ledger's operator is known to answer none of this operator's kinds."""
+    other = WRITE_OPERATORS.get(ledger.removeprefix(OUTCOMES))
+    return not (other and operator.kinds and set(other.kinds).isdisjoint(operator.kinds))
+
+
 def _unanswered(store: Store, operator: WriteOperator, requests: DataFrame) -> DataFrame:
     requests = of_kind(requests, *operator.kinds)
-    ledgers = [store.read(name) for name in store.names() if name.startswith(OUTCOMES)]
+    names = (name for name in store.names() if name.startswith(OUTCOMES))
+    ledgers = [store.read(name) for name in names if _may_hold(name, operator)]
     if not ledgers:
         return requests
     # Parquet statistics on both columns let the scan skip the files of older batches.

@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from farebox.functions.money import to_the_cent
 from farebox.operators.travelers import traveler_emails
 from farebox.plans.joins import lookup
-from farebox.tables import Tables, as_rows_of
+from farebox.plans.windows import SlicedWindow, latest
+from farebox.tables import Tables, as_rows_of, union_all
 
 
 def capture_price_changes(updates: DataFrame) -> DataFrame:
@@ -20,8 +23,8 @@ def capture_price_changes(updates: DataFrame) -> DataFrame:
         "offer_price_history",
         updates.where("NOT price <=> old_price"),
         modification_datetime="received_at",
-        old_price="try_cast(old_price AS decimal(10,2))",
-        new_price="try_cast(price AS decimal(10,2))",
+        old_price=to_the_cent("old_price"),
+        new_price=to_the_cent("price"),
     )
 
 
@@ -63,13 +66,7 @@ def _received(at: datetime) -> str:
 
 def offer_price_log(tables: Tables) -> DataFrame:
     """The price history in time order."""
-    return tables.offer_price_history.selectExpr(
-        "seq",
-        "offer_code",
-        "modification_datetime",
-        "CAST(old_price AS double) AS old_price",
-        "CAST(new_price AS double) AS new_price",
-    ).orderBy("modification_datetime", "seq")
+    return tables.offer_price_history.drop("archive_id").orderBy("modification_datetime", "seq")
 
 
 def subscription_status_log(tables: Tables) -> DataFrame:
@@ -82,3 +79,51 @@ def subscription_status_log(tables: Tables) -> DataFrame:
         "old_status",
         "new_status",
     ).orderBy("modification", "seq")
+
+
+def audit_trail(tables: Tables) -> DataFrame:
+    """Every entry of both histories, as `price` or `status`."""
+    prices = tables.offer_price_history.selectExpr("'price' AS history", "*")
+    statuses = tables.subscription_status_history.selectExpr(
+        "'status' AS history", "subscription_code AS offer_code", "*"
+    )
+    return union_all([prices, statuses]).selectExpr(
+        "history",
+        "offer_code",
+        "user_email AS email",
+        "modification_datetime AS modified_at",
+        *(f"{side}_{value}" for value in ("price", "status") for side in ("old", "new")),
+    )
+
+
+def subscription_status_periods(archive: DataFrame) -> DataFrame:
+    """From when until when each entry of a status archive held, and how it links to the one before.
+
+    The history names no subscription, so a trail is all entries with one email and offer, and an
+    entry without an email is a trail of its own. One that was written twice counts once. It
+    `continues` its trail if it starts from the last status, `opens` a subscription if it starts
+    from Incomplete, and is `broken` otherwise, which points to lost or interleaved entries.
+    """
+    trail = ["user_email", "subscription_code", "loner"]
+    content = [*trail[:2], "modification_datetime", "old_status", "new_status"]
+    keys = {
+        "loner": F.expr("IF(user_email IS NULL, id, NULL)"),
+        "time_reversed": F.expr("TIMESTAMP_NTZ '2000-01-01' - modification_datetime"),
+        "id_reversed": F.expr("~id"),
+    }
+    entries = archive.groupBy(*content).agg(F.expr("min(id) AS id")).withColumns(keys)
+    forwards, backwards = (
+        SlicedWindow(archive.withColumns(keys), trail, order)
+        for order in (["modification_datetime", "id"], ["time_reversed", "id_reversed"])
+    )
+    entries = forwards.preceding(entries, previous=latest("struct(new_status)"))
+    return backwards.preceding(entries, valid_to=latest("modification_datetime")).selectExpr(
+        "id AS entry_id",
+        "user_email AS email",
+        "subscription_code AS offer_code",
+        "new_status AS status",
+        "modification_datetime AS valid_from",
+        "valid_to",
+        """CASE WHEN old_status = previous.new_status THEN 'continues'
+                WHEN old_status = 'Incomplete' THEN 'opens' ELSE 'broken' END AS link""",
+    )

@@ -14,7 +14,7 @@ from farebox.plans.scratch import materialize
 from farebox.plans.windows import SlicedWindow, as_of, latest
 from farebox.tables import Change, Tables, as_rows_of
 
-# The smallest price that is 100,000,000.00 in cents, which the history's columns cannot hold.
+# The smallest price that is 100,000,000.00 in cents, from which on no change is accepted.
 UNLOGGABLE_PRICE = 99_999_999.995
 
 UNKNOWN_OFFER = "unknown offer"

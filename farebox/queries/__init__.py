@@ -13,14 +13,14 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.queries import analyses, changes, integrity, reports, streams
+from farebox.queries import analyses, changes, integrity, reports
 
 
 def standard_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of this package's modules, by name."""
     return {
         name: function
-        for module in (integrity, changes, reports, analyses, streams)
+        for module in (integrity, changes, reports, analyses)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.jobs import loading
+from farebox.jobs import loading, publishing
 from farebox.operators import audits, journeys
 from farebox.plans import numbering
 from farebox.plans.scratch import new_folder
@@ -13,14 +13,31 @@ from farebox.sources.exports import Exports
 
 
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the exports into a store; the row count of each of its 15 tables."""
-    return loading.load_tables(trial_store(spark), Exports(spark, folder))
+    """Load the exports into a store with empty histories; the row count of each of its tables."""
+    return loading.load_tables(trial_store(spark), Exports(spark, folder), histories=False)
 
 
 def save_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the tables out as a new set of exports; the row count of each."""
+    """Write all 15 tables out as a new set of exports; the row count of each."""
     target = Exports(spark, new_folder(spark, "exports").path)
-    return loading.save_tables(tables_in(spark, folder), target)
+    return loading.save_tables(Exports(spark, folder).tables(histories=True), target)
+
+
+def restore_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived histories and the backlog's changes, after an export and a restore."""
+    target = Exports(spark, new_folder(spark, "exports").path)
+    return loading.restore_histories(Exports(spark, folder), target, trial_store(spark))
+
+
+def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the rows that keep every rule of the schema; one row per refused row."""
+    store, quarantine = trial_store(spark), trial_store(spark)
+    return loading.enforce_constraints(Exports(spark, folder), store, quarantine, histories=False)
+
+
+def subscription_status_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Which archived status held from when until when, and where the trail is broken."""
+    return publishing.publish_status_periods(trial_store(spark), Exports(spark, folder))
 
 
 def load_journey_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,3 +9,5 @@ UNION ALL SELECT 'staff_contracts', count(*) FROM staff_contracts
 UNION ALL SELECT 'subscriptions', count(*) FROM subscriptions
 UNION ALL SELECT 'journeys', count(*) FROM journeys
 UNION ALL SELECT 'bills', count(*) FROM bills
+UNION ALL SELECT 'price_archive', count(*) FROM price_archive
+UNION ALL SELECT 'status_archive', count(*) FROM status_archive

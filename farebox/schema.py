@@ -118,12 +118,14 @@ TABLES: Mapping[str, tuple[Field, ...]] = {
         Field("name", "string", 32),
         Field("discount", "int"),
     ),
+    # A history entry has the `seq` of the request behind it, and an `archive_id` once exported.
     "offer_price_history": (
         Field("seq", "bigint", required=False),
         Field("offer_code", "string", 128, required=False),
         Field("modification_datetime", "timestamp_ntz", required=False, default="localtimestamp()"),
-        Field("old_price", "decimal(10,2)", required=False),
-        Field("new_price", "decimal(10,2)", required=False),
+        Field("old_price", "double", required=False),
+        Field("new_price", "double", required=False),
+        Field("archive_id", "bigint", required=False),
     ),
     "subscription_status_history": (
         Field("seq", "bigint", required=False),
@@ -132,6 +134,7 @@ TABLES: Mapping[str, tuple[Field, ...]] = {
         Field("modification_datetime", "timestamp_ntz", required=False, default="localtimestamp()"),
         Field("old_status", "string", 50, required=False),
         Field("new_status", "string", 50, required=False),
+        Field("archive_id", "bigint", required=False),
     ),
 }
 

@@ -1,19 +1,23 @@
 """The exchange layout: one dataset per export, and its mapping to and from the 15 tables.
 
-Exports fold two tables into others (lines into `line_stops`, employees into `travelers.login`)
-and carry no history. `journeys` is the raw gate feed and `requests` the backlog of calls.
+Exports fold two tables into others (lines into `line_stops`, employees into `travelers.login`).
+`journeys` is the raw gate feed and `requests` the backlog of calls. The two archives hold the
+histories, numbered in the order of writing, and may be absent.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farebox.plans.concurrency import together
+from farebox.plans.numbering import assign_ids
+from farebox.plans.scratch import workspace
 from farebox.schema import PARTITION_COLUMNS, REQUEST_SCHEMA, TABLES, ddl
 from farebox.sources.files import Location
 from farebox.tables import Tables, as_rows_of
@@ -34,6 +38,10 @@ EXPORT_OF = {
     "billing": "bills",
     "service": "services",
 }
+ARCHIVE_OF = {
+    "offer_price_history": "price_archive",
+    "subscription_status_history": "status_archive",
+}
 
 FEED_FIELDS = [each for each in TABLES["journey"] if each.name not in PARTITION_COLUMNS["journey"]]
 
@@ -50,6 +58,10 @@ SCHEMAS = {
     "journeys": ddl(FEED_FIELDS),
     "bills": ddl(TABLES["billing"]),
     "requests": REQUEST_SCHEMA,
+    "price_archive": """id bigint, offer_code string, modification_datetime timestamp_ntz,
+        old_price double, new_price double, seq bigint""",
+    "status_archive": """id bigint, user_email string, subscription_code string,
+        modification_datetime timestamp_ntz, old_status string, new_status string, seq bigint""",
 }
 
 # Columns that an export may leave out. A backlog may also leave out any argument.
@@ -58,6 +70,8 @@ OPTIONAL_COLUMNS = {
     "staff_contracts": {"date_end"},
     "subscriptions": {"bank_account_provided", "proof_of_address_provided"},
     "bills": {"is_paid", "discount_applied"},
+    "price_archive": {"seq"},
+    "status_archive": {"seq"},
 }
 REQUIRED_OF_REQUESTS = {"seq", "received_at", "kind"}
 
@@ -115,9 +129,15 @@ class Exports:
         if missing := required - set(self._reader().load(location.path).columns):
             raise InvalidExport(f"export {name} lacks the columns {sorted(missing)}")
 
-    def tables(self) -> Tables:
-        """The exports seen as the 15 tables, without copying them."""
-        return tables_from(self.spark, self)
+    def tables(self, histories: bool = False) -> Tables:
+        """The exports seen as the 15 tables, without copying them.
+
+        The two histories start empty, or with `histories` from those archives that are there.
+        """
+        wanted = ARCHIVE_OF.values() if histories else ()
+        archives = [name for name in wanted if self.location(name).exists()]
+        self.require(*archives)
+        return tables_from(self.spark, self, archives)
 
     def write(self, tables: Tables) -> None:
         """Export one state of the tables to this folder, which appears only once it is whole."""
@@ -129,14 +149,21 @@ class Exports:
             target = draft / f"{name}.{self._format}"
             rows.write.save(target.path, self._format, **FORMATS[self._format])
 
-        together(self.spark, [partial(write, *export) for export in exports_from(tables).items()])
+        with workspace(self.spark):
+            exports = exports_from(tables)
+            exports |= {name: archive_from(tables, table) for table, name in ARCHIVE_OF.items()}
+            together(self.spark, [partial(write, *export) for export in exports.items()])
         draft.move_to(self.folder)
 
 
-def tables_from(spark: SparkSession, exports: Exports | Mapping[str, DataFrame]) -> Tables:
-    """Unfold exports into the 15 tables."""
+def tables_from(
+    spark: SparkSession, exports: Exports | Mapping[str, DataFrame], archives: Collection[str] = ()
+) -> Tables:
+    """Unfold exports into the 15 tables. A history is empty unless its archive is named."""
 
     def read(table: str) -> DataFrame:
+        if ARCHIVE_OF.get(table) in archives:
+            return as_rows_of(table, exports[ARCHIVE_OF[table]], archive_id="id")
         if table not in EXPORT_OF:
             return as_rows_of(table, spark.range(1).select()).where("false")
         rows = exports[EXPORT_OF[table]]
@@ -154,7 +181,7 @@ def tables_from(spark: SparkSession, exports: Exports | Mapping[str, DataFrame])
 
 
 def exports_from(tables: Tables) -> dict[str, DataFrame]:
-    """Fold the tables back into exports."""
+    """Fold the tables other than the histories back into exports."""
     logins = tables.employee.withColumnRenamed("traveler_id", "id")
     lines = tables.line.select("line_code", "type_code")
     return {export: tables[table] for table, export in EXPORT_OF.items()} | {
@@ -162,3 +189,12 @@ def exports_from(tables: Tables) -> dict[str, DataFrame]:
         "travelers": tables.traveler.join(logins, "id", "left"),
         "journeys": tables.journey.drop(*PARTITION_COLUMNS["journey"]),
     }
+
+
+def archive_from(tables: Tables, history: str) -> DataFrame:
+    """A history as its archive. Entries keep their ids, and new ones follow in seq order."""
+    entries = tables[history].withColumnRenamed("archive_id", "id")
+    first_id = (entries.selectExpr("max(id)").first()[0] or 0) + 1
+    new = assign_ids(entries.where("id IS NULL"), entries.columns, first_id)
+    columns = StructType.fromDDL(SCHEMAS[ARCHIVE_OF[history]]).names
+    return entries.where("id IS NOT NULL").unionByName(new).select(*columns)

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from threading import Lock
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # HDFS refuses to rename onto an existing file. Elsewhere, this protects threads of one application.
 _renaming = Lock()
 
+PUT_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
+
+def _write_all(stream, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
@@ -46,17 +57,38 @@ class Location:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        files, path = self.hadoop()
+        files.mkdirs(path)
+
     def create_text(self, text: str) -> None:
-        """Make the file appear whole or not at all. Raises FileExistsError if it is there."""
+        """Make the file appear whole or not at all. Raises FileExistsError if it is there.
+
+        Of several applications that try at once, exactly one succeeds. That takes a conditional
+        put on S3 and a hard link on a local disk, because both let a rename replace its target.
+        """
+        files, path = self.hadoop()
+        scheme = files.getUri().getScheme()
+        if scheme == "s3a":
+            try:
+                _write_all(files.createFile(path).must(PUT_IF_ABSENT, True).build(), text)
+            except Py4JJavaError as failure:
+                if self.exists():
+                    raise FileExistsError(self.path) from failure
+                raise
+            return
+
         folder, _, _ = self.path.rpartition("/")
         draft = Location(self.spark, f"{folder}/_draft-{uuid.uuid4().hex}")
-        files, path = draft.hadoop()
-        stream = files.create(path, False)
+        _, written = draft.hadoop()
         try:
-            stream.write(text.encode())
+            _write_all(files.create(written, False), text)
+            if scheme == "file":
+                os.link(*(files.makeQualified(each).toUri().getPath() for each in (written, path)))
+            else:
+                draft.move_to(self)
         finally:
-            stream.close()
-        draft.move_to(self)
+            files.delete(written, False)
 
     def move_to(self, target: Location) -> None:
         """Rename without ever replacing the target."""

@@ -2,7 +2,8 @@
 
 A commit writes only its new and changed rows, each to a fresh folder, and then publishes a small
 manifest that lists the folders in force. Nothing is overwritten, so a job that stops half-way
-leaves the previous state whole, and readers keep the state that they opened.
+leaves the previous state whole, and readers keep the state that they opened. Now and then a commit
+takes the rows of the last few along, so a table's folders grow with the logarithm of its commits.
 
     <root>/manifests/0000000007.json
     <root>/<table>/inserted/batch=0000000007-<token>/...
@@ -14,8 +15,10 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,10 +28,20 @@ from farebox.plans.concurrency import together
 from farebox.schema import NUMBERED_TABLES, PARTITION_COLUMNS, TABLES, UPDATE_KEYS
 from farebox.sources.exports import Exports
 from farebox.sources.files import Location
-from farebox.tables import Tables, union_all, upsert
+from farebox.tables import Tables, as_rows_of, union_all, upsert
 
 Frames = Mapping[str, DataFrame]
 
+# So many commits' folders become one, and so many of those again one, and so on.
+MERGE_FACTOR = 4
+
+
+class Staged(NamedTuple):
+    """Rows that are already written under a store's root, for a commit to adopt as they are."""
+
+    folder: Location
+    schema: StructType
+
 
 class StoreError(RuntimeError):
     """A table is not in the store, or another job changed it first."""
@@ -60,9 +73,13 @@ class Store:
         self._manifest = self._latest_manifest() or self._manifest
 
     def _latest_manifest(self) -> dict | None:
-        manifests = self.root / "manifests"
-        names = manifests.names()
-        return json.loads((manifests / names[-1]).read_text()) if names else None
+        version = self.version or len((self.root / "manifests").names())
+        while self._manifest_file(version + 1).exists():
+            version += 1
+        return json.loads(self._manifest_file(version).read_text()) if version else None
+
+    def _manifest_file(self, version: int) -> Location:
+        return self.root / f"manifests/{version:010d}.json"
 
     @property
     def version(self) -> int:
@@ -90,7 +107,7 @@ class Store:
 
     def commit(
         self,
-        inserted: Frames | None = None,
+        inserted: Mapping[str, DataFrame | Staged] | None = None,
         updated: Frames | None = None,
         replaced: Frames | None = None,
     ) -> None:
@@ -98,18 +115,44 @@ class Store:
         replaced = replaced or {}
         self._publish({**(inserted or {}), **replaced}, updated or {}, forget=replaced)
 
-    def reset(self, tables: Frames) -> None:
-        """Start afresh from these tables, forgetting all others and the requests answered."""
-        self._publish(tables, {}, forget=self.names())
+    def reset(self, tables: Frames, verify: Callable[[Tables], None] | None = None) -> None:
+        """Start afresh from these tables, forgetting all others and the requests answered.
+
+        `verify` sees the tables as written. If it raises, they are never published.
+        """
+        self._publish(tables, {}, forget={*self.names(), *tables}, verify=verify)
+
+    @contextmanager
+    def staging(self, name: str, rows: DataFrame, where: str) -> Iterator[tuple[Staged, DataFrame]]:
+        """Write rows once, laid out so that those satisfying `where` can join a table uncopied.
+
+        Yields these, to be committed inside the block, and all the rows as written.
+        """
+        draft = self.root / f"_draft-{uuid.uuid4().hex}"
+        marked = rows.withColumn("adopted", F.expr(where))
+        _write_parquet(marked, draft.path, ["adopted", *PARTITION_COLUMNS.get(name, [])])
+        try:
+            written = self.spark.read.schema(marked.schema).parquet(draft.path)
+            staged = Staged(draft / "adopted=true", as_rows_of(name, rows).schema)
+            yield staged, written.select(*rows.columns)
+        finally:
+            files, path = draft.hadoop()
+            files.delete(path, True)
 
     def compact(self, *names: str) -> None:
-        """Rewrite tables as one folder each, once many small commits have made them slow."""
+        """Rewrite tables as one folder each, with their updates applied."""
         frames = {name: self.read(name) for name in names}
         if "journey" in frames and self.tables().repeated_journeys:
             frames["journey"] = frames["journey"].distinct()
         self.commit(replaced=frames)
 
-    def _publish(self, inserted: Frames, updated: Frames, forget: Collection[str]) -> None:
+    def _publish(
+        self,
+        inserted: Mapping[str, DataFrame | Staged],
+        updated: Frames,
+        forget: Collection[str],
+        verify: Callable[[Tables], None] | None = None,
+    ) -> None:
         manifest = copy.deepcopy(self._manifest)
         manifest["version"] += 1
         manifest["exported"] = [name for name in manifest["exported"] if name not in forget]
@@ -117,13 +160,26 @@ class Store:
             manifest["tables"].pop(name, None)
 
         batch = f"{manifest['version']:010d}-x{uuid.uuid4().hex[:12]}"
-        writes = []
+        writes, moves = [], []
         for part, frames in (("inserted", inserted), ("updated", updated)):
             for name, rows in frames.items():
                 fresh = {"schema": rows.schema.toNullable().jsonValue()}
-                manifest["tables"].setdefault(name, fresh).setdefault(part, []).append(batch)
-                writes.append(partial(self._write, rows, name, part, batch))
+                entry = manifest["tables"].setdefault(name, fresh)
+                folder = self._folder(name, part, batch)
+                if isinstance(rows, Staged):
+                    entry.pop(f"{part}_commits", None)
+                    moves.append((rows.folder, Location(self.spark, folder)))
+                else:
+                    rows = rows if name in forget else self._with_recent(entry, name, part, rows)
+                    partitions = PARTITION_COLUMNS.get(name, [])
+                    writes.append(partial(_write_parquet, rows, folder, partitions))
+                entry.setdefault(part, []).append(batch)
         together(self.spark, writes)
+        for source, target in moves:
+            source.make_folder()
+            source.move_to(target)
+        if verify:
+            verify(Tables(partial(self._read, manifest), repeated_journeys=False))
         numbered = NUMBERED_TABLES.intersection(inserted).difference(manifest["exported"])
         together(self.spark, [partial(self._note_last_id, manifest, name) for name in numbered])
         self._put_manifest(manifest, touched={*inserted, *updated, *forget})
@@ -131,19 +187,25 @@ class Store:
     def _put_manifest(self, manifest: dict, touched: set[str]) -> None:
         """Publish the next version, on top of any newer commits that left our tables alone."""
         while True:
-            file = self.root / f"manifests/{manifest['version']:010d}.json"
             try:
-                file.create_text(json.dumps(manifest))
+                self._manifest_file(manifest["version"]).create_text(json.dumps(manifest))
                 break
             except FileExistsError:
                 manifest = _on_top_of(self._latest_manifest(), self._manifest, manifest, touched)
         self._manifest = manifest
 
-    def _write(self, rows: DataFrame, name: str, part: str, batch: str) -> None:
-        partitions = PARTITION_COLUMNS.get(name, [])
-        if partitions:
-            rows = rows.hint("rebalance", *partitions)
-        rows.write.partitionBy(*partitions).parquet(self._folder(name, part, batch))
+    def _with_recent(self, entry: dict, name: str, part: str, rows: DataFrame) -> DataFrame:
+        """A commit's rows with those of the folders that it replaces, which leave the entry."""
+        commits = entry[f"{part}_commits"] = entry.get(f"{part}_commits", 0) + 1
+        recent = []
+        while commits % MERGE_FACTOR == 0:
+            commits //= MERGE_FACTOR
+            recent += [entry[part].pop() for _ in range(MERGE_FACTOR - 1)]
+        if not recent:
+            return rows
+        if part == "updated":
+            return upsert(name, self._latest_updates({**entry, part: recent}, name), rows)
+        return rows.unionByName(self._scan({**entry, part: recent}, name, part).drop("batch"))
 
     def _note_last_id(self, manifest: dict, name: str) -> None:
         """Carry the table's largest id forward, so that the next batch need not scan for it."""
@@ -184,6 +246,12 @@ class Store:
         return updates.drop("batch", "age")
 
 
+def _write_parquet(rows: DataFrame, folder: str, partitions: list[str]) -> None:
+    if partitions:
+        rows = rows.hint("rebalance", *partitions)
+    rows.write.partitionBy(*partitions).parquet(folder)
+
+
 def _on_top_of(latest: dict, base: dict, ours: dict, touched: set[str]) -> dict:
     """The manifest that follows `latest` with the changes that we made to `base`."""
 

@@ -1,7 +1,7 @@
 """Running totals over the live gate feed.
 
 Gates repeat rows and deliver some weeks late, and both totals must be exact, so there is no
-watermark: Spark's state store remembers every journey id. Use the RocksDB state store for that.
+watermark: Spark's state store remembers every journey id, in RocksDB under `inbox.follow`.
 Each batch upserts only the totals that it changed. They are absolute values, so a batch that
 Spark repeats after a failure writes the same rows again.
 
@@ -10,10 +10,8 @@ Each function returns a writer to which the caller adds a checkpoint location an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -30,20 +28,6 @@ STATION_TRAFFIC = "station_traffic"
 RIDE_CHARGE = "ride_charge"
 
 
-def _once_each(feed: DataFrame) -> DataFrame:
-    """Each journey the first time it arrives.
-
-    Streaming deduplication shuffles every row, so a gate stuck on one journey would flood a single
-    task. Copies that arrive close together are therefore dropped before the shuffle.
-    """
-
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["id"].to_numpy(), return_index=True)[1])
-
-    return feed.mapInArrow(without_nearby_copies, feed.schema).dropDuplicates(["id"])
-
-
 def _upsert_each_batch(
     store: Store, table: str, totals: DataFrame, finish: Callable[[Tables, DataFrame], DataFrame]
 ) -> DataStreamWriter:
@@ -60,7 +44,8 @@ def count_station_traffic(store: Store, feed: DataFrame) -> DataStreamWriter:
     both_gates = """stack(2, start_station, start_time, true, end_station, end_time, false)
                     AS (station_id, time, is_departure)"""
     totals = (
-        _once_each(feed.drop("traveler_id"))
+        feed.drop("traveler_id")
+        .dropDuplicates(["id"])
         .selectExpr(both_gates)
         .where("station_id IS NOT NULL AND time IS NOT NULL")
         .groupBy("station_id", F.expr(f"{hour_start('time')} AS hour_start"))
@@ -84,7 +69,8 @@ def track_ride_charges(
     `already_billed` shows rides that arrived after their month's bill and will not be charged.
     """
     totals = (
-        _once_each(feed.select("id", "traveler_id", "start_time"))
+        feed.select("id", "traveler_id", "start_time")
+        .dropDuplicates(["id"])
         .groupBy("traveler_id", F.expr(f"{START_MONTH} AS month"))
         .agg(F.expr("count(*) AS rides"), F.expr("max(start_time) AS last_start"))
     )
