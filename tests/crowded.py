@@ -191,4 +191,18 @@ def crowded_exports(seed, requests=1000):
             for paid in [dice.choice([True, False, False, None])]
         ],
         "requests": backlog,
+        "price_archive": [
+            (3 * n, dice.choice(["MON", "GONE"]), dice.ride()[0], dice.pick([1.25], None), 7.5)
+            for n in range(20)
+        ],
+        "status_archive": [
+            (
+                number,
+                dice.pick([EMAILS[dice.traveler() // 10]], None, EMAILS[0].upper()),
+                dice.pick(["MON"], "YR"),
+                datetime(2023, 10, 29, dice.randrange(6), 30),
+                *(dice.pick(STATUSES, None, "pending") for _ in range(2)),
+            )
+            for number in dice.sample(range(-100, 1000), 300)
+        ],
     }

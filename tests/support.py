@@ -26,10 +26,10 @@ def arrow_schema(export):
     return pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
 
 
-def write_exports(folder, exports):
+def write_exports(folder, exports, without=()):
     """Write every export. Rows are dicts or tuples in column order; absent exports are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
+    for name in SCHEMAS.keys() - without:
         schema = arrow_schema(name)
         given = exports.get(name, [])
         records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in given]
@@ -53,6 +53,10 @@ def rows(frame, *columns):
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 
 
+def columns_of(frame):
+    return ", ".join(map(" ".join, frame.dtypes))
+
+
 def _sort_key(row):
     plain = (round(float(v), 6) if isinstance(v, (float, Decimal)) else v for v in row)
     return [(value is not None, value) for value in plain]

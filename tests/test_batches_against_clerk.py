@@ -12,9 +12,12 @@ from farebox.jobs.requests import (
     WRITE_OPERATORS,
     apply_requests,
     network_rollout,
+    outcome_table,
+    refusal_table,
     replay_request_log,
 )
 from farebox.operators import journeys
+from farebox.operators.batches import of_kind
 from farebox.queries import expected_sql
 from farebox.sources.exports import exports_from
 from tests.clerk import Clerk
@@ -65,8 +68,17 @@ class Trial:
                 expected = [tuple(map(row.get, frame.columns)) for row in getattr(self.clerk, name)]
                 actual = rows(frame.distinct() if name == "journeys" else frame)
                 assert_same_rows(actual, expected, name)
-        assert_same_rows(rows(tables.offer_price_history), self.clerk.price_history)
-        assert_same_rows(rows(tables.subscription_status_history), self.clerk.status_history)
+        prices, statuses = tables.offer_price_history, tables.subscription_status_history
+        assert_same_rows(rows(prices.drop("archive_id")), self.clerk.price_history)
+        assert_same_rows(rows(statuses.drop("archive_id")), self.clerk.status_history)
+
+    def check_quarantine(self, operator):
+        """Exactly the refused requests are kept, with all their arguments and their reasons."""
+        refused = self.store.read(outcome_table(operator)).where("outcome <> 'ok'")
+        reasons = {seq: tuple(rest) for seq, *rest in rows(refused, "seq", "outcome", "reason")}
+        sent = rows(of_kind(self.backlog, *operator.kinds))
+        expected = [request + reasons[request[0]] for request in sent if request[0] in reasons]
+        assert_same_rows(rows(self.store.read(refusal_table(operator))), expected, "quarantine")
 
     def check_operator(self, name):
         operator, (details, changed) = WRITE_OPERATORS[name], OPERATORS[name]
@@ -76,6 +88,7 @@ class Trial:
         outcomes = apply_requests(self.store, operator, self.backlog, **options)
         self.check_outcomes(outcomes, self.clerk.answer_all(*operator.kinds), details)
         self.check_tables(changed)
+        self.check_quarantine(operator)
 
 
 def rollout_goes_stage_by_stage_and_commits_once(trial):
@@ -83,6 +96,8 @@ def rollout_goes_stage_by_stage_and_commits_once(trial):
     for _ in range(2):
         trial.check_outcomes(network_rollout(trial.store, trial.backlog), answers)
     trial.check_tables("transport_types fare_zones stations line_stops")
+    for operator in ROLLOUT_OPERATORS:
+        trial.check_quarantine(operator)
     assert trial.store.version == 1
 
 

@@ -166,7 +166,7 @@ def test_a_change_below_a_cent_is_logged_as_two_equal_prices(village):
     exports = village(requests=backlog("update_offer_price", "offer_code price", *calls))
     change = offers.set_offer_prices(exports.tables(), exports["requests"])
     logged = rows(change.inserted["offer_price_history"].orderBy("seq"), "old_price", "new_price")
-    assert logged == [(Decimal("30.00"), Decimal("30.00")), (Decimal("30.00"), Decimal("1.01"))]
+    assert logged == [(30.0, 30.0), (30.0, 1.01)]
 
 
 def test_a_newer_snapshot_logs_changed_rows_but_not_new_ones(village):
@@ -177,9 +177,9 @@ def test_a_newer_snapshot_logs_changed_rows_but_not_new_ones(village):
         subscriptions=[(n, 4, "MON", TODAY, "Registered") for n in (1, 3, 4)],
     ).tables()
     prices = rows(history.price_changes_between(before, after, now))
-    assert prices == [(None, "MON", now, Decimal("10.05"), Decimal("11.00"))]
+    assert prices == [(None, "MON", now, 10.05, 11.0, None)]
     statuses = rows(history.status_changes_between(before, after, now))
-    assert statuses == [(None, "d@x", "MON", now, "Pending", "Registered")]
+    assert statuses == [(None, "d@x", "MON", now, "Pending", "Registered", None)]
 
 
 def test_an_address_is_free_only_once_all_who_were_stored_with_it_have_left(village):

@@ -1,15 +1,19 @@
-"""Each standard query returns what its plain SQL statement returns."""
+"""Each standard query has its stated columns and returns what its plain SQL statement does."""
 
 from itertools import product
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
 from farebox.queries import expected_sql, standard_queries
 from tests.crowded import crowded_exports
-from tests.support import assert_same_rows, duckdb_over, rows, write_exports
+from tests.support import assert_same_rows, columns_of, duckdb_over, rows, write_exports
 
 STATEMENTS = expected_sql()
+COLUMN_LINES = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+COLUMNS = dict(line.split(": ") for line in COLUMN_LINES)
+CASES = [*product(standard_queries(), ["sample"]), *product(STATEMENTS, ["crowded"])]
 
 # The columns that decide the order of each sorted report.
 SORTED_BY = {
@@ -44,6 +48,10 @@ SORTED_BY = {
 
 def check(name, spark, folder):
     result = standard_queries()[name](spark, folder)
+    assert columns_of(result) == COLUMNS[name]
+    if name not in STATEMENTS:
+        assert rows(result)
+        return
     cursor = duckdb_over(folder).execute(STATEMENTS[name])
     assert result.columns == [column[0] for column in cursor.description]
     actual, expected = rows(result), cursor.fetchall()
@@ -60,6 +68,6 @@ def checks(spark, strained, data_dir, tmp_path_factory, side_by_side):
     return side_by_side(test_query, lambda name, kind: check(name, *inputs[kind]))
 
 
-@pytest.mark.parametrize("case", list(product(STATEMENTS, ["sample", "crowded"])), ids="-".join)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
 def test_query(checks, case):
     checks[case].result()

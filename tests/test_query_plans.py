@@ -8,11 +8,13 @@ import pytest
 from farebox import Exports, Store, Tables
 from farebox.functions.dates import Periods
 from farebox.jobs.loading import load_tables
-from farebox.jobs.publishing import report_builders
+from farebox.jobs.publishing import register_sql, report_builders
 from farebox.operators import fares, journeys, pricing, revenue, ridership, staff
+from tests.support import assert_same_rows, rows
 from tests.village import TODAY
 
 JANUARY = Periods.between(date(2024, 1, 1), date(2024, 1, 1))
+UNWANTED = "Python|Arrow|CartesianProduct|BroadcastExchange|BroadcastNestedLoopJoin"
 READ_ONLY = {
     **report_builders(TODAY),
     "non_staff_on_date": lambda tables: staff.non_staff_on_date(tables, [TODAY]),
@@ -40,7 +42,31 @@ def loaded(spark, data_dir, tmp_path_factory):
 def test_no_python_no_product_and_no_forced_broadcast(loaded, configure, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = plan_of(READ_ONLY[name](loaded))
-    assert not re.search("Python|Arrow|CartesianProduct|BroadcastExchange", plan)
+    assert not re.search(UNWANTED, plan)
+
+
+def test_sql_functions_over_a_table_are_equi_joins(spark, loaded, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    register_sql(spark, loaded, TODAY)
+    fare_of_each = "SELECT id, trip_fare(start_station, end_station) FROM journey"
+    for statement in (
+        fare_of_each,
+        "FROM line, LATERAL stations_of_line(line.line_code)",
+        "FROM zone, LATERAL modes_of_zone(zone.id)",
+        "FROM offer, LATERAL subscribers_of(offer.code)",
+        "FROM traveler, LATERAL stations_near(traveler.email)",
+        "FROM traveler, LATERAL timeline_of(traveler.email)",
+    ):
+        assert not re.search(UNWANTED, plan_of(spark.sql(statement))), statement
+    assert_same_rows(rows(spark.sql(fare_of_each)), rows(fares.trip_fares(loaded)))
+
+
+def test_billing_over_raw_exports_hands_its_month_to_the_scan(village, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    plan = plan_of(pricing.monthly_rides(village().tables(), JANUARY))
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
+    assert "GreaterThanOrEqual(start_time,2024-01-01" in pushed
+    assert "LessThan(start_time,2024-02-01" in pushed
 
 
 def test_billing_reads_one_month_and_one_column_and_shuffles_once(loaded, configure):

@@ -10,12 +10,12 @@ from pyspark.errors import PySparkException
 
 from farebox import Exports, Store
 from farebox.jobs import loading
-from farebox.jobs.billing import bill_month
+from farebox.jobs.billing import bill_month, close_month
 from farebox.jobs.requests import apply_requests
 from farebox.operators import subscriptions
 from farebox.plans.concurrency import together
 from farebox.schema import TABLES
-from farebox.sources.exports import EXPORT_OF, FORMATS, InvalidExport
+from farebox.sources.exports import FORMATS, SCHEMAS, InvalidExport
 from farebox.sources.files import Location
 from farebox.sources.store import StoreError
 from tests.crowded import crowded_exports
@@ -50,8 +50,8 @@ def test_odd_rows_survive_a_round_trip(spark, tmp_path, file_format):
     odd["journeys"].append((1, 1, at("03-31 02:30:00.000001"), None, 1, None))
     original = Exports(spark, write_exports(tmp_path / "original", odd))
     copy = Exports(spark, tmp_path / "copy", file_format)
-    loading.save_tables(original.tables(), copy)
-    for name in set(EXPORT_OF.values()):
+    loading.save_tables(original.tables(histories=True), copy)
+    for name in SCHEMAS.keys() - {"requests"}:
         copy.require(name)
         assert_same_rows(rows(copy[name]), rows(original[name]), name)
 
@@ -130,6 +130,36 @@ def test_overlapping_batches_build_on_each_other_and_compact_to_the_same(spark,
     assert store.tables().distinct_journeys().count() == 5
 
 
+def test_thirty_commits_leave_few_folders_to_read(spark, tmp_path):
+    store, folders = Store(spark, tmp_path), []
+    for number in range(30):
+        row = spark.range(number, number + 1, 1, 1)
+        store.commit({"log": row}, {"service": row.selectExpr("id % 7 AS id", "id AS discount")})
+        for name in ("log", "service"):
+            folders.append(len({Path(file).parent for file in store.read(name).inputFiles()}))
+    assert max(folders) <= 6
+    assert sorted(rows(store.read("log"))) == [(n,) for n in range(30)]
+    assert dict(rows(Store(spark, tmp_path).read("service"))) == {n % 7: n for n in range(30)}
+
+
+def test_a_batch_opens_only_the_ledgers_that_can_hold_its_kind(spark, village, tmp_path):
+    exports = village(requests=status_updates("Registered"))
+    store = Store(spark, tmp_path, over=exports.folder.path)
+    # Opening this made-up ledger would fail, as it has none of a ledger's columns.
+    store.commit({"outcomes/ingest_zones": spark.range(1)})
+    outcomes = apply_requests(store, subscriptions.set_subscription_status, exports["requests"])
+    assert rows(outcomes, "outcome") == [("ok",)]
+
+
+def test_each_close_reports_only_its_own_requests(spark, village, tmp_path):
+    calls = ("YR", 1.0), ("YR", 2.0), ("YR", 3.0)
+    exports = village(requests=backlog("update_offer_price", "offer_code price", *calls))
+    store = Store(spark, tmp_path, over=exports.folder.path)
+    for month, own, items in ((1, "seq < 3", 2), (2, "seq = 3", 1)):
+        summary = close_month(store, exports["requests"].where(own), 2024, month, TODAY)
+        assert rows(summary.where("stage = 'change prices'"), "outcome", "items") == [("ok", items)]
+
+
 def test_a_repeated_billing_run_bills_nobody_twice(spark, village, tmp_path):
     earlier_bill = (70, 2, 1, 2024, 1.0, True, None)
     store = Store(spark, tmp_path, over=village(bills=[earlier_bill]).folder.path)

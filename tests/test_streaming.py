@@ -1,19 +1,22 @@
 """Streams end in the same state wherever batches are cut, and after a failure."""
 
-from functools import partial
+from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from farebox import Exports, Store
+from farebox import Store
 from farebox.jobs.requests import outcome_table, refusal_table
-from farebox.operators import billing, subscriptions
-from farebox.queries import expected_sql
-from farebox.sources.files import Location
+from farebox.operators import billing, journeys, subscriptions
 from farebox.streaming import gates, requests
-from farebox.streaming.backfill import backfill
+from farebox.streaming.inbox import follow
+from tests.clerk import Clerk, find
 from tests.crowded import crowded_exports
-from tests.support import assert_same_rows, duckdb_over, rows, write_exports
+from tests.support import arrow_schema, assert_same_rows, read_exports, rows, write_exports
+from tests.village import TODAY
 
 
 class FlakyStore(Store):
@@ -25,54 +28,121 @@ class FlakyStore(Store):
             raise OSError("connection lost")
 
 
-@pytest.fixture
-def interrupted(spark, tmp_path):
-    """Run a job over a crowded export with one failure; return the store and the SQL answers."""
-    folder = write_exports(tmp_path / "exports", crowded_exports(seed=8))
+class Trial:
+    """A stream over crowded exports, and a clerk who starts from the same."""
 
-    def run(job, export, order_by):
-        feed, stream = Exports(spark, folder)[export], Location(spark, tmp_path / "stream")
+    def __init__(self, spark, folder):
+        self.folder = folder
+        exports = write_exports(folder / "exports", crowded_exports(seed=8))
+        self.given = read_exports(exports)
+        self.clerk = Clerk(self.given, TODAY)
+        self.store = FlakyStore(spark, folder / "store", exports)
+
+    def deliver(self, job, export, records):
+        inbox = self.folder / "inbox"
+        inbox.mkdir(exist_ok=True)
+        file = inbox / f"{len(list(inbox.iterdir()))}.parquet"
+        pq.write_table(pa.Table.from_pylist(records, arrow_schema(export)), file)
+        follow(self.store, job, export, str(inbox), str(self.folder / "checkpoint"), True, 2)
+
+    def run_with_a_failure(self, job, export, records):
+        third = len(records) // 3
+        self.deliver(job, export, records[:third])
         with pytest.raises(StreamingQueryException, match="connection lost"):
-            flaky = FlakyStore(spark, tmp_path / "store", folder)
-            backfill(feed, order_by, partial(job, flaky), stream)
-        store = Store(spark, tmp_path / "store")
-        backfill(feed, order_by, partial(job, store), stream)
-        return store, lambda name: duckdb_over(folder).execute(expected_sql()[name]).fetchall()
-
-    return run
-
-
-def test_status_changes_are_neither_lost_nor_logged_twice(interrupted):
-    store, expected = interrupted(requests.track_statuses, "requests", "seq")
-    outcomes = store.read(outcome_table(subscriptions.set_subscription_status))
-    summary = subscriptions.status_summary(store.tables(), outcomes)
-    assert_same_rows(rows(summary), expected("stream_subscription_status"))
-    history = rows(store.read("subscription_status_history"))
-    assert_same_rows(history, expected("subscription_status_log"))
-
-
-def test_payments_may_come_in_any_order_and_unmatched_ones_are_kept(interrupted):
-    store, expected = interrupted(requests.record_payments, "requests", "hash(seq)")
-    outcomes = store.read(outcome_table(billing.record_payments))
-    summary = billing.payment_summary(store.tables(), outcomes)
-    assert_same_rows(rows(summary), expected("stream_bill_payments"))
-    set_aside = rows(store.read(refusal_table(billing.record_payments)), "seq", "reason")
-    assert_same_rows(set_aside, rows(outcomes.where("bill_id IS NULL"), "seq", "reason"))
-
-
-@pytest.mark.parametrize(
-    "job, table, statement",
-    [
-        (gates.count_station_traffic, gates.STATION_TRAFFIC, "stream_station_traffic"),
-        (gates.track_ride_charges, gates.RIDE_CHARGE, "stream_ride_charges"),
-    ],
-)
-def test_gate_totals_ignore_late_repeats(spark, tmp_path, interrupted, job, table, statement):
-    store, expected = interrupted(job, "journeys", "hash(id)")
-    feed = Exports(spark, tmp_path / "exports")["journeys"]
-    stream = Location(spark, tmp_path / "stream")
-    feed.write.parquet((stream / "inbox/everything-again").path)
-    version = store.version
-    backfill(feed, "id", partial(job, store), stream)
-    assert store.version == version + 1
-    assert_same_rows(rows(store.read(table)), expected(statement))
+            self.deliver(job, export, records[third : 2 * third])
+        self.store = Store(self.store.spark, self.folder / "store")
+        self.deliver(job, export, records[2 * third :])
+
+    def check_table(self, name, records):
+        stored = self.store.read(name).drop("start_month", "end_month").distinct()
+        assert_same_rows(rows(stored), [tuple(map(row.get, stored.columns)) for row in records])
+
+    def check_outcomes(self, operator, expected):
+        outcomes = self.store.read(outcome_table(operator))
+        set_aside = self.store.read(refusal_table(operator))
+        assert_same_rows(rows(outcomes, "seq", "outcome"), expected)
+        refused = rows(outcomes.where("outcome <> 'ok'"), "seq", "reason")
+        assert_same_rows(rows(set_aside, "seq", "reason"), refused)
+
+    def check_like_clerk(self, job, operator):
+        in_order = sorted(self.clerk.requests, key=lambda request: request["seq"])
+        self.run_with_a_failure(job, "requests", in_order)
+        answers = self.clerk.answer_all(*operator.kinds)
+        self.check_outcomes(operator, [(each["seq"], each["outcome"]) for each in answers])
+
+    def run_gates_and_repeat_everything(self, job):
+        self.run_with_a_failure(job, "journeys", self.given["journeys"][::-1])
+        version = self.store.version
+        self.deliver(job, "journeys", self.given["journeys"])
+        assert self.store.version == version + 1
+        assert "RocksDB" in Path(self.folder, "checkpoint/offsets/0").read_text()
+
+
+def journeys_are_neither_lost_nor_admitted_twice(trial):
+    trial.check_like_clerk(requests.admit_journeys, journeys.ingest_journeys)
+    trial.check_table("journey", trial.clerk.journeys)
+
+
+def status_changes_are_neither_lost_nor_logged_twice(trial):
+    trial.check_like_clerk(requests.track_statuses, subscriptions.set_subscription_status)
+    trial.check_table("subscription", trial.clerk.subscriptions)
+    history = trial.store.read("subscription_status_history").drop("archive_id")
+    assert_same_rows(rows(history), trial.clerk.status_history)
+
+
+def payments_may_come_in_any_order_and_unmatched_ones_are_kept(trial):
+    trial.run_with_a_failure(requests.record_payments, "requests", trial.given["requests"])
+    expected = []
+    for payment in (each for each in trial.clerk.requests if each["kind"] == "pay_bill"):
+        payer = find(trial.clerk.travelers, email=payment["email"])
+        bill = payer and trial.clerk.bill_of(payer["id"], payment)
+        if matches := bool(bill and bill["amount"]):
+            bill["is_paid"] = True
+        expected.append((payment["seq"], "ok" if matches else "rejected"))
+    trial.check_outcomes(billing.record_payments, expected)
+    trial.check_table("billing", trial.clerk.bills)
+
+
+def station_traffic_ignores_late_repeats(trial):
+    trial.run_gates_and_repeat_everything(gates.count_station_traffic)
+    counts = defaultdict(Counter)
+    for ride in trial.clerk.journeys:
+        for gate in ("start", "end"):
+            station, time = ride[f"{gate}_station"], ride[f"{gate}_time"]
+            if time and find(trial.clerk.stations, id=station):
+                counts[station, time.replace(minute=0)][gate] += 1
+    expected = [(*key, each["start"], each["end"]) for key, each in counts.items()]
+    assert_same_rows(rows(trial.store.read(gates.STATION_TRAFFIC)), expected)
+
+
+def ride_charges_ignore_late_repeats(trial):
+    trial.run_gates_and_repeat_everything(gates.track_ride_charges)
+    starts, expected = defaultdict(list), []
+    for ride in trial.clerk.journeys:
+        if find(trial.clerk.travelers, id=ride["traveler_id"]):
+            month = ride["start_time"].date().replace(day=1)
+            starts[ride["traveler_id"], month].append(ride["start_time"])
+    for (rider, month), times in starts.items():
+        bill = trial.clerk.bill_of(rider, {"bill_year": month.year, "bill_month": month.month})
+        expected.append((rider, month, len(times), 10.0 * len(times), max(times), bool(bill)))
+    assert_same_rows(rows(trial.store.read(gates.RIDE_CHARGE)), expected)
+
+
+STREAMS = [
+    journeys_are_neither_lost_nor_admitted_twice,
+    status_changes_are_neither_lost_nor_logged_twice,
+    payments_may_come_in_any_order_and_unmatched_ones_are_kept,
+    station_traffic_ignores_late_repeats,
+    ride_charges_ignore_late_repeats,
+]
+
+
+@pytest.fixture(scope="module")
+def checks(spark, tmp_path_factory, side_by_side):
+    root = tmp_path_factory.mktemp("streams")
+    return side_by_side(test_stream, lambda check: check(Trial(spark, root / check.__name__)))
+
+
+@pytest.mark.parametrize("case", [(check,) for check in STREAMS], ids=lambda case: case[0].__name__)
+def test_stream(checks, case):
+    checks[case].result()
