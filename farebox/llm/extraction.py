@@ -1,12 +1,13 @@
 """The main text of web pages as a maximum-scoring subsequence (Pasternack and Roth, WWW 2009).
 
 Labelled pages give the chance that each kind of token belongs to the main text. A word scores
-that chance, a tag loses TAG_COST times the chance that it does not, and the main text is the
+that chance, a tag TAG_COST times its logarithm, which is negative, and the main text is the
 stretch of the page with the highest total.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import takewhile
@@ -15,15 +16,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.markup import INLINE, PROSE, Token, text_of, tokens_of
+from farebox.llm.markup import (
+    ARTICLE,
+    INLINE,
+    PROSE,
+    UNMARKED,
+    Token,
+    plainest_landmark,
+    text_of,
+    tokens_of,
+)
 from farebox.llm.parcels import Batches
 
-TAG_COST = 3.25
+TAG_COST = 1.5
 # How many labelled tokens weigh as much as the chance that is assumed without any.
 PRIOR_TOKENS = 20
+# Labelled pages show only some layouts, so no chance falls below this share of the assumed one.
+LEAST_SHARE_OF_PRIOR = 0.2
 
-# Whether a token is a tag, its name, and whether it is inside an article element, which is None
-# on pages that have none. Names come from a fixed list, so there are a few hundred at most.
+# Whether a token is a tag, its name, and whether it is inside the marked content, which is None
+# on pages that mark none. Names come from a fixed list, so there are a few hundred at most.
 Feature = tuple[bool, str, bool | None]
 
 
@@ -39,6 +51,10 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
+def _feature(token: Token, marked: int) -> Feature:
+    return token.is_tag, token.name, None if marked == UNMARKED else token.landmark >= marked
+
+
 def _prior(is_tag: bool, name: str, in_article: bool | None) -> float:
     """The chance of a token being main text that is assumed without labelled pages."""
     if in_article is not None:
@@ -49,16 +65,16 @@ def _prior(is_tag: bool, name: str, in_article: bool | None) -> float:
 
 
 def _weight(is_tag: bool, chance: float) -> float:
-    return -TAG_COST * (1 - chance) if is_tag else chance
+    return TAG_COST * math.log(chance) if is_tag else chance
 
 
 def main_text(html: str, weights: Mapping[Feature, float]) -> str:
     """The text of one page's best stretch."""
     tokens = tokens_of(html)
-    has_article = any(token.in_article and token.count and not token.is_tag for token in tokens)
+    marked = plainest_landmark(tokens)
 
     def score(token: Token) -> float:
-        feature = (token.is_tag, token.name, token.in_article if has_article else None)
+        feature = _feature(token, marked)
         return token.count * (weights.get(feature) or _weight(token.is_tag, _prior(*feature)))
 
     return text_of(tokens[best_stretch(map(score, tokens))])
@@ -80,7 +96,7 @@ def label_by_article(pages: DataFrame, max_pages: int = 5000) -> DataFrame:
 
     @F.udf("string", useArrow=True)
     def article(html):
-        return text_of([token for token in tokens_of(html) if token.in_article])
+        return text_of([token for token in tokens_of(html) if token.landmark == ARTICLE])
 
     sample = marked.where(F.col("lot") <= last).select("html").distinct()
     return sample.withColumn("text", article("html"))
@@ -104,7 +120,7 @@ def _labelled_part(tokens: list[Token], text: str) -> list[Token]:
 def learn_weights(labelled: DataFrame) -> dict[Feature, float]:
     """The score of each kind of token in pages (`html`) whose main `text` is known.
 
-    Each page also counts as if it had no article element, which trains for pages without one.
+    Each page also counts as if it marked neither content nor furniture, to train for such pages.
     Pages with a null or empty label teach nothing.
     """
 
@@ -112,11 +128,11 @@ def learn_weights(labelled: DataFrame) -> dict[Feature, float]:
         inside, total = Counter(), Counter()
         for batch in batches:
             for html, text in zip(*batch.to_pydict().values()):
-                tokens = tokens_of(html)
-                for counter, counted in ((total, tokens), (inside, _labelled_part(tokens, text))):
-                    for token in counted:
-                        counter[token.is_tag, token.name, token.in_article] += token.count
-                        counter[token.is_tag, token.name, None] += token.count
+                folded, unfolded = tokens_of(html), tokens_of(html, fold_furniture=False)
+                for tokens, marked in ((folded, plainest_landmark(folded)), (unfolded, UNMARKED)):
+                    for counter, part in ((total, tokens), (inside, _labelled_part(tokens, text))):
+                        for token in part:
+                            counter[_feature(token, marked)] += token.count
         if total:
             columns = zip(*((*feature, inside[feature], total[feature]) for feature in total))
             yield pa.record_batch(list(columns), "is_tag name in_article inside total".split())
@@ -131,8 +147,9 @@ def learn_weights(labelled: DataFrame) -> dict[Feature, float]:
     )
     weights = {}
     for *feature, inside, total in counts.collect():
-        chance = (inside + PRIOR_TOKENS * _prior(*feature)) / (total + PRIOR_TOKENS)
-        weights[tuple(feature)] = _weight(feature[0], chance)
+        prior = _prior(*feature)
+        chance = (inside + PRIOR_TOKENS * prior) / (total + PRIOR_TOKENS)
+        weights[tuple(feature)] = _weight(feature[0], max(chance, LEAST_SHARE_OF_PRIOR * prior))
     return weights
 
 

@@ -45,6 +45,10 @@ NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 # Scripts written without spaces count a word for every so many characters.
 LONGEST_WORD = 16
 
+# How plainly the author has marked a part of the page as its content.
+UNMARKED, MAIN, ARTICLE = range(3)
+MAIN_ROLE = re.compile(r"""\b(?:role\s*=\s*["']?main|itemprop\s*=\s*["']?articleBody)\b""")
+
 
 class Token(NamedTuple):
     """A tag, or `count` words in a row.
@@ -54,7 +58,7 @@ class Token(NamedTuple):
 
     is_tag: bool
     name: str
-    in_article: bool
+    landmark: int
     count: int
     text: str
 
@@ -65,7 +69,7 @@ class _Scope(NamedTuple):
     element: str = ""
     block: str = "body"
     in_link: bool = False
-    in_article: bool = False
+    landmark: int = UNMARKED
     in_furniture: bool = False
 
 
@@ -81,8 +85,9 @@ def _is_furniture(element: str, attributes: str, in_article: bool) -> bool:
 
 
 class _OpenElements:
-    def __init__(self) -> None:
+    def __init__(self, find_furniture: bool):
         self.scopes = [_Scope()]
+        self._find_furniture = find_furniture
         self._open = Counter()
 
     def close(self, element: str) -> None:
@@ -101,25 +106,28 @@ class _OpenElements:
         if element in ("a", "li") and self.scopes[-1].element == element:
             self.close(element)
         outer = self.scopes[-1]
+        is_main = element == "main" or bool(attributes and MAIN_ROLE.search(attributes))
         # Whatever wraps the main element only looked like furniture.
-        in_furniture = element != "main" and (
-            outer.in_furniture or _is_furniture(element, attributes, outer.in_article)
+        in_furniture = (
+            self._find_furniture
+            and not is_main
+            and (outer.in_furniture or _is_furniture(element, attributes, bool(outer.landmark)))
         )
         self.scopes.append(
             _Scope(
                 element,
                 element if element in KNOWN and element not in INLINE else outer.block,
                 outer.in_link or element == "a",
-                outer.in_article or element == "article",
+                max(outer.landmark, ARTICLE if element == "article" else MAIN * is_main),
                 in_furniture,
             )
         )
         self._open[element] += 1
 
 
-def tokens_of(html: str) -> list[Token]:
-    """A page's tokens, without comments, scripts and styles. Each piece of furniture is one tag."""
-    tokens, elements, position = [], _OpenElements(), 0
+def tokens_of(html: str, fold_furniture: bool = True) -> list[Token]:
+    """A page's tokens, without comments, scripts and styles. Folded furniture is a single tag."""
+    tokens, elements, position = [], _OpenElements(fold_furniture), 0
 
     def add_text(text: str) -> None:
         scope = elements.scopes[-1]
@@ -127,7 +135,7 @@ def tokens_of(html: str) -> list[Token]:
             text = unescape(text)
             count = max(len(words := text.split()), sum(map(len, words[:2])) // LONGEST_WORD)
             name = "a" if scope.in_link else scope.block
-            tokens.append(Token(False, name, scope.in_article, count, text))
+            tokens.append(Token(False, name, scope.landmark, count, text))
 
     for match in MARKUP.finditer(html):
         add_text(html[position : match.start()])
@@ -144,11 +152,17 @@ def tokens_of(html: str) -> list[Token]:
         if not (before.in_furniture and (closing or after.in_furniture)):
             name = "furniture" if after.in_furniture else element if element in KNOWN else "other"
             gap = "" if element in INLINE else " "
-            tokens.append(Token(True, name, before.in_article and after.in_article, 1, gap))
+            tokens.append(Token(True, name, min(before.landmark, after.landmark), 1, gap))
     add_text(html[position:])
     return tokens
 
 
+def plainest_landmark(tokens: list[Token]) -> int:
+    """The plainest marking that any words have."""
+    worded = (token.landmark for token in tokens if token.count and not token.is_tag)
+    return max(worded, default=UNMARKED)
+
+
 def text_of(tokens: list[Token]) -> str:
     """The tokens' text, with single spaces between words and between blocks."""
     return " ".join("".join([token.text for token in tokens]).split())

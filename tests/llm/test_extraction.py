@@ -40,6 +40,7 @@ def test_the_scan_finds_the_best_of_all_stretches(scores):
         ),
         (f"<div class='has-sidebar'><p>{STORY}</p><aside>{STORY * 2}</aside></div>", STORY),
         (f"<form><main><p>{STORY}</main></form>", STORY),
+        (f"<div role=main><h1>A</h1><div>b</div></div><p>{STORY}", "A b"),
         ("<div>a b</div><div>c d</div>", "a b"),
     ],
     ids=lambda value: value[:20],
@@ -94,10 +95,7 @@ def test_sample_articles_are_found_even_without_their_markers(spark, data_dir):
     held_out = [html for page_id, html in pages if page_id % 2]
     markers = re.compile(r'(</?)(article|nav|footer|div class="ad")')
     bare = [markers.sub(r"\1div", html) for html in held_out]
-    right = sum(len(article_of(html)) for html in held_out)
-    texts = [extraction.main_text(html, weights) for html in bare]
-    assert all(article_of(html) in text for html, text in zip(held_out, texts))
-    assert right / sum(map(len, texts)) > 0.9
+    assert [extraction.main_text(html, weights) for html in bare] == list(map(article_of, held_out))
 
 
 def test_odd_rows_each_get_a_text(spark):
