@@ -17,6 +17,7 @@ STEP_SETTINGS = {
     # Once a step's result is written, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

@@ -29,16 +29,19 @@ from farebox.llm.parcels import Batches, Columns, share_of, with_shared_keys
 from farebox.llm.texts import Words, blocks, mix, run_starts
 from farebox.plans.graphs import connected_components
 from farebox.plans.joins import lookup
-from farebox.plans.scratch import materialize
+from farebox.plans.scratch import materialize, workspace
 
-TEXT_BYTES_PER_SHARD = 12 << 20
+TEXT_BYTES_PER_SHARD = 8 << 20
+# Blocks are told apart by so many bits within a shard. That confuses about one in 4,000 with
+# another, which can only add a candidate.
+KEY_BITS_PER_SHARD = 32
 # A band holds the set sizes of one bit length, so there are fewer bands than this.
 MAX_BANDS = 64
 # The length of the one-bit-per-shingle sketch, in 64-bit words.
 PARITY_WORDS = 16
 # The members of a bucket that are compared in one place, at most about.
 CHUNK_MEMBERS = 256
-# With no more open pairs than this per bucket member, comparing them beats another pivot round.
+# With no more open pairs than this per bucket member, comparing them beats drawing new pivots.
 FEW_PAIRS_PER_MEMBER = 4
 
 
@@ -115,8 +118,10 @@ def _membership(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _rarest_blocks(texts: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
+def _rarest_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """(`bucket`, `doc_id`) for those of each sketch's k + 1 rarest blocks that others have too."""
+    shards = shards_for(texts, TEXT_BYTES_PER_SHARD)
+    surplus_bits = np.uint64(max(64 - shards.bit_length() - KEY_BITS_PER_SHARD, 0))
 
     def sketch_blocks(batches: Batches) -> Iterator[Columns]:
         for ids, block in blocks(batches):
@@ -132,16 +137,16 @@ def _rarest_blocks(texts: DataFrame, copies: DataFrame, similarity: Similarity)
                     sketches.append((doc_id, band, spare * MAX_BANDS + band))
             if values:
                 owners, bands, labels = np.repeat(np.array(sketches).T, list(map(len, values)), 1)
-                yield mix(np.concatenate(values) + bands.view(np.uint64)), owners, labels
+                keys = mix(np.concatenate(values) + bands.view(np.uint64))
+                yield keys >> surplus_bits << surplus_bits, owners, labels
 
-    shards = shards_for(texts, TEXT_BYTES_PER_SHARD)
     shared = materialize(with_shared_keys(texts, sketch_blocks, "bucket doc_id sketch", shards))
     # Whatever is not in `shared` occurs once, and whatever is not in `common` twice.
     common = shared.groupBy("bucket").count().where("count > 2")
     commonest_first = Window.partitionBy("doc_id", "sketch").orderBy(F.desc("count"), "bucket")
     return (
         lookup(shared, common, "bucket")
-        .join(copies, "doc_id", "left_anti")
+        .repartition("doc_id")
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(f"rank > sketch DIV {MAX_BANDS}")
         .withColumn("degree", F.count("*").over(Window.partitionBy("doc_id")))
@@ -152,7 +157,7 @@ def _rarest_blocks(texts: DataFrame, copies: DataFrame, similarity: Similarity)
 def _buckets(texts: DataFrame, membership: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of all buckets of several representatives; of equal buckets, only one."""
     copies = membership.where("doc_id <> representative").select("doc_id")
-    members = materialize(_rarest_blocks(texts, copies, similarity))
+    members = materialize(_rarest_blocks(texts, similarity).join(copies, "doc_id", "left_anti"))
     different = (
         members.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.expr("bit_xor(xxhash64(doc_id)) AS digest"))
@@ -177,7 +182,7 @@ def _shingle_sets(texts: DataFrame, members: DataFrame, similarity: Similarity)
             }
             yield pa.record_batch(columns)
 
-    wanted = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = joined_by_id(texts, members.select("doc_id").distinct(), "left_semi")
     return wanted.mapInArrow(
         build, "doc_id bigint, size bigint, parity array<bigint>, shingles array<bigint>"
     )
@@ -257,7 +262,7 @@ def _pivot_pairs(members: DataFrame, attempt: int) -> DataFrame:
 def _components(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """(`node`, `component`) for linked representatives, without listing the links in a group.
 
-    Pivot rounds join a group of near copies with one comparison per member. They go on while they
+    Pivots join a group of near copies with one comparison per member. New ones are drawn while they
     keep halving the open pairs, and whatever is still open then is compared exhaustively.
     """
     components = members.sparkSession.createDataFrame([], "node bigint, component bigint")
@@ -286,7 +291,8 @@ def _components(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
 def _prepared(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     texts = one_per_id(docs.select("doc_id", "text")).select("doc_id", utf8())
     membership = materialize(_membership(texts, similarity))
-    members = materialize(_buckets(texts, membership, similarity))
+    with workspace(docs.sparkSession) as keep:
+        members = keep(_buckets(texts, membership, similarity))
     return membership, members, materialize(_shingle_sets(texts, members, similarity))
 
 
