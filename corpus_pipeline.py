@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the one before it kept, and the folder of tables.
+All but the last return the columns that they were given, extra ones included. All take texts of
+any length and give no rows for none. Rows without an id go and rows that share one count once,
+except in decontamination, which judges every row on its own.
 """
 
 from __future__ import annotations
@@ -18,27 +21,36 @@ from farebox.sources.files import Location
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what passes the base rules and lies in its language's perplexity band."""
+    """Keep what passes the base rules and lies in its language's perplexity band.
+
+    Null and empty texts go.
+    """
     return quality.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of similar documents."""
+    """Keep the smallest id of each group of similar documents. Null and empty texts all stay."""
     return jaccard.keep_one_per_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that share no window with an item of the folder's benchmark."""
+    """Keep the documents that share no window with an item of the folder's benchmark.
+
+    Null and empty texts stay.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that disclose them, and bring `n_chars` up to date."""
+    """Replace identifiers and the terms that disclose them, and bring `n_chars` up to date.
+
+    A null text stays null, and so does its length.
+    """
     return privacy.sanitise(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence."""
+    """Give every piece of every document its place in a sequence. Empty texts get none."""
     return packing.pack_documents(docs, Tokenizer(spark))
 
 
@@ -57,9 +69,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     Each stage is written as Parquet under its name in `output`, by default a new folder in the
     shared checkpoint folder. A run over an `output` that a stopped run left resumes after its last
     finished stage, so use a new one for other documents.
-
-    The first stage drops null and empty texts and rows without an id, and leaves one row per id.
-    Extra columns pass through up to the packing, and an empty table gives an empty result.
     """
     folder = Location(spark, output) if output else new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
