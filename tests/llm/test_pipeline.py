@@ -38,7 +38,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypat
         found = by_id(stage)
         assert stage.dtypes == docs.dtypes and set(found) == left
     assert {n: found[n].text for n in CLEAN} == CLEAN
-    assert found[80].text == f"{prose(80, 150)} [EMAIL]" and found[80].n_chars == len(found[80].text)
+    assert found[80].text == f"{prose(80, 150)} [EMAIL]"
+    assert found[80].n_chars == len(found[80].text)
     assert {doc_id for (doc_id,) in rows(packed.where("bin_id IS NOT NULL"), "doc_id")} == left
 
     never_run = [(name, None) for name, _ in corpus_pipeline.STAGES]
