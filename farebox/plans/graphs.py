@@ -118,9 +118,9 @@ def page_rank(
 ) -> DataFrame:
     """Each `node`'s weighted PageRank `score`; nodes without out-edges feed all nodes evenly.
 
-    Power iteration over the partitioned edges, a join and a sum per step, until the scores are
-    within `tolerance` of the solution in all. Each step's write also yields the two totals that
-    the next one needs.
+    Power iteration over the partitioned edges, a join and a sum per step. It ends once no score,
+    however small, still moves by a share that could leave them `tolerance` from the solution in
+    all. Each step's write also yields the two figures that the next one needs.
     """
     size = max(nodes.count(), 1)
     outflow = edges.groupBy("src").agg(F.expr("sum(weight) AS outflow"))
@@ -128,7 +128,7 @@ def page_rank(
         "node", "outflow IS NULL AS dangling", f"1D / {size} AS score", "0D AS before"
     )
     totals = (
-        F.expr("coalesce(sum(abs(score - before)), 0) AS residual"),
+        F.expr("coalesce(max(abs(score - before) / score), 0) AS residual"),
         F.expr("coalesce(sum(IF(dangling, score, 0)), 0) AS stranded"),
     )
     with workspace(edges.sparkSession) as keep:
