@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import one_per_id, shards_for, steps, utf8
+from farebox.llm.frames import joined_by_id, one_per_id, shards_for, steps, utf8
 from farebox.llm.parcels import Batches, Columns, with_shared_keys
 from farebox.llm.suffix_array import SYMBOL_BYTES, repeated_windows
 from farebox.llm.texts import GOLDEN, blocks, eight_bytes_at, hash_long_spans, joined
@@ -42,7 +42,8 @@ CUT_FACTOR = 10
 
 # A piece has `windows` windows from byte `start` of its document, and its core begins `lead`
 # bytes in. `core` and `digest` are 64-bit hashes of the core and of the whole piece.
-PIECE_COLUMNS = "core digest doc_id start windows lead"
+PLACE = ("doc_id", "start", "windows", "lead")
+PIECE_COLUMNS = " ".join(["core", "digest", *PLACE])
 PIECES = ", ".join(f"{name} bigint" for name in PIECE_COLUMNS.split())
 SPANS = "doc_id bigint, start bigint, end bigint"
 
@@ -93,7 +94,13 @@ def _pieces_with_shared_cores(texts: DataFrame, length: int, reach: int) -> Data
                 hashes = _hashes(data, starts, windows, leads[starts], length, reach)
                 yield *hashes, ids[owners], starts - offsets[owners], windows, leads[starts]
 
-    return with_shared_keys(texts, pieces_in, PIECE_COLUMNS, shards_for(texts, TEXT_BYTES_PER_SHARD))
+    shards = shards_for(texts, TEXT_BYTES_PER_SHARD)
+    return with_shared_keys(texts, pieces_in, PIECE_COLUMNS, shards)
+
+
+def _contents(data: bytes, starts: np.ndarray, windows: np.ndarray, length: int) -> pa.Array:
+    spans = zip(starts.tolist(), (starts + windows + length - 1).tolist())
+    return pa.array([data[start:end] for start, end in spans], pa.binary())
 
 
 def _with_content(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -103,33 +110,39 @@ def _with_content(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame
     def read(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
-            owners, block = batch["pieces"].value_parent_indices(), batch["text"].to_pylist()
-            places = zip(*(each.to_numpy().tolist() for each in (owners, rows["start"], rows["windows"])))
-            content = [block[row][start : start + count + length - 1] for row, start, count in places]
-            yield rows.append_column("content", pa.array(content, pa.binary()))
+            data, offsets = joined(batch["text"].to_pylist())
+            starts = offsets[batch["pieces"].value_parent_indices()] + rows["start"].to_numpy()
+            content = _contents(data, starts, rows["windows"].to_numpy(), length)
+            yield rows.append_column("content", content)
 
     schema = pieces.withColumn("content", F.lit(b"")).schema.toNullable()
-    return texts.join(wanted, "doc_id").mapInArrow(read, schema)
+    return joined_by_id(texts, wanted, "inner").mapInArrow(read, schema)
 
 
 def _cut_finer(pieces: DataFrame, length: int, reach: int) -> DataFrame:
-    """Cut pieces at multiples of `reach` before their core, which equal windows agree on."""
+    """Cut pieces at multiples of `reach` before their core, which equal windows agree on.
+
+    The parts keep their bytes, except for single windows, which their digest settles.
+    """
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = joined(batch["content"].to_pylist())
-            ids, starts, counts, leads = (batch[name].to_numpy() for name in PIECE_COLUMNS.split()[2:])
+            ids, starts, counts, leads = (batch[name].to_numpy() for name in PLACE)
             cores = leads[:, None] - np.arange(0, leads.max() + 1, reach)
             firsts = np.maximum(cores - reach + 1, 0)
             windows = np.minimum(cores + 1, counts[:, None]) - firsts
             rows, parts = np.nonzero(windows > 0)
             cores, firsts, windows = (each[rows, parts] for each in (cores, firsts, windows))
-            hashes = _hashes(data, offsets[rows] + firsts, windows, cores - firsts, length, reach)
-            places = [ids[rows], starts[rows] + firsts, windows, cores - firsts]
-            columns = [each.view(np.int64) for each in hashes] + places
-            yield pa.record_batch(columns, PIECE_COLUMNS.split())
+            begins = offsets[rows] + firsts
+            hashes = _hashes(data, begins, windows, cores - firsts, length, reach)
+            columns = [each.view(np.int64) for each in hashes]
+            columns += [ids[rows], starts[rows] + firsts, windows, cores - firsts]
+            columns.append(_contents(data, begins, windows, length))
+            yield pa.record_batch(columns, [*PIECE_COLUMNS.split(), "content"])
 
-    return pieces.mapInArrow(cut, PIECES)
+    finer = pieces.mapInArrow(cut, f"{PIECES}, content binary")
+    return finer if reach > 1 else finer.drop("content")
 
 
 def _whole_groups(batches: Batches) -> Iterator[list[tuple]]:
@@ -167,16 +180,19 @@ def _repeated_spans(texts: DataFrame, length: int, max_group: int) -> Iterator[D
     reach = min(MAX_REACH, length // 2)
     pieces = materialize(_pieces_with_shared_cores(texts, length, reach))
     while True:
-        place = F.min(F.struct("doc_id", "start", "windows", "lead")).alias("place")
-        kinds = materialize(pieces.groupBy("core", "digest").agg(F.expr("count(*) AS copies"), place))
+        first = F.min(F.struct(*pieces.drop("core", "digest").columns)).alias("first")
+        copies = F.count("*").alias("copies")
+        kinds = materialize(pieces.groupBy("core", "digest").agg(copies, first))
         copied = lookup(pieces, kinds.where("copies > 1"), ["core", "digest"], "left_semi")
         yield copied.selectExpr("doc_id", "start", f"start + windows + {length - 1} AS end")
         if reach == 1:
             return
 
         groups = kinds.groupBy("core").agg(F.expr("count(*) AS rivals")).where("rivals > 1")
-        contested = lookup(kinds, groups, "core", "inner").select("core", "rivals", "place.*")
-        contested = materialize(_with_content(contested, texts, length))
+        contested = lookup(kinds, groups, "core", "inner").select("core", "rivals", "first.*")
+        if "content" not in contested.columns:
+            contested = _with_content(contested, texts, length)
+        contested = materialize(contested)
         yield materialize(_spans_by_suffix_array(contested.where(f"rivals <= {max_group}"), length))
 
         crowded = contested.where(f"rivals > {max_group}")
@@ -224,7 +240,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_group: int = 4096)
             coalesce(get(spans, i - 1).end, 0) + 1,
             coalesce(get(spans, i).start, length(bytes)) - coalesce(get(spans, i - 1).end, 0)
         ))), ''))[0]"""
-    return texts.join(spans, "doc_id", "left").selectExpr(
+    return joined_by_id(texts, spans, "left").selectExpr(
         "doc_id",
         "bigint(length(text)) AS n_bytes",
         "coalesce(spans, array()) AS spans",
