@@ -3,6 +3,9 @@
 A service that logs the whole history at every request stores each conversation once per turn.
 Every prefix of every conversation gets a rolling 128-bit hash, the XOR of the hashes of its
 numbered turns. A conversation is a snapshot if its hash is that of another's proper prefix.
+
+The search sees only a digest of each turn. The texts are shuffled once, straight into the rows in
+which they are rendered.
 """
 
 from __future__ import annotations
@@ -12,11 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.frames import steps
 from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize
 from farebox.plans.windows import Fold, SlicedWindow, total
 
 ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
+# What orders the turns of a conversation and tells them apart.
+TURN_ORDER = ("unnumbered", "turn", "role", "digest")
 
 
 @dataclass(frozen=True)
@@ -36,6 +42,15 @@ class Template:
             text = F.replace(text, F.lit(marker), F.lit(marker[:1] + ZERO_WIDTH_SPACE + marker[1:]))
         return text
 
+    def rendered(self, turn: Column) -> Column:
+        """A turn's `head`, its `body` without the last line feed, and whether it is `trained`."""
+        role = self.defused(F.regexp_replace(turn.role, r"\s", " "))
+        return F.struct(
+            F.concat(F.lit(self.opening), role, F.lit("\n")).alias("head"),
+            F.concat(self.defused(turn.text), F.lit(self.closing)).alias("body"),
+            (turn.role == self.trained_role).alias("trained"),
+        )
+
 
 def _parity(value: str) -> Fold:
     return Fold(
@@ -43,34 +58,38 @@ def _parity(value: str) -> Fold:
     )
 
 
-def _numbered_turns(turns: DataFrame, template: Template) -> DataFrame:
-    """Each distinct turn, rendered, with its `position`, its `end` in characters and its hashes.
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("digest")
+
+
+def _cleaned(turns: DataFrame) -> DataFrame:
+    """The `conv_id`, the `text` and the TURN_ORDER of each row, none of them null."""
+    filled = turns.where("conv_id IS NOT NULL").selectExpr(
+        "conv_id",
+        "isnull(turn) AS unnumbered",
+        "coalesce(turn, 0) AS turn",
+        "coalesce(role, 'unknown') AS role",
+        "coalesce(text, '') AS text",
+    )
+    return filled.select("*", _digest(F.col("text")))
+
+
+def _prefix_hashes(turns: DataFrame) -> DataFrame:
+    """Each distinct turn without its text, with its `position` and its hashes.
 
     `own0` and `own1` hash the turn, and `rolling0` and `rolling1` the conversation up to it.
     """
-    turns = turns.where("conv_id IS NOT NULL").selectExpr(
-        "conv_id", "turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
-    )
-    role = template.defused(F.regexp_replace("role", r"\s", " "))
-    turns = turns.withColumns({"unnumbered": F.isnull("turn"), "digest": F.sha2("text", 256)})
-    window = SlicedWindow(turns, ["conv_id"], ["unnumbered", "turn", "role", "digest"])
-    rendered = turns.distinct().withColumns(
-        {
-            "head": F.concat(F.lit(template.opening), role, F.lit("\n")),
-            "body": F.concat(template.defused(F.col("text")), F.lit(template.closing)),
-        }
-    )
-    numbered = window.running(
-        rendered.drop("text"), position=total("1"), end=total("length(head) + length(body) + 1")
-    )
+    keys = materialize(turns.select("conv_id", *TURN_ORDER).distinct())
+    window = SlicedWindow(keys, ["conv_id"], TURN_ORDER)
+    numbered = window.running(keys, position=total("1"))
     own = {f"own{half}": F.xxhash64(F.lit(half), "position", "role", "digest") for half in (0, 1)}
     rolling = {f"rolling{half}": _parity(f"own{half}") for half in (0, 1)}
     hashed = window.running(numbered.withColumns(own), **rolling)
-    return hashed.select("conv_id", "position", "role", "head", "body", "end", *own, *rolling)
+    return hashed.select(*keys.columns, "position", *own, *rolling)
 
 
 def _maximal(turns: DataFrame) -> DataFrame:
-    """The first `conv_id` and `n_copies` of each conversation that no other continues."""
+    """The first `conv_id`, `length` and `n_copies` of each conversation that none continues."""
     key = ["length", "hash0", "hash1"]
     whole = turns.groupBy("conv_id").agg(F.count("*"), F.bit_xor("own0"), F.bit_xor("own1"))
     different = whole.toDF("conv_id", *key).groupBy(*key)
@@ -80,10 +99,31 @@ def _maximal(turns: DataFrame) -> DataFrame:
     return (
         different.agg(F.expr("min(conv_id) AS conv_id"), F.expr("count(*) AS n_copies"))
         .join(continued.toDF(*key).distinct(), key, "left_anti")
-        .select("conv_id", "n_copies")
+        .select("conv_id", "length", "n_copies")
     )
 
 
+def _gathered(turns: DataFrame, overflow: DataFrame) -> DataFrame:
+    """The distinct `turns` of each `conv_id` and `part`; `overflow` places those beyond part 0.
+
+    Repeated rows fall together before the shuffle, so no task gets more than a part of one group.
+    """
+    placed = lookup(turns, overflow, ["conv_id", *TURN_ORDER])
+    return placed.groupBy("conv_id", F.expr("coalesce(part, 0) AS part")).agg(
+        F.expr("collect_set(struct(unnumbered, turn, role, text)) AS turns")
+    )
+
+
+def _in_order(turns: Column, template: Template) -> Column:
+    """An array of turns, sorted by TURN_ORDER and rendered."""
+
+    def sortable(turn: Column) -> Column:
+        order = (turn.unnumbered, turn.turn, turn.role, _digest(turn.text))
+        return F.struct(*order, template.rendered(turn).alias("rendered"))
+
+    return F.sort_array(F.transform(turns, sortable)).rendered
+
+
 def format_conversations(
     turns: DataFrame, template: Template = Template(), max_turns_per_row: int = 4096
 ) -> DataFrame:
@@ -98,24 +138,25 @@ def format_conversations(
     come last, and ties are ordered by role and then by the SHA-256 of their text. Rows without a
     `conv_id` are left out, other columns are ignored, and an empty log gives an empty result.
     """
-    turns = materialize(_numbered_turns(turns, template))
-    kept = lookup(turns, _maximal(turns), "conv_id", "inner")
-    part = F.expr(f"(position - 1) DIV {max_turns_per_row} AS part")
-    parts = kept.groupBy("conv_id", part, "n_copies").agg(
-        F.expr("sort_array(collect_list(struct(position, role, head, body, end))) AS turns"),
-        F.expr("min(end - length(head) - length(body)) AS shift"),
-    )
-    trained = F.filter("turns", lambda turn: turn.role == template.trained_role)
-
-    def span_of(turn: Column) -> Column:
-        end = turn.end - F.col("shift")
-        return F.struct((end - F.length(turn.body)).alias("start"), end.alias("end"))
-
-    return parts.select(
+    turns = _cleaned(turns)
+    with steps(turns.sparkSession) as keep:
+        hashed = materialize(_prefix_hashes(turns))
+        placed = hashed.withColumn("part", F.expr(f"(position - 1) DIV {max_turns_per_row}"))
+        overflow = keep(placed.where("part > 0").select("conv_id", *TURN_ORDER, "part"))
+        every_part = f"explode(sequence(0L, (length - 1) DIV {max_turns_per_row})) AS part"
+        wanted = keep(_maximal(hashed).selectExpr("conv_id", every_part, "n_copies"))
+
+    parts = _gathered(turns, overflow).join(wanted.hint("shuffle_hash"), ["conv_id", "part"])
+    starts = """aggregate(turns, array(0L), (starts, turn) ->
+        starts || array(element_at(starts, -1) + length(turn.head) + length(turn.body) + 1))"""
+    spans = f"""zip_with(turns, {starts}, (turn, start) -> IF(turn.trained, named_struct(
+        'start', start + length(turn.head),
+        'end', start + length(turn.head) + length(turn.body)), NULL))"""
+    return parts.withColumn("turns", _in_order(F.col("turns"), template)).selectExpr(
         "conv_id",
         "part",
-        F.expr("bigint(size(turns)) AS n_turns"),
+        "bigint(size(turns)) AS n_turns",
         "n_copies",
-        F.expr(r"array_join(transform(turns, turn -> turn.head || turn.body || '\n'), '') AS text"),
-        F.transform(trained, span_of).alias("loss_spans"),
+        r"array_join(transform(turns, turn -> turn.head || turn.body || '\n'), '') AS text",
+        f"array_compact({spans}) AS loss_spans",
     )

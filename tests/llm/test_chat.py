@@ -1,5 +1,6 @@
 """Collapsing snapshots against comparing all prefixes. All turns are made up for the tests."""
 
+import hashlib
 import random
 
 import pytest
@@ -59,5 +60,20 @@ def test_odd_turns_have_a_fixed_place_and_cannot_forge_others(spark):
     }
 
 
+def test_tied_and_repeated_turns_keep_their_order_across_parts(spark):
+    texts = [f"tied {n}" for n in range(30)]
+    log = frame(spark, TURNS, [(1, 0, "user", text) for text in texts] * 3)
+    parts = format_conversations(log, BRACKETS, max_turns_per_row=7).orderBy("part").collect()
+    texts.sort(key=lambda text: hashlib.sha256(text.encode()).hexdigest())
+    assert [part.n_turns for part in parts] == [7, 7, 7, 7, 2]
+    assert "".join(part.text for part in parts) == rendered(("user", text) for text in texts)
+
+
+def test_the_texts_are_shuffled_once(spark, capsys):
+    format_conversations(frame(spark, TURNS, [(1, 0, "user", "hi")])).explain()
+    # One shuffle gathers the texts, and the other brings them the ids of the wanted rows.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_log_stays_empty(spark):
     assert format_conversations(frame(spark, TURNS, [])).isEmpty()
