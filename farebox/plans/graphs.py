@@ -20,6 +20,9 @@ from farebox.tables import union_all
 # This module's functions travel with their tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# More than any path costs.
+UNREACHED = 2**63 - 1
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge together with its reverse."""
@@ -97,20 +100,36 @@ def _dijkstra(neighbours: dict, origin) -> dict:
 
 
 def _relax_by_joins(edges: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Bellman-Ford that extends only the paths improved in the last iteration."""
-    origins = pairs.select("origin").distinct()
-    best = origins.selectExpr("origin", "origin AS target", "0L AS cost", "true AS improved")
+    """Bellman-Ford that extends only the paths improved in the last iteration.
+
+    A path that costs as much as its origin's farthest target can help no target and is forgotten.
+    So a search stays near its origin, and once it is over, only its targets are carried along.
+    """
     steps = edges.selectExpr("src AS target", "dst", "cost AS step")
-    while not best.where("improved").isEmpty():
-        extended = lookup(best.where("improved"), steps, "target", "inner").selectExpr(
-            "origin", "dst AS target", "cost + step AS cost"
-        )
+    carried = pairs.selectExpr("origin", "target", "true AS wanted", "bigint(NULL) AS known")
+    extended = pairs.selectExpr("origin", "origin AS target", "0L AS cost")
+    while True:
         best = materialize(
-            union_all([best.withColumn("known", F.col("cost")), extended])
+            union_all([carried, extended])
             .groupBy("origin", "target")
-            .agg(F.expr("min(cost) AS cost"), F.expr("NOT min(cost) <=> min(known) AS improved"))
+            .agg(
+                F.expr("min(cost) AS cost"),
+                F.expr("NOT min(cost) <=> min(known) AS improved"),
+                F.expr("bool_or(wanted) IS TRUE AS wanted"),
+            )
+        )
+        if best.where("improved").isEmpty():
+            return best.where("wanted").select("origin", "target", "cost")
+        searches = best.groupBy("origin").agg(
+            F.expr("min(cost) FILTER (WHERE improved) AS nearest"),
+            F.expr(f"max(coalesce(cost, {UNREACHED}L)) FILTER (WHERE wanted) AS farthest"),
+        )
+        best = lookup(best, searches.where("nearest < farthest"), "origin")
+        carried = best.where("wanted OR cost < farthest").selectExpr(
+            "origin", "target", "cost", "wanted", "cost AS known"
         )
-    return best.drop("improved")
+        frontier = lookup(best.where("improved AND cost < farthest"), steps, "target", "inner")
+        extended = frontier.selectExpr("origin", "dst AS target", "cost + step AS cost")
 
 
 def page_rank(

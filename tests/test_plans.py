@@ -161,6 +161,24 @@ def test_shortest_distances_equal_floyd_warshall(spark, configure, weighted_edge
     assert_same_rows(rows(found), expected)
 
 
+def test_a_search_by_joins_goes_no_further_than_its_targets(strained, monkeypatch):
+    written, materialize = [], graphs.materialize
+
+    def counted(table):
+        table = materialize(table)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(graphs, "materialize", counted)
+    line, detour = [(node, node + 1, 1) for node in range(200)], (0, 3, 5)
+    found = graphs.shortest_distances(
+        frame(strained, "src dst cost", [*line, detour]),
+        frame(strained, "origin target", [(0, 3), (50, 51), (50, 51), (70, 70), (199, 0)]),
+    )
+    assert_same_rows(rows(found), [(0, 3, 3), *[(50, 51, 1)] * 2, (70, 70, 0), (199, 0, None)])
+    assert len(written) < 10 and max(written[1:]) < 15
+
+
 @pytest.mark.parametrize("damping, tolerance", [(0.85, 1e-11), (0.5, 1e-4)])
 def test_page_rank_is_within_its_tolerance(spark, weighted_edges, damping, tolerance):
     flow = np.zeros((12, 12))
