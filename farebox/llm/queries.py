@@ -123,7 +123,7 @@ def conflict_free_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def expected_sql() -> dict[str, str]:
-    """DuckDB SQL for each query that has any, over the tables as views."""
+    """DuckDB SQL over the tables as views, by the name of what it computes."""
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for file in (files(__package__) / "sql").iterdir()
