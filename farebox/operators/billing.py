@@ -20,6 +20,7 @@ from farebox.functions.guards import Guard, accepted, decide, error, ok, outcome
 from farebox.functions.money import exact_sum
 from farebox.operators.batches import UNKNOWN_TRAVELER, handles, with_traveler
 from farebox.operators.pricing import ACCOUNT, STANDARD_TARIFF, Tariff, price_accounts
+from farebox.plans.concurrency import together
 from farebox.plans.joins import lookup
 from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize
@@ -98,20 +99,10 @@ def without_bill(bills: DataFrame, accounts: DataFrame, periods: Periods) -> Dat
     return accounts.join(in_range, ACCOUNT, "left_anti")
 
 
-def _charges(
-    tables: Tables,
-    accounts: DataFrame,
-    periods: Periods,
-    tariff: Tariff,
-    own_bills: DataFrame | None = None,
-) -> DataFrame:
-    """The accounts that have no bill yet and come to something, priced.
-
-    For a small share of all accounts, pass the stored bills that they have as `own_bills`.
-    """
-    selective = own_bills is not None
-    priced = price_accounts(tables, accounts, periods, tariff, selective).where("amount <> 0")
-    return without_bill(own_bills if selective else tables.billing, priced, periods)
+def _charges(tables: Tables, accounts: DataFrame, periods: Periods, tariff: Tariff) -> DataFrame:
+    """The accounts that have no bill yet and come to something, priced."""
+    priced = price_accounts(tables, accounts, periods, tariff).where("amount <> 0")
+    return without_bill(tables.billing, priced, periods)
 
 
 def number_bills(
@@ -223,17 +214,18 @@ def _with_payer(tables: Tables, requests: DataFrame) -> DataFrame:
     return materialize(with_traveler(tables, requests).drop("email"))
 
 
-def _issue_missing(
-    tables: Tables, stored: DataFrame, requests: DataFrame, today: date, tariff: Tariff
-) -> DataFrame:
-    """The missing bills that requests call for, each under the seq of the first to do so."""
-    accounts = (
-        billable(requests.where("traveler_id IS NOT NULL"), today)
-        .groupBy(*ACCOUNT)
-        .agg(F.expr("min(seq) AS seq"))
-    )
-    periods = Periods.spanned_by(billable(requests, today))
-    return number_bills(tables, _charges(tables, accounts, periods, tariff, stored), "seq")
+def _stored_and_missing(
+    tables: Tables, requests: DataFrame, today: date, tariff: Tariff
+) -> tuple[DataFrame, DataFrame]:
+    """The stored bills that requests name, and the missing ones, each under the first such seq."""
+    dated = billable(requests, today)
+    independent = (lambda: bills_asked_for(tables, requests), lambda: Periods.spanned_by(dated))
+    stored, periods = together(requests.sparkSession, independent)
+    asked = dated.where("traveler_id IS NOT NULL").groupBy(*ACCOUNT).agg(F.expr("min(seq) AS seq"))
+    # Most months asked for have their bill, so few accounts are left to filter the journeys by.
+    missing = materialize(without_bill(stored, asked, periods))
+    priced = price_accounts(tables, missing, periods, tariff, selective=True)
+    return stored, number_bills(tables, priced.where("amount <> 0"), "seq")
 
 
 @handles("add_bill")
@@ -242,8 +234,7 @@ def issue_bills(
 ) -> Change:
     """Issue single travelers' bills for finished months that are not billed yet."""
     requests = _with_payer(tables, requests)
-    stored = bills_asked_for(tables, requests)
-    issued = _issue_missing(tables, stored, requests, today, tariff)
+    stored, issued = _stored_and_missing(tables, requests, today, tariff)
     decided = decide(with_bill(stored, requests, issued), issue_guards(today))
     own = issued.selectExpr("seq", "id AS bill_id", "amount", "discount")
     report = outcomes(decided).join(own, "seq", "left")
@@ -263,8 +254,7 @@ def settle_bills(
 ) -> Change:
     """Mark bills as paid, first issuing those that are missing. Paying twice is harmless."""
     requests = _with_payer(tables, requests)
-    stored = bills_asked_for(tables, requests)
-    issued = _issue_missing(tables, stored, requests, today, tariff)
+    stored, issued = _stored_and_missing(tables, requests, today, tariff)
     decided = decide(with_bill(stored, requests, issued), payment_guards(today))
     paid = (f"IF(outcome = 'ok', {column}, NULL) AS {column}" for column in ("bill_id", "amount"))
     report = materialize(outcomes(decided, *paid))
