@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farebox.functions.dates import TOO_LONG, Periods, period_of
 from farebox.functions.guards import decide, error, rejected
 from farebox.operators.batches import UNKNOWN_TRAVELER, handles, insertion, with_traveler
+from farebox.plans.concurrency import together
 from farebox.plans.joins import lookup, mark_known
 from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize
@@ -96,12 +97,11 @@ def _unblocked(requests: DataFrame, journeys: DataFrame) -> DataFrame:
     return reached.where("(reach >= start_time) IS NOT TRUE").drop("at", "reach")
 
 
-def _in_islands(requests: DataFrame, like: DataFrame) -> DataFrame:
+def _in_islands(requests: DataFrame, window: SlicedWindow) -> DataFrame:
     """Start a new `island` wherever a traveler's requests leave time free.
 
     Only requests of one island compete. Most are `alone` on theirs and need no turn.
     """
-    window = SlicedWindow(like, ["traveler_id"], ["start_time", "seq"])
     reached = window.preceding(requests, reach=highest("greatest(start_time, end_time)"))
     placed = window.running(reached, island=latest("IF(reach >= start_time, NULL, seq)"))
     marked = window.mark_run_ends(placed, "island", "is_last")
@@ -148,11 +148,17 @@ def ingest_journeys(tables: Tables, requests: DataFrame) -> Change:
         "end_time",
         f"end_time > start_time AND {STATIONS_KNOWN} AS storable",
     )
-    contenders = materialize(_in_islands(_unblocked(timed, _stored_near(tables, timed)), timed))
+    independent = (
+        lambda: _unblocked(timed, _stored_near(tables, timed)),
+        lambda: SlicedWindow(timed, ["traveler_id"], ["start_time", "seq"]),
+        lambda: tables.next_id("journey"),
+    )
+    unblocked, by_start, first_id = together(requests.sparkSession, independent)
+    contenders = materialize(_in_islands(unblocked, by_start))
     winners = settle_in_order(contenders.where("NOT alone"), ["island"], Diary, _StillUnderWay)
     cleared = union_all([contenders.where("alone"), winners]).selectExpr("seq", "true AS cleared")
     decided = decide(checked.join(cleared, "seq", "left"), ADMISSION_GUARDS)
-    numbered = assign_ids(decided, ["seq"], tables.next_id("journey"), where="outcome = 'ok'")
+    numbered = assign_ids(decided, ["seq"], first_id, where="outcome = 'ok'")
     return insertion("add_journey", numbered, "traveler_id", "start_time", "id AS journey_id")
 
 
