@@ -138,6 +138,9 @@ def _strangers(exports: ExportsByName) -> DataFrame:
 
 def audit_references(exports: ExportsByName) -> DataFrame:
     """The values that name a traveler, employee, station, zone, mode or offer that is missing."""
+    # Each export's files are listed once, so the strangers and their rows come from the same ones.
+    needed = {*FOREIGN_KEYS, "transport_types", "fare_zones", "stations", "travelers", "offers"}
+    exports = {name: exports[name] for name in needed}
     parents = {
         "mode": exports["transport_types"].selectExpr("code AS id"),
         "zone": exports["fare_zones"],
