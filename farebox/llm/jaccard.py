@@ -32,6 +32,8 @@ from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize, workspace
 
 TEXT_BYTES_PER_SHARD = 8 << 20
+# How many sketch blocks a task sorts at a time. It holds several copies of them beside its texts.
+BLOCKS_PER_SORT = 1 << 18
 # Blocks are told apart by so many bits within a shard. That confuses about one in 4,000 with
 # another, which can only add a candidate.
 KEY_BITS_PER_SHARD = 32
@@ -140,7 +142,10 @@ def _rarest_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 keys = mix(np.concatenate(values) + bands.view(np.uint64))
                 yield keys >> surplus_bits << surplus_bits, owners, labels
 
-    shared = materialize(with_shared_keys(texts, sketch_blocks, "bucket doc_id sketch", shards))
+    columns = "bucket doc_id sketch"
+    shared = materialize(
+        with_shared_keys(texts, sketch_blocks, columns, shards, block_entries=BLOCKS_PER_SORT)
+    )
     # Whatever is not in `shared` occurs once, and whatever is not in `common` twice.
     common = shared.groupBy("bucket").count().where("count > 2")
     commonest_first = Window.partitionBy("doc_id", "sketch").orderBy(F.desc("count"), "bucket")

@@ -114,12 +114,13 @@ def dealt(
     shard_of: Callable[..., np.ndarray],
     shards: int,
     fan_out: int = MAX_FAN_OUT,
+    block_entries: int = BLOCK_ENTRIES,
 ) -> DataFrame:
     """Parcels of the entries that `produce` makes from each partition, each for a single shard."""
 
-    def hop(source: DataFrame, entries_of: Callable, span: int) -> DataFrame:
+    def hop(source: DataFrame, entries_of: Callable, span: int, entries: int) -> DataFrame:
         def send(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for block in gathered(entries_of(batches)):
+            for block in gathered(entries_of(batches), entries):
                 block = by_key(*block)
                 targets = shard_of(*block) // np.uint64(span)
                 order = np.argsort(targets.astype(np.min_scalar_type(shards)), kind="stable")
@@ -134,11 +135,11 @@ def dealt(
     span = 1
     while span * fan_out < shards:
         span *= fan_out
-    parcels = hop(rows, produce, span)
+    parcels = hop(rows, produce, span, block_entries)
     while span > 1:
         span //= fan_out
         relayed = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
-        parcels = hop(relayed, opened, span)
+        parcels = hop(relayed, opened, span, BLOCK_ENTRIES)
     return parcels
 
 
@@ -165,6 +166,7 @@ def with_shared_keys(
     names: str,
     shards: int,
     row_id: str = "doc_id",
+    block_entries: int = BLOCK_ENTRIES,
 ) -> DataFrame:
     """As rows of the given bigint columns, the entries whose key, a hash, occurs more than once.
 
@@ -175,7 +177,7 @@ def with_shared_keys(
     alone, witness, spread = range(3)
 
     def marked(batches: Batches) -> Iterator[Columns]:
-        for block in gathered(produce(batches)):
+        for block in gathered(produce(batches), block_entries):
             keys, *others = by_key(*block)
             states = np.full(len(keys), alone, np.uint8)
             repeats = np.flatnonzero(keys[1:] == keys[:-1])
@@ -200,5 +202,6 @@ def with_shared_keys(
             yield pa.record_batch(columns, names.split())
 
     schema = ", ".join(f"{name} bigint" for name in names.split())
-    sent = dealt(rows.sortWithinPartitions(row_id), marked, shard_of, shards)
+    in_order = rows.sortWithinPartitions(row_id)
+    sent = dealt(in_order, marked, shard_of, shards, block_entries=block_entries)
     return by_shard(sent).mapInArrow(shared, schema)
