@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import joined_by_id, one_per_id, steps
+from farebox.llm.frames import joined_by_id, one_per_id, shards_for, steps
 from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize
+from farebox.session import overridden
 
 # Possessive repeats and look-behinds change no match. They keep the search linear and off the
 # stack on long runs of letters or digits.
@@ -37,6 +38,10 @@ IS_VALID = """CASE kind
     WHEN 'phone' THEN length(digits) BETWEEN 9 AND 15
     ELSE true END"""
 LETTER = r"[\p{L}\p{M}\p{N}]"
+# A document's terms already lie in one task, so a join by document and stretch need not move them.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# A task sorts a row for each word of its texts, which takes many times their size.
+TEXT_BYTES_PER_SHARD = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -44,15 +49,19 @@ class Policy:
     """What is protected, and how strictly.
 
     `names` are protected besides the identifiers, as whole words in any case. A term is masked if
-    it reveals at least 1 / `strictness` of an entity's information and stands within `reach` code
-    points of it in `min_documents` or more. It is masked in those documents, or with `everywhere`
-    in all. It is cut to its first `stem` characters if these reveal too little, else removed.
+    it reveals at least 1 / `strictness` of an entity's information: in the documents where it
+    stands within `reach` code points of the entity, or with `everywhere` in all. It is cut to its
+    first `stem` characters if these reveal too little, else removed.
+
+    A term and an entity that meet in just one document may do so by chance, so that document
+    counts as `lone_weight` (above 0; 1 for no smoothing) among those with the term. A term that
+    occurs nowhere else reveals all of the entity's information at any weight.
     """
 
     names: tuple[str, ...] = ()
     strictness: float = 1.5
     reach: int = 100
-    min_documents: int = 2
+    lone_weight: float = 0.5
     stem: int = 3
     everywhere: bool = False
 
@@ -109,7 +118,7 @@ def _terms(texts: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
     )
     is_near = f"start - last <= {reach} AND first - end <= {reach}"
     return (
-        placed.join(nearby, ["doc_id", "stretch"], "left")
+        placed.join(nearby.hint("shuffle_hash"), ["doc_id", "stretch"], "left")
         .groupBy(*terms.columns)
         .agg(
             F.expr(f"collect_set(entity) FILTER (WHERE {is_near}) AS entities"),
@@ -130,26 +139,31 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
 def _disclosing_spans(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """The spans of terms over the disclosure threshold, with their `replacement`."""
     entities = materialize(
-        mentions.groupBy("entity")
-        .agg(F.expr("count(DISTINCT doc_id) AS with_entity"))
-        .where(f"with_entity >= {policy.min_documents}")
+        mentions.groupBy("entity").agg(F.expr("count(DISTINCT doc_id) AS with_entity"))
     )
-    holders = lookup(mentions, entities, "entity", "left_semi").select("doc_id").distinct()
-    hinted = texts if policy.names else texts.where(F.col("text").rlike(HINT))
+    holders = mentions.select("doc_id").distinct()
+    hinted = texts if policy.names or policy.everywhere else texts.where(F.col("text").rlike(HINT))
+    hinted = hinted.repartition(shards_for(hinted, TEXT_BYTES_PER_SHARD), "doc_id")
     searched = texts if policy.everywhere else joined_by_id(hinted, holders, "left_semi")
-    terms = materialize(_terms(searched, mentions, policy.reach))
+    terms = _terms(searched, mentions, policy.reach)
+    if not policy.everywhere:
+        meets = F.expr("max(size(entities)) OVER (PARTITION BY doc_id, term) > 0")
+        terms = terms.withColumn("meets", meets).where("meets").drop("meets")
+    with overridden(texts.sparkSession, JOIN_IN_PLACE):
+        terms = materialize(terms)
     frequencies = materialize(_document_frequencies(texts))
 
     meetings = terms.selectExpr("doc_id", "term", "explode(entities) AS entity").distinct()
     together = meetings.groupBy("term", "entity").agg(F.expr("count(*) AS with_both"))
-    pairs = together.where(f"with_both >= {policy.min_documents}")
-    pairs = lookup(lookup(pairs, entities, "entity", "inner"), frequencies, "term")
+    pairs = lookup(lookup(together, entities, "entity", "inner"), frequencies, "term")
     # A stem is in at least as many documents as its commonest term, which caps what it reveals.
     stem = F.substring("term", 1, policy.stem).alias("stem")
     stems = frequencies.groupBy(stem).agg(F.expr("max(with_term) AS with_stem"))
     size = f"{texts.count()}D"
     allowed = f"ln({size} / with_entity) / {policy.strictness}D"
-    revealed = f"ln({size} / with_entity * (with_both / greatest(with_term, with_both)))"
+    near = f"IF(with_both = 1, {policy.lone_weight}D, with_both)"
+    apart = "greatest(with_term - with_both, 0)"
+    revealed = f"ln({size} / with_entity * ({near} / ({near} + {apart})))"
     is_vague = f"stem <> term AND ln({size} / with_stem) < {allowed}"
     risky = (
         lookup(pairs.select("*", stem), stems, "stem")

@@ -23,7 +23,8 @@ def write_tables(spark, folder, docs):
 def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     poor = {50: None, 51: "", 52: "spam " * 100}
     copies = {60: CLEAN[0], 61: edited(CLEAN[1], 0, 2)}
-    leaks, private = {70: f"{prose(70, 100)} {ITEM}"}, {80: f"{prose(80, 150)} ann@example.org"}
+    leaks = {70: f"{prose(70, 100)} {ITEM}"}
+    private = {80: f"{prose(80, 150)} Quillon ann@example.org"}
     texts = CLEAN | poor | copies | leaks | private
     given = [(n, text, "xx", str(n % 5), len(text or "")) for n, text in texts.items()]
     long = 90, prose(90, 100_000), None, None, None
@@ -38,7 +39,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypat
         found = by_id(stage)
         assert stage.dtypes == docs.dtypes and set(found) == left
     assert {n: found[n].text for n in CLEAN} == CLEAN
-    assert found[80].text == f"{prose(80, 150)} [EMAIL]"
+    # The surname occurs nowhere else, and two words near the address in just one other document.
+    generalised = prose(80, 150).replace("sulévi", "sul*").replace("tatavi", "tat*")
+    assert found[80].text == f"{generalised}  [EMAIL]"
     assert found[80].n_chars == len(found[80].text)
     assert {doc_id for (doc_id,) in rows(packed.where("bin_id IS NOT NULL"), "doc_id")} == left
 

@@ -10,7 +10,7 @@ from collections import defaultdict
 
 import pytest
 
-from farebox.llm import privacy
+from farebox.llm import jaccard, privacy
 from farebox.llm.privacy import Policy
 from tests.llm.support import DOCUMENTS, by_id, frame, prose, sample_rows, with_clashes
 from tests.support import rows
@@ -59,8 +59,9 @@ def spans_by_hand(texts, policy):
     spans = [{mention[:3] for mention in each} for each in mentions]
     for (term, entity), both in with_both.items():
         content = math.log(len(texts) / len(with_entity[entity]))
-        revealed = content + math.log(len(both) / len(with_term[term]))
-        if len(both) >= policy.min_documents and revealed >= content / policy.strictness:
+        near = len(both) if len(both) > 1 else policy.lone_weight
+        revealed = content + math.log(near / (near + len(with_term[term] - both)))
+        if revealed >= content / policy.strictness:
             for doc_id in both:
                 spans[doc_id] |= places[doc_id, term]
     return {
@@ -97,6 +98,8 @@ REWRITTEN = {
     "é 10.0.0.2; " * 20_000: "é [IP]; " * 20_000,
     "": "",
     None: None,
+    # Words that are common away from the identifiers give none of them away.
+    **{f"call 𝒜 or é {n}": f"call 𝒜 or é {n}" for n in range(5)},
 } | {f"the climate {'x' * n}": f"the climate {'x' * n}" for n in range(60)}
 
 
@@ -109,6 +112,23 @@ def test_entities_are_masked_and_revealing_terms_generalised_or_removed(spark):
     assert {row.spans for row in found.values()} == {"clash"}
 
 
+def test_a_surname_beside_a_one_off_identifier_is_masked_after_deduplication(spark):
+    texts = ["please write to Quillon at ann@example.org"] * 2
+    texts += [f"please write to desk{n} at noon" for n in range(60)]
+    kept = jaccard.keep_one_per_group(frame(spark, DOCUMENTS, enumerate(texts)))
+    cleaned = dict(rows(privacy.sanitise(kept)))
+    assert cleaned == {0: "please write to  at [EMAIL]"} | dict(enumerate(texts[2:], 2))
+
+
+@pytest.mark.parametrize(
+    ("policy", "expected"), [(Policy(), "heron  [EMAIL]"), (Policy(lone_weight=1), "  [EMAIL]")]
+)
+def test_smoothing_spares_a_chance_neighbour_but_no_exclusive_term(spark, policy, expected):
+    texts = ["heron Quillon ann@example.org", "a heron", "the heron", *["plain words"] * 60]
+    cleaned = dict(rows(privacy.sanitise(frame(spark, DOCUMENTS, enumerate(texts)), policy)))
+    assert cleaned == dict(enumerate([expected, *texts[1:]]))
+
+
 def test_a_term_that_gives_away_a_name_can_be_masked_where_the_name_is_absent(spark):
     texts = ["Dr. Vane takes xylo", "xylo for dr. vane", "only xylo", "Dr. Vanes"]
     texts += ["takes for"] * 60
