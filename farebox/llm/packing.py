@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import one_per_id
+from farebox.llm.frames import joined_by_id, one_per_id
 from farebox.llm.tokens import Tokenizer
 from farebox.plans.scratch import materialize
 
@@ -107,12 +107,13 @@ def pack_documents(
     capacity: int = 2048,
     cluster: Column | None = None,
     separate_sources: bool = True,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """`assign_bins` for documents (`doc_id`, `text`, `source`) by their number of tokens.
 
-    `cluster` gives a document's duplicate cluster, such as its near-duplicate component. By
-    default, equal texts are one. Turn `separate_sources` off if there are few sources, as a bin
-    holds no more documents than there are sources.
+    A document's duplicate cluster is its `component_id` in `groups`, which has at most one row per
+    `doc_id`, or else `cluster`. By default, equal texts are one. Turn `separate_sources` off if
+    there are few sources, as a bin holds no more documents than there are sources.
 
     Null and empty texts get no bin. Ids are read as in `one_per_id`, other columns are ignored,
     and an empty table gives an empty result.
@@ -123,6 +124,9 @@ def pack_documents(
         F.when(F.lit(separate_sources), F.col("source")).alias("source"),
         (F.xxhash64("text") if cluster is None else cluster).alias("cluster"),
     )
+    if groups is not None:
+        items = joined_by_id(items, groups.select("doc_id", "component_id"), "left")
+        items = items.withColumn("cluster", F.coalesce("component_id", "cluster"))
     return assign_bins(items, capacity)
 
 

@@ -118,8 +118,13 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def conflict_free_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2,048 tokens."""
-    return packing.pack_documents(read_table(spark, sf_dir, "documents"), Tokenizer(spark))
+    """Where each piece of each document goes in sequences of 2,048 tokens.
+
+    No sequence holds two near duplicates. Texts without words have none, and conflict if equal.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    groups = jaccard.near_duplicate_groups(docs).where("n_shingles > 0")
+    return packing.pack_documents(docs, Tokenizer(spark), groups=groups)
 
 
 def expected_sql() -> dict[str, str]:

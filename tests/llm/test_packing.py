@@ -9,8 +9,8 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farebox.llm import packing, tokens
-from tests.llm.support import DOCUMENTS, by_id, frame, prose, sample_rows, with_clashes
+from farebox.llm import packing, queries, tokens
+from tests.llm.support import DOCUMENTS, by_id, edited, frame, prose, sample_rows, with_clashes
 from tests.support import rows
 
 WITH_SOURCE = f"{DOCUMENTS}, source string"
@@ -85,6 +85,16 @@ def test_sequences_hold_every_documents_tokens_once(spark, data_dir, tokenizer):
     assert sum(len(row.tokens) for row in sequences.values()) == sum(map(len, restored.values()))
 
 
+def test_near_copies_from_different_sources_share_no_bin(spark, tokenizer, tmp_path):
+    original = prose(0, 150)
+    texts = [original, edited(original, 1, 2), edited(original, 2, 2), " ", " ", prose(1, 150)]
+    docs = frame(spark, WITH_SOURCE, [(n, text, str(n)) for n, text in enumerate(texts)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    bins = dict(rows(queries.conflict_free_packing(spark, str(tmp_path)), "doc_id", "bin_id"))
+    assert len({bins[0], bins[1], bins[2]}) == 3 and bins[3] != bins[4]
+    assert len(bins) == len(texts) and len(set(bins.values())) == 3
+
+
 def test_one_source_can_share_bins_if_allowed(spark, tokenizer):
     docs = frame(spark, WITH_SOURCE, [(n, f"text {n}", "only") for n in range(5)])
     pieces = packing.pack_documents(docs, tokenizer, separate_sources=False)
