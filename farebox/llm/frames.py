@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+# What a row weighs besides its text, so that empty texts fill a block too.
+ROW_BYTES = 16
 
 
 @contextmanager
@@ -61,3 +65,18 @@ def shards_for(docs: DataFrame, bytes_per_shard: int) -> int:
     """How many shards give each at most so much text, and every shuffle partition some work."""
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     return max(shuffle_partitions(docs.sparkSession), math.ceil(size / bytes_per_shard))
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A partition's rows in blocks of at most `size` bytes of `text`, or of one longer text."""
+    held, filled = [], 0
+    for batch in batches:
+        first = 0
+        for row, length in enumerate(pc.binary_length(batch["text"]).to_numpy().tolist()):
+            if filled and filled + length > size:
+                yield pa.concat_batches([*held, batch[first:row]])
+                held, filled, first = [], 0, row
+            filled += length + ROW_BYTES
+        held.append(batch[first:])
+    if filled:
+        yield pa.concat_batches(held)
