@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
+    bpe,
     chat,
     decontamination,
     extraction,
     jaccard,
     packing,
+    phrases,
     privacy,
     quality,
     repeats,
@@ -127,6 +129,22 @@ def conflict_free_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack_documents(docs, Tokenizer(spark), groups=groups)
 
 
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of their ids and of what these decode to."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, bpe.Vocabulary()).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words."""
+    return phrases.collocations(read_table(spark, sf_dir, "documents"))
+
+
 def expected_sql() -> dict[str, str]:
     """DuckDB SQL over the tables as views, by the name of what it computes."""
     return {

@@ -16,6 +16,7 @@ STATED_BY = {
     "uncontinued_conversations": queries.maximal_conversations,
     "fitting_url_rules": queries.url_verdicts,
     "repeated_bytes": queries.repeated_passages,
+    "phrase_collocations": queries.phrase_collocations,
 }
 
 # The addresses, numbers and chat turns are made up for the test.
