@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.text import character, is_character
+from farebox.plans.boards import Board, taken
 from farebox.plans.scratch import materialize
 from farebox.plans.turns import Handover, settle_in_order
 from farebox.schema import AFTER_ALL
@@ -22,17 +23,19 @@ STEM = f"concat(left(lastname, {STEM_LENGTH}), '_')"
 INITIAL = "IF(firstname = '', NULL, ascii(firstname))"
 FAMILY = ["stem", "initial"]
 
-
-class LoginDesk:
-    """Gives each applicant of one stem the first of their free letters not yet handed out."""
-
-    def __init__(self):
-        self.handed_out = set()
-
-    def rule(self, free) -> int | None:
-        letter = next((letter for letter in free if letter not in self.handed_out), None)
-        self.handed_out.add(letter)
-        return letter
+# An applicant's `free` is a mask with a bit for each candidate that no stored employee holds. The
+# ruling is the number of the first of these that has not been handed out since.
+_OPEN = f"(request.free & ~{taken('request.cell', CANDIDATES)})"
+LOGIN_DESK = Board(
+    # A stem's letters have consecutive cells, leaving out those that are nobody's candidates.
+    layout={
+        "gap": f"least(initial - lag(initial) OVER ({{group}} ORDER BY initial), {CANDIDATES})",
+        "cell": "int(sum(gap) OVER ({group} ORDER BY initial))",
+    },
+    last_cell=f"cell + {CANDIDATES - 1}",
+    ruling=f"transform(array({_OPEN}), bits -> bit_count(nullif(bits & -bits, 0) - 1))[0]",
+    takes=["request.cell + ruling"],
+)
 
 
 def _candidates(people: DataFrame) -> DataFrame:
@@ -62,26 +65,29 @@ def hand_out_logins(applicants: DataFrame, free: DataFrame) -> DataFrame:
     family's first 27 applicants can succeed. Spark applies that limit before the shuffle, which
     keeps even the commonest last name small.
     """
-    letters = free.groupBy(*FAMILY).agg(F.expr("sort_array(collect_list(letter)) AS free"))
+    masks = free.groupBy(*FAMILY).agg(F.expr("bit_or(shiftleft(1, letter - initial)) AS free"))
     place = F.expr("row_number() OVER (PARTITION BY stem, initial ORDER BY seq)")
     hopefuls = (
         applicants.select("seq", "traveler_id", *FAMILY, place.alias("place"))
         .where(f"place <= {CANDIDATES}")
-        .join(letters, FAMILY)
-        .select("seq", "traveler_id", "stem", "free")
+        .join(masks, FAMILY)
+        .select("seq", "traveler_id", *FAMILY, "free")
     )
-    granted = settle_in_order(hopefuls, ["stem"], LoginDesk, _LettersLeft, unopposed="free[0]")
-    return granted.selectExpr("seq", "traveler_id", f"{_login('ruling')} AS login")
+    granted = settle_in_order(materialize(hopefuls), ["stem"], LOGIN_DESK, _LettersLeft)
+    return granted.selectExpr("seq", "traveler_id", f"{_login('initial + ruling')} AS login")
 
 
 class _LettersLeft(Handover):
+    """Clears a letter that was handed out from the mask of each family that it is open to."""
+
     def caught_up(self, due: DataFrame, carried: DataFrame) -> DataFrame:
-        return (
-            due.withColumn("ruling", F.explode("free"))
-            .join(carried, ["stem", "ruling"], "left_anti")
-            .groupBy("seq", "traveler_id", "stem")
-            .agg(F.expr("sort_array(collect_list(ruling)) AS free"))
+        gone = (
+            carried.withColumn("bit", F.expr(f"explode(sequence(0, {CANDIDATES - 1}))"))
+            .groupBy("stem", F.expr("int(initial + ruling - bit) AS initial"))
+            .agg(F.expr("bit_or(shiftleft(1, bit)) AS gone"))
         )
+        left = due.join(gone, FAMILY, "left")
+        return left.withColumn("free", F.expr("free & ~coalesce(gone, 0)")).select(*due.columns)
 
 
 def logins_last_until(free: DataFrame, granted: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.guards import Guard, accepted, decide
+from farebox.plans.boards import Board, taken
 from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize
 from farebox.plans.turns import sharing_either, take_turns
@@ -33,8 +34,8 @@ def first_wins(
     holders = claims.groupBy(key).agg(
         F.expr("min(seq) AS _winner"), F.expr("bool_or(seq IS NULL) AS _stored")
     )
-    taken = F.expr("(_stored OR _winner < seq) IS TRUE")
-    marked = lookup(requests, holders, key).withColumn("taken", taken)
+    is_held = F.expr("(_stored OR _winner < seq) IS TRUE")
+    marked = lookup(requests, holders, key).withColumn("taken", is_held)
     return decide(marked, guards).drop("_winner", "_stored", "taken")
 
 
@@ -65,18 +66,16 @@ def last_wins(decided: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-class TwoKeys:
-    """Lets a request through if neither of its keys has been handed out."""
-
-    def __init__(self):
-        self.firsts, self.seconds = set(), set()
-
-    def rule(self, first, second) -> int | None:
-        if first in self.firsts or second in self.seconds:
-            return None
-        self.firsts.add(first)
-        self.seconds.add(second)
-        return 1
+# Lets a request through if neither of its keys has been handed out. Each distinct key has a cell.
+TWO_KEYS = Board(
+    layout={
+        "first_cell": "2 * dense_rank() OVER ({group} ORDER BY first) - 1",
+        "second_cell": "2 * dense_rank() OVER ({group} ORDER BY second)",
+    },
+    last_cell="greatest(first_cell, second_cell)",
+    ruling=f"IF({taken('request.first_cell')} + {taken('request.second_cell')} = 0, 0, NULL)",
+    takes=["request.first_cell", "request.second_cell"],
+)
 
 
 def first_wins_both(
@@ -103,7 +102,7 @@ def first_wins_both(
     claims = _valid_alone(requests, guards).selectExpr("seq", *names)
     claims = still_free(claims, stored.selectExpr(*names))
     claims = claims.groupBy(*within, "first", "second").agg(F.expr("min(seq) AS seq"))
-    winners = []
+    winners, split = [], sharing_either("first", "second")
     while claims is not None:
         leaders = claims = materialize(claims)
         for key in ("first", "second"):
@@ -111,7 +110,7 @@ def first_wins_both(
             leaders = leaders.join(earliest.select("seq"), "seq", "left_semi")
         leaders = materialize(leaders)
         chained = materialize(still_free(claims, leaders))
-        followers, waiting = take_turns(chained, within, TwoKeys, sharing_either("first", "second"))
+        followers, waiting = take_turns(chained, within, TWO_KEYS, split)
         winners += [leaders, followers]
         claims = None if waiting is None else still_free(waiting, followers)
 

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.sources.files import Location
 
@@ -56,6 +57,13 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return _materialize_in(_workspace.get(), rows, *partition_by)
 
 
+def materialize_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
+    """`materialize`, and count the rows that satisfy a SQL condition as they are written."""
+    seen = Observation()
+    written = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS count")))
+    return written, seen.get["count"]
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables materialized inside the block once it ends, so they do not pile up.

@@ -2,7 +2,7 @@
 
 A refused request blocks nobody, so no window can tell which of several competing requests go
 through: they have to take turns. Spark groups and sorts the competitors, and a small referee
-rules on each in order.
+rules on each in order: a `Board` of SQL expressions, or else a Python class.
 
 No task ever gets an unbounded group. Of one that is too large, only the earliest requests get
 their turn at first; they depend on nothing later, so their rulings are final.
@@ -22,11 +22,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.plans.boards import Board
 from farebox.plans.graphs import connected_components
 from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize
 from farebox.plans.windows import SlicedWindow, total
-from farebox.session import MAX_TURN_ROWS
+from farebox.session import MAX_FOLD_ROWS, MAX_TURN_ROWS
 from farebox.tables import union_all
 
 
@@ -61,19 +62,27 @@ def _unsplit(requests: DataFrame) -> DataFrame:
     return requests.withColumn("part", F.expr("0L"))
 
 
+def _turn_rows(rows: DataFrame, referee: Board | type[Referee]) -> int:
+    limits = (MAX_TURN_ROWS, MAX_FOLD_ROWS) if isinstance(referee, Board) else (MAX_TURN_ROWS,)
+    return min(limit.of(rows.sparkSession) for limit in limits)
+
+
 def take_turns(
     pending: DataFrame,
     group_by: Sequence[str],
-    referee: type[Referee],
+    referee: Board | type[Referee],
     split: Split = _unsplit,
     order_by: Sequence[str] = ("seq",),
+    split_above: float = math.inf,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Rule on each group's earliest requests. `pending` is read more than once.
 
-    A group that is too large for one turn is first `split` into parts that take turns on their own.
-    Returns those that succeed, and those that must wait, or None if every request had its turn.
+    A group that is too large for one turn, or larger than `split_above`, is first `split` into
+    parts that take turns on their own. Returns the requests that succeed, and those that must wait,
+    or None if every request had its turn.
     """
-    due, waiting = _due_and_waiting(pending, group_by, split, order_by)
+    limit = _turn_rows(pending, referee)
+    due, waiting = _due_and_waiting(pending, group_by, split, order_by, limit, split_above)
     succeeded = _ruled(due, [*group_by, "part"], referee, order_by)
     return materialize(succeeded.drop("part")), waiting
 
@@ -81,14 +90,34 @@ def take_turns(
 def _ruled(
     due: DataFrame,
     group_by: Sequence[str],
-    referee: type[Referee],
+    referee: Board | type[Referee],
     order_by: Sequence[str] = ("seq",),
 ) -> DataFrame:
+    if isinstance(referee, Board):
+        return referee.rule(due, group_by, order_by)
     queues = due.repartition(*group_by).sortWithinPartitions(*group_by, *order_by)
     schema = due.withColumn("ruling", F.expr("bigint(NULL)")).schema
     return queues.mapInArrow(_ruling_task(list(group_by), referee), schema)
 
 
+def settle_small_groups(
+    pending: DataFrame, group_by: Sequence[str], referee: Board | type[Referee]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The successes in all groups that fit one turn, and the other groups' requests, if any.
+
+    `pending` is read more than once.
+    """
+    limit, sizes = _turn_rows(pending, referee), pending.groupBy(*group_by).count()
+    largest = sizes.selectExpr("max(count)").first()[0]
+    if not largest:
+        return pending.withColumn("ruling", F.expr("bigint(NULL)")), None
+    if largest <= limit:
+        return materialize(_ruled(pending, group_by, referee)), None
+    too_large = materialize(sizes.where(f"count > {limit}"))
+    small, crowd = (lookup(pending, too_large, group_by, how) for how in ("left_anti", "left_semi"))
+    return materialize(_ruled(small, group_by, referee)), crowd
+
+
 class Handover(ABC):
     """What one turn passes on to the next, which starts with a fresh referee.
 
@@ -110,7 +139,7 @@ class Handover(ABC):
 def settle_in_order(
     pending: DataFrame,
     group_by: Sequence[str],
-    referee: type[Referee],
+    referee: Board | type[Referee],
     handover: type[Handover],
     unopposed: str | None = None,
 ) -> DataFrame:
@@ -120,28 +149,20 @@ def settle_in_order(
     carried over, so the work grows in proportion to a group. `pending` is read more than once.
     `unopposed` is SQL for the ruling on a group's only request, which then needs no referee.
     """
-    limit = MAX_TURN_ROWS.of(pending.sparkSession)
-    sizes = pending.groupBy(*group_by).count()
     if unopposed:
-        counted = materialize(lookup(pending, sizes, group_by))
+        counted = materialize(lookup(pending, pending.groupBy(*group_by).count(), group_by))
         single, several = (counted.where(test).drop("count") for test in ("count = 1", "count > 1"))
         single = single.withColumn("ruling", F.expr(unopposed)).where("ruling IS NOT NULL")
         return settle_in_order(several, group_by, referee, handover).unionByName(single)
 
-    largest = sizes.selectExpr("max(count)").first()[0]
-    if not largest:
-        return pending.withColumn("ruling", F.expr("bigint(NULL)"))
-    if largest <= limit:
-        return materialize(_ruled(pending, group_by, referee))
-
-    too_large = materialize(sizes.where(f"count > {limit}"))
-    crowd = lookup(pending, too_large, group_by, "left_semi")
+    succeeded, crowd = settle_small_groups(pending, group_by, referee)
+    if crowd is None:
+        return succeeded
     ranked = SlicedWindow(crowd, group_by, ["seq"]).preceding(crowd, ahead=total("1"))
-    queue = materialize(ranked.selectExpr(*pending.columns, f"ahead DIV {limit} AS turn"), "turn")
-    between, carried = handover(queue), []
-    others = lookup(pending, too_large, group_by, "left_anti")
-    settled = [materialize(_ruled(others, group_by, referee))]
-    for turn in range(math.ceil(largest / limit)):
+    in_turn = f"ahead DIV {_turn_rows(pending, referee)} AS turn"
+    queue = materialize(ranked.selectExpr(*pending.columns, in_turn), "turn")
+    between, carried, settled = handover(queue), [], [succeeded]
+    for turn in range(queue.selectExpr("max(turn)").first()[0] + 1):
         due = queue.where(f"turn = {turn}").drop("turn")
         if turn:
             carried = [materialize(between.carried(union_all([*carried, settled[-1]]), turn))]
@@ -151,10 +172,14 @@ def settle_in_order(
 
 
 def _due_and_waiting(
-    pending: DataFrame, group_by: Sequence[str], split: Split, order_by: Sequence[str]
+    pending: DataFrame,
+    group_by: Sequence[str],
+    split: Split,
+    order_by: Sequence[str],
+    limit: int,
+    split_above: float,
 ) -> tuple[DataFrame, DataFrame | None]:
-    limit = MAX_TURN_ROWS.of(pending.sparkSession)
-    too_large = pending.groupBy(*group_by).count().where(f"count > {limit}")
+    too_large = pending.groupBy(*group_by).count().where(f"count > {min(limit, split_above)}")
     if too_large.isEmpty():
         return _unsplit(pending), None
 

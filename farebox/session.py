@@ -48,6 +48,15 @@ class Limit:
 MIN_SLICE_ROWS = Limit("spark.farebox.minSliceRows", 10_000)
 # The most competing requests of one group that a task rules on at a time.
 MAX_TURN_ROWS = Limit("spark.farebox.maxTurnRows", 250_000)
+# The same for requests that are folded as one array, where each success copies the group's state.
+MAX_FOLD_ROWS = Limit("spark.farebox.maxFoldRows", 32_768)
+# The smallest table that is worth sifting by a Bloom filter, and the largest filter to broadcast.
+MIN_SIFTED_BYTES = Limit("spark.farebox.minSiftedBytes", 64 << 20)
+MAX_SIEVE_BYTES = Limit("spark.farebox.maxSieveBytes", 128 << 20)
+# The most ranges of ids that are broadcast when two snapshots are compared.
+MAX_CHANGED_RANGES = Limit("spark.farebox.maxChangedRanges", 2_000_000)
+# The most folders that a stream lets a table grow to before it rewrites the table.
+MAX_FOLDERS = Limit("spark.farebox.maxFolders", 500)
 # The most graph edges that a task holds in memory.
 MAX_TASK_EDGES = Limit("spark.farebox.maxTaskEdges", 2_000_000)
 

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from farebox import Exports, build_session
-from farebox.session import MAX_TASK_EDGES, MAX_TURN_ROWS, MIN_SLICE_ROWS
+from farebox.plans import scratch
+from farebox.session import MAX_TASK_EDGES, MAX_TURN_ROWS, MIN_SIFTED_BYTES, MIN_SLICE_ROWS
+from tests.steps import watched
 from tests.support import write_exports
 from tests.village import VILLAGE
 
@@ -19,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Times are wall-clock, so a zone with daylight saving must make no difference.
             "spark.sql.session.timeZone": "Europe/Paris",
         },
@@ -29,6 +32,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def steps_can_be_watched():
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(scratch, "_materialize_in", watched(scratch._materialize_in))
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample exports at each scale."""
@@ -54,9 +64,10 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def strained(spark):
-    """A session in which a few rows take the paths meant for hot keys and large graphs."""
+    """A session in which a few rows take the paths meant for hot keys and large tables."""
     session = spark.newSession()
-    for limit, value in ((MIN_SLICE_ROWS, 3), (MAX_TURN_ROWS, 12), (MAX_TASK_EDGES, 20)):
+    limits = {MIN_SLICE_ROWS: 3, MAX_TURN_ROWS: 12, MAX_TASK_EDGES: 20, MIN_SIFTED_BYTES: 0}
+    for limit, value in limits.items():
         session.conf.set(limit.key, str(value))
     return session
 

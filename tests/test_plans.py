@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.plans import graphs
 from farebox.plans.joins import lookup
-from farebox.plans.merges import TwoKeys
+from farebox.plans.merges import TWO_KEYS
 from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize, shared_folder, workspace
 from farebox.plans.turns import sharing_either, take_turns
@@ -124,7 +124,7 @@ def test_separate_chains_in_one_large_group_all_get_their_turn_at_once(spark, co
     configure({MAX_TURN_ROWS.key: 5})
     links = [(c + n, c + n // 2, c + (n + 1) // 2) for c in range(0, 300, 10) for n in range(5)]
     requests = frame(spark, "seq first second", links)
-    succeeded, waiting = take_turns(requests, [], TwoKeys, sharing_either("first", "second"))
+    succeeded, waiting = take_turns(requests, [], TWO_KEYS, sharing_either("first", "second"))
     assert waiting is None
     assert sorted(rows(succeeded, "seq")) == [(seq,) for seq, _, _ in links if seq % 2 == 0]
 

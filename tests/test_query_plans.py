@@ -10,6 +10,7 @@ from farebox.functions.dates import Periods
 from farebox.jobs.loading import load_tables
 from farebox.jobs.publishing import register_sql, report_builders
 from farebox.operators import fares, journeys, pricing, revenue, ridership, staff
+from tests.steps import plan_of
 from tests.support import assert_same_rows, rows
 from tests.village import TODAY
 
@@ -27,10 +28,6 @@ READ_ONLY = {
 }
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def loaded(spark, data_dir, tmp_path_factory):
     store = Store(spark, tmp_path_factory.mktemp("store"))
