@@ -5,22 +5,20 @@ Two journeys of a traveler overlap if each starts at or before the other's end;
 
 from __future__ import annotations
 
-from bisect import bisect_right
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.dates import TOO_LONG, Periods, period_of
+from farebox.functions.dates import PLAUSIBLE_DURATION, TOO_LONG, Periods, period_of
 from farebox.functions.guards import decide, error, rejected
+from farebox.operators import overlaps
 from farebox.operators.batches import UNKNOWN_TRAVELER, handles, insertion, with_traveler
 from farebox.plans.concurrency import together
 from farebox.plans.joins import lookup, mark_known
 from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize
-from farebox.plans.turns import Handover, settle_in_order
-from farebox.plans.windows import SlicedWindow, as_of, highest, latest, total
+from farebox.plans.windows import SlicedWindow, total
 from farebox.schema import START_MONTH
-from farebox.tables import Change, Tables, union_all
+from farebox.tables import Change, Tables
 
 RIDE = ["traveler_id", "start_time", "end_time", "start_station", "end_station"]
 STATIONS_KNOWN = "(start_station_known AND end_station_known)"
@@ -43,22 +41,6 @@ def _mark_stations(tables: Tables, rides: DataFrame) -> DataFrame:
     return rides
 
 
-class Diary:
-    """One traveler's admitted journeys, which never overlap, in time order."""
-
-    def __init__(self):
-        self.starts, self.ends = [], []
-
-    def rule(self, start_time, end_time, storable) -> int | None:
-        place = bisect_right(self.starts, end_time)
-        if place and self.ends[place - 1] >= start_time:
-            return None
-        if storable:
-            self.starts.insert(place, start_time)
-            self.ends.insert(place, end_time)
-        return 1
-
-
 def _stored_near(tables: Tables, requests: DataFrame) -> DataFrame:
     """The stored journeys that could block a request, so that the others need not be sorted.
 
@@ -84,46 +66,6 @@ def _stored_near(tables: Tables, requests: DataFrame) -> DataFrame:
     return lookup(stored, wanted, ["traveler_id", "day"], "left_semi")
 
 
-def _unblocked(requests: DataFrame, journeys: DataFrame) -> DataFrame:
-    """The requests for which no journey that starts by their end reaches their start."""
-    reached = as_of(
-        requests.withColumn("at", F.col("end_time")),
-        journeys.withColumn("at", F.col("start_time")),
-        ["traveler_id"],
-        at="at",
-        inclusive=True,
-        reach=highest("end_time"),
-    )
-    return reached.where("(reach >= start_time) IS NOT TRUE").drop("at", "reach")
-
-
-def _in_islands(requests: DataFrame, window: SlicedWindow) -> DataFrame:
-    """Start a new `island` wherever a traveler's requests leave time free.
-
-    Only requests of one island compete. Most are `alone` on theirs and need no turn.
-    """
-    reached = window.preceding(requests, reach=highest("greatest(start_time, end_time)"))
-    placed = window.running(reached, island=latest("IF(reach >= start_time, NULL, seq)"))
-    marked = window.mark_run_ends(placed, "island", "is_last")
-    return marked.selectExpr(*requests.columns, "island", "island = seq AND is_last AS alone")
-
-
-class _StillUnderWay(Handover):
-    """Carries the admitted journeys that a waiting request of their island may still reach."""
-
-    def __init__(self, queue: DataFrame):
-        starts = queue.groupBy("island", "turn").agg(F.expr("min(start_time) AS start"))
-        from_then_on = "min(start) OVER (PARTITION BY island ORDER BY turn DESC) AS horizon"
-        self._horizons = materialize(starts.selectExpr("island", "turn", from_then_on))
-
-    def carried(self, successes: DataFrame, turn: int) -> DataFrame:
-        placed = successes.join(self._horizons.where(f"turn = {turn}"), "island")
-        return placed.where("storable AND end_time >= horizon").select(*successes.columns)
-
-    def caught_up(self, due: DataFrame, carried: DataFrame) -> DataFrame:
-        return _unblocked(due, carried)
-
-
 @handles("add_journey")
 def ingest_journeys(tables: Tables, requests: DataFrame) -> Change:
     """Admit reported journeys that overlap no stored journey and none admitted before them.
@@ -149,14 +91,12 @@ def ingest_journeys(tables: Tables, requests: DataFrame) -> Change:
         f"end_time > start_time AND {STATIONS_KNOWN} AS storable",
     )
     independent = (
-        lambda: _unblocked(timed, _stored_near(tables, timed)),
-        lambda: SlicedWindow(timed, ["traveler_id"], ["start_time", "seq"]),
+        lambda: overlaps.unblocked(timed, _stored_near(tables, timed)),
+        lambda: overlaps.in_time_order(timed),
         lambda: tables.next_id("journey"),
     )
     unblocked, by_start, first_id = together(requests.sparkSession, independent)
-    contenders = materialize(_in_islands(unblocked, by_start))
-    winners = settle_in_order(contenders.where("NOT alone"), ["island"], Diary, _StillUnderWay)
-    cleared = union_all([contenders.where("alone"), winners]).selectExpr("seq", "true AS cleared")
+    cleared = overlaps.cleared(unblocked, by_start).selectExpr("seq", "true AS cleared")
     decided = decide(checked.join(cleared, "seq", "left"), ADMISSION_GUARDS)
     numbered = assign_ids(decided, ["seq"], first_id, where="outcome = 'ok'")
     return insertion("add_journey", numbered, "traveler_id", "start_time", "id AS journey_id")
@@ -216,3 +156,15 @@ def journey_overlap_audit(tables: Tables) -> DataFrame:
         .agg(F.expr("sum(IF(is_exit, started, -ended)) - 1 AS overlap_count"))
         .where("overlap_count > 0")
     )
+
+
+def double_charged_journeys(tables: Tables) -> DataFrame:
+    """The journeys that admission would have refused for overlap, had they come in id order.
+
+    The gates do not check for overlaps, and billing charges every journey. Without these, no two of
+    a traveler's overlap. Journeys without a positive duration of at most a day take no part.
+    """
+    journeys = tables.distinct_journeys(*RIDE[:3], where=PLAUSIBLE_DURATION)
+    journeys = materialize(journeys.selectExpr("id AS seq", *RIDE[:3], "true AS storable"))
+    cleared = overlaps.cleared(journeys, overlaps.in_time_order(journeys))
+    return journeys.join(cleared, "seq", "left_anti").selectExpr("seq AS journey_id", *RIDE[:3])
