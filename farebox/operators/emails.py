@@ -2,6 +2,11 @@
 
 A *claim* is a `holder` asking for an `email` at a `seq`. It succeeds if nobody holds the address
 then, and its holder keeps the address until their next successful claim.
+
+Most claims are for an address that is surely free or surely held. Most others hang on just one
+earlier claim, by which the holder would free the address, and share its fate. Pointer jumping
+settles such a chain in a number of steps that grows with the logarithm of its length. Only claims
+that hang on several others at once are left to take turns.
 """
 
 from __future__ import annotations
@@ -15,11 +20,13 @@ from farebox.functions.guards import decide, error, ok, outcomes, rejected
 from farebox.functions.text import too_wide, without_surplus_spaces
 from farebox.operators.batches import handles
 from farebox.operators.travelers import traveler_emails
+from farebox.plans.chains import inherited
 from farebox.plans.joins import lookup
 from farebox.plans.merges import last_updates
 from farebox.plans.scratch import materialize
+from farebox.plans.sieves import sifted
 from farebox.plans.turns import sharing_either, take_turns
-from farebox.plans.windows import SlicedWindow, as_of, highest, latest
+from farebox.plans.windows import SlicedWindow, as_of, highest, latest, total
 from farebox.schema import AFTER_ALL, BEFORE_ALL, width_of
 from farebox.tables import Change, Tables, as_rows_of, union_all
 
@@ -27,6 +34,17 @@ EMAIL_WIDTH = width_of("traveler", "email")
 TOO_WIDE = too_wide("email", EMAIL_WIDTH)
 CLAIMABLE = f"holder IS NOT NULL AND NOT {TOO_WIDE}"
 CLAIM = ["seq", "holder", "email"]
+# So few open claims are settled sooner by one turn in one task than by further passes.
+FEW_CLAIMS = 1000
+
+# These see what `_with_prospects` knows of a claim's address. Whatever became of the `previous`
+# claim on it, it was held afterwards, so it is only free if somebody has left since.
+SOLE_HOLDER = f"NOT previous.undecided AND (previous.seq > {BEFORE_ALL} OR stored_holders = 1)"
+FATE = f"""CASE WHEN NOT undecided OR (maybe_held >= seq) IS NOT TRUE THEN true
+                WHEN surely_held >= seq OR (maybe_left > previous.seq) IS NOT TRUE THEN false
+                WHEN {SOLE_HOLDER} AND previous.until < seq THEN true END"""
+HANGS_ON = f"""IF(fate IS NULL AND {SOLE_HOLDER} AND previous.second_claim >= seq,
+                  previous.next_claim, NULL)"""
 
 
 class AddressBook:
@@ -47,57 +65,93 @@ class AddressBook:
         return 1 if undecided else None
 
 
-def _with_bounds(claims: DataFrame) -> DataFrame:
-    """Bound how long each claim would hold its address, and how long earlier ones hold it.
+def _with_terms(claims: DataFrame) -> DataFrame:
+    """Bound how long each claim would hold its address.
 
-    A claim holds at least until its holder's `next_claim`, and at most `until` their next claim
-    that is known to succeed. Claims on an address that is surely held are dropped.
+    It holds at least until its holder's `next_claim`, and at most `until` their next one that is
+    known to succeed. Their `second_claim` follows the next, and none after `last_chance` matters.
     """
-    claims = materialize(claims).withColumn("countdown", F.expr("-seq"))
-    ahead = SlicedWindow(claims, ["holder"], ["countdown"]).preceding(
-        claims, next_claim=latest("seq"), until=latest("IF(undecided, NULL, seq)")
+    claims = claims.withColumn("countdown", F.expr("-seq"))
+    backwards = SlicedWindow(claims, ["holder"], ["countdown"])
+    ahead = backwards.preceding(
+        claims,
+        next_claim=latest("seq"),
+        until=latest("IF(undecided, NULL, seq)"),
+        last_claim=highest("seq"),
     )
-    ahead = ahead.selectExpr(
+    ends = ("next_claim", "second_claim", "until")
+    return backwards.preceding(ahead, second_claim=latest("next_claim")).selectExpr(
         *CLAIM,
         "undecided",
-        f"coalesce(next_claim, {AFTER_ALL}) AS next_claim",
-        f"coalesce(until, {AFTER_ALL}) AS until",
+        "coalesce(until, last_claim) AS last_chance",
+        *(f"coalesce({end}, {AFTER_ALL}) AS {end}" for end in ends),
+    )
+
+
+def _with_prospects(claims: DataFrame) -> DataFrame:
+    """Add each claim's `fate` if that is certain, or else the one claim that it `hangs_on`, if any.
+
+    On its address's timeline a claim appears when it is made, and again when its holder may leave.
+    """
+    moments = "stack(2, seq, false, next_claim, true) AS (at, is_doubt)"
+    timeline = _with_terms(claims).selectExpr("*", moments)
+    claim = "struct(seq, undecided, next_claim, second_claim, until)"
+    like = claims.selectExpr("email", "seq AS at", "false AS is_doubt")
+    seen = SlicedWindow(like, ["email"], ["at", "is_doubt"]).preceding(
+        timeline.where("NOT is_doubt OR last_chance IS NOT NULL"),
+        surely_held=highest("IF(undecided, NULL, next_claim)"),
+        maybe_held=highest("until"),
+        maybe_left=highest("IF(is_doubt, last_chance, NULL)"),
+        stored_holders=total(f"int(at = {BEFORE_ALL})"),
+        previous=latest(f"IF(is_doubt, NULL, {claim})"),
     )
-    bounded = SlicedWindow(claims, ["email"], ["seq"]).preceding(
-        ahead, surely_held=highest("IF(undecided, NULL, next_claim)"), maybe_held=highest("until")
+    judged = seen.where("NOT is_doubt").withColumn("fate", F.expr(FATE))
+    terms = "undecided", "next_claim", "until"
+    return judged.selectExpr(*CLAIM, *terms, "fate", f"{HANGS_ON} AS hangs_on")
+
+
+def _after_a_turn(claims: DataFrame) -> tuple[DataFrame, bool]:
+    """The claims after each tangle's earliest have had their turn, and whether any still wait."""
+    judged = materialize(_with_prospects(materialize(claims)).where("fate IS NOT FALSE"))
+    settled = judged.where("NOT undecided")
+    # A settled holding comes into doubt at its holder's next claim, and enters the queue there.
+    in_doubt = settled.where("next_claim < until").withColumn("seq", F.col("next_claim"))
+    queue = union_all([in_doubt, judged.where("undecided")]).select(*claims.columns, "until")
+    succeeded, waiting = take_turns(
+        queue, [], AddressBook, sharing_either("holder", "email"), ["seq", "undecided"], FEW_CLAIMS
     )
-    return bounded.where("(undecided AND surely_held >= seq) IS NOT TRUE")
+    claims = union_all([settled, succeeded]).selectExpr(*CLAIM, "false AS undecided")
+    if waiting is None:
+        return claims, False
+    return union_all([claims, waiting.where("undecided").select(*claims.columns)]), True
 
 
 def successful_claims(claims: DataFrame, stored: DataFrame) -> DataFrame:
     """The claims that succeed, given the `stored` (holder, email) pairs.
 
-    A sweep settles, in parallel, every claim whose address is surely held or surely free. Claims
-    that hang on the fate of others then take turns, and the two steps alternate until none is left.
+    A pass settles the certain claims and all chains that hang on them, which turns some tangles
+    into chains. Passes go on while each settles a quarter of the open claims; else there is a turn.
     """
-    wanted = stored.join(claims.select("email").distinct(), "email", "left_semi")
+    addresses = claims.select("email").distinct()
+    wanted = sifted(stored, claims.select("email")).join(addresses, "email", "left_semi")
     claims = union_all(
         [
             claims.selectExpr(*CLAIM, "true AS undecided"),
             wanted.selectExpr(f"{BEFORE_ALL} AS seq", "holder", "email", "false AS undecided"),
         ]
     )
-    while True:
-        swept = _with_bounds(claims).selectExpr(
-            *CLAIM, "(undecided AND maybe_held >= seq) IS TRUE AS undecided"
-        )
-        bounded = materialize(_with_bounds(swept))
-        settled = bounded.where("NOT undecided")
-        # A settled holding comes into doubt at its holder's next claim, and enters the queue there.
-        in_doubt = settled.where("next_claim < until").withColumn("seq", F.col("next_claim"))
-        queue = union_all([in_doubt, bounded.where("undecided")])
-        succeeded, waiting = take_turns(
-            queue, [], AddressBook, sharing_either("holder", "email"), ["seq", "undecided"]
-        )
-        claims = union_all([settled, succeeded]).selectExpr(*CLAIM, "false AS undecided")
-        if waiting is None:
-            return claims.where(f"seq > {BEFORE_ALL}").select(*CLAIM)
-        claims = union_all([claims, waiting.where("undecided").select(*claims.columns)])
+    any_open = True
+    while any_open:
+        claims = materialize(claims)
+        judged = _with_prospects(claims).where("undecided").select(*CLAIM, "hangs_on", "fate")
+        judged = inherited(judged, "seq", "hangs_on", "fate")
+        alive = judged.where("fate IS NOT FALSE").selectExpr(*CLAIM, "fate IS NULL AS undecided")
+        claims = union_all([claims.where("NOT undecided"), alive])
+        were_open, still_open = judged.selectExpr("count(*)", "count_if(fate IS NULL)").first()
+        any_open = still_open > 0
+        if any_open and (still_open <= FEW_CLAIMS or 4 * still_open > 3 * were_open):
+            claims, any_open = _after_a_turn(claims)
+    return claims.where(f"seq > {BEFORE_ALL}").select(*CLAIM)
 
 
 def login_owners(tables: Tables) -> DataFrame:
