@@ -1,4 +1,4 @@
-"""Text widths and literals. Widths count code points."""
+"""Text widths, literals and order. Widths count code points."""
 
 from __future__ import annotations
 
@@ -14,6 +14,13 @@ def one_of(column: str, values: Iterable[str]) -> str:
     return f"{column} IN ({', '.join(map(quoted, values))})"
 
 
+def sort_keys(collation: str | None, *columns: str) -> list[str]:
+    """SQL to sort text by a collation, or by code point without one and wherever it sees a tie."""
+    if collation is None:
+        return list(columns)
+    return [key for name in columns for key in (f"collate({name}, {quoted(collation)})", name)]
+
+
 def too_wide(column: str, width: int) -> str:
     """True if the text exceeds the width even without its trailing spaces."""
     return f"length(rtrim({column})) > {width}"

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.plans.scratch import materialize
+from farebox.session import overridden
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -37,3 +40,13 @@ def mark_known(rows: DataFrame, column: str, table: DataFrame, key: str) -> Data
 def narrowed(rows: DataFrame, keys: DataFrame | None, on: str) -> DataFrame:
     """The rows whose `on` is among the keys, or all of them if no keys are given."""
     return rows if keys is None else lookup(rows, keys.select(on).distinct(), on, "left_semi")
+
+
+def joined_within_buckets(rows: DataFrame) -> DataFrame:
+    """Materialize joins of bucketed tables, also those on further keys, without moving their rows.
+
+    By default Spark shuffles unless the buckets go by all of a join's keys. That is not switched
+    off for a whole session, as `lookup` depends on it.
+    """
+    with overridden(rows.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        return materialize(rows)

@@ -37,6 +37,11 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def absolute(self) -> str:
+        """The path with its file system, for readers that would take it as relative to another."""
+        files, path = self.hadoop()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = self.hadoop()
         return files.exists(path)

@@ -2,8 +2,7 @@
 
 A commit writes only its new and changed rows, each to a fresh folder, and then publishes a small
 manifest that lists the folders in force. Nothing is overwritten, so a job that stops half-way
-leaves the previous state whole, and readers keep the state that they opened. Now and then a commit
-takes the rows of the last few along, so a table's folders grow with the logarithm of its commits.
+leaves the previous state whole, and readers keep the state that they opened.
 
     <root>/manifests/0000000007.json
     <root>/<table>/inserted/batch=0000000007-<token>/...
@@ -26,15 +25,15 @@ from pyspark.sql.types import StructType
 
 from farebox.plans.concurrency import together
 from farebox.schema import NUMBERED_TABLES, PARTITION_COLUMNS, TABLES, UPDATE_KEYS
+from farebox.session import MAX_FOLDERS
+from farebox.sources.buckets import BUCKET_KEYS, patched, read_buckets, write_buckets
 from farebox.sources.exports import Exports
 from farebox.sources.files import Location
-from farebox.tables import Tables, as_rows_of, union_all, upsert
+from farebox.tables import Narrowing, Tables, as_rows_of, every_row, union_all, upsert
+from farebox.totals import ALL_TOTALS, Totals
 
 Frames = Mapping[str, DataFrame]
 
-# So many commits' folders become one, and so many of those again one, and so on.
-MERGE_FACTOR = 4
-
 
 class Staged(NamedTuple):
     """Rows that are already written under a store's root, for a commit to adopt as they are."""
@@ -44,26 +43,31 @@ class Staged(NamedTuple):
 
 
 class StoreError(RuntimeError):
-    """A table is not in the store, or another job changed it first."""
+    """A table is not in the store, or another job committed first."""
 
 
 class Store:
     """The latest committed state under `root`.
 
-    Jobs that change different tables may run at once, each with a `Store` object of its own. Of
-    two that change the same table, the slower is refused when it commits.
+    A store has one writer at a time. Of two jobs that start from the same state, the slower is
+    refused when it commits. Any number may read.
 
     A store opened `over` a folder of exports reads them in place as its first rows, so changes
-    can be kept apart from exports that are too large to copy.
+    can be kept apart from exports that are too large to copy. One begun with a number of `buckets`
+    writes all that goes into a bill bucketed by traveler, so that billing need not shuffle it.
+    Both are fixed by the first commit.
     """
 
-    def __init__(self, spark: SparkSession, root: str, over: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, over: str | None = None, buckets: int | None = None
+    ):
         self.spark = spark
         self.root = Location(spark, root)
         self._manifest = {
             "version": 0,
             "exports": str(over) if over else None,
             "exported": list(TABLES) if over else [],
+            "buckets": buckets,
             "tables": {},
         }
         self.refresh()
@@ -85,6 +89,10 @@ class Store:
     def version(self) -> int:
         return self._manifest["version"]
 
+    @property
+    def buckets(self) -> int | None:
+        return self._manifest.get("buckets")
+
     def names(self) -> list[str]:
         return sorted({*self._manifest["tables"], *self._manifest["exported"]})
 
@@ -103,7 +111,8 @@ class Store:
             for name, entry in self._manifest["tables"].items()
             if "last_id" in entry and name not in exported
         }
-        return Tables(partial(self._read, self._manifest), "journey" in exported, last_ids)
+        read, sums = (partial(each, self._manifest) for each in (self._read, self._partial_sums))
+        return Tables(read, "journey" in exported, last_ids, sums, bool(self.buckets), read)
 
     def commit(
         self,
@@ -111,11 +120,19 @@ class Store:
         updated: Frames | None = None,
         replaced: Frames | None = None,
     ) -> None:
-        """Append rows, upsert rows by key and replace whole tables, all in one step."""
+        """Append rows, upsert rows by key and replace whole tables, all in one step.
+
+        The totals over a replaced table are forgotten, unless they are replaced with it.
+        """
         replaced = replaced or {}
-        self._publish({**(inserted or {}), **replaced}, updated or {}, forget=replaced)
+        outdated = {totals.name for totals in ALL_TOTALS if totals.source in replaced}
+        self._publish({**(inserted or {}), **replaced}, updated or {}, {*replaced, *outdated})
 
-    def reset(self, tables: Frames, verify: Callable[[Tables], None] | None = None) -> None:
+    def reset(
+        self,
+        tables: Mapping[str, DataFrame | Staged],
+        verify: Callable[[Tables], None] | None = None,
+    ) -> None:
         """Start afresh from these tables, forgetting all others and the requests answered.
 
         `verify` sees the tables as written. If it raises, they are never published.
@@ -139,12 +156,40 @@ class Store:
             files, path = draft.hadoop()
             files.delete(path, True)
 
+    def update_totals(self, *wanted: Totals) -> None:
+        """Keep these totals from now on, and add the sums of the rows that they do not cover yet.
+
+        Only the first time reads a whole table. Reports are right whether or not totals are up to
+        date, as they add the newer rows themselves.
+        """
+        sums = {}
+        for totals in wanted:
+            if totals.name not in self.names():
+                sums[totals.name] = self.tables().totals(totals)
+            elif (rows := self._not_summed(self._manifest, totals)) is not None:
+                sums[totals.name] = totals.of(rows)
+        if sums:
+            self.commit(sums)
+
     def compact(self, *names: str) -> None:
-        """Rewrite tables as one folder each, with their updates applied."""
-        frames = {name: self.read(name) for name in names}
-        if "journey" in frames and self.tables().repeated_journeys:
+        """Rewrite tables, and their totals, as one folder each with their updates applied."""
+        tables, frames = self.tables(), {name: self.read(name) for name in names}
+        if "journey" in frames and tables.repeated_journeys:
             frames["journey"] = frames["journey"].distinct()
-        self.commit(replaced=frames)
+        for totals in ALL_TOTALS:
+            if totals.name in self.names() and {totals.name, totals.source} & set(names):
+                frames[totals.name] = tables.totals(totals)
+        if frames:
+            self.commit(replaced=frames)
+
+    def fragmented(self) -> list[str]:
+        """The tables that lie in so many folders that they are due to be compacted."""
+        limit, entries = MAX_FOLDERS.of(self.spark), self._manifest["tables"]
+        return [
+            name
+            for name, entry in entries.items()
+            if len(entry.get("inserted", [])) + len(entry.get("updated", [])) > limit
+        ]
 
     def _publish(
         self,
@@ -167,10 +212,11 @@ class Store:
                 entry = manifest["tables"].setdefault(name, fresh)
                 folder = self._folder(name, part, batch)
                 if isinstance(rows, Staged):
-                    entry.pop(f"{part}_commits", None)
                     moves.append((rows.folder, Location(self.spark, folder)))
+                elif self._is_bucketed(name):
+                    address = Location(self.spark, folder).absolute()
+                    writes.append(partial(write_buckets, rows, name, address, self.buckets))
                 else:
-                    rows = rows if name in forget else self._with_recent(entry, name, part, rows)
                     partitions = PARTITION_COLUMNS.get(name, [])
                     writes.append(partial(_write_parquet, rows, folder, partitions))
                 entry.setdefault(part, []).append(batch)
@@ -182,31 +228,12 @@ class Store:
             verify(Tables(partial(self._read, manifest), repeated_journeys=False))
         numbered = NUMBERED_TABLES.intersection(inserted).difference(manifest["exported"])
         together(self.spark, [partial(self._note_last_id, manifest, name) for name in numbered])
-        self._put_manifest(manifest, touched={*inserted, *updated, *forget})
-
-    def _put_manifest(self, manifest: dict, touched: set[str]) -> None:
-        """Publish the next version, on top of any newer commits that left our tables alone."""
-        while True:
-            try:
-                self._manifest_file(manifest["version"]).create_text(json.dumps(manifest))
-                break
-            except FileExistsError:
-                manifest = _on_top_of(self._latest_manifest(), self._manifest, manifest, touched)
+        try:
+            self._manifest_file(manifest["version"]).create_text(json.dumps(manifest))
+        except FileExistsError:
+            raise StoreError("another job committed meanwhile; run this one again") from None
         self._manifest = manifest
 
-    def _with_recent(self, entry: dict, name: str, part: str, rows: DataFrame) -> DataFrame:
-        """A commit's rows with those of the folders that it replaces, which leave the entry."""
-        commits = entry[f"{part}_commits"] = entry.get(f"{part}_commits", 0) + 1
-        recent = []
-        while commits % MERGE_FACTOR == 0:
-            commits //= MERGE_FACTOR
-            recent += [entry[part].pop() for _ in range(MERGE_FACTOR - 1)]
-        if not recent:
-            return rows
-        if part == "updated":
-            return upsert(name, self._latest_updates({**entry, part: recent}, name), rows)
-        return rows.unionByName(self._scan({**entry, part: recent}, name, part).drop("batch"))
-
     def _note_last_id(self, manifest: dict, name: str) -> None:
         """Carry the table's largest id forward, so that the next batch need not scan for it."""
         entry = manifest["tables"][name]
@@ -218,25 +245,35 @@ class Store:
     def _folder(self, name: str, part: str, batch: str) -> str:
         return f"{self.root.path}/{name}/{part}/batch={batch}"
 
+    def _is_bucketed(self, name: str) -> bool:
+        return bool(self.buckets) and name in BUCKET_KEYS
+
     def _scan(self, entry: Mapping, name: str, part: str) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"]).add("batch", "string")
+        schema, parent = StructType.fromJson(entry["schema"]), self.root / name / part
+        if self._is_bucketed(name):
+            address = parent.absolute()
+            return read_buckets(self.spark, name, schema, address, entry[part], self.buckets)
         folders = [self._folder(name, part, batch) for batch in entry[part]]
-        base = f"{self.root.path}/{name}/{part}"
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+        reader = self.spark.read.schema(schema.add("batch", "string"))
+        return reader.option("basePath", parent.path).parquet(*folders)
 
-    def _read(self, manifest: Mapping, name: str) -> DataFrame:
+    def _read(self, manifest: Mapping, name: str, narrow: Narrowing = every_row) -> DataFrame:
         entry = manifest["tables"].get(name, {})
         parts = []
         if name in manifest["exported"]:
             parts.append(Exports(self.spark, manifest["exports"]).tables()[name])
         if "inserted" in entry:
             parts.append(self._scan(entry, name, "inserted").drop("batch"))
-        if "updated" in entry:
-            latest = self._latest_updates(entry, name)
-            return upsert(name, union_all(parts), latest) if parts else latest
         if not parts:
+            if "updated" in entry:
+                return self._latest_updates(entry, name)
             raise StoreError(f"{self.root.path} has no table {name}")
-        return union_all(parts)
+        rows = narrow(union_all(parts))
+        if "updated" not in entry:
+            return rows
+        if self._is_bucketed(name):
+            return patched(name, rows, self._scan(entry, name, "updated"))
+        return upsert(name, rows, self._latest_updates(entry, name))
 
     def _latest_updates(self, entry: Mapping, name: str) -> DataFrame:
         updates = self._scan(entry, name, "updated")
@@ -245,25 +282,21 @@ class Store:
             updates = updates.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return updates.drop("batch", "age")
 
+    def _not_summed(self, manifest: Mapping, totals: Totals) -> DataFrame | None:
+        """The rows committed after the latest sums, if any. Batches sort by their version."""
+        covered = manifest["tables"][totals.name]["inserted"][-1]
+        source = manifest["tables"].get(totals.source, {})
+        newer = {**source, "inserted": [b for b in source.get("inserted", []) if b > covered]}
+        return self._scan(newer, totals.source, "inserted") if newer["inserted"] else None
+
+    def _partial_sums(self, manifest: Mapping, totals: Totals) -> DataFrame | None:
+        if totals.name not in manifest["tables"]:
+            return None
+        kept, rows = self._read(manifest, totals.name), self._not_summed(manifest, totals)
+        return kept if rows is None else kept.unionByName(totals.of(rows))
+
 
 def _write_parquet(rows: DataFrame, folder: str, partitions: list[str]) -> None:
     if partitions:
         rows = rows.hint("rebalance", *partitions)
     rows.write.partitionBy(*partitions).parquet(folder)
-
-
-def _on_top_of(latest: dict, base: dict, ours: dict, touched: set[str]) -> dict:
-    """The manifest that follows `latest` with the changes that we made to `base`."""
-
-    def state(manifest: dict, name: str) -> tuple:
-        return manifest["tables"].get(name), name in manifest["exported"]
-
-    if clashes := sorted(name for name in touched if state(latest, name) != state(base, name)):
-        raise StoreError(f"another job changed {clashes} meanwhile; run this one again")
-    theirs = {name: entry for name, entry in latest["tables"].items() if name not in touched}
-    dropped = touched.difference(ours["exported"])
-    return latest | {
-        "version": latest["version"] + 1,
-        "exported": [name for name in latest["exported"] if name not in dropped],
-        "tables": theirs | {name: ours["tables"][name] for name in touched & ours["tables"].keys()},
-    }

@@ -35,6 +35,7 @@ def _upsert_each_batch(
         store.refresh()
         with workspace(store.spark):
             store.commit(updated={table: finish(store.tables(), materialize(changed))})
+        store.compact(*store.fragmented())
 
     return totals.writeStream.outputMode("update").foreachBatch(upsert)
 

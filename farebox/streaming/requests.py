@@ -24,6 +24,7 @@ def apply_stream(
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         store.refresh()
         apply_requests(store, operator, batch, **options)
+        store.compact(*store.fragmented())
 
     return of_kind(requests, *operator.kinds).writeStream.foreachBatch(apply_batch)
 

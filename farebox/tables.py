@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from farebox.functions.text import sort_keys
+from farebox.plans.sieves import sifted
 from farebox.schema import TABLES, UPDATE_KEYS
+from farebox.totals import Totals
+
+# Drops rows of a table that a job has no use for.
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,6 +30,10 @@ def upsert(table: str, rows: DataFrame, updated: DataFrame) -> DataFrame:
     return rows.join(updated.select(*key), key, "left_anti").unionByName(updated)
 
 
+def every_row(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def as_rows_of(table: str, rows: DataFrame, **sources: str) -> DataFrame:
     """Project `rows` onto a table's columns and types.
 
@@ -55,7 +67,10 @@ class Tables:
 
     The gate feed delivers some journeys more than once. `repeated_journeys` says whether the
     journey table may still hold such copies; once they are gone, reads skip a shuffle.
-    `last_ids` gives the largest id of the tables for which it is known without a scan.
+    `last_ids` gives the largest id of the tables for which it is known without a scan, and
+    `partial_sums` those that a store keeps of some totals, if it does. `bucketed` says that all
+    that goes into a bill lies in buckets by traveler. Tables that have updates to merge in also
+    come with a way to `read_narrowed`, which drops rows before that is done.
     """
 
     def __init__(
@@ -63,10 +78,17 @@ class Tables:
         read: Callable[[str], DataFrame],
         repeated_journeys: bool = True,
         last_ids: Mapping[str, int] | None = None,
+        partial_sums: Callable[[Totals], DataFrame | None] = lambda totals: None,
+        bucketed: bool = False,
+        read_narrowed: Callable[[str, Narrowing], DataFrame] | None = None,
     ):
         self._read = cache(read)
+        self._read_narrowed = read_narrowed or (lambda name, narrow: narrow(self[name]))
         self._last_ids = last_ids or {}
         self.repeated_journeys = repeated_journeys
+        self.partial_sums = partial_sums
+        self.bucketed = bucketed
+        self.collation: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
@@ -87,6 +109,42 @@ class Tables:
         rows = self.journey.where(where).selectExpr("id", *columns)
         return rows.distinct() if self.repeated_journeys else rows
 
+    def narrowed(self, narrowings: Mapping[str, Narrowing]) -> Tables:
+        """The tables without rows that a job has no use for, dropped at their scans.
+
+        Updated rows all stay, so this is no substitute for a filter.
+        """
+        tables = copy.copy(self)
+        tables._read = lambda name: self._narrowed(name, narrowings.get(name, every_row))
+        return tables
+
+    def _narrowed(self, name: str, narrow: Narrowing) -> DataFrame:
+        return self[name] if narrow is every_row else self._read_narrowed(name, narrow)
+
+    def sifted(self, name: str, keys: DataFrame) -> DataFrame:
+        """A table without most of its rows that agree with no row of `keys` on those columns."""
+        return self._narrowed(name, partial(sifted, keys=keys))
+
+    def totals(self, totals: Totals) -> DataFrame:
+        """The totals over their whole source, from partial sums where those are kept."""
+        kept = self.partial_sums(totals)
+        if kept is None and totals.source == "journey":
+            kept = self.distinct_journeys(*totals.terms, where=totals.where)
+        return totals.of(self[totals.source]) if kept is None else totals.merged(kept)
+
+    def collated(self, collation: str | None) -> Tables:
+        """The same tables, whose reports sort text by one of Spark's collations, such as "fr".
+
+        None stands for code point order. Which texts are equal never depends on the collation.
+        """
+        tables = copy.copy(self)
+        tables.collation = collation
+        return tables
+
+    def alphabetical(self, *columns: str) -> list[Column]:
+        """What to sort by to have these text columns in the order of the collation."""
+        return list(map(F.expr, sort_keys(self.collation, *columns)))
+
     def occupied_positions(self) -> DataFrame:
         """The stops of all lines, plus their reserved positions with a null `station_id`."""
         position = "explode(reserved_positions) AS stop_position"
@@ -96,13 +154,20 @@ class Tables:
     def apply(self, change: Change) -> Tables:
         """The tables after a change, without storing anything."""
 
-        def read(name: str) -> DataFrame:
-            rows = self[name]
+        def read(name: str, narrow: Narrowing = every_row) -> DataFrame:
+            rows = self._narrowed(name, narrow)
             if name in change.inserted:
                 rows = rows.unionByName(change.inserted[name])
             if name in change.updated:
                 rows = upsert(name, rows, change.updated[name])
             return rows
 
+        def partial_sums(totals: Totals) -> DataFrame | None:
+            kept = self.partial_sums(totals)
+            if kept is None or totals.source not in change.inserted:
+                return kept
+            return kept.unionByName(totals.of(change.inserted[totals.source]))
+
         last_ids = {name: n for name, n in self._last_ids.items() if name not in change.inserted}
-        return Tables(read, self.repeated_journeys, last_ids)
+        tables = Tables(read, self.repeated_journeys, last_ids, partial_sums, self.bucketed, read)
+        return tables.collated(self.collation)

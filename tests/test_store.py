@@ -15,6 +15,7 @@ from farebox.jobs.requests import apply_requests
 from farebox.operators import subscriptions
 from farebox.plans.concurrency import together
 from farebox.schema import TABLES
+from farebox.session import MAX_FOLDERS
 from farebox.sources.exports import FORMATS, SCHEMAS, InvalidExport
 from farebox.sources.files import Location
 from farebox.sources.store import StoreError
@@ -76,12 +77,14 @@ def test_a_commit_with_a_failing_write_shows_nothing(spark, tmp_path):
         Store(spark, tmp_path).read("good")
 
 
-def test_writers_of_different_tables_all_get_through(spark, tmp_path):
+def test_of_several_writers_at_once_exactly_one_gets_through(spark, tmp_path):
     stores = {f"table{n}": Store(spark, tmp_path) for n in range(6)}
-    together(spark, [partial(each.commit, {name: spark.range(3)}) for name, each in stores.items()])
+    commits = [partial(each.commit, {name: spark.range(3)}) for name, each in stores.items()]
+    with pytest.raises(StoreError, match="another job"):
+        together(spark, commits)
     store = Store(spark, tmp_path)
-    assert store.version == 6
-    assert {name: store.read(name).count() for name in store.names()} == dict.fromkeys(stores, 3)
+    (winner,) = store.names()
+    assert store.version == 1 and store.read(winner).count() == 3
 
 
 def test_the_slower_of_two_writers_of_a_table_is_refused(spark, tmp_path):
@@ -130,11 +133,13 @@ def test_overlapping_batches_build_on_each_other_and_compact_to_the_same(spark,
     assert store.tables().distinct_journeys().count() == 5
 
 
-def test_thirty_commits_leave_few_folders_to_read(spark, tmp_path):
+def test_thirty_commits_leave_few_folders_to_read(spark, tmp_path, configure):
+    configure({MAX_FOLDERS.key: 6})
     store, folders = Store(spark, tmp_path), []
     for number in range(30):
         row = spark.range(number, number + 1, 1, 1)
         store.commit({"log": row}, {"service": row.selectExpr("id % 7 AS id", "id AS discount")})
+        store.compact(*store.fragmented())
         for name in ("log", "service"):
             folders.append(len({Path(file).parent for file in store.read(name).inputFiles()}))
     assert max(folders) <= 6
