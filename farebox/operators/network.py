@@ -101,20 +101,21 @@ def _modes(tables: Tables) -> DataFrame:
 def modes_by_capacity(tables: Tables, least: int = 50, most: int = 300) -> DataFrame:
     """The names of the modes whose vehicles carry from `least` to `most` passengers."""
     modes = tables.transport_type.where(F.col("capacity").between(least, most))
-    return modes.select("name").orderBy("name")
+    return modes.select("name").orderBy(*tables.alphabetical("name"))
 
 
 def stations_in_town(tables: Tables, town: str = "Villejuif") -> DataFrame:
     """The stations of one town, whatever the letter case of the town's name."""
     stations = tables.station.where(F.lower("town") == town.lower())
-    return stations.selectExpr("name AS station").orderBy("station")
+    return stations.selectExpr("name AS station").orderBy(*tables.alphabetical("station"))
 
 
 def station_zones(tables: Tables) -> DataFrame:
     """Every station of a known zone with that zone's name, from the innermost zone outwards."""
     zones = tables.zone.selectExpr("id AS zone_id", "name AS zone")
     stations = tables.station.selectExpr("zone_id", "name AS station")
-    return stations.join(zones, "zone_id").orderBy("zone_id", "station").select("station", "zone")
+    ordered = stations.join(zones, "zone_id").orderBy("zone_id", *tables.alphabetical("station"))
+    return ordered.select("station", "zone")
 
 
 def stations_per_mode(tables: Tables) -> DataFrame:
@@ -123,7 +124,7 @@ def stations_per_mode(tables: Tables) -> DataFrame:
         tables.station.join(_modes(tables), "type_code")
         .groupBy("type")
         .agg(F.expr("count(*) AS stations"))
-        .orderBy(F.desc("stations"), "type")
+        .orderBy(F.desc("stations"), *tables.alphabetical("type"))
     )
 
 
@@ -136,7 +137,7 @@ def line_durations(tables: Tables) -> DataFrame:
         .selectExpr(
             "type", "line_code AS line", "greatest((stops - 1) * avg_interval, 0) AS minutes"
         )
-        .orderBy("type", "line")
+        .orderBy(*tables.alphabetical("type", "line"))
     )
 
 
@@ -146,7 +147,7 @@ def station_capacity_by_prefix(tables: Tables, prefix: str = "A") -> DataFrame:
         tables.station.where(F.lower("name").startswith(prefix.lower()))
         .join(_modes(tables), "type_code")
         .selectExpr("name AS station", "capacity")
-        .orderBy("station", "capacity")
+        .orderBy(*tables.alphabetical("station"), "capacity")
     )
 
 
@@ -165,4 +166,4 @@ def zone_modes(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """The modes that have a station in a zone, for every zone or each `zone_id` of `keys`."""
     stations = narrowed(tables.station, keys, "zone_id")
     served = stations.join(_modes(tables), "type_code").select("zone_id", "type")
-    return served.distinct().orderBy("zone_id", "type")
+    return served.distinct().orderBy("zone_id", *tables.alphabetical("type"))

@@ -96,4 +96,5 @@ def offer_price_at_signup(tables: Tables, requests: DataFrame) -> DataFrame:
 def unsubscribed_offers(tables: Tables) -> DataFrame:
     """The names of the offers that nobody has ever subscribed to, in any status."""
     sold = tables.subscription.selectExpr("offer_code AS code").distinct()
-    return tables.offer.join(sold, "code", "left_anti").selectExpr("name AS offer").orderBy("offer")
+    unsold = tables.offer.join(sold, "code", "left_anti").selectExpr("name AS offer")
+    return unsold.orderBy(*tables.alphabetical("offer"))

@@ -34,7 +34,7 @@ def current_employees(tables: Tables) -> DataFrame:
     current = employee_contracts(tables).where("date_end IS NULL")
     return (
         lookup(current, traveler_names(tables), "traveler_id", "inner")
-        .orderBy("lastname", "firstname", "login", "id")
+        .orderBy(*tables.alphabetical("lastname", "firstname", "login"), "id")
         .selectExpr("lastname", "firstname", "login", "service_name AS service")
     )
 
@@ -48,7 +48,8 @@ def service_headcount(tables: Tables) -> DataFrame:
         .agg(F.expr("count(*) AS nb"))
     )
     services = tables.service.selectExpr("name AS service")
-    return services.join(counts, "service", "left").fillna(0).orderBy("service")
+    counted = services.join(counts, "service", "left").fillna(0)
+    return counted.orderBy(*tables.alphabetical("service"))
 
 
 def staff_on_date(tables: Tables, dates: Iterable[date]) -> DataFrame:
@@ -56,7 +57,7 @@ def staff_on_date(tables: Tables, dates: Iterable[date]) -> DataFrame:
     return (
         _on_each(employee_contracts(tables), dates)
         .where(ON_STAFF)
-        .orderBy("on_date", "login", "id")
+        .orderBy("on_date", *tables.alphabetical("login"), "id")
         .select("on_date", "login")
     )
 
@@ -66,7 +67,7 @@ def non_staff_on_date(tables: Tables, dates: Iterable[date]) -> DataFrame:
 
     `has_worked` is YES for anyone with a contract, even a future one; they are listed first.
     """
-    dates = list(dates)
+    dates, by_name = list(dates), tables.alphabetical("lastname", "firstname")
     employed = (
         _on_each(employee_contracts(tables), dates)
         .groupBy("traveler_id")
@@ -76,7 +77,7 @@ def non_staff_on_date(tables: Tables, dates: Iterable[date]) -> DataFrame:
         _on_each(traveler_names(tables).join(employed, "traveler_id", "left"), dates)
         .where("array_contains(employed_on, on_date) IS NOT TRUE")
         .withColumn("has_worked", F.expr("IF(employed_on IS NULL, 'NO', 'YES')"))
-        .orderBy("on_date", F.desc("has_worked"), "lastname", "firstname", "traveler_id")
+        .orderBy("on_date", F.desc("has_worked"), *by_name, "traveler_id")
         .select("on_date", "lastname", "firstname", "has_worked")
     )
 
@@ -84,7 +85,7 @@ def non_staff_on_date(tables: Tables, dates: Iterable[date]) -> DataFrame:
 def traveler_timelines(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Subscriptions (`sub`) and contracts (`ctr`) by start, for everyone or each `email` of `keys`.
 
-    `duration_days` is null for an open contract, and for a term of more days than an int holds.
+    `duration_days` is null for an open contract. A term of any length counts in full.
     """
     subscriptions = with_offers(tables, tables.subscription).selectExpr(
         "id",
@@ -92,7 +93,7 @@ def traveler_timelines(tables: Tables, keys: DataFrame | None = None) -> DataFra
         "'sub' AS type",
         "offer AS name",
         "date_subscribed AS start_date",
-        f"try_cast({TERM_DAYS} AS int) AS duration_days",
+        f"{TERM_DAYS} AS duration_days",
     )
     contracts = employee_contracts(tables).selectExpr(
         "id",
@@ -100,7 +101,7 @@ def traveler_timelines(tables: Tables, keys: DataFrame | None = None) -> DataFra
         "'ctr' AS type",
         "service_name AS name",
         "date_start AS start_date",
-        "datediff(date_end, date_start) AS duration_days",
+        "bigint(datediff(date_end, date_start)) AS duration_days",
     )
     entries = subscriptions.unionByName(contracts)
     return (

@@ -70,7 +70,7 @@ def traveler_offers(tables: Tables) -> DataFrame:
         .select("lastname", "firstname", "offer")
         .distinct()
         .selectExpr(f"{FULL_NAME} AS `user`", "offer")
-        .orderBy("offer", "user")
+        .orderBy(*tables.alphabetical("offer", "`user`"))
     )
 
 
@@ -91,7 +91,7 @@ def stale_subscriptions(tables: Tables, today: date, months: int = 12) -> DataFr
     )
     return (
         _with_names(tables, with_offers(tables, stale))
-        .orderBy("lastname", "firstname", "offer", "id")
+        .orderBy(*tables.alphabetical("lastname", "firstname", "offer"), "id")
         .selectExpr("lastname", "firstname", "offer AS subscription", "status")
     )
 
@@ -102,7 +102,7 @@ def offer_subscribers(tables: Tables, keys: DataFrame | None = None) -> DataFram
         _with_names(tables, narrowed(tables.subscription, keys, "offer_code"))
         .selectExpr("offer_code", f"{FULL_NAME} AS subscriber")
         .distinct()
-        .orderBy("offer_code", "subscriber")
+        .orderBy("offer_code", *tables.alphabetical("subscriber"))
     )
 
 

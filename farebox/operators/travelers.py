@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.guards import rejected
+from farebox.functions.text import sort_keys
 from farebox.operators.batches import MISFIT, handles, insertion
 from farebox.operators.conform import fit_arguments
 from farebox.plans.joins import lookup, narrowed
@@ -20,7 +21,7 @@ REGISTRATION_GUARDS = [rejected("taken", "email is taken"), MISFIT]
 def ingest_travelers(tables: Tables, requests: DataFrame) -> Change:
     """Register travelers, one per email, and number them. No format is checked, only widths."""
     fitted = fit_arguments(requests, "add_person")
-    stored = tables.traveler.select("email")
+    stored = tables.sifted("traveler", fitted.select("email")).select("email")
     return register(tables, first_wins(fitted, "email", stored, REGISTRATION_GUARDS))
 
 
@@ -43,7 +44,15 @@ def traveler_emails(tables: Tables) -> DataFrame:
 def short_name_travelers(tables: Tables, max_length: int = 4) -> DataFrame:
     """The travelers whose last name has at most `max_length` code points."""
     short = tables.traveler.where(F.length("lastname") <= max_length)
-    return short.orderBy("lastname", "firstname", "id").select("lastname", "firstname")
+    ordered = short.orderBy(*tables.alphabetical("lastname", "firstname"), "id")
+    return ordered.select("lastname", "firstname")
+
+
+def traveler_directory(tables: Tables) -> DataFrame:
+    """Every traveler's `place` in the alphabetical register, from 1. Namesakes go by id."""
+    order = [*tables.alphabetical("lastname", "firstname"), "traveler_id"]
+    numbered = assign_ids(traveler_names(tables), order, 1, name="place")
+    return numbered.select("place", "lastname", "firstname", "traveler_id")
 
 
 def stations_near_travelers(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
@@ -52,9 +61,9 @@ def stations_near_travelers(tables: Tables, keys: DataFrame | None = None) -> Da
     The result is many times the size of the traveler table. Each town's names, which are bounded
     by the network, are therefore sorted once beforehand, and the result is never shuffled.
     """
-    by_town = tables.station.groupBy("town").agg(
-        F.expr("sort_array(collect_set(lower(name))) AS stations")
-    )
+    sortable = f"struct({', '.join(sort_keys(tables.collation, 'lowered'))}, lowered AS station)"
+    names = f"sort_array(transform(collect_set(lower(name)), lowered -> {sortable})).station"
+    by_town = tables.station.groupBy("town").agg(F.expr(f"{names} AS stations"))
     asked_for = narrowed(tables.traveler.select("email", "town"), keys, "email")
     residents = lookup(asked_for, by_town, "town", "inner")
     return residents.selectExpr("email", "explode(stations) AS station")

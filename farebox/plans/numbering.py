@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.plans.scratch import materialize
@@ -23,7 +23,11 @@ def range_starts(rows: DataFrame, column: str, ranges: int) -> list[int]:
 
 
 def assign_ids(
-    rows: DataFrame, order_by: Sequence[str], first_id: int, name: str = "id", where: str = "true"
+    rows: DataFrame,
+    order_by: Sequence[str | Column],
+    first_id: int,
+    name: str = "id",
+    where: str = "true",
 ) -> DataFrame:
     """Number the rows that satisfy `where` consecutively; the others get a null id.
 
