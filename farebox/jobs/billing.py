@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from farebox.functions.guards import accepted
 from farebox.functions.money import exact_sum
-from farebox.jobs.requests import apply_in_stages, apply_requests, outcome_table
+from farebox.jobs.requests import apply_in_stages, apply_requests, count_new_rides, outcome_table
 from farebox.operators import billing, journeys, offers, revenue, subscriptions
 from farebox.operators.batches import WriteOperator, of_kind
 from farebox.operators.pricing import STANDARD_TARIFF, Tariff
 from farebox.plans.scratch import workspace
 from farebox.sources.store import Store
 from farebox.tables import union_all
+from farebox.totals import REVENUE
 
 STATEMENTS = "billing_statements"
 
@@ -28,20 +29,16 @@ BEFORE_BILLING = {
 
 
 def bill_month(
-    store: Store,
-    year: int,
-    month: int,
-    today: date,
-    tariff: Tariff = STANDARD_TARIFF,
-    refuse_faulty: bool = True,
+    store: Store, year: int, month: int, today: date, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """Bill everybody who has no bill yet for a finished month, so a stopped run can be resumed.
 
     Returns the bills that runs have issued for the month, with their rides, passes and discount.
     Those that the latest run refused are kept with their reasons in `refused_bills`.
     """
+    count_new_rides(store)
     with workspace(store.spark):
-        run = billing.monthly_billing_run(store.tables(), year, month, today, tariff, refuse_faulty)
+        run = billing.monthly_billing_run(store.tables(), year, month, today, tariff)
         store.commit(
             {**run.inserted, STATEMENTS: accepted(run.outcomes).drop("outcome", "reason")},
             replaced={refused_bills(year, month): run.outcomes.where("outcome <> 'ok'")},
@@ -68,7 +65,8 @@ def close_month(
     The close commits as it goes and each stage skips what is already done, so after a stop it is
     simply run again. The reports are stored as `close/<month>/monthly_revenue` and
     `.../unpaid_bills`. Returns, per stage and outcome, the number of `items` and their `amount`.
-    It counts only the given requests, not those of earlier closes.
+    It counts only the given requests, not those of earlier closes. The revenue report reads only
+    the bills issued since the last close.
     """
     billing.require_finished(year, month, today)
     apply_in_stages(store, [BEFORE_BILLING.values()], requests)
@@ -84,6 +82,7 @@ def close_month(
         "bill travelers": billed,
         "settle payments": own_outcomes(billing.settle_bills),
     }
+    store.update_totals(REVENUE)
     revenue_report = f"close/{year}-{month:02d}/monthly_revenue"
     unpaid_report = f"close/{year}-{month:02d}/unpaid_bills"
     store.commit(

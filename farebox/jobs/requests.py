@@ -35,6 +35,7 @@ from farebox.plans.numbering import range_starts
 from farebox.plans.scratch import workspace
 from farebox.sources.store import Store
 from farebox.tables import Change, Tables, union_all
+from farebox.totals import RIDES
 
 OUTCOMES = "outcomes/"
 
@@ -79,6 +80,12 @@ def refusal_table(operator: WriteOperator) -> str:
     return f"quarantine/{operator.__name__}"
 
 
+def count_new_rides(store: Store) -> None:
+    """Bring a bucketed store's monthly ride counts up to date, so that billing reads no journey."""
+    if store.buckets:
+        store.update_totals(RIDES)
+
+
 def _may_hold(ledger: str, operator: WriteOperator) -> bool:
     """False if the ledger's operator is known to answer none of this operator's kinds."""
     other = WRITE_OPERATORS.get(ledger.removeprefix(OUTCOMES))
@@ -143,6 +150,8 @@ def apply_requests(
 
     `options` go to the operator.
     """
+    if operator in BILLING_OPERATORS:
+        count_new_rides(store)
     apply_in_stages(store, [[operator]], requests, **options)
     return store.read(outcome_table(operator))
 

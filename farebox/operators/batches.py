@@ -51,7 +51,8 @@ def with_traveler(tables: Tables, requests: DataFrame) -> DataFrame:
     if "traveler_id" in requests.columns:
         return requests
     # Exports may repeat an email. Only the travelers that are named take the second shuffle.
-    named = tables.traveler.join(requests.select("email").distinct(), "email", "left_semi")
+    likely = tables.sifted("traveler", requests.select("email"))
+    named = likely.join(requests.select("email").distinct(), "email", "left_semi")
     return lookup(requests, named.groupBy("email").agg(F.expr("min(id) AS traveler_id")), "email")
 
 

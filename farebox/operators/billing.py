@@ -21,7 +21,7 @@ from farebox.functions.money import exact_sum
 from farebox.operators.batches import UNKNOWN_TRAVELER, handles, with_traveler
 from farebox.operators.pricing import ACCOUNT, STANDARD_TARIFF, Tariff, price_accounts
 from farebox.plans.concurrency import together
-from farebox.plans.joins import lookup
+from farebox.plans.joins import joined_within_buckets, lookup
 from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize
 from farebox.tables import Change, Tables, as_rows_of, union_all
@@ -109,6 +109,8 @@ def number_bills(
     tables: Tables, charges: DataFrame, *order_by: str, where: str = "true"
 ) -> DataFrame:
     """Give charges their `bill_year` and `bill_month`, and those that satisfy `where` an `id`."""
+    if tables.bucketed:
+        charges = joined_within_buckets(charges)
     return assign_ids(charges, order_by, tables.next_id("billing"), where=where).withColumns(
         {"bill_year": F.expr(YEAR_OF_PERIOD), "bill_month": F.expr(MONTH_OF_PERIOD)}
     )
@@ -120,23 +122,18 @@ def as_bills(issued: DataFrame, is_paid: str = "false") -> DataFrame:
 
 
 def monthly_billing_run(
-    tables: Tables,
-    year: int,
-    month: int,
-    today: date,
-    tariff: Tariff = STANDARD_TARIFF,
-    refuse_faulty: bool = True,
+    tables: Tables, year: int, month: int, today: date, tariff: Tariff = STANDARD_TARIFF
 ) -> Change:
     """Bill everybody for a finished month, in traveler order, skipping those already billed.
 
-    The change's outcomes are the bills with what they are made of. With `refuse_faulty`, one with
-    a negative amount or an impossible discount is an `error`, takes no id and is not stored.
+    The change's outcomes are the bills with what they are made of. One with a negative amount or an
+    impossible discount is an `error`, takes no id and is not stored.
     """
     require_finished(year, month, today)
     only = period(year, month)
     accounts = tables.traveler.selectExpr("id AS traveler_id", f"{only}L AS period")
     charges = _charges(tables, accounts, Periods(only, only), tariff)
-    decided = decide(charges, [ok(f"NOT {refuse_faulty}", "applied"), *FAULTY_BILL])
+    decided = decide(charges, FAULTY_BILL)
     bills = number_bills(tables, decided, "traveler_id", where="outcome = 'ok'")
     statement = bills.selectExpr(
         *BILL_KEY, "id AS bill_id", "rides", "passes", "discount", "amount", "outcome", "reason"
@@ -185,7 +182,10 @@ def billing_backfill(
 def bills_asked_for(tables: Tables, requests: DataFrame) -> DataFrame:
     """The stored bills that requests name, read once for all the steps that need them."""
     keys = requests.select(*BILL_KEY).distinct()
-    return materialize(tables.billing.join(keys, BILL_KEY, "left_semi"))
+    if tables.bucketed:
+        return joined_within_buckets(tables.billing.join(materialize(keys), BILL_KEY, "left_semi"))
+    likely = tables.sifted("billing", requests.select(*BILL_KEY))
+    return materialize(likely.join(keys, BILL_KEY, "left_semi"))
 
 
 def with_bill(stored: DataFrame, requests: DataFrame, issued: DataFrame | None = None) -> DataFrame:

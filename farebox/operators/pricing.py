@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,14 @@ from farebox.operators.services import service_discounts
 from farebox.operators.subscribers import registered_passes
 from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize
+from farebox.plans.sieves import Sieve
 from farebox.tables import Tables
+from farebox.totals import RIDES
 
 # A traveler's month is called an account.
 ACCOUNT = ["traveler_id", "period"]
+# The growing tables that go into a price, with the column that names the traveler.
+PAYER_OF = {"journey": "traveler_id", "subscription": "traveler_id", "contract": "employee_id"}
 COVERS_PERIOD = "period >= first_period AND (period > last_period) IS NOT TRUE"
 # Among several contracts, the one that started last counts, then the one with the highest id.
 CONTRACT_PRECEDENCE = "struct(date_start, id)"
@@ -47,11 +52,10 @@ STANDARD_TARIFF = Tariff()
 
 def monthly_rides(tables: Tables, periods: Periods) -> DataFrame:
     """`rides` per account: the journeys that start in the month, faulty or not."""
+    if (counts := tables.partial_sums(RIDES)) is not None:
+        return RIDES.merged(counts.where(f"period BETWEEN {periods.first} AND {periods.last}"))
     within = periods.journey_filter(in_feed=tables.repeated_journeys)
-    journeys = tables.distinct_journeys(
-        "traveler_id", f"{period_of('start_month')} AS period", where=within
-    )
-    return journeys.groupBy(*ACCOUNT).agg(F.expr("count(*) AS rides"))
+    return RIDES.merged(tables.distinct_journeys(*RIDES.terms, where=within))
 
 
 def with_covered_periods(spans: DataFrame, start: str, end: str) -> DataFrame:
@@ -121,9 +125,13 @@ def price_accounts(
     Each input is reduced to one row per account before it is joined, so journeys never multiply
     subscriptions and a shared pass weighs no more than anyone else.
 
-    Set `selective` if the accounts are a small share of all. Provided that they are few enough to
-    broadcast, Spark then drops other people's journeys in the scan.
+    Set `selective` if the accounts are a small share of all. Other people's journeys, passes and
+    contracts are then dropped as they are scanned.
     """
+    if selective:
+        sieve = Sieve(accounts.selectExpr("bigint(traveler_id) AS traveler_id"))
+        sifts = {name: partial(sieve.sift, on=[payer]) for name, payer in PAYER_OF.items()}
+        tables = tables.narrowed(sifts)
     rides = monthly_rides(tables, periods)
     if selective:
         rides = rides.join(accounts, ACCOUNT, "left_semi")

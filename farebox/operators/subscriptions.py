@@ -13,6 +13,7 @@ from farebox.operators.offers import UNKNOWN_OFFER
 from farebox.plans.joins import lookup, mark_known
 from farebox.plans.merges import first_wins, last_wins
 from farebox.plans.numbering import assign_ids
+from farebox.plans.scratch import materialize
 from farebox.plans.windows import as_of, total
 from farebox.tables import Change, Tables, as_rows_of, union_all
 
@@ -52,8 +53,9 @@ def ingest_subscriptions(tables: Tables, requests: DataFrame) -> Change:
 
     A new subscription is Incomplete, so a batch opens at most one per traveler.
     """
-    busy = tables.subscription.where(one_of("status", UNFINISHED)).select("traveler_id")
-    signups = _checked_signups(tables, requests)
+    signups = materialize(_checked_signups(tables, requests))
+    theirs = tables.sifted("subscription", signups.select("traveler_id"))
+    busy = theirs.where(one_of("status", UNFINISHED)).select("traveler_id")
     return _open(tables, first_wins(signups, "traveler_id", busy, _signup_guards("taken")))
 
 
@@ -70,7 +72,7 @@ def status_change(tables: Tables, followed: DataFrame) -> Change:
     """The updated subscriptions and new history rows that followed status updates amount to."""
     final = followed.where("is_final AND final_status <> stored_status")
     final = final.selectExpr("subscription_id AS id", "final_status")
-    changed = tables.subscription.join(final, "id")
+    changed = tables.sifted("subscription", final.select("id")).join(final, "id")
     history = capture_status_changes(tables, accepted(followed))
     subject = "subscription_id", "traveler_id", "offer_code"
     return Change(
@@ -83,7 +85,8 @@ def status_change(tables: Tables, followed: DataFrame) -> Change:
 @handles("update_status")
 def set_subscription_status(tables: Tables, requests: DataFrame) -> Change:
     """Give each subscription its last accepted status, and log every real change on the way."""
-    return status_change(tables, follow_statuses(tables.subscription, requests))
+    named = tables.sifted("subscription", requests.selectExpr("subscription_id AS id"))
+    return status_change(tables, follow_statuses(named, requests))
 
 
 def status_summary(tables: Tables, updates: DataFrame) -> DataFrame:
