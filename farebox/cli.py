@@ -46,7 +46,7 @@ class Commands:
         self.spark, self.args = spark, args
 
     def _store(self) -> Store:
-        return Store(self.spark, self.args.store, self.args.over)
+        return Store(self.spark, self.args.store, self.args.over, self.args.buckets)
 
     def _exports(self) -> Exports:
         return Exports(self.spark, self.args.exports, self.args.format)
@@ -118,7 +118,11 @@ class Commands:
 
     def publish(self) -> DataFrame:
         """Write all reports into the store."""
-        return publishing.publish_reports(self._store(), self.args.today)
+        return publishing.publish_reports(self._store(), self.args.today, self.args.collation)
+
+    def refresh(self) -> DataFrame:
+        """Bring a report over all history up to date from the new rows alone."""
+        return publishing.refresh_report(self._store(), self.args.report, self.args.collation)
 
     def audit(self) -> DataFrame:
         """List a store's rows that break its constraints."""
@@ -130,7 +134,8 @@ class Commands:
 
     def sql(self) -> DataFrame:
         """Run a SQL statement over a store's tables, reports and lookup functions."""
-        publishing.register_sql(self.spark, self._store().tables(), self.args.today)
+        tables = self._store().tables().collated(self.args.collation)
+        publishing.register_sql(self.spark, tables, self.args.today)
         return self.spark.sql(self.args.statement)
 
     def query(self) -> DataFrame:
@@ -150,6 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     store = shared()
     store.add_argument("--store", required=True, help="the store's folder")
     store.add_argument("--over", help="start a new store from these Parquet exports, uncopied")
+    store.add_argument("--buckets", type=int, help="bucket a new store by traveler, for billing")
+    order = shared()
+    order.add_argument("--collation", help="sort text as in a language, such as fr")
     exports = shared()
     exports.add_argument("--exports", required=True, help="a folder of exports")
     exports.add_argument("--format", choices=FORMATS, default="parquet")
@@ -185,10 +193,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(Commands.bill, store, month, today, tariff)
     add(Commands.close, store, exports, month, today, tariff)
-    add(Commands.publish, store, today)
+    add(Commands.publish, store, today, order)
+    add(Commands.refresh, store, order).add_argument("report", choices=publishing.RUNNING_REPORTS)
     add(Commands.audit, store).add_argument("rules", choices=AUDITS)
     add(Commands.compact, store).add_argument("tables", nargs="+")
-    add(Commands.sql, store, today).add_argument("statement")
+    add(Commands.sql, store, today, order).add_argument("statement")
     query = add(Commands.query)
     query.add_argument("name", choices=standard_queries())
     query.add_argument("--exports", required=True, help="a folder of exports")

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.functions.text import quoted
+from farebox.functions.text import quoted, sort_keys
 from farebox.jobs.loading import row_counts
 from farebox.operators import (
     fares,
@@ -22,8 +22,10 @@ from farebox.operators import (
     travelers,
 )
 from farebox.schema import TABLES
+from farebox.sources.exports import Exports
 from farebox.sources.store import Store
 from farebox.tables import Tables
+from farebox.totals import ARRIVALS, REVENUE
 
 
 def report_builders(today: date) -> dict[str, Callable[[Tables], DataFrame]]:
@@ -51,6 +53,12 @@ def report_builders(today: date) -> dict[str, Callable[[Tables], DataFrame]]:
     }
 
 
+# The reports over all history, with the totals that they are made from.
+RUNNING_REPORTS = {
+    "monthly_revenue": (revenue.monthly_revenue, REVENUE),
+    "station_daily_traffic": (ridership.station_daily_traffic, ARRIVALS),
+}
+
 # Lookups answered for all keys at once. The SQL functions below narrow them to one key.
 LOOKUP_VIEWS = {
     "stations_on_lines": network.stations_on_lines,
@@ -63,22 +71,25 @@ LOOKUP_VIEWS = {
     "station_tariffs": fares.station_tariffs,
 }
 
+# A column in braces stands for its sort keys under the tables' collation.
+SORTED_TEXT = ("type", "station", "subscriber", "login", "lastname", "firstname")
 SQL_FUNCTIONS = (
     """stations_of_line(code string) RETURNS TABLE (stop_position int, station string) RETURN
        SELECT stop_position, station FROM stations_on_lines WHERE line_code = code
        ORDER BY stop_position NULLS LAST""",
     """modes_of_zone(zone bigint) RETURNS TABLE (type string) RETURN
-       SELECT type FROM zone_modes WHERE zone_id = zone ORDER BY type""",
+       SELECT type FROM zone_modes WHERE zone_id = zone ORDER BY {type}""",
     """stations_near(traveler_email string) RETURNS TABLE (station string) RETURN
-       SELECT station FROM stations_near_travelers WHERE email = traveler_email ORDER BY station""",
+       SELECT station FROM stations_near_travelers WHERE email = traveler_email
+       ORDER BY {station}""",
     """subscribers_of(code string) RETURNS TABLE (subscriber string) RETURN
-       SELECT subscriber FROM offer_subscribers WHERE offer_code = code ORDER BY subscriber""",
+       SELECT subscriber FROM offer_subscribers WHERE offer_code = code ORDER BY {subscriber}""",
     """passes_held(traveler_email string, on_date date) RETURNS TABLE (offer_code string) RETURN
        SELECT DISTINCT offer_code FROM registered_passes JOIN traveler ON traveler.id = traveler_id
        WHERE email = traveler_email AND on_date BETWEEN date_subscribed AND term_end
        ORDER BY offer_code""",
     f"""staff_on(on_date date) RETURNS TABLE (login string) RETURN
-        SELECT login FROM employee_contracts WHERE {staff.ON_STAFF} ORDER BY login""",
+        SELECT login FROM employee_contracts WHERE {staff.ON_STAFF} ORDER BY {{login}}""",
     f"""non_staff_on(on_date date)
         RETURNS TABLE (lastname string, firstname string, has_worked string) RETURN
         SELECT lastname, firstname, IF(ever.traveler_id IS NULL, 'NO', 'YES') AS has_worked
@@ -87,11 +98,11 @@ SQL_FUNCTIONS = (
           ON now.traveler_id = traveler.id
         LEFT JOIN (SELECT DISTINCT traveler_id FROM employee_contracts) ever
           ON ever.traveler_id = traveler.id
-        ORDER BY has_worked DESC, lastname, firstname""",
+        ORDER BY has_worked DESC, {{lastname}}, {{firstname}}""",
     """timeline_of(traveler_email string)
        RETURNS TABLE (type string, name string, start_date date, duration interval day) RETURN
-       SELECT type, name, start_date, CAST(duration_days AS interval day) FROM traveler_timelines
-       WHERE email = traveler_email ORDER BY start_date""",
+       SELECT type, name, start_date, try_cast(duration_days AS interval day)
+       FROM traveler_timelines WHERE email = traveler_email ORDER BY start_date""",
     f"""tariff_of(station bigint) RETURNS {fares.TARIFF_TYPE} RETURN
         (SELECT max(tariff) FROM station_tariffs WHERE id = station)""",
     f"""fare_between(_start {fares.TARIFF_TYPE}, _end {fares.TARIFF_TYPE}) RETURNS double RETURN
@@ -111,18 +122,19 @@ def register_sql(spark: SparkSession, tables: Tables, today: date) -> dict[str,
     views |= {name: build(tables) for name, build in LOOKUP_VIEWS.items()}
     for name, rows in (views | reports).items():
         rows.createOrReplaceTempView(name)
+    order = {name: ", ".join(sort_keys(tables.collation, name)) for name in SORTED_TEXT}
     for function in SQL_FUNCTIONS:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function.format(**order)}")
     return reports
 
 
-def publish_reports(store: Store, today: date) -> DataFrame:
+def publish_reports(store: Store, today: date, collation: str | None = None) -> DataFrame:
     """Register the SQL names and store each report, in its order, as `reports/<name>`.
 
     All reports are computed from one state of the tables and appear in one commit. Returns each
     report's `row_count` and the `folder` whose files, taken in name order, hold its rows in order.
     """
-    reports = register_sql(store.spark, store.tables(), today)
+    reports = register_sql(store.spark, store.tables().collated(collation), today)
     stored = {name: f"reports/{name}" for name in reports}
     store.commit(replaced={stored[name]: rows for name, rows in reports.items()})
     folders = (f"{quoted(name)}, {quoted(store.latest_folder(stored[name]))}" for name in reports)
@@ -131,6 +143,17 @@ def publish_reports(store: Store, today: date) -> DataFrame:
     )
 
 
+def refresh_report(store: Store, name: str, collation: str | None = None) -> DataFrame:
+    """Publish one of the RUNNING_REPORTS anew, reading only the rows added since the last time.
+
+    The store keeps the sums of the earlier rows. The result equals that of a run over all history.
+    """
+    build, totals = RUNNING_REPORTS[name]
+    store.update_totals(totals)
+    store.commit(replaced={f"reports/{name}": build(store.tables().collated(collation))})
+    return store.read(f"reports/{name}")
+
+
 def publish_status_periods(store: Store, exports: Exports) -> DataFrame:
     """Store the validity periods of a status archive as `status_periods`, and return them."""
     exports.require("status_archive")

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import BILL_PERIOD, FIRST_DAY_OF_PERIOD, Periods, period, period_of
-from farebox.functions.money import exact, exact_sum, to_the_cent
+from farebox.functions.money import as_double, exact, exact_sum, to_the_cent
 from farebox.operators.fares import with_fares
 from farebox.operators.pricing import ACCOUNT, STANDARD_TARIFF, Tariff, price_accounts
 from farebox.operators.subscribers import covers, pass_calendar
 from farebox.operators.travelers import traveler_emails, traveler_names
 from farebox.plans.joins import lookup
 from farebox.tables import Tables
+from farebox.totals import REVENUE
 
 # A debt is recent up to the first age in months, late up to the second, and old beyond it.
 RECENT_MONTHS, LATE_MONTHS = 3, 6
@@ -34,16 +35,14 @@ def all_bills(tables: Tables) -> DataFrame:
 def unpaid_bills(tables: Tables) -> DataFrame:
     """The bills flagged as unpaid, by name. Bills without a flag are left out."""
     unpaid = _named_bills(tables, tables.billing.where("is_paid = false"))
-    return unpaid.orderBy("lastname", "firstname", "bill_number")
+    return unpaid.orderBy(*tables.alphabetical("lastname", "firstname"), "bill_number")
 
 
 def monthly_revenue(tables: Tables) -> DataFrame:
     """The number and total of each month's bills, paid or not."""
-    return (
-        tables.billing.groupBy(F.expr("bill_year AS year"), F.expr("bill_month AS month"))
-        .agg(F.expr("count(*) AS bills"), F.expr(f"{exact_sum('amount')} AS total"))
-        .orderBy("year", "month")
-    )
+    total = f"{as_double('coalesce(regular, 0)', 'outsized')} AS total"
+    months = tables.totals(REVENUE).selectExpr("year", "month", "bills", total)
+    return months.orderBy("year", "month")
 
 
 def receivables_aging(tables: Tables, today: date) -> DataFrame:

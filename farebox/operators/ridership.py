@@ -11,6 +11,7 @@ from farebox.operators.journeys import RIDE
 from farebox.plans.joins import lookup
 from farebox.plans.windows import SlicedWindow, latest, total
 from farebox.tables import Tables
+from farebox.totals import ARRIVALS
 
 ROUTE = ["start_station", "end_station"]
 
@@ -30,10 +31,7 @@ def route_demand(tables: Tables) -> DataFrame:
 
 def daily_arrivals(tables: Tables) -> DataFrame:
     """`arrivals` per `station_id` and the `day` on which the journeys started."""
-    journeys = tables.distinct_journeys(
-        "end_station AS station_id", f"{START_DAY} AS day", where="end_station IS NOT NULL"
-    )
-    return journeys.groupBy("station_id", "day").agg(F.expr("count(*) AS arrivals"))
+    return tables.totals(ARRIVALS)
 
 
 def station_daily_traffic(tables: Tables) -> DataFrame:
@@ -51,7 +49,7 @@ def station_daily_traffic(tables: Tables) -> DataFrame:
         .groupBy(F.expr("type_code AS type"), F.expr("name AS station"), "days")
         .agg(F.expr("sum(arrivals) AS arrivals"))
         .selectExpr("type", "station", "(100 * arrivals div days) / 100 AS entries")
-        .orderBy("type", "station")
+        .orderBy(*tables.alphabetical("type", "station"))
     )
 
 
