@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.money import to_the_cent
-from farebox.operators.travelers import traveler_emails
+from farebox.plans.differences import where_they_differ
 from farebox.plans.joins import lookup
+from farebox.plans.scratch import materialize
 from farebox.plans.windows import SlicedWindow, latest
 from farebox.tables import Tables, as_rows_of, union_all
 
@@ -35,7 +36,8 @@ def capture_status_changes(tables: Tables, updates: DataFrame) -> DataFrame:
     """
     changes = updates.where("NOT status <=> old_status")
     if "email" not in changes.columns:
-        changes = lookup(changes, traveler_emails(tables), "traveler_id")
+        holders = tables.sifted("traveler", changes.selectExpr("traveler_id AS id"))
+        changes = lookup(changes, holders.selectExpr("id AS traveler_id", "email"), "traveler_id")
     return as_rows_of(
         "subscription_status_history",
         changes,
@@ -54,10 +56,15 @@ def price_changes_between(before: Tables, after: Tables, at: datetime) -> DataFr
 
 
 def status_changes_between(before: Tables, after: Tables, at: datetime) -> DataFrame:
-    """History rows for a newer snapshot of the subscriptions. New subscriptions log nothing."""
-    old = before.subscription.selectExpr("id", "traveler_id", "offer_code", "status AS old_status")
-    new = after.subscription.selectExpr("id", "status", _received(at))
-    return capture_status_changes(after, old.join(new, "id"))
+    """History rows for a newer snapshot of the subscriptions. New subscriptions log nothing.
+
+    The snapshots are compared by digests, and only the ranges of ids that differ are joined.
+    """
+    old, new = where_they_differ(before.subscription, after.subscription, "id", ["status"])
+    old = old.selectExpr("id", "traveler_id", "offer_code", "status AS old_status")
+    new = new.selectExpr("id", "status", _received(at))
+    changes = materialize(old.join(new, "id").where("NOT status <=> old_status"))
+    return capture_status_changes(after, changes)
 
 
 def _received(at: datetime) -> str:
