@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.text import quoted
 from farebox.operators.conform import conform_requests, list_violations
-from farebox.operators.constraints import RULES, refusals, sort_out
+from farebox.operators.constraints import RULES, judged, refusals, sort_out
 from farebox.operators.history import audit_trail
 from farebox.operators.journeys import screen_feed, without_earlier_deliveries
 from farebox.operators.offers import set_offer_prices
@@ -85,16 +85,19 @@ def enforce_constraints(
     A row is refused as `missing`, `too_wide`, `check`, `orphan` or `duplicate`, and a refused row
     orphans those that refer to it. The store is published only once its rows and the refused add
     up to the input and it breaks no rule. Returns each refused row's table, key and verdict.
+
+    Removing repeated journeys takes a shuffle of them all, so they are judged in the same pass and
+    written once with their verdicts. The store adopts the files of the good ones.
     """
     given = _without_repeats(exports, histories)
+    journeys = given.pop("journey")
 
-    def verify(written: Tables) -> None:
-        frames = {}
+    def verify(distinct_journeys: int, written: Tables) -> None:
+        frames = {f"given {name}": rows for name, rows in given.items()}
         for name in RULES:
-            frames[f"given {name}"], frames[f"kept {name}"] = given[name], written[name]
-            frames[f"refused {name}"] = quarantine.read(name)
+            frames[f"kept {name}"], frames[f"refused {name}"] = written[name], quarantine.read(name)
             frames[f"faulty {name}"] = refusals(name, written[name], written)
-        size = dict(row_counts(frames).collect())
+        size = dict(row_counts(frames).collect()) | {"given journey": distinct_journeys}
         for name in RULES:
             lost = size[f"given {name}"] - size[f"kept {name}"] - size[f"refused {name}"]
             if lost or size[f"faulty {name}"]:
@@ -102,8 +105,10 @@ def enforce_constraints(
 
     with workspace(store.spark):
         kept, refused = sort_out(given)
-        quarantine.reset(refused)
-        store.reset(kept, verify)
+        journeys = judged("journey", journeys, kept)
+        with store.staging("journey", journeys, "verdict IS NULL") as (valid, journeys):
+            quarantine.reset(refused | {"journey": journeys.where("verdict IS NOT NULL")})
+            store.reset(kept | {"journey": valid}, partial(verify, journeys.count()))
     return union_all(
         quarantine.read(name).selectExpr(f"'{name}' AS table_name", "row_key", "verdict")
         for name in RULES

@@ -71,12 +71,12 @@ GENERATIONS = (
 RULES = {name: rules for generation in GENERATIONS for name, rules in generation.items()}
 
 
-def refusals(name: str, rows: DataFrame, parents: Tables | Mapping[str, DataFrame]) -> DataFrame:
-    """A table's rows that break a rule, whole, with their `row_key` and first `verdict`."""
+def judged(name: str, rows: DataFrame, parents: Tables | Mapping[str, DataFrame]) -> DataFrame:
+    """A table's rows, with the `row_key` and first `verdict` of those that break a rule."""
     rules, columns = RULES[name], rows.columns
     orphan_tests = []
     for number, (naming, parent) in enumerate(rules.parents.items()):
-        known = parents[parent].select(*RULES[parent].key, F.lit(True))
+        known = parents[parent].select(*RULES[parent].key).distinct().select("*", F.lit(True))
         rows = lookup(rows, known.toDF(*naming, f"_parent{number}"), naming)
         orphan_tests.append(f"_parent{number} IS NULL")
     tests = {
@@ -95,14 +95,20 @@ def refusals(name: str, rows: DataFrame, parents: Tables | Mapping[str, DataFram
         verdict = F.expr(f"coalesce(verdict, IF({order} > _first, 'duplicate', NULL))")
         rows = lookup(rows, firsts, rules.unique).withColumn("verdict", verdict)
     row_key = " || '|' || ".join(f"coalesce(string({column}), '')" for column in rules.key)
-    refused = rows.where("verdict IS NOT NULL")
-    return refused.selectExpr(*columns, f"{row_key} AS row_key", "verdict")
+    row_key = f"IF(verdict IS NULL, NULL, {row_key}) AS row_key"
+    return rows.selectExpr(*columns, row_key, "verdict")
+
+
+def refusals(name: str, rows: DataFrame, parents: Tables | Mapping[str, DataFrame]) -> DataFrame:
+    """The `judged` rows that break a rule."""
+    return judged(name, rows, parents).where("verdict IS NOT NULL")
 
 
 def sort_out(tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """The kept rows of all tables, and the `refusals` of those that have rules.
+    """The kept rows of the given tables, and the `refusals` of those that have rules.
 
-    Only the refused rows are materialized, so a large table is written once, by whoever stores it.
+    A table may be left out if none refers to it. Only the refused rows are materialized, so a large
+    table is written once, by whoever stores it.
     """
     kept, refused = dict(tables), {}
 
@@ -113,5 +119,6 @@ def sort_out(tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], dic
         kept[name] = rows.join(refused[name], same_row, "left_anti")
 
     for generation in GENERATIONS:
-        together(tables["zone"].sparkSession, [partial(judge, name) for name in generation])
+        steps = [partial(judge, name) for name in generation if name in tables]
+        together(tables["zone"].sparkSession, steps)
     return kept, refused

@@ -1,12 +1,14 @@
 """Carrying the histories through exports, and loading only what keeps the rules."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from farebox import Exports, Store
 from farebox.jobs import loading
 from farebox.jobs.requests import apply_in_stages
 from farebox.operators import history, offers, subscriptions
 from farebox.sources.exports import ARCHIVE_OF, InvalidExport
+from tests.steps import plan_of
 from tests.support import assert_same_rows, rows, write_exports
 from tests.village import VILLAGE, at, backlog
 
@@ -80,3 +82,24 @@ def test_a_store_whose_rows_do_not_add_up_is_never_published(spark, village, tmp
         stores = (Store(spark, tmp_path / name) for name in ("store", "quarantine"))
         loading.enforce_constraints(one_id_twice, *stores)
     assert Store(spark, tmp_path / "store").names() == []
+
+
+def test_the_journeys_are_read_and_rid_of_repeats_once(village, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    exports, plans = village(), []
+
+    def watch(owner, action, frame_of):
+        run = getattr(owner, action)
+
+        def watched(self, *args):
+            plans.append(plan_of(frame_of(self)))
+            return run(self, *args)
+
+        monkeypatch.setattr(owner, action, watched)
+
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for action in ("collect", "count"):
+        watch(type(exports["journeys"]), action, lambda frame: frame)
+    stores = (Store(exports.spark, tmp_path / name) for name in ("store", "quarantine"))
+    loading.enforce_constraints(exports, *stores)
+    assert "".join(plans).count("/journeys.parquet") == 1
