@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.jobs import billing as billing_jobs
-from farebox.jobs import publishing
+from farebox.jobs import loading, publishing
 from farebox.jobs import requests as request_jobs
 from farebox.operators import (
     billing,
@@ -22,7 +22,10 @@ from farebox.operators import (
 from farebox.operators.batches import WriteOperator
 from farebox.operators.pricing import Tariff
 from farebox.queries.context import TODAY, backlog_in, trial_store
+from farebox.session import shuffle_partitions
+from farebox.sources.exports import Exports
 from farebox.sources.store import Store
+from farebox.totals import ARRIVALS, REVENUE
 
 ANSWER = ("seq", "outcome", "reason")
 
@@ -181,12 +184,32 @@ def monthly_billing_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_billing_active_passes(spark: SparkSession, folder: str) -> DataFrame:
-    """Bill everybody for February 2024, charging only the passes valid on its first day.
-
-    A month that comes to less than nothing is billed as a credit.
-    """
+    """Bill everybody for February 2024, charging only the passes valid on its first day."""
     store, tariff = trial_store(spark, folder), Tariff(active_passes_only=True)
-    return billing_jobs.bill_month(store, 2024, 2, TODAY, tariff, refuse_faulty=False)
+    return billing_jobs.bill_month(store, 2024, 2, TODAY, tariff)
+
+
+def bucketed_billing_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a store bucketed by traveler, and bill February 2024 without shuffling its tables."""
+    store = trial_store(spark, buckets=shuffle_partitions(spark))
+    loading.load_tables(store, Exports(spark, folder), histories=False)
+    return billing_jobs.bill_month(store, 2024, 2, TODAY)
+
+
+def refresh_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum up the stored bills, finish billing January 2024, and add just the new bills."""
+    store = trial_store(spark, folder)
+    store.update_totals(REVENUE)
+    billing_jobs.bill_month(store, 2024, 1, TODAY)
+    return publishing.refresh_report(store, "monthly_revenue")
+
+
+def refresh_station_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum up the stored journeys, admit the reported ones, late or not, and add just those."""
+    store = trial_store(spark, folder)
+    store.update_totals(ARRIVALS)
+    request_jobs.apply_requests(store, journeys.ingest_journeys, backlog_in(spark, folder))
+    return publishing.refresh_report(store, "station_daily_traffic")
 
 
 def month_end_close(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,6 @@ def backlog_in(spark: SparkSession, folder: str) -> DataFrame:
     return Exports(spark, folder)["requests"]
 
 
-def trial_store(spark: SparkSession, over: str | None = None) -> Store:
+def trial_store(spark: SparkSession, over: str | None = None, buckets: int | None = None) -> Store:
     """A new store in the shared folder, empty or starting from a folder of exports."""
-    return Store(spark, new_folder(spark, "store").path, over)
+    return Store(spark, new_folder(spark, "store").path, over, buckets)

@@ -77,3 +77,8 @@ def audit_references(spark: SparkSession, folder: str) -> DataFrame:
 def journey_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The journeys that overlap another of the same traveler."""
     return journeys.journey_overlap_audit(tables_in(spark, folder))
+
+
+def double_charged_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """The gate feed's journeys that overlap one of the same traveler that got in before them."""
+    return journeys.double_charged_journeys(tables_in(spark, folder))

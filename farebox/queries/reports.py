@@ -62,6 +62,11 @@ def short_name_travelers(spark: SparkSession, folder: str) -> DataFrame:
     return travelers.short_name_travelers(tables_in(spark, folder))
 
 
+def traveler_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every traveler's place in French alphabetical order."""
+    return travelers.traveler_directory(tables_in(spark, folder).collated("fr"))
+
+
 def stations_near_travelers(spark: SparkSession, folder: str) -> DataFrame:
     """The stations in every traveler's home town."""
     return travelers.stations_near_travelers(tables_in(spark, folder))
