@@ -3,6 +3,7 @@
 from datetime import date
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 
 from farebox import Exports, Store
@@ -128,8 +129,24 @@ def replay_in_two_installments(trial):
     replay_at_once(trial, installments=2)
 
 
+def replay_with_calls_that_build_on_earlier_ones(trial):
+    outcomes = replay_request_log(trial.store, trial.backlog, TODAY)
+    trial.check_outcomes(outcomes, trial.clerk.answer_all())
+    trial.check_tables()
+
+
+def with_follow_ups(sample):
+    """The sample exports with one backlog of both kinds of call, which may share seq values."""
+    exports = read_exports(sample)
+    follow_ups = pq.read_table(sample / "followup_requests.parquet").to_pylist()
+    backlogs = enumerate([exports["requests"], follow_ups])
+    calls = [call | {"seq": 2 * call["seq"] + n} for n, backlog in backlogs for call in backlog]
+    return exports | {"requests": calls}
+
+
 # Each case is a job and the seed of its crowded exports, or None for the sample exports.
 JOBS = [
+    (replay_with_calls_that_build_on_earlier_ones, None),
     (replay_in_two_installments, 6),
     (replay_at_once, None),
     (month_end_close_resumes_after_its_first_stage, 5),
@@ -147,7 +164,10 @@ def checks(spark, strained, data_dir, tmp_path_factory, side_by_side):
     inputs = {"sample": (spark, data_dir / "sf0.01"), "crowded": (strained, crowded(2))}
 
     def check_job(job, seed):
-        job(Trial(spark, crowded(seed) if seed else data_dir / "sf0.001", root / job.__name__))
+        folder = crowded(seed) if seed else data_dir / "sf0.001"
+        if job is replay_with_calls_that_build_on_earlier_ones:
+            folder = write_exports(root / "follow-ups", with_follow_ups(folder))
+        job(Trial(spark, folder, root / job.__name__))
 
     def check_operator(name, kind):
         Trial(*inputs[kind], root / kind / name).check_operator(name)
