@@ -6,6 +6,7 @@ import math
 import string
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.plans.scratch import workspace
+from farebox.plans.sieves import Sieve, sifted
 from farebox.session import overridden, shuffle_partitions
 
 STEP_SETTINGS = {
@@ -51,6 +53,31 @@ def joined_by_id(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
     return docs.join(results.hint("shuffle_hash"), "doc_id", how)
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose `doc_id` is among `ids`. Few others are shuffled."""
+    ids = ids.select("doc_id")
+    return joined_by_id(sifted(docs, ids), ids.distinct(), "left_semi")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose `doc_id` is not among the distinct `ids`. Few of those are shuffled."""
+    ids = ids.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    doubtful, others = Sieve(ids).part(docs, ["doc_id"])
+    return others.unionByName(joined_by_id(doubtful, ids, "left_anti"))
+
+
+def giving_memory_back(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a task return its freed memory to the system, as its worker lives on idle after it."""
+
+    @wraps(task)
+    def tidy_task(batches):
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return tidy_task
+
+
 def utf8(column: str = "text") -> Column:
     """A text column as bytes under the same name, with null as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)

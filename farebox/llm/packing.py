@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import joined_by_id, one_per_id
+from farebox.llm.frames import joined_by_id, one_per_id, steps
 from farebox.llm.tokens import Tokenizer
-from farebox.plans.scratch import materialize
 
 # A bin's id is its shard's number followed by so many bits for its number within the shard.
 BIN_BITS = 24
@@ -72,9 +71,9 @@ def assign_bins(items: DataFrame, capacity: int = 2048, shard_pieces: int = 4096
     without tokens has one row with no bin. A null source or cluster conflicts with nothing, and
     pieces of equal size go in the order of their ids.
     """
-    items = materialize(
-        items.selectExpr("doc_id", "bigint(greatest(n_tokens, 0)) AS length", "source", "cluster")
-    )
+    with steps(items.sparkSession) as keep:
+        length = "bigint(greatest(n_tokens, 0)) AS length"
+        items = keep(items.selectExpr("doc_id", length, "source", "cluster"))
     cut = f"explode(sequence(0L, greatest(length - 1, 0) DIV {capacity})) AS piece"
     pieces = items.selectExpr("*", cut).selectExpr(
         "doc_id",
@@ -108,12 +107,14 @@ def pack_documents(
     cluster: Column | None = None,
     separate_sources: bool = True,
     groups: DataFrame | None = None,
+    shard_pieces: int = 4096,
 ) -> DataFrame:
     """`assign_bins` for documents (`doc_id`, `text`, `source`) by their number of tokens.
 
     A document's duplicate cluster is its `component_id` in `groups`, which has at most one row per
     `doc_id`, or else `cluster`. By default, equal texts are one. Turn `separate_sources` off if
-    there are few sources, as a bin holds no more documents than there are sources.
+    there are few sources, as a bin holds no more documents than there are sources. A piece takes
+    the tightest bin among those of its shard, so more `shard_pieces` fill bins a little better.
 
     Null and empty texts get no bin. Ids are read as in `one_per_id`, other columns are ignored,
     and an empty table gives an empty result.
@@ -127,11 +128,15 @@ def pack_documents(
     if groups is not None:
         items = joined_by_id(items, groups.select("doc_id", "component_id"), "left")
         items = items.withColumn("cluster", F.coalesce("component_id", "cluster"))
-    return assign_bins(items, capacity)
+    return assign_bins(items, capacity, shard_pieces)
 
 
 def token_sequences(docs: DataFrame, pieces: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Carry out a packing: each `bin_id` with its `tokens`, its `doc_ids` and their `offsets`."""
+    """Carry out a packing: each `bin_id` with its `tokens`, its `doc_ids` and their `offsets`.
+
+    Null and empty texts are in no sequence. Ids are read as in `one_per_id`, other columns are
+    ignored, and an empty table gives no sequences.
+    """
     place = "struct(bin_id, bin_offset, token_start, n_tokens)"
     places = pieces.where("bin_id IS NOT NULL").groupBy("doc_id")
     places = places.agg(F.expr(f"collect_list({place}) AS places"))

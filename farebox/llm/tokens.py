@@ -4,34 +4,64 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import chain
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.frames import giving_memory_back
+from farebox.llm.stretches import bytes_and_bounds, concatenated, leading_spaces, stretches_of
+
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How these vocabularies split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Unicode's white space, which is what \s means in PATTERN.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# No token runs from a word into the white space after it, so words can be encoded on their own and
-# remembered. Runs of thousands of characters, which overflow the encoder's stack, go in parts.
-WORD = re.compile(f"[{SPACE}]{{0,4096}}+[^{SPACE}]{{1,4096}}|[{SPACE}]{{1,4096}}")
-REMEMBERED_WORDS = 1 << 18
+# Much longer runs of white space overflow the stack of tiktoken's own splitter.
+LONG_STRETCH = 1 << 16
+
+
+class _Encoder:
+    def __init__(self, ranks: dict[bytes, int]):
+        self._ranks = ranks
+        self._encode = self._splitting_by(PATTERN)
+        self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._lengths[list(ranks.values())] = list(map(len, ranks))
+
+    def _splitting_by(self, pattern: str):
+        vocabulary = {"mergeable_ranks": self._ranks, "special_tokens": {}}
+        return tiktoken.Encoding("vocabulary", pat_str=pattern, **vocabulary).encode_ordinary
+
+    def _alone(self, stretch: str) -> list[int]:
+        if len(stretch) < LONG_STRETCH:
+            return self._encode(stretch)
+        unsplit = self._splitting_by(r"[\s\S]+")
+        return [token for word in regex.findall(PATTERN, stretch) for token in unsplit(word)]
+
+    def tokens(self, stretches: pa.Array) -> pa.Array:
+        """The tokens of each stretch. Those that begin a word in any context go in one call."""
+        data, bounds = bytes_and_bounds(stretches)
+        begins_word, sizes = np.zeros(len(data), bool), np.diff(bounds)
+        begins_word[leading_spaces(data)] = True
+        is_joined = begins_word[bounds[:-1]] & (sizes > 1) & (sizes < LONG_STRETCH)
+
+        data, bounds = bytes_and_bounds(stretches.filter(is_joined))
+        tokens = np.array(self._encode(data.tobytes().decode()), np.int32)
+        starts = np.searchsorted(np.cumsum(self._lengths[tokens]), bounds, side="right")
+        joined = pa.ListArray.from_arrays(starts.astype(np.int32), tokens)
+        others = pa.array(map(self._alone, stretches.filter(~is_joined).to_pylist()), joined.type)
+        places = np.where(is_joined, np.cumsum(is_joined), len(joined) + np.cumsum(~is_joined))
+        return pa.concat_arrays([joined, others]).take(places - 1)
 
 
 class Tokenizer:
-    """Turns texts into tokens, ending each that has any with `end_of_text`. Null has none.
+    """Turns texts of any length into tokens, ending each that has any with `end_of_text`.
 
-    The vocabulary is read on this machine and broadcast. Without a `path`, it is DEFAULT_VOCABULARY
-    in the folder that the environment variable TOKENIZER_DIR names.
+    Null has none. The vocabulary is read on this machine and broadcast. Without a `path`, it is
+    DEFAULT_VOCABULARY in the folder that the environment variable TOKENIZER_DIR names.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -41,38 +71,38 @@ class Tokenizer:
         self.end_of_text = max(ranks.values()) + 1
         self._ranks = spark.sparkContext.broadcast(ranks)
 
-    def _encoder(self) -> Callable[[str], list[int]]:
-        encoding = tiktoken.Encoding(
-            "vocabulary", pat_str=PATTERN, mergeable_ranks=self._ranks.value, special_tokens={}
-        )
-        return encoding.encode_ordinary
-
     def count(self, text: Column) -> Column:
         """The number of a text's `ids`."""
 
         @F.arrow_udf("bigint")
+        @giving_memory_back
         def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = self._encoder()
-            size = lru_cache(REMEMBERED_WORDS)(lambda word: len(encode(word)))
+            encoder = _Encoder(self._ranks.value)
             for texts in batches:
-                words = (WORD.findall(each.as_py() or "") for each in texts)
-                yield pa.array([sum(map(size, each)) + bool(each) for each in words], pa.int64())
+                stretches, bounds = stretches_of(texts)
+                sizes = encoder.tokens(stretches.dictionary).value_lengths().take(stretches.indices)
+                counts = np.diff(np.append(0, np.cumsum(sizes))[bounds])
+                yield pa.array(counts + (counts > 0), pa.int64())
 
-        return token_count(F.make_valid_utf8(text))
+        return token_count(_valid(text))
 
     def ids(self, text: Column) -> Column:
         """A text's tokens."""
 
         @F.arrow_udf("array<int>")
+        @giving_memory_back
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = lru_cache(REMEMBERED_WORDS)(self._encoder())
+            encoder = _Encoder(self._ranks.value)
+            for texts in batches:
+                stretches, bounds = stretches_of(texts)
+                ids = concatenated(encoder.tokens(stretches.dictionary), stretches.indices, bounds)
+                bounds = ids.offsets.to_numpy()
+                is_end = np.diff(bounds, prepend=0) > 0
+                tokens = np.insert(ids.values.to_numpy(), bounds[is_end], self.end_of_text)
+                yield pa.ListArray.from_arrays(bounds + np.cumsum(is_end, dtype=np.int32), tokens)
 
-            def tokens(words: list[str]) -> np.ndarray:
-                ending = [self.end_of_text] if words else []
-                return np.fromiter(chain(chain.from_iterable(map(encode, words)), ending), np.int32)
+        return token_ids(_valid(text))
 
-            for texts in batches:
-                encoded = [tokens(WORD.findall(each.as_py() or "")) for each in texts]
-                yield pa.array(encoded, pa.list_(pa.int32()))
 
-        return token_ids(F.make_valid_utf8(text))
+def _valid(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))

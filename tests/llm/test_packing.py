@@ -65,6 +65,7 @@ def whole_text_encoder():
 def test_sequences_hold_every_documents_tokens_once(spark, data_dir, tokenizer):
     overlong = " " * 1_100_000 + "x" * 20_000
     texts = [None, "", overlong, "same", "same", " it's  a\xa0 \n\n b!\x1c 𝒜\t", prose(0, 3000)]
+    texts += [" ", "a.\n\nb,c  d ", "ab" * 10_000, " " * 20_000 + "x", "a " + "xyz" * 25_000]
     texts += [text for (text,) in sample_rows(data_dir, "documents", "text")[:40]]
     given = [(n, text, None if n < 5 else str(n % 3)) for n, text in enumerate(texts)]
     docs = frame(spark, WITH_SOURCE, [*given, given[3], (None, "no id", "a")])
