@@ -8,7 +8,8 @@ pigeonhole principle, two similar documents agree on one of any k + 1 blocks.
 1. Documents of about one size form a band and get sketches of one length.
 2. Each document joins on its k + 1 rarest blocks, so that common passages bring few together.
    The documents that agree on a block are a bucket.
-3. Candidates from the buckets must pass the Hamming bound of a one-bit-per-shingle sketch.
+3. Candidates from the buckets must pass the Hamming bounds of two sketches in which each shingle
+   flips one bit: a short one, and then one that grows with the band.
 4. Those that do are verified on their whole shingle sets.
 """
 
@@ -24,14 +25,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import joined_by_id, one_per_id, shards_for, steps, utf8
+from farebox.llm.frames import one_per_id, steps, utf8, with_ids, without_ids
 from farebox.llm.parcels import Batches, Columns, share_of, with_shared_keys
 from farebox.llm.texts import Words, blocks, mix, run_starts
 from farebox.plans.graphs import connected_components
 from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize, workspace
+from farebox.plans.sieves import sifted
+from farebox.session import shuffle_partitions
 
-TEXT_BYTES_PER_SHARD = 8 << 20
+SHINGLES_PER_SHARD = 1 << 20
 # How many sketch blocks a task sorts at a time. It holds several copies of them beside its texts.
 BLOCKS_PER_SORT = 1 << 18
 # Blocks are told apart by so many bits within a shard. That confuses about one in 4,000 with
@@ -39,8 +42,10 @@ BLOCKS_PER_SORT = 1 << 18
 KEY_BITS_PER_SHARD = 32
 # A band holds the set sizes of one bit length, so there are fewer bands than this.
 MAX_BANDS = 64
-# The length of the one-bit-per-shingle sketch, in 64-bit words.
+# The length of the short one-bit-per-shingle sketch, in 64-bit words.
 PARITY_WORDS = 16
+# The long one has 2 ** (band + this) bits, so few of a pair's differences cancel each other.
+LONG_PARITY_SHIFT = 3
 # The members of a bucket that are compared in one place, at most about.
 CHUNK_MEMBERS = 256
 # With no more open pairs than this per bucket member, comparing them beats drawing new pivots.
@@ -95,13 +100,25 @@ class Similarity:
         return np.bitwise_xor.reduceat(shingles, run_starts(share_of(shingles, length)))
 
 
-def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """The sketch in which each shingle flips one bit."""
-    bits = 64 * PARITY_WORDS
+def parity_bits(shingles: np.ndarray, bits: int = 64 * PARITY_WORDS) -> np.ndarray:
+    """The sketch in which each shingle flips one of so many bits."""
     flips = np.bincount((shingles % np.uint64(bits)).astype(np.intp), minlength=bits)
     return np.packbits(flips & 1).view(np.int64)
 
 
+def long_parity(shingles: np.ndarray) -> bytes:
+    """`parity_bits` at a length that suits the set's band."""
+    bits = max(1 << len(shingles).bit_length() + LONG_PARITY_SHIFT, 64)
+    return parity_bits(shingles, bits).tobytes()
+
+
+def long_distance(left: bytes, right: bytes) -> int:
+    """The Hamming distance of two long sketches. The longer is folded onto the shorter."""
+    short, long = (np.frombuffer(each, np.uint64) for each in sorted((left, right), key=len))
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)))
+    return int(np.bitwise_count(short ^ folded).sum())
+
+
 def _membership(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `doc_id` with `n_shingles` and the first document with the same non-empty set."""
 
@@ -120,9 +137,8 @@ def _membership(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _rarest_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _rarest_blocks(texts: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
     """(`bucket`, `doc_id`) for those of each sketch's k + 1 rarest blocks that others have too."""
-    shards = shards_for(texts, TEXT_BYTES_PER_SHARD)
     surplus_bits = np.uint64(max(64 - shards.bit_length() - KEY_BITS_PER_SHARD, 0))
 
     def sketch_blocks(batches: Batches) -> Iterator[Columns]:
@@ -146,7 +162,11 @@ def _rarest_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shared = materialize(
         with_shared_keys(texts, sketch_blocks, columns, shards, block_entries=BLOCKS_PER_SORT)
     )
-    # Whatever is not in `shared` occurs once, and whatever is not in `common` twice.
+    # Most sketches have k + 1 blocks that no other has, and need not be ranked at all.
+    counted = shared.groupBy("doc_id", "sketch").count()
+    hopeful = materialize(counted.where(f"count > sketch DIV {MAX_BANDS}").drop("count"))
+    shared = materialize(sifted(shared, hopeful, least_bytes=0))
+    # Whatever is not in `shared` occurs once, and whatever is not in `common` at most twice.
     common = shared.groupBy("bucket").count().where("count > 2")
     commonest_first = Window.partitionBy("doc_id", "sketch").orderBy(F.desc("count"), "bucket")
     return (
@@ -162,7 +182,9 @@ def _rarest_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _buckets(texts: DataFrame, membership: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of all buckets of several representatives; of equal buckets, only one."""
     copies = membership.where("doc_id <> representative").select("doc_id")
-    members = materialize(_rarest_blocks(texts, similarity).join(copies, "doc_id", "left_anti"))
+    shingles = membership.where("doc_id = representative").select(F.sum("n_shingles")).first()[0]
+    shards = max((shingles or 0) // SHINGLES_PER_SHARD, shuffle_partitions(texts.sparkSession))
+    members = materialize(_rarest_blocks(without_ids(texts, copies), similarity, shards))
     different = (
         members.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.expr("bit_xor(xxhash64(doc_id)) AS digest"))
@@ -183,14 +205,29 @@ def _shingle_sets(texts: DataFrame, members: DataFrame, similarity: Similarity)
                 "doc_id": ids,
                 "size": pa.array(map(len, sets), pa.int64()),
                 "parity": pa.array(map(parity_bits, sets), pa.list_(pa.int64())),
+                "long_parity": pa.array(map(long_parity, sets), pa.binary()),
                 "shingles": pa.array([each.view(np.int64) for each in sets], pa.list_(pa.int64())),
             }
             yield pa.record_batch(columns)
 
-    wanted = joined_by_id(texts, members.select("doc_id").distinct(), "left_semi")
-    return wanted.mapInArrow(
-        build, "doc_id bigint, size bigint, parity array<bigint>, shingles array<bigint>"
-    )
+    sketches = "parity array<bigint>, long_parity binary"
+    schema = f"doc_id bigint, size bigint, {sketches}, shingles array<bigint>"
+    return with_ids(texts, members).mapInArrow(build, schema)
+
+
+def _close(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (`src`, `dst`) that the Hamming distance of their long sketches allows."""
+
+    @F.arrow_udf("bigint")
+    def distance(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(map(long_distance, left.to_pylist(), right.to_pylist()), pa.int64())
+
+    for end in ("src", "dst"):
+        sketches = sets.selectExpr(f"doc_id AS {end}", f"struct(size, long_parity) AS of_{end}")
+        pairs = lookup(pairs, sketches, end, "inner")
+    apart = distance("of_src.long_parity", "of_dst.long_parity") * (100 + similarity.percent)
+    allowed = F.expr(f"(of_src.size + of_dst.size) * {100 - similarity.percent}")
+    return pairs.where(apart <= allowed).select("src", "dst")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -245,7 +282,7 @@ def _candidates(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     )
     pairs = left.alias("a").join(right.alias("b"), may_link)
     ends = ("least(a.doc_id, b.doc_id) AS src", "greatest(a.doc_id, b.doc_id) AS dst")
-    return pairs.selectExpr(*ends).distinct()
+    return _close(pairs.selectExpr(*ends).distinct(), sets, similarity)
 
 
 def _pivot_pairs(members: DataFrame, attempt: int) -> DataFrame:
@@ -320,8 +357,9 @@ def similar_pairs(
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each `doc_id` with `n_shingles` and `component_id`, the smallest id that links reach.
 
-    A similarity equal to the threshold links. Null and empty texts are groups of their own. Ids
-    are read as in `one_per_id`, other columns are ignored, and an empty table gives no rows.
+    A similarity equal to the threshold links. Null and empty texts are groups of their own, and
+    long ones are compared whole. Ids are read as in `one_per_id`, other columns are ignored, and an
+    empty table gives no rows.
     """
     with steps(docs.sparkSession) as keep:
         membership, members, sets = _prepared(docs, similarity)
@@ -336,4 +374,4 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, with all its columns."""
     others = near_duplicate_groups(docs, similarity).where("doc_id <> component_id")
-    return joined_by_id(one_per_id(docs), others.select("doc_id"), "left_anti")
+    return without_ids(one_per_id(docs), others)

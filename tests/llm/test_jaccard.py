@@ -8,6 +8,7 @@ import pytest
 
 from farebox.llm import jaccard
 from farebox.llm.jaccard import Similarity
+from farebox.session import MIN_SIFTED_BYTES
 from tests.llm.support import (
     DOCUMENTS,
     LOWER_ASCII,
@@ -51,7 +52,8 @@ def links_between(sets, percent):
             yield a, b, common / (len(left) + len(right) - common)
 
 
-def test_groups_are_the_components_of_all_links(spark, data_dir):
+def test_groups_are_the_components_of_all_links(spark, data_dir, configure):
+    configure({MIN_SIFTED_BYTES.key: 0})
     texts = odd_texts() + [text for (text,) in sample_rows(data_dir, "documents", "text")]
     docs = list(zip(random.Random(0).sample(range(-5000, 5000), len(texts)), texts))
     sets = {doc_id: shingles_of(text, 5) for doc_id, text in docs}
@@ -92,6 +94,29 @@ def test_sketches_never_differ_more_than_their_sets_and_fill_enough_blocks():
             assert len(own - other) <= 2 * (size // 8) and len(own) > tolerance
 
 
+def test_long_sketches_bound_the_difference_closely_also_across_bands():
+    hashes = np.random.default_rng(1).integers(0, 2**64, 5000, np.uint64)
+    left, right = jaccard.long_parity(hashes[:4000]), jaccard.long_parity(hashes[500:])
+    assert len(right) == 2 * len(left) and 1400 < jaccard.long_distance(left, right) <= 1500
+
+
+def test_a_family_of_long_texts_just_under_the_threshold_is_not_verified_in_all_pairs(
+    spark, monkeypatch
+):
+    verified, verify = [], jaccard._verified
+
+    def counting(pairs, *arguments):
+        verified.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    original = numbered("w", 0, 3000)
+    texts = [edited(original, seed, 56) for seed in range(60)]
+    assert not list(links_between({n: shingles_of(text, 5) for n, text in enumerate(texts)}, 75))
+    found = jaccard.near_duplicate_groups(frame(spark, DOCUMENTS, enumerate(texts)))
+    assert found.where("doc_id <> component_id").isEmpty() and sum(verified) <= 4 * len(texts)
+
+
 def test_a_threshold_of_a_half_is_refused():
     with pytest.raises(ValueError, match="over 50"):
         Similarity(percent=50)
