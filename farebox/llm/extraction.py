@@ -16,16 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.markup import (
-    ARTICLE,
-    INLINE,
-    PROSE,
-    UNMARKED,
-    Token,
-    plainest_landmark,
-    text_of,
-    tokens_of,
-)
+from farebox.llm.layout import LISTS, Token, lineage, text_of, tokens_of
+from farebox.llm.markup import INLINE, PROSE
 from farebox.llm.parcels import Batches
 
 TAG_COST = 1.5
@@ -33,6 +25,8 @@ TAG_COST = 1.5
 PRIOR_TOKENS = 20
 # Labelled pages show only some layouts, so no chance falls below this share of the assumed one.
 LEAST_SHARE_OF_PRIOR = 0.2
+# The most words that a stretch takes along from the end of its box, as a share of its own.
+SHORT_ENDING = 0.25
 
 # Whether a token is a tag, its name, and whether it is inside the marked content, which is None
 # on pages that mark none. Names come from a fixed list, so there are a few hundred at most.
@@ -51,33 +45,51 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
-def _feature(token: Token, marked: int) -> Feature:
-    return token.is_tag, token.name, None if marked == UNMARKED else token.landmark >= marked
+def _feature(token: Token) -> Feature:
+    return token.is_tag, token.name, token.in_content
 
 
 def _prior(is_tag: bool, name: str, in_article: bool | None) -> float:
     """The chance of a token being main text that is assumed without labelled pages."""
     if in_article is not None:
         return 0.99 if in_article else 0.001
-    if is_tag:
-        return 0.9 if name in PROSE or name in INLINE and name != "a" else 0.1
-    return 0.1 if name == "a" else 0.9
+    is_text = not is_tag or name in PROSE or name in LISTS or name in INLINE
+    return 0.9 if is_text and name != "a" else 0.1
 
 
 def _weight(is_tag: bool, chance: float) -> float:
     return TAG_COST * math.log(chance) if is_tag else chance
 
 
+def _to_the_end_of_its_box(tokens: list[Token], best: slice) -> slice:
+    """Carry a stretch on over the short blocks that end its box, which cannot pay for their tags.
+
+    Its box is the closest element around it that is no part of a text. Nothing is added if that is
+    the whole page, if it also holds links or furniture, or if the rest is not short.
+    """
+    around_last = set(lineage(tokens[best.stop - 1].element))
+    around = (element for element in lineage(tokens[best.start].element) if element in around_last)
+    box = next(element for element in around if element.name not in INLINE | PROSE | LISTS)
+    rest = list(takewhile(lambda t: not (t.is_tag and t.element is box), tokens[best.stop :]))
+    words, more = (sum(t.count for t in part if not t.is_tag) for part in (tokens[best], rest))
+    cluttered = any(token.name in ("links", "furniture") for token in rest)
+    if box.name in ("", "html", "body") or cluttered or more > SHORT_ENDING * words:
+        return best
+    return slice(best.start, best.stop + len(rest))
+
+
 def main_text(html: str, weights: Mapping[Feature, float]) -> str:
     """The text of one page's best stretch."""
     tokens = tokens_of(html)
-    marked = plainest_landmark(tokens)
 
     def score(token: Token) -> float:
-        feature = _feature(token, marked)
+        feature = _feature(token)
         return token.count * (weights.get(feature) or _weight(token.is_tag, _prior(*feature)))
 
-    return text_of(tokens[best_stretch(map(score, tokens))])
+    best = best_stretch(map(score, tokens))
+    if best.stop and tokens[0].in_content is None:
+        best = _to_the_end_of_its_box(tokens, best)
+    return text_of(tokens[best])
 
 
 def _html() -> Column:
@@ -96,7 +108,7 @@ def label_by_article(pages: DataFrame, max_pages: int = 5000) -> DataFrame:
 
     @F.udf("string", useArrow=True)
     def article(html):
-        return text_of([token for token in tokens_of(html) if token.landmark == ARTICLE])
+        return text_of([token for token in tokens_of(html) if token.in_content])
 
     sample = marked.where(F.col("lot") <= last).select("html").distinct()
     return sample.withColumn("text", article("html"))
@@ -128,11 +140,10 @@ def learn_weights(labelled: DataFrame) -> dict[Feature, float]:
         inside, total = Counter(), Counter()
         for batch in batches:
             for html, text in zip(*batch.to_pydict().values()):
-                folded, unfolded = tokens_of(html), tokens_of(html, fold_furniture=False)
-                for tokens, marked in ((folded, plainest_landmark(folded)), (unfolded, UNMARKED)):
+                for tokens in (tokens_of(html), tokens_of(html, trust_marks=False)):
                     for counter, part in ((total, tokens), (inside, _labelled_part(tokens, text))):
                         for token in part:
-                            counter[_feature(token, marked)] += token.count
+                            counter[_feature(token)] += token.count
         if total:
             columns = zip(*((*feature, inside[feature], total[feature]) for feature in total))
             yield pa.record_batch(list(columns), "is_tag name in_article inside total".split())
@@ -160,8 +171,9 @@ def extract(pages: DataFrame, weights: Mapping[Feature, float] | None = None) ->
     Menus, adverts, forms and reader comments are left out even inside the best stretch. Without
     `weights`, they are learned from the pages themselves with `label_by_article`.
 
-    A null page or one without main text gives "". Of equally good stretches the first wins. Every
-    row gets its own result, a `text` column is replaced, and an empty table stays empty.
+    A null page or one without main text gives "", and a long one takes time in proportion. Of
+    equally good stretches the first wins. Every row gets its own result, a `text` column is
+    replaced, and an empty table stays empty.
     """
     weights = dict(learn_weights(label_by_article(pages)) if weights is None else weights)
     text = F.udf(lambda html: main_text(html, weights), "string", useArrow=True)

@@ -1,9 +1,10 @@
-"""Reading a web page as a flat sequence of tags and runs of words, however broken it is."""
+"""Reading a web page as its elements and a sequence of tags and words, however broken it is."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -22,147 +23,83 @@ INLINE = frozenset(
 )
 PROSE = frozenset("blockquote br dd dt h1 h2 h3 h4 h5 h6 li p pre td th".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# The other elements that are told apart; the rest count as one.
-CONTAINERS = frozenset("article body div dl figure img main ol section table tr ul".split())
-KNOWN = INLINE | PROSE | CONTAINERS
-
-# Elements, and words of a class, id or role, that mark what surrounds an article.
-FURNITURE = frozenset(
-    "aside button dialog footer form header iframe menu nav noscript select svg template".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-LABEL = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# A class such as has-sidebar or tag-social describes an element's contents, not what it is.
-DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
-LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
-NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# Elements that can stand inside a paragraph, but whose content is no text of the page.
+EMBEDDED = frozenset("button iframe noscript select svg template".split())
 # Scripts written without spaces count a word for every so many characters.
 LONGEST_WORD = 16
 
-# How plainly the author has marked a part of the page as its content.
-UNMARKED, MAIN, ARTICLE = range(3)
-MAIN_ROLE = re.compile(r"""\b(?:role\s*=\s*["']?main|itemprop\s*=\s*["']?articleBody)\b""")
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element with the `words` and `linked_words` directly in it. The page has no name."""
+
+    name: str
+    attributes: str
+    parent: Element | None
+    in_link: bool = False
+    words: int = 0
+    linked_words: int = 0
 
-class Token(NamedTuple):
-    """A tag, or `count` words in a row.
 
-    A tag's `name` is that of its element. That of words is "a" in a link, else their block's.
-    """
+class Piece(NamedTuple):
+    """A tag of an element, or `count` words in a row directly in it."""
 
+    element: Element
     is_tag: bool
-    name: str
-    landmark: int
     count: int
     text: str
 
 
-class _Scope(NamedTuple):
-    """What holds inside an open element."""
+class Page:
+    """A page's `elements`, parents first, and its `pieces` without comments, scripts and styles."""
 
-    element: str = ""
-    block: str = "body"
-    in_link: bool = False
-    landmark: int = UNMARKED
-    in_furniture: bool = False
-
-
-def _is_furniture(element: str, attributes: str, in_article: bool) -> bool:
-    marks = FURNITURE & {element}
-    if attributes and element not in ("html", "body"):
-        if NOT_DISPLAYED.search(attributes) or "hidden" in QUOTED.sub("", attributes).split():
-            return True
-        labels = DESCRIPTION.sub("", " ".join(LABEL.findall(attributes)))
-        marks |= FURNITURE_WORDS.intersection(map(str.lower, LABEL_WORD.findall(labels)))
-    # An article's own header holds its headline.
-    return bool(marks - {"header"} if in_article else marks)
-
-
-class _OpenElements:
-    def __init__(self, find_furniture: bool):
-        self.scopes = [_Scope()]
-        self._find_furniture = find_furniture
+    def __init__(self, html: str):
+        self._current = Element("", "", None)
         self._open = Counter()
-
-    def close(self, element: str) -> None:
+        self.elements, self.pieces = [self._current], []
+        position = 0
+        for match in MARKUP.finditer(html):
+            self._add_text(html[position : match.start()])
+            position = match.end()
+            _, closing, name, attributes = match.groups()
+            if name is not None:
+                name = name.lower()
+                element = self._close(name) if closing else self._begin(name, attributes)
+                gap = "" if name in INLINE else " "
+                self.pieces.append(Piece(element or self._leaf(name), True, 1, gap))
+        self._add_text(html[position:])
+
+    def _add_text(self, text: str) -> None:
+        if text:
+            words = (text := unescape(text)).split()
+            count = max(len(words), sum(map(len, words)) // LONGEST_WORD)
+            if self._current.in_link:
+                self._current.linked_words += count
+            else:
+                self._current.words += count
+            self.pieces.append(Piece(self._current, False, count, text))
+
+    def _leaf(self, name: str, attributes: str = "") -> Element:
+        parent = self._current
+        self.elements.append(Element(name, attributes, parent, parent.in_link or name == "a"))
+        return self.elements[-1]
+
+    def _close(self, name: str) -> Element | None:
         """End the innermost such element, if any, and all that were left open inside it."""
-        while self._open[element]:
-            closed = self.scopes.pop().element
-            self._open[closed] -= 1
-            if closed == element:
-                break
-
-    def open(self, element: str, attributes: str) -> None:
-        if element in VOID or element == "svg" and attributes.endswith("/"):
-            return
-        if element not in INLINE and element not in FURNITURE:
-            self.close("p")
-        if element in ("a", "li") and self.scopes[-1].element == element:
-            self.close(element)
-        outer = self.scopes[-1]
-        is_main = element == "main" or bool(attributes and MAIN_ROLE.search(attributes))
-        # Whatever wraps the main element only looked like furniture.
-        in_furniture = (
-            self._find_furniture
-            and not is_main
-            and (outer.in_furniture or _is_furniture(element, attributes, bool(outer.landmark)))
-        )
-        self.scopes.append(
-            _Scope(
-                element,
-                element if element in KNOWN and element not in INLINE else outer.block,
-                outer.in_link or element == "a",
-                max(outer.landmark, ARTICLE if element == "article" else MAIN * is_main),
-                in_furniture,
-            )
-        )
-        self._open[element] += 1
-
-
-def tokens_of(html: str, fold_furniture: bool = True) -> list[Token]:
-    """A page's tokens, without comments, scripts and styles. Folded furniture is a single tag."""
-    tokens, elements, position = [], _OpenElements(fold_furniture), 0
-
-    def add_text(text: str) -> None:
-        scope = elements.scopes[-1]
-        if text and not scope.in_furniture:
-            text = unescape(text)
-            count = max(len(words := text.split()), sum(map(len, words[:2])) // LONGEST_WORD)
-            name = "a" if scope.in_link else scope.block
-            tokens.append(Token(False, name, scope.landmark, count, text))
-
-    for match in MARKUP.finditer(html):
-        add_text(html[position : match.start()])
-        position = match.end()
-        _, closing, element, attributes = match.groups()
-        if element is None:
-            continue
-        element, before = element.lower(), elements.scopes[-1]
-        if closing:
-            elements.close(element)
-        else:
-            elements.open(element, attributes)
-        after = elements.scopes[-1]
-        if not (before.in_furniture and (closing or after.in_furniture)):
-            name = "furniture" if after.in_furniture else element if element in KNOWN else "other"
-            gap = "" if element in INLINE else " "
-            tokens.append(Token(True, name, min(before.landmark, after.landmark), 1, gap))
-    add_text(html[position:])
-    return tokens
-
-
-def plainest_landmark(tokens: list[Token]) -> int:
-    """The plainest marking that any words have."""
-    worded = (token.landmark for token in tokens if token.count and not token.is_tag)
-    return max(worded, default=UNMARKED)
-
-
-def text_of(tokens: list[Token]) -> str:
-    """The tokens' text, with single spaces between words and between blocks."""
-    return " ".join("".join([token.text for token in tokens]).split())
+        while self._open[name]:
+            closed, self._current = self._current, self._current.parent
+            self._open[closed.name] -= 1
+            if closed.name == name:
+                return closed
+        return None
+
+    def _begin(self, name: str, attributes: str) -> Element:
+        if name in VOID or name == "svg" and attributes.endswith("/"):
+            return self._leaf(name)
+        if name not in INLINE and name not in EMBEDDED:
+            self._close("p")
+        if name in ("a", "li") and self._current.name == name:
+            self._close(name)
+        self._current = self._leaf(name, attributes)
+        self._open[name] += 1
+        return self._current

@@ -98,6 +98,37 @@ def test_sample_articles_are_found_even_without_their_markers(spark, data_dir):
     assert [extraction.main_text(html, weights) for html in bare] == list(map(article_of, held_out))
 
 
+BODY, TOLD = f"<h1>Big news</h1><p>{STORY}</p><p>{STORY}</p>", f"Big news {STORY} {STORY}"
+MENU = "<ul><li><a href=/>Home</a></li><li><a href=/about>About us</a></li></ul>"
+SIDEBAR, REPLY = f"<div class=sidebar><p>{prose(1, 20)}</p></div>", f"<p>{prose(2, 200)}</p>"
+# Layouts whose marks mislead, each with what follows the story in its main text.
+LAYOUTS = {
+    f"<article class='post comments-open'>{BODY}</article>": "",
+    f"<div class='layout sidebar-right'><article>{BODY}</article>{SIDEBAR}</div>": "",
+    f"<form><div class=nav>{MENU}</div><article>{BODY}</article><form>Search</form></form>": "",
+    f"<form><div>{BODY}</div>{SIDEBAR}</form>": "",
+    f"<main>{BODY}</main><article>Read this next</article>": "",
+    f"<article><h1>Read this</h1></article><main>{BODY}</main>": "",
+    f"<article>{BODY}<section id=related-work><p>Old work</p></section></article>": "Old work",
+    f"<article>{BODY}<h2 id=social-impact>Impact</h2><p>Some</p></article>": "Impact Some",
+    f"<article>{BODY}<div class=related-reading>{MENU}</div><p class=share>Tell</p></article>": "",
+    f"<div>{MENU}</div><div>{BODY}<ul><li>one</li><li>two</li></ul></div>": "one two",
+    f"<div>{BODY}<div>The end.</div></div><div>All rights reserved</div>": "The end.",
+    f"<article>{BODY}<article>{REPLY}</article></article>": "",
+    f"<div>{BODY}</div><section id=comments><article>{REPLY * 3}</article></section>": "",
+}
+
+
+def test_misleading_marks_cost_no_part_of_an_article(spark, data_dir, tmp_path):
+    frames = "<html><body><nav>Home</nav>{}<footer>Imprint</footer></body></html>"
+    made_up = [(-n, frames.format(layout)) for n, layout in enumerate(LAYOUTS, 1)]
+    pages = frame(spark, PAGES, sample_rows(data_dir, "pages", "page_id", "html") + made_up)
+    with_clashes(pages, "url").write.parquet(f"{tmp_path}/pages.parquet")
+    found = dict(rows(queries.main_text(spark, str(tmp_path)), "page_id", "text"))
+    expected = [f"{TOLD} {ending}".strip() for ending in LAYOUTS.values()]
+    assert [found[page_id] for page_id, _ in made_up] == expected
+
+
 def test_odd_rows_each_get_a_text(spark):
     long = prose(1, 200_000)
     pages = [(1, None), (2, ""), (3, "<p>a"), (3, "<p>a"), (None, f"<p>{long}")]
