@@ -109,8 +109,9 @@ def assemble(records: DataFrame, max_companions: int = 1024) -> DataFrame:
     all its columns. A capture with more than about `max_companions` of those continues in further
     parts, which have no `response`.
 
-    A companion of no result is a capture of its own without a `response`. Records that share an id
-    count once. Records without an id, and other types such as warcinfo, are left out.
+    A companion of no result is a capture of its own without a `response`. Of records that share an
+    id, the greatest counts, column by column. Records without an id, and other types such as
+    warcinfo, are left out.
     """
     records = records.where(F.col("record_id").isNotNull())
     nested = records.select("record_id", "warc_type", F.struct("*").alias("record"))
@@ -150,6 +151,9 @@ def archived_pages(records: DataFrame) -> DataFrame:
     Returns `page_id`, the `payload_bytes` and `payload_digest` of the payload as it was read (for
     a revisit, that of its response), `record_type`, the page that a revisit `refers_to`, and the
     nested `response`, `requests` and `metadata`, with sizes and digests in place of payloads.
+
+    Repeated and odd records are read as in `assemble`. A capture without a page's metadata has a
+    null `page_id`, and no records give no rows.
     """
     page_id = r"try_cast(regexp_extract(string(payload), 'page-id: (-?\\d+)') AS bigint)"
     described = records.select(

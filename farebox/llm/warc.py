@@ -47,8 +47,8 @@ RECORD = pa.schema(
 )
 # A gzip member ends with its length, whose last byte is zero below this size.
 ZERO_ENDING_BYTES = 1 << 24
-# Spark's text reader unzips files and cuts them at this byte, which every record begins with.
-ROW_SEPARATOR = b"W"
+# Spark's text reader unzips files and cuts them at this byte, which every record ends with.
+ROW_SEPARATOR = b"\n"
 BATCH_BYTES = 8 << 20
 
 
@@ -176,13 +176,17 @@ def _parse(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(held, RECORD)
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, salvage: bool = True) -> DataFrame:
     """The records of the .warc.gz and .warc files in a folder, a file to a task.
 
     Zipped files are streamed. A plain file is held whole and must be under 2 GB. Bytes between
     records are skipped, and a record that ends early or gives no length is marked `truncated`.
+
+    With `salvage`, a zipped file that is cut off or corrupt is read up to its last whole line.
+    Spark cannot tell that from a failing connection, so turn it off to have either fail the task.
     """
-    zipped = spark.read.text(folder, lineSep=ROW_SEPARATOR.decode(), pathGlobFilter="*.warc.gz")
+    lines = spark.read.options(lineSep=ROW_SEPARATOR.decode(), ignoreCorruptFiles=salvage)
+    zipped = lines.text(folder, pathGlobFilter="*.warc.gz")
     plain = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(folder)
     chunks = zipped.selectExpr("xxhash64(_metadata.file_path) AS file", "binary(value) AS data")
     chunks = chunks.union(plain.selectExpr("xxhash64(path)", "content"))

@@ -7,6 +7,8 @@ import random
 import zlib
 from datetime import UTC, datetime
 
+import pytest
+
 from farebox.llm import captures, warc
 from tests.llm.support import frame, with_clashes
 from tests.support import assert_same_rows, rows
@@ -62,6 +64,18 @@ def test_foreign_and_damaged_files_are_read_as_far_as_they_go(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("kept", [0.5, 0.001], ids=["in its block", "in its gzip header"])
+def test_a_cut_off_zipped_file_yields_its_whole_records(spark, tmp_path, kept):
+    payload = "\n".join(str(n**3) for n in range(3000)).encode()
+    record = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(payload), payload)
+    member = gzip.compress(record)
+    # The third record is cut off on purpose.
+    (tmp_path / "cut.warc.gz").write_bytes(2 * member + member[: int(kept * len(member))])
+    found = rows(warc.read_archives(spark, str(tmp_path)), "payload", "truncated")
+    assert found[:2] == [(payload, False)] * 2 and len(found) == 2 + (kept == 0.5)
+    assert all(truncated and payload.startswith(start) for start, truncated in found[2:])
+
+
 def test_equal_pages_are_stored_once_and_revisited(spark, tmp_path):
     huge = "é" * 9_000_000
     htmls = {5: "<p>𝒜", -2: "<p>𝒜", 9: "<p>𝒜", 3: None, 4: "", 6: NESTED, 7: huge}
