@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.frames import text_blocks
 from farebox.llm.pair_index import Merges, merge_words
+from farebox.llm.stretches import WORD_ENDS, bytes_and_bounds, concatenated, stretches_of
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # A block's arrays take about twenty times its text.
@@ -31,8 +33,7 @@ BLOCK_BYTES = 8 << 20
 # The two supported ways to split a text into words: keeping white space, and dropping it.
 SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# The bytes with which white space can begin in UTF-8.
-MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+BEYOND_LATIN_1 = re.compile(r"[^\x00-\xFF]")
 
 # Tokens spell a visible byte as its Latin-1 character, and the others from U+0100 on.
 VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -52,7 +53,8 @@ def _normaliser(stage: dict) -> Callable[[str], str]:
             # Letter by letter, so a sigma does not take its final form.
             return lambda text: text.replace("Σ", "σ").lower()
         case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-            return partial(regex.compile(r"\s+").sub, " ")
+            squeeze = partial(regex.compile(r"\s+").sub, " ")
+            return lambda text: text if text.isprintable() and "  " not in text else squeeze(text)
     raise ValueError(f"unsupported normalizer {stage}")
 
 
@@ -68,18 +70,6 @@ def _word_pattern(stages: list[dict]) -> str:
     raise ValueError(f"unsupported pre-tokenizer {stages}")
 
 
-def _bytes_and_bounds(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    _, offsets, data = strings.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
-def _concatenated(lists: pa.Array, choice: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
-    """For each i, the lists that `choice[bounds[i]:bounds[i+1]]` names, one after another."""
-    chosen = lists.take(choice)
-    return pa.ListArray.from_arrays(chosen.offsets.take(bounds), chosen.values)
-
-
 class Vocabulary:
     """A byte-level BPE vocabulary, with or without marks for word ends.
 
@@ -98,7 +88,7 @@ class Vocabulary:
             model["type"] != "BPE"
             or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
             or decoders not in ([], ["ByteLevel"])
-            or any(" " in each["content"] for each in added)
+            or any(cut in each["content"] for each in added for cut in " " + WORD_ENDS)
             or any(each[flag] for each in added for flag in ("single_word", "lstrip", "rstrip"))
             or any(each["normalized"] for each in added)
         ):
@@ -107,12 +97,13 @@ class Vocabulary:
         self._normalisers = list(map(_normaliser, _stages(settings["normalizer"], "normalizers")))
         splitters = _stages(settings["pre_tokenizer"], "pretokenizers")
         self._word = regex.compile(_word_pattern(splitters))
+        self._keeps_spaces = self._word.pattern == SPACED_WORDS
         published = tokenizers.Tokenizer.from_file(str(file))
         self._published = published.normalizer, published.pre_tokenizer
         specials = {each["content"]: each["id"] for each in added}
         self._specials = specials if special_tokens else {}
-        names = map(regex.escape, sorted(self._specials, key=len, reverse=True))
-        self._special = regex.compile(f"({'|'.join(names) or '(?!)'})")
+        names = map(re.escape, sorted(self._specials, key=len, reverse=True))
+        self._special = re.compile(f"({'|'.join(names) or '(?!)'})")
 
         ids, self._suffix = model["vocab"] | specials, model.get("end_of_word_suffix") or ""
         self._inner = np.array([ids[letter] for letter in LETTERS], np.int32)
@@ -137,6 +128,8 @@ class Vocabulary:
 
     def _words(self, text: str) -> list[str | int]:
         """A text's words, and the ids of the special tokens between them."""
+        if not self._special.search(text):
+            return self._plain_words(text)
         words = []
         for place, piece in enumerate(self._special.split(text)):
             words += [self._specials[piece]] if place % 2 else self._plain_words(piece)
@@ -144,17 +137,19 @@ class Vocabulary:
 
     def _plain_words(self, text: str) -> list[str]:
         """Libraries differ on recent characters, so those go through the slower published rules."""
-        if not text.isascii() and "Cn" in map(unicodedata.ucd_3_2_0.category, text):
+        if BEYOND_LATIN_1.search(text) and "Cn" in map(unicodedata.ucd_3_2_0.category, text):
             normaliser, splitter = self._published
             text = text if normaliser is None else normaliser.normalize_str(text)
             return [text[start:end] for _, (start, end) in splitter.pre_tokenize_str(text)]
         for normalise in self._normalisers:
             text = normalise(text)
+        if text.removeprefix(" ").isalpha():
+            return [text if self._keeps_spaces else text.removeprefix(" ")]
         return self._word.findall(text)
 
     def _merged(self, words: list[str]) -> pa.Array:
         """The tokens of each special token and then of each word."""
-        data, bounds = _bytes_and_bounds(pa.array(words, pa.large_string()))
+        data, bounds = bytes_and_bounds(pa.array(words, pa.large_string()))
         symbols, lasts = self._inner[data], bounds[1:] - 1
         symbols[lasts] = self._final[data[lasts]]
         tokens, bounds = merge_words(symbols, bounds, self._merges)
@@ -163,27 +158,16 @@ class Vocabulary:
         return pa.concat_arrays([specials, merged])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text of a block, none of them null.
-
-        A space before anything but white space always begins a word, so the texts are cut there
-        and only the distinct stretches are normalised and split.
-        """
-        data, bounds = _bytes_and_bounds(texts.cast(pa.large_string()))
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[~MAY_BEGIN_SPACE[data[spaces + 1]]]] = is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-
+        """The ids of each text of a block, none of them null."""
+        stretches, bounds = stretches_of(texts)
         numbers = {special: number for number, special in enumerate(self._specials.values())}
         choice, ends = [], [0]
         for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
             choice += [numbers.setdefault(word, len(numbers)) for word in self._words(stretch)]
             ends.append(len(choice))
         of_words = self._merged(list(numbers)[len(self._specials) :])
-        of_stretches = _concatenated(of_words, np.array(choice, np.int32), np.array(ends))
-        return _concatenated(of_stretches, stretches.indices, np.searchsorted(cuts, bounds))
+        of_stretches = concatenated(of_words, np.array(choice, np.int32), np.array(ends))
+        return concatenated(of_stretches, stretches.indices, bounds)
 
     def decode(self, ids: pa.Array, readable: bool = False) -> pa.Array:
         """The UTF-8 text of each list of ids, as described under the function `decode`."""

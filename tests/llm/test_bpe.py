@@ -22,8 +22,8 @@ from tests.support import assert_same_rows, rows
 
 ODD_TEXTS = [
     *(None, "", " ", " \n\t ", "It's  the SAME\r\n\r\n  same same.", "aaaaaaa !!!!! 0000 ...."),
-    *("ΟΔΟΣ İstanbul é Å 한국어 中文 🙂🙂", "a\xa0  b  c\x1cd\x85e\0f", "'s 'S ''ll"),
-    *("a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext", "ᲉꟋ á߽"),
+    *("ΟΔΟΣ İstanbul e\u0301 Å 한국어 中文 🙂🙂", "a\xa0  b \u2003c\x1cd\x85e\0f", "'s 'S ''ll"),
+    *("a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext", "\u1c89\ua7cb a\u07fd\u0301"),
     *("ab" * 20_000, " " * 20_000 + "x", prose(1, 30_000), "same", "same"),
 ]
 
@@ -78,7 +78,7 @@ def test_merges_out_of_order_are_refused(table):
         Merges(table)
 
 
-PIECES = st.sampled_from([" ", "  ", "\n", "\xa0", "'", "s", "Σ", "́", "<|endoftext|>"])
+PIECES = st.sampled_from([" ", "  ", "\n", "\xa0", "'", "s", "Σ", "\u0301", "<|endoftext|>"])
 
 
 @settings(max_examples=150, deadline=None)
