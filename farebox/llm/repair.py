@@ -56,7 +56,10 @@ def _cut_into_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def _diagnosed(placed: DataFrame) -> DataFrame:
-    """Each part with its distinct `turns` in order, and their faults and numbers of copies."""
+    """Each part with its distinct `turns` in order, and their faults and numbers of copies.
+
+    Nothing is shuffled if each part already lies in one partition.
+    """
     equal = f"PARTITION BY {', '.join(PART)}, role, text ORDER BY turn"
     ending = f"right(trim(TRAILING {WHITE_SPACE} FROM text), 1)"
     fault = f"""CASE WHEN {ending} = '' THEN 'blank'
@@ -64,8 +67,7 @@ def _diagnosed(placed: DataFrame) -> DataFrame:
                      WHEN {ending} NOT IN ('.', '!', '?') THEN 'truncated' ELSE 'none' END"""
     turn = f"struct({', '.join(ORDER)}, copies, fault, before)"
     return (
-        placed.repartition(*PART)
-        .groupBy(*PART, *ORDER, "seen", "before")
+        placed.groupBy(*PART, *ORDER, "seen", "before")
         .agg(F.expr("sum(copies) AS copies"))
         .withColumn("fault", F.expr(fault))
         .groupBy(*PART)
@@ -134,7 +136,7 @@ def _long_parts(turns: DataFrame, costs: Costs, part_bytes: int, fan_in: int) ->
             transitions = (planner.transition(_runs(symbols.as_py())) for symbols in parts)
             yield pa.array(map(_stored, transitions), TRANSITION)
 
-    parts = materialize(_diagnosed(_cut_into_parts(turns, part_bytes)))
+    parts = materialize(_diagnosed(_cut_into_parts(turns, part_bytes).repartition(*PART)))
     summed_up = parts.select(*PART, transition(_symbols()).alias("transition"))
     return parts.join(_states_around(summed_up, fan_in), ["conv_id", "part"])
 
@@ -142,7 +144,8 @@ def _long_parts(turns: DataFrame, costs: Costs, part_bytes: int, fan_in: int) ->
 def _whole_parts(turns: DataFrame) -> DataFrame:
     alone = "0L AS part", "0L AS last_part", "1L AS copies", "false AS seen"
     placed = turns.selectExpr("*", *alone, "IF(false, struct(turn, role), NULL) AS before")
-    return _diagnosed(placed).withColumns({"entry": F.lit(START), "leaving": F.lit(START)})
+    parts = _diagnosed(placed.repartition("conv_id"))
+    return parts.withColumns({"entry": F.lit(START), "leaving": F.lit(START)})
 
 
 def _survivors(symbols: list[dict], audit: str, state: int) -> Iterator[tuple]:
