@@ -16,6 +16,7 @@ from farebox.plans.concurrency import together
 from farebox.plans.joins import lookup, mark_known
 from farebox.plans.numbering import assign_ids
 from farebox.plans.scratch import materialize
+from farebox.plans.sieves import sifted
 from farebox.plans.windows import SlicedWindow, total
 from farebox.schema import START_MONTH
 from farebox.tables import Change, Tables
@@ -54,7 +55,7 @@ def _stored_near(tables: Tables, requests: DataFrame) -> DataFrame:
 
     first, last = day(f"start_time - {SHORT_RIDE}"), day("greatest(start_time, end_time)")
     days = f"explode(array_append(sequence({first}, {last}), {any_day})) AS day"
-    wanted = requests.selectExpr("traveler_id", days).distinct()
+    wanted = requests.selectExpr("traveler_id", days)
     months = Periods.spanned_by(requests, period_of("start_time"), period_of("end_time"))
     within = months.journey_filter("end", in_feed=tables.repeated_journeys)
     stored = tables.journey.where(within).selectExpr(
@@ -63,7 +64,7 @@ def _stored_near(tables: Tables, requests: DataFrame) -> DataFrame:
         "end_time",
         f"IF(end_time - start_time > {SHORT_RIDE}, {any_day}, {day('start_time')}) AS day",
     )
-    return lookup(stored, wanted, ["traveler_id", "day"], "left_semi")
+    return lookup(sifted(stored, wanted), wanted.distinct(), ["traveler_id", "day"], "left_semi")
 
 
 @handles("add_journey")

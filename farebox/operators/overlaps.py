@@ -12,14 +12,15 @@ their rivals, and the island falls apart into smaller ones.
   admitted one. Every turn works out its share of that chain for each way in which it could be
   entered, all at once, and the boundaries are then joined up. This settles requests that come in
   about the order of their times, or the reverse, however many turns they fill.
-- The earliest turn, which depends on nothing else. This shatters an island whose requests come in
-  no such order, and makes sure that even the worst order loses a turn's worth each time.
+- The earliest requests, which depend on no others and are settled as a batch of their own. One
+  turn of them shatters an island whose requests come in no order. Each later time takes more, up to
+  half of an island, so an order that defeats both at first is worn down in few steps too.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from itertools import cycle
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from farebox.plans.chains import on_paths
 from farebox.plans.joins import lookup, mark_known
 from farebox.plans.scratch import materialize
-from farebox.plans.turns import settle_small_groups, take_turns
+from farebox.plans.turns import settle_small_groups
 from farebox.plans.windows import SlicedWindow, as_of, highest, latest, lowest, total
 from farebox.session import MAX_TURN_ROWS
 from farebox.tables import union_all
@@ -74,15 +75,19 @@ def unblocked(requests: DataFrame, journeys: DataFrame) -> DataFrame:
 
 def cleared(requests: DataFrame, window: SlicedWindow) -> DataFrame:
     """The `seq` of each cleared request, given the columns in REQUEST, none of them null."""
-    found, steps = [], cycle([_along_chains, _earliest_turn])
-    while True:
+    found = []
+    for step in count():
         contenders = materialize(_in_islands(requests.select(*REQUEST), window))
         ruled, crowd = settle_small_groups(contenders.where("NOT alone"), ["island"], Diary)
         found += [contenders.where("alone"), ruled]
         if crowd is None:
-            return union_all(rows.select("seq") for rows in found)
-        settled, requests = next(steps)(crowd)
+            break
+        if step % 2:
+            settled, requests = _earliest(crowd, window, turns=4 ** (step // 2))
+        else:
+            settled, requests = _along_chains(crowd)
         found.append(settled)
+    return union_all(rows.select("seq") for rows in found)
 
 
 def _in_islands(requests: DataFrame, window: SlicedWindow) -> DataFrame:
@@ -96,10 +101,16 @@ def _in_islands(requests: DataFrame, window: SlicedWindow) -> DataFrame:
     return marked.selectExpr(*requests.columns, "island", "island = seq AND is_last AS alone")
 
 
-def _earliest_turn(crowd: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The cleared among each island's earliest requests, and the others that are still open."""
-    settled, waiting = take_turns(crowd, ["island"], Diary)
-    return settled, unblocked(waiting, settled.where("storable"))
+def _earliest(crowd: DataFrame, window: SlicedWindow, turns: int) -> tuple[DataFrame, DataFrame]:
+    """The cleared among each island's earliest requests, and the later ones that are still open."""
+    turn = MAX_TURN_ROWS.of(crowd.sparkSession)
+    ranked = SlicedWindow(crowd, ["island"], ["seq"]).running(crowd, place=total("1"))
+    sized = lookup(ranked, crowd.groupBy("island").count(), "island")
+    is_due = f"place <= greatest({turn}, least({turns * turn}, count DIV 2)) AS is_due"
+    queue = materialize(sized.selectExpr(*REQUEST, is_due))
+    settled = cleared(queue.where("is_due"), window)
+    admitted = queue.where("is_due AND storable").join(settled, "seq", "left_semi")
+    return settled, unblocked(queue.where("NOT is_due").drop("is_due"), admitted)
 
 
 def _along_chains(crowd: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -25,7 +26,9 @@ ORDERS = {
     "from_the_middle_outwards": lambda n, dice: abs(n - REQUESTS // 2),
     "by_three_gates_at_once": lambda n, dice: n % (REQUESTS // 3 + 1),
     "in_no_order": lambda n, dice: dice.random(),
+    "from_both_ends_inwards": lambda n, dice: -abs(n - REQUESTS // 2),
 }
+*USUAL_ORDERS, WORST_ORDER = ORDERS
 
 
 def reports(order):
@@ -56,11 +59,12 @@ def admissions(spark, tmp_path_factory, side_by_side):
         assert_same_rows(rows(outcomes, *columns), [tuple(map(a.get, columns)) for a in answers])
         return plans
 
-    return side_by_side(test_the_turns_are_not_taken_one_after_another, admit)
+    worst = side_by_side(test_an_order_that_defeats_the_chains_is_still_settled, admit)
+    return worst | side_by_side(test_the_turns_are_not_taken_one_after_another, admit)
 
 
 @pytest.mark.parametrize(
-    "case", [*((order, 10) for order in ORDERS), ("as_they_end", 60)], ids="{0[0]}-{0[1]}".format
+    "case", [*product(USUAL_ORDERS, [10]), ("as_they_end", 60)], ids="{0[0]}-{0[1]}".format
 )
 def test_the_turns_are_not_taken_one_after_another(admissions, case):
     plans = admissions[case].result()
@@ -70,6 +74,11 @@ def test_the_turns_are_not_taken_one_after_another(admissions, case):
         assert len(plans) <= FIXED_STEPS + case[1].bit_length()
 
 
+@pytest.mark.parametrize("case", [(WORST_ORDER, 5)], ids=[WORST_ORDER])
+def test_an_order_that_defeats_the_chains_is_still_settled(admissions, case):
+    assert sum("AS is_due" in plan for plan in admissions[case].result()) < case[1]
+
+
 def test_double_charges_spare_a_journey_whose_only_rival_was_refused(village):
     times = [at(f"01-05 {hour:02d}:00") for hour in range(8, 12)]
     chain = [(n, 1, times[n], times[n + 1], 1, 2) for n in range(3)]
