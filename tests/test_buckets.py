@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox import Exports, Store
 from farebox.jobs.billing import bill_month
 from farebox.jobs.loading import load_tables
 from farebox.jobs.requests import apply_in_stages, apply_requests
 from farebox.operators import billing, contracts, journeys, subscriptions, travelers
+from farebox.operators.pricing import Tariff
+from farebox.session import overridden
 from farebox.sources.buckets import BUCKET_KEYS
 from farebox.totals import RIDES
 from tests.clerk import Clerk
@@ -87,6 +90,24 @@ def test_no_journey_is_read_and_no_bucketed_table_lies_under_an_exchange(office,
     assert shuffled & BUCKET_KEYS.keys() <= by_email
 
 
+@pytest.mark.parametrize("active_passes_only", [False, True])
+def test_tables_too_large_to_broadcast_are_merged_bucket_by_bucket(office, active_passes_only):
+    stored, tariff = office.store.tables(), Tariff(active_passes_only=active_passes_only)
+    expected = rows(billing.monthly_billing_run(stored, 2023, 11, TODAY, tariff).outcomes)
+    only_dimensions_fit = stored.narrowed({"offer": F.broadcast, "service": F.broadcast})
+    with (
+        overridden(office.store.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        watching(lambda step: (plan_of(step), *read_and_shuffled(step))) as steps,
+    ):
+        run = billing.monthly_billing_run(only_dimensions_fit, 2023, 11, TODAY, tariff)
+    plan, read, shuffled = steps[0]
+    # Four joins make up a bill, and two more merge in the updates of passes and contracts.
+    assert plan.count("SortMergeJoin") == 6
+    assert read >= BUCKET_KEYS.keys() and shuffled <= {"service"}
+    assert expected
+    assert_same_rows(rows(run.outcomes), expected)
+
+
 def test_the_shared_pass_weighs_no_more_than_its_months(office):
     counts = rows(office.store.read(RIDES.name).where("traveler_id = 1"), "rides")
     assert len(counts) < 10 and sum(n for (n,) in counts) == len(office.clerk.rides_of[1])
