@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm import parcels
-from farebox.llm.frames import shards_for, steps, utf8
+from farebox.llm.frames import giving_memory_back, shards_for, steps, utf8
 from farebox.llm.parcels import Batches, Columns, by_shard, dealt, each_shard, share_of
 from farebox.llm.texts import Words, blocks, find, mix, run_starts
 from farebox.plans.scratch import materialize
@@ -34,11 +34,14 @@ BOUNDARY = 0
 # Costs are whole multiples of 1 / COST_UNIT nats, so their sums do not depend on any order.
 COST_UNIT = 1 << 20
 # Pairs with more than 1 / MAX_COMMON_PAIRS of all occurrences are priced where the text is.
-# There cannot be more than that many of them, which bounds their broadcast at 16 MB.
+# There cannot be more than that many of them, which bounds their broadcast at 24 MB.
 MAX_COMMON_PAIRS = 1 << 20
 # The discounts for counts of 0, 1, 2 and more where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
+# What an asker's pairs cost, and what their second words cost in a new context.
+COSTS = ["asker", "cost", "word_cost"]
+COST_SCHEMA = ", ".join(f"{name} bigint" for name in COSTS)
 TALLIES = ("types", "total", "n1", "n2", "n3", "n4")
 ARRAYS = ", ".join([parcels.PARCELS, *(f"{name} bigint" for name in TALLIES)])
 
@@ -157,6 +160,7 @@ def _count_pairs(texts: DataFrame, sweep: _Sweep) -> DataFrame:
 def _added_up(partial_counts: DataFrame, least: int) -> DataFrame:
     """Each shard's sums as sorted arrays, from a count of `least` on, and the tally of all."""
 
+    @giving_memory_back
     def add(batches: Batches) -> Iterator[pa.RecordBatch]:
         for shard, pieces in each_shard(batches):
             columns = parcels.running_sums(pieces)
@@ -192,9 +196,7 @@ class _Smoothing:
     word_tally: Tally
     own: int
 
-    def costs(
-        self, keys: np.ndarray, pairs: Columns, contexts: Columns, words: Columns
-    ) -> np.ndarray:
+    def costs(self, keys: np.ndarray, pairs: Columns, contexts: Columns, words: Columns) -> Columns:
         own = self.own
         (count,) = _stored(pairs, keys, [own])
         total, *followers = _stored(contexts, keys >> 32, [own, own, 0, 0])
@@ -206,7 +208,8 @@ class _Smoothing:
         freed += discount - discounts[np.minimum(count, 3)]
         lower = self._continuation(preceders - own * (count == 1))
         mixed = (count - own - discount + freed * lower) / np.maximum(total - own, 1)
-        return np.rint(-np.log(np.where(total > own, mixed, lower)) * COST_UNIT).astype(np.int64)
+        chances = np.where(total > own, mixed, lower), lower
+        return [np.rint(-np.log(each) * COST_UNIT).astype(np.int64) for each in chances]
 
     def _continuation(self, preceders: np.ndarray) -> np.ndarray:
         """The chance of a word in a new context. Unknown words count as one more word."""
@@ -220,7 +223,7 @@ class _Smoothing:
 
 
 def _ask(model: Model, smoothing: _Smoothing, sweep: _Sweep, questions: DataFrame) -> DataFrame:
-    """The total `cost` of each `asker`, given parcels of pairs and who asks for them."""
+    """The total COSTS of each `asker`, given parcels of pairs and who asks for them."""
     side = model.side
     line = f"explode(sequence(0, {side - 1})) AS other"
     parts = (
@@ -246,15 +249,16 @@ def _ask(model: Model, smoothing: _Smoothing, sweep: _Sweep, questions: DataFram
                 (arrays[part],) = pieces
             else:
                 for keys, askers in parcels.gathered(pieces, parcels.BLOCK_ENTRIES // 16):
-                    yield parcels.summed(askers, smoothing.costs(keys, *arrays))
+                    yield parcels.summed(askers, *smoothing.costs(keys, *arrays))
 
+    @giving_memory_back
     def add(batches: Batches) -> Iterator[pa.RecordBatch]:
         for _, pieces in each_shard(batches):
             sums = [column.view(np.int64) for column in parcels.running_sums(pieces)]
-            yield pa.record_batch(sums, ["asker", "cost"])
+            yield pa.record_batch(sums, COSTS)
 
-    answers = dealt(numbered, answer, lambda askers, _: share_of(mix(askers), side**2), side**2)
-    return by_shard(answers).mapInArrow(add, "asker bigint, cost bigint")
+    answers = dealt(numbered, answer, lambda askers, *_: share_of(mix(askers), side**2), side**2)
+    return by_shard(answers).mapInArrow(add, COST_SCHEMA)
 
 
 def _common_costs(model: Model, smoothing: _Smoothing) -> Columns:
@@ -266,12 +270,16 @@ def _common_costs(model: Model, smoothing: _Smoothing) -> Columns:
             yield [keys[counts > threshold]] * 2
 
     priced = _ask(model, smoothing, whole, whole.deal(model.pairs, common)).toArrow()
-    return parcels.by_key(priced["asker"].to_numpy().view(np.uint64), priced["cost"].to_numpy())
+    keys, *costs = (column.to_numpy() for column in priced.columns)
+    return parcels.by_key(keys.view(np.uint64), *costs)
 
 
 def text_costs(model: Model, docs: DataFrame, counted: bool, passes: int = 2) -> DataFrame:
     """Per `doc_id` with words: `nats`, minus the log probability of its words and its end.
 
+    `word_nats` is the same under the lower order alone. That counts in how many different contexts
+    a word occurs, so copies of a text do not make it any likelier.
+
     Set `counted` for texts that the model was trained on. Each pair is then priced as if that one
     occurrence had not been counted, so that gibberish cannot vouch for itself.
     """
@@ -284,8 +292,8 @@ def text_costs(model: Model, docs: DataFrame, counted: bool, passes: int = 2) ->
         def common_costs(batches: Batches) -> Iterator[pa.RecordBatch]:
             for keys, ids in _Sweep(1).pairs_in(batches):
                 found, places = find(common.value[0], keys)
-                askers, costs = parcels.summed(ids[found], common.value[1][places])
-                yield pa.record_batch([askers, costs.view(np.int64)], ["asker", "cost"])
+                sums = parcels.summed(ids[found], *(costs[places] for costs in common.value[1:]))
+                yield pa.record_batch([column.view(np.int64) for column in sums], COSTS)
 
         def rare_costs(sweep: _Sweep) -> DataFrame:
             def rare(batches: Batches) -> Iterator[Columns]:
@@ -296,6 +304,9 @@ def text_costs(model: Model, docs: DataFrame, counted: bool, passes: int = 2) ->
             return materialize(_ask(model, smoothing, sweep, sweep.deal(texts, rare)))
 
         costs = [rare_costs(_Sweep(model.side, index, passes)) for index in range(passes)]
-        costs.append(texts.mapInArrow(common_costs, "asker bigint, cost bigint"))
+        costs.append(texts.mapInArrow(common_costs, COST_SCHEMA))
         totals = union_all(costs).groupBy(F.col("asker").alias("doc_id"))
-        return keep(totals.agg((F.sum("cost") / COST_UNIT).alias("nats")))
+        totals = totals.agg(*(F.sum(name) / COST_UNIT for name in COSTS[1:]))
+        nats = keep(totals.toDF("doc_id", "nats", "word_nats"))
+    common.unpersist()
+    return nats

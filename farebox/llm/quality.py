@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm import kneser_ney
-from farebox.llm.frames import joined_by_id, one_per_id, steps, utf8
+from farebox.llm.frames import one_per_id, steps, utf8, without_ids
 from farebox.llm.parcels import Batches
 from farebox.llm.texts import WHITE_SPACE, Words, blocks, find
 from farebox.plans.joins import lookup
@@ -23,23 +23,31 @@ CONTINUATION = bytes(range(0x80, 0xC0))
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Quartiles are read from a histogram of log perplexities with so many bins per nat.
 BINS_PER_NAT = 200
+INSIDE = """(perplexity BETWEEN min_perplexity AND max_perplexity
+    AND word_perplexity >= min_word_perplexity) IS NOT FALSE"""
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The base rules and the width of each language's perplexity band.
 
-    On a log scale, the band begins at `lower_share` of the language's median. That is far out on
-    purpose: a good text with many copies is easy to predict too, and thinning those out is left to
-    deduplication. For the same reason the upper end ignores the lower half. It lies `upper_spread`
-    times as far above the median as the upper quartile does. A short text's perplexity is noisy,
-    so at that end a text is judged as if it had `slack_words` more of median perplexity.
+    All is on a log scale. A good text with many copies is easy to predict, and thinning those out
+    is left to deduplication, so a language's *spread* is taken from its median up to its upper
+    quartile. The band ends `upper_spread` spreads above the median.
+
+    It begins `lower_spread` spreads below the median of the model's lower order, which copies do
+    not sway, and so shuts out lists and filler made of the commonest tokens. Texts under
+    `lower_share` of the full model's median are mere templates and fall outside too.
+
+    A short text's perplexity is noisy, so it is judged as if it had `slack_words` more of median
+    perplexity. A language with under `min_band_documents` has the band of all languages together.
     """
 
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
     upper_spread: float = 3.5
+    lower_spread: float = 4.0
     lower_share: float = 0.2
     slack_words: int = 50
     min_band_documents: int = 20
@@ -80,10 +88,12 @@ def _repeated_words(words: Words, window: int) -> np.ndarray:
     return np.bincount(words.owners[covered], minlength=len(words.counts))
 
 
-def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """The `lowest`, `median` and `highest` log perplexity of each language with enough texts."""
-    level = F.round(F.log("perplexity") * BINS_PER_NAT) / BINS_PER_NAT
-    histogram = scored.where("NOT base_failed").groupBy("lang", level.alias("level")).count()
+def _with_typical(scored: DataFrame, perplexity: str, rules: QualityRules) -> DataFrame:
+    """Add `typical_<perplexity>`: the `median` and `spread` of its logarithm in the language."""
+    level = F.round(F.log(perplexity) * BINS_PER_NAT) / BINS_PER_NAT
+    # Every text also counts under the null language, which stands for all.
+    sound = scored.where("NOT base_failed").withColumn("lang", F.expr("explode(array(lang, NULL))"))
+    histogram = sound.groupBy("lang", level.alias("level")).count()
     language = Window.partitionBy("lang")
     ranked = histogram.withColumns(
         {
@@ -96,15 +106,19 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     )
     # Where most documents are copies of one, their spread says nothing about the language.
     spread = F.greatest(quartile - median, median / 50, F.lit(1 / BINS_PER_NAT))
-    return (
-        ranked.where(F.col("size") >= rules.min_band_documents)
-        .groupBy("lang")
-        .agg(
-            (median * rules.lower_share).alias("lowest"),
-            median.alias("median"),
-            (median + rules.upper_spread * spread).alias("highest"),
-        )
-    )
+    enough = ranked.where(f"size >= {rules.min_band_documents}").groupBy("lang")
+    typical = materialize(enough.agg(median.alias("median"), spread.alias("spread")))
+
+    pooled = typical.where("lang IS NULL").first()
+    figures = (F.coalesce(n, F.lit(pooled and pooled[n])).alias(n) for n in ("median", "spread"))
+    own_or_pooled = F.struct(*figures).alias(f"typical_{perplexity}")
+    return lookup(scored, typical, "lang").select(*scored.columns, own_or_pooled)
+
+
+def _edge(perplexity: str, spreads: float, rules: QualityRules) -> Column:
+    typical = F.col(f"typical_{perplexity}")
+    widening = 1 + rules.slack_words / (F.col("n_words") + 1)
+    return F.exp(typical.median + spreads * typical.spread * widening)
 
 
 def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -112,12 +126,12 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 
     Returns the counts of `measure`, `base_failed`, `kept`, and the `perplexity` under a Kneser-Ney
     model of all the documents, with the `min_perplexity` and `max_perplexity` that its language
-    allows at its length.
+    allows at its length. `word_perplexity`, that of the lower order, has a `min_word_perplexity`.
 
-    A null or empty text fails the base rules and has no perplexity. A null language is the
-    language "". One with too few documents has no band, and only the base rules apply to it. A
-    perplexity on the edge of the band is inside. Ids are read as in `one_per_id`, other columns
-    are ignored, and an empty table gives an empty result.
+    A null or empty text fails the base rules and has no perplexity; a long one is scored whole. A
+    null language is the language "". If the whole corpus has too few documents for a band, only the
+    base rules apply. A perplexity on the edge of the band is inside. Ids are read as in
+    `one_per_id`, other columns are ignored, and an empty table gives an empty result.
     """
     docs = one_per_id(docs.select("doc_id", "text", "lang"))
     with steps(docs.sparkSession) as keep:
@@ -129,23 +143,27 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
             .join(costs, "doc_id", "left")
             .withColumn("base_failed", F.expr(f"n_words < {rules.min_words} OR {too_repetitive}"))
             .withColumn("perplexity", F.expr("exp(nats / (n_words + 1))"))
+            .withColumn("word_perplexity", F.expr("exp(word_nats / (n_words + 1))"))
         )
-        inside = "(perplexity BETWEEN min_perplexity AND max_perplexity) IS NOT FALSE"
-        widening = f"(1 + {rules.slack_words} / (n_words + 1))"
         ends = {
-            "min_perplexity": F.exp("lowest"),
-            "max_perplexity": F.expr(f"exp(median + (highest - median) * {widening})"),
+            "min_perplexity": F.exp(F.col("typical_perplexity.median") * rules.lower_share),
+            "max_perplexity": _edge("perplexity", rules.upper_spread, rules),
+            "min_word_perplexity": _edge("word_perplexity", -rules.lower_spread, rules),
         }
-        banded = lookup(scored, _bands(scored, rules), "lang").withColumns(ends)
+        for perplexity in ("perplexity", "word_perplexity"):
+            scored = _with_typical(scored, perplexity, rules)
+        banded = scored.withColumns(ends)
         return keep(
             banded.selectExpr(
                 "doc_id",
                 *MEASURES,
                 "base_failed",
-                f"NOT base_failed AND {inside} AS kept",
+                f"NOT base_failed AND {INSIDE} AS kept",
                 "perplexity",
                 "min_perplexity",
                 "max_perplexity",
+                "word_perplexity",
+                "min_word_perplexity",
             )
         )
 
@@ -153,4 +171,4 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that `judge` keeps, with all their columns."""
     rejected = judge(docs, rules).where("NOT kept").select("doc_id")
-    return joined_by_id(one_per_id(docs), rejected, "left_anti")
+    return without_ids(one_per_id(docs), rejected)

@@ -2,10 +2,12 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.llm import kneser_ney, quality
 from tests.llm.support import DOCUMENTS, VOCABULARY, by_id, frame, prose, with_clashes, words_of
@@ -57,13 +59,16 @@ class Textbook:
         freed = sum(self.low[min(count, 3)] for count in self.preceders.values())
         self.floor = freed / (len(self.preceders) + 1)
 
+    def lower(self, context, word, leave_out):
+        preceders = self.preceders[word] - (leave_out and self.pairs[context, word] == 1)
+        return (preceders - self.low[min(preceders, 3)] + self.floor) / len(self.pairs)
+
     def chance(self, context, word, leave_out):
-        count, preceders = self.pairs[context, word], self.preceders[word]
+        count, lower = self.pairs[context, word], self.lower(context, word, leave_out)
         followers = self.followers[context]
         if leave_out:
             followers = followers - Counter([count]) + Counter([count - 1])
-            count, preceders = count - 1, preceders - (count == 1)
-        lower = (preceders - self.low[min(preceders, 3)] + self.floor) / len(self.pairs)
+            count -= 1
         total = sum(k * number for k, number in followers.items())
         freed = sum(self.high[min(k, 3)] * number for k, number in followers.items())
         return (count - self.high[min(count, 3)] + freed * lower) / total if total else lower
@@ -118,8 +123,26 @@ def test_each_language_has_its_own_band_with_two_ends(judged):
     assert not misfiled.kept
 
 
-def test_a_language_with_few_documents_has_no_band(judged):
-    assert judged[201].max_perplexity is None and judged[201].kept and judged[304].kept
+def test_padding_falls_under_the_lower_order_band_but_a_much_copied_text_does_not(spark):
+    padded = f" {VOCABULARY[0]} ".join(prose(-1, 120).split())
+    texts = [padded, *(prose(n, 400) for n in range(2, 42)), *[prose(0, 400)] * 10]
+    docs = frame(spark, WITH_LANGUAGE, [(n, text, "xx") for n, text in enumerate(texts)])
+    found = by_id(quality.judge(docs))
+    assert [doc_id for doc_id, row in found.items() if not row.kept] == [0]
+    assert not found[0].base_failed and found[0].word_perplexity < found[0].min_word_perplexity
+    model = Textbook(texts, pruned=False)
+    logs = [math.log(model.lower(*pair, leave_out=True)) for pair in pairs_of(padded)]
+    assert found[0].word_perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-5)
+
+
+def test_a_language_with_few_documents_has_the_band_of_all(judged):
+    assert judged[201].perplexity > judged[201].max_perplexity and not judged[201].kept
+    assert judged[304].kept
+
+
+def test_a_perplexity_on_the_edge_of_its_band_is_inside(spark):
+    on_the_edges = dict.fromkeys(re.findall(r"\w*perplexity", quality.INSIDE), F.lit(5.0))
+    assert spark.range(1).withColumns(on_the_edges).where(quality.INSIDE).count() == 1
 
 
 def test_new_texts_are_priced_by_the_pruned_model_in_any_number_of_passes(spark):
@@ -127,7 +150,8 @@ def test_new_texts_are_priced_by_the_pruned_model_in_any_number_of_passes(spark)
     model = kneser_ney.train(frame(spark, DOCUMENTS, enumerate(known)), passes=1)
     costs = kneser_ney.text_costs(model, frame(spark, DOCUMENTS, enumerate(new)), False, passes=3)
     textbook = Textbook(known, pruned=True)
-    assert dict(rows(costs)) == pytest.approx({n: textbook.nats(new[n], False) for n in (0, 1)})
+    expected = {n: textbook.nats(new[n], False) for n in (0, 1)}
+    assert dict(rows(costs, "doc_id", "nats")) == pytest.approx(expected)
     everything = [*textbook.preceders, "an unknown word"]
     assert sum(textbook.chance("tata", word, False) for word in everything) == pytest.approx(1)
 
