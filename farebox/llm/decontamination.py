@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from farebox.llm.frames import lower_ascii, utf8
+from farebox.llm.frames import giving_memory_back, lower_ascii, utf8
 from farebox.llm.texts import Words, block_slices, find
 from farebox.plans.scratch import materialize
 
@@ -123,6 +123,7 @@ def _scanned(rows: DataFrame, windows: DataFrame) -> DataFrame:
     hash_set = rows.sparkSession.sparkContext.broadcast(_hash_set(windows.collect()))
 
     @F.arrow_udf(from_arrow_type(FINDING))
+    @giving_memory_back
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         scanner = _Scanner(*hash_set.value)
         for texts, earlier in batches:
@@ -157,7 +158,8 @@ def find_overlaps(
 
     Null texts have no words, and items without words match nothing. A null item id counts as "",
     and rows that share an item id as one item. Every document row gets its own result, also if
-    its id is null or repeated. Other columns are ignored, and either table may be empty.
+    its id is null or repeated, and a text of any length is scanned whole. Other columns are
+    ignored, and either table may be empty.
     """
     found = _with_findings(docs.select("doc_id", "text"), benchmark, window, max_broadcast_bytes)
     found = found.select("doc.doc_id", "finding.*")

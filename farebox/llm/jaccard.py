@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import one_per_id, steps, utf8, with_ids, without_ids
+from farebox.llm.frames import giving_memory_back, one_per_id, steps, utf8, with_ids, without_ids
 from farebox.llm.parcels import Batches, Columns, share_of, with_shared_keys
 from farebox.llm.texts import Words, blocks, mix, run_starts
 from farebox.plans.graphs import connected_components
@@ -122,6 +122,7 @@ def long_distance(left: bytes, right: bytes) -> int:
 def _membership(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `doc_id` with `n_shingles` and the first document with the same non-empty set."""
 
+    @giving_memory_back
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         for ids, block in blocks(batches):
             sets = similarity.sets(block)
@@ -198,6 +199,7 @@ def _buckets(texts: DataFrame, membership: DataFrame, similarity: Similarity) ->
 def _shingle_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The `shingles`, their number and their `parity` bits for the documents in any bucket."""
 
+    @giving_memory_back
     def build(batches: Batches) -> Iterator[pa.RecordBatch]:
         for ids, block in blocks(batches):
             sets = similarity.sets(block)

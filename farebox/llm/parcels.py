@@ -17,6 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from farebox.llm.frames import giving_memory_back
 from farebox.llm.texts import mix, run_starts
 
 Columns = Sequence[np.ndarray]
@@ -119,6 +120,7 @@ def dealt(
     """Parcels of the entries that `produce` makes from each partition, each for a single shard."""
 
     def hop(source: DataFrame, entries_of: Callable, span: int, entries: int) -> DataFrame:
+        @giving_memory_back
         def send(batches: Batches) -> Iterator[pa.RecordBatch]:
             for block in gathered(entries_of(batches), entries):
                 block = by_key(*block)
@@ -191,6 +193,7 @@ def with_shared_keys(
             routes[free] = mix(routes[free] ^ column[free].astype(np.uint64))
         return share_of(routes, shards)
 
+    @giving_memory_back
     def shared(batches: Batches) -> Iterator[pa.RecordBatch]:
         for _, parcels in each_shard(batches):
             ((keys, *others, states),) = gathered(parcels, np.inf)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import joined_by_id, one_per_id, shards_for, steps
+from farebox.llm.frames import joined_by_id, one_per_id, shards_for, steps, with_ids
 from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize
 from farebox.session import overridden
@@ -141,10 +141,9 @@ def _disclosing_spans(texts: DataFrame, mentions: DataFrame, policy: Policy) ->
     entities = materialize(
         mentions.groupBy("entity").agg(F.expr("count(DISTINCT doc_id) AS with_entity"))
     )
-    holders = mentions.select("doc_id").distinct()
-    hinted = texts if policy.names or policy.everywhere else texts.where(F.col("text").rlike(HINT))
-    hinted = hinted.repartition(shards_for(hinted, TEXT_BYTES_PER_SHARD), "doc_id")
-    searched = texts if policy.everywhere else joined_by_id(hinted, holders, "left_semi")
+    # Unless the texts are written first, Spark moves the join past the repartition and drops that.
+    searched = texts if policy.everywhere else materialize(with_ids(texts, mentions))
+    searched = searched.repartition(shards_for(searched, TEXT_BYTES_PER_SHARD), "doc_id")
     terms = _terms(searched, mentions, policy.reach)
     if not policy.everywhere:
         meets = F.expr("max(size(entities)) OVER (PARTITION BY doc_id, term) > 0")
@@ -185,9 +184,9 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     `after` is where all earlier spans have ended. Addresses with a part over 255, card numbers that
     fail the Luhn check and phone numbers of the wrong length are no spans.
 
-    Null and empty texts have none. Copies of a text count as documents of their own, and a term
-    exactly at the threshold is masked. Ids are read as in `one_per_id`, other columns are ignored,
-    and an empty table gives an empty result.
+    Null and empty texts have none, and long ones are searched whole. Copies of a text count as
+    documents of their own, and a term exactly at the threshold is masked. Ids are read as in
+    `one_per_id`, other columns are ignored, and an empty table gives an empty result.
     """
     texts = one_per_id(docs.select("doc_id", "text"))
     columns = ("doc_id", "start", "end", "kind", "replacement")

@@ -13,6 +13,7 @@ import pytest
 from farebox.llm import jaccard, privacy
 from farebox.llm.privacy import Policy
 from tests.llm.support import DOCUMENTS, by_id, frame, prose, sample_rows, with_clashes
+from tests.steps import watching
 from tests.support import rows
 
 
@@ -142,3 +143,20 @@ def test_a_term_that_gives_away_a_name_can_be_masked_where_the_name_is_absent(sp
 def test_nothing_is_revealed_by_a_corpus_without_variety(spark, texts):
     cleaned = privacy.sanitise(frame(spark, DOCUMENTS, enumerate(texts)))
     assert rows(cleaned, "text") == [("hello [EMAIL]",)] * len(texts)
+
+
+def test_the_search_for_terms_keeps_a_task_per_shard(spark):
+    docs = frame(spark, DOCUMENTS, [(n, f"{prose(n, 30)} a{n}@example.org") for n in range(40)])
+
+    def tasks(step):
+        return step.rdd.getNumPartitions() if "entities" in step.columns else None
+
+    with watching(tasks) as counts:
+        privacy.sensitive_spans(docs)
+    assert set(counts) == {None, int(spark.conf.get("spark.sql.shuffle.partitions"))}
+
+
+def test_a_term_exactly_at_the_threshold_is_masked(spark):
+    texts = ["Quillon heron ann@example.org", "a heron", *["plain words"] * 6]
+    cleaned = privacy.sanitise(frame(spark, DOCUMENTS, enumerate(texts)), Policy(strictness=1))
+    assert dict(rows(cleaned))[0] == " heron [EMAIL]"
