@@ -268,12 +268,13 @@ class Store:
             if "updated" in entry:
                 return self._latest_updates(entry, name)
             raise StoreError(f"{self.root.path} has no table {name}")
-        rows = narrow(union_all(parts))
+        rows = union_all(parts)
         if "updated" not in entry:
-            return rows
+            return narrow(rows)
         if self._is_bucketed(name):
-            return patched(name, rows, self._scan(entry, name, "updated"))
-        return upsert(name, rows, self._latest_updates(entry, name))
+            # A patch needs its row, also if only the new value makes that row wanted.
+            return narrow(patched(name, rows, self._scan(entry, name, "updated")))
+        return upsert(name, narrow(rows), self._latest_updates(entry, name))
 
     def _latest_updates(self, entry: Mapping, name: str) -> DataFrame:
         updates = self._scan(entry, name, "updated")

@@ -112,7 +112,7 @@ class Tables:
     def narrowed(self, narrowings: Mapping[str, Narrowing]) -> Tables:
         """The tables without rows that a job has no use for, dropped at their scans.
 
-        Updated rows all stay, so this is no substitute for a filter.
+        Updated rows may all stay, so this is no substitute for a filter.
         """
         tables = copy.copy(self)
         tables._read = lambda name: self._narrowed(name, narrowings.get(name, every_row))

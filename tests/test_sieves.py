@@ -92,3 +92,12 @@ def test_small_tables_empty_batches_and_keys_of_another_type(spark, configure):
     assert sifted(table, spark.range(0)).isEmpty()
     with pytest.raises(TypeError, match="hash like"):
         Sieve(table.selectExpr("int(id) AS id")).sift(table, ["id"])
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_a_traveler_is_found_under_an_updated_email(spark, village, configure, tmp_path, buckets):
+    configure({MIN_SIFTED_BYTES.key: 0})
+    store, people = Store(spark, tmp_path, buckets=buckets), village().tables().traveler
+    moved = people.where("id = 1").replace("a@x", "new@x")
+    store.commit({"traveler": people}, {"traveler": moved})
+    assert rows(store.tables().sifted("traveler", moved.select("email")), "id") == [(1,)]
