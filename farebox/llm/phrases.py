@@ -39,6 +39,7 @@ Batches = Iterable[pa.RecordBatch]
 BREAKS = b".,;:!?\n\v\f\r"
 PLAIN = bytes.maketrans(BREAKS + b"\t", b"." * len(BREAKS) + b" ")
 SCORE_SCALE = 1_000_000
+BLOCKS_PER_TASK = 8
 
 BLOCKS = "lang string, words array<binary>, counts array<bigint>, tokens binary"
 FILTERS = pa.schema(
@@ -117,7 +118,8 @@ def _with_word_ids(blocks: DataFrame, words: DataFrame) -> DataFrame:
     found = lookup(placed, words, ["word", "lang"], "inner").repartition("block").groupBy("block")
     known = found.agg(F.expr("collect_list(struct(place + 1 AS place, id)) AS known"))
     known = materialize(known.selectExpr("block", "known.place AS places", "known.id AS ids"))
-    return blocks.select("block", "tokens").join(known, "block")
+    tasks = max(known.count() // BLOCKS_PER_TASK, shuffle_partitions(blocks.sparkSession))
+    return blocks.select("block", "tokens").repartition(tasks, "block").join(known, "block")
 
 
 def _ngrams(ids: np.ndarray, layout: Layout) -> Counts:
@@ -243,11 +245,13 @@ def _spelled(rows: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _contenders(scored: DataFrame, top: int) -> DataFrame:
-    """The rows that fewer than `top` of their language beat on score, by a histogram of scores."""
-    better = "sum(count) OVER (PARTITION BY lang ORDER BY score DESC) - count AS better"
-    levels = scored.groupBy("lang", "score").count().selectExpr("lang", "score", better)
-    floors = levels.where(f"better < {top}").groupBy("lang").agg(F.expr("min(score) AS floor"))
-    return lookup(scored, materialize(floors), "lang").where("score >= floor").drop("floor")
+    """The rows that can be among the `top` of their language, by a histogram of 400 levels."""
+    scored = scored.withColumn("level", F.expr("int(20 * log2(score + 1))"))
+    better = "sum(count) OVER (PARTITION BY lang ORDER BY level DESC) - count AS better"
+    levels = scored.groupBy("lang", "level").count().selectExpr("lang", "level", better)
+    floors = levels.where(f"better < {top}").groupBy("lang").agg(F.expr("min(level) AS floor"))
+    floored = lookup(scored, materialize(floors), "lang")
+    return floored.where("level >= floor").drop("level", "floor")
 
 
 def count_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:

@@ -90,7 +90,7 @@ def docs():
         *[(None, "New York City")] * 5 + [("und", "new york city. NEW YORK")] * 5,
         *[("und", "new york")] * 5 + [("und", "old town hall, old town")] * 10,
         *[("und", "old town"), ("echo", "la " * 50_000)],
-        *[("ties", "￿ x. 𝒜 y. z w. a b. a\x01 c")] * 10,
+        *[("ties", "\uffff x. 𝒜 y. z w. a b. a\x01 c")] * 10,
     ]
 
 
