@@ -151,7 +151,7 @@ def _occurrences(keys: np.ndarray) -> Columns:
 def _count_pairs(texts: DataFrame, sweep: _Sweep) -> DataFrame:
     def counts_in(batches: Batches) -> Iterator[Columns]:
         found = ((keys,) for keys, _ in sweep.pairs_in(batches))
-        for (keys,) in parcels.gathered(found, 2 * parcels.BLOCK_ENTRIES):
+        for (keys,) in parcels.gathered(found):
             yield _occurrences(keys)
 
     return _added_up(by_shard(sweep.deal(texts, counts_in)), least=1)
