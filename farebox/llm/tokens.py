@@ -27,18 +27,18 @@ LONG_STRETCH = 1 << 16
 class _Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._encode = self._splitting_by(PATTERN)
+        self._encoding = self._splitting_by(PATTERN)
         self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self._lengths[list(ranks.values())] = list(map(len, ranks))
 
-    def _splitting_by(self, pattern: str):
+    def _splitting_by(self, pattern: str) -> tiktoken.Encoding:
         vocabulary = {"mergeable_ranks": self._ranks, "special_tokens": {}}
-        return tiktoken.Encoding("vocabulary", pat_str=pattern, **vocabulary).encode_ordinary
+        return tiktoken.Encoding("vocabulary", pat_str=pattern, **vocabulary)
 
     def _alone(self, stretch: str) -> list[int]:
         if len(stretch) < LONG_STRETCH:
-            return self._encode(stretch)
-        unsplit = self._splitting_by(r"[\s\S]+")
+            return self._encoding.encode_ordinary(stretch)
+        unsplit = self._splitting_by(r"[\s\S]+").encode_ordinary
         return [token for word in regex.findall(PATTERN, stretch) for token in unsplit(word)]
 
     def tokens(self, stretches: pa.Array) -> pa.Array:
@@ -49,7 +49,7 @@ class _Encoder:
         is_joined = begins_word[bounds[:-1]] & (sizes > 1) & (sizes < LONG_STRETCH)
 
         data, bounds = bytes_and_bounds(stretches.filter(is_joined))
-        tokens = np.array(self._encode(data.tobytes().decode()), np.int32)
+        tokens = self._encoding.encode_to_numpy(data.tobytes().decode()).astype(np.int32)
         starts = np.searchsorted(np.cumsum(self._lengths[tokens]), bounds, side="right")
         joined = pa.ListArray.from_arrays(starts.astype(np.int32), tokens)
         others = pa.array(map(self._alone, stretches.filter(~is_joined).to_pylist()), joined.type)
