@@ -5,9 +5,10 @@ that is picked by content, so equal windows have equal cores. Consecutive window
 same stretch form a piece. Pieces with different cores share no window, so Spark can group the
 pieces by core, and tasks build suffix arrays over independent groups.
 
-Three things keep the groups small. A piece whose core is unique is dropped. Identical pieces are
-repeats from end to end, and one stands for them all. A group that is still too large is cut into
-shorter pieces, which have longer cores, and grouped again.
+Three things keep the groups small. A piece whose core is unique is dropped. Identical pieces form
+a kind, of which two witnesses go into a suffix array, and what it finds there holds for the whole
+kind. A group that is still too large is cut into shorter pieces, which have longer cores, and
+grouped again. Hashes thus only choose what is compared: every removal is a suffix array's finding.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from farebox.llm.frames import joined_by_id, one_per_id, shards_for, steps, utf8
+from farebox.llm.frames import giving_memory_back, joined_by_id, one_per_id, shards_for, steps, utf8
 from farebox.llm.parcels import Batches, Columns, with_shared_keys
 from farebox.llm.suffix_array import SYMBOL_BYTES, repeated_windows
 from farebox.llm.texts import GOLDEN, blocks, eight_bytes_at, hash_long_spans, joined
 from farebox.plans.joins import lookup
-from farebox.plans.scratch import materialize
+from farebox.plans.scratch import materialize, materialize_counting
 from farebox.tables import union_all
 
 TEXT_BYTES_PER_SHARD = 32 << 20
@@ -36,7 +38,7 @@ MAX_REACH = 96
 # How many windows pick their cores at a time.
 SCAN_WINDOWS = 1 << 16
 # About how many pieces share one suffix array.
-PIECES_PER_ARRAY = 1024
+PIECES_PER_ARRAY = 256
 # A piece of a crowded group is cut into up to so many.
 CUT_FACTOR = 10
 
@@ -45,7 +47,9 @@ CUT_FACTOR = 10
 PLACE = ("doc_id", "start", "windows", "lead")
 PIECE_COLUMNS = " ".join(["core", "digest", *PLACE])
 PIECES = ", ".join(f"{name} bigint" for name in PIECE_COLUMNS.split())
-SPANS = "doc_id bigint, start bigint, end bigint"
+KIND = ["core", "digest"]
+# Repeated windows cover the bytes from `since` to before `until` in every piece of a kind.
+FINDINGS = pa.schema(dict.fromkeys([*KIND, "since", "until"], pa.int64()))
 
 
 def _leads(data: bytes, reach: int) -> np.ndarray:
@@ -120,10 +124,7 @@ def _with_content(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame
 
 
 def _cut_finer(pieces: DataFrame, length: int, reach: int) -> DataFrame:
-    """Cut pieces at multiples of `reach` before their core, which equal windows agree on.
-
-    The parts keep their bytes, except for single windows, which their digest settles.
-    """
+    """Cut pieces at multiples of `reach` before their core, which equal windows agree on."""
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,8 +142,7 @@ def _cut_finer(pieces: DataFrame, length: int, reach: int) -> DataFrame:
             columns.append(_contents(data, begins, windows, length))
             yield pa.record_batch(columns, [*PIECE_COLUMNS.split(), "content"])
 
-    finer = pieces.mapInArrow(cut, f"{PIECES}, content binary")
-    return finer if reach > 1 else finer.drop("content")
+    return pieces.mapInArrow(cut, f"{PIECES}, content binary")
 
 
 def _whole_groups(batches: Batches) -> Iterator[list[tuple]]:
@@ -158,21 +158,45 @@ def _whole_groups(batches: Batches) -> Iterator[list[tuple]]:
         yield held
 
 
-def _spans_by_suffix_array(pieces: DataFrame, length: int) -> DataFrame:
+def _witnesses(pieces: DataFrame) -> DataFrame:
+    """The first and the last piece of each kind, unless that leaves one alone with its core.
+
+    Adds whether a witness `is_first`, its kind's `copies`, and how many `rivals` have its core.
+    """
+    place = F.struct(*pieces.drop(*KIND).columns)
+    ends = F.array_distinct(F.array(F.min(place), F.max(place)))
+    kinds = materialize(pieces.groupBy(KIND).agg(F.count("*").alias("copies"), ends.alias("ends")))
+    groups = kinds.groupBy("core").agg(F.expr("sum(least(copies, 2)) AS rivals"))
+    return (
+        lookup(kinds, groups.where("rivals > 1"), "core", "inner")
+        .selectExpr("*", "posexplode(ends) AS (number, place)")
+        .selectExpr(*KIND, "number = 0 AS is_first", "copies", "rivals", "place.*")
+    )
+
+
+def _findings(witnesses: DataFrame, length: int, max_group: int) -> DataFrame:
+    """The FINDINGS of suffix arrays over each core's witnesses, or each kind's in a crowd."""
+
+    @giving_memory_back
     def compare(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
-            _, ids, starts, leads, contents = zip(*rows)
+            _, cores, digests, is_first, leads, contents = zip(*rows)
             lined_up = [(-lead % SYMBOL_BYTES, content) for lead, content in zip(leads, contents)]
             owners, offsets = repeated_windows(lined_up, length)
+            speaks = np.array(is_first)[owners]
+            owners, offsets = owners[speaks], offsets[speaks]
             if len(owners):
                 breaks = np.flatnonzero((np.diff(owners) != 0) | (np.diff(offsets) != 1))
                 firsts, lasts = np.append(0, breaks + 1), np.append(breaks, len(owners) - 1)
-                places = np.array(starts)[owners] + offsets
-                spans = [np.array(ids)[owners[firsts]], places[firsts], places[lasts] + length]
-                yield pa.record_batch(spans, ["doc_id", "start", "end"])
+                kinds = [np.array(each)[owners[firsts]] for each in (cores, digests)]
+                yield pa.record_batch([*kinds, offsets[firsts], offsets[lasts] + length], FINDINGS)
 
-    grouped = pieces.select("core", "doc_id", "start", "lead", "content").repartition("core")
-    return grouped.sortWithinPartitions("core").mapInArrow(compare, SPANS)
+    fits = f"rivals <= {max_group}"
+    grouped = witnesses.where(f"{fits} OR copies > 1").selectExpr(
+        f"IF({fits}, core, digest) AS group", *KIND, "is_first", "lead", "content"
+    )
+    in_order = grouped.repartition("group").sortWithinPartitions("group")
+    return in_order.mapInArrow(compare, from_arrow_schema(FINDINGS))
 
 
 def _repeated_spans(texts: DataFrame, length: int, max_group: int) -> Iterator[DataFrame]:
@@ -180,26 +204,20 @@ def _repeated_spans(texts: DataFrame, length: int, max_group: int) -> Iterator[D
     reach = min(MAX_REACH, length // 2)
     pieces = materialize(_pieces_with_shared_cores(texts, length, reach))
     while True:
-        first = F.min(F.struct(*pieces.drop("core", "digest").columns)).alias("first")
-        copies = F.count("*").alias("copies")
-        kinds = materialize(pieces.groupBy("core", "digest").agg(copies, first))
-        copied = lookup(pieces, kinds.where("copies > 1"), ["core", "digest"], "left_semi")
-        yield copied.selectExpr("doc_id", "start", f"start + windows + {length - 1} AS end")
-        if reach == 1:
-            return
-
-        groups = kinds.groupBy("core").agg(F.expr("count(*) AS rivals")).where("rivals > 1")
-        contested = lookup(kinds, groups, "core", "inner").select("core", "rivals", "first.*")
-        if "content" not in contested.columns:
-            contested = _with_content(contested, texts, length)
-        contested = materialize(contested)
-        yield materialize(_spans_by_suffix_array(contested.where(f"rivals <= {max_group}"), length))
-
-        crowded = contested.where(f"rivals > {max_group}")
-        if crowded.isEmpty():
+        witnesses = _witnesses(pieces)
+        if "content" not in witnesses.columns:
+            witnesses = _with_content(witnesses, texts, length)
+        witnesses, crowded = materialize_counting(witnesses, f"rivals > {max_group}")
+        found = materialize(_findings(witnesses, length, max_group))
+        members = lookup(pieces.select(*KIND, "doc_id", "start"), found, KIND, "inner")
+        yield members.selectExpr("doc_id", "start + since AS start", "start + until AS end")
+
+        # At a reach of one a piece is its own core, so no group has more than two witnesses.
+        if not crowded:
             return
         reach = math.ceil(reach / CUT_FACTOR)
-        pieces = materialize(_cut_finer(crowded, length, reach))
+        crowds = witnesses.where(f"is_first AND rivals > {max_group}")
+        pieces = materialize(_cut_finer(crowds, length, reach))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -215,7 +233,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_group: int = 4096) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_group: int = 256) -> DataFrame:
     """Cut out each byte covered by a string of `min_bytes` that also starts anywhere else.
 
     Every occurrence goes, the first too, within a document as well as between documents, but no
@@ -224,11 +242,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_group: int = 4096)
     cut may have split a character. `max_group` bounds the pieces with one core that a task holds
     and does not change the result.
 
-    A null text is empty. Ids are read as in `one_per_id`, so a repeated row is not a repeat of
-    itself. Other columns are ignored, and an empty table gives an empty result.
+    A null text is empty, and a long one is searched whole. Ids are read as in `one_per_id`, so a
+    repeated row is not a repeat of itself. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     if min_bytes < 2 * SYMBOL_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * SYMBOL_BYTES}")
+    if max_group < 2:
+        raise ValueError("max_group must be at least 2")
     texts = one_per_id(docs.select("doc_id", "text")).select("doc_id", utf8())
     with steps(docs.sparkSession) as keep:
         spans = keep(_merged(union_all(_repeated_spans(texts, min_bytes, max_group))))

@@ -5,9 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from farebox.llm import repeats
 from farebox.llm.repeats import remove_repeats
 from farebox.llm.suffix_array import suffix_array
 from tests.llm.support import DOCUMENTS, by_id, edited, frame, prose, sample_rows, with_clashes
@@ -15,8 +17,8 @@ from tests.llm.support import DOCUMENTS, by_id, edited, frame, prose, sample_row
 
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.sampled_from([0, 1, 2, 2**64 - 1]), max_size=12), st.integers(1, 5))
-def test_suffixes_come_out_sorted(unit, repeats):
-    symbols = unit * repeats + unit[:3]
+def test_suffixes_come_out_sorted(unit, times):
+    symbols = unit * times + unit[:3]
     expected = sorted(range(len(symbols)), key=lambda start: symbols[start:])
     assert suffix_array(np.array(symbols, np.uint64)).tolist() == expected
 
@@ -61,5 +63,23 @@ def test_short_windows_over_two_letters(spark):
     check(remove_repeats(frame(spark, DOCUMENTS, enumerate(texts)), 19, max_group=4), texts, 19)
 
 
+def test_copies_stay_unless_a_suffix_array_finds_them_and_send_two_witnesses(spark, monkeypatch):
+    findings, sent = repeats._findings, Counter()
+
+    def finding_nothing(witnesses, *settings):
+        sent.update(witnesses.select(repeats.KIND).collect())
+        return findings(witnesses, *settings).limit(0)
+
+    monkeypatch.setattr(repeats, "_findings", finding_nothing)
+    result = remove_repeats(frame(spark, DOCUMENTS, enumerate([prose(1, 200)] * 50)))
+    assert result.where("size(spans) > 0").isEmpty()
+    assert set(sent.values()) == {2}
+
+
+def test_a_group_must_have_room_for_two_witnesses(spark):
+    with pytest.raises(ValueError, match="max_group"):
+        remove_repeats(frame(spark, DOCUMENTS, []), max_group=1)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(frame(spark, DOCUMENTS, [])).isEmpty()
