@@ -130,9 +130,12 @@ def judge_urls(
     Returns `page_id`, `host`, `path`, the `rule` if any, the `verdict`, and for a page that only an
     alias blocks, that address as `blocked_as`. A null URL or one without "://" has an empty host
     and path and is allowed. Null pages declare no links, and cycles do no harm. Rules without a
-    host or a known verdict are skipped. Every row gets its own result, other columns are ignored,
-    and any table may be empty.
+    host or a known verdict are skipped, and one whose host is longer than DNS allows is refused.
+    URLs and pages of any length are read whole. Every row gets its own result, other columns are
+    ignored, and any table may be empty.
     """
+    if overlong := rules.where(F.length("host") > MAX_HOST_LENGTH).select("host").first():
+        raise ValueError(f"a rule's host has over {MAX_HOST_LENGTH} characters: {overlong.host}")
     links = declared_links(pages)
     if redirects is not None:
         links = links.union(redirects.where("target IS NOT NULL").select("url", "target"))

@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
+
 from farebox.llm.queries import URL_RULES
-from farebox.llm.urls import judge_urls
+from farebox.llm.urls import MAX_HOST_LENGTH, judge_urls
 from tests.llm.support import by_id, frame, with_clashes
 from tests.support import assert_same_rows, rows
 
@@ -77,5 +79,11 @@ def test_a_redirect_log_with_cycles_and_a_hub_equals_a_graph_search(spark):
     assert {urls[n] for (n,) in rows(found, "page_id")} == blocked & set(urls[:250])
 
 
+def test_a_rule_that_could_never_fit_is_refused(spark):
+    rules = frame(spark, RULES, [*URL_RULES, ("a" * (MAX_HOST_LENGTH + 1), "/", "block")])
+    with pytest.raises(ValueError, match="host has over"):
+        judge_urls(frame(spark, PAGES, []), rules)
+
+
 def test_empty_tables_give_an_empty_result(spark):
     assert judge_urls(*(frame(spark, schema, []) for schema in (PAGES, RULES, REDIRECTS))).isEmpty()
