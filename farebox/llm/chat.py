@@ -129,10 +129,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render the maximal conversations in a log of (`conv_id`, `turn`, `role`, `text`).
 
-    Returns `conv_id`, `part`, `n_turns`, `n_copies`, the rendered `text` and its `loss_spans`
-    (`start`, exclusive `end`, in code points). A conversation is one row, part 0, unless it has
-    more than `max_turns_per_row` turns and continues in further parts. Of equal conversations the
-    smallest id stays. Only the order of turn numbers matters, not their values.
+    Returns `conv_id`, `part`, `n_parts`, `n_turns`, `n_copies`, the rendered `text` and its
+    `loss_spans` (`start`, exclusive `end`, in code points). A conversation is one row, part 0 of 1,
+    unless it has more than `max_turns_per_row` turns and continues in further parts. Of equal
+    conversations the smallest id stays. Only the order of turn numbers matters, not their values.
 
     A null role is "unknown" and a null text empty. Repeated rows count once. Turns without a number
     come last, and ties are ordered by role and then by the SHA-256 of their text. Rows without a
@@ -143,8 +143,9 @@ def format_conversations(
         hashed = materialize(_prefix_hashes(turns))
         placed = hashed.withColumn("part", F.expr(f"(position - 1) DIV {max_turns_per_row}"))
         overflow = keep(placed.where("part > 0").select("conv_id", *TURN_ORDER, "part"))
-        every_part = f"explode(sequence(0L, (length - 1) DIV {max_turns_per_row})) AS part"
-        wanted = keep(_maximal(hashed).selectExpr("conv_id", every_part, "n_copies"))
+        n_parts = f"(length - 1) DIV {max_turns_per_row} + 1 AS n_parts"
+        maximal = _maximal(hashed).selectExpr("conv_id", "n_copies", n_parts)
+        wanted = keep(maximal.selectExpr("*", "explode(sequence(0L, n_parts - 1)) AS part"))
 
     parts = _gathered(turns, overflow).join(wanted.hint("shuffle_hash"), ["conv_id", "part"])
     starts = """aggregate(turns, array(0L), (starts, turn) ->
@@ -155,6 +156,7 @@ def format_conversations(
     return parts.withColumn("turns", _in_order(F.col("turns"), template)).selectExpr(
         "conv_id",
         "part",
+        "n_parts",
         "bigint(size(turns)) AS n_turns",
         "n_copies",
         r"array_join(transform(turns, turn -> turn.head || turn.body || '\n'), '') AS text",

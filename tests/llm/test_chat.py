@@ -40,6 +40,7 @@ def test_only_the_first_of_each_maximal_conversation_stays(request, session):
     for conv_id in maximal:
         parts, own = [row for row in found if row.conv_id == conv_id], logged[conv_id]
         assert "".join(part.text for part in parts) == rendered(own)
+        assert {part.n_parts for part in parts} == {len(parts)}
         assert {part.n_copies for part in parts} == {logged.count(own)}
         assert max(part.n_turns for part in parts) == min(len(own), 64)
         trained = [part.text[start:end] for part in parts for start, end in part.loss_spans]
