@@ -104,10 +104,10 @@ def assemble(records: DataFrame, max_companions: int = 1024) -> DataFrame:
     """One nested row per capture, wherever in the archives its records lie.
 
     `records` needs `warc_type`, `record_id` and `concurrent_to`, and is read several times, so
-    store parsed archives first. Returns `capture_id`, `part`, the `response` (or revisit or
-    resource) and the lists `requests` and `metadata` in the order of their ids, each record with
-    all its columns. A capture with more than about `max_companions` of those continues in further
-    parts, which have no `response`.
+    store parsed archives first. Returns `capture_id`, `part`, `n_parts`, the `response` (or revisit
+    or resource) and the lists `requests` and `metadata` in the order of their ids, each record with
+    all its columns. A capture is part 0 of 1, unless it has more than about `max_companions` of
+    those and continues in further parts, which have no `response`.
 
     A companion of no result is a capture of its own without a `response`. Of records that share an
     id, the greatest counts, column by column. Records without an id, and other types such as
@@ -121,16 +121,22 @@ def assemble(records: DataFrame, max_companions: int = 1024) -> DataFrame:
         return chosen.groupBy("record_id").agg(F.max("record").alias("record"))
 
     links = materialize(_links(records))
-    crowded = links.groupBy("capture_id").count().where(f"count > {max_companions}")
-    part = f"coalesce(pmod(xxhash64(record_id), ceil(count / {max_companions})), 0) AS part"
+    n_parts = F.expr(f"ceil(count(*) / {max_companions}) AS n_parts")
+    crowded = materialize(links.groupBy("capture_id").agg(n_parts).where("n_parts > 1"))
     links = lookup(links, crowded, "capture_id")
-    companions = lookup(links, once(COMPANIONS), "record_id", "right")
-    members = companions.selectExpr(
-        "coalesce(capture_id, record_id) AS capture_id", part, "record_id", "record"
-    ).union(once(RESULTS).selectExpr("record_id AS capture_id", "0L", "record_id", "record"))
+    companions = lookup(links, once(COMPANIONS), "record_id", "right").selectExpr(
+        "coalesce(capture_id, record_id) AS capture_id",
+        "coalesce(pmod(xxhash64(record_id), n_parts), 0) AS part",
+        "record_id",
+        "record",
+    )
+    results = once(RESULTS).selectExpr("record_id AS capture_id", "0L", "record_id", "record")
+    every_part = crowded.selectExpr("*", "explode(sequence(0L, n_parts - 1)) AS part")
+    members = companions.union(results).unionByName(every_part, allowMissingColumns=True)
 
     gathered = members.groupBy("capture_id", "part").agg(
-        F.expr("sort_array(collect_list(struct(record_id, record))).record AS records")
+        F.expr("coalesce(max(n_parts), 1) AS n_parts"),
+        F.expr("sort_array(collect_list(struct(record_id, record))).record AS records"),
     )
 
     def of_type(*types: str) -> Column:
@@ -139,6 +145,7 @@ def assemble(records: DataFrame, max_companions: int = 1024) -> DataFrame:
     return gathered.select(
         "capture_id",
         "part",
+        "n_parts",
         F.get(of_type(*RESULTS), 0).alias("response"),
         of_type("request").alias("requests"),
         of_type("metadata").alias("metadata"),
@@ -152,8 +159,10 @@ def archived_pages(records: DataFrame) -> DataFrame:
     a revisit, that of its response), `record_type`, the page that a revisit `refers_to`, and the
     nested `response`, `requests` and `metadata`, with sizes and digests in place of payloads.
 
-    Repeated and odd records are read as in `assemble`. A capture without a page's metadata has a
-    null `page_id`, and no records give no rows.
+    Repeated and odd records are read as in `assemble`, so of different pages under one id a revisit
+    counts before a response, then the greater URL, size and digest. The lists are those of the
+    first of `n_parts`. A capture without a page's metadata there has a null `page_id`, and no
+    records give no rows.
     """
     page_id = r"try_cast(regexp_extract(string(payload), 'page-id: (-?\\d+)') AS bigint)"
     described = records.select(
@@ -185,4 +194,5 @@ def archived_pages(records: DataFrame) -> DataFrame:
         "response",
         "requests",
         "metadata",
+        "n_parts",
     )

@@ -20,6 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from farebox.llm.parcels import Batches
 from farebox.llm.texts import run_starts
 from farebox.plans.concurrency import together
+from farebox.plans.scratch import materialize
+from farebox.session import overridden
 from farebox.sources.files import Location
 
 BLANK_LINE = b"\r\n\r\n"
@@ -50,6 +52,11 @@ ZERO_ENDING_BYTES = 1 << 24
 # Spark's text reader unzips files and cuts them at this byte, which every record ends with.
 ROW_SEPARATOR = b"\n"
 BATCH_BYTES = 8 << 20
+# A payload may itself hold records, so a file can only be read from its start.
+FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
 
 
 def as_records(rows: DataFrame) -> DataFrame:
@@ -179,15 +186,22 @@ def _parse(batches: Batches) -> Iterator[pa.RecordBatch]:
 def read_archives(spark: SparkSession, folder: str, salvage: bool = True) -> DataFrame:
     """The records of the .warc.gz and .warc files in a folder, a file to a task.
 
-    Zipped files are streamed. A plain file is held whole and must be under 2 GB. Bytes between
-    records are skipped, and a record that ends early or gives no length is marked `truncated`.
+    Files are streamed, so a task holds one record at a time. Bytes between records are skipped, and
+    a record that ends early or gives no length is marked `truncated`. Spark would split a plain
+    file, so those are read at once, under FILE_PER_TASK, into the checkpoint folder.
 
     With `salvage`, a zipped file that is cut off or corrupt is read up to its last whole line.
     Spark cannot tell that from a failing connection, so turn it off to have either fail the task.
     """
-    lines = spark.read.options(lineSep=ROW_SEPARATOR.decode(), ignoreCorruptFiles=salvage)
-    zipped = lines.text(folder, pathGlobFilter="*.warc.gz")
-    plain = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(folder)
-    chunks = zipped.selectExpr("xxhash64(_metadata.file_path) AS file", "binary(value) AS data")
-    chunks = chunks.union(plain.selectExpr("xxhash64(path)", "content"))
-    return chunks.mapInArrow(_parse, from_arrow_schema(RECORD))
+
+    def records_of(files: str, skip_damage: bool) -> DataFrame:
+        reader = spark.read.options(lineSep=ROW_SEPARATOR.decode(), ignoreCorruptFiles=skip_damage)
+        lines = reader.text(folder, pathGlobFilter=files)
+        chunks = lines.selectExpr("xxhash64(_metadata.file_path) AS file", "binary(value) AS data")
+        return chunks.mapInArrow(_parse, from_arrow_schema(RECORD))
+
+    zipped, plain = records_of("*.warc.gz", salvage), records_of("*.warc", False)
+    if not plain.inputFiles():
+        return zipped
+    with overridden(spark, FILE_PER_TASK):
+        return zipped.union(materialize(plain))

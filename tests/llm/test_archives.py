@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import random
 import zlib
+from collections import defaultdict
 from datetime import UTC, datetime
 
 import pytest
@@ -76,6 +77,22 @@ def test_a_cut_off_zipped_file_yields_its_whole_records(spark, tmp_path, kept):
     assert all(truncated and payload.startswith(start) for start, truncated in found[2:])
 
 
+def test_a_plain_file_is_streamed_in_order_however_small_splits_are(spark, configure, tmp_path):
+    payloads = [NESTED.encode() * (n % 5) for n in range(200)]
+    record = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(b"".join(record % (len(each), each) for each in payloads))
+    configure({"spark.sql.files.maxPartitionBytes": 999})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    found = rows(warc.read_archives(spark, str(tmp_path)), "payload", "truncated")
+    assert found == [(each, False) for each in payloads]
+
+
+def test_of_two_pages_under_one_id_the_greater_url_and_then_the_larger_counts(spark):
+    given = [(1, "http://a", "long"), (1, "http://b", "b"), (2, None, "z"), (2, None, "aa")]
+    found = captures.archived_pages(captures.page_records(frame(spark, PAGES, given), NOON))
+    assert dict(rows(found, "page_id", "payload_bytes")) == {1: 1, 2: 2}
+
+
 def test_equal_pages_are_stored_once_and_revisited(spark, tmp_path):
     huge = "é" * 9_000_000
     htmls = {5: "<p>𝒜", -2: "<p>𝒜", 9: "<p>𝒜", 3: None, 4: "", 6: NESTED, 7: huge}
@@ -121,6 +138,42 @@ def test_records_meet_whichever_way_they_point(spark):
     assert [response for response, _ in parts].count("hot") == 1
 
 
+def captures_by_hand(records):
+    """The ids of each capture's companions, by trying every result for every companion."""
+    results = {key: {key, *named} for kind, key, named in records if kind in captures.RESULTS}
+    found = {key: set() for key in results}
+    for kind, key, named in records:
+        if kind in captures.COMPANIONS:
+            owners = {result for result, names in results.items() if key in names}
+            for name in named:
+                naming = sorted(result for result, names in results.items() if name in names)
+                owners.update([name] if name in results else naming[:1])
+            for owner in owners or {key}:
+                found.setdefault(owner, set()).add(key)
+    return found
+
+
+def test_random_records_are_grouped_as_by_hand_and_parts_state_their_number(spark):
+    dice, keys = random.Random(0), [f"r{n}" for n in range(400)]
+    kinds = [*captures.RESULTS, *captures.COMPANIONS * 3, "warcinfo"]
+    targets = keys + keys[:1] * 200
+    given = [("response", keys[0], [])]
+    given += [(dice.choice(kinds), keys[n], dice.sample(targets, n % 3)) for n in range(1, 350)]
+    records = spark.createDataFrame(given + given[:20], LINKED).coalesce(2)
+    found = defaultdict(list)
+    for row in captures.assemble(records, max_companions=2).orderBy("part").collect():
+        found[row.capture_id].append(row)
+
+    expected = captures_by_hand(given)
+    assert found.keys() == expected.keys() and len(found[keys[0]]) > 10
+    for key, parts in found.items():
+        held = [each.record_id for part in parts for each in part.requests + part.metadata]
+        assert sorted(held) == sorted(expected[key])
+        assert [part.part for part in parts] == list(range(len(parts)))
+        assert {part.n_parts for part in parts} == {len(parts)}
+        assert not any(part.response for part in parts[1:])
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     records = captures.page_records(frame(spark, PAGES, []), NOON)
     assert captures.archived_pages(round_trip(spark, records, tmp_path / "out")).isEmpty()
