@@ -1,8 +1,9 @@
 """Finding and removing passages of test sets in training documents.
 
 The normalised word windows of the test items are broadcast as a hash set. Every window of every
-document is looked up in it, and each hit is verified on the words themselves. Documents are never
-shuffled.
+document is looked up in it, and each hit is verified on the words themselves. Test sets too
+large for one broadcast take several scans, which write only their hits. The last scan takes those
+over, and only texts that may have some are shuffled to meet them.
 """
 
 from __future__ import annotations
@@ -13,13 +14,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from farebox.llm.frames import giving_memory_back, lower_ascii, utf8
 from farebox.llm.texts import Words, block_slices, find
+from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize
+from farebox.plans.sieves import Sieve
+from farebox.tables import union_all
 
 # After A to Z are lowered, words consist of a to z, digits and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -38,6 +43,9 @@ FINDING = pa.struct(
         "remainder": pa.binary(),
     }
 )
+# What one scan hands on to another, and the key under which it does so.
+HITS = pa.struct([FINDING.field("items"), FINDING.field("hit_words")])
+TEXT_DIGEST = "sha2(coalesce(doc.text, ''), 256) AS digest"
 
 
 def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -98,7 +106,7 @@ class _Scanner:
 
         for row, (count, before) in enumerate(zip(words.counts.tolist(), earlier)):
             before = before or {"n_words": count, "n_hit": 0, "items": [], "hit_words": []}
-            if row not in windows:
+            if row not in windows and not before["hit_words"]:
                 yield before
                 continue
             base = words.bounds[row]
@@ -118,9 +126,8 @@ class _Scanner:
             }
 
 
-def _scanned(rows: DataFrame, windows: DataFrame) -> DataFrame:
-    """Bring each row's `finding` up to date with the given windows."""
-    hash_set = rows.sparkSession.sparkContext.broadcast(_hash_set(windows.collect()))
+def _scanned(rows: DataFrame, hash_set: Broadcast) -> DataFrame:
+    """Each `doc` with its `finding`, from a hash set and from the `earlier` hits of others."""
 
     @F.arrow_udf(from_arrow_type(FINDING))
     @giving_memory_back
@@ -131,7 +138,16 @@ def _scanned(rows: DataFrame, windows: DataFrame) -> DataFrame:
             found = (scanner.findings(texts[part], earlier[part]) for part in block_slices(texts))
             yield pa.array([finding for block in found for finding in block], FINDING)
 
-    return rows.withColumn("finding", scan(utf8("doc.text"), "finding"))
+    return rows.select("doc", scan(utf8("doc.text"), "earlier").alias("finding"))
+
+
+def _with_earlier(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """Give each row the hits that scans noted for its text, one entry per scan, as `earlier`."""
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in HITS.names)
+    merged = materialize(hits.groupBy("digest").agg(F.struct(*lists).alias("earlier")))
+    digested = rows.selectExpr("*", TEXT_DIGEST)
+    doubtful, others = Sieve(merged.select("digest")).part(digested, ["digest"])
+    return lookup(doubtful.drop("earlier"), merged, "digest").unionByName(others)
 
 
 def _with_findings(docs: DataFrame, benchmark: DataFrame, size: int, max_bytes: int) -> DataFrame:
@@ -139,12 +155,20 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, size: int, max_bytes:
     windows = materialize(item_windows(benchmark, size))
     weight = F.sum(F.octet_length("words") + F.octet_length("item") + ENTRY_OVERHEAD)
     passes = math.ceil((windows.select(weight).first()[0] or 1) / max_bytes)
-    nothing = F.lit(None).cast(from_arrow_type(FINDING))
-    rows = docs.select(F.struct("*").alias("doc"), nothing.alias("finding"))
-    for index in range(passes):
-        share = windows.where(F.pmod(F.xxhash64("words", "item"), passes) == index)
-        rows = _scanned(materialize(rows) if index else rows, share)
-    return rows
+    nothing = F.lit(None).cast(from_arrow_type(HITS))
+    rows = docs.select(F.struct("*").alias("doc"), nothing.alias("earlier"))
+
+    def share(index: int) -> Broadcast:
+        chosen = windows.where(F.pmod(F.xxhash64("words", "item"), passes) == index)
+        return docs.sparkSession.sparkContext.broadcast(_hash_set(chosen.collect()))
+
+    hits = []
+    for hash_set in map(share, range(1, passes)):
+        found = _scanned(rows, hash_set).where("finding.n_hit > 0")
+        noted = found.selectExpr(TEXT_DIGEST, "finding.items", "finding.hit_words")
+        hits.append(materialize(noted.distinct()))
+        hash_set.destroy()
+    return _scanned(_with_earlier(rows, union_all(hits)) if hits else rows, share(0))
 
 
 def find_overlaps(

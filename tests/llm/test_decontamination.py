@@ -1,10 +1,14 @@
-"""Overlap with test items against plain SQL."""
+"""Overlap with test items against plain SQL and plain Python."""
+
+import random
+import re
 
 import duckdb
 import pytest
 
 from farebox.llm import decontamination, queries
-from tests.llm.support import DOCUMENTS, frame, prose, sample_rows, with_clashes
+from tests.llm.support import DOCUMENTS, LOWER_ASCII, frame, prose, sample_rows, with_clashes
+from tests.steps import watching
 from tests.support import assert_same_rows, rows
 
 ITEMS = "item_id bigint, text string"
@@ -45,6 +49,39 @@ def test_hits_name_their_items_and_words(spark, max_bytes):
     ]
 
 
+def overlap_by_hand(text, items, size):
+    """A text's number of words and of hit words, and its items, by trying every window."""
+
+    def split(text):
+        return re.findall(decontamination.WORD, (text or "").translate(LOWER_ASCII))
+
+    words, hit, found = split(text), set(), set()
+    for item_id, item in ((item_id, split(item)) for item_id, item in items):
+        for window in (item[n : n + size] for n in range(max(len(item) - size + 1, 1))):
+            for start in range(len(words)):
+                if window and words[start : start + len(window)] == window:
+                    hit.update(range(start, start + len(window)))
+                    found.add(str(item_id))
+    return len(words), len(hit), ",".join(sorted(found))
+
+
+@pytest.mark.parametrize("max_bytes", [1 << 20, 5000], ids=["one broadcast", "several"])
+def test_random_texts_equal_trying_every_window_and_no_text_is_written(strained, max_bytes):
+    dice = random.Random(0)
+
+    def babble(words):
+        return "".join(dice.choice("abAéÉ7") + dice.choice([" ", ", ", "\n"]) for _ in range(words))
+
+    items = [(n, babble(3 + n % 5)) for n in range(25)] + [(25, None)]
+    given = [(n % 90, babble(n % 40)) for n in range(120)] * 2 + [(200, None)]
+    docs, benchmark = frame(strained, DOCUMENTS, given), frame(strained, ITEMS, items)
+    with watching(lambda step: step.columns) as written:
+        found = decontamination.find_overlaps(docs, benchmark, 4, max_bytes)
+    found = found.selectExpr("doc_id", "n_words", "n_hit", "array_join(items, ',')")
+    assert_same_rows(rows(found), [(key, *overlap_by_hand(text, items, 4)) for key, text in given])
+    assert not any("doc" in columns for columns in written)
+
+
 def test_spans_or_documents_are_removed_row_by_row(spark):
     given = [*DOCS[:5], DOCS[3], (None, "clean")]
     docs = with_clashes(frame(spark, DOCUMENTS, given), "finding doc")
