@@ -37,8 +37,8 @@ TEXT_BYTES_PER_SHARD = 32 << 20
 MAX_REACH = 96
 # How many windows pick their cores at a time.
 SCAN_WINDOWS = 1 << 16
-# About how many pieces share one suffix array.
-PIECES_PER_ARRAY = 256
+# About how many pieces have their suffix arrays built side by side.
+PIECES_AT_ONCE = 8192
 # A piece of a crowded group is cut into up to so many.
 CUT_FACTOR = 10
 
@@ -146,12 +146,12 @@ def _cut_finer(pieces: DataFrame, length: int, reach: int) -> DataFrame:
 
 
 def _whole_groups(batches: Batches) -> Iterator[list[tuple]]:
-    """Rows in lists of about PIECES_PER_ARRAY that keep equal first columns together."""
+    """Rows in lists of about PIECES_AT_ONCE that keep equal first columns together."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     held = []
     for _, group in groupby(rows, itemgetter(0)):
         held.extend(group)
-        if len(held) >= PIECES_PER_ARRAY:
+        if len(held) >= PIECES_AT_ONCE:
             yield held
             held = []
     if held:
@@ -180,9 +180,9 @@ def _findings(witnesses: DataFrame, length: int, max_group: int) -> DataFrame:
     @giving_memory_back
     def compare(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
-            _, cores, digests, is_first, leads, contents = zip(*rows)
+            groups, cores, digests, is_first, leads, contents = zip(*rows)
             lined_up = [(-lead % SYMBOL_BYTES, content) for lead, content in zip(leads, contents)]
-            owners, offsets = repeated_windows(lined_up, length)
+            owners, offsets = repeated_windows(lined_up, np.array(groups), length)
             speaks = np.array(is_first)[owners]
             owners, offsets = owners[speaks], offsets[speaks]
             if len(owners):
@@ -192,11 +192,14 @@ def _findings(witnesses: DataFrame, length: int, max_group: int) -> DataFrame:
                 yield pa.record_batch([*kinds, offsets[firsts], offsets[lasts] + length], FINDINGS)
 
     fits = f"rivals <= {max_group}"
-    grouped = witnesses.where(f"{fits} OR copies > 1").selectExpr(
-        f"IF({fits}, core, digest) AS group", *KIND, "is_first", "lead", "content"
+    return (
+        witnesses.where(f"{fits} OR copies > 1")
+        .withColumn("group", F.expr(f"IF({fits}, core, digest)"))
+        .repartition("group")
+        .sortWithinPartitions(F.expr(f"IF({fits}, rivals, 2)"), "group")
+        .select("group", *KIND, "is_first", "lead", "content")
+        .mapInArrow(compare, from_arrow_schema(FINDINGS))
     )
-    in_order = grouped.repartition("group").sortWithinPartitions("group")
-    return in_order.mapInArrow(compare, from_arrow_schema(FINDINGS))
 
 
 def _repeated_spans(texts: DataFrame, length: int, max_group: int) -> Iterator[DataFrame]:
@@ -233,7 +236,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_group: int = 256) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_group: int = 128) -> DataFrame:
     """Cut out each byte covered by a string of `min_bytes` that also starts anywhere else.
 
     Every occurrence goes, the first too, within a document as well as between documents, but no

@@ -1,11 +1,15 @@
-"""Suffix arrays by grouping suffixes on their Lyndon prefixes (Baier, CPM 2016), inside a task."""
+"""Suffix arrays by grouping suffixes on their Lyndon prefixes (Baier, CPM 2016), inside a task.
+
+The construction is sequential within a text. Many texts therefore go through it in lockstep, and
+each array operation advances all of them by one step. That pays best for texts of similar length.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from farebox.llm.texts import LOW_BYTES, run_starts
 
@@ -13,108 +17,153 @@ from farebox.llm.texts import LOW_BYTES, run_starts
 SYMBOL_BYTES = 8
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in ascending order, in linear time once the alphabet is sorted.
+def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each first on."""
+    shifts = np.repeat(firsts + sizes - np.cumsum(sizes), sizes)
+    return shifts + np.arange(len(shifts))
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and its length."""
+    firsts = run_starts(values)
+    return firsts, np.concatenate([firsts[1:], [len(values)]]) - firsts
 
-    Positions count from 1 in both phases, so that position 0 is smaller than every suffix.
-    """
-    group, previous = _group_by_lyndon_prefix(symbols)
-    return np.array(_order_within_groups(group, previous), np.int64) - 1
 
+class _Groups:
+    """The suffixes of all texts in ordered groups, each named by its first slot in the array.
 
-def _group_by_lyndon_prefix(symbols: np.ndarray) -> tuple[list[int], list[int]]:
-    """Each suffix's group and the nearest smaller suffix before it.
+    A text has the same range of positions and of slots. The first of them, its root, stands for
+    the empty suffix, which is smaller than all others. Groups begin as the suffixes of one text
+    with one first symbol.
+    """
 
-    A group is named by its first slot in the suffix array. Groups begin as the suffixes with one
-    first symbol. Taken in descending order, each appends its prefix to that of its members'
-    previous smaller suffixes, which thereby move to a new group at the top of their old one.
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
+        self.ends = np.cumsum(lengths + 1)
+        self.roots = self.ends - lengths - 1
+        numbers = np.arange(len(lengths), dtype=np.min_scalar_type(len(lengths)))
+        texts, starts = np.repeat(numbers, lengths), self.roots - numbers
+        order = np.argsort(symbols)
+        order = order[np.argsort(texts[order], kind="stable")]
+        self.slots = np.insert(order + texts + 1, starts, self.roots)
+
+        leading = np.insert(symbols[order], starts, 0)
+        begins = np.concatenate([[True], leading[1:] != leading[:-1], [True]])
+        begins[self.roots] = begins[self.roots + 1] = True
+        edges = np.flatnonzero(begins)
+        self.size, self.group, self.slot_of = np.zeros((3, len(self.slots)), np.int64)
+        self.size[edges[:-1]] = np.diff(edges)
+        self.group[self.slots] = np.repeat(edges[:-1], np.diff(edges))
+        self.slot_of[self.slots] = np.arange(len(self.slots))
+
+    def promote(self, suffixes: np.ndarray, extensions: np.ndarray) -> None:
+        """Move suffixes to new groups at the top of their own, the more extensions the higher."""
+        rank = self.group[suffixes] << 32 | extensions
+        order = np.argsort(rank, kind="stable")
+        suffixes, rank = suffixes[order], rank[order]
+        firsts, leaving = _runs(rank >> 32)
+        left = rank[firsts] >> 32
+        self.size[left] -= leaving
+        borders = left + self.size[left]
+        held, taken = self.slot_of[suffixes], _ranges(borders, leaving)
+
+        self.slots[held] = -1
+        displaced, vacated = self.slots[taken], held[held < np.repeat(borders, leaving)]
+        displaced = displaced[displaced >= 0]
+        self.slots[vacated], self.slot_of[displaced] = displaced, vacated
+        self.slots[taken], self.slot_of[suffixes] = suffixes, taken
+
+        firsts, sizes = _runs(rank)
+        self.size[taken[firsts]] = sizes
+        self.group[suffixes] = np.repeat(taken[firsts], sizes)
+
+
+def _group_by_lyndon_prefix(groups: _Groups) -> np.ndarray:
+    """Refine the groups to one Lyndon prefix each, and return the previous smaller suffixes.
+
+    Taken in descending order, each group appends its prefix to that of its members' previous
+    smaller suffixes, which thereby rise above the rest of their group.
     """
-    length = len(symbols)
-    order = np.argsort(symbols, kind="stable") + 1
-    firsts = run_starts(symbols[order - 1]) + 1
-    first_group, first_size = np.zeros((2, length + 1), np.int64)
-    first_size[firsts] = np.diff(firsts, append=length + 1)
-    first_group[order] = np.repeat(firsts, first_size[firsts])
-
-    group, size, slots = first_group.tolist(), first_size.tolist(), [0, *order.tolist()]
-    # A suffix stays listed in the groups that it has left.
-    listed = [slots[slot : slot + count] if count else None for slot, count in enumerate(size)]
-    previous = [0] * (length + 1)
-
-    for current in range(length, 0, -1):
-        members = listed.pop()
-        if members is None:
-            continue
-        children = {}
-        for suffix in members:
-            if group[suffix] == current:
-                parent = suffix - 1
-                while group[parent] >= current:
-                    parent = previous[parent]
-                previous[suffix] = parent
-                if size[group[parent]] > 1:
-                    children[parent] = children.get(parent, 0) + 1
-        if not children:
-            continue
-        movers = defaultdict(list)
-        for parent, count in children.items():
-            movers[count, group[parent]].append(parent)
-        # The more often a parent's prefix is extended, the greater it is.
-        for (_, old), parents in sorted(movers.items(), reverse=True):
-            if len(parents) < size[old]:
-                size[old] -= len(parents)
-                new = old + size[old]
-                size[new], listed[new] = len(parents), parents
-                for parent in parents:
-                    group[parent] = new
-    return group, previous
-
-
-def _order_within_groups(group: list[int], previous: list[int]) -> list[int]:
+    group, previous = groups.group, np.arange(len(groups.slots)) - 1
+    roots, tops = groups.roots, groups.ends
+    while (unfinished := tops > roots + 1).any():
+        roots, tops = roots[unfinished], group[groups.slots[tops[unfinished] - 1]]
+        searching = members = groups.slots[_ranges(tops, groups.size[tops])]
+        while len(searching):
+            searching = searching[group[previous[searching]] >= group[searching]]
+            previous[searching] = previous[previous[searching]]
+        parents = previous[members]
+        parents = np.sort(parents[groups.size[group[parents]] > 1])
+        if len(parents):
+            firsts, extensions = _runs(parents)
+            groups.promote(parents[firsts], extensions)
+    return previous
+
+
+def _order_within_groups(groups: _Groups, previous: np.ndarray) -> np.ndarray:
     """Fill each group in the order of the suffixes that follow its members' Lyndon prefix."""
-    slots = [len(group)] * len(group)
-    next_slot = list(range(len(group)))
-    for follower in slots:
-        suffix = follower - 1
-        while own := group[suffix]:
-            slots[next_slot[own]] = suffix
-            next_slot[own] += 1
-            group[suffix] = 0
-            suffix = previous[suffix]
-    return slots[1:]
+    slots, next_slot = np.zeros_like(previous), np.arange(len(previous))
+    unplaced = np.ones(len(previous), bool)
+    unplaced[groups.roots] = False
+    followers, suffixes, lasts = groups.roots, groups.ends - 1, groups.ends - 1
+    while len(followers):
+        is_new = unplaced[suffixes]
+        placed = suffixes[is_new]
+        own = groups.group[placed]
+        slots[next_slot[own]], unplaced[placed] = placed, False
+        next_slot[own] += 1
+
+        suffixes = previous[suffixes]
+        chain_ends = ~(is_new & unplaced[suffixes])
+        followers = followers + chain_ends
+        if not (going := followers <= lasts).all():
+            state = followers, suffixes, lasts, chain_ends
+            followers, suffixes, lasts, chain_ends = (each[going] for each in state)
+        suffixes = np.where(chain_ends, slots[followers] - 1, suffixes)
+    return slots
+
+
+def suffix_arrays(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Text by text, where its suffixes start in `symbols`, in their ascending order.
+
+    `symbols` holds texts of the given `lengths` one after another. A suffix ends with its text.
+    """
+    groups = _Groups(symbols, lengths)
+    slots = _order_within_groups(groups, _group_by_lyndon_prefix(groups))
+    return np.delete(slots, groups.roots) - np.repeat(np.arange(len(lengths)), lengths) - 1
 
 
 def _common_bytes(symbols: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes each suffix shares with the one before it, counted at least up to `limit`."""
-    common = np.zeros(len(order), np.int64)
-    tied = np.arange(1, len(order))
-    for step in range(limit // SYMBOL_BYTES + 1):
-        tied = tied[np.maximum(order[tied], order[tied - 1]) + step < len(symbols)]
-        difference = symbols[order[tied] + step] ^ symbols[order[tied - 1] + step]
-        common[tied] += SYMBOL_BYTES - np.searchsorted(LOW_BYTES, difference)
-        tied = tied[difference == 0]
-    return common
+    width = limit // SYMBOL_BYTES + 2
+    prefixes = sliding_window_view(np.pad(symbols, (0, width)), width)[order]
+    differences = prefixes[1:] ^ prefixes[:-1]
+    differences[:, -1] = 1
+    equal = np.argmax(differences != 0, axis=1)
+    unequal_bytes = np.searchsorted(LOW_BYTES, differences[np.arange(len(equal)), equal])
+    return np.append(0, (equal + 1) * SYMBOL_BYTES - unequal_bytes)
 
 
 def repeated_windows(
-    texts: Sequence[tuple[int, bytes]], length: int
+    texts: Sequence[tuple[int, bytes]], groups: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The text and offset, ascending, of each window of `length` bytes that also starts elsewhere.
 
-    Only windows whose offsets are equal modulo SYMBOL_BYTES are compared, so the caller lines the
-    texts up by giving each as (padding, text). Two windows are equal if the suffixes at their
-    first symbol boundary share the rest of the window and the same few bytes precede them.
+    Neighbouring texts with the same value in `groups` share a suffix array. Only windows whose
+    offsets are equal modulo SYMBOL_BYTES are compared, so the caller lines the texts up by giving
+    each as (padding, text). Two windows are equal if the suffixes at their first symbol boundary
+    share the rest of the window and the same few bytes precede them.
     """
     padded = [bytes(pad) + text + bytes(-(pad + len(text)) % SYMBOL_BYTES) for pad, text in texts]
     sizes = np.array(list(map(len, padded)))
     begins = np.cumsum(sizes) - sizes + [pad for pad, _ in texts]
-    ends = begins + [len(text) for _, text in texts]
+    last_starts = begins + [len(text) - length for _, text in texts]
     symbols = np.frombuffer(b"".join(padded), ">u8").astype(np.uint64)
+    owners = np.repeat(np.arange(len(texts)), sizes // SYMBOL_BYTES)
 
-    order = suffix_array(symbols)
+    order = suffix_arrays(symbols, np.add.reduceat(sizes, run_starts(groups)) // SYMBOL_BYTES)
+    order = order[(order - 1) * SYMBOL_BYTES < last_starts[owners[order]]]
     common = _common_bytes(symbols, order, length)
-    owners = np.repeat(np.arange(len(texts)), sizes // SYMBOL_BYTES)
-    earliest, latest = begins[owners[order]], ends[owners[order]] - length
+    earliest, latest = begins[owners[order]], last_starts[owners[order]]
     repeated = np.zeros(len(symbols) * SYMBOL_BYTES, bool)
     for lead in range(SYMBOL_BYTES):
         starts = order * SYMBOL_BYTES - lead

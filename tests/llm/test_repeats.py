@@ -11,16 +11,22 @@ from hypothesis import strategies as st
 
 from farebox.llm import repeats
 from farebox.llm.repeats import remove_repeats
-from farebox.llm.suffix_array import suffix_array
+from farebox.llm.suffix_array import suffix_arrays
 from tests.llm.support import DOCUMENTS, by_id, edited, frame, prose, sample_rows, with_clashes
 
+UNITS = st.lists(st.sampled_from([0, 1, 2, 2**64 - 1]), max_size=12)
+
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([0, 1, 2, 2**64 - 1]), max_size=12), st.integers(1, 5))
-def test_suffixes_come_out_sorted(unit, times):
-    symbols = unit * times + unit[:3]
-    expected = sorted(range(len(symbols)), key=lambda start: symbols[start:])
-    assert suffix_array(np.array(symbols, np.uint64)).tolist() == expected
+@given(st.lists(st.tuples(UNITS, st.integers(1, 5)), min_size=1, max_size=4))
+def test_the_suffixes_of_each_text_come_out_sorted(patterns):
+    texts = [unit * times + unit[:3] for unit, times in patterns]
+    symbols, expected = [], []
+    for text in texts:
+        symbols += text
+        expected += sorted(range(len(expected), len(symbols)), key=lambda start: symbols[start:])
+    lengths = np.array(list(map(len, texts)))
+    assert suffix_arrays(np.array(symbols, np.uint64), lengths).tolist() == expected
 
 
 def check(result, texts, length):
