@@ -129,8 +129,8 @@ def format_conversations(
 ) -> DataFrame:
     """Render the maximal conversations in a log of (`conv_id`, `turn`, `role`, `text`).
 
-    Returns `conv_id`, `part`, `n_parts`, `n_turns`, `n_copies`, the rendered `text` and its
-    `loss_spans` (`start`, exclusive `end`, in code points). A conversation is one row, part 0 of 1,
+    Returns `conv_id`, `part`, `n_turns`, `n_copies`, the rendered `text`, its `loss_spans`
+    (`start`, exclusive `end`, in code points) and `n_parts`. A conversation is one row, part 0,
     unless it has more than `max_turns_per_row` turns and continues in further parts. Of equal
     conversations the smallest id stays. Only the order of turn numbers matters, not their values.
 
@@ -156,9 +156,9 @@ def format_conversations(
     return parts.withColumn("turns", _in_order(F.col("turns"), template)).selectExpr(
         "conv_id",
         "part",
-        "n_parts",
         "bigint(size(turns)) AS n_turns",
         "n_copies",
         r"array_join(transform(turns, turn -> turn.head || turn.body || '\n'), '') AS text",
         f"array_compact({spans}) AS loss_spans",
+        "n_parts",
     )
