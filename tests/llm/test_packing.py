@@ -3,6 +3,7 @@
 import base64
 import os
 from collections import defaultdict
+from itertools import combinations
 from pathlib import Path
 
 import tiktoken
@@ -11,30 +12,34 @@ from hypothesis import strategies as st
 
 from farebox.llm import packing, queries, tokens
 from tests.llm.support import DOCUMENTS, by_id, edited, frame, prose, sample_rows, with_clashes
-from tests.support import rows
+from tests.support import assert_same_rows, rows
 
 WITH_SOURCE = f"{DOCUMENTS}, source string"
 ITEMS = "doc_id bigint, n_tokens bigint, source string, cluster bigint"
 LABEL = st.sampled_from([None, *range(6)])
 
 
-@settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.tuples(st.integers(1, 10), LABEL, LABEL), min_size=1, max_size=40))
-def test_each_piece_takes_the_tightest_compatible_bin(pieces):
-    bins, expected = [], []
+def placed_by_hand(pieces, capacity):
+    """The bin and offset of each (size, source, cluster), by trying every bin."""
+    bins = []
     for size, source, cluster in pieces:
         fits = [
             (-sum(each[0] for each in held), number)
             for number, held in enumerate([*bins, []])
-            if sum(each[0] for each in held) + size <= 10
+            if sum(each[0] for each in held) + size <= capacity
             and (source is None or source not in [each[1] for each in held])
             and (cluster is None or cluster not in [each[2] for each in held])
         ]
         used, number = min(fits)
         bins += [[]] * (number == len(bins))
         bins[number].append((size, source, cluster))
-        expected.append((number, -used))
-    assert list(packing.best_fit(*zip(*pieces), 10)) == expected
+        yield number, -used
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(1, 10), LABEL, LABEL), min_size=1, max_size=40))
+def test_each_piece_takes_the_tightest_compatible_bin(pieces):
+    assert list(packing.best_fit(*zip(*pieces), 10)) == list(placed_by_hand(pieces, 10))
 
 
 def test_a_dominant_source_and_cluster_are_kept_apart_in_well_filled_bins(spark):
@@ -96,6 +101,39 @@ def test_near_copies_from_different_sources_share_no_bin(spark, tokenizer, tmp_p
     assert len(bins) == len(texts) and len(set(bins.values())) == 3
 
 
+def clusters_by_hand(texts):
+    """A label per text that near duplicates share, by comparing every pair."""
+    sets = [set(zip(*(text.split()[n:] for n in range(5)))) for text in texts]
+    labels = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            labels = [labels[a] if label == labels[b] else label for label in labels]
+    return labels
+
+
+def test_the_standard_packing_equals_one_made_by_hand(spark, tokenizer, tmp_path):
+    texts = [prose(n, 10 + n * n) for n in range(45)]
+    texts += [edited(texts[10 + n % 4], n, n % 6) for n in range(40)]
+    given = [(n, text, [None, "hot", "hot", *"abcd"][n % 7]) for n, text in enumerate(texts)]
+    docs = frame(spark, WITH_SOURCE, [*given, given[0], (-1, None, "a"), (-2, "", None)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    encoder, clusters = whole_text_encoder(), clusters_by_hand(texts)
+    lengths = [len(encoder.encode_ordinary(text)) + 1 for text in texts]
+    pieces = [
+        (doc_id, start, min(length - start, 2048))
+        for doc_id, length in enumerate(lengths)
+        for start in range(0, length, 2048)
+    ]
+    pieces.sort(key=lambda piece: -piece[2])
+    places = placed_by_hand([(size, given[n][2], clusters[n]) for n, _, size in pieces], 2048)
+    expected = [(*piece, *place) for piece, place in zip(pieces, places)]
+    expected += [(doc_id, 0, 0, None, None) for doc_id in (-1, -2)]
+    columns = "doc_id", "token_start", "n_tokens", "bin_id", "bin_offset"
+    assert_same_rows(rows(queries.conflict_free_packing(spark, str(tmp_path)), *columns), expected)
+    assert len(set(clusters)) < len(texts) < len(pieces)
+
+
 def test_one_source_can_share_bins_if_allowed(spark, tokenizer):
     docs = frame(spark, WITH_SOURCE, [(n, f"text {n}", "only") for n in range(5)])
     pieces = packing.pack_documents(docs, tokenizer, separate_sources=False)

@@ -130,6 +130,17 @@ def test_smoothing_spares_a_chance_neighbour_but_no_exclusive_term(spark, policy
     assert cleaned == dict(enumerate([expected, *texts[1:]]))
 
 
+def test_planted_surnames_are_all_masked_and_few_ordinary_words_with_them(spark):
+    texts = [prose(n, 300) for n in range(400)]
+    planted = {(n, f"Quillon{n}") for n in range(60)}
+    for n, surname in planted:
+        texts[n] += f" {surname} desk{n}@example.org {prose(1000 + n, 30)}"
+    found = rows(privacy.sensitive_spans(frame(spark, DOCUMENTS, enumerate(texts))))
+    terms = [(n, span) for n, spans in found for span in spans if span.kind == "term"]
+    masked = {(n, texts[n][span.start : span.end]) for n, span in terms}
+    assert planted <= masked and len(planted) / len(masked) > 0.9
+
+
 def test_a_term_that_gives_away_a_name_can_be_masked_where_the_name_is_absent(spark):
     texts = ["Dr. Vane takes xylo", "xylo for dr. vane", "only xylo", "Dr. Vanes"]
     texts += ["takes for"] * 60
