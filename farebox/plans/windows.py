@@ -134,7 +134,9 @@ class SlicedWindow:
             further = f"{self._slice} + {1 << bit}"
             reached = f"get(_cuts, {further} - 1) <= struct({self._order})"
             rows = rows.withColumn(self._slice, F.expr(f"IF({reached}, {further}, {self._slice})"))
-        return rows.drop("_key", "_cuts")
+        # A filter on the slice that is pushed into the search triples in size with every step.
+        # No filter passes a generator.
+        return rows.drop("_key", "_cuts").withColumn(self._slice, F.explode(F.array(self._slice)))
 
     def _scan(self, rows: DataFrame, folds: dict[str, Fold], end: str) -> DataFrame:
         if self._cuts is None:

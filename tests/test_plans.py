@@ -15,6 +15,7 @@ from farebox.plans.scratch import materialize, shared_folder, workspace
 from farebox.plans.turns import sharing_either, take_turns
 from farebox.plans.windows import SlicedWindow, as_of, highest, latest, lowest, total
 from farebox.session import MAX_TASK_EDGES, MAX_TURN_ROWS, MIN_SLICE_ROWS
+from tests.steps import plan_of
 from tests.support import assert_same_rows, rows
 
 
@@ -61,6 +62,18 @@ def test_a_hot_key_is_scanned_by_many_tasks(spark, configure, skewed):
     assert len({task for key, _, task in hot if key == 7}) >= 4
 
 
+def test_the_plan_stays_small_however_many_slices_a_key_has(spark):
+    def plan_size(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set(MIN_SLICE_ROWS.key, 3)
+        data = session.range(2000).selectExpr("id % 2 AS key", "id AS place")
+        scanned = SlicedWindow(data, ["key"], ["place"]).running(data, seen=total("1"))
+        return len(plan_of(scanned))
+
+    assert plan_size(50) < 2 * plan_size(4)
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_as_of_sees_earlier_events_and_ties_only_if_asked(strained, skewed, inclusive):
     events = [(key, place // 400, value) for key, place, value in skewed]
