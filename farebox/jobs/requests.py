@@ -33,6 +33,7 @@ from farebox.operators.replay import replay_backlog
 from farebox.plans.concurrency import together
 from farebox.plans.numbering import range_starts
 from farebox.plans.scratch import workspace
+from farebox.session import freeing_shuffles
 from farebox.sources.store import Store
 from farebox.tables import Change, Tables, union_all
 from farebox.totals import RIDES
@@ -130,7 +131,7 @@ def apply_in_stages(
     operators may write to the same table.
     """
     tables, inserted, updated = store.tables(), {}, {}
-    with workspace(store.spark):
+    with freeing_shuffles(store.spark), workspace(store.spark):
         for stage in stages:
             steps = [partial(_answer, store, tables, each, requests, **options) for each in stage]
             for change in filter(None, together(store.spark, steps)):

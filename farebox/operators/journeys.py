@@ -15,7 +15,7 @@ from farebox.operators.batches import UNKNOWN_TRAVELER, handles, insertion, with
 from farebox.plans.concurrency import together
 from farebox.plans.joins import lookup, mark_known
 from farebox.plans.numbering import assign_ids
-from farebox.plans.scratch import materialize
+from farebox.plans.scratch import materialize, workspace
 from farebox.plans.sieves import sifted
 from farebox.plans.windows import SlicedWindow, total
 from farebox.schema import START_MONTH
@@ -67,13 +67,8 @@ def _stored_near(tables: Tables, requests: DataFrame) -> DataFrame:
     return lookup(sifted(stored, wanted), wanted.distinct(), ["traveler_id", "day"], "left_semi")
 
 
-@handles("add_journey")
-def ingest_journeys(tables: Tables, requests: DataFrame) -> Change:
-    """Admit reported journeys that overlap no stored journey and none admitted before them.
-
-    Any stored journey with an end can block, faulty or not. A faulty request is still checked for
-    overlap, which decides between `rejected` and `error`, but it never blocks another.
-    """
+def _decide_admission(tables: Tables, requests: DataFrame) -> tuple[DataFrame, int]:
+    """The requests with their outcomes, and the id of the first journey to be admitted."""
     checked = _mark_stations(tables, with_traveler(tables, requests)).selectExpr(
         "seq",
         "kind",
@@ -98,8 +93,19 @@ def ingest_journeys(tables: Tables, requests: DataFrame) -> Change:
     )
     unblocked, by_start, first_id = together(requests.sparkSession, independent)
     cleared = overlaps.cleared(unblocked, by_start).selectExpr("seq", "true AS cleared")
-    decided = decide(checked.join(cleared, "seq", "left"), ADMISSION_GUARDS)
-    numbered = assign_ids(decided, ["seq"], first_id, where="outcome = 'ok'")
+    return decide(checked.join(cleared, "seq", "left"), ADMISSION_GUARDS), first_id
+
+
+@handles("add_journey")
+def ingest_journeys(tables: Tables, requests: DataFrame) -> Change:
+    """Admit reported journeys that overlap no stored journey and none admitted before them.
+
+    Any stored journey with an end can block, faulty or not. A faulty request is still checked for
+    overlap, which decides between `rejected` and `error`, but it never blocks another.
+    """
+    with workspace(requests.sparkSession) as keep:
+        decided, first_id = _decide_admission(tables, requests)
+        numbered = assign_ids(decided, ["seq"], first_id, where="outcome = 'ok'", keep=keep)
     return insertion("add_journey", numbered, "traveler_id", "start_time", "id AS journey_id")
 
 

@@ -2,10 +2,14 @@
 
 Every request that could issue a bill is an *attempt*, priced from the rides, passes, prices,
 contracts and discounts of that moment. An account's first attempt that comes to something wins.
+
+A run is an attempt on every account, but few of those need pricing. The first run bills nearly all
+accounts, and one that comes to nothing stays so until something that goes into its price changes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.dates import Periods, period_of
 from farebox.functions.guards import accepted, decide, only_for, outcomes
+from farebox.functions.money import cents
 from farebox.operators import billing, pricing
 from farebox.operators.contracts import HIRE
 from farebox.operators.pricing import ACCOUNT, Tariff
@@ -21,9 +26,10 @@ from farebox.operators.replay.progress import Progress
 from farebox.operators.services import service_discounts
 from farebox.plans.concurrency import together
 from farebox.plans.joins import lookup
-from farebox.plans.scratch import materialize
-from farebox.plans.windows import as_of, latest, total
+from farebox.plans.scratch import materialize, materialize_counting, workspace
+from farebox.plans.windows import SlicedWindow, as_of, latest, lowest, total
 from farebox.schema import AFTER_ALL, BEFORE_ALL
+from farebox.session import MAX_TURN_ROWS
 from farebox.tables import Change, union_all
 
 ATTEMPT = ["seq", "traveler_id"]
@@ -35,7 +41,7 @@ def _ride_events(progress: Progress, periods: Periods) -> DataFrame:
     admitted = progress.accepted("journeys").selectExpr(
         "traveler_id", f"{period_of('start_time')} AS period", "1L AS rides", "seq"
     )
-    return materialize(stored.unionByName(admitted))
+    return stored.unionByName(admitted)
 
 
 def _pass_events(progress: Progress) -> DataFrame:
@@ -48,15 +54,18 @@ def _pass_events(progress: Progress) -> DataFrame:
     )
 
 
-def _passes_then(progress: Progress, attempts: DataFrame, events: DataFrame) -> DataFrame:
+def _price_events(progress: Progress) -> DataFrame:
+    stored = progress.before.offer.selectExpr("code AS offer_code", "price", STORED)
+    return union_all([stored, progress.accepted("offers"), progress.accepted("prices")])
+
+
+def _discount_events(progress: Progress) -> DataFrame:
+    stored = service_discounts(progress.before).selectExpr("*", STORED)
+    return union_all([stored, progress.accepted("services"), progress.accepted("discounts")])
+
+
+def _passes_then(attempts: DataFrame, events: DataFrame, prices: DataFrame) -> DataFrame:
     holding = ["traveler_id", "offer_code"]
-    prices = union_all(
-        [
-            progress.before.offer.selectExpr("code AS offer_code", "price", STORED),
-            progress.accepted("offers"),
-            progress.accepted("prices"),
-        ]
-    )
     ever_held = events.select(*holding).distinct()
     probes = lookup(attempts.select(*ATTEMPT), ever_held, "traveler_id", "inner")
     held = as_of(probes, events, holding, held=total("step")).where("held > 0")
@@ -78,15 +87,9 @@ def _dated_contracts(progress: Progress) -> DataFrame:
     return union_all([dated, long_over.withColumnsRenamed(renamed)])
 
 
-def _discounts_then(progress: Progress, attempts: DataFrame) -> DataFrame:
-    discounts = union_all(
-        [
-            service_discounts(progress.before).selectExpr("*", STORED),
-            progress.accepted("services"),
-            progress.accepted("discounts"),
-        ]
-    )
-    spans = pricing.with_covered_periods(_dated_contracts(progress), "date_start", "date_end")
+def _contracts_then(attempts: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each attempt with the `service_name` and `precedence` of the contracts covering it then."""
+    spans = pricing.with_covered_periods(contracts, "date_start", "date_end")
     # A contract that ends before the month still covered it for as long as it was open.
     coverage = (
         lookup(spans, attempts.select(*ACCOUNT).distinct(), "traveler_id", "inner")
@@ -99,7 +102,11 @@ def _discounts_then(progress: Progress, attempts: DataFrame) -> DataFrame:
         )
         .agg(F.expr(f"max({pricing.CONTRACT_PRECEDENCE}) AS precedence"))
     )
-    probes = lookup(attempts, coverage, ACCOUNT, "inner").where("since < seq AND seq < until")
+    return lookup(attempts, coverage, ACCOUNT, "inner").where("since < seq AND seq < until")
+
+
+def _discounts_then(attempts: DataFrame, contracts: DataFrame, discounts: DataFrame) -> DataFrame:
+    probes = _contracts_then(attempts, contracts)
     return (
         as_of(probes, discounts, ["service_name"], discount=latest("discount"))
         .where("discount IS NOT NULL")
@@ -108,51 +115,148 @@ def _discounts_then(progress: Progress, attempts: DataFrame) -> DataFrame:
     )
 
 
-def _attempts_by_runs(
-    progress: Progress, runs: DataFrame, rides: DataFrame, passes: DataFrame
-) -> DataFrame:
-    """Each run's attempts, leaving out travelers who never have anything to pay that month."""
-    holders = passes.select("traveler_id").distinct()
-    chargeable = [rides, *(accounts for accounts, _ in billing.queued_accounts(holders, runs))]
-    accounts = union_all(rows.select(*ACCOUNT) for rows in chargeable).distinct()
+class _History:
+    """All that goes into the prices of some periods, each thing with the seq at which it came."""
+
+    def __init__(self, progress: Progress, periods: Periods):
+        def written(events_of: Callable[[Progress], DataFrame]) -> DataFrame:
+            return materialize(events_of(progress))
+
+        rides = partial(_ride_events, periods=periods)
+        sources = rides, _pass_events, _price_events, _dated_contracts, _discount_events
+        self.rides, self.passes, self.prices, self.contracts, self.discounts = together(
+            progress.spark, [partial(written, source) for source in sources]
+        )
+
+    def priced(self, attempts: DataFrame, tariff: Tariff) -> DataFrame:
+        """Add `amount` and `discount`, and whether the account is `idle` before any discount."""
+        with_rides, pass_totals, discounts = together(
+            attempts.sparkSession,
+            [
+                partial(as_of, attempts, self.rides, ACCOUNT, rides=total("rides")),
+                partial(_passes_then, attempts, self.passes, self.prices),
+                partial(_discounts_then, attempts, self.contracts, self.discounts),
+            ],
+        )
+        parts = with_rides.join(pass_totals, ATTEMPT, "left").join(discounts, ATTEMPT, "left")
+        gross = cents(f"{tariff.ride_charge()} + {cents('coalesce(passes, 0)')}")
+        parts = parts.withColumn("idle", F.expr(f"{gross} = 0 AND outsized IS NULL"))
+        priced = pricing.with_amounts(parts, tariff)
+        return priced.select(*attempts.columns, "amount", "discount", "idle")
+
+    def next_changes(self, unbilled: DataFrame) -> DataFrame:
+        """For priced attempts that came to nothing, the seq `after` which the account might not.
+
+        No discount matters to an idle account, and no charge to one that is let off in full.
+        Accounts that nothing can change any more are left out.
+        """
+        by_charge = unbilled.where("idle OR NOT discount <=> 100").select(*ACCOUNT, "seq")
+        by_discount = unbilled.where("idle IS NOT TRUE").select(*ACCOUNT, "seq")
+
+        def with_own(attempts: DataFrame, events: DataFrame, on: Sequence[str]) -> DataFrame:
+            return lookup(events.withColumnRenamed("seq", "after"), attempts, on, "inner")
+
+        def with_next(attempts: DataFrame, events: DataFrame, on: str) -> DataFrame:
+            backwards = (rows.selectExpr("*", "-seq AS countdown") for rows in (attempts, events))
+            return as_of(*backwards, [on], at="countdown", inclusive=True, after=lowest("seq"))
+
+        passes = with_own(by_charge, self.passes, ["traveler_id"])
+        holdings = passes.where("after < seq").groupBy(*ACCOUNT, "seq", "offer_code")
+        held = holdings.agg(F.expr("sum(step) AS held")).where("held > 0")
+        employed = _contracts_then(by_discount, self.contracts)
+        repriced = self.prices.where("NOT price <=> old_price")
+        regranted = self.discounts.where("NOT discount <=> old_discount")
+        staffing = self.contracts.selectExpr("traveler_id", "explode(array(began, ended)) AS seq")
+        changes = together(
+            unbilled.sparkSession,
+            [
+                partial(with_next, held, repriced, "offer_code"),
+                partial(with_next, employed, regranted, "service_name"),
+            ],
+        )
+        changes += [passes, with_own(by_charge, self.rides, ACCOUNT)]
+        changes.append(with_own(by_discount, staffing, ["traveler_id"]))
+        ahead = union_all(rows.where("after >= seq").select(*ACCOUNT, "after") for rows in changes)
+        return ahead.groupBy(*ACCOUNT).agg(F.expr("min(after) AS after"))
+
+
+def _chargeable(progress: Progress, runs: DataFrame, history: _History) -> DataFrame:
+    """The accounts that ever have a ride or a pass, with the seq `after` which they first may."""
+    holders = history.passes.groupBy("traveler_id").agg(F.expr("min(seq) AS seq"))
+    pages = billing.queued_accounts(holders, runs)
+    charges = [history.rides, *(page.drop("seq").join(holders, "traveler_id") for page, _ in pages)]
+    accounts = union_all(charges).groupBy(*ACCOUNT).agg(F.expr("min(seq) AS charged"))
     registered = union_all(
         [
             progress.before.traveler.selectExpr("id AS traveler_id", STORED),
             progress.created("travelers", "traveler_id"),
         ]
     )
-    accounts = accounts.join(registered.withColumnRenamed("seq", "registered"), "traveler_id")
-    attempts = lookup(accounts, runs.select("period", "seq"), "period", "inner")
-    return attempts.where("registered < seq")
+    known = accounts.join(registered, "traveler_id")
+    return known.selectExpr(*ACCOUNT, "greatest(charged, seq) AS after")
 
 
-def replay_bills(progress: Progress, singles: DataFrame, today: date, tariff: Tariff) -> None:
-    """Record the stages `runs` and `bills`. `singles` are the bill and payment requests."""
-    runs = billing.billable(progress.requests("generate_bill"), today)
-    direct = billing.billable(singles.where("traveler_id IS NOT NULL"), today)
-    periods = Periods.spanned_by(union_all([runs, direct]))
-    rides, passes = _ride_events(progress, periods), _pass_events(progress)
-    attempts = union_all([direct, _attempts_by_runs(progress, runs, rides, passes)])
-    attempts = materialize(
-        billing.without_bill(progress.before.billing, attempts.select("seq", *ACCOUNT), periods)
-    )
-    with_rides, pass_totals, discounts = together(
-        attempts.sparkSession,
-        [
-            partial(as_of, attempts, rides, ACCOUNT, rides=total("rides")),
-            partial(_passes_then, progress, attempts, passes),
-            partial(_discounts_then, progress, attempts),
-        ],
-    )
-    priced = pricing.with_amounts(
-        with_rides.join(pass_totals, ATTEMPT, "left").join(discounts, ATTEMPT, "left"), tariff
-    )
-    winners = (
-        priced.where("amount <> 0")
+def _queue(runs: DataFrame) -> DataFrame:
+    """Each run with its `place` among those for its period, and the `last_place` there."""
+    runs = runs.select("period", "seq").distinct()
+    placed = SlicedWindow(runs, ["period"], ["seq"]).running(runs, place=total("1"))
+    sizes = runs.groupBy("period").agg(F.expr("count(*) AS last_place"))
+    return materialize(lookup(placed, sizes, "period"))
+
+
+def _attempts_by_runs(accounts: DataFrame, queue: DataFrame, runs: int) -> DataFrame:
+    """Each account's attempts by so many runs `after` its seq. The last says if `more` follow."""
+    first = as_of(
+        accounts.selectExpr(*ACCOUNT, "-after AS countdown"),
+        queue.selectExpr("*", "-seq AS countdown"),
+        ["period"],
+        at="countdown",
+        run=lowest("struct(place, last_place)"),
+    ).where("run IS NOT NULL")
+    end = f"least(run.place + {runs - 1}, run.last_place)"
+    places = first.selectExpr(*ACCOUNT, f"{end} AS upto", f"explode(sequence(run.place, {end}))")
+    attempts = lookup(places.toDF(*ACCOUNT, "upto", "place"), queue, ["period", "place"], "inner")
+    return attempts.selectExpr("seq", *ACCOUNT, "place = upto AND place < last_place AS more")
+
+
+def _winners(progress: Progress, runs: DataFrame, direct: DataFrame, tariff: Tariff) -> DataFrame:
+    """Each unbilled account's first attempt that comes to something.
+
+    All accounts try one run. Those that are left skip to their next change and try several, at
+    least twice as many each time, so even an account that keeps changing takes few passes.
+    """
+    spark, periods = progress.spark, Periods.spanned_by(union_all([runs, direct]))
+    history, queue = together(spark, [partial(_History, progress, periods), partial(_queue, runs)])
+    unbilled = partial(billing.without_bill, progress.before.billing, periods=periods)
+    accounts = unbilled(_chargeable(progress, runs, history))
+    asked, found, width = [unbilled(direct.select("seq", *ACCOUNT))], [], 1
+    while True:
+        with workspace(spark) as keep:
+            attempts = materialize(union_all([_attempts_by_runs(accounts, queue, width), *asked]))
+            priced = keep(history.priced(attempts, tariff))
+        found.append(priced.where("amount <> 0"))
+        # A single request may lie beyond runs that are yet to be tried, so it settles no account.
+        settled = found[-1].where("more IS NOT NULL")
+        last_tried = priced.where("more AND (amount <> 0) IS NOT TRUE")
+        left, count = materialize_counting(last_tried.join(settled, ACCOUNT, "left_anti"), "true")
+        if count:
+            accounts, count = materialize_counting(history.next_changes(left), "true")
+        if not count:
+            break
+        asked, width = [], max(2 * width, MAX_TURN_ROWS.of(spark) // count)
+    return (
+        union_all(found)
         .groupBy(*ACCOUNT)
         .agg(F.expr("min(struct(seq, amount, discount)) AS first"))
         .select(*ACCOUNT, "first.*")
     )
+
+
+def replay_bills(progress: Progress, singles: DataFrame, today: date, tariff: Tariff) -> None:
+    """Record the stages `runs` and `bills`. `singles` are the bill and payment requests."""
+    runs = billing.billable(progress.requests("generate_bill"), today)
+    direct = billing.billable(singles.where("traveler_id IS NOT NULL"), today)
+    winners = _winners(progress, runs, direct, tariff)
     issued = billing.number_bills(progress.before, winners, *ATTEMPT)
     run_report = outcomes(decide(progress.requests("generate_bill"), billing.run_guards(today)))
     progress.record("runs", Change(run_report, inserted={"billing": billing.as_bills(issued)}))

@@ -18,7 +18,7 @@ from farebox.operators.contracts import HIRE, staff_lifecycle
 from farebox.operators.replay.progress import Progress, same_rows
 from farebox.operators.travelers import REGISTRATION_GUARDS, register, traveler_emails
 from farebox.plans.joins import lookup
-from farebox.plans.scratch import materialize
+from farebox.plans.scratch import materialize, workspace
 from farebox.plans.windows import SlicedWindow, as_of, latest, lowest
 from farebox.schema import AFTER_ALL, BEFORE_ALL
 from farebox.tables import Change, Tables
@@ -42,15 +42,16 @@ class Directory:
 
     def with_traveler(self, requests: DataFrame) -> DataFrame:
         """Add the `traveler_id` who held `email` then: the first holder not to have given it up."""
-        found = as_of(
-            requests.withColumn("countdown", F.expr("-seq")),
-            self._holdings.withColumn("countdown", F.expr("-until")),
-            ["email"],
-            at="countdown",
-            holding=lowest("struct(seq, traveler_id)"),
-        )
-        holder = "IF(holding.seq < seq, holding.traveler_id, NULL) AS traveler_id"
-        return materialize(found.selectExpr(*requests.columns, holder))
+        with workspace(requests.sparkSession) as keep:
+            found = as_of(
+                requests.withColumn("countdown", F.expr("-seq")),
+                self._holdings.withColumn("countdown", F.expr("-until")),
+                ["email"],
+                at="countdown",
+                holding=lowest("struct(seq, traveler_id)"),
+            )
+            holder = "IF(holding.seq < seq, holding.traveler_id, NULL) AS traveler_id"
+            return keep(found.selectExpr(*requests.columns, holder))
 
     def with_email(self, rows: DataFrame) -> DataFrame:
         """Add the `email` that `traveler_id` had then."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -28,16 +28,18 @@ def assign_ids(
     first_id: int,
     name: str = "id",
     where: str = "true",
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Number the rows that satisfy `where` consecutively; the others get a null id.
 
     `order_by` must identify a row. The rows are range-sorted and materialized with their place in
     their partition, so ids cannot shift when a task is retried, and callers can read the result
-    many times. Only one count per partition is collected.
+    many times. Only one count per partition is collected. With a workspace's `keep`, the result
+    outlasts that workspace.
     """
     ordered = rows.withColumn("_skipped", F.expr(f"({where}) IS NOT TRUE"))
     ordered = ordered.orderBy("_skipped", *order_by)
-    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    placed = keep(ordered.withColumn("_place", F.monotonically_increasing_id()))
 
     partition = f"CAST(shiftright(_place, {PLACE_BITS}) AS int)"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())

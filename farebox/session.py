@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import RLock
+from threading import Lock, RLock
 
 from pyspark.sql import SparkSession
 
@@ -30,7 +30,13 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Once a step's result is written, nothing reads its shuffle files again.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _overriding = RLock()
+_counting_jobs = Lock()
+# Per session, how many jobs are freeing their shuffle files, and its own setting from before.
+_freeing: dict[SparkSession, tuple[int, str | None]] = {}
 
 
 @dataclass(frozen=True)
@@ -82,10 +88,35 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             yield
         finally:
             for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+                _restore(spark, key, value)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each step's shuffle files as it ends, not at some later garbage collection.
+
+    Unlike `overridden`, this lets the block's own threads, and other jobs, change settings too.
+    """
+    with _counting_jobs:
+        jobs, before = _freeing.get(spark, (0, spark.conf.get(SHUFFLE_CLEANUP, None)))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        _freeing[spark] = jobs + 1, before
+    try:
+        yield
+    finally:
+        with _counting_jobs:
+            jobs, before = _freeing.pop(spark)
+            if jobs > 1:
+                _freeing[spark] = jobs - 1, before
+            else:
+                _restore(spark, SHUFFLE_CLEANUP, before)
+
+
+def _restore(spark: SparkSession, key: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
