@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import DURATION_SECONDS, PLAUSIBLE_DURATION, START_DAY, is_weekend
 from farebox.operators.fares import with_fares
 from farebox.operators.journeys import RIDE
 from farebox.plans.joins import lookup
-from farebox.plans.windows import SlicedWindow, latest, total
+from farebox.plans.windows import SlicedWindow, latest
+from farebox.session import TASK_JOURNEYS
 from farebox.tables import Tables
 from farebox.totals import ARRIVALS
 
 ROUTE = ["start_station", "end_station"]
+UP_TO_HERE = Window.unboundedPreceding, Window.currentRow
 
 
 def at_known_stations(tables: Tables, rows: DataFrame, *columns: str) -> DataFrame:
@@ -107,33 +111,48 @@ def network_peak_load(tables: Tables) -> DataFrame:
 
     The load is a running sum of boardings and exits; a journey's mode is its start station's.
     Whoever is under way at midnight is put back on at the start of the new day, so that every
-    mode and day can be summed on its own.
+    mode and day can be summed on its own. Each quarter of an hour finds its own peak first, in as
+    many tasks as the journeys call for, and then takes over the riders of the quarters before it.
     """
+    spark = tables.journey.sparkSession
+    needed = math.ceil(tables.journey.count() / TASK_JOURNEYS.of(spark))
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
     modes = tables.transport_type.selectExpr("code AS type_code", "capacity")
     stations = tables.station.selectExpr("id AS start_station", "type_code")
-    key, day = ["type_code", "day"], "CAST(time AS date) AS day"
+    key, block = ["type_code", "day"], ["quarter", "type_code"]
+    quarter = "unix_date(CAST(time AS date)) * 96L + hour(time) * 4 + minute(time) DIV 15"
     midnight = "CAST(CAST(end_time AS date) AS timestamp_ntz)"
     taps = f"""stack(3, start_time, 1, true, end_time, -1, false,
                         IF(start_time < {midnight}, {midnight}, NULL), 1, false)
                AS (time, step, is_boarding)"""
     journeys = tables.distinct_journeys(
-        "start_station", "start_time", "end_time", where=PLAUSIBLE_DURATION
+        "start_station", "start_time", "end_time", where=PLAUSIBLE_DURATION, tasks=tasks
     )
     instants = (
         lookup(journeys, stations, "start_station", "inner")
         .selectExpr("type_code", taps)
         .where("time IS NOT NULL")
-        .groupBy("type_code", "time")
+        .withColumn("quarter", F.expr(quarter))
+        .repartition(tasks, *block)
+        .groupBy(*block, "time")
         .agg(F.expr("sum(step) AS step"), F.expr("bool_or(is_boarding) AS has_boarding"))
-        .selectExpr("*", day)
     )
-    boardings = tables.journey.selectExpr("start_station", "start_time AS time", day)
+    so_far = Window.partitionBy(*block).orderBy("time").rowsBetween(*UP_TO_HERE)
+    quarters = (
+        instants.withColumn("riders", F.sum("step").over(so_far))
+        .groupBy(*block)
+        .agg(
+            F.expr("CAST(min(time) AS date) AS day"),
+            F.expr("sum(step) AS step"),
+            F.expr("min(struct(-riders AS fewer, time)) FILTER (WHERE has_boarding) AS peak"),
+        )
+    )
+    that_day = Window.partitionBy(*key).orderBy("quarter").rowsBetween(*UP_TO_HERE)
     return (
-        SlicedWindow(lookup(boardings, stations, "start_station"), key, ["time"])
-        .running(instants, riders=total("step"))
-        .where("has_boarding")
+        quarters.withColumn("earlier", F.sum("step").over(that_day) - F.col("step"))
+        .where("peak IS NOT NULL")
         .groupBy(*key)
-        .agg(F.expr("min(struct(-riders AS fewer, time)) AS peak"))
+        .agg(F.expr("min(struct(peak.fewer - earlier AS fewer, peak.time AS time)) AS peak"))
         .join(modes, "type_code")
         .selectExpr(
             "type_code",

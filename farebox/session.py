@@ -52,6 +52,8 @@ class Limit:
 
 # The fewest rows worth a slice of their own when a hot key is cut up.
 MIN_SLICE_ROWS = Limit("spark.farebox.minSliceRows", 10_000)
+# About how many journeys a task gets in steps that hold something for nearly every one.
+TASK_JOURNEYS = Limit("spark.farebox.taskJourneys", 500_000)
 # The most competing requests of one group that a task rules on at a time.
 MAX_TURN_ROWS = Limit("spark.farebox.maxTurnRows", 250_000)
 # The same for requests that are folded as one array, where each success copies the group's state.

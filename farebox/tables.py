@@ -104,10 +104,17 @@ class Tables:
             return self._last_ids[name] + 1
         return (self[name].selectExpr("max(id)").collect()[0][0] or 0) + 1
 
-    def distinct_journeys(self, *columns: str, where: str = "true") -> DataFrame:
-        """`id` and the given SQL expressions, once per journey that satisfies `where`."""
+    def distinct_journeys(
+        self, *columns: str, where: str = "true", tasks: int | None = None
+    ) -> DataFrame:
+        """`id` and the given SQL expressions, once per journey that satisfies `where`.
+
+        With a number of `tasks`, only those look for copies, and no scan remembers its rows.
+        """
         rows = self.journey.where(where).selectExpr("id", *columns)
-        return rows.distinct() if self.repeated_journeys else rows
+        if not self.repeated_journeys:
+            return rows
+        return (rows.repartition(tasks, "id") if tasks else rows).distinct()
 
     def narrowed(self, narrowings: Mapping[str, Narrowing]) -> Tables:
         """The tables without rows that a job has no use for, dropped at their scans.
