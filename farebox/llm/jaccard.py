@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.frames import giving_memory_back, one_per_id, steps, utf8, with_ids, without_ids
@@ -119,6 +119,12 @@ def long_distance(left: bytes, right: bytes) -> int:
     return int(np.bitwise_count(short ^ folded).sum())
 
 
+def common_shingles(left: bytes, right: bytes) -> int:
+    """The size of the intersection of two sets, each the bytes of its ascending hashes."""
+    merged = np.sort(np.frombuffer(left + right, np.uint64), kind="stable")
+    return int(np.count_nonzero(merged[1:] == merged[:-1]))
+
+
 def _membership(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `doc_id` with `n_shingles` and the first document with the same non-empty set."""
 
@@ -169,17 +175,43 @@ def _rarest_blocks(texts: DataFrame, similarity: Similarity, shards: int) -> Dat
     shared = materialize(sifted(shared, hopeful, least_bytes=0))
     # Whatever is not in `shared` occurs once, and whatever is not in `common` at most twice.
     common = shared.groupBy("bucket").count().where("count > 2")
-    commonest_first = Window.partitionBy("doc_id", "sketch").orderBy(F.desc("count"), "bucket")
     return (
         lookup(shared, common, "bucket")
+        .selectExpr("doc_id", "sketch", "coalesce(count, 2) AS count", "bucket")
         .repartition("doc_id")
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(f"rank > sketch DIV {MAX_BANDS}")
-        .withColumn("degree", F.count("*").over(Window.partitionBy("doc_id")))
-        .select("bucket", "doc_id", "degree")
+        .sortWithinPartitions("doc_id")
+        .mapInArrow(_without_spare_blocks, "bucket bigint, doc_id bigint, degree bigint")
     )
 
 
+def _whole_documents(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by `doc_id`, in batches that never part those of one document."""
+    held = []
+    for batch in batches:
+        ids = batch["doc_id"].to_numpy()
+        if last := len(ids) and int(np.searchsorted(ids, ids[-1])):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _without_spare_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Drop the commonest blocks that each sketch can spare. A document keeps `degree` blocks."""
+    for batch in _whole_documents(batches):
+        ids, sketches, counts, buckets = (column.to_numpy() for column in batch.columns)
+        order = np.argsort(buckets)
+        order = order[np.lexsort((-counts[order], sketches[order], ids[order]))]
+        sketches = sketches[order]
+        firsts = np.union1d(run_starts(ids), run_starts(sketches))
+        ahead = np.arange(len(ids)) - np.repeat(firsts, np.diff(firsts, append=len(ids)))
+        kept = order[ahead >= sketches // MAX_BANDS]
+        degrees = np.diff(run_starts(ids[kept]), append=len(kept))
+        columns = [buckets[kept], ids[kept], np.repeat(degrees, degrees)]
+        yield pa.record_batch(columns, ["bucket", "doc_id", "degree"])
+
+
 def _buckets(texts: DataFrame, membership: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of all buckets of several representatives; of equal buckets, only one."""
     copies = membership.where("doc_id <> representative").select("doc_id")
@@ -208,12 +240,12 @@ def _shingle_sets(texts: DataFrame, members: DataFrame, similarity: Similarity)
                 "size": pa.array(map(len, sets), pa.int64()),
                 "parity": pa.array(map(parity_bits, sets), pa.list_(pa.int64())),
                 "long_parity": pa.array(map(long_parity, sets), pa.binary()),
-                "shingles": pa.array([each.view(np.int64) for each in sets], pa.list_(pa.int64())),
+                "shingles": pa.array([each.tobytes() for each in sets], pa.binary()),
             }
             yield pa.record_batch(columns)
 
     sketches = "parity array<bigint>, long_parity binary"
-    schema = f"doc_id bigint, size bigint, {sketches}, shingles array<bigint>"
+    schema = f"doc_id bigint, size bigint, {sketches}, shingles binary"
     return with_ids(texts, members).mapInArrow(build, schema)
 
 
@@ -234,13 +266,20 @@ def _close(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (`src`, `dst`) that link, with their `jaccard` similarity."""
+
+    @F.arrow_udf("bigint")
+    def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(map(common_shingles, left.to_pylist(), right.to_pylist()), pa.int64())
+
     for end in ("src", "dst"):
-        shingles = sets.selectExpr(f"doc_id AS {end}", f"shingles AS {end}_set")
+        shingles = sets.selectExpr(
+            f"doc_id AS {end}", f"size AS {end}_size", f"shingles AS {end}_set"
+        )
         pairs = lookup(pairs, shingles, end, "inner")
     # A generator keeps the optimizer from computing the intersection once per use.
-    common = "explode(array(bigint(size(array_intersect(src_set, dst_set))))) AS common"
+    common = F.explode(F.array(overlap("src_set", "dst_set"))).alias("common")
     return (
-        pairs.selectExpr("src", "dst", "bigint(size(src_set)) + size(dst_set) AS sizes", common)
+        pairs.select("src", "dst", F.expr("src_size + dst_size AS sizes"), common)
         .where(f"100 * common >= {similarity.percent} * (sizes - common)")
         .selectExpr("src", "dst", "common / (sizes - common) AS jaccard")
     )

@@ -14,7 +14,7 @@ _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 _ENDS_WORD = bytes(np.isin(_BYTES, list(WORD_ENDS.encode())))
 # The bytes with which white space can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(_BYTES, [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_BEGIN_SPACE = bytes(np.isin(_BYTES, [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]))
 
 
 def bytes_and_bounds(strings: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -24,18 +24,28 @@ def bytes_and_bounds(strings: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def leading_spaces(data: np.ndarray) -> np.ndarray:
-    """Where a space stands before anything but white space, which begins a word in any context."""
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    return spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]
+def _among(data: np.ndarray, table: bytes) -> np.ndarray:
+    return np.frombuffer(bytearray(data).translate(table), bool)
+
+
+def are_spaced_words(stretches: pa.LargeStringArray) -> np.ndarray:
+    """Which stretches, none empty, are one space and then text that is sure to hold no other."""
+    data, bounds = bytes_and_bounds(stretches)
+    spaced = (data[bounds[:-1]] == ord(" ")) & (np.diff(bounds) > 1)
+    further = _among(data, _MAY_BEGIN_SPACE)
+    further[bounds[:-1]] = False
+    spaced[np.searchsorted(bounds, np.flatnonzero(further)) - 1] = False
+    return spaced
 
 
 def stretches_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The stretches of all texts, none null, and where those of each text and one more begin."""
     data, bounds = bytes_and_bounds(texts.cast(pa.large_string()))
-    marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(_ENDS_WORD), bool))
+    marks = np.flatnonzero(_among(data, _ENDS_WORD))
     is_cut = np.zeros(len(data) + 1, bool)
-    for places in (bounds, leading_spaces(data), marks[_IS_LETTER[data[marks - 1]]]):
+    # A space before anything but white space begins a word in any context.
+    is_cut[:-2] = (data[:-1] == ord(" ")) & ~_among(data[1:], _MAY_BEGIN_SPACE)
+    for places in (bounds, marks[_IS_LETTER[data[marks - 1]]]):
         is_cut[places] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

@@ -15,39 +15,34 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.frames import giving_memory_back
-from farebox.llm.stretches import bytes_and_bounds, concatenated, leading_spaces, stretches_of
+from farebox.llm.stretches import are_spaced_words, bytes_and_bounds, concatenated, stretches_of
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How these vocabularies split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Much longer runs of white space overflow the stack of tiktoken's own splitter.
-LONG_STRETCH = 1 << 16
+# The look-ahead only parts the last character from a run of white space, but it makes tiktoken
+# backtrack on every word and overflow its stack on a long run. So that cut is made beforehand.
+_PLAIN_PATTERN = PATTERN.replace(r"|\s+(?!\S)", "")
+_RUN_END = regex.compile(r"(?<=\p{White_Space})(?=\p{White_Space}\P{White_Space})")
 
 
 class _Encoder:
     def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-        self._encoding = self._splitting_by(PATTERN)
+        self._encoding = tiktoken.Encoding(
+            "vocabulary", pat_str=_PLAIN_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self._lengths[list(ranks.values())] = list(map(len, ranks))
 
-    def _splitting_by(self, pattern: str) -> tiktoken.Encoding:
-        vocabulary = {"mergeable_ranks": self._ranks, "special_tokens": {}}
-        return tiktoken.Encoding("vocabulary", pat_str=pattern, **vocabulary)
-
     def _alone(self, stretch: str) -> list[int]:
-        if len(stretch) < LONG_STRETCH:
-            return self._encoding.encode_ordinary(stretch)
-        unsplit = self._splitting_by(r"[\s\S]+").encode_ordinary
-        return [token for word in regex.findall(PATTERN, stretch) for token in unsplit(word)]
+        tokens = []
+        for part in _RUN_END.split(stretch):
+            tokens += self._encoding.encode_ordinary(part)
+        return tokens
 
     def tokens(self, stretches: pa.Array) -> pa.Array:
-        """The tokens of each stretch. Those that begin a word in any context go in one call."""
-        data, bounds = bytes_and_bounds(stretches)
-        begins_word, sizes = np.zeros(len(data), bool), np.diff(bounds)
-        begins_word[leading_spaces(data)] = True
-        is_joined = begins_word[bounds[:-1]] & (sizes > 1) & (sizes < LONG_STRETCH)
-
+        """The tokens of each stretch. Those that split alike in any context go in one call."""
+        is_joined = are_spaced_words(stretches)
         data, bounds = bytes_and_bounds(stretches.filter(is_joined))
         tokens = self._encoding.encode_to_numpy(data.tobytes().decode()).astype(np.int32)
         starts = np.searchsorted(np.cumsum(self._lengths[tokens]), bounds, side="right")

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farebox.llm import jaccard
@@ -124,3 +125,19 @@ def test_a_threshold_of_a_half_is_refused():
 
 def test_an_empty_table_stays_empty(spark):
     assert jaccard.keep_one_per_group(frame(spark, DOCUMENTS, [])).isEmpty()
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 1000])
+def test_each_sketch_spares_its_commonest_blocks_wherever_batches_end(batch_rows):
+    dice, entries, expected = random.Random(0), [], []
+    for doc_id in range(20):
+        kept = []
+        for band in range(dice.randint(1, 2)):
+            spare = dice.randrange(4)
+            held = [(dice.randint(2, 4), key) for key in dice.sample(range(-9, 9), doc_id % 6)]
+            entries += [(doc_id, spare * jaccard.MAX_BANDS + band, *block) for block in held]
+            kept += sorted(held, key=lambda block: (-block[0], block[1]))[spare:]
+        expected += [(bucket, doc_id, len(kept)) for _, bucket in kept]
+    table = pa.table(list(map(list, zip(*entries))), ["doc_id", "sketch", "count", "bucket"])
+    found = jaccard._without_spare_blocks(table.to_batches(batch_rows))
+    assert_same_rows([tuple(row.values()) for each in found for row in each.to_pylist()], expected)

@@ -3,14 +3,16 @@
 import base64
 import os
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from pathlib import Path
 
+import pyarrow as pa
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farebox.llm import packing, queries, tokens
+from farebox.llm.stretches import concatenated, stretches_of
 from tests.llm.support import DOCUMENTS, by_id, edited, frame, prose, sample_rows, with_clashes
 from tests.support import assert_same_rows, rows
 
@@ -67,6 +69,16 @@ def whole_text_encoder():
     return tiktoken.Encoding("", pat_str=tokens.PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def test_white_space_is_split_alike_without_looking_ahead(tokenizer):
+    whole, encoder = whole_text_encoder(), tokens._Encoder(tokenizer._ranks.value)
+    texts = ["".join(each) for n in range(6) for each in product(" \n\xa0\x1cs'.—", repeat=n)]
+    texts += [f" a {chr(code)}{chr(code)}b {chr(code)}" for code in range(0x3100)]
+    stretches, bounds = stretches_of(pa.array(texts))
+    ids = concatenated(encoder.tokens(stretches.dictionary), stretches.indices, bounds)
+    assert ids.to_pylist() == list(map(whole.encode_ordinary, texts))
+    assert "(?" not in encoder._encoding._pat_str
+
+
 def test_sequences_hold_every_documents_tokens_once(spark, data_dir, tokenizer):
     overlong = " " * 1_100_000 + "x" * 20_000
     texts = [None, "", overlong, "same", "same", " it's  a\xa0 \n\n b!\x1c 𝒜\t", prose(0, 3000)]
