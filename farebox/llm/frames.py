@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import string
 from collections.abc import Callable, Iterable, Iterator
@@ -78,6 +79,16 @@ def giving_memory_back(task: Callable[..., Iterator]) -> Callable[..., Iterator]
     return tidy_task
 
 
+def freeze_imports() -> None:
+    """Spare a worker's modules the garbage collection that Spark runs after each of its tasks.
+
+    It acts once per worker. Cycles that are alive then stay, so call it where a task holds little.
+    """
+    if not gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
+
+
 def utf8(column: str = "text") -> Column:
     """A text column as bytes under the same name, with null as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)

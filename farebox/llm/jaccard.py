@@ -7,7 +7,7 @@ pigeonhole principle, two similar documents agree on one of any k + 1 blocks.
 
 1. Documents of about one size form a band and get sketches of one length.
 2. Each document joins on its k + 1 rarest blocks, so that common passages bring few together.
-   The documents that agree on a block are a bucket.
+   The documents that agree on a block are a bucket, and blocks with the same holders are one.
 3. Candidates from the buckets must pass the Hamming bounds of two sketches in which each shingle
    flips one bit: a short one, and then one that grows with the band.
 4. Those that do are verified on their whole shingle sets.
@@ -16,8 +16,9 @@ pigeonhole principle, two similar documents agree on one of any k + 1 blocks.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,31 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import giving_memory_back, one_per_id, steps, utf8, with_ids, without_ids
-from farebox.llm.parcels import Batches, Columns, share_of, with_shared_keys
+from farebox.llm.frames import (
+    freeze_imports,
+    giving_memory_back,
+    one_per_id,
+    steps,
+    utf8,
+    with_ids,
+    without_ids,
+)
+from farebox.llm.parcels import (
+    Batches,
+    Columns,
+    by_hash,
+    by_shard,
+    dealt,
+    each_shard,
+    gathered,
+    hash_order,
+    share_of,
+    shared_entries,
+)
 from farebox.llm.texts import Words, blocks, mix, run_starts
 from farebox.plans.graphs import connected_components
 from farebox.plans.joins import lookup
 from farebox.plans.scratch import materialize, workspace
-from farebox.plans.sieves import sifted
 from farebox.session import shuffle_partitions
 
 SHINGLES_PER_SHARD = 1 << 20
@@ -42,6 +61,8 @@ BLOCKS_PER_SORT = 1 << 18
 KEY_BITS_PER_SHARD = 32
 # A band holds the set sizes of one bit length, so there are fewer bands than this.
 MAX_BANDS = 64
+# Stands for the number of holders of a block that is too common to be counted in one shard.
+UNCOUNTED = 0
 # The length of the short one-bit-per-shingle sketch, in 64-bit words.
 PARITY_WORDS = 16
 # The long one has 2 ** (band + this) bits, so few of a pair's differences cancel each other.
@@ -52,6 +73,21 @@ CHUNK_MEMBERS = 256
 FEW_PAIRS_PER_MEMBER = 4
 
 
+def _runs_within(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal values begin that cross no bound, and how many precede each bound."""
+    begins = np.zeros(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=begins[1:-1])
+    begins[bounds] = True
+    starts = np.flatnonzero(begins[:-1])
+    return starts, np.searchsorted(starts, bounds)
+
+
+def _row_run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows begins, in columns that are not empty."""
+    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(np.append(True, changes))
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Documents link if at least `percent` of all their shingles are common to both.
@@ -71,13 +107,15 @@ class Similarity:
         """Each text's distinct shingle hashes, ascending."""
         words = Words(texts, lower=True)
         firsts, hashes = words.windows(self.shingle_words)
-        sets = []
-        for text, own in enumerate(np.split(hashes, np.searchsorted(firsts, words.bounds[1:-1]))):
-            if 0 < words.counts[text] < self.shingle_words:
-                whole = words.hashes[words.bounds[text] : words.bounds[text + 1]]
-                own = np.array([xxhash.xxh3_64_intdigest(whole)], np.uint64)
-            own.sort()
-            sets.append(own[run_starts(own)])
+        bounds = np.searchsorted(firsts, words.bounds)
+        for first, end in pairwise(bounds.tolist()):
+            hashes[first:end].sort()
+        distinct, bounds = _runs_within(hashes, bounds)
+        hashes = hashes.take(distinct)
+        sets = [hashes[first:end] for first, end in pairwise(bounds.tolist())]
+        for text in np.flatnonzero((words.counts > 0) & (words.counts < self.shingle_words)):
+            whole = words.hashes[words.bounds[text] : words.bounds[text + 1]]
+            sets[text] = np.array([xxhash.xxh3_64_intdigest(whole)], np.uint64)
         return sets
 
     def bands(self, size: int) -> Iterator[tuple[int, int]]:
@@ -96,8 +134,19 @@ class Similarity:
         Empty blocks would match between unrelated sets. The sketch is long enough to fill about
         half as many blocks again as two similar sets can differ in, so they are not needed.
         """
-        length = 64 + (3 * (100 - self.percent) << band) // (4 * self.percent - 200)
-        return np.bitwise_xor.reduceat(shingles, run_starts(share_of(shingles, length)))
+        return self.sketches([shingles], [band])[0]
+
+    def sketches(
+        self, sets: Sequence[np.ndarray], bands: Sequence[int]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The `filled_blocks` of each set in its band, one after another, and how many each has."""
+        sizes, shingles = list(map(len, sets)), np.concatenate(sets)
+        lengths = 64 + (3 * (100 - self.percent) << np.array(bands)) // (4 * self.percent - 200)
+        places = share_of(shingles, np.repeat(lengths.astype(np.uint64), sizes))
+        starts, bounds = _runs_within(places, np.cumsum([0, *sizes]))
+        # A block is the XOR of the shingles from its first on, less those from the next block on.
+        onwards = np.bitwise_xor.accumulate(shingles[::-1])[::-1][starts]
+        return onwards ^ np.append(onwards[1:], np.uint64(0)), np.diff(bounds)
 
 
 def parity_bits(shingles: np.ndarray, bits: int = 64 * PARITY_WORDS) -> np.ndarray:
@@ -134,6 +183,7 @@ def _membership(texts: DataFrame, similarity: Similarity) -> DataFrame:
             sets = similarity.sets(block)
             columns = [ids, list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets))]
             yield pa.record_batch(columns, ["doc_id", "n_shingles", "digest"])
+        freeze_imports()
 
     schema = "doc_id bigint, n_shingles bigint, digest binary"
     sets = materialize(texts.mapInArrow(describe, schema))
@@ -144,40 +194,88 @@ def _membership(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _held_blocks(batches: Batches) -> Iterator[Columns]:
+    """The document, sketch, number of holders and bucket of each block that several sketches have.
+
+    A bucket is named after the sketches that hold the block, so the hundreds of blocks that only a
+    few near copies have are one bucket. An uncounted block is a bucket of its own.
+    """
+    for (keys, ids, sketches), is_spread in shared_entries(batches):
+        firsts = run_starts(keys)
+        sizes = np.diff(firsts, append=len(keys))
+        is_common = np.logical_or.reduceat(is_spread, firsts)
+        holders = np.add.reduceat(mix(mix(ids) + sketches), firsts)
+        buckets = np.where(is_common, keys[firsts], holders)
+        counts = np.where(is_common, UNCOUNTED, sizes)
+        yield ids, sketches, counts.repeat(sizes), buckets.repeat(sizes)
+
+
+def _shortlist(*held: np.ndarray) -> list[np.ndarray]:
+    """Of all `_held_blocks` of some documents, the document, sketch and bucket of those needed.
+
+    A sketch spares its uncounted blocks first, and then those with the most holders. If it cannot
+    spare all the uncounted, they all stay. Only in their rows has it still any blocks to spare.
+    """
+    ids, sketches, _, buckets = held
+    order, _ = hash_order(mix(mix(ids) + sketches) ^ buckets)
+    held = [column.take(order).view(np.int64) for column in held]
+    firsts = _row_run_starts(*held)
+    ids, sketches, counts, buckets = (column[firsts] for column in held)
+    weights = np.diff(firsts, append=len(order))
+
+    order = np.lexsort((buckets, -counts, counts != UNCOUNTED, sketches, ids))
+    ids, sketches, buckets, weights = (each[order] for each in (ids, sketches, buckets, weights))
+    is_common, firsts = counts[order] == UNCOUNTED, _row_run_starts(ids, sketches)
+    sizes, totals = np.diff(firsts, append=len(ids)), np.cumsum(weights)
+    spare, bands = np.divmod(sketches, MAX_BANDS)
+    kept = totals - (totals - weights)[firsts].repeat(sizes) > spare
+    kept |= np.add.reduceat(weights * is_common, firsts).repeat(sizes) > spare
+    copies = kept * np.where(is_common, weights, 1)
+    return [each.repeat(copies) for each in (ids, np.where(is_common, sketches, bands), buckets)]
+
+
 def _rarest_blocks(texts: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
     """(`bucket`, `doc_id`) for those of each sketch's k + 1 rarest blocks that others have too."""
     surplus_bits = np.uint64(max(64 - shards.bit_length() - KEY_BITS_PER_SHARD, 0))
 
     def sketch_blocks(batches: Batches) -> Iterator[Columns]:
         for ids, block in blocks(batches):
-            values, sketches = [], []
-            for doc_id, shingles in zip(ids.tolist(), similarity.sets(block)):
-                for band, tolerance in similarity.bands(len(shingles)) if len(shingles) else ():
-                    filled = similarity.filled_blocks(shingles, band)
-                    if len(filled) <= tolerance:
-                        # Two such sketches may agree on nothing but empty blocks.
-                        filled = np.append(filled, np.uint64(0))
-                    values.append(filled)
-                    spare = max(len(filled) - tolerance - 1, 0)
-                    sketches.append((doc_id, band, spare * MAX_BANDS + band))
-            if values:
-                owners, bands, labels = np.repeat(np.array(sketches).T, list(map(len, values)), 1)
-                keys = mix(np.concatenate(values) + bands.view(np.uint64))
-                yield keys >> surplus_bits << surplus_bits, owners, labels
-
-    columns = "bucket doc_id sketch"
-    shared = materialize(
-        with_shared_keys(texts, sketch_blocks, columns, shards, block_entries=BLOCKS_PER_SORT)
-    )
-    # Most sketches have k + 1 blocks that no other has, and need not be ranked at all.
-    counted = shared.groupBy("doc_id", "sketch").count()
-    hopeful = materialize(counted.where(f"count > sketch DIV {MAX_BANDS}").drop("count"))
-    shared = materialize(sifted(shared, hopeful, least_bytes=0))
-    # Whatever is not in `shared` occurs once, and whatever is not in `common` at most twice.
-    common = shared.groupBy("bucket").count().where("count > 2")
+            wanted = [
+                (shingles, doc_id, *band)
+                for doc_id, shingles in zip(ids.tolist(), similarity.sets(block))
+                if len(shingles)
+                for band in similarity.bands(len(shingles))
+            ]
+            if not wanted:
+                continue
+            sets, *numbers = zip(*wanted)
+            owners, bands, tolerances = np.array(numbers)
+            values, filled = similarity.sketches(sets, bands)
+            if (sparse := filled <= tolerances).any():
+                # Two such sketches may agree on nothing but empty blocks.
+                values, filled = np.insert(values, np.cumsum(filled)[sparse], 0), filled + sparse
+            labels = np.maximum(filled - tolerances - 1, 0) * MAX_BANDS + bands
+            keys = mix(values + np.repeat(bands.view(np.uint64), filled))
+            yield keys >> surplus_bits << surplus_bits, owners.repeat(filled), labels.repeat(filled)
+
+    def shard_of(ids: np.ndarray, *_: np.ndarray) -> np.ndarray:
+        return share_of(mix(ids), shards)
+
+    @giving_memory_back
+    def shortlist(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for _, parcels in each_shard(batches):
+            for columns in gathered(parcels, np.inf):
+                yield pa.record_batch(_shortlist(*columns), ["doc_id", "sketch", "bucket"])
+
+    by_block = by_hash(texts, sketch_blocks, shards, block_entries=BLOCKS_PER_SORT)
+    held = dealt(by_block, _held_blocks, shard_of, shards, block_entries=BLOCKS_PER_SORT)
+    schema = "doc_id bigint, sketch bigint, bucket bigint"
+    listed = materialize(by_shard(held).mapInArrow(shortlist, schema))
+    # Only a sketch that cannot spare all its uncounted blocks has yet to choose among them.
+    common = materialize(listed.where(f"sketch >= {MAX_BANDS}").groupBy("bucket").count())
     return (
-        lookup(shared, common, "bucket")
-        .selectExpr("doc_id", "sketch", "coalesce(count, 2) AS count", "bucket")
+        lookup(listed, common, "bucket")
+        .selectExpr("doc_id", "sketch", "coalesce(count, 0) AS count", "bucket")
         .repartition("doc_id")
         .sortWithinPartitions("doc_id")
         .mapInArrow(_without_spare_blocks, "bucket bigint, doc_id bigint, degree bigint")
@@ -225,7 +323,7 @@ def _buckets(texts: DataFrame, membership: DataFrame, similarity: Similarity) ->
         .groupBy("size", "digest")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return lookup(members, different, "bucket", "left_semi")
+    return lookup(members, different.hint("shuffle_hash"), "bucket", "left_semi")
 
 
 def _shingle_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -310,11 +408,13 @@ def _candidates(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     is compared in chunks that go to different tasks.
     """
     chunks = F.expr(f"population DIV {CHUNK_MEMBERS} + 1")
-    members = members.join(sets.select("doc_id", "size", "parity"), "doc_id")
+    # Every pair reads these words, which is faster from columns than from an array.
+    words = (f"parity[{i}] AS parity{i}" for i in range(PARITY_WORDS))
+    members = members.join(sets.selectExpr("doc_id", "size", *words), "doc_id")
     outsiders = members.where("component <> largest")
     left = outsiders.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
     right = members.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), chunks))
-    hamming = " + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(PARITY_WORDS))
+    hamming = " + ".join(f"bit_count(a.parity{i} ^ b.parity{i})" for i in range(PARITY_WORDS))
     may_link = F.expr(
         f"""a.bucket = b.bucket AND a.chunk = b.chunk
         AND (b.component = b.largest OR a.component < b.component)
@@ -329,7 +429,7 @@ def _candidates(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
 def _pivot_pairs(members: DataFrame, attempt: int) -> DataFrame:
     """Pair each document with one pivot of another component, each bucket having one pivot.
 
-    At first the pivot is the member that shares the most blocks, as an original does among its
+    At first the pivot is the member that is in the most buckets, as an original is among its
     edited copies. Later attempts draw it by lot.
     """
     merit = "degree" if attempt == 0 else f"xxhash64(doc_id, {attempt})"
@@ -348,7 +448,7 @@ def _components(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     Pivots join a group of near copies with one comparison per member. New ones are drawn while they
     keep halving the open pairs, and whatever is still open then is compared exhaustively.
     """
-    components = members.sparkSession.createDataFrame([], "node bigint, component bigint")
+    components = members.sparkSession.range(0).selectExpr("id AS node", "id AS component")
 
     def joined_by(pairs: DataFrame) -> DataFrame:
         links = materialize(_verified(pairs, sets, similarity).select("src", "dst"))

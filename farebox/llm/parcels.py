@@ -7,9 +7,10 @@ bytes for each. Entries are columns of 64-bit integers, the first of which is th
 
 from __future__ import annotations
 
+import io
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -28,37 +29,46 @@ PARCELS = "shard bigint, parcel binary"
 BLOCK_ENTRIES = 1 << 20
 # The most parcels that a block is cut into. More shards are reached in several hops.
 MAX_FAN_OUT = 1024
+# The most entries of one key that a block sends to the key's shard when shared keys are sought.
+DIRECT_ENTRIES = 4
+_DIRECT, _WITNESS, _SPREAD = range(3)
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress columns, best if the first ascends. Bytes of equal significance go together."""
+    """Compress columns, best if the first ascends.
+
+    Bytes of equal significance go together, and those that are zero throughout are left out.
+    """
     columns = [column.astype(np.uint64) for column in columns]
     columns[0][1:] -= columns[0][:-1].copy()
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     parts = [stream.compress(struct.pack("<QB", len(columns[0]), len(columns)))]
     for column in columns:
         least = int(column.min()) if len(column) else 0
-        column -= np.uint64(least)
-        width = (int(column.max(initial=0)).bit_length() + 7) // 8
-        parts.append(stream.compress(struct.pack("<QB", least, width)))
-        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts.append(stream.compress(plane.copy()))
+        if least:
+            column -= np.uint64(least)
+        used = int(np.bitwise_or.reduce(column)).to_bytes(8, "little")
+        parts.append(stream.compress(struct.pack("<Q8s", least, used)))
+        for place in compress(range(8), used):
+            parts.append(stream.compress(column.view(np.uint8)[place::8].copy()))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(parcel: bytes) -> list[np.ndarray]:
     """The packed columns, as unsigned integers."""
-    stream = pa.BufferReader(zstandard.ZstdDecompressor().decompressobj().decompress(parcel))
+    stream = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(parcel))
     length, count = struct.unpack("<QB", stream.read(9))
     columns = []
     for _ in range(count):
-        least, width = struct.unpack("<QB", stream.read(9))
+        least, used = struct.unpack("<Q8s", stream.read(16))
         column = np.zeros(length, np.uint64)
-        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-            plane[:] = np.frombuffer(stream.read(length), np.uint8)
-        columns.append(column + np.uint64(least))
-    return [np.cumsum(columns[0]), *columns[1:]]
+        for place in compress(range(8), used):
+            column.view(np.uint8)[place::8] = np.frombuffer(stream.read(length), np.uint8)
+        if least:
+            column += np.uint64(least)
+        columns.append(column)
+    return [columns[0].cumsum(), *columns[1:]]
 
 
 def parcel_rows(shards: Sequence[int], parcels: Sequence[bytes]) -> pa.RecordBatch:
@@ -89,6 +99,25 @@ def by_key(keys: np.ndarray, *others: np.ndarray) -> Columns:
     return [column[order] for column in (keys, *others)]
 
 
+def hash_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of 64-bit hashes, and the hashes in that order.
+
+    Sorting values is about three times as fast as sorting indices, so each hash carries its index
+    in its low bits. The few that this leaves out of order are then put right.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
+    if np.all(ordered[:-1] <= ordered[1:]):
+        return order, ordered
+    mended = np.argsort(ordered, kind="stable")
+    return order.take(mended), ordered.take(mended)
+
+
 def summed(*columns: np.ndarray) -> Columns:
     """The distinct keys in ascending order, with the sums of the other columns."""
     keys, *values = by_key(*columns)
@@ -104,7 +133,7 @@ def running_sums(pieces: Iterable[Columns]) -> Columns:
     return sums
 
 
-def share_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+def share_of(hashes: np.ndarray, parts: int | np.ndarray) -> np.ndarray:
     """Which of so many equal ranges each 64-bit hash lies in."""
     return (hashes >> 32) * np.uint64(parts) >> 32
 
@@ -124,12 +153,12 @@ def dealt(
         def send(batches: Batches) -> Iterator[pa.RecordBatch]:
             for block in gathered(entries_of(batches), entries):
                 block = by_key(*block)
-                targets = shard_of(*block) // np.uint64(span)
-                order = np.argsort(targets.astype(np.min_scalar_type(shards)), kind="stable")
-                groups = np.split(order, run_starts(targets[order])[1:])
+                targets = (shard_of(*block) // np.uint64(span)).astype(np.min_scalar_type(shards))
+                order = np.argsort(targets, kind="stable")
+                groups = np.split(order, run_starts(targets.take(order))[1:])
                 yield parcel_rows(
                     [int(targets[group[0]]) for group in groups],
-                    [pack(*(column[group] for column in block)) for group in groups],
+                    [pack(*(column.take(group) for column in block)) for group in groups],
                 )
 
         return source.mapInArrow(send, PARCELS)
@@ -162,49 +191,71 @@ def each_shard(batches: Batches) -> Iterator[tuple[int, Iterator[Columns]]]:
         yield shard, (unpack(parcel.as_py()) for _, parcel in group)
 
 
-def with_shared_keys(
+def by_hash(
     rows: DataFrame,
     produce: Callable[[Batches], Iterable[Columns]],
-    names: str,
     shards: int,
     row_id: str = "doc_id",
     block_entries: int = BLOCK_ENTRIES,
 ) -> DataFrame:
-    """As rows of the given bigint columns, the entries whose key, a hash, occurs more than once.
+    """Bring entries together by their key, a hash, to be read with `shared_entries`.
 
-    A key that repeats within a block is known to be shared. Only one of its entries goes to the
+    A key that is frequent within a block is known to be shared. Only a few of its entries go to the
     key's shard to say so, and the others are spread evenly, so no key can overload a shard.
     Rows are read in the order of their `row_id`, so a retried task routes every entry as before.
     """
-    alone, witness, spread = range(3)
 
     def marked(batches: Batches) -> Iterator[Columns]:
-        for block in gathered(produce(batches), block_entries):
-            keys, *others = by_key(*block)
-            states = np.full(len(keys), alone, np.uint8)
-            repeats = np.flatnonzero(keys[1:] == keys[:-1])
-            states[repeats] = witness
-            states[repeats + 1] = spread
-            yield keys, *others, states
+        for keys, *others in gathered(produce(batches), block_entries):
+            order, keys = hash_order(keys)
+            states = np.full(len(keys), _DIRECT, np.uint8)
+            repeats = np.flatnonzero(keys[DIRECT_ENTRIES:] == keys[:-DIRECT_ENTRIES])
+            states[repeats] = _WITNESS
+            states[repeats + DIRECT_ENTRIES] = _SPREAD
+            yield keys, *(column.take(order) for column in others), states
 
     def shard_of(keys: np.ndarray, *others: np.ndarray) -> np.ndarray:
-        routes, free = keys.copy(), np.flatnonzero(others[-1] == spread)
+        routes, free = keys.copy(), np.flatnonzero(others[-1] == _SPREAD)
         for column in others[:-1]:
             routes[free] = mix(routes[free] ^ column[free].astype(np.uint64))
         return share_of(routes, shards)
 
+    in_order = rows.sortWithinPartitions(row_id)
+    return by_shard(dealt(in_order, marked, shard_of, shards, block_entries=block_entries))
+
+
+def shared_entries(batches: Batches) -> Iterator[tuple[Columns, np.ndarray]]:
+    """Each shard's entries whose key occurs more than once, sorted by key.
+
+    With them comes a mask. If a key was spread, it marks one of its entries or more in every shard
+    that has any. All entries of any other key lie in one shard.
+    """
+    for _, parcels in each_shard(batches):
+        ((keys, *others, states),) = gathered(parcels, np.inf)
+        order, keys = hash_order(keys)
+        is_spread = (states != _DIRECT).take(order)
+        kept, repeats = is_spread.copy(), np.flatnonzero(keys[1:] == keys[:-1])
+        kept[repeats] = kept[repeats + 1] = True
+        kept = np.flatnonzero(kept)
+        order, keys = order[kept], keys[kept]
+        others = [column.take(order) for column in others]
+        yield [keys, *others], is_spread[kept]
+
+
+def with_shared_keys(
+    rows: DataFrame,
+    produce: Callable[[Batches], Iterable[Columns]],
+    names: str,
+    shards: int,
+    row_id: str = "doc_id",
+    block_entries: int = BLOCK_ENTRIES,
+) -> DataFrame:
+    """As rows of the given bigint columns, the entries whose key, a hash, occurs more than once."""
+
     @giving_memory_back
     def shared(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for _, parcels in each_shard(batches):
-            ((keys, *others, states),) = gathered(parcels, np.inf)
-            order = np.argsort(keys)
-            kept, ordered = states[order] != alone, keys[order]
-            repeats = np.flatnonzero(ordered[1:] == ordered[:-1])
-            kept[repeats] = kept[repeats + 1] = True
-            columns = [column[order[kept]].view(np.int64) for column in (keys, *others)]
-            yield pa.record_batch(columns, names.split())
+        for columns, _ in shared_entries(batches):
+            yield pa.record_batch([column.view(np.int64) for column in columns], names.split())
 
     schema = ", ".join(f"{name} bigint" for name in names.split())
-    in_order = rows.sortWithinPartitions(row_id)
-    sent = dealt(in_order, marked, shard_of, shards, block_entries=block_entries)
-    return by_shard(sent).mapInArrow(shared, schema)
+    return by_hash(rows, produce, shards, row_id, block_entries).mapInArrow(shared, schema)

@@ -38,7 +38,7 @@ def are_spaced_words(stretches: pa.LargeStringArray) -> np.ndarray:
     return spaced
 
 
-def stretches_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def cut_up(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
     """The stretches of all texts, none null, and where those of each text and one more begin."""
     data, bounds = bytes_and_bounds(texts.cast(pa.large_string()))
     marks = np.flatnonzero(_among(data, _ENDS_WORD))
@@ -49,7 +49,13 @@ def stretches_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         is_cut[places] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pieces.dictionary_encode(), np.searchsorted(cuts, bounds)
+    return pieces, np.searchsorted(cuts, bounds)
+
+
+def stretches_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """`cut_up`, with each distinct stretch held once."""
+    stretches, bounds = cut_up(texts)
+    return stretches.dictionary_encode(), bounds
 
 
 def concatenated(lists: pa.Array, choice: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:

@@ -31,7 +31,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     for shift, factor in _MIX_STEPS:
         values ^= values >> shift
         values *= factor
-    return values ^ (values >> 31)
+    values ^= values >> 31
+    return values
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:
@@ -62,12 +63,12 @@ def hash_long_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.nda
 def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash spans that are mostly short. Seven bytes must follow the last."""
     eights, lengths = eight_bytes_at(data), ends - starts
-    head = eights[starts] & LOW_BYTES[np.minimum(lengths, 8)]
+    head = eights[starts] & LOW_BYTES.take(lengths, mode="clip")
     hashes = mix(head + lengths.astype(np.uint64) * GOLDEN)
     longer = np.flatnonzero(lengths > 8)
     for offset in range(8, SHORT_SPAN, 8):
         rest = lengths[longer] - offset
-        part = eights[starts[longer] + offset] & LOW_BYTES[np.minimum(rest, 8)]
+        part = eights[starts[longer] + offset] & LOW_BYTES.take(rest, mode="clip")
         hashes[longer] = mix(hashes[longer] ^ part)
         longer = longer[rest > 8]
     hashes[longer] = hash_long_spans(data, starts[longer], ends[longer])
@@ -127,4 +128,4 @@ class Words:
             hashes *= GOLDEN
             hashes += self.hashes[step : step + count]
         firsts = np.flatnonzero(self.owners[:count] == self.owners[size - 1 :])
-        return firsts, mix(hashes[firsts])
+        return firsts, mix(hashes.take(firsts))

@@ -5,17 +5,26 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.frames import giving_memory_back
-from farebox.llm.stretches import are_spaced_words, bytes_and_bounds, concatenated, stretches_of
+from farebox.llm.stretches import (
+    are_spaced_words,
+    bytes_and_bounds,
+    concatenated,
+    cut_up,
+    stretches_of,
+)
+from farebox.llm.texts import BLOCK_BYTES, GOLDEN, LOW_BYTES, eight_bytes_at, run_starts
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How these vocabularies split a text before merging bytes.
@@ -24,6 +33,18 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # backtrack on every word and overflow its stack on a long run. So that cut is made beforehand.
 _PLAIN_PATTERN = PATTERN.replace(r"|\s+(?!\S)", "")
 _RUN_END = regex.compile(r"(?<=\p{White_Space})(?=\p{White_Space}\P{White_Space})")
+# Text whose only white space is single line feeds within it. It splits alike between line feeds.
+_BARE_LINES = r"^[^\pZ\p{Cc}]+(\n[^\pZ\p{Cc}]+)*$"
+# A worker remembers the token counts of at most 2 ** this many stretches, at 17 bytes each.
+MEMO_BITS = 21
+# The longest stretch that fits two 64-bit integers together with its length.
+_MEMO_BYTES = 15
+
+
+def _merged(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Put back in order what a mask and its opposite have taken apart."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first))
+    return pa.concat_arrays([first, second]).take(places - 1)
 
 
 class _Encoder:
@@ -40,16 +61,67 @@ class _Encoder:
             tokens += self._encoding.encode_ordinary(part)
         return tokens
 
+    def _together(self, stretches: pa.Array) -> pa.Array:
+        data, bounds = bytes_and_bounds(stretches)
+        tokens = self._encoding.encode_to_numpy(data.tobytes().decode()).astype(np.int32)
+        starts = np.searchsorted(np.cumsum(self._lengths.take(tokens)), bounds, side="right")
+        return pa.ListArray.from_arrays(starts.astype(np.int32), tokens)
+
+    def _unspaced(self, stretches: pa.Array) -> pa.Array:
+        is_bare = pc.match_substring_regex(stretches, _BARE_LINES).to_numpy(zero_copy_only=False)
+        lines = self._together(pc.binary_replace_slice(stretches.filter(is_bare), 0, 0, "\n"))
+        others = pa.array(map(self._alone, stretches.filter(~is_bare).to_pylist()), lines.type)
+        return _merged(is_bare, pc.list_slice(lines, 1), others)
+
     def tokens(self, stretches: pa.Array) -> pa.Array:
         """The tokens of each stretch. Those that split alike in any context go in one call."""
-        is_joined = are_spaced_words(stretches)
-        data, bounds = bytes_and_bounds(stretches.filter(is_joined))
-        tokens = self._encoding.encode_to_numpy(data.tobytes().decode()).astype(np.int32)
-        starts = np.searchsorted(np.cumsum(self._lengths[tokens]), bounds, side="right")
-        joined = pa.ListArray.from_arrays(starts.astype(np.int32), tokens)
-        others = pa.array(map(self._alone, stretches.filter(~is_joined).to_pylist()), joined.type)
-        places = np.where(is_joined, np.cumsum(is_joined), len(joined) + np.cumsum(~is_joined))
-        return pa.concat_arrays([joined, others]).take(places - 1)
+        is_spaced = are_spaced_words(stretches)
+        spaced, others = stretches.filter(is_spaced), stretches.filter(~is_spaced)
+        return _merged(is_spaced, self._together(spaced), self._unspaced(others))
+
+
+class _Counter:
+    """Counts tokens, and remembers the counts of short stretches from one batch to the next.
+
+    A slot holds the very bytes of a stretch, so one that loses its slot is just encoded again.
+    """
+
+    def __init__(self, encoder: _Encoder, bits: int = MEMO_BITS):
+        self._encoder, self._bits = encoder, bits
+        self._keys = np.zeros((1 << bits, 2), np.uint64)
+        self._sizes = np.zeros(1 << bits, np.uint8)
+
+    def _of_stretches(self, stretches: pa.LargeStringArray) -> np.ndarray:
+        data, bounds = bytes_and_bounds(stretches)
+        eights, lengths = eight_bytes_at(data.tobytes() + bytes(8)), np.diff(bounds)
+        heads = eights[bounds[:-1]] & LOW_BYTES.take(lengths, mode="clip")
+        tails = np.minimum(lengths, _MEMO_BYTES + 1).view(np.uint64)
+        longer = np.flatnonzero(lengths > 8)
+        rests = eights[bounds[longer] + 8] & LOW_BYTES.take(lengths[longer] - 8, mode="clip")
+        tails[longer] |= rests << 8
+        slots = ((heads ^ tails * GOLDEN) * GOLDEN >> 64 - self._bits).view(np.int64)
+
+        held, sizes = self._keys.take(slots, axis=0), self._sizes.take(slots).astype(np.int64)
+        new = np.flatnonzero((held[:, 0] != heads) | (held[:, 1] != tails))
+        unknown = stretches.take(new).dictionary_encode()
+        sizes[new] = self._encoder.tokens(unknown.dictionary).value_lengths().take(unknown.indices)
+
+        new = new[lengths[new] <= _MEMO_BYTES]
+        taken, winners = np.unique(slots[new], return_index=True)
+        new = new[winners]
+        self._keys[taken, 0], self._keys[taken, 1] = heads[new], tails[new]
+        self._sizes[taken] = sizes[new]
+        return sizes
+
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text, none null."""
+        texts, counts = texts.cast(pa.large_string()), np.zeros(len(texts), np.int64)
+        firsts = run_starts(bytes_and_bounds(texts)[1][:-1] // BLOCK_BYTES)
+        for first, end in pairwise([*firsts.tolist(), len(texts)]):
+            stretches, bounds = cut_up(texts[first:end])
+            totals = np.append(0, np.cumsum(self._of_stretches(stretches)))
+            counts[first:end] = np.diff(totals[bounds])
+        return counts
 
 
 class Tokenizer:
@@ -65,6 +137,15 @@ class Tokenizer:
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self.end_of_text = max(ranks.values()) + 1
         self._ranks = spark.sparkContext.broadcast(ranks)
+        # A worker keeps its copy of a broadcast for as long as its tasks use it, and no longer.
+        self._worker_cache = spark.sparkContext.broadcast({})
+
+    def _counter(self) -> _Counter:
+        """The worker's counter, so that a task need not encode what the one before it has."""
+        cache = self._worker_cache.value
+        if "counter" not in cache:
+            cache["counter"] = _Counter(_Encoder(self._ranks.value))
+        return cache["counter"]
 
     def count(self, text: Column) -> Column:
         """The number of a text's `ids`."""
@@ -72,11 +153,9 @@ class Tokenizer:
         @F.arrow_udf("bigint")
         @giving_memory_back
         def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(self._ranks.value)
+            counter = self._counter()
             for texts in batches:
-                stretches, bounds = stretches_of(texts)
-                sizes = encoder.tokens(stretches.dictionary).value_lengths().take(stretches.indices)
-                counts = np.diff(np.append(0, np.cumsum(sizes))[bounds])
+                counts = counter.counts(texts)
                 yield pa.array(counts + (counts > 0), pa.int64())
 
         return token_count(_valid(text))

@@ -1,13 +1,15 @@
 """The similarity join against comparing all pairs."""
 
 import random
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from farebox.llm import jaccard
+from farebox.llm.frames import utf8
 from farebox.llm.jaccard import Similarity
 from farebox.session import MIN_SIFTED_BYTES
 from tests.llm.support import (
@@ -141,3 +143,53 @@ def test_each_sketch_spares_its_commonest_blocks_wherever_batches_end(batch_rows
     table = pa.table(list(map(list, zip(*entries))), ["doc_id", "sketch", "count", "bucket"])
     found = jaccard._without_spare_blocks(table.to_batches(batch_rows))
     assert_same_rows([tuple(row.values()) for each in found for row in each.to_pylist()], expected)
+
+
+def rarest_blocks(spark, texts):
+    docs = frame(spark, DOCUMENTS, enumerate(texts)).coalesce(1).select("doc_id", utf8())
+    return rows(jaccard._rarest_blocks(docs, Similarity(), 8), "bucket", "doc_id")
+
+
+@pytest.mark.parametrize(("words", "bands"), [(3000, 1), (2400, 2)])
+def test_the_many_blocks_of_two_near_copies_are_one_bucket_per_band(spark, words, bands):
+    original = numbered("w", 0, words)
+    found = rarest_blocks(spark, [original, edited(original, 0, 5), numbered("x", 0, words)])
+    buckets = {bucket for bucket, _ in found}
+    assert len(buckets) == bands
+    assert_same_rows(found, list(product(buckets, (0, 1))))
+
+
+def test_no_bucket_outgrows_a_large_family_by_a_passage_that_another_has_too(spark):
+    originals = [f"{numbered('both', 0, 100)} {numbered(label, 0, 350)}" for label in "ab"]
+    found = rarest_blocks(spark, [edited(originals[n % 2], n, 2) for n in range(60)])
+    assert {doc_id for _, doc_id in found} == set(range(60))
+    assert max(Counter(bucket for bucket, _ in found).values()) <= 30
+
+
+def test_the_shortlist_holds_the_buckets_of_all_blocks_that_cannot_be_spared():
+    dice, held, expected = random.Random(0), [], []
+    holders = [jaccard.UNCOUNTED] * 3 + [4, 4, 3, 3, 2, 2, 2]
+    for doc_id, band in product(range(-30, 30), (3, 4)):
+        spare, buckets = dice.randrange(7), sorted(dice.choices(range(10), k=dice.randrange(12)))
+        sketch = spare * jaccard.MAX_BANDS + band
+        held += [(doc_id, sketch, holders[bucket], bucket) for bucket in buckets]
+        common = [bucket for bucket in buckets if holders[bucket] == jaccard.UNCOUNTED]
+        expected += [(doc_id, sketch, bucket) for bucket in common if len(common) > spare]
+        expected += [(doc_id, band, bucket) for bucket in set(buckets[spare:]) - set(common)]
+    dice.shuffle(held)
+    found = jaccard._shortlist(*np.array(held).view(np.uint64).T)
+    assert_same_rows(list(zip(*(column.tolist() for column in found))), expected)
+
+
+def test_sketches_made_together_equal_those_made_by_hand():
+    similarity = Similarity()
+    sets = similarity.sets([b"a", b"a", b"a b c d e", b"a b c d e", prose(0, 300).encode()])
+    bands, expected = [len(each).bit_length() for each in sets], []
+    for shingles, band in zip(sets, bands):
+        sketch = defaultdict(int)
+        for shingle in shingles.tolist():
+            sketch[(shingle >> 32) * (64 + (3 << band) // 4) >> 32] ^= shingle
+        expected.append(list(sketch.values()))
+    values, sizes = similarity.sketches(sets, bands)
+    assert bands == [1, 1, 1, 1, 9]
+    assert [each.tolist() for each in np.split(values, np.cumsum(sizes)[:-1])] == expected

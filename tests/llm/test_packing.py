@@ -7,6 +7,7 @@ from itertools import combinations, product
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -154,3 +155,29 @@ def test_one_source_can_share_bins_if_allowed(spark, tokenizer):
 
 def test_an_empty_table_stays_empty(spark, tokenizer):
     assert packing.pack_documents(frame(spark, WITH_SOURCE, []), tokenizer).isEmpty()
+
+
+@pytest.mark.parametrize("bits", [1, 6, tokens.MEMO_BITS])
+def test_remembered_counts_are_exact_however_few_the_slots(tokenizer, bits):
+    whole = whole_text_encoder()
+    counter = tokens._Counter(tokens._Encoder(tokenizer._ranks.value), bits)
+    texts = [" internationalisation"[:n] + end for n in range(21) for end in ("", "\0", "q", "é")]
+    texts += ["", "\0" * 9, prose(0, 120_000), "", prose(1, 500)]
+    for batch in (texts, [], [""], texts[::-1], texts[::3]):
+        counts = counter.counts(pa.array(batch, pa.string()))
+        assert counts.tolist() == [len(whole.encode_ordinary(text)) for text in batch]
+
+
+def test_the_words_of_an_earlier_batch_are_not_encoded_again(tokenizer, monkeypatch):
+    encoder, encoded = tokens._Encoder(tokenizer._ranks.value), []
+    encode = encoder.tokens
+
+    def recording(stretches):
+        encoded.extend(stretches.to_pylist())
+        return encode(stretches)
+
+    monkeypatch.setattr(encoder, "tokens", recording)
+    counter = tokens._Counter(encoder)
+    for text in (" one two one extraordinary", " two extraordinary three one"):
+        counter.counts(pa.array([text]))
+    assert encoded == [" one", " two", " extraordinary", " three"]

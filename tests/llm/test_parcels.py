@@ -59,3 +59,18 @@ def test_a_key_with_a_third_of_all_entries_is_found_and_spread(spark, configure)
     sizes = Counter(key for key, _ in rows(entries))
     assert set(tasks) == {number for key, number in rows(entries) if sizes[key] > 1}
     assert len({task for number, task in tasks.items() if number % 3 == 0}) >= 4
+
+
+@quickly
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9)))
+def test_hashes_are_ordered_stably_also_if_only_their_low_bits_differ(hashes):
+    order, ordered = parcels.hash_order(np.array(hashes, np.uint64))
+    assert order.tolist() == sorted(range(len(hashes)), key=hashes.__getitem__)
+    assert ordered.tolist() == sorted(hashes)
+
+
+def test_bytes_that_are_zero_throughout_are_left_out_and_come_back():
+    values = np.arange(200, dtype=np.uint64)
+    shifted = parcels.pack(values << 24, values << 48)
+    assert len(shifted) <= len(parcels.pack(values, values)) + 8
+    assert np.array_equal(parcels.unpack(shifted), [values << 24, values << 48])
