@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -170,15 +171,16 @@ def linked_trips(tables: Tables, transfer_minutes: int = 30) -> DataFrame:
     A journey continues the one before if it leaves from where that one ended, after it and within
     `transfer_minutes`.
     """
-    journeys = tables.distinct_journeys(
-        *RIDE, where=f"{PLAUSIBLE_DURATION} AND end_station IS NOT NULL"
-    )
     continues = f"""
         start_station = came_to AND start_time > came_at
         AND start_time - came_at <= INTERVAL {transfer_minutes} MINUTES
     """
     window = SlicedWindow(tables.journey, ["traveler_id"], ["start_time", "id"])
-    legs = window.preceding(journeys, came_to=latest("end_station"), came_at=latest("end_time"))
+    legs = tables.distinct_journeys(
+        *RIDE,
+        where=f"{PLAUSIBLE_DURATION} AND end_station IS NOT NULL",
+        scan=partial(window.preceding, came_to=latest("end_station"), came_at=latest("end_time")),
+    )
     legs = window.running(legs, trip_id=latest(f"IF({continues}, NULL, id)"))
     return legs.groupBy("trip_id", "traveler_id").agg(
         F.expr("min(start_time) AS start_time"),

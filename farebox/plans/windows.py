@@ -83,9 +83,13 @@ class SlicedWindow:
         """Add each fold over the key's rows up to and including the current one."""
         return self._scan(rows, folds, "CURRENT ROW")
 
-    def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add each fold over the key's rows before the current one."""
-        return self._scan(rows, folds, "1 PRECEDING")
+    def preceding(self, rows: DataFrame, distinct: bool = False, **folds: Fold) -> DataFrame:
+        """Add each fold over the key's rows before the current one.
+
+        With `distinct`, the same pass drops copies of rows. Folds still see them, so this does not
+        go with a `total`.
+        """
+        return self._scan(rows, folds, "1 PRECEDING", distinct)
 
     def mark_run_ends(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Flag rows that are sure to be the last with their value. At a slice's end none is."""
@@ -138,14 +142,19 @@ class SlicedWindow:
         # No filter passes a generator.
         return rows.drop("_key", "_cuts").withColumn(self._slice, F.explode(F.array(self._slice)))
 
-    def _scan(self, rows: DataFrame, folds: dict[str, Fold], end: str) -> DataFrame:
+    def _scan(
+        self, rows: DataFrame, folds: dict[str, Fold], end: str, distinct: bool = False
+    ) -> DataFrame:
+        with_scans = _distinct_with_scans if distinct else _with_scans
         if self._cuts is None:
-            return _with_scans(rows, folds, self._keys, self._order, end)
+            return with_scans(rows, folds, self._keys, self._order, end)
 
-        rows = self._sliced(rows)
+        rows, slices = self._sliced(rows), f"{self._keys}, {self._slice}"
+        # Summed up without their copies, the hot rows can share a shuffle with later scans.
+        summed = with_scans(rows, {}, slices, self._order, end) if distinct else rows
         carried = {f"_carried_{name}": fold for name, fold in folds.items()}
         summaries = (
-            rows.where(f"{self._slice} IS NOT NULL")
+            summed.where(f"{self._slice} IS NOT NULL")
             .groupBy(F.expr(f"struct({self._keys}) AS _key"), F.expr(f"{self._slice} AS _index"))
             .agg(
                 *(
@@ -162,7 +171,7 @@ class SlicedWindow:
             for name, fold in folds.items()
         }
         return (
-            _with_scans(rows, folds, f"{self._keys}, {self._slice}", self._order, end)
+            with_scans(rows, folds, slices, self._order, end)
             .join(carry, F.expr(f"struct({self._keys}) = _key AND {self._slice} = _index"), "left")
             .withColumns(combined)
             .drop("_key", "_index", *carried)
@@ -177,6 +186,16 @@ def _with_scans(
     return rows.withColumns({name: F.expr(scan) for name, scan in scans.items()})
 
 
+def _distinct_with_scans(
+    rows: DataFrame, folds: dict[str, Fold], keys: str, order: str, end: str
+) -> DataFrame:
+    """Sorted by all columns, only copies tie, and only the first of them has its rank as number."""
+    order = ", ".join([order, *rows.columns])
+    over = f"OVER (PARTITION BY {keys} ORDER BY {order})"
+    marked = rows.withColumn("_is_first", F.expr(f"row_number() {over} = rank() {over}"))
+    return _with_scans(marked, folds, keys, order, end).where("_is_first").drop("_is_first")
+
+
 def as_of(
     probes: DataFrame,
     events: DataFrame,

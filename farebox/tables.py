@@ -105,13 +105,20 @@ class Tables:
         return (self[name].selectExpr("max(id)").collect()[0][0] or 0) + 1
 
     def distinct_journeys(
-        self, *columns: str, where: str = "true", tasks: int | None = None
+        self,
+        *columns: str,
+        where: str = "true",
+        tasks: int | None = None,
+        scan: Callable[..., DataFrame] | None = None,
     ) -> DataFrame:
         """`id` and the given SQL expressions, once per journey that satisfies `where`.
 
         With a number of `tasks`, only those look for copies, and no scan remembers its rows.
+        Given a window's `scan`, the journeys go through it and lose their copies in its shuffle.
         """
         rows = self.journey.where(where).selectExpr("id", *columns)
+        if scan:
+            return scan(rows, distinct=self.repeated_journeys)
         if not self.repeated_journeys:
             return rows
         return (rows.repartition(tasks, "id") if tasks else rows).distinct()
