@@ -103,7 +103,8 @@ def _unanswered(store: Store, operator: WriteOperator, requests: DataFrame) -> D
     first = requests.agg(F.min("seq")).collect()[0][0]
     relevant = f"{has_kind(operator.kinds)} AND seq >= {first or 0}"
     answered = union_all(ledger.where(relevant).select("seq") for ledger in ledgers)
-    return requests.join(answered, "seq", "left_anti")
+    # Nearly every batch is wholly new. The join would shuffle it again in each step that reads it.
+    return requests if answered.isEmpty() else requests.join(answered, "seq", "left_anti")
 
 
 def _answer(
