@@ -46,13 +46,17 @@ def handles(*kinds: str) -> Callable[[WriteOperator], WriteOperator]:
     return declare
 
 
-def with_traveler(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Add the `traveler_id` that goes with `email`, unless the requests already carry one."""
+def with_traveler(tables: Tables, requests: DataFrame, large_batch: bool = False) -> DataFrame:
+    """Add the `traveler_id` that goes with `email`, unless the requests already carry one.
+
+    A `large_batch` is not read again just to pick out the travelers that it names.
+    """
     if "traveler_id" in requests.columns:
         return requests
-    # Exports may repeat an email. Only the travelers that are named take the second shuffle.
-    likely = tables.sifted("traveler", requests.select("email"))
-    named = likely.join(requests.select("email").distinct(), "email", "left_semi")
+    # Exports may repeat an email. Only the travelers that are named need the second shuffle.
+    named = tables.sifted("traveler", requests.select("email"))
+    if not large_batch:
+        named = named.join(requests.select("email").distinct(), "email", "left_semi")
     return lookup(requests, named.groupBy("email").agg(F.expr("min(id) AS traveler_id")), "email")
 
 

@@ -15,8 +15,13 @@ from farebox.operators.batches import UNKNOWN_TRAVELER, handles, insertion, with
 from farebox.plans.concurrency import together
 from farebox.plans.joins import lookup, mark_known
 from farebox.plans.numbering import assign_ids
-from farebox.plans.scratch import materialize, workspace
-from farebox.plans.sieves import sifted
+from farebox.plans.scratch import (
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+    workspace,
+)
+from farebox.plans.sieves import outweighs, sifted
 from farebox.plans.windows import SlicedWindow, total
 from farebox.schema import START_MONTH
 from farebox.tables import Change, Tables
@@ -59,6 +64,7 @@ def _stored_near(tables: Tables, requests: DataFrame) -> DataFrame:
     months = Periods.spanned_by(requests, period_of("start_time"), period_of("end_time"))
     within = months.journey_filter("end", in_feed=tables.repeated_journeys)
     stored = tables.journey.where(within).selectExpr(
+        "id",
         "traveler_id",
         "start_time",
         "end_time",
@@ -69,7 +75,8 @@ def _stored_near(tables: Tables, requests: DataFrame) -> DataFrame:
 
 def _decide_admission(tables: Tables, requests: DataFrame) -> tuple[DataFrame, int]:
     """The requests with their outcomes, and the id of the first journey to be admitted."""
-    checked = _mark_stations(tables, with_traveler(tables, requests)).selectExpr(
+    resolved = with_traveler(tables, requests, large_batch=outweighs(requests, tables.traveler))
+    checked = _mark_stations(tables, resolved).selectExpr(
         "seq",
         "kind",
         *RIDE,
@@ -78,7 +85,7 @@ def _decide_admission(tables: Tables, requests: DataFrame) -> tuple[DataFrame, i
         f"(traveler_id IS NOT NULL AND NOT {TOO_LONG}) IS TRUE AS timed",
     )
     # Once the batch's size is known, a small one filters the journeys without shuffling them.
-    checked = materialize(checked)
+    checked, timed_count = materialize_counting(checked, "timed")
     timed = checked.where("timed").selectExpr(
         "seq",
         "traveler_id",
@@ -86,10 +93,12 @@ def _decide_admission(tables: Tables, requests: DataFrame) -> tuple[DataFrame, i
         "end_time",
         f"end_time > start_time AND {STATIONS_KNOWN} AS storable",
     )
+    near = _stored_near(tables, timed).drop("day")
+    near, (near_count, latest_id) = materialize_measuring(near, "count(*)", "max(id)")
     independent = (
-        lambda: overlaps.unblocked(timed, _stored_near(tables, timed)),
-        lambda: overlaps.in_time_order(timed),
-        lambda: tables.next_id("journey"),
+        lambda: overlaps.unblocked(timed, near, timed_count + near_count),
+        lambda: overlaps.in_time_order(timed, timed_count),
+        lambda: tables.next_id("journey", taken=latest_id),
     )
     unblocked, by_start, first_id = together(requests.sparkSession, independent)
     cleared = overlaps.cleared(unblocked, by_start).selectExpr("seq", "true AS cleared")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from farebox.plans.chains import on_paths
 from farebox.plans.joins import lookup, mark_known
-from farebox.plans.scratch import materialize
+from farebox.plans.scratch import materialize, materialize_measuring
 from farebox.plans.turns import settle_small_groups
 from farebox.plans.windows import SlicedWindow, as_of, highest, latest, lowest, total
 from farebox.session import MAX_TURN_ROWS
@@ -55,19 +55,23 @@ class Diary:
         return 1
 
 
-def in_time_order(requests: DataFrame) -> SlicedWindow:
+def in_time_order(requests: DataFrame, size: int | None = None) -> SlicedWindow:
     """The window that `cleared` needs for these requests, or for any part of them."""
-    return SlicedWindow(requests, ["traveler_id"], ["start_time", "seq"])
+    return SlicedWindow(requests, ["traveler_id"], ["start_time", "seq"], size)
 
 
-def unblocked(requests: DataFrame, journeys: DataFrame) -> DataFrame:
-    """The requests for which no journey that starts by their end reaches their start."""
+def unblocked(requests: DataFrame, journeys: DataFrame, size: int | None = None) -> DataFrame:
+    """The requests for which no journey that starts by their end reaches their start.
+
+    If both are materialized already, give their total `size`.
+    """
     reached = as_of(
         requests.withColumn("at", F.col("end_time")),
         journeys.withColumn("at", F.col("start_time")),
         ["traveler_id"],
         at="at",
         inclusive=True,
+        size=size,
         reach=highest("end_time"),
     )
     return reached.where("(reach >= start_time) IS NOT TRUE").drop("at", "reach")
@@ -77,8 +81,10 @@ def cleared(requests: DataFrame, window: SlicedWindow) -> DataFrame:
     """The `seq` of each cleared request, given the columns in REQUEST, none of them null."""
     found = []
     for step in count():
-        contenders = materialize(_in_islands(requests.select(*REQUEST), window))
-        ruled, crowd = settle_small_groups(contenders.where("NOT alone"), ["island"], Diary)
+        placed = _in_islands(requests.select(*REQUEST), window)
+        contenders, (longest,) = materialize_measuring(placed, "max(IF(alone, 0, queued))")
+        rivals = contenders.where("NOT alone").drop("queued")
+        ruled, crowd = settle_small_groups(rivals, ["island"], Diary, at_most=longest or 0)
         found += [contenders.where("alone"), ruled]
         if crowd is None:
             break
@@ -93,12 +99,15 @@ def cleared(requests: DataFrame, window: SlicedWindow) -> DataFrame:
 def _in_islands(requests: DataFrame, window: SlicedWindow) -> DataFrame:
     """Start a new `island` wherever a traveler's requests leave time free.
 
-    Most requests are `alone` on theirs and need no turn.
+    Most requests are `alone` on theirs and need no turn. `queued` counts the traveler's requests
+    so far, so no island is larger than its last one's count.
     """
     reached = window.preceding(requests, reach=highest("greatest(start_time, end_time)"))
-    placed = window.running(reached, island=latest("IF(reach >= start_time, NULL, seq)"))
+    island = latest("IF(reach >= start_time, NULL, seq)")
+    placed = window.running(reached, island=island, queued=total("1"))
     marked = window.mark_run_ends(placed, "island", "is_last")
-    return marked.selectExpr(*requests.columns, "island", "island = seq AND is_last AS alone")
+    alone = "island = seq AND is_last AS alone"
+    return marked.selectExpr(*requests.columns, "island", "queued", alone)
 
 
 def _earliest(crowd: DataFrame, window: SlicedWindow, turns: int) -> tuple[DataFrame, DataFrame]:

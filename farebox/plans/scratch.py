@@ -57,11 +57,17 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return _materialize_in(_workspace.get(), rows, *partition_by)
 
 
+def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """`materialize`, and work out SQL aggregates of the rows as they are written."""
+    seen = Observation()
+    written = materialize(rows.observe(seen, *(F.expr(each).alias(each) for each in aggregates)))
+    return written, [seen.get[each] for each in aggregates]
+
+
 def materialize_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
     """`materialize`, and count the rows that satisfy a SQL condition as they are written."""
-    seen = Observation()
-    written = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS count")))
-    return written, seen.get["count"]
+    written, (count,) = materialize_measuring(rows, f"count_if({condition})")
+    return written, count
 
 
 @contextmanager

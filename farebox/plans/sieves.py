@@ -41,6 +41,11 @@ def _bytes_read(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
 
 
+def outweighs(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether the sources behind `rows` are larger than those behind `table`."""
+    return _bytes_read(rows) > _bytes_read(table)
+
+
 class Sieve:
     """The keys of a batch, which are all the columns of `keys`. It is read when first needed.
 

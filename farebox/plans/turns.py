@@ -101,14 +101,17 @@ def _ruled(
 
 
 def settle_small_groups(
-    pending: DataFrame, group_by: Sequence[str], referee: Board | type[Referee]
+    pending: DataFrame,
+    group_by: Sequence[str],
+    referee: Board | type[Referee],
+    at_most: float = math.inf,
 ) -> tuple[DataFrame, DataFrame | None]:
     """The successes in all groups that fit one turn, and the other groups' requests, if any.
 
-    `pending` is read more than once.
+    `pending` is read more than once, unless groups are known to have `at_most` a turn's requests.
     """
     limit, sizes = _turn_rows(pending, referee), pending.groupBy(*group_by).count()
-    largest = sizes.selectExpr("max(count)").first()[0]
+    largest = at_most if at_most <= limit else sizes.selectExpr("max(count)").first()[0]
     if not largest:
         return pending.withColumn("ruling", F.expr("bigint(NULL)")), None
     if largest <= limit:

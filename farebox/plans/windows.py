@@ -70,14 +70,25 @@ class SlicedWindow:
 
     `like` is any frame with those columns and about the distribution of the rows to be scanned.
     It only decides where slices are cut, never the result. Scanned rows may gain a helper
-    column, through which further scans of the same window reuse the shuffle.
+    column, through which further scans of the same window reuse the shuffle. `like` is counted
+    unless its `size` is given.
     """
 
-    def __init__(self, like: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]):
+    def __init__(
+        self,
+        like: DataFrame,
+        partition_by: Sequence[str],
+        order_by: Sequence[str],
+        size: int | None = None,
+    ):
         self._keys = ", ".join(partition_by)
         self._order = ", ".join(order_by)
         self._slice = f"_slice{next(_serial)}"
-        self._cuts, self._most_cuts = self._find_cuts(like.select(*partition_by, *order_by))
+        self._cuts, self._most_cuts = self._find_cuts(like.select(*partition_by, *order_by), size)
+
+    @property
+    def has_hot_keys(self) -> bool:
+        return self._cuts is not None
 
     def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each fold over the key's rows up to and including the current one."""
@@ -100,14 +111,14 @@ class SlicedWindow:
         following = f"lead({column}) OVER (PARTITION BY {keys} ORDER BY {self._order})"
         return rows.withColumn(name, F.expr(f"coalesce({following} <> {column}, {at_end})"))
 
-    def _find_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int]:
+    def _find_cuts(self, like: DataFrame, size: int | None) -> tuple[DataFrame | None, int]:
         """Cut points for each key that outweighs a shuffle partition.
 
         There are only a few per shuffle partition in all, whatever the data's size, which is what
         makes them safe to collect and broadcast.
         """
         spark = like.sparkSession
-        size = like.count()
+        size = like.count() if size is None else size
         even_share = size // (SLICES_PER_PARTITION * shuffle_partitions(spark))
         slice_rows = max(MIN_SLICE_ROWS.of(spark), even_share)
         if size <= SLICES_PER_PARTITION * slice_rows:
@@ -202,12 +213,14 @@ def as_of(
     on: Sequence[str],
     at: str = "seq",
     inclusive: bool = False,
+    size: int | None = None,
     **folds: Fold,
 ) -> DataFrame:
     """Add to each probe the folds over the events of its key that come before it in `at`.
 
     With `inclusive`, events at the probe's own position count too. Probes and events are merged
-    into one timeline and scanned once, so the work is their sum and not their product.
+    into one timeline and scanned once, so the work is their sum and not their product. If both
+    are materialized already, give their total `size`, and they are read where they lie.
     """
     # The sign orders probes and events at one position. The size is arbitrary, and lets slices
     # split a large tie even if its rows are copies of each other.
@@ -215,13 +228,17 @@ def as_of(
     values = {f"_event_{name}": fold.value for name, fold in folds.items()}
     events = events.selectExpr(*on, at, *(f"{value} AS {name}" for name, value in values.items()))
     probe_side = 1 if inclusive else -1
-    timeline = materialize(
-        union_all(
-            rows.withColumn("_side", F.expr(f"{side} * {spread}"))
-            for rows, side in ((probes, probe_side), (events, -probe_side))
-        )
+    timeline = union_all(
+        rows.withColumn("_side", F.expr(f"{side} * {spread}"))
+        for rows, side in ((probes, probe_side), (events, -probe_side))
     )
-    scanned = SlicedWindow(timeline, on, [at, "_side"]).running(
+    if size is None:
+        timeline = materialize(timeline)
+    window = SlicedWindow(timeline, on, [at, "_side"], size)
+    if size is not None and window.has_hot_keys:
+        # Slices are read twice, and a row must fall into the same one both times.
+        timeline = materialize(timeline)
+    scanned = window.running(
         timeline, **{name: replace(fold, value=f"_event_{name}") for name, fold in folds.items()}
     )
     return scanned.where(f"_side * {probe_side} > 0").select(*probes.columns, *folds)

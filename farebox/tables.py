@@ -98,11 +98,15 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
-    def next_id(self, name: str) -> int:
-        """One more than a table's largest id, or 1 if it is empty."""
+    def next_id(self, name: str, taken: int | None = None) -> int:
+        """One more than a table's largest id, or 1 if it is empty.
+
+        Given an id that is `taken` in the table, the scan skips all files with only smaller ones.
+        """
         if name in self._last_ids:
             return self._last_ids[name] + 1
-        return (self[name].selectExpr("max(id)").collect()[0][0] or 0) + 1
+        rows = self[name] if taken is None else self[name].where(F.col("id") >= taken)
+        return (rows.selectExpr("max(id)").collect()[0][0] or 0) + 1
 
     def distinct_journeys(
         self,
